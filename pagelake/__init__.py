@@ -4,5 +4,39 @@ import sys
 
 from pyspark import cloudpickle
 
+from pagelake.client import Client
+from pagelake.protocol import Request, RetryPolicy, Service, ServiceError
+from pagelake.session import get_session
+from pagelake.sinks.download import OutputFolder, download, python_rule
+from pagelake.sinks.export import export_csv
+from pagelake.sinks.store import ChunkStore
+from pagelake.sources.http import NO_PROXY, HttpService, token_from_environment
+from pagelake.sources.options import ScanOptions
+from pagelake.sources.scan import Scan, scan
+from pagelake.sources.snapshot import SnapshotService, publish
+
+__version__ = "0.1.0"
+__all__ = [
+    "NO_PROXY",
+    "ChunkStore",
+    "Client",
+    "HttpService",
+    "OutputFolder",
+    "Request",
+    "RetryPolicy",
+    "Scan",
+    "ScanOptions",
+    "Service",
+    "ServiceError",
+    "SnapshotService",
+    "download",
+    "export_csv",
+    "get_session",
+    "publish",
+    "python_rule",
+    "scan",
+    "token_from_environment",
+]
+
 # The little Python that runs inside tasks travels with them, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -27,13 +27,13 @@ def export_csv(
     written as an empty cell. Other files in the folder are left alone.
     """
     spark = rows.sparkSession
-    files = PartFiles(spark, path, "csv", rows.select(*(columns or ["*"])).schema, bom)
+    files = PartFiles(spark, path, "csv", bom)
     if files.holds_input_of(rows):
         raise ValueError("cannot replace an export with rows that are read from it")
-    if order_by:
-        rows = rows.orderBy(*order_by)
-    files.reset(spark.range(1, numPartitions=1).selectExpr("'' AS output", "true AS stays_empty"))
-    files.write(rows.replace("", None), F.lit(""), F.spark_partition_id())
+    cells = (rows.orderBy(*order_by) if order_by else rows).select(*(columns or ["*"]))
+    whole_folder = spark.sql("SELECT '' AS output, true AS stays_empty")
+    files.reset(whole_folder, cells.schema)
+    files.write(cells.replace("", None).selectExpr("*", "'' _output", "spark_partition_id() _part"))
 
 
 def read_export(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

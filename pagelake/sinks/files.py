@@ -28,6 +28,7 @@ from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pagelake.catalog import Schema, as_struct
 from pagelake.storage.paths import escape_glob, qualify, task_filesystem
@@ -48,26 +49,23 @@ _PART_NAME = "part-%07d"
 
 
 class PartFiles:
-    """The outputs under one root folder, all of one format and schema."""
+    """The outputs under one root folder, all of one format."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, file_format: str, schema: Schema, bom: bool = False
-    ):
+    def __init__(self, spark: SparkSession, root: str, file_format: str, bom: bool = False):
         check_format(file_format)
         self.spark = spark
         self.root = qualify(spark, root)
         self.file_format = file_format
-        self.schema = as_struct(schema).toNullable()
-        self._writer = _Writer(self.root, file_format, to_arrow_schema(self.schema), bom)
+        self.bom = bom
 
     def holds_input_of(self, rows: DataFrame) -> bool:
         """Whether `rows` are read from files under the root, which a write could pull away."""
         folder = urlsplit(self.root).path + "/"
         return any(unquote(urlsplit(file).path).startswith(folder) for file in rows.inputFiles())
 
-    def reset(self, outputs: DataFrame) -> None:
+    def reset(self, outputs: DataFrame, schema: StructType) -> None:
         """Empty the existing parts of each `output`. One that `stays_empty` gets at least one."""
-        writer = self._writer
+        writer = self._writer(schema)
 
         def reset_each(batches: Iterator[pa.RecordBatch]) -> None:
             for batch in batches:
@@ -76,26 +74,26 @@ class PartFiles:
 
         _for_each_partition(outputs.select("output", "stays_empty"), reset_each)
 
-    def write(self, rows: DataFrame, output: Column, part: Column) -> None:
-        """Write each row to a part of an output. A part's rows must be adjacent and in order."""
-        writer = self._writer
+    def write(self, rows: DataFrame) -> None:
+        """Write the other columns of each row to the `_part` of its `_output`.
+
+        The rows of a part must lie next to each other, in order, in one partition.
+        """
+        writer = self._writer(rows.drop("_output", "_part").schema)
 
         def write_each(batches: Iterator[pa.RecordBatch]) -> None:
             slices = (piece for batch in batches for piece in _split_by_part(batch))
             for (output_name, number), pieces in groupby(slices, key=lambda piece: piece[0]):
                 writer.write(output_name, number, (piece for _, piece in pieces))
 
-        fields = [rows[f"`{field.name}`"].cast(field.dataType) for field in self.schema]
-        routed = rows.select(output.alias("_output"), part.alias("_part"), *fields)
-        _for_each_partition(routed, write_each)
+        _for_each_partition(rows, write_each)
 
-    def read(self) -> DataFrame:
+    def read(self, schema: Schema | None) -> DataFrame:
         """All rows on disk, with their `_output`, `_part` and `_place` in the part, from 0."""
         rows = (
             reader_for(self.spark, self.file_format)
-            .schema(self.schema)
             .options(recursiveFileLookup="true", pathGlobFilter=f"part-*.{self.file_format}")
-            .load(escape_glob(self.root))
+            .load(escape_glob(self.root), schema=schema)
         )
         if self.file_format == "parquet":
             rows = rows.selectExpr("*", "_metadata.file_path _uri", "_metadata.row_index _place")
@@ -112,6 +110,9 @@ class PartFiles:
             "* EXCEPT (_uri, _file)",
         )
 
+    def _writer(self, schema: StructType) -> _Writer:
+        return _Writer(self.root, self.file_format, to_arrow_schema(schema.toNullable()), self.bom)
+
 
 def check_format(file_format: str) -> None:
     """Raise `ValueError` for a format that cannot be written."""

@@ -188,5 +188,5 @@ def write_run_folders(
         "outputs",
     )
     pages = place_pages(responses, facts, outputs.select("chunk_id", "end_offset", "partition_name"))
-    folder.write(outputs, to_rows(pages, folder.files.schema, ["partition_name", row_position()]))
+    folder.write(outputs, pages, folder.schema)
     return outputs.select("chunk_id", "run_id", "name", "partition_name")

@@ -19,8 +19,9 @@ from pyspark.sql.types import StructType
 from pagelake.catalog import Schema
 from pagelake.functions.params import row_count_param
 from pagelake.landing.decode import decode, error_message
+from pagelake.landing.fields import infer_types, inferred_schema
 from pagelake.landing.items import row_position, to_rows
-from pagelake.operators.groups import earliest_by, join_summary
+from pagelake.operators.groups import earliest_by
 from pagelake.protocol import Service, ServiceError
 from pagelake.sources.fetch import CALL_SCHEMA, Fetcher
 from pagelake.sources.options import ScanOptions
@@ -57,12 +58,21 @@ class Scan:
         if self.any_call_failed and (failure := self.failures.orderBy("chunk_id").first()):
             raise ServiceError(*failure)
 
-    def rows(self, schema: Schema, keep: Sequence[Column | str] = ("params",)) -> DataFrame:
+    def infer_schema(self) -> StructType:
+        """One schema that fits the cells of all delivered pages."""
+        types = infer_types(self.pages.withColumn("api_name", F.lit("all")))
+        return inferred_schema(types, "all")
+
+    def rows(
+        self, schema: Schema | None = None, keep: Sequence[Column | str] = ("params",)
+    ) -> DataFrame:
         """The rows received: `chunk_id`, `position` in the chunk, `keep`, and the typed fields.
 
-        `keep` may name any column of the chunks or the responses.
+        `keep` may name any column of the chunks or the responses. Without a schema, one is
+        inferred, at the cost of a further pass over the landed pages.
         """
-        return to_rows(decode(self.pages), schema, ["chunk_id", row_position(), *keep])
+        labels = ["chunk_id", row_position(), *keep]
+        return to_rows(decode(self.pages), schema or self.infer_schema(), labels)
 
     def outcomes(self) -> DataFrame:
         """The chunks, each with `status`, `n_requests`, `n_rows`, `error_code` and `error_message`.
