@@ -9,7 +9,7 @@ from pagelake.calls import distinct_calls
 from pagelake.functions.dates import MICROS_PER_SECOND
 from pagelake.functions.replies import backoff_seconds, reply_class
 from pagelake.operators.filters import head
-from pagelake.operators.groups import fold_earlier
+from pagelake.operators.groups import fold_earlier, join_summary
 from pagelake.protocol import RetryPolicy
 
 _ATTEMPTS = ["attempt", "call_id"]
@@ -52,9 +52,11 @@ def audit_backoff(log: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFr
     The `verdict` is `early`, `on_time` (within the jitter), `late`, or `unknown` if the previous
     call's latency wasn't logged.
     """
-    calls = distinct_calls(
-        log.where("purpose = 'data'"), "request_id", "attempt", "sent_at", "latency_ms"
-    )
+    data = log.where("purpose = 'data'")
+    # Most requests have a single call, so they are dropped before anything is sorted.
+    retried = data.groupBy("request_id").agg(F.expr("min(call_id) < max(call_id) AS retried"))
+    attempts = join_summary(data, retried.where("retried"), ["request_id"], "left_semi")
+    calls = distinct_calls(attempts, "request_id", "attempt", "sent_at", "latency_ms")
     ended = F.expr("unix_micros(sent_at) + latency_ms * 1000L AS ended_us")
     folds = {"retry_no": (F.sum, F.lit(1)), "previous": (F.max, F.struct(*_ATTEMPTS, ended))}
     due = F.round(backoff_seconds(F.col("retry_no"), policy) * MICROS_PER_SECOND).cast("long")

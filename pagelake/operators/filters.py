@@ -8,9 +8,8 @@ cell passes none, and a null or empty value or any other name tests nothing.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagelake.functions.params import given, members, row_count_param
@@ -194,21 +193,24 @@ def match_key_lists(
         row_count_param(params, "limit").alias("take"),
     )
     rows = table.select(F.struct(key, date_column).alias("pair"), order_by)
-    pairs = rows.select("pair").distinct().select("pair", "pair.*").toDF("pair", "key", "date")
-    by_key = requests.selectExpr("* EXCEPT (keys)", "explode(keys) AS key")
-    by_date = requests.where("keys IS NULL").selectExpr("* EXCEPT (keys)", "explode(dates) AS date")
-    tests = [
-        "dates IS NULL OR array_contains(dates, date)",
-        "first IS NULL OR date >= first",
-        "last IS NULL OR date <= last",
-    ]
-    candidates = by_key.join(pairs, "key").unionByName(by_date.join(pairs, "date"))
-    matches = reduce(DataFrame.where, tests, candidates).select("chunk_id", "skip", "take", "pair")
-
-    slices = F.expr("skip > 0 OR take IS NOT NULL")
-    ranked = number_rows(
-        matches.where(slices).join(rows, "pair"), ["chunk_id"], [order_by], "rank", id_block(order_by)
+    filed = (
+        table.select(key, date_column)
+        .distinct()
+        .select(F.struct("*").alias("pair"), F.posexplode(F.array("*")).alias("by", "value"))
     )
+    date = F.col("pair")[date_column]
+    matches = stage(
+        requests.selectExpr("*", "int(keys IS NULL) AS by", "explode(nvl(keys, dates)) AS value")
+        .join(filed, ["by", "value"])
+        .where(F.isnull("dates") | F.array_contains("dates", date))
+        .where(F.isnull("first") | (date >= F.col("first")))
+        .where(F.isnull("last") | (date <= F.col("last")))
+        .select("chunk_id", "skip", "take", "pair"),
+        "matches",
+    )
+    slices = F.expr("skip > 0 OR take IS NOT NULL")
+    candidates = matches.where(slices).join(rows, "pair")
+    ranked = number_rows(candidates, ["chunk_id"], [order_by], "rank", id_block(order_by))
     sliced = ranked.where("rank >= skip AND (take IS NULL OR rank < skip + take)")
     columns = ["chunk_id", "pair.*"]
     return matches.where(~slices).select(columns).union(sliced.select(columns)).dropna()

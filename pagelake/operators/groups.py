@@ -16,8 +16,8 @@ from pagelake.storage.paths import stage
 # An associative aggregate that accepts its own results (sum, min, max), and the value to feed it.
 Fold = tuple[Callable[[Column], Column], Column]
 
-# A block of distinct whole numbers that agree in all but this many bits has at most 2**20 rows.
-_BLOCK_BITS = 20
+# A block of distinct whole numbers that agree in all but this many bits has at most 2**16 rows.
+_BLOCK_BITS = 16
 _EXPANSION_STEP = 10_000
 
 

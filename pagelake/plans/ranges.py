@@ -1,6 +1,6 @@
 """Plan closed date ranges to fetch. Unlike offsets, they hold still while the source moves.
 
-Windows here run over distinct calendar days, so the calendar bounds their size, not the data.
+The lists and windows here hold distinct days, so the calendar bounds their size, not the data.
 """
 
 from __future__ import annotations
@@ -74,19 +74,24 @@ def missing_ranges(stocks: DataFrame, bars: DataFrame) -> DataFrame:
     calendar = _number_market_days(bars, listings)
     market = calendar.where("is_market_day").select("date", "day_no")
 
-    # The bars of each stock are fenced in by the day before it is due and the day after the last.
-    due = join_summary(listings, calendar, ["date"]).select("ts_code", "day_no", "n_market_days")
-    fences = due.selectExpr("ts_code", "n_market_days AS day_no", "day_no AS first_due")
-    stock = Window.partitionBy("ts_code")
-    after_previous = F.lag("day_no").over(stock.orderBy("day_no")) + 1
+    present = join_summary(bars, market, ["date"]).groupBy("ts_code").agg(
+        F.collect_set("day_no").alias("present")
+    )
+    # A stock's bars are fenced in by the day before it is due and the day after the market's last.
+    fenced = """
+        concat(array(day_no - 1),
+               sort_array(filter(nvl(present, array()), day -> day >= day_no)),
+               array(n_market_days))
+    """
+    between = """
+        zip_with(days, slice(days, 2, size(days)),
+                 (day, next) -> named_struct('first', day + 1, 'last', next - 1))
+    """
     gaps = (
-        join_summary(bars, market, ["date"])
-        .unionByName(fences, allowMissingColumns=True)
-        .groupBy("ts_code", "day_no")
-        .agg(F.max("first_due").alias("first_due"))
-        .withColumns({"first_due": F.max("first_due").over(stock), "first": after_previous})
-        .where("first_due IS NOT NULL")
-        .selectExpr("ts_code", "greatest(first, first_due) AS first", "day_no - 1 AS last")
+        join_summary(listings, calendar, ["date"])
+        .join(present, "ts_code", "left")
+        .selectExpr("ts_code", f"{fenced} AS days")
+        .selectExpr("ts_code", f"inline({between})")
         .where("first <= last")
     )
     dated = join_summary(gaps, market.toDF("start_date", "first"), ["first"])

@@ -1,15 +1,14 @@
 """The part of a scan that runs inside a task: send a lane's requests and record the replies.
 
-A lane is the pages of one chunk that one worker fetches: all of them in serial paging, every n-th
-in parallel paging. Bodies pass through untouched; their cells are decoded later, in the JVM.
+Bodies pass through untouched; their cells are decoded later, in the JVM.
 """
 
 from __future__ import annotations
 
-import math
 import re
 import time
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import count
 
 import pyarrow as pa
@@ -42,6 +41,52 @@ _BATCH_CHARACTERS = 1 << 21
 _BATCH_CALLS = 2000
 
 
+@dataclass(frozen=True)
+class Lane:
+    """The pages of one chunk that one worker fetches: every `n_lanes`-th page from `offset` on.
+
+    Attributes:
+        start: The chunk's own offset, and `limit` its own limit.
+        stop: The offset before which the chunk ends at the latest.
+        origin: The offset from which pages have fixed bounds. None while there is one lane that
+            simply goes on where its last reply ended.
+        split_at: The offset at which the lane is handed back, to be split among all workers.
+        share: The calls per quota window that this task may send for the chunk's account.
+    """
+
+    api_name: str
+    fields: str
+    params: list[tuple[str, str | None]]
+    account_id: int | None
+    share: int | None
+    paging: str
+    size: int
+    start: int
+    limit: int | None
+    stop: int | None
+    offset: int
+    origin: int | None
+    n_lanes: int
+    split_at: int | None
+
+    def page_at(self, offset: int) -> tuple[dict, int | None]:
+        """The parameters that ask for the page at `offset`, and the limit among them."""
+        if self.paging == "single" or (self.size == 0 and offset == self.start):
+            return dict(self.params), self.limit
+        bounds = [] if self.stop is None else [self.stop - offset]
+        if self.size:
+            filled = 0 if self.origin is None else (offset - self.origin) % self.size
+            bounds.append(self.size - filled)
+        limit = {"limit": min(bounds)} if bounds else {}
+        return {**dict(self.params), "offset": offset, **limit}, limit.get("limit")
+
+    def offset_after(self, offset: int, limit: int | None, n_rows: int) -> int:
+        """Advance by the rows received. Once a fixed page is done, skip the other lanes' pages."""
+        if self.origin is None or 0 < n_rows < limit:
+            return offset + n_rows
+        return offset + limit + self.size * (self.n_lanes - 1)
+
+
 class Fetcher:
     """Fetches the lanes of one task."""
 
@@ -56,7 +101,7 @@ class Fetcher:
         """Yield each call beside the columns of its lane, in batches of bounded size."""
         places, calls, characters = [], [], 0
         for place, lane in enumerate(lanes["_lane"].to_pylist()):
-            for call in self._walk(lane):
+            for call in self._walk(Lane(**lane)):
                 places.append(place)
                 calls.append(call)
                 characters += len(call.get("body") or "")
@@ -66,32 +111,32 @@ class Fetcher:
         if calls:
             yield _side_by_side(lanes.take(places), calls)
 
-    def _walk(self, lane: dict) -> Iterator[dict]:
-        offset, stop = lane["offset"], math.inf if lane["stop"] is None else lane["stop"]
-        after_short_page = False
-        while offset < stop:
-            if self._leg_over and not after_short_page:
+    def _walk(self, lane: Lane) -> Iterator[dict]:
+        offset, end_suspected = lane.offset, False
+        while lane.stop is None or offset < lane.stop:
+            outgrown = lane.split_at is not None and offset >= lane.split_at
+            if outgrown or (self._leg_over and not end_suspected):
                 yield {"page_offset": offset, "outcome": "deferred"}
                 return
-            params, limit = _page_params(lane, offset, stop)
+            params, limit = lane.page_at(offset)
             *retried, call = self._send(lane, params, offset, limit)
-            call["outcome"] = self._outcome(lane, call, after_short_page)
+            call["outcome"] = self._outcome(lane, call, end_suspected)
             yield from (*retried, call)
 
             gives_up = call["outcome"] == "failed" and not self._options.continue_on_error
             self._leg_over = gives_up or time.monotonic() >= self._deadline
             if call["outcome"] != "page":
                 return
-            after_short_page = not call["has_more"] and call["n_rows"] < limit or not call["n_rows"]
-            offset = _next_offset(lane, offset, call["n_rows"], limit)
+            n_rows = call["n_rows"]
+            end_suspected = n_rows == 0 or (not call["has_more"] and n_rows < limit)
+            offset = lane.offset_after(offset, limit, n_rows)
 
-    def _send(self, lane: dict, params: dict, offset: int, limit: int | None) -> Iterator[dict]:
+    def _send(self, lane: Lane, params: dict, offset: int, limit: int | None) -> Iterator[dict]:
         """Send one request until it succeeds or the retry rule gives up, yielding every call."""
-        retry, clock = self._options.retry, self._options.clock
-        api_name, account_id = lane["api_name"], lane["account_id"]
-        request = Request(api_name, params, lane["fields"], self._options.timeout, account_id)
+        retry, clock, timeout = self._options.retry, self._options.clock, self._options.timeout
+        request = Request(lane.api_name, params, lane.fields, timeout, lane.account_id)
         for attempt in count():
-            sent_at = self._pacer.take_turn((account_id, api_name), lane["share"])
+            sent_at = self._pacer.take_turn((lane.account_id, lane.api_name), lane.share)
             reply = send(self._service, request)
             yield dict(
                 vars(reply),
@@ -106,39 +151,20 @@ class Fetcher:
                 return
             clock.wait(round(retry.pause_after(attempt) * MICROS_PER_SECOND))
 
-    def _outcome(self, lane: dict, call: dict, after_short_page: bool) -> str:
+    def _outcome(self, lane: Lane, call: dict, end_suspected: bool) -> str:
         if call["code"] != OK:
             pattern = self._options.past_end_pattern
             return "end" if pattern and re.search(pattern, call["msg"] or "") else "failed"
         empty, has_more = call["n_rows"] == 0, call["has_more"]
-        if lane["paging"] == "single" or has_more is False:
+        if lane.paging == "single" or has_more is False:
             return "end"
-        if lane["paging"] == "parallel":
-            # One short page may be the service's cap and one empty page a hiccup; not both.
-            return "end" if empty and after_short_page else "page"
-        full = lane["size"] > 0 and call["n_rows"] >= call["page_limit"]
+        if lane.paging == "parallel":
+            # A short page may be the service's cap and an empty one a hiccup, so it takes two signs.
+            return "end" if empty and end_suspected else "page"
+        full = lane.size > 0 and call["n_rows"] >= call["page_limit"]
         return "page" if not empty and (has_more or full) else "end"
 
 
-def _page_params(lane: dict, offset: int, stop: float) -> tuple[dict, int | None]:
-    """The parameters that ask for the page at `offset`, and the limit among them."""
-    params, size, start = dict(lane["params"]), lane["size"], lane["start"]
-    if lane["paging"] == "single" or size == 0 and offset == start:
-        return params, lane["limit"]
-    room = size - (offset - start) % size if lane["paging"] == "parallel" else size or math.inf
-    limit = min(room, stop - offset)
-    if limit == math.inf:
-        return {**params, "offset": offset}, None
-    return {**params, "offset": offset, "limit": limit}, limit
-
-
-def _next_offset(lane: dict, offset: int, n_rows: int, limit: int | None) -> int:
-    """Advance by the rows received. Once a parallel lane's page is done, jump to its next one."""
-    if lane["paging"] != "parallel" or 0 < n_rows < limit:
-        return offset + n_rows
-    return offset + limit + lane["size"] * (lane["n_lanes"] - 1)
-
-
 def _side_by_side(lanes: pa.RecordBatch, calls: list[dict]) -> pa.RecordBatch:
     replies = pa.RecordBatch.from_pylist(calls, CALL_SCHEMA)
     names = lanes.schema.names + replies.schema.names

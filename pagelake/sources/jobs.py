@@ -38,6 +38,7 @@ from pagelake.sources.market import (
     pull_listed_codes,
     queued_bar_chunks,
     serve,
+    serve_by,
 )
 from pagelake.sources.options import DEFAULT_WORKERS, ScanOptions
 from pagelake.sources.pacing import Clock, RehearsalClock
@@ -56,13 +57,11 @@ def scan_until_exhausted(
 ) -> DataFrame:
     """Pull each index's members page by page from a service that never says whether it has more."""
     service = service or SnapshotService(
-        index_weight=serve(
-            spark, data_dir, "index_weight", lookups=["index_code"], sends_has_more=False
-        )
+        index_weight=serve_by(spark, data_dir, "index_weight", "index_code", sends_has_more=False)
     )
     indexes = sendable_keys(load(spark, data_dir, "index_weight"), "index_code")
     chunks = as_chunks(indexes, "index_code", "index_weight", {"index_code": F.col("index_code")})
-    pulled = scan(chunks, service, on_all_cores(spark, page_size=page_size))
+    pulled = scan(chunks, service, on_all_cores(spark, paging="serial", page_size=page_size))
     return pulled.rows(MEMBER_SCHEMA, ["page_offset"]).select(
         "index_code", "position", "page_offset", "con_code", "trade_date", "weight"
     )
@@ -82,7 +81,7 @@ def scan_parallel_pages(
 def scan_unpaged(spark: SparkSession, data_dir: str, service: Service | None = None) -> DataFrame:
     """Send one request per stock, and return its bars with the service's sign of truncation."""
     service = service or SnapshotService(
-        daily=serve(spark, data_dir, "daily", lookups=["ts_code"], page_cap=100)
+        daily=serve_by(spark, data_dir, "daily", "ts_code", page_cap=100)
     )
     codes = sendable_keys(load(spark, data_dir, "stock_basic"), "ts_code")
     params = {"ts_code": F.col("ts_code")}
@@ -128,7 +127,7 @@ def scan_with_detected_cap(
         {"chunk_id": F.col("api_name"), "account_id": F.lit(account_id).cast("long")}
     )
     store = open_store(spark, output_dir or scratch_path(spark, "limits"))
-    pulled = scan(with_limits(chunks, service, store), service)
+    pulled = scan(with_limits(chunks, service, store), service, ScanOptions(paging="serial"))
     return pulled.outcomes().selectExpr("api_name", "page_size AS page_cap", "n_requests", "n_rows")
 
 
@@ -226,9 +225,9 @@ def index_member_history(
     """
     service = service or SnapshotService(
         index_weight=serve(spark, data_dir, "index_weight"),
-        daily=serve(spark, data_dir, "daily", lookups=["ts_code"]),
+        daily=serve_by(spark, data_dir, "daily", "ts_code"),
     )
-    pulled = scan(chunks_of(spark, "index_weight"), service, on_all_cores(spark, paging="parallel"))
+    pulled = scan(chunks_of(spark, "index_weight"), service, on_all_cores(spark))
     members = stage(_latest_members(pulled.rows(MEMBER_SCHEMA)), "members")
     codes = members.select("con_code").distinct()
     bars = save_as_table(
@@ -257,5 +256,5 @@ def _latest_members(weights: DataFrame) -> DataFrame:
 def _stocks_and_bars(spark: SparkSession, data_dir: str) -> SnapshotService:
     return SnapshotService(
         stock_basic=serve(spark, data_dir, "stock_basic"),
-        daily=serve(spark, data_dir, "daily", lookups=["ts_code"]),
+        daily=serve_by(spark, data_dir, "daily", "ts_code"),
     )

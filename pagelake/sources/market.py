@@ -20,6 +20,11 @@ def serve(spark: SparkSession, data_dir: str, name: str, **behaviour) -> Endpoin
     return publish(table, table.columns[0], table.drop("row_id").columns, **behaviour)
 
 
+def serve_by(spark: SparkSession, data_dir: str, name: str, key: str, **behaviour) -> Endpoint:
+    """Publish a landed table for requests that all list values of `key`."""
+    return serve(spark, data_dir, name, lookups=[key], requires_lookup=True, **behaviour)
+
+
 def serve_market(spark: SparkSession, data_dir: str) -> SnapshotService:
     """A service with all three market endpoints, each quick to look up by its code."""
     return SnapshotService(
@@ -56,7 +61,7 @@ def trading_day_chunks(bars: DataFrame, schema: Schema = BAR_SCHEMA) -> DataFram
 def pull_listed_codes(spark: SparkSession, service: Service) -> DataFrame:
     """Pull the `ts_code` of every listed stock, keeping those that can be sent on."""
     request = chunks_of(spark, "stock_basic", [{"list_status": "L"}], "ts_code")
-    pulled = scan(request, service, on_all_cores(spark, paging="parallel"))
+    pulled = scan(request, service, on_all_cores(spark))
     return sendable_keys(pulled.rows("ts_code string"), "ts_code")
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pagelake.protocol import DEFAULT_PAGE_SIZE, DEFAULT_TIMEOUT_SECONDS, RetryPolicy
 from pagelake.sources.pacing import Clock
 
-PAGING_MODES = ("serial", "parallel", "single")
+PAGING_MODES = ("adaptive", "serial", "parallel", "single")
 DEFAULT_WORKERS = 5
 
 
@@ -16,8 +16,10 @@ class ScanOptions:
     """Options of one scan. A chunk's own `paging`, `page_size`, `max_pages` or `quota` column wins.
 
     Attributes:
-        paging: `serial` follows each chunk page by page, `parallel` spreads a chunk's pages over
-            all workers, and `single` sends one request with the parameters unchanged.
+        paging: `serial` follows each chunk page by page, and `parallel` spreads its pages over all
+            workers. `adaptive` starts serially and spreads only the chunks that turn out long, so
+            short ones waste no request past their end. `single` sends one request, unchanged.
+        split_after: The pages after which `adaptive` paging spreads a chunk.
         page_size: Rows asked for per request. With 0 no limit is sent, and further requests
             follow only while the service says that it has more.
         max_pages: Pull at most this many pages' worth of rows per chunk. There is no other ceiling.
@@ -33,7 +35,8 @@ class ScanOptions:
         clock: The source of time and of waits.
     """
 
-    paging: str = "serial"
+    paging: str = "adaptive"
+    split_after: int = 16
     page_size: int = DEFAULT_PAGE_SIZE
     max_pages: int | None = None
     quota: int = 0

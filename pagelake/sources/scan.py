@@ -17,15 +17,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from pagelake.catalog import Schema
-from pagelake.functions.params import row_count_param
 from pagelake.landing.decode import decode, error_message
 from pagelake.landing.fields import infer_types, inferred_schema
 from pagelake.landing.items import row_position, to_rows
 from pagelake.operators.groups import earliest_by
 from pagelake.protocol import Service, ServiceError
 from pagelake.sources.fetch import CALL_SCHEMA, Fetcher
+from pagelake.sources.lanes import distribute, first_lanes, resume, split_outgrown
 from pagelake.sources.options import ScanOptions
-from pagelake.sources.pacing import share_quotas
 from pagelake.storage.paths import escape_glob, scratch_path, stage, write_new
 
 
@@ -111,68 +110,26 @@ def scan(
     """
     spark = chunks.sparkSession
     landing_dir = landing_dir or scratch_path(spark, "landing")
-    lanes = _plan_lanes(chunks, options)
-    legs, next_id, any_call_failed = [], 0, False
+    lanes = first_lanes(chunks, options)
+    legs, next_id, any_call_failed, any_split = [], 0, False, False
     while True:
         legs.append(f"{landing_dir}/leg-{len(legs):05d}")
         landed, seen = _fetch_leg(lanes, service, options, legs[-1], next_id)
         deferred = landed.where("outcome = 'deferred'")
         any_call_failed |= seen["n_failed"] > 0
-        if not seen["n_deferred"] or any_call_failed and not options.continue_on_error:
+        any_split |= seen["n_split"] > 0
+        if not seen["n_deferred"] or (any_call_failed and not options.continue_on_error):
             calls = spark.read.schema(landed.schema).parquet(*map(escape_glob, legs))
-            result = _settle(chunks, calls, deferred, options, any_call_failed)
+            result = _settle(chunks, calls, deferred, any_call_failed, any_split)
             if not seen["n_deferred"] or not result.failures.isEmpty():
                 break
         next_id = seen["last_id"] + 1
-        moved_on = F.col("_lane").withField("offset", F.col("page_offset"))
-        lanes = deferred.withColumn("_lane", moved_on).select(lanes.columns)
+        lanes = resume(deferred).select(lanes.columns)
     if raise_on_failure and not options.continue_on_error:
         result.raise_first_failure()
     return result
 
 
-def _plan_lanes(chunks: DataFrame, options: ScanOptions) -> DataFrame:
-    """Give each chunk its `_lane`, or one per worker in parallel paging, and each its `_task`."""
-
-    def setting(name: str, data_type: str = "long") -> Column:
-        shared = F.lit(getattr(options, name, None))
-        return (F.coalesce(name, shared) if name in chunks.columns else shared).cast(data_type)
-
-    settings = chunks.withColumns(
-        {
-            "_account": setting("account_id"),
-            "_mode": setting("paging", "string"),
-            "_size": F.greatest(setting("page_size"), F.lit(0)),
-            "_max_pages": setting("max_pages"),
-            "_quota": setting("quota"),
-            "_start": F.coalesce(row_count_param(F.col("params"), "offset"), F.lit(0)),
-            "_limit": row_count_param(F.col("params"), "limit"),
-        }
-    )
-    workers = options.workers
-    # A small quota is kept to as many tasks as it has calls, so that each gets at least one.
-    lanes = settings.selectExpr(
-        "*",
-        "IF(_mode = 'parallel' AND _size = 0, 'serial', _mode) AS _paging",
-        f"IF(_mode = 'parallel' AND _size > 0, {workers}, 1) AS _n_lanes",
-        f"IF(_quota > 0, least(_quota, {workers}), {workers}) AS _n_tasks",
-    ).withColumn("_lane_no", F.expr("explode(sequence(0, _n_lanes - 1))"))
-    slot = "pmod(hash(chunk_id) + bigint(_lane_no), _n_tasks)"
-    lanes = lanes.selectExpr("*", f"int(pmod(hash(_account, api_name) + {slot}, {workers})) _task")
-    if options.quota > 0 or "quota" in chunks.columns:
-        lanes = share_quotas(lanes, ["_account", "api_name"])
-    else:
-        lanes = lanes.withColumn("_share", F.lit(None).cast("long"))
-    lane = """
-        struct(api_name, fields, params, _account AS account_id, _share AS share,
-               _paging AS paging, _size AS size, _n_lanes AS n_lanes,
-               _start AS start, _limit AS limit, _start + _lane_no * _size AS offset,
-               IF(_paging = 'single', NULL, _start + least(_limit, _max_pages * nullif(_size, 0)))
-                   AS stop)
-    """
-    return lanes.select(*chunks.columns, "_task", F.expr(lane).alias("_lane"))
-
-
 def _fetch_leg(
     lanes: DataFrame, service: Service, options: ScanOptions, path: str, first_id: int
 ) -> tuple[DataFrame, dict]:
@@ -183,18 +140,16 @@ def _fetch_leg(
         for batch in batches:
             yield from fetcher.land(batch)
 
-    # Chunks that draw on different quotas are mixed, so that one's waits are another's turns.
-    mixed = F.expr("IF(_lane.share IS NULL, 0, hash(chunk_id, 1))")
     seen = Observation()
     calls = (
-        lanes.repartitionById(options.workers, "_task")
-        .sortWithinPartitions(mixed, "chunk_id")
+        distribute(split_outgrown(lanes, options.workers), options.workers)
         .mapInArrow(fetch, StructType([*lanes.schema, *from_arrow_schema(CALL_SCHEMA)]))
         .withColumn("response_id", F.monotonically_increasing_id() + first_id)
         .observe(
             seen,
             F.expr("count_if(outcome = 'failed') AS n_failed"),
             F.expr("count_if(outcome = 'deferred') AS n_deferred"),
+            F.expr("count_if(_lane.n_lanes > 1) AS n_split"),
             F.expr("max(response_id) AS last_id"),
         )
     )
@@ -202,17 +157,13 @@ def _fetch_leg(
 
 
 def _settle(
-    chunks: DataFrame,
-    calls: DataFrame,
-    deferred: DataFrame,
-    options: ScanOptions,
-    any_call_failed: bool,
+    chunks: DataFrame, calls: DataFrame, deferred: DataFrame, any_call_failed: bool, any_split: bool
 ) -> Scan:
     """Settle each chunk by the lowest offset at which one of its lanes stopped."""
     responses = (
         calls.where("outcome != 'deferred'")
         .withColumn("first_position", F.expr("page_offset - _lane.start"))
-        .drop("_lane", "_task")
+        .drop("_lane", "_quota")
     )
     pages = responses.where("n_rows > 0")
     status = F.expr("IF(outcome = 'deferred', 'unfinished', outcome) AS status")
@@ -222,7 +173,7 @@ def _settle(
         .select("chunk_id", "page_offset", "code", error_message().alias("message"), status)
     )
     # With one lane per chunk and no failure, every page counts and there is nothing to settle.
-    if any_call_failed or options.paging == "parallel" or "paging" in chunks.columns:
+    if any_call_failed or any_split:
         stops = stage(earliest_by(stops, ["chunk_id"], ["page_offset"]), "stops")
         cutoffs = stops.selectExpr("chunk_id", "IF(status = 'end', page_offset, -1) AS _cutoff")
         pages = pages.join(cutoffs, "chunk_id", "left")
