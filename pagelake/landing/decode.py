@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagelake.functions.cells import read_flag
-
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -19,14 +17,14 @@ _STRICT_JSON = {
 }
 
 # Members are read as variants where their JSON kind matters; as strings, 5 would pass for "5".
-_WRAPPED_REPLY = """
-    replies array<struct<
+_WRAPPED_REPLY = """struct<
+    replies: array<struct<
         code: int,
         msg: variant,
         data: struct<fields: array<variant>, items: array<array<{cell_type}>>, has_more: variant>
     >>,
-    corrupt string
-"""
+    corrupt: string
+>"""
 
 _CODE_IF_SOUND = """
     CASE WHEN _parsed.corrupt IS NULL
@@ -37,6 +35,17 @@ _CODE_IF_SOUND = """
     THEN _reply.code END
 """
 
+_MEMBERS = {
+    "msg": "IF(code IS NULL, NULL, CAST(_reply.msg AS string))",
+    "fields": "IF(code = 0, nvl(CAST(_reply.data.fields AS array<string>), array()), NULL)",
+    "items": "IF(code = 0, nvl(_reply.data.items, array()), NULL)",
+    "n_rows": "IF(code = 0, nvl(array_size(_reply.data.items), 0), NULL)",
+    "has_more": """
+        IF(code = 0 AND schema_of_variant(_reply.data.has_more) IN ('BOOLEAN', 'BIGINT'),
+           CASE try_cast(_reply.data.has_more AS int) WHEN 1 THEN true WHEN 0 THEN false END, NULL)
+    """,
+}
+
 # Everything up to the next number outside a string, and then that number.
 _UP_TO_A_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
@@ -49,25 +58,26 @@ def decode(responses: DataFrame, cell_type: str = "string") -> DataFrame:
     """
     # from_json stops after the first value, so a closing element shows that nothing trailed it.
     wrapped = F.concat(F.lit('{"replies":['), F.col("body"), F.lit(",null]}"))
-    parsed = F.from_json(wrapped, _WRAPPED_REPLY.format(cell_type=cell_type), _STRICT_JSON)
-    ok = F.expr("code = 0")
-    page = {
-        "msg": F.expr("CASE WHEN code IS NOT NULL THEN CAST(_reply.msg AS string) END"),
-        "fields": F.when(ok, F.expr("nvl(CAST(_reply.data.fields AS array<string>), array())")),
-        "items": F.when(ok, F.expr("nvl(_reply.data.items, array())")),
-        "n_rows": F.when(ok, F.expr("nvl(array_size(_reply.data.items), 0)")),
-        "has_more": F.when(ok, read_flag(F.to_json("_reply.data.has_more"))),
-    }
-    # Filters are not pushed through a generator, so each body is parsed once whatever follows.
+    schema, text_schema = (_WRAPPED_REPLY.format(cell_type=kind) for kind in (cell_type, "string"))
+    parsed = responses.withColumn("_parsed", _once(F.from_json(wrapped, schema, _STRICT_JSON)))
+    if schema != text_schema:
+        # A variant cannot hold an object that repeats a key, so such a page is read as text.
+        as_text = F.from_json(wrapped, text_schema, _STRICT_JSON).cast(schema)
+        either = F.when(F.isnull("_parsed.corrupt"), F.col("_parsed")).otherwise(as_text)
+        parsed = parsed.withColumn("_parsed", _once(either))
     return (
-        responses.withColumn("_parsed", F.explode(F.array(parsed)))
-        .withColumn("_reply", F.get("_parsed.replies", 0))
+        parsed.withColumn("_reply", F.get("_parsed.replies", 0))
         .withColumn("code", F.expr(_CODE_IF_SOUND))
-        .withColumns(page)
+        .withColumns({name: F.expr(value) for name, value in _MEMBERS.items()})
         .drop("_parsed", "_reply")
     )
 
 
+def _once(value: Column) -> Column:
+    """The same value, out of reach of filter pushdown, which would compute it a second time."""
+    return F.explode(F.array(value))
+
+
 def decode_status(responses: DataFrame) -> DataFrame:
     """Like `decode`, for work that needs no cells."""
     return decode(responses, "variant").drop("items")

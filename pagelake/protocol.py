@@ -117,7 +117,7 @@ def read_reply(body: str) -> Reply:
     if code != OK:
         return Reply(body, code=code, msg=msg)
     flag = page.get("has_more")
-    has_more = bool(flag) if flag in (0, 1) else None
+    has_more = bool(flag) if isinstance(flag, int) and flag in (0, 1) else None
     return Reply(body, code=code, msg=msg, n_rows=len(items), has_more=has_more)
 
 

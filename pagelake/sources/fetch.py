@@ -5,11 +5,15 @@ Bodies pass through untouched; their cells are decoded later, in the JVM.
 
 from __future__ import annotations
 
+import heapq
 import re
 import time
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
+from operator import itemgetter
 
 import pyarrow as pa
 
@@ -69,6 +73,11 @@ class Lane:
     n_lanes: int
     split_at: int | None
 
+    @property
+    def quota_key(self) -> tuple | None:
+        """Whose quota the lane draws on; None if it isn't paced."""
+        return (self.account_id, self.api_name) if self.share else None
+
     def page_at(self, offset: int) -> tuple[dict, int | None]:
         """The parameters that ask for the page at `offset`, and the limit among them."""
         if self.paging == "single" or (self.size == 0 and offset == self.start):
@@ -100,17 +109,32 @@ class Fetcher:
     def land(self, lanes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """Yield each call beside the columns of its lane, in batches of bounded size."""
         places, calls, characters = [], [], 0
-        for place, lane in enumerate(lanes["_lane"].to_pylist()):
-            for call in self._walk(Lane(**lane)):
-                places.append(place)
-                calls.append(call)
-                characters += len(call.get("body") or "")
-                if characters >= _BATCH_CHARACTERS or len(calls) >= _BATCH_CALLS:
-                    yield _side_by_side(lanes.take(places), calls)
-                    places, calls, characters = [], [], 0
+        for place, call in self._take_turns([Lane(**lane) for lane in lanes["_lane"].to_pylist()]):
+            places.append(place)
+            calls.append(call)
+            characters += len(call.get("body") or "")
+            if characters >= _BATCH_CHARACTERS or len(calls) >= _BATCH_CALLS:
+                yield _side_by_side(lanes.take(places), calls)
+                places, calls, characters = [], [], 0
         if calls:
             yield _side_by_side(lanes.take(places), calls)
 
+    def _take_turns(self, lanes: list[Lane]) -> Iterator[tuple[int, dict]]:
+        """Go on with whichever quota is due next, so that a small one holds up no other."""
+        queues = defaultdict(list)
+        for place, lane in enumerate(lanes):
+            queues[lane.quota_key].append((place, lane))
+
+        def work_through(queue: list[tuple[int, Lane]]) -> Iterator[tuple[int, tuple | None]]:
+            next_turn = partial(self._pacer.next_turn, queue[0][1].quota_key, queue[0][1].share)
+            yield next_turn(), None
+            for place, lane in queue:
+                for call in self._walk(lane):
+                    yield next_turn(), (place, call)
+
+        turns = heapq.merge(*map(work_through, queues.values()), key=itemgetter(0))
+        return (made for _, made in turns if made)
+
     def _walk(self, lane: Lane) -> Iterator[dict]:
         offset, end_suspected = lane.offset, False
         while lane.stop is None or offset < lane.stop:
@@ -124,7 +148,7 @@ class Fetcher:
             yield from (*retried, call)
 
             gives_up = call["outcome"] == "failed" and not self._options.continue_on_error
-            self._leg_over = gives_up or time.monotonic() >= self._deadline
+            self._leg_over |= gives_up or time.monotonic() >= self._deadline
             if call["outcome"] != "page":
                 return
             n_rows = call["n_rows"]
@@ -136,7 +160,7 @@ class Fetcher:
         retry, clock, timeout = self._options.retry, self._options.clock, self._options.timeout
         request = Request(lane.api_name, params, lane.fields, timeout, lane.account_id)
         for attempt in count():
-            sent_at = self._pacer.take_turn((lane.account_id, lane.api_name), lane.share)
+            sent_at = self._pacer.take_turn(lane.quota_key, lane.share)
             reply = send(self._service, request)
             yield dict(
                 vars(reply),

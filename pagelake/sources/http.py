@@ -6,6 +6,7 @@ import json
 import os
 import urllib.request
 from collections.abc import Callable, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass, field, fields
 from functools import cached_property
 
@@ -54,7 +55,9 @@ class HttpService:
 
     @cached_property
     def _opener(self) -> urllib.request.OpenerDirector:
-        return urllib.request.build_opener(urllib.request.ProxyHandler(self.proxies), *self.handlers)
+        # An opener ties its handlers to itself, after which they could not be sent to executors.
+        handlers = [urllib.request.ProxyHandler(self.proxies), *map(copy, self.handlers)]
+        return urllib.request.build_opener(*handlers)
 
     def __getstate__(self) -> dict:
         return {setting.name: getattr(self, setting.name) for setting in fields(self)}

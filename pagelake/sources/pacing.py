@@ -7,6 +7,7 @@ in every window, also across a retried task or two scans run back to back.
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Hashable, Sequence
 
@@ -49,12 +50,16 @@ class Pacer:
         self._started = clock.now()
         self._last_call: dict[Hashable, int] = {}
 
-    def take_turn(self, quota_key: Hashable, share: int | None) -> int:
-        """Wait until a call fits in `share` calls per window, and return its time."""
+    def next_turn(self, quota_key: Hashable, share: int | None) -> int:
+        """The earliest time at which a call fits in `share` calls per window."""
         if not share:
-            return self._clock.now()
-        spacing = -(-QUOTA_WINDOW_SECONDS * MICROS_PER_SECOND // share)
-        due = self._last_call.get(quota_key, self._started) + spacing
+            return self._started
+        spacing = math.ceil(QUOTA_WINDOW_SECONDS * MICROS_PER_SECOND / share)
+        return self._last_call.get(quota_key, self._started) + spacing
+
+    def take_turn(self, quota_key: Hashable, share: int | None) -> int:
+        """Wait for the next turn, and return the time of the call."""
+        due = self.next_turn(quota_key, share)
         while (now := self._clock.now()) < due:
             self._clock.wait(due - now)
         self._last_call[quota_key] = now

@@ -1,8 +1,9 @@
 """Run one paged pull per chunk, and land the replies before anything reads them.
 
 A chunk table has `chunk_id` (unique, of any orderable type), `api_name`, `fields` and `params`.
-Its other columns travel with the replies. The `offset` and `limit` parameters count rows across
-all pages of a chunk. Because the replies are landed first, reading a result never sends a request.
+Its other columns travel with the replies, unless a reply has a column of that name. The `offset`
+and `limit` parameters count rows across all pages of a chunk. Because the replies are landed first,
+reading a result never sends a request.
 """
 
 from __future__ import annotations
@@ -58,8 +59,8 @@ class Scan:
             raise ServiceError(*failure)
 
     def infer_schema(self) -> StructType:
-        """One schema that fits the cells of all delivered pages."""
-        types = infer_types(self.pages.withColumn("api_name", F.lit("all")))
+        """One schema that fits the cells of all good replies."""
+        types = infer_types(self.responses.withColumn("api_name", F.lit("all")))
         return inferred_schema(types, "all")
 
     def rows(
@@ -110,7 +111,7 @@ def scan(
     """
     spark = chunks.sparkSession
     landing_dir = landing_dir or scratch_path(spark, "landing")
-    lanes = first_lanes(chunks, options)
+    lanes = first_lanes(chunks.drop(*CALL_SCHEMA.names), options)
     legs, next_id, any_call_failed, any_split = [], 0, False, False
     while True:
         legs.append(f"{landing_dir}/leg-{len(legs):05d}")
