@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pagelake.catalog import Schema
 from pagelake.functions.params import overlay, params_of
-from pagelake.landing.decode import decode
+from pagelake.landing.decode import decode_sound
 from pagelake.landing.items import to_rows
 from pagelake.limits.store import open_store
 from pagelake.plans.chunks import chunks_of
@@ -74,7 +74,7 @@ class Client:
     ) -> DataFrame:
         """All rows that one request selects, in source order, typed by `schema` or by inference."""
         pulled = self.scan(api_name, [params or {}], fields, **options)
-        pages = decode(pulled.pages.orderBy("page_offset"))
+        pages = decode_sound(pulled.pages.orderBy("page_offset"))
         return to_rows(pages, schema or pulled.infer_schema())
 
     def get_raw(
@@ -82,7 +82,7 @@ class Client:
     ) -> DataFrame:
         """The pages of one request in order, as `fields` and `items` whose cells are variants."""
         pulled = self.scan(api_name, [params or {}], fields, **options)
-        pages = decode(pulled.pages.orderBy("page_offset"), "variant")
+        pages = decode_sound(pulled.pages.orderBy("page_offset"), "variant")
         return pages.select("page_offset", "fields", "items", "has_more")
 
     def scan(
@@ -118,9 +118,10 @@ class Client:
 
     def limits(self, api_name: str) -> Row:
         """The `page_size` and `quota` that pulls of an endpoint use, probing them if need be."""
-        limited = self._with_limits(self._chunk_table(api_name, [{}], "", None), {}).first().asDict()
-        known = {name: limited.get(name) for name in ("page_size", "quota")}
-        return Row(**{k: getattr(self.options, k) if v is None else v for k, v in known.items()})
+        request = self._chunk_table(api_name, [{}], "", None)
+        stored = self._with_limits(request, {}).first().asDict()
+        known = vars(self.options) | {key: n for key, n in stored.items() if n is not None}
+        return Row(page_size=known["page_size"], quota=known["quota"])
 
     def forget_limits(self, api_name: str) -> None:
         """Drop an endpoint's stored limits, so that its next use probes them again."""

@@ -1,4 +1,4 @@
-"""Plain DuckDB SQL that states what a job returns, to check the job on any data that fits a machine.
+"""Plain DuckDB SQL that states what a job returns, to check it on data that fits a machine.
 
 A job's statement is `sql/<job name>.sql` beside its module. Statements may use the tables of
 `pagelake.catalog`, and the views that `crosscheck_views.sql` derives from them.

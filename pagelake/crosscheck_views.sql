@@ -15,8 +15,8 @@ named_queue AS (
            CASE WHEN len(entries) = 0 THEN printf('part-%06d', chunk_index)
                 ELSE array_to_string([
                     array_to_string([
-                        coalesce(nullif(trim(
-                            regexp_replace(part, '[^0-9A-Za-z._=-]+', '_', 'g'), '._'), ''), 'empty')
+                        coalesce(nullif(trim(regexp_replace(
+                            part, '[^0-9A-Za-z._=-]+', '_', 'g'), '._'), ''), 'empty')
                         FOR part IN [entry.key, coalesce(entry.value, 'None')]], '=')
                     FOR entry IN entries], '__')
            END || '.' || file_format AS partition_name

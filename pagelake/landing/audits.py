@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelake.catalog import BAR_KEY, BAR_KEY_SCHEMA
+from pagelake.functions.params import row_count_param
 from pagelake.landing.items import to_rows
 from pagelake.landing.pages import PAGE, good_pages
 from pagelake.operators.groups import fold_earlier, id_block, sum_earlier
@@ -113,6 +114,33 @@ def _contract(links: DataFrame, own_block: str, next_block: str) -> DataFrame:
     )
 
 
+def cut_short(chunks: DataFrame, facts: DataFrame) -> DataFrame:
+    """The chunks whose furthest page says that more rows remain, though their limit isn't reached.
+
+    Such a pull raises no error. The `reason` is `unpaged` if that page was asked for without a
+    page size, `max_pages` if the run's ceiling was hit, and else `stopped`. `chunks` are joined to
+    their runs.
+    """
+    furthest = facts.groupBy("chunk_id").agg(
+        F.max(F.struct("page_offset", "page_limit", "n_rows", "has_more")).alias("page"),
+        F.count("*").alias("n_pages"),
+    )
+    start = F.coalesce(row_count_param(F.col("params"), "offset"), F.lit(0))
+    reason = """
+        CASE WHEN NOT auto_paging OR limit_per_request = 0 OR page.page_limit IS NULL THEN 'unpaged'
+             WHEN n_pages >= max_pages THEN 'max_pages'
+             ELSE 'stopped'
+        END
+    """
+    return (
+        chunks.join(furthest.where("page.has_more"), "chunk_id")
+        .withColumn("stop", start + row_count_param(F.col("params"), "limit"))
+        .withColumn("resume_offset", F.expr("page.page_offset + page.n_rows"))
+        .where("stop IS NULL OR resume_offset < stop")
+        .select("chunk_id", "run_id", F.expr(reason).alias("reason"), "resume_offset")
+    )
+
+
 def bars_on_several_pages(responses: DataFrame) -> DataFrame:
     """Bars that came on more than one page of a chunk: the source moved while it was paged."""
     return (

@@ -83,6 +83,17 @@ def decode_status(responses: DataFrame) -> DataFrame:
     return decode(responses, "variant").drop("items")
 
 
+def decode_sound(pages: DataFrame, cell_type: str = "string") -> DataFrame:
+    """Add `fields` and `items` to replies known to have rows. One that doesn't is an error."""
+    schema = f"data struct<fields: array<string>, items: array<array<{cell_type}>>>"
+    items = "IF(_page.items IS NULL, raise_error('a landed page is unreadable'), _page.items)"
+    return (
+        pages.withColumn("_page", _once(F.from_json("body", schema)["data"]))
+        .withColumns({"fields": F.expr("nvl(_page.fields, array())"), "items": F.expr(items)})
+        .drop("_page")
+    )
+
+
 def items_with_all_digits(body: Column) -> Column:
     """The items of a sound body, each number as the very text that it was sent as.
 

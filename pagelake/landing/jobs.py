@@ -14,8 +14,9 @@ from pagelake.landing.decode import decode_status
 from pagelake.landing.items import to_rows
 from pagelake.landing.routing import route
 from pagelake.operators.filters import match_key_lists
+from pagelake.plans.chunks import queued_chunks
 from pagelake.protocol import RETRYABLE_CODES
-from pagelake.sources.market import on_all_cores, queued_bar_chunks, serve
+from pagelake.sources.market import options_for, queued_bar_chunks, serve
 from pagelake.sources.scan import scan
 from pagelake.sources.snapshot import SnapshotService
 from pagelake.storage.paths import scratch_path
@@ -125,7 +126,15 @@ def follow_page_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.follow_chains(pages.page_facts(load(spark, data_dir, "responses")))
 
 
-def reconcile_chunks(spark: SparkSession, data_dir: str, snapshot_end: str = "20210430") -> DataFrame:
+def truncated_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find pulls that ended without an error although the service said it had more rows."""
+    facts = pages.page_facts(load(spark, data_dir, "responses"))
+    return audits.cut_short(queued_chunks(spark, data_dir), facts)
+
+
+def reconcile_chunks(
+    spark: SparkSession, data_dir: str, snapshot_end: str = "20210430"
+) -> DataFrame:
     """Compare the bars that each chunk received with those that it selects in the stored table."""
     chunks = queued_bar_chunks(spark, data_dir)
     expected = match_key_lists(chunks, load(spark, data_dir, "daily"), "ts_code", "row_id")
@@ -133,7 +142,7 @@ def reconcile_chunks(spark: SparkSession, data_dir: str, snapshot_end: str = "20
     unlisted = chunks.where(F.coalesce(*[given(F.col("params"), key) for key in BAR_KEY]).isNull())
     if not unlisted.isEmpty():
         service = SnapshotService(daily=serve(spark, data_dir, "daily"))
-        rehearsed = scan(unlisted, service, on_all_cores(spark)).rows(BAR_KEY_SCHEMA)
+        rehearsed = scan(unlisted, service, options_for(spark, service)).rows(BAR_KEY_SCHEMA)
         expected = expected.unionByName(rehearsed.select(expected.columns))
     return audits.reconcile(chunks, expected, load(spark, data_dir, "responses"), snapshot_end)
 

@@ -46,7 +46,9 @@ def probe_fallback_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     return caps.probe_verdicts(load(spark, data_dir, "request_log"))
 
 
-def observed_quota(spark: SparkSession, data_dir: str, throttled: Column | None = None) -> DataFrame:
+def observed_quota(
+    spark: SparkSession, data_dir: str, throttled: Column | None = None
+) -> DataFrame:
     """Find each account and endpoint's quota from the calls accepted before each throttle."""
     return quota.observe_quotas(load(spark, data_dir, "request_log"), throttled)
 

@@ -39,7 +39,7 @@ def latency_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each run's requests, rows and rows per second, to compare serial and concurrent pulls."""
+    """Report each run's requests, rows and speed, to compare serial and concurrent pulls."""
     tables = [load(spark, data_dir, name) for name in ("pull_runs", "chunks", "responses")]
     return traffic.throughput(*tables)
 

@@ -21,7 +21,8 @@ def request_outcomes(log: DataFrame, policy: RetryPolicy = RetryPolicy()) -> Dat
     The deciding call is the one at which the policy stops, or the last if the client gave up
     sooner. `n_surplus` counts the calls after it, which the policy wouldn't have sent.
     """
-    calls = distinct_calls(log.where("purpose = 'data'"), "request_id", "attempt", "code", "sent_at")
+    data = log.where("purpose = 'data'")
+    calls = distinct_calls(data, "request_id", "attempt", "code", "sent_at")
     allowed = (
         head(calls, _ATTEMPTS, policy.max_retries + 1, "place", ["request_id"])
         .withColumn("kind", reply_class(F.col("code"), policy.retryable_codes))

@@ -25,7 +25,7 @@ def daily_health(log: DataFrame) -> DataFrame:
     """Per endpoint and UTC day: calls by outcome, accounts, rows, and one account's peak minute."""
     code = F.col("code")
     kind = F.when(is_throttled(code), "throttled").otherwise(reply_class(code))
-    kinds = {"n_ok": "ok", "n_throttled": "throttled", "n_transient": "retryable", "n_fatal": "fatal"}
+    kinds = dict(n_ok="ok", n_throttled="throttled", n_transient="retryable", n_fatal="fatal")
     minutes = (
         distinct_calls(log, *PAIR, "sent_at", "code", "n_rows")
         .groupBy(*PAIR, utc_day("sent_at").alias("call_date"), time_bucket("sent_at", 60))
@@ -44,7 +44,7 @@ def daily_health(log: DataFrame) -> DataFrame:
 
 
 def latency_percentiles(log: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
-    """Estimated percentiles, and the exact maximum, of each endpoint's successful calls' latency."""
+    """Estimated percentiles and the exact maximum of successful calls' latency, per endpoint."""
     timed = log.where("code = 0 AND latency_ms IS NOT NULL")
     fractions = [percent / 100 for percent in percents]
     estimates = F.percentile_approx("latency_ms", fractions, _QUANTILE_ACCURACY)

@@ -51,4 +51,6 @@ def rows_to_items(spark: SparkSession, data_dir: str, block_size: int = 100) ->
     """Pack each code's closing prices into the service's raw JSON form, a block at a time."""
     fields = ["ts_code", "trade_date", "close"]
     blocks = pack_items(load(spark, data_dir, "daily"), ["ts_code"], "row_id", fields, block_size)
-    return blocks.selectExpr("first AS first_row_id", "ts_code", "block_index", "n_items", "payload")
+    return blocks.selectExpr(
+        "first AS first_row_id", "ts_code", "block_index", "n_items", "payload"
+    )

@@ -19,11 +19,8 @@ def pack_items(
     A block has its `keys`, `block_index`, `first` value of `order_by`, `n_items`, and the `payload`
     `{"fields": [...], "items": [[...], ...]}`. Numbers that JSON cannot carry become null.
     """
-    types = dict(rows.dtypes)
-    cells = [
-        finite_or_null(rows[f"`{name}`"]) if types[name] in ("double", "float") else rows[f"`{name}`"]
-        for name in fields
-    ]
+    floats = {name for name, data_type in rows.dtypes if data_type in ("double", "float")}
+    cells = [finite_or_null(F.col(name)) if name in floats else F.col(name) for name in fields]
     item = F.to_json(F.array(*[cell.cast("variant") for cell in cells])).alias("_item")
     items = F.sort_array(F.collect_list(F.struct(order_by, "_item")))["_item"]
     payload = F.concat(

@@ -88,6 +88,11 @@ def plan_backfill_chunks(
     return _save_bar_chunks(gaps, output_dir).select(gaps.columns)
 
 
+def merge_overlapping_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the overlapping date ranges queued for each stock, so that no day is fetched twice."""
+    return ranges.merge_ranges(queued_chunks(spark, data_dir, "daily"), "ts_code")
+
+
 def split_ranges_to_cap(spark: SparkSession, data_dir: str, page_cap: int = 40) -> DataFrame:
     """Halve each index's date range until every piece fits one page and needs no offsets."""
     return ranges.split_to_cap(load(spark, data_dir, "index_weight"), "index_code", page_cap)

@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagelake.functions.dates import date_text, real_date
+from pagelake.functions.params import given, members
 from pagelake.operators.groups import join_summary, number_rows
 from pagelake.plans.chunks import as_chunks
+from pagelake.protocol import DATE_FIELD
 from pagelake.storage.paths import stage
 
 # Halving the whole calendar this often leaves single days.
@@ -116,6 +118,46 @@ def _number_market_days(bars: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
+def merge_ranges(chunks: DataFrame, key: str) -> DataFrame:
+    """Merge the closed date ranges that chunks ask for, per listed key, where they meet or overlap.
+
+    Only chunks that select by key list and real dates alone take part: one with an offset, a limit
+    or a list of days doesn't stand for its whole range. `n_requests` counts the chunks behind a
+    merged range, and `n_days_saved` the days that they would have fetched more than once.
+    """
+    params = F.col("params")
+    narrowed = F.coalesce(*[given(params, name) for name in ("offset", "limit", DATE_FIELD)])
+    starts = (
+        chunks.where(narrowed.isNull())
+        .select(
+            F.explode(F.array_distinct(F.array_remove(members(params[key]), ""))).alias(key),
+            real_date(params["start_date"]).alias("first"),
+            real_date(params["end_date"]).alias("last"),
+        )
+        .where("first <= last")
+        .groupBy(key, "first")
+        .agg(
+            F.max("last").alias("last"),
+            F.count("*").alias("n_requests"),
+            F.expr("sum(datediff(last, first) + 1) AS n_days"),
+        )
+    )
+    in_order = Window.partitionBy(key).orderBy("first")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        starts.withColumn("after_gap", F.datediff("first", reached) > 1)
+        .withColumn("range_no", F.count_if("after_gap").over(in_order))
+        .groupBy(key, "range_no")
+        .agg(
+            date_text(F.min("first")).alias("start_date"),
+            date_text(F.max("last")).alias("end_date"),
+            F.sum("n_requests").alias("n_requests"),
+            F.expr("sum(n_days) - datediff(max(last), min(first)) - 1 AS n_days_saved"),
+        )
+        .drop("range_no")
+    )
+
+
 def split_to_cap(rows: DataFrame, key: str, cap: int) -> DataFrame:
     """Halve each key's span of `trade_date` until every piece has at most `cap` rows.
 

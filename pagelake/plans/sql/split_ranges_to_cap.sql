@@ -4,7 +4,7 @@ WITH RECURSIVE ranges(index_code, first_day, last_day, depth, days) AS (
     SELECT index_code, half[1], half[2], depth + 1,
            [day FOR day IN days IF day BETWEEN half[1] AND half[2]]
     FROM (SELECT *, unnest([[first_day, middle - 1], [middle, last_day]]) AS half
-          FROM (SELECT *, first_day + CAST(ceil((last_day - first_day + 1) / 2) AS INTEGER) AS middle
+          FROM (SELECT *, first_day + ceil((last_day - first_day + 1) / 2)::INTEGER AS middle
                 FROM ranges WHERE len(days) > 40 AND first_day < last_day))
 )
 SELECT index_code, strftime(first_day, '%Y%m%d') AS start_date,

@@ -16,7 +16,8 @@ findings AS (
         if(list_has_all(counted, list_intersect(filled, ['offset', 'limit'])), NULL, 'bad_number'),
         if(list_has_all(dated, list_intersect(filled, ['start_date', 'end_date', 'trade_date'])),
            NULL, 'bad_date'),
-        if(list_has_all(dated, ['start_date', 'end_date']) AND sent['start_date'] > sent['end_date'],
+        if(list_has_all(dated, ['start_date', 'end_date'])
+               AND sent['start_date'] > sent['end_date'],
            'reversed_range', NULL)]) AS problem, run_id
     FROM checked
 )

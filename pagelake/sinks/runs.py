@@ -56,8 +56,8 @@ def close_out(chunks: DataFrame, journal: DataFrame, responses: DataFrame) -> Da
         )
     )
     listed = F.col("status").isin("skipped", "written", "empty")
-    counted = sum_earlier(statuses, ["run_id"], ["chunk_index", "chunk_id"], "list_position", listed)
-    return counted.withColumn("list_position", F.when(listed, F.col("list_position")))
+    counted = sum_earlier(statuses, ["run_id"], ["chunk_index", "chunk_id"], "before", listed)
+    return counted.withColumn("list_position", F.when(listed, F.col("before"))).drop("before")
 
 
 def record(manifest: Table, entries: DataFrame) -> None:
@@ -141,7 +141,8 @@ def deliver_until_error(
 
     finished = states.where("state = 'finished'")
     pages = place_pages(responses, facts, finished.select("chunk_id", "end_offset"))
-    store.write(finished, to_rows(pages, StructType(), ["chunk_id", row_position(), "fields", "item"]))
+    raw_rows = to_rows(pages, StructType(), ["chunk_id", row_position(), "fields", "item"])
+    store.write(finished, raw_rows)
 
     counts = ["n_finished", "n_failed", "n_not_reached"]
     tallies = states.groupBy("run_id").agg(
@@ -187,6 +188,6 @@ def write_run_folders(
         ),
         "outputs",
     )
-    pages = place_pages(responses, facts, outputs.select("chunk_id", "end_offset", "partition_name"))
-    folder.write(outputs, pages, folder.schema)
+    ends = outputs.select("chunk_id", "end_offset", "partition_name")
+    folder.write(outputs, place_pages(responses, facts, ends), folder.schema)
     return outputs.select("chunk_id", "run_id", "name", "partition_name")

@@ -9,6 +9,7 @@ WITH statuses AS (
 )
 SELECT chunk_id, run_id, chunk_index, status,
        if(status IN ('written', 'empty'), n_rows, NULL) AS n_rows,
-       if(listed, row_number() OVER (PARTITION BY run_id, listed ORDER BY chunk_index, chunk_id) - 1,
+       if(listed,
+          row_number() OVER (PARTITION BY run_id, listed ORDER BY chunk_index, chunk_id) - 1,
           NULL) AS list_position
 FROM statuses

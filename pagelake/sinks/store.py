@@ -12,12 +12,13 @@ from pagelake.catalog import Schema, as_struct
 from pagelake.operators.groups import join_summary
 from pagelake.protocol import Service
 from pagelake.sources.options import ScanOptions
-from pagelake.sources.scan import scan
+from pagelake.sources.scan import scan_in_waves
 from pagelake.storage.paths import stage
 from pagelake.storage.tables import KeyedTable, Table
 
 _ROW_LABELS = "write_id string, chunk_id bigint, position bigint"
 _MANIFEST_SCHEMA = "output_id string, chunk_id bigint, n_rows bigint, write_id string"
+_FAILURE_SCHEMA = "chunk_id bigint, page_offset bigint, code int, message string"
 
 
 class ChunkStore:
@@ -32,6 +33,7 @@ class ChunkStore:
         labelled = StructType([*as_struct(_ROW_LABELS), *self.schema])
         self._rows = Table(spark, f"{path}/rows", labelled)
         self.manifest = KeyedTable(spark, f"{path}/manifest", _MANIFEST_SCHEMA, ["output_id"])
+        self.failures = Table(spark, f"{path}/failures", _FAILURE_SCHEMA)
 
     def write(self, outputs: DataFrame, rows: DataFrame) -> None:
         """Create or replace outputs, given by `chunk_id` and `n_rows`, with their `rows`.
@@ -52,11 +54,10 @@ class ChunkStore:
 
     def download(
         self, chunks: DataFrame, service: Service, options: ScanOptions = ScanOptions()
-    ) -> DataFrame:
-        """Fetch and store the chunks that aren't stored yet. Returns those that failed."""
+    ) -> None:
+        """Fetch and store the chunks that aren't stored yet, noting those that fail in `failures`."""
         due = stage(chunks.join(self.manifest.read(), "chunk_id", "left_anti"), "due")
-        pulled = scan(due, service, options, raise_on_failure=False)
-        self.write(pulled.outcomes().where("status = 'ok'"), pulled.rows(self.schema, []))
-        if not options.continue_on_error:
-            pulled.raise_first_failure()
-        return pulled.failures
+        for wave in scan_in_waves(due, service, options):
+            self.write(wave.outcomes().where("status = 'ok'"), wave.rows(self.schema, []))
+            if wave.any_call_failed:
+                self.failures.append(wave.failures)

@@ -80,14 +80,17 @@ class Lane:
 
     def page_at(self, offset: int) -> tuple[dict, int | None]:
         """The parameters that ask for the page at `offset`, and the limit among them."""
+        params = dict(self.params)
         if self.paging == "single" or (self.size == 0 and offset == self.start):
-            return dict(self.params), self.limit
+            # The chunk's own offset and limit go out as numbers; nothing is added.
+            own = {"offset": self.start, "limit": self.limit}
+            return params | {key: n for key, n in own.items() if n}, self.limit
         bounds = [] if self.stop is None else [self.stop - offset]
         if self.size:
             filled = 0 if self.origin is None else (offset - self.origin) % self.size
             bounds.append(self.size - filled)
         limit = {"limit": min(bounds)} if bounds else {}
-        return {**dict(self.params), "offset": offset, **limit}, limit.get("limit")
+        return {**params, "offset": offset, **limit}, limit.get("limit")
 
     def offset_after(self, offset: int, limit: int | None, n_rows: int) -> int:
         """Advance by the rows received. Once a fixed page is done, skip the other lanes' pages."""
@@ -183,7 +186,7 @@ class Fetcher:
         if lane.paging == "single" or has_more is False:
             return "end"
         if lane.paging == "parallel":
-            # A short page may be the service's cap and an empty one a hiccup, so it takes two signs.
+            # A short page may be the service's cap and an empty one a hiccup: it takes two signs.
             return "end" if empty and end_suspected else "page"
         full = lane.size > 0 and call["n_rows"] >= call["page_limit"]
         return "page" if not empty and (has_more or full) else "end"

@@ -11,6 +11,7 @@ from dataclasses import dataclass, field, fields
 from functools import cached_property
 
 from pagelake.protocol import Request
+from pagelake.sources.options import DEFAULT_WORKERS
 
 # For `proxies`: connect directly, whatever the environment says.
 NO_PROXY: Mapping[str, str] = {}
@@ -28,12 +29,14 @@ class HttpService:
         token: The token, or a function that finds one for a request on the executor.
         proxies: A proxy per scheme. None takes them from the executor's environment.
         handlers: Further `urllib` handlers, for custom TLS settings for instance.
+        workers: How many requests the ready-made jobs may have in flight at this provider.
     """
 
     url: str
     token: str | Callable[[Request], str] = field(repr=False)
     proxies: Mapping[str, str] | None = field(default=None, repr=False)
     handlers: Sequence[urllib.request.BaseHandler] = ()
+    workers: int = DEFAULT_WORKERS
 
     def __post_init__(self) -> None:
         if not self.token:

@@ -18,10 +18,11 @@ from pagelake.catalog import (
     PAIR,
     load,
 )
+from pagelake.client import Client
 from pagelake.functions.dates import real_date
 from pagelake.functions.params import is_sendable_key
 from pagelake.limits.quota import audit_calls, over_quota, with_quota
-from pagelake.limits.store import open_store, stored_lines
+from pagelake.limits.store import open_store, resolve_paging, stored_lines
 from pagelake.operators.groups import join_summary
 from pagelake.plans.chunks import (
     as_chunks,
@@ -30,10 +31,11 @@ from pagelake.plans.chunks import (
     field_list,
     queued_chunks,
     sendable_keys,
+    with_runs,
 )
 from pagelake.protocol import Service
 from pagelake.sources.market import (
-    on_all_cores,
+    options_for,
     pull_history,
     pull_listed_codes,
     queued_bar_chunks,
@@ -61,14 +63,17 @@ def scan_until_exhausted(
     )
     indexes = sendable_keys(load(spark, data_dir, "index_weight"), "index_code")
     chunks = as_chunks(indexes, "index_code", "index_weight", {"index_code": F.col("index_code")})
-    pulled = scan(chunks, service, on_all_cores(spark, paging="serial", page_size=page_size))
+    pulled = scan(chunks, service, options_for(spark, service, paging="serial", page_size=page_size))
     return pulled.rows(MEMBER_SCHEMA, ["page_offset"]).select(
         "index_code", "position", "page_offset", "con_code", "trade_date", "weight"
     )
 
 
 def scan_parallel_pages(
-    spark: SparkSession, data_dir: str, service: Service | None = None, workers: int = DEFAULT_WORKERS
+    spark: SparkSession,
+    data_dir: str,
+    service: Service | None = None,
+    workers: int = DEFAULT_WORKERS,
 ) -> DataFrame:
     """Pull all bars with concurrent requests, losing none to a cap below the page size."""
     service = service or SnapshotService(daily=serve(spark, data_dir, "daily", page_cap=3000))
@@ -86,7 +91,7 @@ def scan_unpaged(spark: SparkSession, data_dir: str, service: Service | None = N
     codes = sendable_keys(load(spark, data_dir, "stock_basic"), "ts_code")
     params = {"ts_code": F.col("ts_code")}
     chunks = as_chunks(codes, "ts_code", "daily", params, field_list(CLOSING_SCHEMA))
-    pulled = scan(chunks, service, on_all_cores(spark, paging="single"))
+    pulled = scan(chunks, service, options_for(spark, service, paging="single"))
     return pulled.rows(CLOSING_SCHEMA, ["has_more"]).select(
         "ts_code", "position", "trade_date", "close", "vol", "has_more"
     )
@@ -103,7 +108,7 @@ def offset_limit(
     """Pull `limit` bars from `offset` on across many pages, asking for no row outside them."""
     service = service or SnapshotService(daily=serve(spark, data_dir, "daily"))
     request = chunks_of(spark, "daily", [{"offset": offset, "limit": limit}])
-    pulled = scan(request, service, on_all_cores(spark, paging=paging))
+    pulled = scan(request, service, options_for(spark, service, paging=paging))
     return pulled.rows(BAR_SCHEMA, ["page_offset"]).select(
         (F.col("position") + offset).alias("position"), "page_offset", *BAR_FIELDS
     )
@@ -136,10 +141,45 @@ def scan_chunks(spark: SparkSession, data_dir: str, service: Service | None = No
     service = service or SnapshotService(
         daily=serve(spark, data_dir, "daily", lookups=["ts_code"])
     )
-    pulled = scan(queued_bar_chunks(spark, data_dir), service, on_all_cores(spark))
+    pulled = scan(queued_bar_chunks(spark, data_dir), service, options_for(spark, service))
     return pulled.rows(BAR_SCHEMA, ["run_id", "chunk_index"])
 
 
+def scan_runs_as_configured(
+    spark: SparkSession,
+    data_dir: str,
+    service: Service | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Pull every queued chunk of bars with its own run's fields, paging mode and page size.
+
+    A size that is neither given nor stored is probed, once per account, and kept in `output_dir`.
+    """
+    service = service or SnapshotService(
+        daily=serve(spark, data_dir, "daily", lookups=["ts_code"], page_cap=6000)
+    )
+    lines = stored_lines(load(spark, data_dir, "api_limits"))
+    runs = resolve_paging(load(spark, data_dir, "pull_runs").where("api_name = 'daily'"), lines)
+    unpaged_as_zero = runs.withColumn("page_size", F.expr("IF(auto_paging, page_size, 0)"))
+    store = open_store(spark, output_dir or scratch_path(spark, "limits"))
+    options = options_for(spark, service)
+    sized = stage(with_limits(unpaged_as_zero, service, store, options), "runs")
+    pulled = scan(with_runs(load(spark, data_dir, "chunks"), sized), service, options)
+    return pulled.outcomes().select(
+        "chunk_id", "run_id", "paging", "size_source", "page_size", "n_rows"
+    )
+
+
+def scan_with_inferred_schema(
+    spark: SparkSession, data_dir: str, service: Service | None = None, api_name: str = "daily"
+) -> DataFrame:
+    """Pull an endpoint knowing only its name: probe the page cap and infer the column types."""
+    service = service or SnapshotService(
+        **{api_name: serve(spark, data_dir, api_name, page_cap=6000)}
+    )
+    return Client(spark, service, options_for(spark, service), detect_quota=False).get(api_name)
+
+
 def pull_queue(
     spark: SparkSession, data_dir: str, service: Service, output_dir: str | None = None
 ) -> DataFrame:
@@ -148,7 +188,7 @@ def pull_queue(
     Each asks for its run's endpoint and fields. One that fails is reported, and the rest go on.
     """
     chunks = queued_chunks(spark, data_dir).select("chunk_id", "run_id", *PAIR, "fields", "params")
-    pulled = scan(chunks, service, on_all_cores(spark, continue_on_error=True), output_dir)
+    pulled = scan(chunks, service, options_for(spark, service, continue_on_error=True), output_dir)
     return pulled.outcomes().select(
         "chunk_id", "run_id", "api_name", "status", "n_requests", "n_rows", "error_code"
     )
@@ -168,7 +208,7 @@ def scan_under_shared_quota(
     )
     lines = stored_lines(load(spark, data_dir, "api_limits"))
     chunks = with_quota(queued_bar_chunks(spark, data_dir), lines)
-    calls = scan(chunks, service, on_all_cores(spark, clock=clock)).responses
+    calls = scan(chunks, service, options_for(spark, service, clock=clock)).responses
     return (
         audit_calls(calls.select(*PAIR, "quota", "sent_at", "n_rows"))
         .groupBy(*PAIR, "quota")
@@ -227,7 +267,7 @@ def index_member_history(
         index_weight=serve(spark, data_dir, "index_weight"),
         daily=serve_by(spark, data_dir, "daily", "ts_code"),
     )
-    pulled = scan(chunks_of(spark, "index_weight"), service, on_all_cores(spark))
+    pulled = scan(chunks_of(spark, "index_weight"), service, options_for(spark, service))
     members = stage(_latest_members(pulled.rows(MEMBER_SCHEMA)), "members")
     codes = members.select("con_code").distinct()
     bars = save_as_table(

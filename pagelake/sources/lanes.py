@@ -16,8 +16,9 @@ _FIRST_LANE = """
         _size AS size, _start AS start, _limit AS limit,
         IF(_paging = 'single', NULL, _start + least(_limit, _max_pages * nullif(_size, 0))) AS stop,
         _start AS offset, bigint(NULL) AS origin, 1 AS n_lanes,
-        _start + nullif(_size, 0) * CASE _paging WHEN 'parallel' THEN 0
-                                                 WHEN 'adaptive' THEN {split_after:d} END AS split_at
+        _start + nullif(_size, 0)
+            * CASE _paging WHEN 'parallel' THEN 0 WHEN 'adaptive' THEN {split_after:d} END
+            AS split_at
     )
 """
 
@@ -66,7 +67,7 @@ def resume(deferred: DataFrame) -> DataFrame:
 
 
 def distribute(lanes: DataFrame, workers: int) -> DataFrame:
-    """Partition the lanes by worker, those of one chunk apart, and give each its share of a quota."""
+    """Partition the lanes by worker, those of one chunk apart, and share the quotas out."""
     is_paced = "_quota" in lanes.columns
     # A small quota is kept to as many tasks as it has calls, so that each gets at least one.
     n_tasks = f"IF(_quota > 0, least(_quota, {workers}), {workers})" if is_paced else workers
@@ -79,4 +80,5 @@ def distribute(lanes: DataFrame, workers: int) -> DataFrame:
         placed = shared.withColumn("_lane", F.col("_lane").withField("share", F.col("_share")))
         # Chunks that draw on different quotas are mixed, so that one's waits are another's turns.
         order = F.xxhash64("chunk_id")
-    return placed.repartitionById(workers, "_task").sortWithinPartitions(order).select(lanes.columns)
+    by_worker = placed.repartitionById(workers, "_task").sortWithinPartitions(order)
+    return by_worker.select(lanes.columns)

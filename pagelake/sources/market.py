@@ -9,7 +9,7 @@ from pagelake.catalog import BAR_SCHEMA, Schema, load
 from pagelake.functions.dates import is_eight_digits
 from pagelake.plans.chunks import as_chunks, chunks_of, field_list, queued_chunks, sendable_keys
 from pagelake.protocol import Service
-from pagelake.sources.options import ScanOptions
+from pagelake.sources.options import DEFAULT_WORKERS, ScanOptions
 from pagelake.sources.scan import Scan, scan
 from pagelake.sources.snapshot import Endpoint, SnapshotService, publish
 
@@ -34,9 +34,11 @@ def serve_market(spark: SparkSession, data_dir: str) -> SnapshotService:
     )
 
 
-def on_all_cores(spark: SparkSession, **options) -> ScanOptions:
-    """Options with one worker per core, for a service that can take that many at once."""
-    return ScanOptions(workers=spark.sparkContext.defaultParallelism, **options)
+def options_for(spark: SparkSession, service: Service, **options) -> ScanOptions:
+    """Options with one worker per core for a snapshot, and else the `workers` a service names."""
+    if isinstance(service, SnapshotService):
+        return ScanOptions(workers=spark.sparkContext.defaultParallelism, **options)
+    return ScanOptions(workers=getattr(service, "workers", DEFAULT_WORKERS), **options)
 
 
 def queued_bar_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +63,7 @@ def trading_day_chunks(bars: DataFrame, schema: Schema = BAR_SCHEMA) -> DataFram
 def pull_listed_codes(spark: SparkSession, service: Service) -> DataFrame:
     """Pull the `ts_code` of every listed stock, keeping those that can be sent on."""
     request = chunks_of(spark, "stock_basic", [{"list_status": "L"}], "ts_code")
-    pulled = scan(request, service, on_all_cores(spark))
+    pulled = scan(request, service, options_for(spark, service))
     return sendable_keys(pulled.rows("ts_code string"), "ts_code")
 
 
@@ -71,4 +73,4 @@ def pull_history(
     """Pull the bars of each row's comma-joined `codes` for a period, one chunk per row."""
     params = {"ts_code": F.col(codes), "start_date": period[0], "end_date": period[1]}
     chunks = as_chunks(code_lists, chunk_id, "daily", params, field_list(BAR_SCHEMA))
-    return scan(chunks, service, on_all_cores(code_lists.sparkSession))
+    return scan(chunks, service, options_for(code_lists.sparkSession, service))

@@ -78,4 +78,5 @@ def share_quotas(lanes: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.min("_quota").alias("_quota"))
         .select("_owner", "_task", F.floor((quota + rank - 1) / n_tasks).alias("_share"))
     )
-    return join_summary(lanes.select("*", owner), shares, ["_owner", "_task"], "left").drop("_owner")
+    owned = lanes.select("*", owner)
+    return join_summary(owned, shares, ["_owner", "_task"], "left").drop("_owner")

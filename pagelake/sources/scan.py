@@ -4,10 +4,14 @@ A chunk table has `chunk_id` (unique, of any orderable type), `api_name`, `field
 Its other columns travel with the replies, unless a reply has a column of that name. The `offset`
 and `limit` parameters count rows across all pages of a chunk. Because the replies are landed first,
 reading a result never sends a request.
+
+Fetching goes in legs, each one Spark job. A worker hands back the lanes that outgrow it or that it
+has no time for, and the next leg shares them out again.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -18,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from pagelake.catalog import Schema
-from pagelake.landing.decode import decode, error_message
+from pagelake.landing.decode import decode_sound, error_message
 from pagelake.landing.fields import infer_types, inferred_schema
 from pagelake.landing.items import row_position, to_rows
 from pagelake.operators.groups import earliest_by
@@ -28,6 +32,16 @@ from pagelake.sources.lanes import distribute, first_lanes, resume, split_outgro
 from pagelake.sources.options import ScanOptions
 from pagelake.storage.paths import escape_glob, scratch_path, stage, write_new
 
+_log = logging.getLogger(__name__)
+
+_LEG_TALLIES = [
+    "count_if(outcome != 'deferred') AS n_calls",
+    "count_if(outcome = 'failed') AS n_failed",
+    "count_if(outcome = 'deferred') AS n_deferred",
+    "count_if(_lane.n_lanes > 1) AS n_split",
+    "nvl(max(response_id), 0) AS last_id",
+]
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -37,8 +51,8 @@ class Scan:
         chunks: The chunks that were to be pulled.
         responses: Every call, retries included, with its raw body and its chunk's columns.
         pages: The responses that deliver rows: none of an incomplete chunk, and none past the end.
-        incomplete: Each chunk that `failed`, or was left `unfinished` because another one failed,
-            with that `status` and the `page_offset`, `code` and `message` at which it stopped.
+        incomplete: Each chunk that `failed` or was left `unfinished`, with that `status` and the
+            `page_offset`, `code` and `message` at which it stopped.
         any_call_failed: Whether any request was given up, be it only one past the end of the data.
     """
 
@@ -72,7 +86,7 @@ class Scan:
         inferred, at the cost of a further pass over the landed pages.
         """
         labels = ["chunk_id", row_position(), *keep]
-        return to_rows(decode(self.pages), schema or self.infer_schema(), labels)
+        return to_rows(decode_sound(self.pages), schema or self.infer_schema(), labels)
 
     def outcomes(self) -> DataFrame:
         """The chunks, each with `status`, `n_requests`, `n_rows`, `error_code` and `error_message`.
@@ -86,14 +100,16 @@ class Scan:
         return (
             self.chunks.join(totals.toDF("chunk_id", "_requests", "_rows"), "chunk_id", "left")
             .join(stops, "chunk_id", "left")
-            .selectExpr(
-                "* EXCEPT (_requests, _rows, _stop)",
-                "nvl(_stop.status, 'ok') AS status",
-                "nvl(_requests, 0) AS n_requests",
-                "IF(_stop IS NULL, nvl(_rows, 0), NULL) AS n_rows",
-                "_stop.code AS error_code",
-                "_stop.message AS error_message",
+            .withColumns(
+                {
+                    "status": F.expr("nvl(_stop.status, 'ok')"),
+                    "n_requests": F.expr("nvl(_requests, 0)"),
+                    "n_rows": F.expr("IF(_stop IS NULL, nvl(_rows, 0), NULL)"),
+                    "error_code": F.col("_stop.code"),
+                    "error_message": F.col("_stop.message"),
+                }
             )
+            .drop("_requests", "_rows", "_stop")
         )
 
 
@@ -102,82 +118,119 @@ def scan(
     service: Service,
     options: ScanOptions = ScanOptions(),
     landing_dir: str | None = None,
-    raise_on_failure: bool = True,
 ) -> Scan:
     """Pull every chunk from `service` now, landing the replies in a new folder.
 
     Unless the options tolerate errors, a failed chunk stops the scan and raises `ServiceError`.
-    Turn `raise_on_failure` off to get the stopped scan, and so the chunks that did finish.
     """
-    spark = chunks.sparkSession
-    landing_dir = landing_dir or scratch_path(spark, "landing")
-    lanes = first_lanes(chunks.drop(*CALL_SCHEMA.names), options)
-    legs, next_id, any_call_failed, any_split = [], 0, False, False
-    while True:
-        legs.append(f"{landing_dir}/leg-{len(legs):05d}")
-        landed, seen = _fetch_leg(lanes, service, options, legs[-1], next_id)
-        deferred = landed.where("outcome = 'deferred'")
-        any_call_failed |= seen["n_failed"] > 0
-        any_split |= seen["n_split"] > 0
-        if not seen["n_deferred"] or (any_call_failed and not options.continue_on_error):
-            calls = spark.read.schema(landed.schema).parquet(*map(escape_glob, legs))
-            result = _settle(chunks, calls, deferred, any_call_failed, any_split)
-            if not seen["n_deferred"] or not result.failures.isEmpty():
-                break
-        next_id = seen["last_id"] + 1
-        lanes = resume(deferred).select(lanes.columns)
-    if raise_on_failure and not options.continue_on_error:
+    result = _Pull(chunks, service, options, landing_dir).finish()
+    if not options.continue_on_error:
         result.raise_first_failure()
     return result
 
 
-def _fetch_leg(
-    lanes: DataFrame, service: Service, options: ScanOptions, path: str, first_id: int
-) -> tuple[DataFrame, dict]:
-    """Fetch until the lanes end or the leg's time is up. Returns the calls and their tallies."""
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fetcher = Fetcher(service, options)
-        for batch in batches:
-            yield from fetcher.land(batch)
-
-    seen = Observation()
-    calls = (
-        distribute(split_outgrown(lanes, options.workers), options.workers)
-        .mapInArrow(fetch, StructType([*lanes.schema, *from_arrow_schema(CALL_SCHEMA)]))
-        .withColumn("response_id", F.monotonically_increasing_id() + first_id)
-        .observe(
-            seen,
-            F.expr("count_if(outcome = 'failed') AS n_failed"),
-            F.expr("count_if(outcome = 'deferred') AS n_deferred"),
-            F.expr("count_if(_lane.n_lanes > 1) AS n_split"),
-            F.expr("max(response_id) AS last_id"),
-        )
-    )
-    return write_new(calls, path), seen.get
-
+def scan_in_waves(
+    chunks: DataFrame, service: Service, options: ScanOptions = ScanOptions()
+) -> Iterator[Scan]:
+    """Pull the chunks a wave at a time, so that the caller can commit as the pull goes on.
 
-def _settle(
-    chunks: DataFrame, calls: DataFrame, deferred: DataFrame, any_call_failed: bool, any_split: bool
-) -> Scan:
-    """Settle each chunk by the lowest offset at which one of its lanes stopped."""
-    responses = (
-        calls.where("outcome != 'deferred'")
-        .withColumn("first_position", F.expr("page_offset - _lane.start"))
-        .drop("_lane", "_quota")
-    )
-    pages = responses.where("n_rows > 0")
-    status = F.expr("IF(outcome = 'deferred', 'unfinished', outcome) AS status")
-    stops = (
-        calls.where("outcome IN ('end', 'failed')")
-        .union(deferred)
-        .select("chunk_id", "page_offset", "code", error_message().alias("message"), status)
-    )
-    # With one lane per chunk and no failure, every page counts and there is nothing to settle.
-    if any_call_failed or any_split:
-        stops = stage(earliest_by(stops, ["chunk_id"], ["page_offset"]), "stops")
-        cutoffs = stops.selectExpr("chunk_id", "IF(status = 'end', page_offset, -1) AS _cutoff")
-        pages = pages.join(cutoffs, "chunk_id", "left")
-        pages = pages.where("_cutoff IS NULL OR page_offset <= _cutoff").drop("_cutoff")
-    incomplete = stops.where(F.lit(any_call_failed) & F.expr("status != 'end'"))
-    return Scan(chunks, responses, pages, incomplete, any_call_failed)
+    A wave finishes the chunks that its first leg begins, and leaves the others `unfinished` for
+    the next. A failure that isn't tolerated is raised only after its wave has been handed over.
+    """
+    while True:
+        pull = _Pull(chunks, service, options)
+        pull.postpone_unbegun()
+        wave = pull.finish()
+        yield wave
+        if not options.continue_on_error:
+            wave.raise_first_failure()
+        if pull.postponed is None:
+            return
+        chunks = stage(chunks.join(pull.postponed, "chunk_id", "left_semi"), "postponed")
+
+
+class _Pull:
+    """A scan under way. Creating it runs the first leg."""
+
+    def __init__(
+        self, chunks: DataFrame, service: Service, options: ScanOptions, folder: str | None = None
+    ):
+        self._chunks, self._service, self._options = chunks, service, options
+        self._folder = folder or scratch_path(chunks.sparkSession, "landing")
+        self._legs: list[str] = []
+        self._next_id = 0
+        self._any_failed = self._any_split = False
+        self._deferred: DataFrame | None = None
+        self.postponed: DataFrame | None = None
+        self._fetch_leg(first_lanes(chunks.drop(*CALL_SCHEMA.names), options))
+
+    def postpone_unbegun(self) -> None:
+        """Leave the chunks for which no request was sent yet out of the further legs."""
+        if self._deferred is None:
+            return
+        begun = self._calls().select("chunk_id").distinct()
+        unbegun = self._deferred.join(begun, "chunk_id", "left_anti")
+        if not unbegun.isEmpty():
+            self.postponed = unbegun
+            self._deferred = self._deferred.join(begun, "chunk_id", "left_semi")
+
+    def finish(self) -> Scan:
+        """Run legs until no lane is left, or until a chunk has failed that must not."""
+        while self._deferred is not None:
+            if self._any_failed and not self._options.continue_on_error:
+                so_far = self._settle()
+                if not so_far.failures.isEmpty():
+                    return so_far
+            self._fetch_leg(resume(self._deferred).drop("response_id", *CALL_SCHEMA.names))
+        return self._settle()
+
+    def _fetch_leg(self, lanes: DataFrame) -> None:
+        service, options = self._service, self._options
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            fetcher = Fetcher(service, options)
+            for batch in batches:
+                yield from fetcher.land(batch)
+
+        observation = Observation()
+        calls = (
+            distribute(split_outgrown(lanes, options.workers), options.workers)
+            .mapInArrow(fetch, StructType([*lanes.schema, *from_arrow_schema(CALL_SCHEMA)]))
+            .withColumn("response_id", F.monotonically_increasing_id() + self._next_id)
+            .observe(observation, *map(F.expr, _LEG_TALLIES))
+        )
+        self._legs.append(f"{self._folder}/leg-{len(self._legs):05d}")
+        landed, tallies = write_new(calls, self._legs[-1]), observation.get
+        _log.info("landed %s: %s", self._legs[-1], tallies)
+        self._schema, self._next_id = calls.schema, tallies["last_id"] + 1
+        self._any_failed |= tallies["n_failed"] > 0
+        self._any_split |= tallies["n_split"] > 0
+        self._deferred = landed.where("outcome = 'deferred'") if tallies["n_deferred"] else None
+
+    def _calls(self) -> DataFrame:
+        reader = self._chunks.sparkSession.read.schema(self._schema)
+        return reader.parquet(*map(escape_glob, self._legs)).where("outcome != 'deferred'")
+
+    def _settle(self) -> Scan:
+        """Settle each chunk by the lowest offset at which one of its lanes stopped."""
+        calls = self._calls()
+        first_position = F.expr("page_offset - _lane.start")
+        responses = calls.withColumn("first_position", first_position).drop("_lane", "_quota")
+        pages = responses.where("n_rows > 0")
+
+        stops, all_ok = calls.where("outcome IN ('end', 'failed')"), not self._any_failed
+        for left_over in (self._deferred, self.postponed):
+            if left_over is not None:
+                stops, all_ok = stops.unionByName(left_over), False
+        status = F.expr("IF(outcome = 'deferred', 'unfinished', outcome) AS status")
+        message = error_message().alias("message")
+        stops = stops.select("chunk_id", "page_offset", "code", message, status)
+
+        # With one lane per chunk, and all of them run to their end, every page counts.
+        if self._any_split or not all_ok:
+            stops = stage(earliest_by(stops, ["chunk_id"], ["page_offset"]), "stops")
+            cutoffs = stops.selectExpr("chunk_id", "IF(status = 'end', page_offset, -1) AS _cutoff")
+            pages = pages.join(cutoffs, "chunk_id", "left")
+            pages = pages.where("_cutoff IS NULL OR page_offset <= _cutoff").drop("_cutoff")
+        incomplete = stops.limit(0) if all_ok else stops.where("status != 'end'")
+        return Scan(self._chunks, responses, pages, incomplete, self._any_failed)

@@ -10,9 +10,10 @@ from pagelake.catalog import PAIR
 from pagelake.functions.replies import is_throttled
 from pagelake.limits.caps import OBSERVATION_SCHEMA, cap_changes, cap_observations
 from pagelake.limits.quota import with_quota
-from pagelake.operators.groups import join_summary
 from pagelake.protocol import QUOTA_WINDOW_SECONDS
 from pagelake.storage.tables import KeyedTable, Table
+from pagelake.streaming.folders import for_each_batch
+from pagelake.streaming.history import extend_history
 
 _ALERT_SCHEMA = (
     "account_id bigint, api_name string, window_start timestamp, "
@@ -50,15 +51,11 @@ def watch_quotas(
         .withColumn("window_start", F.col("window.start"))
     )
 
-    def raise_alerts(changed: DataFrame, _: int) -> None:
+    def raise_alerts(changed: DataFrame) -> None:
         exceeded = with_quota(changed, lines).where("quota > 0 AND n_calls > quota")
         quota_alerts(changed.sparkSession, path).append(exceeded)
 
-    return (
-        usage.writeStream.outputMode("update")
-        .foreachBatch(raise_alerts)
-        .option("checkpointLocation", f"{path}/checkpoint")
-    )
+    return for_each_batch(usage, path, raise_alerts).outputMode("update")
 
 
 def live_caps(spark: SparkSession, path: str) -> KeyedTable:
@@ -73,15 +70,9 @@ def watch_caps(log: DataFrame, path: str) -> DataStreamWriter:
     in a table, from which a batch re-derives the pairs it touches.
     """
 
-    def update_caps(batch: DataFrame, _: int) -> None:
+    def update_caps(batch: DataFrame) -> None:
         history = Table(batch.sparkSession, f"{path}/observations", OBSERVATION_SCHEMA)
-        touched = history.append(batch).select(PAIR).distinct()
-        observations = join_summary(history.read(), touched, PAIR, "left_semi")
+        observations = extend_history(history, batch, PAIR)
         live_caps(batch.sparkSession, path).append(cap_changes(observations))
 
-    return (
-        cap_observations(log)
-        .where("cap > 0")
-        .writeStream.foreachBatch(update_caps)
-        .option("checkpointLocation", f"{path}/checkpoint")
-    )
+    return for_each_batch(cap_observations(log).where("cap > 0"), path, update_caps)

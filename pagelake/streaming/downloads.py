@@ -9,9 +9,7 @@ from pagelake.catalog import Schema
 from pagelake.protocol import Service
 from pagelake.sinks.store import ChunkStore
 from pagelake.sources.options import ScanOptions
-from pagelake.storage.tables import Table
-
-FAILURE_SCHEMA = "chunk_id bigint, page_offset bigint, code int, message string"
+from pagelake.streaming.folders import for_each_batch
 
 
 def download_stream(
@@ -24,15 +22,11 @@ def download_stream(
     """Download a stream of chunks into the `ChunkStore` at `path`.
 
     The store's manifest makes a replayed batch harmless: finished chunks aren't fetched again.
-    A failed chunk stops the stream or, if the options tolerate it, goes to the table `failures`.
+    A failed chunk is noted in the store, and stops the stream unless the options tolerate it.
     """
 
-    def download_batch(batch: DataFrame, _: int) -> None:
-        spark = batch.sparkSession
-        distinct = batch.dropDuplicates(["chunk_id"])
-        failures = ChunkStore(spark, path, schema).download(distinct, service, options)
-        if not failures.isEmpty():
-            Table(spark, f"{path}/failures", FAILURE_SCHEMA).append(failures)
+    def download_batch(batch: DataFrame) -> None:
+        store = ChunkStore(batch.sparkSession, path, schema)
+        store.download(batch.dropDuplicates(["chunk_id"]), service, options)
 
-    checkpoint = f"{path}/checkpoint"
-    return chunks.writeStream.foreachBatch(download_batch).option("checkpointLocation", checkpoint)
+    return for_each_batch(chunks, path, download_batch)

@@ -22,6 +22,14 @@ def read_folder(
     return reader.parquet(path)
 
 
+def for_each_batch(
+    stream: DataFrame, path: str, handle: Callable[[DataFrame], None]
+) -> DataStreamWriter:
+    """A writer with its checkpoint under `path`. `handle` must not mind seeing a batch twice."""
+    writer = stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
+    return writer.option("checkpointLocation", f"{path}/checkpoint")
+
+
 def run_available(writer: DataStreamWriter) -> None:
     """Start or resume a stream, process all that has arrived, and stop it."""
     writer.trigger(availableNow=True).start().awaitTermination()

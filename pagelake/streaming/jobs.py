@@ -12,7 +12,7 @@ from pagelake.limits.store import stored_lines
 from pagelake.plans.chunks import with_runs
 from pagelake.protocol import Service
 from pagelake.sinks.store import ChunkStore
-from pagelake.sources.market import bar_requests, on_all_cores, serve
+from pagelake.sources.market import bar_requests, options_for, serve
 from pagelake.sources.snapshot import SnapshotService
 from pagelake.storage.paths import scratch_path, stage
 from pagelake.streaming import calls, responses
@@ -30,7 +30,7 @@ def stream_chunks(spark: SparkSession, data_dir: str, service: Service | None =
 
     def job(queue: DataFrame) -> DataStreamWriter:
         chunks = bar_requests(with_runs(queue, runs))
-        return download_stream(chunks, service, path, BAR_SCHEMA, on_all_cores(spark))
+        return download_stream(chunks, service, path, BAR_SCHEMA, options_for(spark, service))
 
     replay(load(spark, data_dir, "chunks"), job)
     store = ChunkStore(spark, path, BAR_SCHEMA)

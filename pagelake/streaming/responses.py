@@ -11,9 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from pagelake.catalog import TABLES
 from pagelake.landing.pages import ARRIVAL, PAGE, SERIAL_END, response_facts, summarise_chunks
 from pagelake.landing.routing import ROUTES, classify
-from pagelake.operators.groups import join_summary, latest_by
+from pagelake.operators.groups import latest_by
 from pagelake.protocol import RETRYABLE_CODES
 from pagelake.storage.tables import KeyedTable, Table
+from pagelake.streaming.folders import for_each_batch
+from pagelake.streaming.history import extend_history
 
 _ROUTED_SCHEMA = (
     f"{TABLES['responses']}, code int, msg string, n_rows int, has_more boolean, "
@@ -66,15 +68,14 @@ def track_completion(responses: DataFrame, path: str) -> DataStreamWriter:
     """Keep each chunk's `status` current: `complete`, `open`, `misaligned` or `failed`.
 
     A reply of any age can change a chunk's status, and a chunk may have any number of pages. So
-    the facts of all replies are kept in a table, from which a batch re-derives the chunks it touches.
+    the facts of all replies are kept in a table, and a batch re-derives the chunks it touches.
     """
 
-    def update_statuses(batch: DataFrame, _: int) -> None:
+    def update_statuses(batch: DataFrame) -> None:
         history = Table(batch.sparkSession, f"{path}/facts", _FACT_SCHEMA)
-        touched = history.append(response_facts(batch)).select("chunk_id").distinct()
-        replies = join_summary(history.read(), touched, ["chunk_id"], "left_semi")
+        replies = extend_history(history, response_facts(batch), ["chunk_id"])
         summary = summarise_chunks(latest_by(replies, PAGE, ARRIVAL), SERIAL_END)
-        chunk_statuses(batch.sparkSession, path).append(summary.withColumn("status", F.expr(_STATUS)))
+        statuses = summary.withColumn("status", F.expr(_STATUS))
+        chunk_statuses(batch.sparkSession, path).append(statuses)
 
-    checkpoint = f"{path}/checkpoint"
-    return responses.writeStream.foreachBatch(update_statuses).option("checkpointLocation", checkpoint)
+    return for_each_batch(responses, path, update_statuses)

@@ -16,7 +16,7 @@ cloudpickle.register_pickle_by_value(tests)
 @pytest.fixture(scope="session")
 def spark():
     session = get_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",

@@ -198,8 +198,8 @@ def _progress(rng, chunks):
 
 
 def _responses(rng, chunks):
-    rows = []
-    for chunk in [*rng.sample(chunks, len(chunks) * 9 // 10), {"chunk_id": -1, "api_name": "daily"}]:
+    rows, unknown = [], {"chunk_id": -1, "api_name": "daily"}
+    for chunk in [*rng.sample(chunks, len(chunks) * 9 // 10), unknown]:
         # Some chunks start just short of a round binary offset, so that they span two blocks.
         offset, failure_rate = rng.choice([0, 0, 2**16 - 4, 2**28 - 2]), rng.choice([0, 0, 0.3])
         for _ in range(rng.choice([1, 2, 4, 9])):
@@ -258,7 +258,9 @@ def _calls(rng):
         {
             "call_id": call_id,
             **_pair(rng),
-            "sent_at": at(rng.choice(bursts) + rng.randrange(0, 130, 10) + rng.choice([0, 0, 1e-6])),
+            "sent_at": at(
+                rng.choice(bursts) + rng.randrange(0, 130, 10) + rng.choice([0, 0, 1e-6])
+            ),
             "purpose": rng.choice(["data", "data", "data", "size_probe", "rate_probe"]),
             "request_id": rng.choice([0, rng.randint(1, 60), rng.randint(1, 600)]),
             "attempt": rng.choice([0, 0, 0, 1, 2]),

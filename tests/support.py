@@ -134,6 +134,7 @@ def assert_matches_sql(spark, job, data_dir: str) -> None:
     naive = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in actual.schema.types]
     assert (actual.schema.names, naive) == (expected.schema.names, expected.schema.types)
     got, wanted = (
-        Counter(zip(*rows.to_pydict().values())) for rows in (actual.cast(expected.schema), expected)
+        Counter(zip(*rows.to_pydict().values()))
+        for rows in (actual.cast(expected.schema), expected)
     )
     assert (list(wanted - got)[:5], list(got - wanted)[:5]) == ([], [])

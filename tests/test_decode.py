@@ -9,7 +9,7 @@ from pagelake.landing import jobs
 from pagelake.landing.decode import decode, decode_status
 from pagelake.landing.fields import infer_types, inferred_schema
 from pagelake.landing.items import to_rows
-from pagelake.protocol import read_reply
+from pagelake.protocol import Reply, read_reply
 from tests.hostile import BARE_BODIES, UNSOUND_BODIES
 from tests.support import page_body, read_rows, responses, tuples
 
@@ -49,8 +49,7 @@ def test_tasks_and_the_jvm_read_every_reply_alike(spark, hostile_dir):
     facts = ["code", "msg", "n_rows", "has_more"]
     for decoder in (decode, decode_status):
         for row in decoder(replies(spark, bodies)).select("body", *facts).collect():
-            reply = read_reply(row.body)
-            assert [row[fact] for fact in facts] == [getattr(reply, fact) for fact in facts], row.body
+            assert Reply(**row.asDict()) == read_reply(row.body)
 
 
 def test_cells_follow_each_pages_own_fields(spark):

@@ -101,6 +101,22 @@ def test_chunks_before_a_failure_are_committed(spark, folder):
     assert statuses(report) == [("skipped", 1), ("written", 2), ("written", 3)]
 
 
+def test_a_long_download_commits_as_it_goes(spark, tmp_path, monkeypatch):
+    folder, write = OutputFolder(spark, str(tmp_path), VALUE), OutputFolder.write
+    param_sets = [{"n": 3}, {"n": 2}, {"n": 1}]
+    hurried = ScanOptions(page_size=2, workers=1, leg_seconds=0)
+
+    def write_once(*arguments):
+        write(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(OutputFolder, "write", write_once)
+        fetch(spark, counting_service, folder, param_sets, hurried)
+    report = fetch(spark, counting_service, folder, param_sets, hurried)
+    assert statuses(report) == [("skipped", 3), ("written", 2), ("written", 1)]
+
+
 def test_requests_that_share_a_name_get_an_output_each(spark, folder):
     bank, insurer, long_list = {"industry": "银行"}, {"industry": "保险"}, {"codes": "x," * 400}
     first = fetch(spark, serving(1), folder, [bank, insurer, long_list]).collect()

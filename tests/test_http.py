@@ -28,8 +28,9 @@ class Provider(urllib.request.HTTPHandler):
         token = sent.pop("token")
         if "refuse" in sent["params"]:
             raise urllib.error.URLError(f"refused {token}")
-        echo = "echo" in sent["params"]
-        body = error_body(40101, f"bad token {token}") if echo else counting_service(Request(**sent))
+        body = counting_service(Request(**sent))
+        if "echo" in sent["params"]:
+            body = error_body(40101, f"bad token {token}")
         reply = urllib.response.addinfourl(io.BytesIO(body.encode()), Message(), post.full_url, 200)
         reply.msg = "OK"
         return reply

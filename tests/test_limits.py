@@ -65,7 +65,7 @@ def figures(labels, risks):
 
 
 def baseline_scores(data_dir):
-    """Labels and risks by the rule: a call is as likely throttled as others just after a throttle."""
+    """Held-out labels, and risks that go only by whether a throttle came just before."""
     calls = {row["call_id"]: row for row in read_rows(data_dir, "request_log")}.values()
     throttles = defaultdict(list)
     for call in sorted(calls, key=lambda call: call["sent_at"]):

@@ -10,7 +10,15 @@ from pagelake.functions.params import default_name
 from pagelake.plans import jobs, ranges, requests
 from pagelake.plans.checks import set_aside_unsound
 from pagelake.plans.chunks import batch_keys, chunks_of
-from tests.support import Recorder, counting_service, error_body, read_rows, responses, table, tuples
+from tests.support import (
+    Recorder,
+    counting_service,
+    error_body,
+    read_rows,
+    responses,
+    table,
+    tuples,
+)
 
 
 def test_default_names(spark):

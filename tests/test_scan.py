@@ -10,6 +10,7 @@ from pagelake import RetryPolicy, ScanOptions, ServiceError, scan
 from pagelake.landing.pages import assemble_chunks
 from pagelake.plans.chunks import chunks_of
 from pagelake.sources.pacing import RehearsalClock
+from pagelake.sources.scan import scan_in_waves
 from tests.support import NO_DELAY, Recorder, counting_service, error_body, page_body, tuples
 
 VALUE = "value long"
@@ -199,12 +200,24 @@ def test_backoff_is_capped():
 def test_a_stopped_scan_tells_finished_chunks_from_unreached_ones(spark):
     chunks = chunks_of(spark, "numbers", [{"n": 1}, {"flaky": 1}, {"n": 1}])
     service = failing_at(0, error_body(40001))
-    pulled = scan(chunks, service, ScanOptions(workers=1), raise_on_failure=False)
-    assert tuples(pulled.outcomes(), "chunk_id", "status") == [
-        (0, "ok"),
-        (1, "failed"),
-        (2, "unfinished"),
-    ]
+    waves = scan_in_waves(chunks, service, ScanOptions(workers=1))
+    statuses = tuples(next(waves).outcomes(), "chunk_id", "status")
+    assert statuses == [(0, "ok"), (1, "failed"), (2, "unfinished")]
+    with pytest.raises(ServiceError):
+        next(waves)
+
+
+def test_a_worker_that_dies_midway_loses_and_doubles_nothing(spark, tmp_path):
+    died = tmp_path / "died"
+
+    def service(request):
+        if request.params["offset"] == 4 and not died.exists():
+            died.touch()
+            os._exit(1)
+        return counting_service(request)
+
+    assert values(pull(spark, service, [{"n": 9}])) == list(range(9))
+    assert died.exists()
 
 
 @pytest.mark.parametrize("paging", ["serial", "parallel"])

@@ -7,9 +7,8 @@ import pytest
 
 from pagelake import ChunkStore, ScanOptions
 from pagelake.catalog import TABLES
-from pagelake.storage.tables import Table
 from pagelake.streaming import calls, responses
-from pagelake.streaming.downloads import FAILURE_SCHEMA, download_stream
+from pagelake.streaming.downloads import download_stream
 from pagelake.streaming.folders import read_folder, run_available
 from tests.support import (
     START,
@@ -67,10 +66,9 @@ def test_a_replayed_batch_fetches_no_finished_chunk(spark, tmp_path):
     stream.replay_last_batch()
     assert sorted(sent.params["n"] for sent in service.take()) == ["1", "2"]
     stream.deliver([{"chunk_id": 3, "params": {"n": "bad"}}])
-    stored = ChunkStore(spark, str(stream.path), "value int").read()
-    assert tuples(stored, "chunk_id", "value") == [(1, 0), (2, 0), (2, 1)]
-    failures = Table(spark, f"{stream.path}/failures", FAILURE_SCHEMA).read()
-    assert tuples(failures, "chunk_id", "code") == [(3, 7)]
+    store = ChunkStore(spark, str(stream.path), "value int")
+    assert tuples(store.read(), "chunk_id", "value") == [(1, 0), (2, 0), (2, 1)]
+    assert tuples(store.failures.read(), "chunk_id", "code") == [(3, 7)]
 
 
 def test_each_response_is_routed_once(spark, tmp_path):
