@@ -15,7 +15,7 @@ from pagelake.landing.decode import decode
 from pagelake.landing.items import explode_items, to_rows
 from pagelake.landing.pages import ARRIVAL, PAGE, good_pages, page_facts
 from pagelake.operators.groups import latest_by
-from pagelake.storage.tables import KeyedTable, computed_once, save_as_table
+from pagelake.storage.tables import KeyedTable, save_as_table, save_split
 
 _VERDICT = """
     CASE WHEN size(item) != size(fields) THEN 'ragged'
@@ -75,13 +75,15 @@ def ingest_bars(responses: DataFrame, folder: str) -> Ingestion:
 
     Each is rebuilt from all of `responses`, so running it again adds no rows.
     """
-    with computed_once(judge_bars(responses)) as judged:
-        sound = judged.where("verdict = 'ok'").drop("verdict", "raw_fields", "raw_item")
-        bars = save_as_table(sound, f"{folder}/bars")
-        quarantine = save_as_table(judged.where("verdict != 'ok'"), f"{folder}/quarantine")
+    table = F.expr("IF(verdict = 'ok', 'bars', 'quarantine')")
+    judged = save_split(judge_bars(responses), folder, table, ["bars", "quarantine"])
     failed = page_facts(responses).where("code IS DISTINCT FROM 0")
     listed = failed.select(*PAGE, "response_id", "code", "error_message")
-    return Ingestion(bars, quarantine, save_as_table(listed, f"{folder}/failed_pages"))
+    return Ingestion(
+        judged["bars"].drop("verdict", "raw_fields", "raw_item"),
+        judged["quarantine"],
+        save_as_table(listed, f"{folder}/failed_pages"),
+    )
 
 
 def bar_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelake.functions.replies import reply_class
@@ -36,10 +36,16 @@ def classify(responses: DataFrame, retryable_codes: Sequence[int] = RETRYABLE_CO
     )
 
 
+def destination() -> Column:
+    """The name of the table that a classified response belongs in."""
+    tables = F.create_map(*[F.lit(text) for pair in ROUTES.items() for text in pair])
+    return tables[F.col("reply_class")]
+
+
 def route(
     responses: DataFrame, folder: str, retryable_codes: Sequence[int] = RETRYABLE_CODES
 ) -> DataFrame:
     """Replace the three tables in `folder`, and return their rows together as read back."""
-    tests = {table: F.col("reply_class") == name for name, table in ROUTES.items()}
-    tables = save_split(classify(responses, retryable_codes), folder, tests)
+    classified = classify(responses, retryable_codes)
+    tables = save_split(classified, folder, destination(), ROUTES.values())
     return reduce(DataFrame.unionByName, tables.values())

@@ -58,8 +58,8 @@ def find_problems(chunks: DataFrame, runs: DataFrame) -> DataFrame:
 
 def set_aside_unsound(chunks: DataFrame, runs: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write sound chunks to the table `ready` and the rest to `quarantine`, and return both."""
-    sound = F.size("problems") == 0
-    return save_split(find_problems(chunks, runs), folder, {"ready": sound, "quarantine": ~sound})
+    table = F.when(F.size("problems") == 0, "ready").otherwise("quarantine")
+    return save_split(find_problems(chunks, runs), folder, table, ["ready", "quarantine"])
 
 
 def mark_identical(chunks: DataFrame) -> DataFrame:

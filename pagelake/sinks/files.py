@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 import pyarrow.csv
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -89,26 +89,25 @@ class PartFiles:
         _for_each_partition(rows, write_each)
 
     def read(self, schema: Schema | None) -> DataFrame:
-        """All rows on disk, with their `_output`, `_part` and `_place` in the part, from 0."""
+        """All rows on disk, with their `_file` below the root and their `_place` in it, from 0."""
         rows = (
             reader_for(self.spark, self.file_format)
             .options(recursiveFileLookup="true", pathGlobFilter=f"part-*.{self.file_format}")
             .load(escape_glob(self.root), schema=schema)
         )
+        uri = "_metadata.file_path"
+        path = f"IF(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})"
+        file = f"substr({path}, {len(self.root) + 2}) AS _file"
         if self.file_format == "parquet":
-            rows = rows.selectExpr("*", "_metadata.file_path _uri", "_metadata.row_index _place")
-        else:
-            # A multi-line CSV file is read whole and in order by one task.
-            in_file = Window.partitionBy("_uri").orderBy("_place")
-            rows = rows.selectExpr(
-                "*", "_metadata.file_path _uri", "monotonically_increasing_id() _place"
-            ).withColumn("_place", F.row_number().over(in_file).cast("long") - 1)
-        path = "IF(contains(_uri, '%'), url_decode(replace(_uri, '+', '%2B')), _uri)"
-        return rows.selectExpr("*", f"substr({path}, {len(self.root) + 2}) AS _file").selectExpr(
-            "left(_file, length(_file) - length(substring_index(_file, '/', -1)) - 1) AS _output",
-            "int(substring_index(substring_index(_file, 'part-', -1), '.', 1)) AS _part",
-            "* EXCEPT (_uri, _file)",
-        )
+            return rows.selectExpr("*", file, "_metadata.row_index AS _place")
+        # A multi-line CSV file is read whole and in order by one task.
+        lines = rows.selectExpr("*", file, "monotonically_increasing_id() AS _place")
+        in_file = Window.partitionBy("_file").orderBy("_place")
+        return lines.withColumn("_place", F.row_number().over(in_file).cast("long") - 1)
+
+    def file_of(self, output: Column | str, part: Column | str) -> Column:
+        """The `_file` that holds a part of an output."""
+        return F.format_string(f"%s/{_PART_NAME}.{self.file_format}", output, part)
 
     def _writer(self, schema: StructType) -> _Writer:
         return _Writer(self.root, self.file_format, to_arrow_schema(schema.toNullable()), self.bom)

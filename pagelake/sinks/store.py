@@ -55,7 +55,7 @@ class ChunkStore:
     def download(
         self, chunks: DataFrame, service: Service, options: ScanOptions = ScanOptions()
     ) -> None:
-        """Fetch and store the chunks that aren't stored yet, noting those that fail in `failures`."""
+        """Fetch and store the chunks that aren't stored yet, noting failed ones in `failures`."""
         due = stage(chunks.join(self.manifest.read(), "chunk_id", "left_anti"), "due")
         for wave in scan_in_waves(due, service, options):
             self.write(wave.outcomes().where("status = 'ok'"), wave.rows(self.schema, []))

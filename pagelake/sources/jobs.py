@@ -41,6 +41,7 @@ from pagelake.sources.market import (
     queued_bar_chunks,
     serve,
     serve_by,
+    serve_for,
 )
 from pagelake.sources.options import DEFAULT_WORKERS, ScanOptions
 from pagelake.sources.pacing import Clock, RehearsalClock
@@ -63,7 +64,8 @@ def scan_until_exhausted(
     )
     indexes = sendable_keys(load(spark, data_dir, "index_weight"), "index_code")
     chunks = as_chunks(indexes, "index_code", "index_weight", {"index_code": F.col("index_code")})
-    pulled = scan(chunks, service, options_for(spark, service, paging="serial", page_size=page_size))
+    options = options_for(spark, service, paging="serial", page_size=page_size)
+    pulled = scan(chunks, service, options)
     return pulled.rows(MEMBER_SCHEMA, ["page_offset"]).select(
         "index_code", "position", "page_offset", "con_code", "trade_date", "weight"
     )
@@ -138,10 +140,9 @@ def scan_with_detected_cap(
 
 def scan_chunks(spark: SparkSession, data_dir: str, service: Service | None = None) -> DataFrame:
     """Pull every queued chunk of bars, and return each chunk's rows tied to the chunk."""
-    service = service or SnapshotService(
-        daily=serve(spark, data_dir, "daily", lookups=["ts_code"])
-    )
-    pulled = scan(queued_bar_chunks(spark, data_dir), service, options_for(spark, service))
+    chunks = queued_bar_chunks(spark, data_dir)
+    service = service or SnapshotService(daily=serve_for(chunks, data_dir, "daily"))
+    pulled = scan(chunks, service, options_for(spark, service))
     return pulled.rows(BAR_SCHEMA, ["run_id", "chunk_index"])
 
 
@@ -156,7 +157,7 @@ def scan_runs_as_configured(
     A size that is neither given nor stored is probed, once per account, and kept in `output_dir`.
     """
     service = service or SnapshotService(
-        daily=serve(spark, data_dir, "daily", lookups=["ts_code"], page_cap=6000)
+        daily=serve_for(queued_chunks(spark, data_dir), data_dir, "daily", page_cap=6000)
     )
     lines = stored_lines(load(spark, data_dir, "api_limits"))
     runs = resolve_paging(load(spark, data_dir, "pull_runs").where("api_name = 'daily'"), lines)
@@ -203,12 +204,11 @@ def scan_under_shared_quota(
     found the quota used up. Offline, the waits are rehearsed rather than slept.
     """
     clock = Clock() if service else RehearsalClock()
-    service = service or SnapshotService(
-        daily=serve(spark, data_dir, "daily", lookups=["ts_code"])
-    )
+    chunks = queued_bar_chunks(spark, data_dir)
+    service = service or SnapshotService(daily=serve_for(chunks, data_dir, "daily"))
     lines = stored_lines(load(spark, data_dir, "api_limits"))
-    chunks = with_quota(queued_bar_chunks(spark, data_dir), lines)
-    calls = scan(chunks, service, options_for(spark, service, clock=clock)).responses
+    options = options_for(spark, service, clock=clock)
+    calls = scan(with_quota(chunks, lines), service, options).responses
     return (
         audit_calls(calls.select(*PAIR, "quota", "sent_at", "n_rows"))
         .groupBy(*PAIR, "quota")

@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from pagelake.catalog import BAR_SCHEMA, Schema, load
 from pagelake.functions.dates import is_eight_digits
+from pagelake.functions.params import given
 from pagelake.plans.chunks import as_chunks, chunks_of, field_list, queued_chunks, sendable_keys
 from pagelake.protocol import Service
 from pagelake.sources.options import DEFAULT_WORKERS, ScanOptions
 from pagelake.sources.scan import Scan, scan
 from pagelake.sources.snapshot import Endpoint, SnapshotService, publish
 
+# The fields by which each endpoint is usually asked for, most selective first.
+ENDPOINT_KEYS = {
+    "stock_basic": ("ts_code", "industry", "area"),
+    "daily": ("ts_code", "trade_date"),
+    "index_weight": ("index_code", "con_code", "trade_date"),
+}
+
 
 def serve(spark: SparkSession, data_dir: str, name: str, **behaviour) -> Endpoint:
     """Publish a landed table in the order of its first column. `row_id` is never sent."""
@@ -25,13 +33,16 @@ def serve_by(spark: SparkSession, data_dir: str, name: str, key: str, **behaviou
     return serve(spark, data_dir, name, lookups=[key], requires_lookup=True, **behaviour)
 
 
-def serve_market(spark: SparkSession, data_dir: str) -> SnapshotService:
-    """A service with all three market endpoints, each quick to look up by its code."""
-    return SnapshotService(
-        stock_basic=serve(spark, data_dir, "stock_basic", lookups=["ts_code"]),
-        daily=serve(spark, data_dir, "daily", lookups=["ts_code"]),
-        index_weight=serve(spark, data_dir, "index_weight", lookups=["index_code"]),
-    )
+def serve_for(chunks: DataFrame, data_dir: str, name: str, **behaviour) -> Endpoint:
+    """Publish a landed table with just the lookups that these chunks need."""
+    keys = ENDPOINT_KEYS[name]
+    first_listed = [F.when(given(F.col("params"), key).isNotNull(), key) for key in keys]
+    asked = chunks.where(F.col("api_name") == name).select(F.coalesce(*first_listed)).distinct()
+    used = {key for (key,) in asked.collect()}
+    lookups = [key for key in keys if key in used]
+    only = bool(lookups) and None not in used
+    spark = chunks.sparkSession
+    return serve(spark, data_dir, name, lookups=lookups, requires_lookup=only, **behaviour)
 
 
 def options_for(spark: SparkSession, service: Service, **options) -> ScanOptions:

@@ -57,6 +57,15 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that must not exist yet."""
+    filesystem, destination = _hadoop_path(spark, target)
+    filesystem.mkdirs(destination.getParent())
+    origin = _hadoop_path(spark, source)[1]
+    if filesystem.exists(destination) or not filesystem.rename(origin, destination):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def task_filesystem(qualified_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Open the file system of a qualified path from Python, as tasks must."""
     scheme, _, rest = qualified_path.partition(":")

@@ -6,18 +6,17 @@ rewritten or deleted, so a DataFrame read earlier stays valid. A table has one w
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import uuid
+from collections.abc import Iterable, Sequence
 from posixpath import basename, dirname
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagelake.catalog import Schema, as_struct
 from pagelake.operators.groups import latest_by
-from pagelake.storage.paths import escape_glob, glob, touch, write_new
+from pagelake.storage.paths import escape_glob, glob, move, touch, write_new
 
 # Once this many merges lie on top of a keyed table's last full copy, a new one is made.
 COMPACT_AFTER = 64
@@ -58,11 +57,22 @@ class Table:
         return int(basename(taken[-1]).partition("-")[0]) + 1 if taken else 0
 
     def _commit(self, rows: DataFrame, kind: str, number: int) -> DataFrame:
-        folder = f"{self.path}/{number:010d}-{kind}"
+        folder = self._folder(kind, number)
         written = write_new(rows, folder)
         touch(self.spark, f"{folder}/{_MARKER}")
         return written
 
+    def _adopt(self, draft: str) -> DataFrame:
+        """Commit a folder just written as the whole table. No folder means no rows."""
+        folder = self._folder(_FULL, self._next_number())
+        for written in glob(self.spark, dirname(draft), basename(draft)):
+            move(self.spark, written, folder)
+        touch(self.spark, f"{folder}/{_MARKER}")
+        return self._read_folders([folder], self.schema)
+
+    def _folder(self, kind: str, number: int) -> str:
+        return f"{self.path}/{number:010d}-{kind}"
+
     def _live_folders(self) -> list[str]:
         """The last committed full copy and the committed writes after it."""
         folders = [dirname(marker) for marker in glob(self.spark, self.path, f"*/{_MARKER}")]
@@ -124,19 +134,14 @@ def save_as_table(rows: DataFrame, path: str) -> DataFrame:
     return Table(rows.sparkSession, path, rows.schema).replace(rows)
 
 
-def save_split(rows: DataFrame, folder: str, tests: Mapping[str, Column]) -> dict[str, DataFrame]:
-    """Replace one table in `folder` per test with the rows that pass it, computing `rows` once."""
-    with computed_once(rows):
-        return {
-            name: save_as_table(rows.where(test), f"{folder}/{name}")
-            for name, test in tests.items()
-        }
-
+def save_split(
+    rows: DataFrame, folder: str, table_name: Column, names: Iterable[str]
+) -> dict[str, DataFrame]:
+    """Replace the tables `names` in `folder`, each row going to the one that `table_name` gives.
 
-@contextmanager
-def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached while several writes use them. Lost blocks are simply recomputed."""
-    try:
-        yield rows.persist(StorageLevel.MEMORY_AND_DISK)
-    finally:
-        rows.unpersist()
+    The rows are computed and written once. Returns each table as read back.
+    """
+    draft = f"{folder}/_split-{uuid.uuid4().hex}"
+    rows.withColumn("table", table_name).write.partitionBy("table").parquet(draft)
+    tables = {name: Table(rows.sparkSession, f"{folder}/{name}", rows.schema) for name in names}
+    return {name: table._adopt(f"{draft}/table={name}") for name, table in tables.items()}

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,4 +49,17 @@ def replay(
     delivery = F.col("_metadata.row_index") % deliveries
     for turn in range(deliveries):
         table.where(delivery == turn).write.mode("append").parquet(inbox)
-        run_available(job(read_folder(spark, inbox, table.schema)))
+        with _one_partition_per_core(spark):
+            run_available(job(read_folder(spark, inbox, table.schema)))
+
+
+@contextmanager
+def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """Stateful streams cannot merge small partitions, and commit a state store for each one."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from pagelake.catalog import BAR_SCHEMA, load
 from pagelake.functions.dates import utc_day
 from pagelake.limits.store import stored_lines
-from pagelake.plans.chunks import with_runs
+from pagelake.plans.chunks import queued_chunks, with_runs
 from pagelake.protocol import Service
 from pagelake.sinks.store import ChunkStore
-from pagelake.sources.market import bar_requests, options_for, serve
+from pagelake.sources.market import bar_requests, options_for, serve_for
 from pagelake.sources.snapshot import SnapshotService
 from pagelake.storage.paths import scratch_path, stage
 from pagelake.streaming import calls, responses
@@ -24,7 +24,7 @@ def stream_chunks(spark: SparkSession, data_dir: str, service: Service | None =
     """Download the queued chunks of bars as they arrive, and describe each one's stored rows."""
     path = scratch_path(spark, "downloads")
     service = service or SnapshotService(
-        daily=serve(spark, data_dir, "daily", lookups=["ts_code"])
+        daily=serve_for(queued_chunks(spark, data_dir), data_dir, "daily")
     )
     runs = load(spark, data_dir, "pull_runs").where("api_name = 'daily'")
 

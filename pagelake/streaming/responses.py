@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pagelake.catalog import TABLES
 from pagelake.landing.pages import ARRIVAL, PAGE, SERIAL_END, response_facts, summarise_chunks
-from pagelake.landing.routing import ROUTES, classify
+from pagelake.landing.routing import classify, destination
 from pagelake.operators.groups import latest_by
 from pagelake.protocol import RETRYABLE_CODES
 from pagelake.storage.tables import KeyedTable, Table
@@ -43,10 +43,9 @@ def route_stream(
     The three are partitions of one file sink, so a batch reaches all of them or none. The stream's
     state holds the ids seen, and no bodies.
     """
-    tables = F.create_map(*[F.lit(text) for route in ROUTES.items() for text in route])
     return (
         classify(responses, retryable_codes)
-        .withColumn("table", tables[F.col("reply_class")])
+        .withColumn("table", destination())
         .writeStream.format("parquet")
         .partitionBy("table")
         .options(path=f"{path}/tables", checkpointLocation=f"{path}/checkpoint")

@@ -7,7 +7,8 @@ WITH marked AS (
     FROM replies WHERE is_last
     WINDOW chunk AS (PARTITION BY chunk_id)
 )
-SELECT chunk_id, count(*) AS n_pages, CAST(coalesce(sum(n_rows), 0) AS BIGINT) AS n_rows, end_offset,
+SELECT chunk_id, count(*) AS n_pages, CAST(coalesce(sum(n_rows), 0) AS BIGINT) AS n_rows,
+       end_offset,
        CASE WHEN bool_or(code IS DISTINCT FROM 0) THEN 'failed'
             WHEN bool_or(page_offset <> due_offset) THEN 'misaligned'
             WHEN end_offset IS NULL THEN 'open' ELSE 'complete' END AS status

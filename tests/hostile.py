@@ -19,7 +19,7 @@ CODES += ["", "a,b", " 000001.XA", "000001.xa", 'q"\\', "line\nbreak", "cr\r\nlf
 DAYS = ["20191231", "20200101", "20200102", "20200229", "20200413", "20200630", "20200701"]
 DAYS += ["20201224", "20201231", "20210105", "20210331", "20210430", "20210503"]
 ODD_DAYS = [None, "", "20200230", "2020-01-02", "20200101\n", "２０２００１０１", "00000101", "00010101"]
-TEXTS = [None, "", " pad ", "NA", "null", "007", "银行", "保险", 'a,"b"', "x\ry", "\\", "﻿x", '"']
+TEXTS = [None, "", " pad ", "NA", "null", "007", "银行", "保险", 'a,"b"', "x\ry", "\\", "\ufeffx", '"']
 NUMBERS = [None, 0.0, 1.5, -2.25, 0.1 + 0.2, 1e-7, 1e21, 123456789.125, 5e-324]
 COUNTS = [None, "", "0", "1", "2", "7", "003", "-1", "1.5", "1234567890", " 2", "２"]
 ENDPOINTS = ["daily", "daily", "daily", "stock_basic", "index_weight", "fund_nav"]
@@ -57,7 +57,11 @@ UNSOUND_BODIES = [
     '{"code":0,"data":{"items":[1]}}',
     '{"code":0,"data":{"items":{}}}',
 ]
-BARE_BODIES = ['{"code":0}', ' {"data":null,"code":0,"x":[1]}\n', '{"code":0,"data":{"items":null}}']
+BARE_BODIES = [
+    '{"code":0}',
+    ' {"data":null,"code":0,"x":[1]}\n',
+    '{"code":0,"data":{"items":null}}',
+]
 
 
 def write_hostile_tables(folder: Path, seed: int) -> str:
@@ -227,7 +231,9 @@ def _body(rng, fields, failure_rate):
     if rng.random() < 0.05:
         return rng.choice(BARE_BODIES)
     if rng.random() < 0.3:
-        fields = rng.sample([*fields, "extra", fields[0], "CLOSE"], len(fields) + rng.randint(-1, 3))
+        fields = rng.sample(
+            [*fields, "extra", fields[0], "CLOSE"], len(fields) + rng.randint(-1, 3)
+        )
     items = [
         [*[_cell(rng, name) for name in fields], "surplus"][: len(fields) + ragged]
         for ragged in rng.choices([0, -1, 1], [10, 1, 1], k=rng.choice([2, 2, 2, 2, 0, 0, 1, 5]))

@@ -13,7 +13,7 @@ from pagelake.protocol import Reply, read_reply
 from tests.hostile import BARE_BODIES, UNSOUND_BODIES
 from tests.support import page_body, read_rows, responses, tuples
 
-NOT_JSON = ['{"code":0,"data":{"items":[[NaN]]}}', '{"code":0,}', '{"code":00}', '﻿{"code":0}']
+NOT_JSON = ['{"code":0,"data":{"items":[[NaN]]}}', '{"code":0,}', '{"code":00}', '\ufeff{"code":0}']
 
 
 def replies(spark, bodies):
@@ -44,7 +44,10 @@ def test_tasks_and_the_jvm_read_every_reply_alike(spark, hostile_dir):
     flags = ["true", "1", "1.0", "1e0", "-0", '"true"', "false", "0", "2", "null", "[]"]
     bodies = [row["body"] for row in read_rows(hostile_dir, "responses")]
     bodies += [*UNSOUND_BODIES, *NOT_JSON, '{"code":1,"code":0}', '{"code":5,"msg":"\\ud800"}']
-    bodies += ['{"code":0,"data":{"items":[[{"a":1,"a":2}]]}}', '{"code":0,"data":{"items":[null]}}']
+    bodies += [
+        '{"code":0,"data":{"items":[[{"a":1,"a":2}]]}}',
+        '{"code":0,"data":{"items":[null]}}',
+    ]
     bodies += [f'{{"code":0,"data":{{"has_more":{flag}}}}}' for flag in flags]
     facts = ["code", "msg", "n_rows", "has_more"]
     for decoder in (decode, decode_status):
@@ -64,7 +67,19 @@ def test_cells_follow_each_pages_own_fields(spark):
 
 def test_only_exact_spellings_are_numbers(spark):
     good = {"1": 1.0, '"-2.5"': -2.5, "1e3": 1000.0, '"1E-2"': 0.01}
-    bad = ['" 1"', '"1\\n"', '"+1"', '"01"', '"1."', '".5"', '"1d"', '"NaN"', '"1,2"', "true", "[1]"]
+    bad = [
+        '" 1"',
+        '"1\\n"',
+        '"+1"',
+        '"01"',
+        '"1."',
+        '".5"',
+        '"1d"',
+        '"NaN"',
+        '"1,2"',
+        "true",
+        "[1]",
+    ]
     assert read_column(spark, [*good, *bad], "double") == [*good.values(), *[None] * len(bad)]
 
 

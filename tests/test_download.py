@@ -15,7 +15,9 @@ OPTIONS = ScanOptions(page_size=2, retry=NO_DELAY, workers=1)
 
 @pytest.fixture(params=["csv", "parquet"])
 def folder(request, spark, tmp_path):
-    return OutputFolder(spark, str(tmp_path / "out [1] 100%"), VALUE, request.param, rows_per_file=3)
+    return OutputFolder(
+        spark, str(tmp_path / "out [1] 100%"), VALUE, request.param, rows_per_file=3
+    )
 
 
 def fetch(spark, service, folder, param_sets, options=OPTIONS, **settings):
@@ -83,7 +85,9 @@ def test_replacing_keeps_no_old_row_and_a_failure_keeps_them_all(spark, folder):
     assert tuples(folder.files.read(VALUE), "_place", "value") == [(0, None), (1, 8)]
 
     tolerant = ScanOptions(continue_on_error=True)
-    report = fetch(spark, lambda _: error_body(7, "no"), folder, [{}], tolerant, skip_existing=False)
+    report = fetch(
+        spark, lambda _: error_body(7, "no"), folder, [{}], tolerant, skip_existing=False
+    )
     assert tuples(report, "status", "path", "error_code", "error_message") == [
         ("failed", None, 7, "no")
     ]

@@ -14,7 +14,7 @@ from pagelake.sinks.files import read_batches
 from tests.support import tuples
 
 TEXTS = [" pad ", "007", "NA", "null", 'say "hi"', '"', '""', "a,b", "\\", '\\"', "x\ny", "x\r\ny"]
-TEXTS += ["x\ry", "#", "\t", "银行𠮷", "﻿mark", "nul\0byte", "long " * 20_000]
+TEXTS += ["x\ry", "#", "\t", "银行𠮷", "\ufeffmark", "nul\0byte", "long " * 20_000]
 
 
 def parse(file):

@@ -62,7 +62,8 @@ def test_long_chains_among_stray_pages_equal_a_plain_walk(spark):
             offset += size
         expected.append((chunk_id, "no_page", 3000, offset - start, offset))
     facts = spark.createDataFrame(
-        [(*page, size) for page, size in sizes.items()], "chunk_id long, page_offset long, n_rows int"
+        [(*page, size) for page, size in sizes.items()],
+        "chunk_id long, page_offset long, n_rows int",
     ).selectExpr("*", "0 AS code", "true AS has_more", "bigint(NULL) AS page_limit")
     assert tuples(audits.follow_chains(facts)) == expected
 

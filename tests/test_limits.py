@@ -25,12 +25,16 @@ def lines_with(spark, rate_limit):
 
 def test_only_the_call_that_finds_the_window_full_owes_a_wait(spark):
     log = log_of(spark, [{"t": t} for t in (0, 10, 20, 70)])
-    audit = tuples(quota.owed_waits(log, lines_with(spark, 2)), "call_id", "earlier_calls", "wait_us")
+    audit = tuples(
+        quota.owed_waits(log, lines_with(spark, 2)), "call_id", "earlier_calls", "wait_us"
+    )
     assert audit == [(0, 0, 0), (1, 1, 0), (2, 2, 40_000_000), (3, 1, 0)]
 
 
 def test_delays_carry_forward_across_hours(spark):
-    plan = quota.send_schedule(log_of(spark, [{"t": t * 20} for t in range(400)]), lines_with(spark, 2))
+    plan = quota.send_schedule(
+        log_of(spark, [{"t": t * 20} for t in range(400)]), lines_with(spark, 2)
+    )
     delays = [delay / 1e6 for _, delay in tuples(plan, "call_id", "delay_us")]
     assert delays == [place // 2 * 20 for place in range(400)]
 
@@ -98,14 +102,20 @@ def test_features_ignore_a_calls_own_instant_and_all_later_ones(spark, hostile_d
     lines = store.stored_lines(load(spark, hostile_dir, "api_limits"))
     instant = sorted(row["sent_at"] for row in read_rows(hostile_dir, "request_log"))[1000]
     flipped = F.when(F.col("code") == 40203, 0).otherwise(40203)
-    altered = log.withColumn("code", F.when(F.col("sent_at") < instant, F.col("code")).otherwise(flipped))
+    altered = log.withColumn(
+        "code", F.when(F.col("sent_at") < instant, F.col("code")).otherwise(flipped)
+    )
     before, after = (
-        tuples(risk.call_features(calls, lines).where(F.col("sent_at") <= instant).drop("throttled"))
+        tuples(
+            risk.call_features(calls, lines).where(F.col("sent_at") <= instant).drop("throttled")
+        )
         for calls in (log, altered)
     )
     assert before == after
 
 
 def test_a_model_without_training_data_still_scores(spark, hostile_dir):
-    scores = jobs.throttle_risk_model(spark, hostile_dir, train_until=datetime(2000, 1, 1, tzinfo=UTC))
+    scores = jobs.throttle_risk_model(
+        spark, hostile_dir, train_until=datetime(2000, 1, 1, tzinfo=UTC)
+    )
     assert tuples(scores.groupBy("risk").count()) == [(0.5, 1500)]

@@ -81,8 +81,13 @@ def test_expand_numbers_long_and_short_runs(spark):
 
 def test_trailing_counts_equal_brute_force(spark):
     rng = random.Random(2)
-    events = [(n, rng.choice("ab"), rng.randrange(-40, 80) * 15 + rng.choice([0, 0.5])) for n in range(400)]
-    frame = spark.createDataFrame([(n, k, at(t)) for n, k, t in events], "n int, k string, t timestamp")
+    events = [
+        (n, rng.choice("ab"), rng.randrange(-40, 80) * 15 + rng.choice([0, 0.5]))
+        for n in range(400)
+    ]
+    frame = spark.createDataFrame(
+        [(n, k, at(t)) for n, k, t in events], "n int, k string, t timestamp"
+    )
     counted = trailing_counts(frame, ["k"], "t", 60, {"even": F.col("n") % 2 == 0}, "oldest")
     expected = []
     for number, key, time in events:

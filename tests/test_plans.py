@@ -47,7 +47,9 @@ def test_identical_chunks_equal_a_brute_force_grouping(spark, data_dir):
     for chunk in read_rows(data_dir, "chunks"):
         if run := runs.get(chunk["run_id"]):
             params = frozenset(dict(run["base_params"] + chunk["params"]).items())
-            same[run["api_name"], run["fields"], params].append((chunk["queued_at"], chunk["chunk_id"]))
+            same[run["api_name"], run["fields"], params].append(
+                (chunk["queued_at"], chunk["chunk_id"])
+            )
     expected = [(own, min(group)[1], len(group)) for group in same.values() for _, own in group]
 
     found = tuples(jobs.identical_chunks(spark, data_dir))
@@ -58,7 +60,9 @@ def test_identical_chunks_equal_a_brute_force_grouping(spark, data_dir):
 
 def test_a_month_plan_can_be_downloaded(spark, tmp_path):
     stocks = table(spark, "stock_basic", [{"ts_code": "A", "list_date": "20200215"}])
-    plan = ranges.range_chunks(ranges.history_months(stocks, "20200101", "20200310"), "x", ["ts_code"])
+    plan = ranges.range_chunks(
+        ranges.history_months(stocks, "20200101", "20200310"), "x", ["ts_code"]
+    )
     report = download(plan, counting_service, OutputFolder(spark, str(tmp_path)))
     assert [row.partition_name for row in report.collect()] == [
         "end_date=20200229__start_date=20200215__ts_code=A.csv",
@@ -82,7 +86,13 @@ def test_a_replay_table_asks_for_just_the_failed_pages(spark, tmp_path):
 
 
 def test_sound_chunks_are_ready_for_fetching(spark, tmp_path):
-    run = {"run_id": 1, "api_name": "x", "fields": "", "base_params": {"n": "2"}, "file_format": "csv"}
+    run = {
+        "run_id": 1,
+        "api_name": "x",
+        "fields": "",
+        "base_params": {"n": "2"},
+        "file_format": "csv",
+    }
     queue = [
         {"chunk_id": 1, "run_id": 1, "params": {}},
         {"chunk_id": 2, "run_id": 1, "params": {"limit": "x", "trade_date": "1"}},

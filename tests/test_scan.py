@@ -166,7 +166,8 @@ def test_a_lasting_retryable_code_costs_four_calls_and_only_its_own_chunk(spark,
     pulled = pull(spark, service, [{"flaky": 1}, {"n": 3}], continue_on_error=True)
     assert values(pulled) == [0, 1, 2]
     assert tuples(pulled.failures) == [(0, 2, code, "busy")]
-    assert tuples(pulled.outcomes(), "chunk_id", "status", "n_requests", "n_rows", "error_code") == [
+    outcomes = pulled.outcomes()
+    assert tuples(outcomes, "chunk_id", "status", "n_requests", "n_rows", "error_code") == [
         (0, "failed", 5, None, code),
         (1, "ok", 2, 3, None),
     ]

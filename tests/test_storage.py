@@ -48,7 +48,9 @@ def test_merges_insert_update_and_delete_across_compactions(spark, tmp_path, mon
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.replace(rows(spark, a=1))
-    doomed = spark.range(8).selectExpr("string(id) key", "IF(id = 7, raise_error('stop'), id) value")
+    doomed = spark.range(8).selectExpr(
+        "string(id) key", "IF(id = 7, raise_error('stop'), id) value"
+    )
     for write in (table.merge, table.replace):
         with pytest.raises(Exception, match="stop"):
             write(doomed)

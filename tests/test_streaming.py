@@ -51,7 +51,8 @@ def seconds(column):
 
 def test_a_replayed_batch_fetches_no_finished_chunk(spark, tmp_path):
     service = Recorder(
-        lambda sent: error_body(7) if sent.params["n"] == "bad" else counting_service(sent), tmp_path
+        lambda sent: error_body(7) if sent.params["n"] == "bad" else counting_service(sent),
+        tmp_path,
     )
 
     def job(queue, path):
@@ -84,7 +85,9 @@ def test_each_response_is_routed_once(spark, tmp_path):
 
 def test_a_chunks_status_follows_its_pages(spark, tmp_path):
     full, last = sized_body(2, has_more=True), sized_body(1, has_more=False)
-    first, lost, retried, end = response_rows([(1, 0, full), (1, 2, None), (1, 2, full), (1, 4, last)])
+    first, lost, retried, end = response_rows(
+        [(1, 0, full), (1, 2, None), (1, 2, full), (1, 4, last)]
+    )
     stream = Stream(spark, tmp_path, "responses", responses.track_completion)
     steps = [
         (first, "open"),
