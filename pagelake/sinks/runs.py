@@ -173,6 +173,7 @@ def write_run_folders(
 
     Returns those chunks with the bare `name` and the whole `partition_name`.
     """
+    responses = responses.join(chunks, "chunk_id", "left_semi")
     facts = stage(page_facts(responses), "pages")
     outputs = stage(
         chunks.join(summarise_chunks(facts).where("failure IS NULL"), "chunk_id")

@@ -35,6 +35,7 @@ from pagelake.plans.chunks import (
 )
 from pagelake.protocol import Service
 from pagelake.sources.market import (
+    ENDPOINT_KEYS,
     options_for,
     pull_history,
     pull_listed_codes,
@@ -157,7 +158,7 @@ def scan_runs_as_configured(
     A size that is neither given nor stored is probed, once per account, and kept in `output_dir`.
     """
     service = service or SnapshotService(
-        daily=serve_for(queued_chunks(spark, data_dir), data_dir, "daily", page_cap=6000)
+        daily=serve(spark, data_dir, "daily", lookups=ENDPOINT_KEYS["daily"], page_cap=6000)
     )
     lines = stored_lines(load(spark, data_dir, "api_limits"))
     runs = resolve_paging(load(spark, data_dir, "pull_runs").where("api_name = 'daily'"), lines)
