@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagelake.catalog import Schema
-from pagelake.landing.decode import decode, decode_status, error_message
+from pagelake.landing.decode import decode, decode_sound, decode_status, error_message
 from pagelake.landing.items import row_position, to_rows
 from pagelake.operators.groups import id_block, join_summary, latest_by, sum_earlier
 from pagelake.protocol import ServiceError
@@ -32,8 +32,11 @@ SERIAL_END = """
 
 def good_pages(responses: DataFrame) -> DataFrame:
     """The decoded last response of every page, if it has code 0."""
-    last = latest_by(responses.select(*PAGE, *ARRIVAL, "body"), PAGE, ARRIVAL)
-    return decode(last).where("code = 0")
+    return decode(_last_bodies(responses)).where("code = 0")
+
+
+def _last_bodies(responses: DataFrame) -> DataFrame:
+    return latest_by(responses.select(*PAGE, *ARRIVAL, "body"), PAGE, ARRIVAL)
 
 
 def good_responses(responses: DataFrame, cell_type: str = "string") -> DataFrame:
@@ -134,7 +137,7 @@ def failed_chunks(summary: DataFrame) -> DataFrame:
 
 
 def place_pages(responses: DataFrame, facts: DataFrame, chunks: DataFrame) -> DataFrame:
-    """The decoded pages of `chunks` up to their `end_offset`, each with its `first_position`.
+    """The filled pages of `chunks` up to their `end_offset`, with `body` and `first_position`.
 
     Positions are worked out on the facts alone. The pages also get the columns of `chunks`.
     """
@@ -143,13 +146,12 @@ def place_pages(responses: DataFrame, facts: DataFrame, chunks: DataFrame) -> Da
     placed = sum_earlier(
         kept, ["chunk_id"], ["page_offset"], "first_position", F.col("n_rows"), id_block(PAGE[1])
     )
-    return attach_items(placed.drop("n_rows"), responses)
+    return with_bodies(placed, responses)
 
 
-def attach_items(wanted: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add the decoded last response to each wanted page, decoding no other."""
-    last = latest_by(responses.select(*PAGE, *ARRIVAL, "body"), PAGE, ARRIVAL)
-    return decode(last.join(wanted, PAGE))
+def with_bodies(pages: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add the `body` of each page's last response."""
+    return _last_bodies(responses).join(pages, PAGE)
 
 
 def assemble_chunks(
@@ -166,7 +168,7 @@ def assemble_chunks(
     if not continue_on_error and (first := failures.orderBy("chunk_id").first()):
         raise ServiceError(*first)
     sound = summary.where("failure IS NULL").select("chunk_id", "end_offset")
-    pages = place_pages(responses, facts, sound)
+    pages = decode_sound(place_pages(responses, facts, sound))
     return to_rows(pages, schema, ["chunk_id", row_position()]), failures
 
 
@@ -184,7 +186,7 @@ def in_run_order(responses: DataFrame, chunks: DataFrame, schema: Schema) -> Dat
     order = ["chunk_index", "page_offset", "chunk_id"]
     placed = sum_earlier(sizes, ["run_id"], order, "first_position", F.col("n_rows"))
     source_offset = F.expr("page_offset + item_index AS source_offset")
-    pages = attach_items(placed.drop("n_rows"), responses)
+    pages = decode_sound(with_bodies(placed, responses))
     return to_rows(pages, schema, ["run_id", row_position(), "chunk_index", source_offset])
 
 

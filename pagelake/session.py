@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,3 +34,14 @@ def get_session(
     """Return the running session, or start one. Without `master`, spark-submit decides."""
     builder = SparkSession.builder.appName("pagelake").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def one_task_per_core(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Set a task-count option to the number of cores, for the length of a `with` block."""
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -16,21 +16,23 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, islice
 from posixpath import dirname
 from urllib.parse import unquote, urlsplit
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.csv
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pagelake.catalog import Schema, as_struct
+from pagelake.session import one_task_per_core
 from pagelake.storage.paths import escape_glob, qualify, task_filesystem
 
 FILE_FORMATS = ("csv", "parquet")
@@ -45,7 +47,9 @@ _CSV_READ_OPTIONS = {
     "positiveInf": "inf",
     "negativeInf": "-inf",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _PART_NAME = "part-%07d"
+_BATCHES_PER_ROW_GROUP = 25
 
 
 class PartFiles:
@@ -90,20 +94,20 @@ class PartFiles:
 
     def read(self, schema: Schema | None) -> DataFrame:
         """All rows on disk, with their `_file` below the root and their `_place` in it, from 0."""
-        rows = (
-            reader_for(self.spark, self.file_format)
-            .options(recursiveFileLookup="true", pathGlobFilter=f"part-*.{self.file_format}")
-            .load(escape_glob(self.root), schema=schema)
+        reader = reader_for(self.spark, self.file_format).options(
+            recursiveFileLookup="true", pathGlobFilter=f"part-*.{self.file_format}"
         )
+        # Spark would otherwise start a task for every output just to list it.
+        with one_task_per_core(self.spark, _LISTING_TASKS):
+            rows = reader.load(escape_glob(self.root), schema=schema)
         uri = "_metadata.file_path"
         path = f"IF(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})"
         file = f"substr({path}, {len(self.root) + 2}) AS _file"
         if self.file_format == "parquet":
             return rows.selectExpr("*", file, "_metadata.row_index AS _place")
-        # A multi-line CSV file is read whole and in order by one task.
-        lines = rows.selectExpr("*", file, "monotonically_increasing_id() AS _place")
-        in_file = Window.partitionBy("_file").orderBy("_place")
-        return lines.withColumn("_place", F.row_number().over(in_file).cast("long") - 1)
+        place_in_file = F.arrow_udf(_count_within_runs, "long", F.ArrowUDFType.SCALAR_ITER)
+        place = place_in_file.asNondeterministic()("_file")
+        return rows.selectExpr("*", file).withColumn("_place", place)
 
     def file_of(self, output: Column | str, part: Column | str) -> Column:
         """The `_file` that holds a part of an output."""
@@ -174,12 +178,12 @@ class _Writer:
             encode(sink, (batch.cast(self.schema) for batch in batches))
         filesystem.move(draft, path)
 
-    def _write_parquet(self, sink: pa.NativeFile, batches: Iterable[pa.RecordBatch]) -> None:
+    def _write_parquet(self, sink: pa.NativeFile, batches: Iterator[pa.RecordBatch]) -> None:
         with pq.ParquetWriter(sink, self.schema) as parquet:
-            for batch in batches:
-                parquet.write_batch(batch)
+            while row_group := list(islice(batches, _BATCHES_PER_ROW_GROUP)):
+                parquet.write_table(pa.Table.from_batches(row_group))
 
-    def _write_csv(self, sink: pa.NativeFile, batches: Iterable[pa.RecordBatch]) -> None:
+    def _write_csv(self, sink: pa.NativeFile, batches: Iterator[pa.RecordBatch]) -> None:
         header = io.StringIO()
         csv.writer(header, lineterminator="\n").writerow(self.schema.names)
         sink.write(codecs.BOM_UTF8 * self.bom + header.getvalue().encode())
@@ -200,6 +204,18 @@ def _split_by_part(batch: pa.RecordBatch) -> Iterator[tuple[tuple[str, int], pa.
         start = end
 
 
+def _count_within_runs(files: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Number rows within their file. A multi-line CSV file is read whole and in order by a task."""
+    current, seen = None, 0
+    for runs in map(pc.run_end_encode, files):
+        places, start = np.arange(len(runs)), 0
+        for file, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+            seen = seen if file == current else 0
+            places[start:end] += seen - start
+            current, seen, start = file, seen + end - start, end
+        yield pa.array(places)
+
+
 def _for_each_partition(rows: DataFrame, action) -> None:
     """Run `action` on the Arrow batches of every partition, for its effect."""
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagelake.functions.params import fingerprint
+from pagelake.landing.decode import decode_sound
 from pagelake.landing.items import row_position, to_rows
 from pagelake.landing.pages import page_facts, place_pages, summarise_chunks
 from pagelake.operators.groups import join_summary, sum_earlier
@@ -34,6 +35,15 @@ _STATUS = """
          ELSE 'written'
     END
 """
+_STATE = """
+    CASE WHEN NOT continue_on_error AND turn > first_failure.turn THEN 'not_reached'
+         WHEN failed THEN 'failed'
+         ELSE 'finished'
+    END
+"""
+_OUTCOME = """
+    CASE WHEN n_failed = 0 THEN 'complete' WHEN continue_on_error THEN 'partial' ELSE 'stopped' END
+"""
 
 
 def close_out(chunks: DataFrame, journal: DataFrame, responses: DataFrame) -> DataFrame:
@@ -102,7 +112,7 @@ def apply_in_order(chunks: DataFrame, responses: DataFrame, store: ChunkStore) -
     )
     writers = outputs.where("writer IS NOT NULL").select("output_id", "writer.*")
     pages = place_pages(responses, facts, writers.select("chunk_id", "end_offset"))
-    store.write(writers, to_rows(pages, store.schema, ["chunk_id", row_position()]))
+    store.write(writers, to_rows(decode_sound(pages), store.schema, ["chunk_id", row_position()]))
     return outputs.drop("writer")
 
 
@@ -112,13 +122,21 @@ def deliver_until_error(
     """Work through each run's chunks in order, store those that finish, and report per run.
 
     A run that doesn't `continue_on_error` stops at its first failed chunk, and later ones are not
-    reached. Here `chunks` is the plain queue, and the store has `RAW_ROW_SCHEMA`.
+    reached. The store must have `RAW_ROW_SCHEMA`.
     """
     facts = stage(page_facts(responses), "pages")
+    states = _chunk_states(chunks, facts)
+    finished = states.where("state = 'finished'")
+    pages = place_pages(responses, facts, finished.select("chunk_id", "end_offset"))
+    raw_row = ["chunk_id", row_position(), "fields", "item"]
+    store.write(finished, to_rows(decode_sound(pages), StructType(), raw_row))
+    return _run_report(runs, states)
+
+
+def _chunk_states(chunks: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each chunk's `state`, `finished`, `failed` or `not_reached`, and its run's first failure."""
     tried = stage(
-        chunks.join(runs, "run_id")
-        .join(summarise_chunks(facts), "chunk_id", "left")
-        .selectExpr(
+        chunks.join(summarise_chunks(facts), "chunk_id", "left").selectExpr(
             "run_id",
             "chunk_id",
             "continue_on_error",
@@ -133,20 +151,14 @@ def deliver_until_error(
     )
     first_failure = F.expr("min(struct(turn, code, message)) AS first_failure")
     stops = tried.where("failed").groupBy("run_id").agg(first_failure)
-    state = """
-        CASE WHEN NOT continue_on_error AND turn > first_failure.turn THEN 'not_reached'
-             WHEN failed THEN 'failed' ELSE 'finished' END
-    """
-    states = join_summary(tried, stops, ["run_id"], "left").withColumn("state", F.expr(state))
+    states = join_summary(tried, stops, ["run_id"], "left").withColumn("state", F.expr(_STATE))
+    return stage(states, "states")
 
-    finished = states.where("state = 'finished'")
-    pages = place_pages(responses, facts, finished.select("chunk_id", "end_offset"))
-    raw_rows = to_rows(pages, StructType(), ["chunk_id", row_position(), "fields", "item"])
-    store.write(finished, raw_rows)
 
-    counts = ["n_finished", "n_failed", "n_not_reached"]
+def _run_report(runs: DataFrame, states: DataFrame) -> DataFrame:
+    counts = {f"n_{state}": state for state in ("finished", "failed", "not_reached")}
     tallies = states.groupBy("run_id").agg(
-        *[F.count_if(F.col("state") == name.removeprefix("n_")).alias(name) for name in counts],
+        *[F.count_if(F.col("state") == state).alias(name) for name, state in counts.items()],
         F.expr("sum(n_rows) FILTER (WHERE state = 'finished') AS n_rows"),
         F.min("first_failure").alias("first_failure"),
     )
@@ -158,8 +170,7 @@ def deliver_until_error(
             *counts,
             "n_rows",
             "first_failure.turn.chunk_index AS first_failed_index",
-            """CASE WHEN n_failed = 0 THEN 'complete' WHEN continue_on_error THEN 'partial'
-                    ELSE 'stopped' END AS outcome""",
+            f"{_OUTCOME} AS outcome",
             "first_failure.code AS error_code",
             "first_failure.message AS error_message",
         )
@@ -171,18 +182,22 @@ def write_run_folders(
 ) -> DataFrame:
     """Write each successful chunk to `run-<run_id>/<name>`, where the rule gives the name.
 
-    Returns those chunks with the bare `name` and the whole `partition_name`.
+    Should the rule give a name twice in a run, all but the first chunk get a subfolder. Returns the
+    successful chunks with the bare `name` and the whole `partition_name`.
     """
+    named = chunks.withColumn("name", name(F.col("chunk_index"), F.col("params")))
+    owners = named.groupBy("run_id", "name").agg(F.min("chunk_id").alias("owner"))
+    subfolder = "IF(chunk_id = owner, '', concat('chunk-', chunk_id, '/'))"
     responses = responses.join(chunks, "chunk_id", "left_semi")
     facts = stage(page_facts(responses), "pages")
     outputs = stage(
-        chunks.join(summarise_chunks(facts).where("failure IS NULL"), "chunk_id")
-        .withColumn("name", name(F.col("chunk_index"), F.col("params")))
+        join_summary(named, owners, ["run_id", "name"], "left")
+        .join(summarise_chunks(facts).where("failure IS NULL"), "chunk_id")
         .select(
             "chunk_id",
             "run_id",
             "name",
-            F.expr("concat('run-', run_id, '/', name) AS partition_name"),
+            F.expr(f"concat('run-', run_id, '/', {subfolder}, name) AS partition_name"),
             request_fingerprint().alias("fingerprint"),
             "end_offset",
             "n_rows",

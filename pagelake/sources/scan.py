@@ -34,6 +34,14 @@ from pagelake.storage.paths import escape_glob, scratch_path, stage, write_new
 
 _log = logging.getLogger(__name__)
 
+# One row may hold megabytes. Small row groups bound the memory of writers and readers, and let many
+# more tasks decode a landing than fetched it.
+_LANDING_FORMAT = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+    "parquet.enable.dictionary#body": False,
+}
 _LEG_TALLIES = [
     "count_if(outcome != 'deferred') AS n_calls",
     "count_if(outcome = 'failed') AS n_failed",
@@ -200,7 +208,8 @@ class _Pull:
             .observe(observation, *map(F.expr, _LEG_TALLIES))
         )
         self._legs.append(f"{self._folder}/leg-{len(self._legs):05d}")
-        landed, tallies = write_new(calls, self._legs[-1]), observation.get
+        landed = write_new(calls, self._legs[-1], **_LANDING_FORMAT)
+        tallies = observation.get
         _log.info("landed %s: %s", self._legs[-1], tallies)
         self._schema, self._next_id = calls.schema, tallies["last_id"] + 1
         self._any_failed |= tallies["n_failed"] > 0

@@ -28,9 +28,9 @@ def stage(df: DataFrame, label: str = "stage") -> DataFrame:
     return write_new(df, scratch_path(df.sparkSession, label))
 
 
-def write_new(df: DataFrame, path: str) -> DataFrame:
+def write_new(df: DataFrame, path: str, **options) -> DataFrame:
     """Write `df` as Parquet to a path that must not exist yet, and read it back."""
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
 
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pagelake.catalog import Schema
+from pagelake.session import one_task_per_core
 from pagelake.storage.paths import scratch_path
 
 
@@ -49,17 +49,6 @@ def replay(
     delivery = F.col("_metadata.row_index") % deliveries
     for turn in range(deliveries):
         table.where(delivery == turn).write.mode("append").parquet(inbox)
-        with _one_partition_per_core(spark):
+        # A stateful stream cannot merge small partitions, and commits a state store for each.
+        with one_task_per_core(spark, "spark.sql.shuffle.partitions"):
             run_available(job(read_folder(spark, inbox, table.schema)))
-
-
-@contextmanager
-def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """Stateful streams cannot merge small partitions, and commit a state store for each one."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pagelake.catalog import BAR_SCHEMA, load
+from pagelake.catalog import BAR_SCHEMA, PAIR, load
 from pagelake.functions.dates import utc_day
 from pagelake.limits.store import stored_lines
 from pagelake.plans.chunks import queued_chunks, with_runs
@@ -79,12 +79,15 @@ def stream_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the call log, and list every minute in which an account passed its stored quota."""
     path = scratch_path(spark, "usage")
     lines = stage(stored_lines(load(spark, data_dir, "api_limits")), "limits")
-    replay(load(spark, data_dir, "request_log"), lambda log: calls.watch_quotas(log, lines, path))
+    log = load(spark, data_dir, "request_log").select("call_id", *PAIR, "sent_at", "code")
+    replay(log, lambda arriving: calls.watch_quotas(arriving, lines, path))
     return calls.quota_alerts(spark, path).read()
 
 
 def stream_page_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live table of page caps from the call log, showing where the service changed one."""
     path = scratch_path(spark, "caps")
-    replay(load(spark, data_dir, "request_log"), lambda log: calls.watch_caps(log, path))
+    replies = ["code", "page_limit", "n_rows", "has_more"]
+    log = load(spark, data_dir, "request_log").select("call_id", *PAIR, "sent_at", *replies)
+    replay(log, lambda arriving: calls.watch_caps(arriving, path))
     return calls.live_caps(spark, path).read()

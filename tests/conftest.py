@@ -12,6 +12,8 @@ from tests.hostile import write_hostile_tables
 
 cloudpickle.register_pickle_by_value(tests)
 
+SHORT_RUN_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,6 +21,7 @@ def spark():
         "local[*,2]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": SHORT_RUN_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # Nothing may depend on the session's time zone, so the tests run in an awkward one.

@@ -147,6 +147,14 @@ def test_names_that_leave_the_folder_or_hide_are_refused(spark, tmp_path, name):
     assert service.take() == []
 
 
+def test_positions_hold_across_pages_parts_and_arrow_batches(spark, tmp_path, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    folder = OutputFolder(spark, str(tmp_path), VALUE, rows_per_file=20)
+    fetch(spark, counting_service, folder, [{"n": 333}, {"n": 40}], ScanOptions(page_size=45))
+    expected = sorted((value, value) for n in (333, 40) for value in range(n))
+    assert tuples(folder.read(), "position", "value") == expected
+
+
 def test_empty_parquet_outputs_have_the_same_schema(spark, tmp_path):
     folder = OutputFolder(spark, str(tmp_path), "value long, absent date", "parquet")
     fetch(spark, counting_service, folder, [{"n": 0}, {"n": 2}])
