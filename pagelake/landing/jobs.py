@@ -13,7 +13,7 @@ from pagelake.landing import audits, bars, fields, pages
 from pagelake.landing.decode import decode_status
 from pagelake.landing.items import to_rows
 from pagelake.landing.routing import route
-from pagelake.operators.filters import match_key_lists
+from pagelake.operators.matching import match_key_lists
 from pagelake.plans.chunks import queued_chunks
 from pagelake.protocol import RETRYABLE_CODES
 from pagelake.sources.market import options_for, queued_bar_chunks, serve

@@ -139,10 +139,11 @@ def failed_chunks(summary: DataFrame) -> DataFrame:
 def place_pages(responses: DataFrame, facts: DataFrame, chunks: DataFrame) -> DataFrame:
     """The filled pages of `chunks` up to their `end_offset`, with `body` and `first_position`.
 
-    Positions are worked out on the facts alone. The pages also get the columns of `chunks`.
+    Positions are worked out on the facts alone. The pages also get the columns of `chunks`. Both
+    inputs are read twice, so pass stored tables.
     """
     filled = facts.where("n_rows > 0").select(*PAGE, "n_rows")
-    kept = join_summary(filled, chunks, ["chunk_id"]).where(before_end())
+    kept = filled.join(chunks, "chunk_id").where(before_end())
     placed = sum_earlier(
         kept, ["chunk_id"], ["page_offset"], "first_position", F.col("n_rows"), id_block(PAGE[1])
     )

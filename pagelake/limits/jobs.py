@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pagelake.catalog import PAIR, load
 from pagelake.limits import caps, quota, risk, store
+from pagelake.limits.store import load_lines
 from pagelake.storage.paths import scratch_path, stage
 from pagelake.storage.tables import KeyedTable, save_as_table
 
@@ -32,7 +33,7 @@ def limits_redetect(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def resolve_run_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide how each run pages, and whether its page size is given, stored, default or unknown."""
-    runs = store.resolve_paging(load(spark, data_dir, "pull_runs"), _lines(spark, data_dir))
+    runs = store.resolve_paging(load(spark, data_dir, "pull_runs"), load_lines(spark, data_dir))
     return runs.select("run_id", "size_source", "page_size", "paging", "rate_limit")
 
 
@@ -55,13 +56,13 @@ def observed_quota(
 
 def quota_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every logged call against its stored quota, and report the wait that it owed."""
-    return quota.owed_waits(load(spark, data_dir, "request_log"), _lines(spark, data_dir))
+    return quota.owed_waits(load(spark, data_dir, "request_log"), load_lines(spark, data_dir))
 
 
 def paced_send_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan the earliest time at which each first attempt could have been sent within its quota."""
     wanted = load(spark, data_dir, "request_log").where("purpose = 'data' AND attempt = 0")
-    return quota.send_schedule(wanted, _lines(spark, data_dir))
+    return quota.send_schedule(wanted, load_lines(spark, data_dir))
 
 
 def throttle_risk_model(
@@ -75,7 +76,7 @@ def throttle_risk_model(
     The model is saved as the table `model`, and its ROC area and mean squared error as `quality`.
     """
     folder = output_dir or scratch_path(spark, "risk")
-    features = risk.call_features(load(spark, data_dir, "request_log"), _lines(spark, data_dir))
+    features = risk.call_features(load(spark, data_dir, "request_log"), load_lines(spark, data_dir))
     examples = stage(features, "features")
     in_training = F.col("sent_at") < train_until
     model = risk.model_table(spark, f"{folder}/model")
@@ -85,10 +86,6 @@ def throttle_risk_model(
     return scores
 
 
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store.stored_lines(load(spark, data_dir, "api_limits"))
-
-
 def _open_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> KeyedTable:
     path = output_dir or scratch_path(spark, "limits")
-    return store.open_store(spark, path, _lines(spark, data_dir))
+    return store.open_store(spark, path, load_lines(spark, data_dir))

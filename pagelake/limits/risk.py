@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagelake.calls import distinct_calls
+from pagelake.calls import SENDING, sending_blocks
 from pagelake.catalog import PAIR
-from pagelake.functions.dates import time_bucket
 from pagelake.functions.replies import is_ok, is_throttled
 from pagelake.operators.groups import fold_earlier, join_summary
 from pagelake.operators.trailing import trailing_counts
@@ -29,12 +28,11 @@ FEATURE_LEVELS = {
 }
 # The number of calls that the coarser cell's rate counts for.
 _PRIOR_CALLS = 10
-_HISTORY_BLOCK_SECONDS = 3600
 
 
 def call_features(log: DataFrame, lines: DataFrame) -> DataFrame:
     """Each call's label `throttled` and its features, which use only strictly earlier calls."""
-    calls = distinct_calls(log, *PAIR, "sent_at", "attempt", "code")
+    calls = log.select(*PAIR, *SENDING, "attempt", "code")
     code = F.col("code")
     tests = {"load": is_ok(code), "recent_throttles": is_throttled(code)}
     # What a call teaches is a second row that sorts after every call of the same instant.
@@ -46,7 +44,7 @@ def call_features(log: DataFrame, lines: DataFrame) -> DataFrame:
         "last_throttle": (F.max, F.when(lesson & is_throttled(code), F.struct("sent_at", "load"))),
         "proven_load": (F.max, F.when(lesson & is_ok(code), F.col("load"))),
     }
-    block = time_bucket("sent_at", _HISTORY_BLOCK_SECONDS)
+    block = sending_blocks(log)
     informed = fold_earlier(taught, PAIR, ["sent_at", "is_lesson"], folds, block).where(~lesson)
     quotas = lines.where("rate_limit > 0").select(*PAIR, "rate_limit")
     return join_summary(informed, quotas, PAIR, "left").select(

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagelake.catalog import PAIR
+from pagelake.catalog import PAIR, load
 from pagelake.functions.dates import utc_text
 from pagelake.limits.caps import cap_profile
 from pagelake.limits.quota import probed_quotas
@@ -37,9 +37,9 @@ _PAGING = """
 """
 
 
-def stored_lines(api_limits: DataFrame) -> DataFrame:
-    """One line per pair from a file that may hold a pair twice: the first one counts."""
-    return earliest_by(api_limits, PAIR, ["line_id"]).drop("line_id")
+def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One line per pair from `api_limits`, which may hold a pair twice: the first one counts."""
+    return earliest_by(load(spark, data_dir, "api_limits"), PAIR, ["line_id"]).drop("line_id")
 
 
 def open_store(spark: SparkSession, path: str, initial: DataFrame | None = None) -> KeyedTable:

@@ -12,10 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagelake.functions.params import given, members, row_count_param
-from pagelake.operators.groups import id_block, join_summary, number_rows, sum_earlier
+from pagelake.operators.groups import number_rows
 from pagelake.protocol import DATE_FIELD
-from pagelake.storage.paths import stage
 
 
 def select_fields(table: DataFrame, fields: str) -> DataFrame:
@@ -30,7 +28,7 @@ def apply_params(
     table: DataFrame, params: Mapping[str, str | None], date_column: str = DATE_FIELD
 ) -> DataFrame:
     """Keep the rows that one request's parameters select. The tests reach the Parquet scan."""
-    texts = _text_columns(table)
+    texts = text_columns(table)
     for name, value in params.items():
         if not value:
             continue
@@ -61,160 +59,12 @@ def head(
 ) -> DataFrame:
     """The first `n` rows of each group by `order`, with their place from 0.
 
-    Spark applies the limit in every task before the shuffle, so a hot group costs no more.
+    Spark applies a limit of up to 1000 before the shuffle, so a hot group costs no more.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return table.withColumn(name, place).where(F.col(name) <= n).withColumn(name, F.col(name) - 1)
 
 
-def match_equalities(chunks: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """For each chunk, the `n_rows` that pass its list tests and their `first_key` and `last_key`.
-
-    Chunks never meet single rows. The table is aggregated once per combination of columns that any
-    chunk tests, and a chunk looks up the groups that match its first test.
-    """
-    texts = _text_columns(table)
-    tests = F.array(*[members(given(F.col("params"), name)) for name in texts])
-    asked = chunks.select("chunk_id", tests.alias("tests"))
-    requests = asked.select("tests").distinct().selectExpr(
-        "tests", "transform(tests, test -> test IS NOT NULL) AS tested"
-    )
-    # There are at most 2**len(texts) combinations, however many chunks there are.
-    combinations = [row.tested for row in requests.select("tested").distinct().collect()]
-    views = [
-        F.struct(
-            F.lit(tested).alias("tested"),
-            F.array(*[F.when(F.lit(on), F.col(c)) for c, on in zip(texts, tested)]).alias("cells"),
-            (F.col(texts[tested.index(True)]) if any(tested) else F.lit("")).alias("lead"),
-        )
-        for tested in combinations or [[False] * len(texts)]
-    ]
-    groups = (
-        table.select(F.col(key).alias("key"), F.inline(F.array(*views)))
-        .groupBy("tested", "lead", "cells")
-        .agg(F.count("*").alias("n"), F.min("key").alias("least"), F.max("key").alias("greatest"))
-    )
-    first_test = "nvl(get(array_compact(tests), 0), array(''))"
-    passes = "zip_with(tests, cells, (test, cell) -> test IS NULL OR array_contains(test, cell))"
-    answers = (
-        join_summary(
-            requests.selectExpr("*", f"explode(array_distinct({first_test})) AS lead"),
-            groups,
-            ["tested", "lead"],
-        )
-        .where(f"forall({passes}, passed -> passed IS TRUE)")
-        .groupBy("tests")
-        .agg(
-            F.sum("n").alias("n_rows"),
-            F.min("least").alias("first_key"),
-            F.max("greatest").alias("last_key"),
-        )
-    )
-    return join_summary(asked, answers, ["tests"], "left").drop("tests").fillna(0, ["n_rows"])
-
-
-def match_members(chunks: DataFrame, table: DataFrame, column: str) -> DataFrame:
-    """For each member of each chunk's list for `column`, its `n_mentions` and its `n_rows`."""
-    listed = F.explode(F.array_remove(members(F.col("params")[column]), "")).alias(column)
-    mentions = (
-        chunks.select("chunk_id", listed)
-        .groupBy("chunk_id", column)
-        .agg(F.count("*").alias("n_mentions"))
-    )
-    counts = count_by_key(table, column).withColumnRenamed("count", "n_rows")
-    return join_summary(mentions, counts, [column], "left").select(
-        "chunk_id", column, "n_mentions", F.expr("nvl(n_rows, 0) AS n_rows")
-    )
-
-
-def match_date_ranges(
-    chunks: DataFrame, table: DataFrame, date_column: str = DATE_FIELD
-) -> DataFrame:
-    """For each distinct range that chunks ask for: its chunks, its rows, their first and last date.
-
-    Ranges never meet dates pair by pair. Bounds and dates are sorted together, and a range's rows
-    are the difference of the running row count at its two bounds. An empty bound is open.
-    """
-    ranges = (
-        chunks.selectExpr(
-            "nvl(params['start_date'], '') AS start_date", "nvl(params['end_date'], '') AS end_date"
-        )
-        .where("start_date != '' OR end_date != ''")
-        .groupBy("start_date", "end_date")
-        .agg(F.count("*").alias("n_chunks"))
-    )
-    # On equal text a start sorts before the rows and an end after them; an open end sorts last.
-    bounds = ranges.selectExpr(
-        "*", "stack(2, false, start_date, -1, end_date = '', end_date, 1) AS (open_end, date, side)"
-    )
-    dates = count_by_key(table, date_column).selectExpr(
-        "false AS open_end", f"`{date_column}` AS date", "0 AS side", "count"
-    )
-    marks = dates.unionByName(bounds, allowMissingColumns=True)
-    ladder = sum_earlier(marks, [], ["open_end", "date", "side"], "passed", F.col("count"))
-    ladder = stage(ladder, "date-ladder")
-
-    spans = (
-        ladder.where("side != 0")
-        .groupBy("start_date", "end_date", "n_chunks")
-        .agg(F.min_by("passed", "side").alias("low"), F.max_by("passed", "side").alias("high"))
-    )
-    rungs = ladder.where("side = 0")
-    return (
-        spans.join(rungs.selectExpr("passed AS low", "date AS first_date"), "low", "left")
-        .join(rungs.selectExpr("passed + count AS high", "date AS last_date"), "high", "left")
-        .selectExpr(
-            "start_date",
-            "end_date",
-            "n_chunks",
-            "greatest(high - low, 0) AS n_rows",
-            "IF(high > low, first_date, NULL) AS first_date",
-            "IF(high > low, last_date, NULL) AS last_date",
-        )
-    )
-
-
-def match_key_lists(
-    chunks: DataFrame, table: DataFrame, key: str, order_by: str, date_column: str = DATE_FIELD
-) -> DataFrame:
-    """The non-null `key` and date of the rows selected by each chunk that lists keys or dates.
-
-    `offset` and `limit` count rows by `order_by`. A chunk meets only the distinct pairs of key and
-    date under the values that it lists; single rows are ranked only for chunks that slice.
-    """
-    params = F.col("params")
-    requests = chunks.select(
-        "chunk_id",
-        F.array_distinct(members(given(params, key))).alias("keys"),
-        F.array_distinct(members(given(params, date_column))).alias("dates"),
-        given(params, "start_date").alias("first"),
-        given(params, "end_date").alias("last"),
-        F.coalesce(row_count_param(params, "offset"), F.lit(0)).alias("skip"),
-        row_count_param(params, "limit").alias("take"),
-    )
-    rows = table.select(F.struct(key, date_column).alias("pair"), order_by)
-    filed = (
-        table.select(key, date_column)
-        .distinct()
-        .select(F.struct("*").alias("pair"), F.posexplode(F.array("*")).alias("by", "value"))
-    )
-    date = F.col("pair")[date_column]
-    matches = stage(
-        requests.selectExpr("*", "int(keys IS NULL) AS by", "explode(nvl(keys, dates)) AS value")
-        .join(filed, ["by", "value"])
-        .where(F.isnull("dates") | F.array_contains("dates", date))
-        .where(F.isnull("first") | (date >= F.col("first")))
-        .where(F.isnull("last") | (date <= F.col("last")))
-        .select("chunk_id", "skip", "take", "pair"),
-        "matches",
-    )
-    slices = F.expr("skip > 0 OR take IS NOT NULL")
-    candidates = matches.where(slices).join(rows, "pair")
-    ranked = number_rows(candidates, ["chunk_id"], [order_by], "rank", id_block(order_by))
-    sliced = ranked.where("rank >= skip AND (take IS NULL OR rank < skip + take)")
-    columns = ["chunk_id", "pair.*"]
-    return matches.where(~slices).select(columns).union(sliced.select(columns)).dropna()
-
-
-def _text_columns(table: DataFrame) -> list[str]:
+def text_columns(table: DataFrame) -> list[str]:
+    """The columns that a parameter can test."""
     return [name for name, data_type in table.dtypes if data_type == "string"]

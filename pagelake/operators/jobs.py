@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelake.catalog import load
-from pagelake.operators import filters
+from pagelake.operators import filters, matching
 from pagelake.operators.packing import pack_items
 from pagelake.plans.chunks import queued_chunks
 
@@ -14,7 +14,7 @@ from pagelake.plans.chunks import queued_chunks
 def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each queued stock-list request, how many stocks pass its tests, and their code range."""
     chunks = queued_chunks(spark, data_dir, "stock_basic")
-    matches = filters.match_equalities(chunks, load(spark, data_dir, "stock_basic"), "ts_code")
+    matches = matching.match_equalities(chunks, load(spark, data_dir, "stock_basic"), "ts_code")
     return matches.selectExpr(
         "chunk_id", "n_rows AS n_stocks", "first_key AS first_code", "last_key AS last_code"
     )
@@ -23,13 +23,13 @@ def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_in_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the bars of each code that a queued chunk lists, to expose codes that match nothing."""
     chunks = queued_chunks(spark, data_dir, "daily")
-    return filters.match_members(chunks, load(spark, data_dir, "daily"), "ts_code")
+    return matching.match_members(chunks, load(spark, data_dir, "daily"), "ts_code")
 
 
 def filter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what the landed bars hold in every date range that a queued chunk asks for."""
     chunks = queued_chunks(spark, data_dir, "daily")
-    return filters.match_date_ranges(chunks, load(spark, data_dir, "daily"))
+    return matching.match_date_ranges(chunks, load(spark, data_dir, "daily"))
 
 
 def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

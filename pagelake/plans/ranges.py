@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pagelake.functions.dates import date_text, real_date
 from pagelake.functions.params import given, members
-from pagelake.operators.groups import join_summary, number_rows
+from pagelake.operators.groups import number_rows
 from pagelake.plans.chunks import as_chunks
 from pagelake.protocol import DATE_FIELD
 from pagelake.storage.paths import stage
@@ -76,9 +76,8 @@ def missing_ranges(stocks: DataFrame, bars: DataFrame) -> DataFrame:
     calendar = _number_market_days(bars, listings)
     market = calendar.where("is_market_day").select("date", "day_no")
 
-    present = join_summary(bars, market, ["date"]).groupBy("ts_code").agg(
-        F.collect_set("day_no").alias("present")
-    )
+    days_present = F.collect_set("day_no").alias("present")
+    present = bars.join(market, "date").groupBy("ts_code").agg(days_present)
     # A stock's bars are fenced in by the day before it is due and the day after the market's last.
     fenced = """
         concat(array(day_no - 1),
@@ -90,15 +89,16 @@ def missing_ranges(stocks: DataFrame, bars: DataFrame) -> DataFrame:
                  (day, next) -> named_struct('first', day + 1, 'last', next - 1))
     """
     gaps = (
-        join_summary(listings, calendar, ["date"])
+        listings.join(calendar, "date")
         .join(present, "ts_code", "left")
         .selectExpr("ts_code", f"{fenced} AS days")
         .selectExpr("ts_code", f"inline({between})")
         .where("first <= last")
     )
-    dated = join_summary(gaps, market.toDF("start_date", "first"), ["first"])
-    return join_summary(dated, market.toDF("end_date", "last"), ["last"]).selectExpr(
-        "ts_code", "start_date", "end_date", "int(last - first + 1) AS n_days"
+    return (
+        gaps.join(market.toDF("start_date", "first"), "first")
+        .join(market.toDF("end_date", "last"), "last")
+        .selectExpr("ts_code", "start_date", "end_date", "int(last - first + 1) AS n_days")
     )
 
 

@@ -83,9 +83,8 @@ def as_page_chunks(pages: DataFrame, chunks: DataFrame) -> DataFrame:
         params_of({"offset": F.col("page_offset"), "limit": F.col("page_limit")}),
         lambda _, value: value.isNotNull(),
     )
-    return join_summary(
-        pages, chunks.select("chunk_id", "fields", "params"), ["chunk_id"], "left"
-    ).withColumns(
+    asked = pages.join(chunks.select("chunk_id", "fields", "params"), "chunk_id", "left")
+    return asked.withColumns(
         {
             "source_chunk_id": F.col("chunk_id"),
             "chunk_id": F.concat_ws("@", *PAGE),

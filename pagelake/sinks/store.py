@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagelake.catalog import Schema, as_struct
-from pagelake.operators.groups import join_summary
 from pagelake.protocol import Service
 from pagelake.sources.options import ScanOptions
 from pagelake.sources.scan import scan_in_waves
@@ -48,8 +47,7 @@ class ChunkStore:
 
     def read(self) -> DataFrame:
         """The current rows of all outputs, with their `chunk_id` and `position`."""
-        keys = ["chunk_id", "write_id"]
-        current = join_summary(self._rows.read(), self.manifest.read(), keys, "left_semi")
+        current = self._rows.read().join(self.manifest.read(), ["chunk_id", "write_id"], "semi")
         return current.drop("write_id")
 
     def download(

@@ -10,19 +10,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagelake.catalog import (
-    BAR_FIELDS,
-    BAR_SCHEMA,
-    CLOSING_SCHEMA,
-    MEMBER_SCHEMA,
-    PAIR,
-    load,
-)
+from pagelake.catalog import BAR_FIELDS, BAR_SCHEMA, CLOSING_SCHEMA, MEMBER_SCHEMA, PAIR, load
 from pagelake.client import Client
 from pagelake.functions.dates import real_date
 from pagelake.functions.params import is_sendable_key
 from pagelake.limits.quota import audit_calls, over_quota, with_quota
-from pagelake.limits.store import open_store, resolve_paging, stored_lines
+from pagelake.limits.store import load_lines, open_store, resolve_paging
 from pagelake.operators.groups import join_summary
 from pagelake.plans.chunks import (
     as_chunks,
@@ -160,7 +153,7 @@ def scan_runs_as_configured(
     service = service or SnapshotService(
         daily=serve(spark, data_dir, "daily", lookups=ENDPOINT_KEYS["daily"], page_cap=6000)
     )
-    lines = stored_lines(load(spark, data_dir, "api_limits"))
+    lines = load_lines(spark, data_dir)
     runs = resolve_paging(load(spark, data_dir, "pull_runs").where("api_name = 'daily'"), lines)
     unpaged_as_zero = runs.withColumn("page_size", F.expr("IF(auto_paging, page_size, 0)"))
     store = open_store(spark, output_dir or scratch_path(spark, "limits"))
@@ -183,13 +176,20 @@ def scan_with_inferred_schema(
 
 
 def pull_queue(
-    spark: SparkSession, data_dir: str, service: Service, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    service: Service,
+    output_dir: str | None = None,
+    paced: bool = True,
 ) -> DataFrame:
     """Pull every queued chunk from a provider, land the replies, and report on each chunk.
 
     Each asks for its run's endpoint and fields. One that fails is reported, and the rest go on.
+    Calls keep to their account's stored quota; turn `paced` off for a provider without quotas.
     """
     chunks = queued_chunks(spark, data_dir).select("chunk_id", "run_id", *PAIR, "fields", "params")
+    if paced:
+        chunks = with_quota(chunks, load_lines(spark, data_dir))
     pulled = scan(chunks, service, options_for(spark, service, continue_on_error=True), output_dir)
     return pulled.outcomes().select(
         "chunk_id", "run_id", "api_name", "status", "n_requests", "n_rows", "error_code"
@@ -207,11 +207,11 @@ def scan_under_shared_quota(
     clock = Clock() if service else RehearsalClock()
     chunks = queued_bar_chunks(spark, data_dir)
     service = service or SnapshotService(daily=serve_for(chunks, data_dir, "daily"))
-    lines = stored_lines(load(spark, data_dir, "api_limits"))
+    lines = load_lines(spark, data_dir)
     options = options_for(spark, service, clock=clock)
     calls = scan(with_quota(chunks, lines), service, options).responses
     return (
-        audit_calls(calls.select(*PAIR, "quota", "sent_at", "n_rows"))
+        audit_calls(calls.select("response_id", *PAIR, "quota", "sent_at", "n_rows"))
         .groupBy(*PAIR, "quota")
         .agg(
             F.count("*").alias("n_requests"),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
+from contextlib import suppress
 
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return qualify(spark, f"{root}/pagelake-{context.applicationId}/{label}-{uuid.uuid4().hex}")
 
 
+class TemporaryFolder:
+    """A new scratch path, removed when this object is no longer in use. Its copies don't own it."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.path = own_path = scratch_path(spark, label)
+
+        def remove() -> None:
+            filesystem, folder = task_filesystem(own_path)
+            with suppress(OSError):
+                filesystem.delete_dir(folder)
+
+        weakref.finalize(self, remove)
+
+
 def stage(df: DataFrame, label: str = "stage") -> DataFrame:
     """Compute `df` once into a scratch table that outlives any executor, and read it back."""
     return write_new(df, scratch_path(df.sparkSession, label))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pagelake.catalog import BAR_SCHEMA, PAIR, load
 from pagelake.functions.dates import utc_day
-from pagelake.limits.store import stored_lines
+from pagelake.limits.store import load_lines
 from pagelake.plans.chunks import queued_chunks, with_runs
 from pagelake.protocol import Service
 from pagelake.sinks.store import ChunkStore
@@ -78,7 +78,7 @@ def stream_chunk_completion(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the call log, and list every minute in which an account passed its stored quota."""
     path = scratch_path(spark, "usage")
-    lines = stage(stored_lines(load(spark, data_dir, "api_limits")), "limits")
+    lines = stage(load_lines(spark, data_dir), "limits")
     log = load(spark, data_dir, "request_log").select("call_id", *PAIR, "sent_at", "code")
     replay(log, lambda arriving: calls.watch_quotas(arriving, lines, path))
     return calls.quota_alerts(spark, path).read()

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from pagelake.catalog import load
 from pagelake.limits import jobs, quota, risk, store
+from pagelake.operators import groups
 from pagelake.storage.tables import Table
-from tests.support import call_rows, read_rows, table, tuples
+from tests.support import assert_matches_sql, call_rows, read_rows, table, tuples
 
 
 def log_of(spark, calls):
@@ -39,6 +40,12 @@ def test_delays_carry_forward_across_hours(spark):
     assert delays == [place // 2 * 20 for place in range(400)]
 
 
+@pytest.mark.parametrize("job", [jobs.observed_quota, jobs.quota_audit, jobs.paced_send_schedule])
+def test_bursts_too_large_for_a_task_change_no_result(spark, hostile_dir, monkeypatch, job):
+    monkeypatch.setattr(groups, "MAX_TASK_ROWS", 50)
+    assert_matches_sql(spark, job, hostile_dir)
+
+
 def test_a_throttle_can_be_recognised_by_its_message(spark):
     log = log_of(spark, [{"t": 0}, {"t": 1}, {"t": 2, "code": 9, "msg": "2 calls per minute"}])
     assert tuples(quota.observe_quotas(log), "quota", "n_throttled") == [(None, 0)]
@@ -99,7 +106,7 @@ def test_the_model_beats_the_baseline_and_reports_its_true_figures(spark, sample
 
 def test_features_ignore_a_calls_own_instant_and_all_later_ones(spark, hostile_dir):
     log = load(spark, hostile_dir, "request_log")
-    lines = store.stored_lines(load(spark, hostile_dir, "api_limits"))
+    lines = store.load_lines(spark, hostile_dir)
     instant = sorted(row["sent_at"] for row in read_rows(hostile_dir, "request_log"))[1000]
     flipped = F.when(F.col("code") == 40203, 0).otherwise(40203)
     altered = log.withColumn(

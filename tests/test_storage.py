@@ -1,10 +1,19 @@
 """Scratch space and committed tables."""
 
+import pickle
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from pagelake.storage import tables
-from pagelake.storage.paths import CHECKPOINT_SETTING, qualify, scratch_path, task_filesystem
+from pagelake.storage.paths import (
+    CHECKPOINT_SETTING,
+    TemporaryFolder,
+    qualify,
+    scratch_path,
+    task_filesystem,
+)
 from pagelake.storage.tables import KeyedTable, Table
 from tests.support import tuples
 
@@ -21,6 +30,16 @@ def test_scratch_paths_are_new_and_lie_in_the_checkpoint_folder(spark):
     assert first != second and first.startswith(qualify(spark, root))
 
 
+def test_a_temporary_folder_goes_with_its_owner_and_not_with_a_copy(spark):
+    owner = TemporaryFolder(spark, "x")
+    folder = Path(task_filesystem(owner.path)[1])
+    folder.mkdir(parents=True)
+    pickle.loads(pickle.dumps(owner))
+    assert folder.exists()
+    del owner
+    assert not folder.exists()
+
+
 def test_tasks_resolve_a_path_as_spark_does(spark, tmp_path):
     assert task_filesystem(qualify(spark, f"{tmp_path}/a b%20"))[1] == f"{tmp_path}/a b%20"
 
