@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from pagelake.catalog import BAR_FIELDS, BAR_KEY, BAR_NUMBERS, BAR_SCHEMA
+from pagelake.catalog import BAR_FIELDS, BAR_KEY, BAR_NUMBERS, BAR_SCHEMA, as_struct
 from pagelake.functions.cells import read_cell
 from pagelake.functions.dates import real_date
 from pagelake.landing.decode import decode
@@ -41,7 +41,7 @@ def judge_bars(responses: DataFrame) -> DataFrame:
     Items that aren't `ok` keep their cells and their page's field list, as `raw_item` and
     `raw_fields`.
     """
-    items, cells = explode_items(good_pages(responses), BAR_FIELDS)
+    items, cells = explode_items(good_pages(responses), as_struct(BAR_SCHEMA))
     typed = items.select(
         *PAGE,
         "item_index",

@@ -10,45 +10,53 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StringType, StructType
 
 from pagelake.catalog import Schema, as_struct
 from pagelake.functions.cells import read_cell
 from pagelake.landing.decode import items_with_all_digits
 
+# How decoding writes a double. The first two tests only spare most cells the slower pattern.
+_IS_FRACTION = """
+    (contains({cell}, '.') AND right({cell}, 1) <= '9'
+     AND {cell} RLIKE '^-?[0-9]+[.][0-9]+(E-?[0-9]+)?$')
+"""
+
 
 def to_rows(pages: DataFrame, schema: Schema, keep: Sequence[Column | str] = ()) -> DataFrame:
     """One row per item: the `keep` columns, then the fields of `schema`.
 
     `keep` may use the columns of the page, `item` and `item_index`, counted from 0. A missing or
-    unreadable cell is null. Decimal fields keep every digit that was sent.
+    unreadable cell is null. Decimal and text fields keep every digit that was sent.
     """
     schema = as_struct(schema)
-    exact = [field.name for field in schema if isinstance(field.dataType, DecimalType)]
-    items, cells = explode_items(pages, schema.names, exact)
+    items, cells = explode_items(pages, schema)
     typed = [read_cell(cells[field.name], field.dataType).alias(field.name) for field in schema]
     return items.select(*keep, *typed)
 
 
-def explode_items(
-    pages: DataFrame, names: Sequence[str], exact: Sequence[str] = ()
-) -> tuple[DataFrame, dict[str, Column]]:
-    """One row per item, and for each name the expression that gives its cell as text.
+def explode_items(pages: DataFrame, schema: StructType) -> tuple[DataFrame, dict[str, Column]]:
+    """One row per item, and for each field the expression that gives its cell as text.
 
-    Numbers under the names in `exact` are read from `body` as they were written.
+    Decoding passes fractions through a double. Where a decimal or text field holds one, that page
+    alone is read a second time from `body`, for the digits as they were written.
     """
-    places = [F.array_position("fields", name).cast("int") - 1 for name in names]
-    placed = pages.withColumn("_places", F.array(*places))
-    if exact:
-        both = F.arrays_zip(F.col("items"), items_with_all_digits(F.col("body")).alias("digits"))
-        items = placed.select("*", F.posexplode(both).alias("item_index", "_both"))
-        items = items.withColumn("item", F.col("_both.items"))
-    else:
-        items = placed.select("*", F.posexplode("items").alias("item_index", "item"))
-    cells = {
-        name: F.expr(f"get({'_both.digits' if name in exact else 'item'}, _places[{place}])")
-        for place, name in enumerate(names)
-    }
+    cells, fractions = {}, ["false"]
+    for place, field in enumerate(schema):
+        cell = f"get(item, _places[{place}])"
+        if isinstance(field.dataType, (DecimalType, StringType)):
+            fractions.append(_IS_FRACTION.format(cell=cell))
+            as_written = f"get(get(_digits, item_index), _places[{place}])"
+            cell = f"IF(_digits IS NOT NULL AND {fractions[-1]}, {as_written}, {cell})"
+        cells[field.name] = F.expr(cell)
+
+    places = [F.array_position("fields", name).cast("int") - 1 for name in schema.names]
+    lost_digits = F.expr(f"exists(items, item -> {' OR '.join(fractions)})")
+    items = (
+        pages.withColumn("_places", F.array(*places))
+        .withColumn("_digits", F.when(lost_digits, items_with_all_digits(F.col("body"))))
+        .select("*", F.posexplode("items").alias("item_index", "item"))
+    )
     return items, cells
 
 

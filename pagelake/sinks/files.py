@@ -105,9 +105,8 @@ class PartFiles:
         file = f"substr({path}, {len(self.root) + 2}) AS _file"
         if self.file_format == "parquet":
             return rows.selectExpr("*", file, "_metadata.row_index AS _place")
-        place_in_file = F.arrow_udf(_count_within_runs, "long", F.ArrowUDFType.SCALAR_ITER)
-        place = place_in_file.asNondeterministic()("_file")
-        return rows.selectExpr("*", file).withColumn("_place", place)
+        place_in_file = F.arrow_udf(_count_within_runs, "long").asNondeterministic()
+        return rows.selectExpr("*", file).withColumn("_place", place_in_file("_file"))
 
     def file_of(self, output: Column | str, part: Column | str) -> Column:
         """The `_file` that holds a part of an output."""

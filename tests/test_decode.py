@@ -94,6 +94,11 @@ def test_other_declared_types(spark):
     assert read_column(spark, texts, "string") == ["007", "", None, "20200101", '{"a":[1.5]}']
 
 
+def test_numbers_read_as_text_keep_their_spelling(spark):
+    cells = ["1.50", "20200102.0", "1e3", "-2.5E-7", "1.26065934461682442073", "7", "[1.5]"]
+    assert read_column(spark, cells, "string") == cells
+
+
 def exact(cell, places):
     """A cell as a decimal of 38 digits, by Python's own arithmetic."""
     if not re.fullmatch(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?", str(cell)):
