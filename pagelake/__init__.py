@@ -14,6 +14,7 @@ from pagelake.sources.http import NO_PROXY, HttpService, token_from_environment
 from pagelake.sources.options import ScanOptions
 from pagelake.sources.scan import Scan, scan
 from pagelake.sources.snapshot import SnapshotService, publish
+from pagelake.storage.tables import read_table
 
 __version__ = "0.1.0"
 __all__ = [
@@ -34,6 +35,7 @@ __all__ = [
     "get_session",
     "publish",
     "python_rule",
+    "read_table",
     "scan",
     "token_from_environment",
 ]

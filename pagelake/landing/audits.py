@@ -35,7 +35,7 @@ _WALK_FROM_ENTRIES = """
                  ELSE walk END))
 """
 
-# Chains are contracted within blocks of 2**14, 2**28 and then all offsets.
+# Chains are shortened within blocks of 2**14, 2**28 and then all offsets.
 _CHAIN_BLOCK_BITS = (14, 28)
 
 
@@ -84,8 +84,8 @@ def follow_chains(facts: DataFrame) -> DataFrame:
         "nvl(n_rows, 0L) AS n_rows",
     )
     for bits in _CHAIN_BLOCK_BITS:
-        links = _contract(links, f"shiftright(start, {bits})", f"shiftright(next, {bits})")
-    return _contract(links, "0", "0").selectExpr(
+        links = _shorten(links, f"shiftright(start, {bits})", f"shiftright(next, {bits})")
+    return _shorten(links, "0", "0").selectExpr(
         "chunk_id",
         "nvl(stop_reason, 'no_page') AS stop_reason",
         "n_pages",
@@ -94,7 +94,7 @@ def follow_chains(facts: DataFrame) -> DataFrame:
     )
 
 
-def _contract(links: DataFrame, own_block: str, next_block: str) -> DataFrame:
+def _shorten(links: DataFrame, own_block: str, next_block: str) -> DataFrame:
     """Replace the links in each block by one link per place at which a chain can enter it."""
     filed = F.expr(
         f"""stack(2,

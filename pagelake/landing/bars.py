@@ -35,7 +35,7 @@ class Ingestion(NamedTuple):
     failed_pages: DataFrame
 
 
-def judge_bars(responses: DataFrame) -> DataFrame:
+def check_bars(responses: DataFrame) -> DataFrame:
     """Type the items of each page's last response and give each a `verdict`.
 
     Items that aren't `ok` keep their cells and their page's field list, as `raw_item` and
@@ -76,12 +76,12 @@ def ingest_bars(responses: DataFrame, folder: str) -> Ingestion:
     Each is rebuilt from all of `responses`, so running it again adds no rows.
     """
     table = F.expr("IF(verdict = 'ok', 'bars', 'quarantine')")
-    judged = save_split(judge_bars(responses), folder, table, ["bars", "quarantine"])
+    checked = save_split(check_bars(responses), folder, table, ["bars", "quarantine"])
     failed = page_facts(responses).where("code IS DISTINCT FROM 0")
     listed = failed.select(*PAGE, "response_id", "code", "error_message")
     return Ingestion(
-        judged["bars"].drop("verdict", "raw_fields", "raw_item"),
-        judged["quarantine"],
+        checked["bars"].drop("verdict", "raw_fields", "raw_item"),
+        checked["quarantine"],
         save_as_table(listed, f"{folder}/failed_pages"),
     )
 

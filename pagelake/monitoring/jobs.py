@@ -34,7 +34,7 @@ def latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latency_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each endpoint's cost per call and per row, to judge page sizes against the timeout."""
+    """Learn each endpoint's cost per call and per row, to weigh page sizes against the timeout."""
     return traffic.fit_latency(load(spark, data_dir, "request_log"))
 
 

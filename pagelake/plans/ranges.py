@@ -20,26 +20,9 @@ from pagelake.storage.paths import stage
 # Halving the whole calendar this often leaves single days.
 _MAX_HALVINGS = 22
 
-# Each range that is too full and longer than a day gives way to its halves; the others stay.
-_HALVE_UNTIL_FIT = """
-    aggregate(
-        sequence(1, {max_halvings}),
-        array(named_struct('first', days[0].day, 'last', element_at(days, -1).day,
-                           'depth', 0, 'days', days)),
-        (ranges, depth) -> IF(NOT exists(ranges, r -> r.depth = depth - 1), ranges,
-            flatten(transform(ranges, r ->
-                IF(r.depth < depth - 1 OR r.first = r.last
-                       OR aggregate(r.days, 0L, (total, d) -> total + d.n_rows) <= {cap},
-                   array(r),
-                   array(
-                       named_struct('first', r.first, 'last', shiftright(r.first + r.last, 1),
-                                    'depth', depth,
-                                    'days', filter(r.days, d -> 2 * d.day <= r.first + r.last)),
-                       named_struct('first', shiftright(r.first + r.last, 1) + 1, 'last', r.last,
-                                    'depth', depth,
-                                    'days', filter(r.days, d -> 2 * d.day > r.first + r.last))
-                   ))))))
-"""
+# Over a range `r` of day numbers, which carries the `days` within it that have rows.
+_ROWS_IN_RANGE = "aggregate(r.days, 0L, (total, d) -> total + d.n_rows)"
+_MIDDLE = "shiftright(r.first + r.last, 1)"
 
 
 def by_month(rows: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
@@ -163,26 +146,41 @@ def split_to_cap(rows: DataFrame, key: str, cap: int) -> DataFrame:
 
     A single day cannot be halved; if it is still too full, `needs_paging` is true.
     """
-    halved = _HALVE_UNTIL_FIT.format(max_halvings=_MAX_HALVINGS, cap=int(cap))
     return (
-        rows.groupBy(key, "trade_date")
+        rows.groupBy(key, DATE_FIELD)
         .agg(F.count("*").alias("n_rows"))
-        .withColumn("day", F.unix_date(real_date(F.col("trade_date"))))
+        .withColumn("day", F.unix_date(real_date(F.col(DATE_FIELD))))
         .dropna(subset=[key, "day"])
         .groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct("day", "n_rows"))).alias("days"))
-        .select(key, F.inline(F.expr(halved)))
+        .agg(F.collect_list(F.struct("day", "n_rows")).alias("days"))
+        .select(key, F.explode(_halved_to_fit(cap)).alias("r"))
         .select(
             key,
-            date_text(F.date_from_unix_date("first")).alias("start_date"),
-            date_text(F.date_from_unix_date("last")).alias("end_date"),
-            "depth",
-            F.expr("aggregate(days, 0L, (total, d) -> total + d.n_rows) AS n_rows"),
+            date_text(F.date_from_unix_date("r.first")).alias("start_date"),
+            date_text(F.date_from_unix_date("r.last")).alias("end_date"),
+            "r.depth",
+            F.expr(_ROWS_IN_RANGE).alias("n_rows"),
         )
         .withColumn("needs_paging", F.col("n_rows") > cap)
     )
 
 
+def _halved_to_fit(cap: int) -> Column:
+    """The final ranges over `days`. Level by level, each that is too full is halved."""
+
+    def part(first: str, last: str) -> str:
+        days = f"filter(r.days, d -> d.day BETWEEN {first} AND {last})"
+        return f"struct({first} AS first, {last} AS last, level AS depth, {days} AS days)"
+
+    whole = "struct(array_min(days.day) AS first, array_max(days.day) AS last, 0 AS depth, days)"
+    too_full = f"r.depth = level - 1 AND r.first < r.last AND {_ROWS_IN_RANGE} > {cap:d}"
+    halves = ", ".join([part("r.first", _MIDDLE), part(f"{_MIDDLE} + 1", "r.last")])
+    next_level = f"flatten(transform(ranges, r -> IF({too_full}, array({halves}), array(r))))"
+    return F.expr(
+        f"aggregate(sequence(1, {_MAX_HALVINGS}), array({whole}), (ranges, level) -> {next_level})"
+    )
+
+
 def range_chunks(
     ranges: DataFrame, api_name: str, keys: Sequence[str] = (), fields: str = ""
 ) -> DataFrame:

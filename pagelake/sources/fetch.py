@@ -100,12 +100,12 @@ class Lane:
 
 
 class Fetcher:
-    """Fetches the lanes of one task."""
+    """Fetches the lanes of one task. `last_sent` is the time of the last call of earlier legs."""
 
-    def __init__(self, service: Service, options: ScanOptions):
+    def __init__(self, service: Service, options: ScanOptions, last_sent: int):
         self._service = service
         self._options = options
-        self._pacer = Pacer(options.clock)
+        self._pacer = Pacer(options.clock, last_sent)
         self._deadline = time.monotonic() + options.leg_seconds
         self._leg_over = False
 

@@ -40,6 +40,7 @@ from pagelake.sources.market import (
 from pagelake.sources.options import DEFAULT_WORKERS, ScanOptions
 from pagelake.sources.pacing import Clock, RehearsalClock
 from pagelake.sources.probe import with_limits
+from pagelake.sources.repair import repair_outcomes, replay_failed_pages
 from pagelake.sources.scan import scan
 from pagelake.sources.snapshot import SnapshotService
 from pagelake.storage.paths import scratch_path, stage
@@ -221,6 +222,24 @@ def scan_under_shared_quota(
     )
 
 
+def repair_failed_chunks(
+    spark: SparkSession,
+    data_dir: str,
+    service: Service | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Ask again for the failed pages of bars, and report which chunks that makes whole.
+
+    The new replies are kept, in the form of `responses`, as the table at `output_dir`.
+    """
+    chunks = queued_chunks(spark, data_dir, "daily")
+    service = service or SnapshotService(daily=serve_for(chunks, data_dir, "daily"))
+    responses = load(spark, data_dir, "responses").where("api_name = 'daily'")
+    replies = replay_failed_pages(chunks, responses, service, options_for(spark, service))
+    replayed = save_as_table(replies, output_dir or scratch_path(spark, "replayed"))
+    return repair_outcomes(responses, replayed)
+
+
 def fetch_for_keys(
     spark: SparkSession,
     data_dir: str,

@@ -43,11 +43,11 @@ class RehearsalClock(Clock):
 
 
 class Pacer:
-    """Spaces one task's calls, separately for each quota that it draws on."""
+    """Spaces one task's calls, separately for each quota, counting from `not_before` or now."""
 
-    def __init__(self, clock: Clock):
+    def __init__(self, clock: Clock, not_before: int = 0):
         self._clock = clock
-        self._started = clock.now()
+        self._started = max(clock.now(), not_before)
         self._last_call: dict[Hashable, int] = {}
 
     def next_turn(self, quota_key: Hashable, share: int | None) -> int:

@@ -48,6 +48,7 @@ _LEG_TALLIES = [
     "count_if(outcome = 'deferred') AS n_deferred",
     "count_if(_lane.n_lanes > 1) AS n_split",
     "nvl(max(response_id), 0) AS last_id",
+    "nvl(unix_micros(max(sent_at)), 0) AS last_sent",
 ]
 
 
@@ -166,7 +167,8 @@ class _Pull:
         self._chunks, self._service, self._options = chunks, service, options
         self._folder = folder or scratch_path(chunks.sparkSession, "landing")
         self._legs: list[str] = []
-        self._next_id = 0
+        self._schema = StructType()
+        self._next_id = self._last_sent = 0
         self._any_failed = self._any_split = False
         self._deferred: DataFrame | None = None
         self.postponed: DataFrame | None = None
@@ -193,10 +195,10 @@ class _Pull:
         return self._settle()
 
     def _fetch_leg(self, lanes: DataFrame) -> None:
-        service, options = self._service, self._options
+        service, options, last_sent = self._service, self._options, self._last_sent
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            fetcher = Fetcher(service, options)
+            fetcher = Fetcher(service, options, last_sent)
             for batch in batches:
                 yield from fetcher.land(batch)
 
@@ -211,7 +213,8 @@ class _Pull:
         landed = write_new(calls, self._legs[-1], **_LANDING_FORMAT)
         tallies = observation.get
         _log.info("landed %s: %s", self._legs[-1], tallies)
-        self._schema, self._next_id = calls.schema, tallies["last_id"] + 1
+        self._schema = calls.schema
+        self._next_id, self._last_sent = tallies["last_id"] + 1, tallies["last_sent"]
         self._any_failed |= tallies["n_failed"] > 0
         self._any_split |= tallies["n_split"] > 0
         self._deferred = landed.where("outcome = 'deferred'") if tallies["n_deferred"] else None

@@ -64,9 +64,10 @@ class Table:
 
     def _adopt(self, draft: str) -> DataFrame:
         """Commit a folder just written as the whole table. No folder means no rows."""
+        if not glob(self.spark, dirname(draft), basename(draft)):
+            return self.replace(self._read_folders([], self.schema))
         folder = self._folder(_FULL, self._next_number())
-        for written in glob(self.spark, dirname(draft), basename(draft)):
-            move(self.spark, written, folder)
+        move(self.spark, draft, folder)
         touch(self.spark, f"{folder}/{_MARKER}")
         return self._read_folders([folder], self.schema)
 
@@ -129,6 +130,18 @@ class KeyedTable(Table):
         return self._commit(marked, _ADDED, number).drop("_merge", "_deleted")
 
 
+def read_table(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Read a stored table under the schema of its files. A keyed table needs its `keys`."""
+    folders = Table(spark, path, StructType())._live_folders()
+    if not folders:
+        raise FileNotFoundError(f"no table was committed at {path}")
+    oldest, newest = (spark.read.parquet(escape_glob(folders[place])) for place in (0, -1))
+    if not keys and "_merge" in newest.columns:
+        raise ValueError(f"{path} is merged by key, so its keys are needed to read it")
+    schema = oldest.drop("_merge", "_deleted").schema
+    return (KeyedTable(spark, path, schema, keys) if keys else Table(spark, path, schema)).read()
+
+
 def save_as_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` with `rows`, and return them as read back."""
     return Table(rows.sparkSession, path, rows.schema).replace(rows)

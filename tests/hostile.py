@@ -204,7 +204,7 @@ def _progress(rng, chunks):
 def _responses(rng, chunks):
     rows, unknown = [], {"chunk_id": -1, "api_name": "daily"}
     for chunk in [*rng.sample(chunks, len(chunks) * 9 // 10), unknown]:
-        # Some chunks start just short of a round binary offset, so that they span two blocks.
+        # Some chunks start just short of a power of two, so that they span two blocks.
         offset, failure_rate = rng.choice([0, 0, 2**16 - 4, 2**28 - 2]), rng.choice([0, 0, 0.3])
         for _ in range(rng.choice([1, 2, 4, 9])):
             for attempt in range(rng.choice([1, 1, 1, 2, 5])):

@@ -138,6 +138,18 @@ def test_download_takes_a_plain_function_as_naming_rule(spark, tmp_path):
     ]
 
 
+def test_a_finished_download_without_a_schema_is_skipped(spark, tmp_path):
+    service = Recorder(capped_at_four, tmp_path)
+    client = client_for(spark, service)
+    client.download("numbers", [{}], str(tmp_path / "out"))
+    service.take()
+    report = client.download("numbers", [{}], str(tmp_path / "out"))
+    assert tuples(report, "partition_name", "status", "n_rows") == [
+        ("part-000000.csv", "skipped", 10)
+    ]
+    assert service.take() == []
+
+
 def test_an_unknown_format_is_rejected_before_any_request(spark, tmp_path):
     service = Recorder(counting_service, tmp_path)
     with pytest.raises(ValueError, match="file_format"):

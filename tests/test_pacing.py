@@ -43,6 +43,12 @@ def test_a_lone_chunk_gets_the_whole_quota(spark):
     assert busiest_window([call.sent_at for call in calls.collect()], MINUTE) == 10
 
 
+def test_the_quota_holds_when_a_long_chunk_is_spread(spark):
+    options = ScanOptions(page_size=1, split_after=12, quota=10, clock=RehearsalClock())
+    calls = scan(chunks_of(spark, "numbers", [{"n": 60}]), counting_service, options).responses
+    assert busiest_window([call.sent_at for call in calls.collect()], MINUTE) == 10
+
+
 @given(st.integers(1, 9), st.lists(st.tuples(st.booleans(), st.integers(0, 70)), min_size=1))
 def test_a_share_holds_across_restarts_of_a_task(share, steps):
     clock = RehearsalClock()

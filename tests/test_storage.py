@@ -14,7 +14,7 @@ from pagelake.storage.paths import (
     scratch_path,
     task_filesystem,
 )
-from pagelake.storage.tables import KeyedTable, Table
+from pagelake.storage.tables import KeyedTable, Table, read_table, save_split
 from tests.support import tuples
 
 SCHEMA = "key string, value long"
@@ -64,6 +64,18 @@ def test_merges_insert_update_and_delete_across_compactions(spark, tmp_path, mon
     assert list(tmp_path.glob("*-full"))
 
 
+def test_tables_can_be_read_without_knowing_their_schema(spark, tmp_path):
+    save_split(rows(spark, a=1, b=2), str(tmp_path), F.col("key"), ["a", "b", "c"])
+    KeyedTable(spark, f"{tmp_path}/b", SCHEMA, ["key"]).merge(rows(spark, b=3))
+    assert tuples(read_table(spark, f"{tmp_path}/a")) == [("a", 1)]
+    assert tuples(read_table(spark, f"{tmp_path}/b", ["key"])) == [("b", 3)]
+    assert tuples(read_table(spark, f"{tmp_path}/c")) == []
+    with pytest.raises(ValueError):
+        read_table(spark, f"{tmp_path}/b")
+    with pytest.raises(FileNotFoundError):
+        read_table(spark, f"{tmp_path}/d")
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.replace(rows(spark, a=1))
