@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pagelake.functions.replies import reply_class
 from pagelake.landing.decode import decode_status
+from pagelake.landing.pages import ARRIVAL
 from pagelake.protocol import RETRYABLE_CODES
 from pagelake.storage.tables import save_split
 
@@ -29,7 +30,7 @@ def classify(responses: DataFrame, retryable_codes: Sequence[int] = RETRYABLE_CO
     Works on a stream as on a table.
     """
     return (
-        decode_status(responses.dropDuplicates(["response_id"]))
+        decode_status(responses.dropDuplicates(ARRIVAL))
         .drop("fields")
         .withColumn("reply_class", reply_class(F.col("code"), retryable_codes))
         .withColumn("cause", F.expr(_CAUSE))

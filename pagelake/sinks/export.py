@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 from pagelake.catalog import Schema, as_struct
 from pagelake.operators.groups import number_rows
-from pagelake.sinks.files import PartFiles, reader_for
-from pagelake.storage.paths import escape_glob
+from pagelake.sinks.files import PART_GLOB, PartFiles, reader_for
+from pagelake.storage.paths import escape_glob, qualify, task_filesystem
+
+# This file in an export's folder says whether the export was written to its end.
+_STATUS_FILE = "_STATUS"
+_WRITING, _COMPLETE = b"writing\n", b"complete\n"
 
 
 def export_csv(
@@ -32,13 +36,26 @@ def export_csv(
         raise ValueError("cannot replace an export with rows that are read from it")
     cells = (rows.orderBy(*order_by) if order_by else rows).select(*(columns or ["*"]))
     whole_folder = spark.sql("SELECT '' AS output, true AS stays_empty")
+    _set_status(files.root, _WRITING)
     files.reset(whole_folder, cells.schema)
     files.write(cells.replace("", None).selectExpr("*", "'' _output", "spark_partition_id() _part"))
+    _set_status(files.root, _COMPLETE)
+
+
+def _set_status(root: str, status: bytes) -> None:
+    filesystem, folder = task_filesystem(root)
+    filesystem.create_dir(folder)
+    with filesystem.open_output_stream(f"{folder}/{_STATUS_FILE}") as file:
+        file.write(status)
 
 
 def read_export(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read an export back under a declared schema."""
-    return reader_for(spark, "csv").schema(schema).load(f"{escape_glob(path)}/part-*.csv")
+    """Read an export back under a declared schema. One that was stopped midway is refused."""
+    filesystem, folder = task_filesystem(qualify(spark, path))
+    with filesystem.open_input_stream(f"{folder}/{_STATUS_FILE}") as status:
+        if status.read() != _COMPLETE:
+            raise OSError(f"the export at {path} is incomplete")
+    return reader_for(spark, "csv").schema(schema).load(f"{escape_glob(path)}/{PART_GLOB}.csv")
 
 
 def read_export_in_order(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

@@ -8,12 +8,11 @@ an output is replaced by emptying and refilling its part files. No path is ever
 
 from __future__ import annotations
 
-import codecs
 import csv
 import io
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby, islice
@@ -36,6 +35,7 @@ from pagelake.session import one_task_per_core
 from pagelake.storage.paths import escape_glob, qualify, task_filesystem
 
 FILE_FORMATS = ("csv", "parquet")
+PART_GLOB = "part-" + "[0-9]" * 7
 
 # The dialect written here: quotes are doubled, nothing is trimmed, and cells may span lines.
 _CSV_READ_OPTIONS = {
@@ -95,7 +95,7 @@ class PartFiles:
     def read(self, schema: Schema | None) -> DataFrame:
         """All rows on disk, with their `_file` below the root and their `_place` in it, from 0."""
         reader = reader_for(self.spark, self.file_format).options(
-            recursiveFileLookup="true", pathGlobFilter=f"part-*.{self.file_format}"
+            recursiveFileLookup="true", pathGlobFilter=f"{PART_GLOB}.{self.file_format}"
         )
         # Spark would otherwise start a task for every output just to list it.
         with one_task_per_core(self.spark, _LISTING_TASKS):
@@ -164,7 +164,9 @@ class _Writer:
         listing = filesystem.get_file_info(FileSelector(f"{root}/{output}", allow_not_found=True))
         names = (re.fullmatch(rf"part-(\d{{7}})\.{self.file_format}", f.base_name) for f in listing)
         parts = [int(name[1]) for name in names if name]
-        for part in parts or [0] * stays_empty:
+        if stays_empty and not parts:
+            parts = [0]
+        for part in parts:
             self.write(output, part, [])
 
     def write(self, output: str, part: int, batches: Iterable[pa.RecordBatch]) -> None:
@@ -185,7 +187,7 @@ class _Writer:
     def _write_csv(self, sink: pa.NativeFile, batches: Iterator[pa.RecordBatch]) -> None:
         header = io.StringIO()
         csv.writer(header, lineterminator="\n").writerow(self.schema.names)
-        sink.write(codecs.BOM_UTF8 * self.bom + header.getvalue().encode())
+        sink.write(header.getvalue().encode("utf-8-sig" if self.bom else "utf-8"))
         for batch in batches:
             if batch.num_columns == 1:
                 # A lone null would make a blank line, which readers skip.
@@ -215,11 +217,13 @@ def _count_within_runs(files: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(places)
 
 
-def _for_each_partition(rows: DataFrame, action) -> None:
+def _for_each_partition(
+    rows: DataFrame, action: Callable[[Iterator[pa.RecordBatch]], None]
+) -> None:
     """Run `action` on the Arrow batches of every partition, for its effect."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         action(batches)
         yield from ()
 
-    rows.mapInArrow(run, "nothing int").collect()
+    rows.mapInArrow(run, "nothing int").write.format("noop").mode("append").save()

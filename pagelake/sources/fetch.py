@@ -54,7 +54,7 @@ class Lane:
         stop: The offset before which the chunk ends at the latest.
         origin: The offset from which pages have fixed bounds. None while there is one lane that
             simply goes on where its last reply ended.
-        split_at: The offset at which the lane is handed back, to be split among all workers.
+        split_at: The offset at which the lane is handed back, to be split among more workers.
         share: The calls per quota window that this task may send for the chunk's account.
     """
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelake.functions.params import row_count_param
 from pagelake.sources.options import ScanOptions
 from pagelake.sources.pacing import share_quotas
 
+# Each new lane may cost a request past the end of the data, so a chunk reaches very many workers
+# only by splitting again and again, as it proves long enough for them.
+MAX_FAN_OUT = 16
+
 _FIRST_LANE = """
     struct(
         api_name, fields, params, _account AS account_id, bigint(NULL) AS share,
@@ -26,7 +30,7 @@ _FIRST_LANE = """
 def first_lanes(chunks: DataFrame, options: ScanOptions) -> DataFrame:
     """Give each chunk one `_lane`, set by the chunk's own columns or else by the options."""
 
-    def setting(name: str, data_type: str = "long"):
+    def setting(name: str, data_type: str = "long") -> Column:
         shared = F.lit(getattr(options, name, None))
         return (F.coalesce(name, shared) if name in chunks.columns else shared).cast(data_type)
 
@@ -44,20 +48,24 @@ def first_lanes(chunks: DataFrame, options: ScanOptions) -> DataFrame:
     return lanes.withColumn("_quota", setting("quota")) if is_paced else lanes
 
 
-def split_outgrown(lanes: DataFrame, workers: int) -> DataFrame:
-    """Replace each lane that has reached its `split_at` by one lane per worker."""
+def split_outgrown(lanes: DataFrame, options: ScanOptions) -> DataFrame:
+    """Deal the remaining pages of each lane that has reached its `split_at` to several lanes."""
+    workers, lane = options.workers, F.col("_lane")
     outgrown = "_lane.offset >= _lane.split_at"
+    fan_out = f"IF({outgrown}, least(int(ceil({workers} / _lane.n_lanes)), {MAX_FAN_OUT}), 1)"
+    n_lanes = f"_lane.n_lanes * {fan_out}"
+    offset = "_lane.offset + _lane.size * _lane.n_lanes * _branch"
+    next_split = f"{offset} + _lane.size * {n_lanes} * {options.split_after:d}"
     split = (
-        F.col("_lane")
-        .withField("origin", F.expr("_lane.offset"))
-        .withField("offset", F.expr("_lane.offset + _lane_no * _lane.size"))
-        .withField("n_lanes", F.lit(workers))
-        .withField("split_at", F.expr("bigint(NULL)"))
+        lane.withField("origin", F.expr("nvl(_lane.origin, _lane.offset)"))
+        .withField("offset", F.expr(offset))
+        .withField("n_lanes", F.expr(n_lanes))
+        .withField("split_at", F.expr(f"IF({n_lanes} < {workers}, {next_split}, NULL)"))
     )
     return (
-        lanes.selectExpr("*", f"explode(sequence(0, IF({outgrown}, {workers - 1}, 0))) AS _lane_no")
-        .withColumn("_lane", F.when(F.expr(outgrown), split).otherwise(F.col("_lane")))
-        .drop("_lane_no")
+        lanes.selectExpr("*", f"explode(sequence(0, {fan_out} - 1)) AS _branch")
+        .withColumn("_lane", F.when(F.expr(outgrown), split).otherwise(lane))
+        .drop("_branch")
     )
 
 
@@ -71,7 +79,7 @@ def distribute(lanes: DataFrame, workers: int) -> DataFrame:
     is_paced = "_quota" in lanes.columns
     # A small quota is kept to as many tasks as it has calls, so that each gets at least one.
     n_tasks = f"IF(_quota > 0, least(_quota, {workers}), {workers})" if is_paced else workers
-    lane_no = "IF(_lane.origin IS NULL, 0, (_lane.offset - _lane.origin) DIV _lane.size)"
+    lane_no = "nvl((_lane.offset - _lane.origin) DIV nullif(_lane.size, 0) % _lane.n_lanes, 0)"
     slot = f"pmod(hash(chunk_id) + {lane_no}, {n_tasks})"
     task = f"int(pmod(hash(_lane.account_id, api_name) + {slot}, {workers}))"
     placed, order = lanes.withColumn("_task", F.expr(task)), F.col("chunk_id")

@@ -16,10 +16,10 @@ class ScanOptions:
     """Options of one scan. A chunk's own `paging`, `page_size`, `max_pages` or `quota` column wins.
 
     Attributes:
-        paging: `serial` follows each chunk page by page, and `parallel` spreads its pages over all
+        paging: `serial` follows each chunk page by page, and `parallel` spreads its pages over the
             workers. `adaptive` starts serially and spreads only the chunks that turn out long, so
             short ones waste no request past their end. `single` sends one request, unchanged.
-        split_after: The pages after which `adaptive` paging spreads a chunk.
+        split_after: The pages that a worker fetches of a chunk before more workers join in.
         page_size: Rows asked for per request. With 0 no limit is sent, and further requests
             follow only while the service says that it has more.
         max_pages: Pull at most this many pages' worth of rows per chunk. There is no other ceiling.
@@ -53,5 +53,5 @@ class ScanOptions:
             raise ValueError(f"paging must be one of {PAGING_MODES}, not {self.paging!r}")
         if self.page_size < 0:
             raise ValueError("page_size must not be negative")
-        if self.workers < 1:
-            raise ValueError("workers must be at least 1")
+        if min(self.workers, self.split_after) < 1:
+            raise ValueError("workers and split_after must be at least 1")

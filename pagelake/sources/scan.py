@@ -204,7 +204,7 @@ class _Pull:
 
         observation = Observation()
         calls = (
-            distribute(split_outgrown(lanes, options.workers), options.workers)
+            distribute(split_outgrown(lanes, options), options.workers)
             .mapInArrow(fetch, StructType([*lanes.schema, *from_arrow_schema(CALL_SCHEMA)]))
             .withColumn("response_id", F.monotonically_increasing_id() + self._next_id)
             .observe(observation, *map(F.expr, _LEG_TALLIES))

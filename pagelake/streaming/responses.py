@@ -36,13 +36,19 @@ _STATUS = """
 
 
 def route_stream(
-    responses: DataFrame, path: str, retryable_codes: Sequence[int] = RETRYABLE_CODES
+    responses: DataFrame,
+    path: str,
+    retryable_codes: Sequence[int] = RETRYABLE_CODES,
+    max_lateness: str | None = None,
 ) -> DataStreamWriter:
     """Append each response once to the table `good`, `replay` or `dead_letter` under `path`.
 
     The three are partitions of one file sink, so a batch reaches all of them or none. The stream's
-    state holds the ids seen, and no bodies.
+    state holds the ids seen, and no bodies. `max_lateness`, such as "3 days", lets Spark forget
+    older ids, and drop any response that comes later than that.
     """
+    if max_lateness is not None:
+        responses = responses.withWatermark("received_at", max_lateness)
     return (
         classify(responses, retryable_codes)
         .withColumn("table", destination())

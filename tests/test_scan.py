@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pagelake import RetryPolicy, ScanOptions, ServiceError, scan
 from pagelake.landing.pages import assemble_chunks
 from pagelake.plans.chunks import chunks_of
+from pagelake.sources import lanes
 from pagelake.sources.pacing import RehearsalClock
 from pagelake.sources.scan import scan_in_waves
 from tests.support import NO_DELAY, Recorder, counting_service, error_body, page_body, tuples
@@ -127,6 +128,18 @@ def test_adaptive_paging_spreads_only_the_long_chunk(spark):
     assert values(pulled) == [*range(400), *range(9)]
 
 
+@pytest.mark.parametrize("paging", ["adaptive", "parallel"])
+def test_lanes_multiply_only_as_far_as_a_chunk_is_long(spark, monkeypatch, paging):
+    monkeypatch.setattr(lanes, "MAX_FAN_OUT", 2)
+    lengths = [0, 7, 30, 31, 500]
+    param_sets = [{"n": n, "cap": cap} for n in lengths for cap in (2, 3)]
+    options = {"paging": paging, "page_size": 3, "split_after": 2, "workers": 11}
+    pulled = pull(spark, counting_service, param_sets, **options)
+    assert values(pulled) == [value for params in param_sets for value in range(params["n"])]
+    wasted = dict(tuples(pulled.responses.where("n_rows = 0").groupBy("chunk_id").count()))
+    assert wasted[3] == 1 and wasted[9] == 15
+
+
 def test_one_empty_page_does_not_end_parallel_paging(spark):
     hiccup = failing_at(2, page_body(["value"], []))
     param_sets = [{"n": 8, "quiet": 1, "flaky": 1}]

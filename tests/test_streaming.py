@@ -1,6 +1,7 @@
 """Streams after each batch: late rows, copies across batches, restarts and replayed batches."""
 
 import uuid
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -72,10 +73,12 @@ def test_a_replayed_batch_fetches_no_finished_chunk(spark, tmp_path):
     assert tuples(store.failures.read(), "chunk_id", "code") == [(3, 7)]
 
 
-def test_each_response_is_routed_once(spark, tmp_path):
+@pytest.mark.parametrize("max_lateness", [None, "3 days"])
+def test_each_response_is_routed_once(spark, tmp_path, max_lateness):
     bodies = [sized_body(2), error_body(503), error_body(40001)]
     good, retryable, fatal = response_rows([(1, 0, body) for body in bodies])
-    stream = Stream(spark, tmp_path, "responses", responses.route_stream)
+    job = partial(responses.route_stream, max_lateness=max_lateness)
+    stream = Stream(spark, tmp_path, "responses", job)
     stream.deliver([fatal, retryable, retryable])
     stream.deliver([good, fatal])
     stream.replay_last_batch()
