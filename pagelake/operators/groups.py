@@ -33,7 +33,9 @@ def earliest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return _pick_row(df, keys, order, F.min_by)
 
 
-def _pick_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
+def _pick_row(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
+) -> DataFrame:
     others = [name for name in df.columns if name not in keys]
     picked = pick(F.struct(*others), F.struct(*order)).alias("_row")
     return df.groupBy(*keys).agg(picked).select(*keys, "_row.*")

@@ -30,6 +30,8 @@ class ScanOptions:
         retry: Which failures are tried again, and after how long.
         past_end_pattern: A regular expression for the error message of a service that rejects an
             offset beyond its data, instead of sending an empty page.
+        throttle_pattern: A regular expression by which a quota probe recognises a throttle's
+            message, for a service that doesn't send the usual code.
         leg_seconds: After this long the workers commit what they have and carry on in new tasks,
             which bounds the requests that a lost executor can cost.
         clock: The source of time and of waits.
@@ -45,6 +47,7 @@ class ScanOptions:
     timeout: float | None = DEFAULT_TIMEOUT_SECONDS
     retry: RetryPolicy = RetryPolicy()
     past_end_pattern: str | None = None
+    throttle_pattern: str | None = None
     leg_seconds: float = 600.0
     clock: Clock = field(default_factory=Clock)
 

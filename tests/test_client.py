@@ -108,6 +108,14 @@ def test_the_quota_is_probed_until_the_first_throttle_and_then_kept(spark):
     assert (second[0] - first[0]).total_seconds() >= 20
 
 
+@pytest.mark.parametrize(("pattern", "quota"), [("per minute", 1), (None, None)])
+def test_a_throttle_without_the_usual_code_is_known_by_its_message(spark, pattern, quota):
+    options = ScanOptions(throttle_pattern=pattern, clock=RehearsalClock())
+    client = Client(spark, lambda _: error_body(9, "2 per minute"), options, detect_cap=False)
+    client.limits("numbers")
+    assert tuples(client.store.read(), "rate_limit") == [(quota,)]
+
+
 def test_chunks_are_laid_over_base_parameters(spark):
     pulled = client_for(spark, counting_service).scan(
         "numbers", [{"day": "1"}, {"day": "2", "limit": 1}], base_params={"limit": 2}, page_size=2
