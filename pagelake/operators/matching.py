@@ -130,10 +130,24 @@ def match_key_lists(
 ) -> DataFrame:
     """The non-null `key` and date of the rows selected by each chunk that lists keys or dates.
 
-    `offset` and `limit` count rows by `order_by`. A chunk meets only the distinct pairs of key and
-    date under the values that it lists; single rows are ranked only for chunks that slice.
+    `offset` and `limit` count rows by the whole number `order_by`. A chunk meets the distinct pairs
+    of key and date under the values that it lists, and single rows only as far as it must count.
     """
-    params = F.col("params")
+    rows = table.select(F.struct(key, date_column).alias("pair"), F.col(order_by).alias("id"))
+    matches = stage(_matching_pairs(chunks, rows, key, date_column), "matches")
+    counting = matches.withColumn("reach", F.expr("skip + nvl(take, 0)")).where("reach > 0")
+    counted = stage(_first_rows(counting, rows), "counted")
+    taken = counted.where("rank >= skip")
+    # Without a limit, a pair is selected if it has a row after the last one skipped.
+    skipped = counted.groupBy("chunk_id").agg(F.max("id").alias("last_skipped"))
+    unlimited = join_summary(matches.where("take IS NULL"), skipped, ["chunk_id"], "left")
+    rest = unlimited.where("last_skipped IS NULL OR last_id > last_skipped")
+    return taken.select("chunk_id", "pair.*").union(rest.select("chunk_id", "pair.*")).dropna()
+
+
+def _matching_pairs(chunks: DataFrame, rows: DataFrame, key: str, date_column: str) -> DataFrame:
+    """Each chunk with the pairs that pass its tests, and their `n_rows` and `last_id`."""
+    params, date = F.col("params"), F.col("pair")[date_column]
     requests = chunks.select(
         "chunk_id",
         F.array_distinct(members(given(params, key))).alias("keys"),
@@ -143,26 +157,39 @@ def match_key_lists(
         F.coalesce(row_count_param(params, "offset"), F.lit(0)).alias("skip"),
         row_count_param(params, "limit").alias("take"),
     )
-    rows = table.select(F.struct(key, date_column).alias("pair"), order_by)
     # Each pair is filed under its key (by = 0) and under its date (by = 1).
     filed = (
-        table.select(key, date_column)
-        .distinct()
-        .select(F.struct("*").alias("pair"), F.posexplode(F.array("*")).alias("by", "value"))
+        rows.select("pair.*", "id")
+        .groupBy(key, date_column)
+        .agg(F.count("*").alias("n_rows"), F.max("id").alias("last_id"))
+        .withColumn("pair", F.struct(key, date_column))
+        .select("*", F.posexplode(F.array(key, date_column)).alias("by", "value"))
     )
-    date = F.col("pair")[date_column]
-    matches = stage(
+    return (
         requests.selectExpr("*", "int(keys IS NULL) AS by", "explode(nvl(keys, dates)) AS value")
         .join(filed, ["by", "value"])
         .where(F.isnull("dates") | F.array_contains("dates", date))
         .where(F.isnull("first") | (date >= F.col("first")))
         .where(F.isnull("last") | (date <= F.col("last")))
-        .select("chunk_id", "skip", "take", "pair"),
-        "matches",
+        .select("chunk_id", "skip", "take", "pair", "n_rows", "last_id")
+    )
+
+
+def _first_rows(matches: DataFrame, rows: DataFrame) -> DataFrame:
+    """The first `reach` rows of each chunk's pairs, with their `id` and their `rank` from 0.
+
+    A repeated pair's rows are grouped in tiers of 1, 2, 4 and so on, and a chunk joins only the
+    tiers within its reach.
+    """
+    single = matches.where("n_rows = 1").withColumn("id", F.col("last_id"))
+    repeated = matches.where("n_rows > 1")
+    placed = number_rows(rows.join(repeated, "pair", "semi"), ["pair"], ["id"], "place")
+    tiers = F.expr("explode(sequence(1, length(bin(least(n_rows, reach)))))")
+    reached = (
+        repeated.withColumn("tier", tiers)
+        .join(placed.withColumn("tier", F.expr("length(bin(place + 1))")), ["pair", "tier"])
+        .where("place < reach")
     )
-    slices = F.expr("skip > 0 OR take IS NOT NULL")
-    candidates = matches.where(slices).join(rows, "pair")
-    ranked = number_rows(candidates, ["chunk_id"], [order_by], "rank", id_block(order_by))
-    sliced = ranked.where("rank >= skip AND (take IS NULL OR rank < skip + take)")
-    columns = ["chunk_id", "pair.*"]
-    return matches.where(~slices).select(columns).union(sliced.select(columns)).dropna()
+    candidates = single.union(reached.select(single.columns))
+    ranked = number_rows(candidates, ["chunk_id"], ["id"], "rank", id_block("id"))
+    return ranked.where("rank < reach").select("chunk_id", "skip", "pair", "id", "rank")
