@@ -23,6 +23,9 @@ BAR_KEY = ["ts_code", "trade_date"]
 BAR_NUMBERS = ["open", "high", "low", "close", "vol"]
 BAR_FIELDS = BAR_KEY + BAR_NUMBERS
 
+# The formats in which a download can be written.
+FILE_FORMATS = ("csv", "parquet")
+
 # Limits hold per account and endpoint.
 PAIR = ["account_id", "api_name"]
 

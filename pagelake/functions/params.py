@@ -46,6 +46,11 @@ def row_count_param(params: Column, key: str) -> Column:
     return F.when(value.rlike(rf"\A{ROW_COUNT_PATTERN}\z"), value.try_cast("long"))
 
 
+def start_offset(params: Column) -> Column:
+    """The number of rows that a request skips."""
+    return F.coalesce(row_count_param(params, "offset"), F.lit(0))
+
+
 def members(comma_list: Column) -> Column:
     """The members of a comma-separated list, untrimmed and with repeats."""
     return F.split(comma_list, ",")
@@ -64,6 +69,11 @@ def fingerprint(params: Column, *texts: Column | str) -> Column:
     return F.sha2(F.to_json(identity, {"ignoreNullFields": "false"}), 256)
 
 
+def request_fingerprint() -> Column:
+    """The identity of what a chunk asks for: its `api_name`, `fields` and `params`."""
+    return fingerprint(F.col("params"), "api_name", "fields")
+
+
 def default_name(chunk_index: Column, params: Column, file_format: Column) -> Column:
     """A readable, file-safe output name such as `end_date=20200131__ts_code=000001.XA.csv`."""
     pairs = F.transform(

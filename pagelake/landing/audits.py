@@ -6,21 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelake.catalog import BAR_KEY, BAR_KEY_SCHEMA
-from pagelake.functions.params import row_count_param
+from pagelake.functions.params import row_count_param, start_offset
 from pagelake.landing.items import to_rows
-from pagelake.landing.pages import PAGE, good_pages
+from pagelake.landing.pages import PAGE, SERIAL_STOP_REASON, good_pages
 from pagelake.operators.groups import fold_earlier, id_block, sum_earlier
 from pagelake.storage.paths import stage
 
-# Why serial paging stops at a page; null where it goes on.
-_STOP_REASON = """
-    CASE WHEN code IS DISTINCT FROM 0 THEN 'failed'
-         WHEN n_rows = 0 THEN 'empty_page'
-         WHEN NOT has_more THEN 'no_more'
-         WHEN has_more IS NULL AND (page_limit IS NULL OR page_limit > n_rows) THEN 'short_page'
-    END
-"""
-
 # From each link at which a chain may enter a block, follow the block's links as far as they lead.
 _WALK_FROM_ENTRIES = """
     transform(
@@ -79,7 +70,7 @@ def follow_chains(facts: DataFrame) -> DataFrame:
         "chunk_id",
         "page_offset AS start",
         "page_offset + nvl(n_rows, 0) AS next",
-        f"{_STOP_REASON} AS stop_reason",
+        f"{SERIAL_STOP_REASON} AS stop_reason",
         "IF(code = 0, 1L, 0L) AS n_pages",
         "nvl(n_rows, 0L) AS n_rows",
     )
@@ -125,7 +116,7 @@ def cut_short(chunks: DataFrame, facts: DataFrame) -> DataFrame:
         F.max(F.struct("page_offset", "page_limit", "n_rows", "has_more")).alias("page"),
         F.count("*").alias("n_pages"),
     )
-    start = F.coalesce(row_count_param(F.col("params"), "offset"), F.lit(0))
+    start = start_offset(F.col("params"))
     reason = """
         CASE WHEN NOT auto_paging OR limit_per_request = 0 OR page.page_limit IS NULL THEN 'unpaged'
              WHEN n_pages >= max_pages THEN 'max_pages'

@@ -21,13 +21,18 @@ from pagelake.storage.paths import stage
 PAGE = ["chunk_id", "page_offset"]
 ARRIVAL = ["received_at", "response_id"]
 
+# Why serial paging stops at a page; null where it goes on.
+SERIAL_STOP_REASON = """
+    CASE WHEN code IS DISTINCT FROM 0 THEN 'failed'
+         WHEN n_rows = 0 THEN 'empty_page'
+         WHEN NOT has_more THEN 'no_more'
+         WHEN has_more IS NULL AND (page_limit IS NULL OR page_limit > n_rows) THEN 'short_page'
+    END
+"""
 # When a page with code 0 ends its chunk's data. Concurrent paging asks for fixed ranges, so only
 # serial paging can take an empty or short page for the end. Two empty pages in a row end both.
 CONCURRENT_END = "NOT has_more"
-SERIAL_END = """
-    n_rows = 0 OR NOT has_more
-    OR has_more IS NULL AND (page_limit IS NULL OR page_limit > n_rows)
-"""
+SERIAL_END = f"{SERIAL_STOP_REASON} IS NOT NULL"
 
 
 def good_pages(responses: DataFrame) -> DataFrame:
@@ -91,6 +96,7 @@ def _join_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     group = Window.partitionBy(*keys)
     in_order = group.orderBy("first_offset")
+    # A span is `cut` to its first page if that is the second empty one in a row.
     seams = {
         "cut": F.col("starts_empty") & F.lag("ends_empty", 1, False).over(in_order),
         "askew": F.lag("next_offset").over(in_order) != F.col("first_offset"),
@@ -144,9 +150,8 @@ def place_pages(responses: DataFrame, facts: DataFrame, chunks: DataFrame) -> Da
     """
     filled = facts.where("n_rows > 0").select(*PAGE, "n_rows")
     kept = filled.join(chunks, "chunk_id").where(before_end())
-    placed = sum_earlier(
-        kept, ["chunk_id"], ["page_offset"], "first_position", F.col("n_rows"), id_block(PAGE[1])
-    )
+    size, block = F.col("n_rows"), id_block("page_offset")
+    placed = sum_earlier(kept, ["chunk_id"], ["page_offset"], "first_position", size, block)
     return with_bodies(placed, responses)
 
 

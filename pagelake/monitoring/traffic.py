@@ -90,6 +90,7 @@ def fit_latency(log: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame
 
 def throughput(runs: DataFrame, chunks: DataFrame, responses: DataFrame) -> DataFrame:
     """Each run's responses, failures and rows, and its rows per second up to its last reply."""
+    last_reply = F.max("received_at").alias("received_at")
     per_page = (
         response_facts(responses)
         .select(*PAGE, *ARRIVAL, "n_rows")
@@ -99,11 +100,11 @@ def throughput(runs: DataFrame, chunks: DataFrame, responses: DataFrame) -> Data
             F.count("*").alias("n_responses"),
             F.expr("count_if(n_rows IS NULL) AS n_failed"),
             F.coalesce(F.max_by("n_rows", F.struct(*ARRIVAL)), F.lit(0)).alias("n_rows"),
-            F.max("received_at").alias("received_at"),
+            last_reply,
         )
     )
     counts = ["n_responses", "n_failed", "n_rows"]
-    totals = [*[F.sum(name).alias(name) for name in counts], F.max(ARRIVAL[0]).alias(ARRIVAL[0])]
+    totals = [*[F.sum(name).alias(name) for name in counts], last_reply]
     per_chunk = per_page.groupBy("chunk_id").agg(*totals)
     per_run = per_chunk.join(chunks, "chunk_id").groupBy("run_id").agg(*totals)
     elapsed = (F.unix_micros("received_at") - F.unix_micros("started_at")) / MICROS_PER_SECOND

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelake.functions.params import given, members, row_count_param
+from pagelake.functions.params import given, members, row_count_param, start_offset
 from pagelake.operators.filters import count_by_key, text_columns
 from pagelake.operators.groups import id_block, join_summary, number_rows, sum_earlier
 from pagelake.protocol import DATE_FIELD
@@ -94,17 +94,7 @@ def match_date_ranges(
         .groupBy("start_date", "end_date")
         .agg(F.count("*").alias("n_chunks"))
     )
-    # On equal text a start sorts before the rows and an end after them; an open end sorts last.
-    bounds = ranges.selectExpr(
-        "*", "stack(2, false, start_date, -1, end_date = '', end_date, 1) AS (open_end, date, side)"
-    )
-    dates = count_by_key(table, date_column).selectExpr(
-        "false AS open_end", f"`{date_column}` AS date", "0 AS side", "count"
-    )
-    marks = dates.unionByName(bounds, allowMissingColumns=True)
-    ladder = sum_earlier(marks, [], ["open_end", "date", "side"], "passed", F.col("count"))
-    ladder = stage(ladder, "date-ladder")
-
+    ladder = stage(_ladder(ranges, count_by_key(table, date_column).toDF("date", "count")), "dates")
     spans = (
         ladder.where("side != 0")
         .groupBy("start_date", "end_date", "n_chunks")
@@ -125,6 +115,19 @@ def match_date_ranges(
     )
 
 
+def _ladder(ranges: DataFrame, dates: DataFrame) -> DataFrame:
+    """Starts (`side` -1), dates (0) and ends (1) in one order, with the rows `passed` before each.
+
+    On equal text a start comes before the date and an end after it. An open end comes last.
+    """
+    bounds = ranges.selectExpr(
+        "*", "stack(2, false, start_date, -1, end_date = '', end_date, 1) AS (open_end, date, side)"
+    )
+    rungs = dates.selectExpr("*", "false AS open_end", "0 AS side")
+    marks = rungs.unionByName(bounds, allowMissingColumns=True)
+    return sum_earlier(marks, [], ["open_end", "date", "side"], "passed", F.col("count"))
+
+
 def match_key_lists(
     chunks: DataFrame, table: DataFrame, key: str, order_by: str, date_column: str = DATE_FIELD
 ) -> DataFrame:
@@ -154,7 +157,7 @@ def _matching_pairs(chunks: DataFrame, rows: DataFrame, key: str, date_column: s
         F.array_distinct(members(given(params, date_column))).alias("dates"),
         given(params, "start_date").alias("first"),
         given(params, "end_date").alias("last"),
-        F.coalesce(row_count_param(params, "offset"), F.lit(0)).alias("skip"),
+        start_offset(params).alias("skip"),
         row_count_param(params, "limit").alias("take"),
     )
     # Each pair is filed under its key (by = 0) and under its date (by = 1).

@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagelake.catalog import FILE_FORMATS
 from pagelake.functions.dates import real_date
-from pagelake.functions.params import default_name, fingerprint, given, row_count_param
+from pagelake.functions.params import default_name, given, request_fingerprint, row_count_param
 from pagelake.operators.groups import join_summary
 from pagelake.plans.chunks import with_runs
-from pagelake.sinks.files import FILE_FORMATS
 from pagelake.storage.tables import save_split
 
 # Options of a pull. As a parameter such a name would go to the service and set nothing.
@@ -28,11 +28,6 @@ OPTION_NAMES = [
 ]
 
 
-def request_fingerprint() -> Column:
-    """The identity of what a chunk asks for: its endpoint, field list and parameters."""
-    return fingerprint(F.col("params"), "api_name", "fields")
-
-
 def find_problems(chunks: DataFrame, runs: DataFrame) -> DataFrame:
     """Join chunks to their runs and add `problems`, a list that is empty for a sound chunk."""
     params = F.col("params")

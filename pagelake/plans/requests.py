@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelake.functions.params import overlay, params_of, row_count_param
+from pagelake.functions.params import overlay, params_of, row_count_param, start_offset
 from pagelake.functions.replies import backoff_seconds, reply_class
 from pagelake.landing.pages import ARRIVAL, PAGE, before_end, response_facts, summarise_chunks
 from pagelake.operators.groups import expand, join_summary
@@ -24,7 +24,7 @@ def budget_pages(chunks: DataFrame, assumed_pages: int = ASSUMED_PAGES) -> DataF
             "chunk_id",
             "max_pages",
             F.coalesce("limit_per_request", F.lit(DEFAULT_PAGE_SIZE)).alias("size"),
-            F.coalesce(row_count_param(F.col("params"), "offset"), F.lit(0)).alias("start"),
+            start_offset(F.col("params")).alias("start"),
             row_count_param(F.col("params"), "limit").alias("row_limit"),
         )
         .where("size > 0")
@@ -51,7 +51,8 @@ def pages_to_replay(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) -
     facts = stage(counted.select(*PAGE, "last.*", "n_responses"), "pages")
 
     kind = reply_class(F.col("code"), policy.retryable_codes)
-    fatal = facts.where(kind == "fatal").groupBy("chunk_id").agg(F.min(PAGE[1]).alias("fatal_at"))
+    fatal_at = F.min("page_offset").alias("fatal_at")
+    fatal = facts.where(kind == "fatal").groupBy("chunk_id").agg(fatal_at)
     hopeful = (
         summarise_chunks(facts)
         .join(fatal, "chunk_id", "left")

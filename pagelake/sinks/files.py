@@ -30,11 +30,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pagelake.catalog import Schema, as_struct
+from pagelake.catalog import FILE_FORMATS, Schema, as_struct
 from pagelake.session import one_task_per_core
 from pagelake.storage.paths import escape_glob, qualify, task_filesystem
 
-FILE_FORMATS = ("csv", "parquet")
 PART_GLOB = "part-" + "[0-9]" * 7
 
 # The dialect written here: quotes are doubled, nothing is trimmed, and cells may span lines.
@@ -160,6 +159,7 @@ class _Writer:
     bom: bool
 
     def reset(self, output: str, stays_empty: bool) -> None:
+        """Empty the output's existing parts, or give it one empty part if it stays empty."""
         filesystem, root = task_filesystem(self.root)
         listing = filesystem.get_file_info(FileSelector(f"{root}/{output}", allow_not_found=True))
         names = (re.fullmatch(rf"part-(\d{{7}})\.{self.file_format}", f.base_name) for f in listing)
@@ -170,6 +170,7 @@ class _Writer:
             self.write(output, part, [])
 
     def write(self, output: str, part: int, batches: Iterable[pa.RecordBatch]) -> None:
+        """Write a part under a hidden name first, so that no reader sees half of it."""
         filesystem, root = task_filesystem(self.root)
         path = "/".join(filter(None, (root, output, f"{_PART_NAME % part}.{self.file_format}")))
         draft = f"{dirname(path)}/.{uuid.uuid4().hex}.draft"

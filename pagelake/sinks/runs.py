@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagelake.functions.params import fingerprint
+from pagelake.functions.params import fingerprint, request_fingerprint
 from pagelake.landing.decode import decode_sound
 from pagelake.landing.items import row_position, to_rows
 from pagelake.landing.pages import page_facts, place_pages, summarise_chunks
 from pagelake.operators.groups import join_summary, sum_earlier
-from pagelake.plans.checks import request_fingerprint, with_progress
+from pagelake.plans.checks import with_progress
 from pagelake.sinks.download import NamingRule, OutputFolder
 from pagelake.sinks.store import ChunkStore
 from pagelake.storage.paths import stage

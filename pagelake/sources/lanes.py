@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagelake.functions.params import row_count_param
+from pagelake.functions.params import row_count_param, start_offset
 from pagelake.sources.options import ScanOptions
 from pagelake.sources.pacing import share_quotas
 
@@ -39,7 +39,7 @@ def first_lanes(chunks: DataFrame, options: ScanOptions) -> DataFrame:
         "_paging": setting("paging", "string"),
         "_size": F.greatest(setting("page_size"), F.lit(0)),
         "_max_pages": setting("max_pages"),
-        "_start": F.coalesce(row_count_param(F.col("params"), "offset"), F.lit(0)),
+        "_start": start_offset(F.col("params")),
         "_limit": row_count_param(F.col("params"), "limit"),
     }
     lane = F.expr(_FIRST_LANE.format(split_after=options.split_after))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagelake.catalog import Schema, as_struct
-from pagelake.operators.groups import latest_by
 from pagelake.storage.paths import escape_glob, glob, move, touch, write_new
 
 # Once this many merges lie on top of a keyed table's last full copy, a new one is made.
@@ -106,7 +105,8 @@ class KeyedTable(Table):
         changes = self._read_folders(merges, schema)
         untouched = stored.join(changes, self.keys, "left_anti").select(self.schema.names)
         if len(merges) > 1:
-            changes = latest_by(changes, self.keys, ["_merge"])
+            last_change = F.max_by(F.struct("*"), "_merge").alias("last")
+            changes = changes.groupBy(self.keys).agg(last_change).select("last.*")
         return untouched.union(changes.where("NOT _deleted").select(self.schema.names))
 
     def append(self, rows: DataFrame) -> DataFrame:
