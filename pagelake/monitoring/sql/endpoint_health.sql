@@ -6,6 +6,7 @@ SELECT api_name, CAST(make_timestamp(micros) AS DATE) AS call_date, count(*) AS
        CAST(coalesce(sum(n_rows) FILTER (code = 0), 0) AS BIGINT) AS n_rows,
        max(minute_calls) AS peak_minute_calls
 FROM (SELECT *,
-             count(*) OVER (PARTITION BY account_id, api_name, micros // 60000000) AS minute_calls
+             count(*) OVER (PARTITION BY account_id, api_name, floor(micros / 60e6))
+                 AS minute_calls
       FROM calls)
 GROUP BY ALL

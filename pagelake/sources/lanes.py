@@ -12,6 +12,7 @@ from pagelake.sources.pacing import share_quotas
 # Each new lane may cost a request past the end of the data, so a chunk reaches very many workers
 # only by splitting again and again, as it proves long enough for them.
 MAX_FAN_OUT = 16
+_MAX_PAGE_SIZE = 999_999_999
 
 _FIRST_LANE = """
     struct(
@@ -28,7 +29,7 @@ _FIRST_LANE = """
 
 
 def first_lanes(chunks: DataFrame, options: ScanOptions) -> DataFrame:
-    """Give each chunk one `_lane`, set by the chunk's own columns or else by the options."""
+    """Give each chunk its first `_lane` or lanes, set by its own columns or else by the options."""
 
     def setting(name: str, data_type: str = "long") -> Column:
         shared = F.lit(getattr(options, name, None))
@@ -37,18 +38,20 @@ def first_lanes(chunks: DataFrame, options: ScanOptions) -> DataFrame:
     settings = {
         "_account": setting("account_id"),
         "_paging": setting("paging", "string"),
-        "_size": F.greatest(setting("page_size"), F.lit(0)),
+        "_size": F.least(F.greatest(setting("page_size"), F.lit(0)), F.lit(_MAX_PAGE_SIZE)),
         "_max_pages": setting("max_pages"),
         "_start": start_offset(F.col("params")),
         "_limit": row_count_param(F.col("params"), "limit"),
     }
     lane = F.expr(_FIRST_LANE.format(split_after=options.split_after))
     lanes = chunks.withColumns(settings).withColumn("_lane", lane).drop(*settings)
+    if options.paging == "parallel" or "paging" in chunks.columns:
+        lanes = _split_outgrown(lanes, options)
     is_paced = options.quota > 0 or "quota" in chunks.columns
     return lanes.withColumn("_quota", setting("quota")) if is_paced else lanes
 
 
-def split_outgrown(lanes: DataFrame, options: ScanOptions) -> DataFrame:
+def _split_outgrown(lanes: DataFrame, options: ScanOptions) -> DataFrame:
     """Deal the remaining pages of each lane that has reached its `split_at` to several lanes."""
     workers, lane = options.workers, F.col("_lane")
     outgrown = "_lane.offset >= _lane.split_at"
@@ -69,9 +72,10 @@ def split_outgrown(lanes: DataFrame, options: ScanOptions) -> DataFrame:
     )
 
 
-def resume(deferred: DataFrame) -> DataFrame:
-    """Move each lane that was handed back to the `page_offset` at which it must go on."""
-    return deferred.withColumn("_lane", F.col("_lane").withField("offset", F.col("page_offset")))
+def next_lanes(deferred: DataFrame, options: ScanOptions) -> DataFrame:
+    """Go on with each lane that was handed back from its `page_offset`, split if it is due."""
+    moved_on = F.col("_lane").withField("offset", F.col("page_offset"))
+    return _split_outgrown(deferred.withColumn("_lane", moved_on), options)
 
 
 def distribute(lanes: DataFrame, workers: int) -> DataFrame:

@@ -28,7 +28,7 @@ from pagelake.landing.items import row_position, to_rows
 from pagelake.operators.groups import earliest_by
 from pagelake.protocol import Service, ServiceError
 from pagelake.sources.fetch import CALL_SCHEMA, Fetcher
-from pagelake.sources.lanes import distribute, first_lanes, resume, split_outgrown
+from pagelake.sources.lanes import distribute, first_lanes, next_lanes
 from pagelake.sources.options import ScanOptions
 from pagelake.storage.paths import escape_glob, scratch_path, stage, write_new
 
@@ -191,7 +191,8 @@ class _Pull:
                 so_far = self._settle()
                 if not so_far.failures.isEmpty():
                     return so_far
-            self._fetch_leg(resume(self._deferred).drop("response_id", *CALL_SCHEMA.names))
+            lanes = next_lanes(self._deferred, self._options)
+            self._fetch_leg(lanes.drop("response_id", *CALL_SCHEMA.names))
         return self._settle()
 
     def _fetch_leg(self, lanes: DataFrame) -> None:
@@ -204,7 +205,7 @@ class _Pull:
 
         observation = Observation()
         calls = (
-            distribute(split_outgrown(lanes, options), options.workers)
+            distribute(lanes, options.workers)
             .mapInArrow(fetch, StructType([*lanes.schema, *from_arrow_schema(CALL_SCHEMA)]))
             .withColumn("response_id", F.monotonically_increasing_id() + self._next_id)
             .observe(observation, *map(F.expr, _LEG_TALLIES))
