@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,11 +37,16 @@ def get_session(
 
 
 @contextmanager
-def one_task_per_core(spark: SparkSession, setting: str) -> Iterator[None]:
-    """Set a task-count option to the number of cores, for the length of a `with` block."""
+def with_setting(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
+    """Change an option of the session for the length of a `with` block."""
     usual = spark.conf.get(setting)
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
         spark.conf.set(setting, usual)
+
+
+def one_task_per_core(spark: SparkSession, setting: str) -> AbstractContextManager[None]:
+    """Set a task-count option to the number of cores, for the length of a `with` block."""
+    return with_setting(spark, setting, spark.sparkContext.defaultParallelism)

@@ -10,21 +10,48 @@ from contextlib import suppress
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
+from pagelake.session import with_setting
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new, unused path for this application inside the cluster's checkpoint folder."""
+    """A new, unused path for this application inside the cluster's checkpoint folder.
+
+    Only a session that runs in a single process may do without that folder.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="pagelake-"))
-        root = context.getCheckpointDir()
+        root = tempfile.gettempdir()
     return qualify(spark, f"{root}/pagelake-{context.applicationId}/{label}-{uuid.uuid4().hex}")
 
 
+class Scratch:
+    """A new folder for the intermediate tables of one step, removed when its `with` block ends."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._folder = spark, scratch_path(spark, label)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        filesystem, folder = _hadoop_path(self._spark, self._folder)
+        filesystem.delete(folder, True)
+
+    def path(self, label: str) -> str:
+        """A new, unused path inside the folder."""
+        return f"{self._folder}/{label}-{uuid.uuid4().hex}"
+
+    def stage(self, df: DataFrame, label: str = "stage") -> DataFrame:
+        """Like `stage`, for a table that is needed only inside the block."""
+        return _write_scratch(df, self.path(label))
+
+
 class TemporaryFolder:
     """A new scratch path, removed when this object is no longer in use. Its copies don't own it."""
 
@@ -41,12 +68,20 @@ class TemporaryFolder:
 
 def stage(df: DataFrame, label: str = "stage") -> DataFrame:
     """Compute `df` once into a scratch table that outlives any executor, and read it back."""
-    return write_new(df, scratch_path(df.sparkSession, label))
+    return _write_scratch(df, scratch_path(df.sparkSession, label))
+
+
+def _write_scratch(df: DataFrame, path: str) -> DataFrame:
+    return write_new(df, path, compression="zstd")
 
 
 def write_new(df: DataFrame, path: str, **options) -> DataFrame:
-    """Write `df` as Parquet to a path that must not exist yet, and read it back."""
-    df.write.mode("errorifexists").options(**options).parquet(path)
+    """Write `df` as Parquet to a path that must not exist yet, and read it back.
+
+    Nothing will read the shuffles behind it again, so their disk space is given back at once.
+    """
+    with with_setting(df.sparkSession, _FREE_SHUFFLES, "true"):
+        df.write.mode("errorifexists").options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
 
 
@@ -62,6 +97,12 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    filesystem, location = _hadoop_path(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def escape_glob(path: str) -> str:
     """Protect the characters of a literal path that Spark's readers would take for a pattern."""
     return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)
