@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagelake.llm.frames import join_null_safe, map_slices, whole_text
+from pagelake.llm.frames import join_null_safe, map_slices, per_partition, whole_text
+from pagelake.operators.groups import join_summary
 from pagelake.storage.paths import Scratch, stage
 
 MAX_RATIO = 0.05
@@ -61,14 +62,12 @@ def boilerplate_lines(
     It comes with `n_pages` that hold it and `host_pages` in all. It must also be on `min_pages`
     pages at least, or a site of one page would lose everything.
     """
-    lines = _with_lines(pages).where("host IS NOT NULL")
-    # Every page also holds the empty line, so one aggregation gives both kinds of count.
-    held = F.explode(F.array_union("trimmed", F.array(F.lit("")))).alias("line")
-    counted = lines.select("host", held).groupBy("host", "line").agg(F.count("*").alias("n_pages"))
-    counts = stage(counted.where(F.col("n_pages") >= min_pages), "line-counts")
-    totals = counts.where("line = ''").select("host", F.col("n_pages").alias("host_pages"))
-    frequent = F.col("n_pages") / F.col("host_pages") > max_ratio
-    return counts.where("line != ''").join(totals, "host").where(frequent)
+    lines = _with_lines(pages)
+    spelled = lines.select("host", F.inline(F.arrays_zip("digests", "trimmed")))
+    found = spelled.toDF("host", "digest", "line").join(
+        _frequent(lines, max_ratio, min_pages), ["host", "digest"]
+    )
+    return found.drop("digest").distinct()
 
 
 def remove_boilerplate(
@@ -76,21 +75,22 @@ def remove_boilerplate(
 ) -> DataFrame:
     """`page_id`, `host`, `n_lines`, `n_removed` and the remaining `text` of every page.
 
-    `pages` has `page_id`, `url` and `text`, and is read three times. Lines end at line feeds and
+    `pages` has `page_id`, `url` and `text`, and is read twice. Lines end at line feeds and
     are compared without the white space around them. A line counts once per page, a ratio of
     exactly `max_ratio` stays, and so do blank lines. Pages without a host stay whole. A null or
     empty text has no lines but counts as a page, and so does each of several equal rows.
     """
     lines = _with_lines(pages)
     with Scratch(pages.sparkSession, "boilerplate") as scratch:
-        frequent = scratch.stage(boilerplate_lines(pages, max_ratio, min_pages))
-        numbered = lines.select(*_PAGE, F.posexplode("trimmed").alias("place", "line"))
-        hits = numbered.join(frequent, ["host", "line"], "left_semi")
+        digested = scratch.stage(lines.select(*_PAGE, "digests"))
+        frequent = scratch.stage(_frequent(digested, max_ratio, min_pages))
+        numbered = digested.select(*_PAGE, F.posexplode("digests").alias("place", "digest"))
+        hits = numbered.join(per_partition(frequent), ["host", "digest"], "left_semi")
         drops = stage(hits.groupBy(*_PAGE).agg(F.collect_set("place").alias("dropped")), "drops")
 
     dropped = F.coalesce("dropped", F.array().cast("array<int>"))
     kept = F.array_except(F.transform("lines", lambda _, place: place), dropped)
-    return join_null_safe(lines.drop("trimmed"), drops, _PAGE, "left").select(
+    return join_null_safe(lines.drop("trimmed"), per_partition(drops), _PAGE, "left").select(
         "page_id",
         "host",
         F.size("lines").cast("long").alias("n_lines"),
@@ -99,10 +99,23 @@ def remove_boilerplate(
     )
 
 
+def _frequent(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+    """`host`, `digest`, `n_pages` and `host_pages` of the boilerplate lines."""
+    totals = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
+    held = pages.select("host", F.explode(F.array_distinct("digests")).alias("digest")).dropna()
+    counts = held.groupBy("host", "digest").agg(F.count("*").alias("n_pages"))
+    shared = join_summary(counts.where(F.col("n_pages") >= min_pages), totals, ["host"])
+    return shared.where(F.col("n_pages") / F.col("host_pages") > max_ratio)
+
+
 def _with_lines(pages: DataFrame) -> DataFrame:
+    """Each page's `lines`, also `trimmed`, and as `digests` that are shuffled in their place."""
     texts = pages.select("page_id", host_of("url").alias("host"), whole_text())
     lines = F.when(F.col("text") != "", F.split("text", "\n")).otherwise(F.array())
-    split = texts.select("page_id", "host", F.hash("text").alias("text_hash"), lines.alias("lines"))
-    return split.withColumn(
-        "trimmed", F.transform("lines", lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
+    trimmed = F.transform("lines", lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
+    digests = F.transform("trimmed", lambda line: F.when(line != "", F.xxhash64(line)))
+    return (
+        texts.select("page_id", "host", F.hash("text").alias("text_hash"), lines.alias("lines"))
+        .withColumn("trimmed", trimmed)
+        .withColumn("digests", digests)
     )

@@ -104,6 +104,14 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def per_partition(findings: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join with texts to be hashed partition by partition.
+
+    It grows with the corpus, so it must not be broadcast, and a merge join would sort the texts.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number in [0, 1) that looks random but depends only on the given values."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagelake.llm.frames import join_null_safe, map_slices, whole_text
+from pagelake.llm.frames import join_null_safe, map_slices, per_partition, whole_text
 from pagelake.llm.words import Words
 from pagelake.operators.groups import number_rows
 from pagelake.storage.paths import Scratch, stage
@@ -131,7 +131,8 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
         F.hash(whole_text()).alias("text_hash"),
         F.struct("*").alias("row"),
     )
-    taken = join_null_safe(rows, plan.where("copies > 0").select(*_UNIT, "copies"), _UNIT)
+    wanted = plan.where("copies > 0").select(*_UNIT, "copies")
+    taken = join_null_safe(rows, per_partition(wanted), _UNIT)
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
