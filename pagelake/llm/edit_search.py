@@ -125,7 +125,7 @@ class PassageIndex:
             )
 
     def search(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """Each text and passage in it, the fewest edits, and the word before which that copy ends."""
+        """Each text and passage in it, the fewest edits, and the word before which it ends."""
         owners, regions = words.owners, defaultdict(list)
         for pairs in self._candidates(words.hashes()):
             for passage, start in pairs.tolist():
@@ -163,7 +163,11 @@ class PassageIndex:
 
 
 def calibrate(
-    passages: list[np.ndarray], edits: np.ndarray, width: int, recall: float, rng: np.random.Generator
+    passages: list[np.ndarray],
+    edits: np.ndarray,
+    width: int,
+    recall: float,
+    rng: np.random.Generator,
 ) -> Walks:
     """Draw walks until `recall` of some edited copies share a key with their originals."""
     picks = rng.integers(len(passages), size=_TRIALS)

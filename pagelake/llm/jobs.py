@@ -124,6 +124,6 @@ def mix_plan(docs: DataFrame) -> DataFrame:
 def shard_documents(
     docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write shards of `docs` to `output_dir`, by default a new folder in the shared scratch space."""
+    """Write shards of `docs` to `output_dir`, by default a new folder in scratch space."""
     vocabulary = Vocabulary.load(tokenizer_file(TRAINING_VOCABULARY, tokenizer_dir))
     return write_shards(docs, vocabulary, output_dir or scratch_path(docs.sparkSession, "shards"))

@@ -67,7 +67,8 @@ def train_language_model(
     if not len(languages):
         return LanguageModel((), None)
     data, offsets = flat_bytes(pc.ascii_lower(sample["excerpt"].combine_chunks()))
-    symbols, firsts, rng = np.frombuffer(data, np.uint8), running_total(counts), np.random.default_rng(seed)
+    symbols, firsts = np.frombuffer(data, np.uint8), running_total(counts)
+    rng = np.random.default_rng(seed)
 
     def batches() -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
         for step in range(steps):
@@ -132,7 +133,8 @@ def _sample(docs: DataFrame, docs_per_language: int, seed: int) -> pa.Table:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
 
     # Thinning first leaves a few times the sample to be ranked, however large a language is.
-    drawn = labelled.withColumn("draw", uniform(F.lit(seed), "text")).join(F.broadcast(sizes), "lang")
+    sized = labelled.join(F.broadcast(sizes), "lang")
+    drawn = sized.withColumn("draw", uniform(F.lit(seed), "text"))
     thinned = drawn.where(F.col("draw") * F.col("count") < 4 * docs_per_language)
     slack = F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0))
     start = (uniform(F.lit(seed), "draw") * (slack + 1)).cast("int") + 1

@@ -67,9 +67,9 @@ class Network:
 
     def _states(self, side: int, sequences: np.ndarray, tape: list | None = None) -> np.ndarray:
         """One direction's state at every position. `tape` collects what the way back needs."""
-        embedding, recurrence, order = self.embedding[side], self.recurrence[side], _DIRECTIONS[side]
+        embedding, recurrence = self.embedding[side], self.recurrence[side]
         states = np.empty((*sequences.shape, recurrence.shape[-1]), recurrence.dtype)
-        state = np.zeros_like(states[0])
+        state, order = np.zeros_like(states[0]), _DIRECTIONS[side]
         for symbols, following in zip(sequences[order], states[order]):
             signals, recalled = embedding.take(symbols, axis=1), state @ recurrence
             gates, candidate = signals[:_CANDIDATE], signals[_CANDIDATE]

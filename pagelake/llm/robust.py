@@ -84,15 +84,16 @@ def _first_models(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     """Round models at quantiles of the coordinates, which are read off histograms."""
     width = F.lit(list(floors))[F.col("dim")] / 2
     values = points.select("cohort", F.posexplode("x").alias("dim", "value"))
-    counts = values.groupBy("cohort", "dim", (F.round(F.col("value") / width) * width).alias("value"))
+    rounded = (F.rint(F.col("value") / width) * width).alias("value")
+    counts = values.groupBy("cohort", "dim", rounded).count()
     coordinate = Window.partitionBy("cohort", "dim")
     share = F.sum("count").over(coordinate.orderBy("value")) / F.sum("count").over(coordinate)
-    histograms = counts.count().repartition("cohort").withColumn("share", share)
-    reached = histograms.withColumn("start", F.explode(F.lit(list(_STARTS)))).where("share >= start")
+    histograms = counts.repartition("cohort").withColumn("share", share)
+    starts = histograms.withColumn("start", F.explode(F.lit(list(_STARTS))))
     dims = range(len(floors))
     centre = F.array(*[F.min(F.when(F.col("dim") == dim, F.col("value"))) for dim in dims])
     precision = F.array(*[F.lit([(i == j) / floors[i] ** 2 for j in dims]) for i in dims])
-    models = reached.groupBy("cohort", "start").agg(centre.alias("centre"))
+    models = starts.where("share >= start").groupBy("cohort", "start").agg(centre.alias("centre"))
     return models.withColumns({"precision": precision, "log_det": F.lit(math.inf)})
 
 

@@ -90,7 +90,8 @@ class ShingleSets:
             if not len(rows):
                 break
             hashes = mix(shingles ^ key)
-            bins = ((hashes >> 32) * n_bins >> 32).view(np.int64) if turn < n_bins else turn - n_bins
+            by_hash = turn < n_bins
+            bins = ((hashes >> 32) * n_bins >> 32).view(np.int64) if by_hash else turn - n_bins
             values = hashes & ((1 << _VALUE_BITS) - 1) | (turn << _VALUE_BITS)
             np.minimum.at(sketch.reshape(-1), origins + bins, values)
             unfilled = sketch[rows].max(axis=1) == UNFILLED

@@ -139,7 +139,9 @@ def train_toxicity_model(
     return ToxicityModel(tuple(categories), vocabulary, links)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """`doc_id`, a probability `p_<category>` for each category, and `toxic`, for every row.
 
     A row is toxic if the last probability exceeds `threshold`. A null or empty text holds no
