@@ -91,10 +91,11 @@ def plan_mix(
 ) -> DataFrame:
     """Add to the rows of `measure` their source's size and target, and the `copies` to take.
 
-    A source's words then miss its target by at most half a document, and its documents miss their
-    expected number by at most two. Copies are the source's rate, rounded up or down. Empty
-    documents are sampled like any other, unless their whole source is empty; repeated rows share
-    one decision; a null source is a source. The same rows and seed give the same plan.
+    Copies are the source's rate, rounded up or down. Its words then miss the target by at most half
+    a document, nearly always a short one, and unless `settle_giants` steps in, its documents miss
+    their expected number by at most two. Empty documents are sampled like any other, unless their
+    whole source is empty; repeated rows share one decision; a null source is a source. The same
+    rows and seed give the same plan.
 
     A task sees about `block_size` documents of a source at a time. What the blocks leave
     unsettled is pooled into fewer blocks, until the source fits into one.
@@ -113,7 +114,7 @@ def plan_mix(
     with Scratch(sizes.sparkSession, "mixing") as scratch:
         settled = []
         while not settled or not pending.isEmpty():
-            flown = scratch.stage(_fly_in_blocks(pending, f"{seed}/{len(settled)}"))
+            flown = scratch.stage(_fly_in_blocks(pending, seed, len(settled)))
             settled.append(flown.where("chance IN (0, 1)"))
             pending = flown.where("chance NOT IN (0, 1)").withColumn(
                 "n_blocks", F.ceil(2 * F.col("n_blocks") / block_size)
@@ -136,24 +137,44 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
-def _fly_in_blocks(units: DataFrame, seed: str) -> DataFrame:
+def _fly_in_blocks(units: DataFrame, seed: int, level: int) -> DataFrame:
     def settle(block: pa.Table) -> pa.Table:
         block = block.append_column("words", pc.multiply(block["size"], block["n_rows"]))
         block = block.sort_by([("words", "ascending"), ("draw", "ascending")])
         rng = random.Random(block["draw"][0].as_py())
         chances, words, rows = (block[name].to_numpy() for name in ("chance", "words", "n_rows"))
+        is_last = block["n_blocks"][0].as_py() == 1
+        if is_last and level == 0:
+            chances = settle_giants(chances, words)
         chances = flight(chances, words, rows, rng)
-        if block["n_blocks"][0].as_py() == 1:
+        if is_last:
             chances = landing(chances, words, rng)
         block = block.drop_columns("chance").append_column("chance", pa.array(chances))
         return block.select(columns)
 
     columns = units.columns
-    drawn = units.withColumn("draw", F.xxhash64(F.lit(seed), *_UNIT))
+    drawn = units.withColumn("draw", F.xxhash64(F.lit(seed), F.lit(level), *_UNIT))
     blocks = drawn.withColumn("block", F.pmod("draw", "n_blocks")).groupBy("source", "block")
     return blocks.applyInArrow(settle, units.schema)
 
 
+def settle_giants(chances: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Decide the units that no sample can balance, and pass their expected words to the others.
+
+    In a small source, one document may be longer than all the words that are to be taken, or than
+    all that are to be left out. Units come sorted by words.
+    """
+    chances, wanted = chances.copy(), chances @ words
+    for last in range(len(words) - 1, 0, -1):
+        others = words[:last].sum()
+        if words[last] <= wanted <= others or not others:
+            break
+        chances[last] = words[last] - wanted < wanted - others and wanted > others
+        wanted -= chances[last] * words[last]
+        chances[:last] = min(max(wanted / others, 0), 1)
+    return chances
+
+
 def flight(
     chances: np.ndarray, words: np.ndarray, rows: np.ndarray, rng: random.Random
 ) -> np.ndarray:
