@@ -13,10 +13,10 @@ from pagelake.sinks.store import ChunkStore
 from pagelake.sources.http import NO_PROXY, HttpService, token_from_environment
 from pagelake.sources.options import ScanOptions
 from pagelake.sources.scan import Scan, scan
-from pagelake.sources.snapshot import SnapshotService, publish
+from pagelake.storage.paths import scratch_scope
 from pagelake.storage.tables import read_table
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 __all__ = [
     "NO_PROXY",
     "ChunkStore",
@@ -29,14 +29,13 @@ __all__ = [
     "ScanOptions",
     "Service",
     "ServiceError",
-    "SnapshotService",
     "download",
     "export_csv",
     "get_session",
-    "publish",
     "python_rule",
     "read_table",
     "scan",
+    "scratch_scope",
     "token_from_environment",
 ]
 

@@ -4,18 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-from pagelake.catalog import PAIR
-from pagelake.functions.dates import time_bucket
-from pagelake.operators.groups import if_balanced
-
 SENDING = ["sent_at", "call_id"]
 
 
 def distinct_calls(log: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per `call_id` with just these columns. Copies are merged before the shuffle."""
     return log.select("call_id", *columns).distinct()
-
-
-def sending_blocks(log: DataFrame) -> Column | None:
-    """The blocks for ordered work on each pair's calls: hours, unless one of them is too full."""
-    return if_balanced(log, PAIR, time_bucket("sent_at", 3600))

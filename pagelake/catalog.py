@@ -18,6 +18,27 @@ BAR_SCHEMA = (
 CLOSING_SCHEMA = "ts_code string, trade_date string, close double, vol double"
 BAR_KEY_SCHEMA = "ts_code string, trade_date string"
 MEMBER_SCHEMA = "index_code string, con_code string, trade_date string, weight double"
+FUND_VALUE_SCHEMA = (
+    "ts_code string, nav_date string, unit_nav decimal(38,20), net_asset decimal(38,2)"
+)
+FACTOR_SCHEMA = (
+    "ts_code string, trade_date string, up_days int, adj_factor double, halted boolean, "
+    "grade string, bands array<int>, reserved string, serial_no decimal(20,0), "
+    + ", ".join(f"factor_{number:02d} double" for number in range(1, 13))
+)
+NOTICE_SCHEMA = "ts_code string, ann_date string, title string, content string"
+MARKET_DAY_SCHEMA = "calendar_code string, cal_date string, is_open int"
+
+# The fields of each endpoint whose types are known.
+ENDPOINT_SCHEMAS = {
+    "stock_basic": STOCK_SCHEMA,
+    "daily": BAR_SCHEMA,
+    "index_weight": MEMBER_SCHEMA,
+    "fund_nav": FUND_VALUE_SCHEMA,
+    "stk_factor": FACTOR_SCHEMA,
+    "company_notice": NOTICE_SCHEMA,
+    "market_days": MARKET_DAY_SCHEMA,
+}
 
 BAR_KEY = ["ts_code", "trade_date"]
 BAR_NUMBERS = ["open", "high", "low", "close", "vol"]
@@ -33,6 +54,10 @@ TABLES = {
     "stock_basic": STOCK_SCHEMA,
     "daily": f"row_id bigint, {BAR_SCHEMA}",
     "index_weight": f"row_id bigint, {MEMBER_SCHEMA}",
+    "fund_nav": f"row_id bigint, {FUND_VALUE_SCHEMA}",
+    "stk_factor": f"row_id bigint, {FACTOR_SCHEMA}",
+    "company_notice": f"row_id bigint, {NOTICE_SCHEMA}",
+    "market_days": f"row_id bigint, {MARKET_DAY_SCHEMA}",
     "pull_runs": (
         "run_id bigint, account_id bigint, api_name string, fields string, "
         "base_params map<string,string>, auto_paging boolean, concurrent boolean, max_pages int, "

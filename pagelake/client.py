@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import replace
+from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pagelake.catalog import Schema
-from pagelake.functions.params import overlay, params_of
-from pagelake.landing.decode import decode_sound
+from pagelake.landing.decode import decode, decode_sound
 from pagelake.landing.items import to_rows
 from pagelake.limits.store import open_store
-from pagelake.plans.chunks import chunks_of
-from pagelake.protocol import Service
+from pagelake.plans.chunks import chunks_of, with_base_params
+from pagelake.protocol import Service, ServiceError
 from pagelake.sinks.download import NamingRule, OutputFolder, download
 from pagelake.sources.options import ScanOptions
-from pagelake.sources.probe import with_limits
+from pagelake.sources.probe import quota_probes, with_page_sizes, with_quotas
 from pagelake.sources.scan import Scan, scan
 from pagelake.storage.paths import scratch_path
 
@@ -25,12 +26,23 @@ Params = Mapping[str, object]
 # Sets of parameters, or a DataFrame with `chunk_id`, `chunk_index` and `params`.
 Chunks = Iterable[Params] | DataFrame
 
+READ_AHEAD = 5
+
+
+class PulledChunk(NamedTuple):
+    """A chunk's merged parameters, and its rows and their number; None for both if it failed."""
+
+    params: dict[str, object]
+    rows: DataFrame | None
+    n_rows: int | None
+
 
 class Client:
     """Pulls endpoints from a service, probing each endpoint's limits on first use.
 
     The methods that pull accept any field of `ScanOptions` as a keyword, for that call only.
-    Giving `page_size` or `quota` there also spares the probe for it.
+    Giving `page_size` or `quota` there also spares the probe for it. Parameters that are numbers,
+    booleans or None are sent as JSON values of that type, and all others as text.
 
     Args:
         spark: The session to run on.
@@ -72,17 +84,21 @@ class Client:
         schema: Schema | None = None,
         **options,
     ) -> DataFrame:
-        """All rows that one request selects, in source order, typed by `schema` or by inference."""
+        """All rows that one request selects, in source order, typed by `schema` or by inference.
+
+        If `max_pages` or single paging leaves rows behind, a warning says where they begin.
+        """
         pulled = self.scan(api_name, [params or {}], fields, **options)
-        pages = decode_sound(pulled.pages.orderBy("page_offset"))
-        return to_rows(pages, schema or pulled.infer_schema())
+        pulled.warn_if_truncated()
+        return _in_source_order(pulled.pages, schema or pulled.infer_schema())
 
     def get_raw(
         self, api_name: str, fields: str = "", params: Params | None = None, **options
     ) -> DataFrame:
         """The pages of one request in order, as `fields` and `items` whose cells are variants."""
         pulled = self.scan(api_name, [params or {}], fields, **options)
-        pages = decode_sound(pulled.pages.orderBy("page_offset"), "variant")
+        pulled.warn_if_truncated()
+        pages = decode(pulled.pages.orderBy("page_offset"), "variant")
         return pages.select("page_offset", "fields", "items", "has_more")
 
     def scan(
@@ -97,6 +113,44 @@ class Client:
         table = self._with_limits(self._chunk_table(api_name, chunks, fields, base_params), options)
         return scan(table, self.service, replace(self.options, **options))
 
+    def iterate(
+        self,
+        api_name: str,
+        chunks: Iterable[Params],
+        fields: str = "",
+        base_params: Params | None = None,
+        schema: Schema | None = None,
+        read_ahead: int = READ_AHEAD,
+        **options,
+    ) -> Iterator[PulledChunk]:
+        """Hand over one pulled chunk after another, from a sequence that need not end.
+
+        Chunks are drawn and pulled together, `read_ahead` at a time, and only when the caller asks
+        for the first of them. A failed chunk raises `ServiceError` at its turn, or comes without
+        rows under `continue_on_error`. Without a `schema`, each such batch infers its own.
+        """
+        if read_ahead < 1:
+            raise ValueError("read_ahead must be at least 1")
+        tolerant = replace(self.options, **options).continue_on_error
+        remaining, n_before = map(dict, chunks), 0
+        while batch := list(islice(remaining, read_ahead)):
+            going_on = options | {"continue_on_error": True}
+            pulled = self.scan(api_name, batch, fields, base_params, **going_on)
+            columns = schema or pulled.infer_schema()
+            outcomes = pulled.outcomes().select("chunk_id", "n_rows", "truncated").collect()
+            if any(outcome.truncated for outcome in outcomes):
+                pulled.warn_if_truncated()
+            for place, n_rows, _ in sorted(outcomes):
+                params, own = {**(base_params or {}), **batch[place]}, F.col("chunk_id") == place
+                if n_rows is not None:
+                    rows = _in_source_order(pulled.pages.where(own), columns)
+                    yield PulledChunk(params, rows, n_rows)
+                elif tolerant:
+                    yield PulledChunk(params, None, None)
+                else:
+                    raise ServiceError(n_before + place, *pulled.failures.where(own).first()[1:])
+            n_before += len(batch)
+
     def download(
         self,
         api_name: str,
@@ -126,7 +180,9 @@ class Client:
     def forget_limits(self, api_name: str) -> None:
         """Drop an endpoint's stored limits, so that its next use probes them again."""
         own = (F.col("account_id") == self.account_id) & (F.col("api_name") == api_name)
-        self.store.merge(self.store.read().where(own), delete_if=F.lit(True))
+        for table in (self.store, quota_probes(self.store)):
+            if table.exists():
+                table.merge(table.read().where(own), delete_if=F.lit(True))
 
     def redetect_limits(self, api_name: str) -> Row:
         """Probe an endpoint's limits afresh."""
@@ -138,19 +194,22 @@ class Client:
     ) -> DataFrame:
         if not isinstance(chunks, DataFrame):
             chunks = chunks_of(self.spark, api_name, chunks)
-        return chunks.withColumns(
+        return with_base_params(chunks, base_params or {}).withColumns(
             {
                 "account_id": F.lit(self.account_id).cast("long"),
                 "api_name": F.lit(api_name),
                 "fields": F.lit(fields),
-                "params": overlay(params_of(base_params or {}), F.col("params")),
             }
         )
 
     def _with_limits(self, chunks: DataFrame, options: Mapping[str, object]) -> DataFrame:
         chosen = replace(self.options, **options)
-        needs_cap = self.detect_cap and "page_size" not in options and chosen.paging != "single"
-        needs_quota = self.detect_quota and "quota" not in options
-        return with_limits(
-            chunks, self.service, self.store, chosen, needs_cap, needs_quota, self.probe_params
-        )
+        if self.detect_quota and "quota" not in options:
+            chunks = with_quotas(chunks, self.service, self.store, chosen, self.probe_params)
+        if self.detect_cap and "page_size" not in options and chosen.paging != "single":
+            chunks = with_page_sizes(chunks, self.service, self.store, chosen, self.probe_params)
+        return chunks
+
+
+def _in_source_order(pages: DataFrame, schema: Schema) -> DataFrame:
+    return to_rows(decode_sound(pages.orderBy("page_offset")), schema)

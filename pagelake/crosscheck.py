@@ -1,22 +1,31 @@
 """Plain DuckDB SQL that states what a job returns, to check it on data that fits a machine.
 
 A job's statement is `sql/<job name>.sql` beside its module. Statements may use the tables of
-`pagelake.catalog`, and the views that `crosscheck_views.sql` derives from them.
+`pagelake.catalog`, and the views that `crosscheck_views.sql` derives from them. A line
+`-- include <file>` stands for that file's text.
 """
 
 from __future__ import annotations
 
 import inspect
+import re
 from collections.abc import Callable
 from pathlib import Path
 
 _VIEWS = Path(__file__).with_name("crosscheck_views.sql")
+_INCLUDE = re.compile(r"^-- include (\S+)$", re.MULTILINE)
 
 
-def sql_for(job: Callable) -> str | None:
-    """The complete statement for a job, or None if SQL cannot state its result exactly."""
-    file = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
-    return with_views(file.read_text("utf-8")) if file.exists() else None
+def sql_for(job: Callable, name: str | None = None) -> str | None:
+    """The complete statement for a job, or None if SQL cannot state its result exactly.
+
+    `name` picks another statement beside the job, such as one for some of its columns.
+    """
+    file = Path(inspect.getfile(job)).parent / "sql" / f"{name or job.__name__}.sql"
+    if not file.exists():
+        return None
+    query = file.read_text("utf-8")
+    return with_views(_INCLUDE.sub(lambda line: (file.parent / line[1]).read_text("utf-8"), query))
 
 
 def with_views(query: str) -> str:

@@ -1,10 +1,19 @@
-"""Expressions over request parameters, held as `map<string,string>` columns."""
+"""Expressions over request parameters, held as `map<string,string>` columns.
+
+A number or boolean is held as its JSON text. A table of chunks lists such keys in its optional
+column `literals`, and their values are sent without quotes.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import json
+import math
+from collections.abc import Collection, Iterable, Mapping
+from decimal import Decimal
+from numbers import Real
 
-from pyspark.sql import Column
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelake.protocol import ROW_COUNT_PATTERN
@@ -17,6 +26,8 @@ NULL_NAME_PART = "None"
 EMPTY_NAME_PART = "empty"
 NAME_WITHOUT_PARAMS = "part-%06d"
 
+_LITERAL_VARIANT = r"^(BIGINT|DECIMAL|DOUBLE|FLOAT|BOOLEAN)"
+
 
 def params_of(values: Mapping[str, object]) -> Column:
     """A parameter map from columns and plain values."""
@@ -24,6 +35,42 @@ def params_of(values: Mapping[str, object]) -> Column:
     return F.create_map(*pairs).cast("map<string,string>")
 
 
+def is_literal(value: object) -> bool:
+    """Whether a plain value is sent as a JSON number or boolean, rather than as text."""
+    return isinstance(value, (Real, Decimal, np.bool_))
+
+
+def param_text(value: object) -> str | None:
+    """A plain value as a parameter map holds it. NaN and infinities, which JSON lacks, are null."""
+    if isinstance(value, (bool, np.bool_)):
+        return json.dumps(bool(value))
+    return None if value is None or (is_literal(value) and not math.isfinite(value)) else str(value)
+
+
+def typed_values(params: Iterable[tuple[str, str | None]], literals: Collection[str]) -> dict:
+    """The entries of a parameter map as the plain values that are sent."""
+    return {key: json.loads(text) if text and key in literals else text for key, text in params}
+
+
+def literal_keys(values: Mapping[str, object]) -> Column:
+    """The `literals` that go with `params_of(values)`."""
+    keys = [F.lit(key) for key, value in values.items() if is_literal(value)]
+    return F.array(*keys).cast("array<string>")
+
+
+def literals_of(chunks: DataFrame) -> Column:
+    """The keys of each chunk that are numbers or booleans."""
+    none = F.array().cast("array<string>")
+    return F.coalesce("literals", none) if "literals" in chunks.columns else none
+
+
+def from_variants(typed: Column) -> dict[str, Column]:
+    """The columns `params` and `literals` for a `map<string,variant>` of typed parameters."""
+    kinds = F.transform_values(typed, lambda _, value: F.schema_of_variant(value))
+    literal = F.map_filter(kinds, lambda _, kind: kind.rlike(_LITERAL_VARIANT))
+    return {"params": typed.cast("map<string,string>"), "literals": F.map_keys(literal)}
+
+
 def overlay(base: Column, own: Column) -> Column:
     """Lay `own` over `base`. A key in `own` wins even if its value is null."""
     return F.map_concat(F.map_filter(base, lambda key, _: ~has_param(own, key)), own)
@@ -40,15 +87,16 @@ def given(params: Column, key: str) -> Column:
     return F.when(value != "", value)
 
 
-def row_count_param(params: Column, key: str) -> Column:
-    """`offset` or `limit` as a number; null unless it is one to nine ASCII digits."""
-    value = params[key]
-    return F.when(value.rlike(rf"\A{ROW_COUNT_PATTERN}\z"), value.try_cast("long"))
+def row_count_param(params: Column, key: str, literals: Column | None = None) -> Column:
+    """`offset` or `limit`, if it is text of one to nine ASCII digits or a 64-bit number from 0."""
+    value, is_number = params[key], False if literals is None else F.array_contains(literals, key)
+    counts = value.rlike(rf"\A{ROW_COUNT_PATTERN}\z") | (value.rlike(r"\A[0-9]+\z") & is_number)
+    return F.when(counts, value.try_cast("long"))
 
 
-def start_offset(params: Column) -> Column:
+def start_offset(params: Column, literals: Column | None = None) -> Column:
     """The number of rows that a request skips."""
-    return F.coalesce(row_count_param(params, "offset"), F.lit(0))
+    return F.coalesce(row_count_param(params, "offset", literals), F.lit(0))
 
 
 def members(comma_list: Column) -> Column:
@@ -78,18 +126,19 @@ def default_name(chunk_index: Column, params: Column, file_format: Column) -> Co
     """A readable, file-safe output name such as `end_date=20200131__ts_code=000001.XA.csv`."""
     pairs = F.transform(
         F.sort_array(F.map_entries(params)),
-        lambda entry: F.concat_ws("=", _name_part(entry["key"]), _name_part(entry["value"])),
+        lambda entry: F.concat_ws("=", name_part(entry["key"]), name_part(entry["value"])),
     )
     numbered = F.format_string(NAME_WITHOUT_PARAMS, chunk_index)
     stem = F.when(F.size(params) > 0, F.array_join(pairs, "__")).otherwise(numbered)
     return F.concat_ws(".", stem, file_format)
 
 
-def _name_part(text: Column) -> Column:
+def name_part(text: Column) -> Column:
+    """Any text as a piece of a file name that is neither empty nor hidden."""
     safe = F.regexp_replace(F.coalesce(text, F.lit(NULL_NAME_PART)), UNSAFE_NAME_CHARACTERS, "_")
     trimmed = F.btrim(safe, F.lit(TRIMMED_NAME_CHARACTERS))
     return F.regexp_replace(trimmed, r"\A\z", EMPTY_NAME_PART)
 
 
 def _as_text(value: object) -> Column:
-    return F.lit(value).cast("string")
+    return F.lit(value if isinstance(value, Column) else param_text(value)).cast("string")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagelake.catalog import BAR_KEY, BAR_KEY_SCHEMA
 from pagelake.functions.params import row_count_param, start_offset
 from pagelake.landing.items import to_rows
-from pagelake.landing.pages import PAGE, SERIAL_STOP_REASON, good_pages
+from pagelake.landing.pages import PAGE, SERIAL_STOP_REASON, good_pages, summarise_chunks
 from pagelake.operators.groups import fold_earlier, id_block, sum_earlier
 from pagelake.storage.paths import stage
 
@@ -106,16 +106,17 @@ def _shorten(links: DataFrame, own_block: str, next_block: str) -> DataFrame:
 
 
 def cut_short(chunks: DataFrame, facts: DataFrame) -> DataFrame:
-    """The chunks whose furthest page says that more rows remain, though their limit isn't reached.
+    """The chunks that have neither a failed page nor an end, although more rows remain.
 
-    Such a pull raises no error. The `reason` is `unpaged` if that page was asked for without a
-    page size, `max_pages` if the run's ceiling was hit, and else `stopped`. `chunks` are joined to
-    their runs.
+    Their furthest page says so, and their limit isn't reached. The `reason` is `unpaged` if that
+    page was asked for without a page size, `max_pages` if the run's ceiling was hit, and else
+    `stopped`. `resume_offset` is the first offset that no page covers. `chunks` are joined to their
+    runs.
     """
-    furthest = facts.groupBy("chunk_id").agg(
-        F.max(F.struct("page_offset", "page_limit", "n_rows", "has_more")).alias("page"),
-        F.count("*").alias("n_pages"),
-    )
+    facts = stage(facts, "pages")
+    open_ended = summarise_chunks(facts).where("failure IS NULL AND end_offset IS NULL")
+    page = F.max(F.struct("page_offset", "page_limit", "n_rows", "has_more")).alias("page")
+    furthest = facts.groupBy("chunk_id").agg(page).where("page.has_more")
     start = start_offset(F.col("params"))
     reason = """
         CASE WHEN NOT auto_paging OR limit_per_request = 0 OR page.page_limit IS NULL THEN 'unpaged'
@@ -123,13 +124,24 @@ def cut_short(chunks: DataFrame, facts: DataFrame) -> DataFrame:
              ELSE 'stopped'
         END
     """
-    return (
-        chunks.join(furthest.where("page.has_more"), "chunk_id")
+    cut = stage(
+        chunks.join(furthest.join(open_ended, "chunk_id"), "chunk_id")
         .withColumn("stop", start + row_count_param(F.col("params"), "limit"))
-        .withColumn("resume_offset", F.expr("page.page_offset + page.n_rows"))
-        .where("stop IS NULL OR resume_offset < stop")
-        .select("chunk_id", "run_id", F.expr(reason).alias("reason"), "resume_offset")
+        .where("stop IS NULL OR page.page_offset + page.n_rows < stop")
+        .select("chunk_id", "run_id", F.expr(reason).alias("reason"), start.alias("start")),
+        "cut-short",
     )
+    return cut.join(_first_uncovered(facts, cut), "chunk_id").drop("start")
+
+
+def _first_uncovered(facts: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Each chunk's lowest offset from its `start` on that no page holds, as `resume_offset`."""
+    pages = facts.join(chunks.select("chunk_id", "start"), "chunk_id")
+    folds = {"reach": (F.max, F.expr("page_offset + n_rows"))}
+    swept = fold_earlier(pages, ["chunk_id"], ["page_offset"], folds, id_block("page_offset"))
+    first_gap = "min(greatest(reach, start)) FILTER (WHERE page_offset > greatest(reach, start))"
+    resume = f"nvl({first_gap}, max(greatest(page_offset + n_rows, start))) AS resume_offset"
+    return swept.groupBy("chunk_id").agg(F.expr(resume))
 
 
 def bars_on_several_pages(responses: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ _WRAPPED_REPLY = """struct<
 
 _CODE_IF_SOUND = """
     CASE WHEN _parsed.corrupt IS NULL
-          AND size(_parsed.replies) = 2 AND get(_parsed.replies, 1) IS NULL
+          AND size(_parsed.replies) = 3
+          AND get(_parsed.replies, 0).code = _seal AND get(_parsed.replies, 2).code = _seal
           AND coalesce(schema_of_variant(_reply.msg), 'VOID') IN ('STRING', 'VOID')
           AND forall(_reply.data.fields, name -> schema_of_variant(name) <=> 'STRING') IS NOT FALSE
           AND forall(_reply.data.items, item -> item IS NOT NULL) IS NOT FALSE
@@ -48,6 +49,9 @@ _MEMBERS = {
 
 # Everything up to the next number outside a string, and then that number.
 _UP_TO_A_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# A member's name with its colon, or else the two quotes of a string.
+_NAME_OR_STRING = r'("(?:[^"\\]++|\\.)*+"\s*+:)|(")(?:[^"\\]++|\\.)*+(")'
+_TEXT_ITEMS = "data struct<items: array<array<string>>>"
 
 
 def decode(responses: DataFrame, cell_type: str = "string") -> DataFrame:
@@ -56,23 +60,45 @@ def decode(responses: DataFrame, cell_type: str = "string") -> DataFrame:
     The last four are null unless the code is 0. Cells are text, or with `cell_type="variant"` keep
     their JSON kind, which is also the quicker way when only the counts are used.
     """
-    # from_json stops after the first value, so a closing element shows that nothing trailed it.
-    wrapped = F.concat(F.lit('{"replies":['), F.col("body"), F.lit(",null]}"))
+    # from_json stops after the first value. Between two elements that a body cannot forge, it
+    # shows that it is exactly one value.
+    sealed = responses.withColumn("_seal", F.hash("body"))
+    seal = F.concat(F.lit('{"code":'), F.col("_seal").cast("string"), F.lit("}"))
+    elements = F.concat(seal, F.lit(","), "body", F.lit(","), seal)
+    wrapped = F.concat(F.lit('{"replies":['), elements, F.lit("]}"))
     schema, text_schema = (_WRAPPED_REPLY.format(cell_type=kind) for kind in (cell_type, "string"))
-    parsed = responses.withColumn("_parsed", _once(F.from_json(wrapped, schema, _STRICT_JSON)))
+    parsed = sealed.withColumn("_parsed", _once(F.from_json(wrapped, schema, _STRICT_JSON)))
+    members = {name: F.expr(value) for name, value in _MEMBERS.items()}
     if schema != text_schema:
-        # A variant cannot hold an object that repeats a key, so such a page is read as text.
+        # A variant cannot hold an object that repeats a key, so such a page is checked as text.
         as_text = F.from_json(wrapped, text_schema, _STRICT_JSON).cast(schema)
-        either = F.when(F.isnull("_parsed.corrupt"), F.col("_parsed")).otherwise(as_text)
+        parsed = parsed.withColumn("_as_text", F.isnotnull("_parsed.corrupt"))
+        either = F.when(F.col("_as_text"), as_text).otherwise(F.col("_parsed"))
         parsed = parsed.withColumn("_parsed", _once(either))
+        reread = F.col("_as_text") & (members["n_rows"] > 0)
+        members["items"] = F.when(reread, _cell_by_cell(F.col("body"))).otherwise(members["items"])
     return (
-        parsed.withColumn("_reply", F.get("_parsed.replies", 0))
+        parsed.withColumn("_reply", F.get("_parsed.replies", 1))
         .withColumn("code", F.expr(_CODE_IF_SOUND))
-        .withColumns({name: F.expr(value) for name, value in _MEMBERS.items()})
-        .drop("_parsed", "_reply")
+        .withColumns(members)
+        .drop("_seal", "_parsed", "_as_text", "_reply")
     )
 
 
+def _cell_by_cell(body: Column) -> Column:
+    """The items of a sound body as variants. Only a cell that no variant can hold stays text.
+
+    In a second reading with every string emptied, the cells that are strings give themselves away.
+    """
+
+    def as_variant(text: Column, emptied: Column) -> Column:
+        return F.coalesce(F.when(emptied != "", F.try_parse_json(text)), text.cast("variant"))
+
+    readings = (body, F.regexp_replace(body, _NAME_OR_STRING, "$1$2$3"))
+    texts, emptied = (F.from_json(reading, _TEXT_ITEMS)["data"]["items"] for reading in readings)
+    return F.zip_with(texts, emptied, lambda item, other: F.zip_with(item, other, as_variant))
+
+
 def _once(value: Column) -> Column:
     """The same value, out of reach of filter pushdown, which would compute it a second time."""
     return F.explode(F.array(value))
@@ -83,10 +109,11 @@ def decode_status(responses: DataFrame) -> DataFrame:
     return decode(responses, "variant").drop("items")
 
 
-def decode_sound(pages: DataFrame, cell_type: str = "string") -> DataFrame:
-    """Add `fields` and `items` to replies known to have rows. One that doesn't is an error."""
-    schema = f"data struct<fields: array<string>, items: array<array<{cell_type}>>>"
-    items = "IF(_page.items IS NULL, raise_error('a landed page is unreadable'), _page.items)"
+def decode_sound(pages: DataFrame) -> DataFrame:
+    """Add `fields` and text `items` to replies known to have `n_rows`. Losing those is an error."""
+    schema = "data struct<fields: array<string>, items: array<array<string>>>"
+    unreadable = "IF(n_rows = 0, array(), raise_error('a landed page is unreadable'))"
+    items = f"IF(_page.items IS NULL, {unreadable}, _page.items)"
     return (
         pages.withColumn("_page", _once(F.from_json("body", schema)["data"]))
         .withColumns({"fields": F.expr("nvl(_page.fields, array())"), "items": F.expr(items)})
@@ -100,7 +127,7 @@ def items_with_all_digits(body: Column) -> Column:
     The JSON reader passes fractions through a double, so numbers are put in quotes beforehand.
     """
     quoted = F.regexp_replace(body, _UP_TO_A_NUMBER, '$1"$2"')
-    return F.from_json(quoted, "data struct<items: array<array<string>>>")["data"]["items"]
+    return F.from_json(quoted, _TEXT_ITEMS)["data"]["items"]
 
 
 def error_message() -> Column:

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagelake.functions.params import members
-from pagelake.landing.decode import decode_status
-from pagelake.landing.items import explode_cells
-from pagelake.landing.pages import ARRIVAL, PAGE, good_pages, good_responses
+from pagelake.landing.decode import decode, decode_status
+from pagelake.landing.items import per_field
+from pagelake.landing.pages import ARRIVAL, PAGE
 from pagelake.operators.groups import join_summary, latest_by
 from pagelake.storage.paths import stage
 
@@ -22,10 +25,8 @@ INFERRED_TYPES = {
 
 # One bit per kind of JSON cell, so that the kinds of any set of cells combine with bit_or.
 _INTEGER, _OTHER_NUMBER, _BOOLEAN, _OTHER = 1, 2, 4, 8
-_KIND_BY_VARIANT_TYPE = f"""
-    map('BIGINT', {_INTEGER}, 'DECIMAL', {_OTHER_NUMBER}, 'DOUBLE', {_OTHER_NUMBER},
-        'BOOLEAN', {_BOOLEAN}, 'VOID', 0)
-"""
+# Marks an inferred field whose cells were all null, so that its type says nothing.
+_UNSEEN = "unseen"
 
 
 def infer_types(responses: DataFrame) -> DataFrame:
@@ -33,16 +34,18 @@ def infer_types(responses: DataFrame) -> DataFrame:
 
     `n_values` counts the non-null cells, `n_chunks_differing` the chunks whose cells alone would
     give another type, and `field_index` is the earliest place at which a page lists the field.
+    Each response is reduced to a few numbers per field where it is read, so no body is shuffled.
     """
-    variant_type = F.expr("substring_index(nvl(schema_of_variant(cell), 'VOID'), '(', 1)")
-    kind = F.coalesce(F.try_element_at(F.expr(_KIND_BY_VARIANT_TYPE), variant_type), F.lit(_OTHER))
+    described = decode(responses, "variant").where("code = 0").select(
+        "response_id", "api_name", "chunk_id", per_field(_tally_kinds).alias("described")
+    )
     per_chunk = (
-        explode_cells(good_responses(responses, "variant"))
-        .withColumn("kind", kind)
+        described.distinct()
+        .select("api_name", "chunk_id", F.inline("described"))
         .groupBy("api_name", "field_name", "chunk_id")
         .agg(
-            F.bit_or("kind").alias("kinds"),
-            F.expr("count_if(kind > 0) AS n_values"),
+            F.bit_or("summary.kinds").alias("kinds"),
+            F.sum("summary.n_values").alias("n_values"),
             F.min("field_index").alias("field_index"),
         )
         .withColumn("chunk_type", F.when(F.col("n_values") > 0, _type_of(F.col("kinds"))))
@@ -58,6 +61,22 @@ def infer_types(responses: DataFrame) -> DataFrame:
     )
 
 
+def _tally_kinds(cells: Column) -> Column:
+    def add(tally: Column, variant_type: Column) -> Column:
+        kind = (
+            F.when(variant_type == "BIGINT", _INTEGER)
+            .when(variant_type.startswith("DECIMAL") | (variant_type == "DOUBLE"), _OTHER_NUMBER)
+            .when(variant_type == "BOOLEAN", _BOOLEAN)
+            .otherwise(_OTHER)
+        )
+        kinds, n_values = tally["kinds"].bitwiseOR(kind), tally["n_values"] + 1
+        return F.struct(kinds.alias("kinds"), n_values.alias("n_values"))
+
+    types = F.transform(cells, lambda cell: F.schema_of_variant(cell))
+    nothing = F.struct(F.lit(0).alias("kinds"), F.lit(0).alias("n_values"))
+    return F.aggregate(F.filter(types, lambda name: name != "VOID"), nothing, add)
+
+
 def _type_of(kinds: Column) -> Column:
     return (
         F.when(kinds == _INTEGER, "bigint")
@@ -71,9 +90,30 @@ def inferred_schema(types: DataFrame, api_name: str) -> T.StructType:
     """One endpoint's part of `infer_types`, as a schema that `to_rows` accepts."""
     fields = types.where(F.col("api_name") == api_name).collect()
     fields.sort(key=lambda field: (field.field_index, field.field_name))
-    return T.StructType(
-        [T.StructField(field.field_name, INFERRED_TYPES[field.inferred_type]) for field in fields]
-    )
+    schema = T.StructType()
+    for field in fields:
+        marks = {} if field.n_values else {_UNSEEN: True}
+        schema.add(field.field_name, INFERRED_TYPES[field.inferred_type], metadata=marks)
+    return schema
+
+
+def widest_schema(schemas: Iterable[T.StructType]) -> T.StructType:
+    """The schema that the pages behind several inferred ones would have given together."""
+    seen: dict[str, set[T.DataType]] = defaultdict(set)
+    for field in (field for schema in schemas for field in schema):
+        seen[field.name] |= set() if _UNSEEN in field.metadata else {field.dataType}
+    widest = T.StructType()
+    for name, types in seen.items():
+        mixed = T.DoubleType() if types == {T.LongType(), T.DoubleType()} else T.StringType()
+        widest.add(name, types.pop() if len(types) == 1 else mixed)
+    return widest
+
+
+def conformed(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """The rows under a wider schema. The columns that they lack are null."""
+    own = {name: rows[place] for place, name in enumerate(rows.columns)}
+    cells = [own.get(field.name, F.lit(None)).cast(field.dataType) for field in schema]
+    return rows.select(cells).toDF(*schema.names)
 
 
 def field_arrivals(runs: DataFrame, chunks: DataFrame, responses: DataFrame) -> DataFrame:
@@ -81,13 +121,12 @@ def field_arrivals(runs: DataFrame, chunks: DataFrame, responses: DataFrame) ->
 
     A run with an empty field list leaves the choice to the service, and selects whatever came.
     """
+    filled = per_field(lambda cells: F.size(F.array_compact(cells))).alias("described")
     arrived = (
-        explode_cells(good_pages(responses))
+        latest_by(decode(responses).select(*PAGE, *ARRIVAL, filled), PAGE, ARRIVAL)
+        .select("chunk_id", F.inline("described"))
         .groupBy("chunk_id", "field_name")
-        .agg(
-            F.expr("count_if(nvl(item_index, 0) = 0) AS n_pages"),
-            F.count("cell").alias("n_values"),
-        )
+        .agg(F.count("*").alias("n_pages"), F.sum("summary").alias("n_values"))
         .join(chunks.select("chunk_id", "run_id"), "chunk_id")
         .groupBy("run_id", "field_name")
         .agg(F.sum("n_pages").alias("n_pages"), F.sum("n_values").alias("n_values"))

@@ -6,7 +6,7 @@ between pages cannot move values into the wrong column.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,18 +60,38 @@ def explode_items(pages: DataFrame, schema: StructType) -> tuple[DataFrame, dict
     return items, cells
 
 
-def explode_cells(pages: DataFrame) -> DataFrame:
-    """Add `field_index`, `field_name` and `cell`: one row per listed name and item.
+def with_columns(pages: DataFrame, names: Column, start: Column, stop: Column) -> DataFrame:
+    """Add `columns`: for each of a page's `names`, its cells in the items `start` up to `stop`.
 
-    A page without items gives one row per name, with a null `item_index` and cell.
+    This is for pages whose fields differ from row to row. Cells are text, with every digit.
     """
-    return (
-        pages.select("*", F.posexplode("fields").alias("field_index", "field_name"))
-        .where("array_position(fields, field_name) = field_index + 1")
-        .select("*", F.posexplode_outer("items").alias("item_index", "_item"))
-        .withColumn("cell", F.expr("get(_item, field_index)"))
-        .drop("_item")
-    )
+    cell = "get(items[at], place)"
+    is_fraction = _IS_FRACTION.format(cell=cell)
+    exact = f"IF({is_fraction}, get(_digits[at], place), {cell})"
+    every = F.transform("items", lambda _, at: at)
+    places = F.transform(names, lambda name: F.array_position("fields", name).cast("int") - 1)
+    helpers = {
+        "_places": places,
+        "_wanted": F.filter(every, lambda at: (at >= start) & (at < stop)),
+        "_digits": items_with_all_digits(F.col("body")),
+    }
+    # Coming out of a generator, the helpers are computed once and not for every cell.
+    once = F.inline(F.array(F.struct(*[value.alias(name) for name, value in helpers.items()])))
+    columns = F.expr(f"transform(_places, place -> transform(_wanted, at -> {exact}))")
+    return pages.select("*", once).withColumn("columns", columns).drop(*helpers)
+
+
+def per_field(summary: Callable[[Column], Column]) -> Column:
+    """For each distinct name of a page: `field_index`, `field_name`, and its cells' `summary`."""
+
+    def describe(name: Column, place: Column) -> Column:
+        cells = F.transform("items", lambda item: F.get(item, place))
+        described = F.struct(
+            place.alias("field_index"), name.alias("field_name"), summary(cells).alias("summary")
+        )
+        return F.when(F.array_position("fields", name) == place + 1, described)
+
+    return F.array_compact(F.transform("fields", describe))
 
 
 def row_position() -> Column:

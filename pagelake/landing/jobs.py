@@ -7,27 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagelake.catalog import BAR_KEY, BAR_KEY_SCHEMA, CLOSING_SCHEMA, Schema, load
-from pagelake.functions.params import given
+from pagelake.catalog import (
+    BAR_KEY,
+    BAR_KEY_SCHEMA,
+    CLOSING_SCHEMA,
+    FUND_VALUE_SCHEMA,
+    Schema,
+    load,
+)
 from pagelake.landing import audits, bars, fields, pages
 from pagelake.landing.decode import decode_status
 from pagelake.landing.items import to_rows
 from pagelake.landing.routing import route
-from pagelake.operators.matching import match_key_lists
+from pagelake.operators.matching import match_chunks
 from pagelake.plans.chunks import queued_chunks
 from pagelake.protocol import RETRYABLE_CODES
-from pagelake.sources.market import options_for, queued_bar_chunks, serve
-from pagelake.sources.scan import scan
-from pagelake.sources.snapshot import SnapshotService
 from pagelake.storage.paths import scratch_path
 from pagelake.storage.tables import save_as_table
 
 DATED_STOCK_SCHEMA = (
     "ts_code string, name string, industry string, area string, list_status string, list_date date"
 )
-FUND_VALUE_SCHEMA = (
-    "ts_code string, nav_date string, unit_nav decimal(38,20), net_asset decimal(38,2)"
-)
 
 
 def decode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,14 +136,8 @@ def reconcile_chunks(
     spark: SparkSession, data_dir: str, snapshot_end: str = "20210430"
 ) -> DataFrame:
     """Compare the bars that each chunk received with those that it selects in the stored table."""
-    chunks = queued_bar_chunks(spark, data_dir)
-    expected = match_key_lists(chunks, load(spark, data_dir, "daily"), "ts_code", "row_id")
-    # A chunk that lists neither codes nor dates has nothing to join on, so it is rehearsed instead.
-    unlisted = chunks.where(F.coalesce(*[given(F.col("params"), key) for key in BAR_KEY]).isNull())
-    if not unlisted.isEmpty():
-        service = SnapshotService(daily=serve(spark, data_dir, "daily"))
-        rehearsed = scan(unlisted, service, options_for(spark, service)).rows(BAR_KEY_SCHEMA)
-        expected = expected.unionByName(rehearsed.select(expected.columns))
+    chunks = queued_chunks(spark, data_dir, "daily")
+    expected = match_chunks(chunks, load(spark, data_dir, "daily"), "ts_code", "row_id")
     return audits.reconcile(chunks, expected, load(spark, data_dir, "responses"), snapshot_end)
 
 

@@ -65,9 +65,9 @@ def page_facts(responses: DataFrame) -> DataFrame:
 def summarise_chunks(facts: DataFrame, ends_data: str = CONCURRENT_END) -> DataFrame:
     """Fold each chunk's pages, in offset order, up to and including the page that ends its data.
 
-    One row per chunk: `end_offset` (null without an end), `n_pages`, `n_rows`, `misaligned` (a
-    page doesn't start where the one before it stopped) and `failure` (the offset, code and
-    message of the first failed page, else null).
+    One row per chunk: `first_offset`, `end_offset` (null without an end), `n_pages`, `n_rows`,
+    `misaligned` (a page doesn't start where the one before it stopped) and `failure` (the offset,
+    code and message of the first failed page, else null).
     """
     spans = facts.selectExpr(
         "chunk_id",
@@ -84,7 +84,7 @@ def summarise_chunks(facts: DataFrame, ends_data: str = CONCURRENT_END) -> DataF
     )
     blocks = _join_spans(spans.withColumn("block", id_block("first_offset")), ["chunk_id", "block"])
     return _join_spans(blocks, ["chunk_id"]).select(
-        "chunk_id", "end_offset", "n_pages", "n_rows", "misaligned", "failure"
+        "chunk_id", "first_offset", "end_offset", "n_pages", "n_rows", "misaligned", "failure"
     )
 
 

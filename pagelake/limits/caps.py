@@ -39,24 +39,36 @@ def cap_profile(log: DataFrame) -> DataFrame:
 
 
 def cap_changes(observations: DataFrame) -> DataFrame:
-    """Each pair's newest `page_cap`, the `previous_cap` if it changed, and `since_at` when."""
+    """Each pair's newest `page_cap`, the `previous_cap` if it changed, and `since_at` when.
+
+    `witnesses` are the up to three observations that decide these, and can stand in for all others
+    when later ones are added.
+    """
     newest_first = Window.partitionBy(PAIR).orderBy(F.desc("last_seen"))
+    seen = F.struct(*SENDING, "cap")
     caps = (
-        observations.groupBy(*PAIR, "cap")
-        .agg(F.max(F.struct(*SENDING)).alias("last_seen"))
+        observations.groupBy(*PAIR, F.col("cap").alias("value"))
+        .agg(F.max(seen).alias("last_seen"))
         .withColumn("age", F.row_number().over(newest_first))
         .where("age <= 2")
         .groupBy(PAIR)
         .agg(
-            F.min_by("cap", "age").alias("page_cap"),
-            F.expr("max(struct(cap, last_seen)) FILTER (WHERE age = 2) AS previous"),
+            F.max("last_seen").alias("newest"),
+            F.expr("max(last_seen) FILTER (WHERE age = 2) AS previous"),
         )
     )
     return (
         join_summary(observations, caps, PAIR)
-        .where("previous IS NULL OR struct(sent_at, call_id) > previous.last_seen")
-        .groupBy(*PAIR, "page_cap", F.col("previous.cap").alias("previous_cap"))
-        .agg(F.min("sent_at").alias("since_at"))
+        .where(F.isnull("previous") | (seen > F.col("previous")))
+        .groupBy(*PAIR, "newest", "previous")
+        .agg(F.min(seen).alias("since"))
+        .selectExpr(
+            *PAIR,
+            "newest.cap AS page_cap",
+            "previous.cap AS previous_cap",
+            "since.sent_at AS since_at",
+            "array_compact(array(previous, since, newest)) AS witnesses",
+        )
     )
 
 

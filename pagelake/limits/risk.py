@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagelake.calls import SENDING, sending_blocks
+from pagelake.calls import SENDING
 from pagelake.catalog import PAIR
 from pagelake.functions.replies import is_ok, is_throttled
 from pagelake.operators.groups import fold_earlier, join_summary
 from pagelake.operators.trailing import trailing_counts
 from pagelake.protocol import QUOTA_WINDOW_SECONDS
+from pagelake.storage.paths import stage
 from pagelake.storage.tables import Table
 
 # Each feature, strongest first, and its number of levels. Their product, 432, is the model's size.
@@ -35,17 +36,15 @@ def call_features(log: DataFrame, lines: DataFrame) -> DataFrame:
     calls = log.select(*PAIR, *SENDING, "attempt", "code")
     code = F.col("code")
     tests = {"load": is_ok(code), "recent_throttles": is_throttled(code)}
+    counted = stage(trailing_counts(calls, PAIR, "sent_at", QUOTA_WINDOW_SECONDS, tests), "loads")
     # What a call teaches is a second row that sorts after every call of the same instant.
-    taught = trailing_counts(calls, PAIR, "sent_at", QUOTA_WINDOW_SECONDS, tests).withColumn(
-        "is_lesson", F.explode(F.lit([False, True]))
-    )
+    taught = counted.withColumn("is_lesson", F.explode(F.lit([False, True])))
     lesson = F.col("is_lesson")
     folds = {
         "last_throttle": (F.max, F.when(lesson & is_throttled(code), F.struct("sent_at", "load"))),
         "proven_load": (F.max, F.when(lesson & is_ok(code), F.col("load"))),
     }
-    block = sending_blocks(log)
-    informed = fold_earlier(taught, PAIR, ["sent_at", "is_lesson"], folds, block).where(~lesson)
+    informed = fold_earlier(taught, PAIR, ["sent_at", "is_lesson"], folds).where(~lesson)
     quotas = lines.where("rate_limit > 0").select(*PAIR, "rate_limit")
     return join_summary(informed, quotas, PAIR, "left").select(
         "call_id",

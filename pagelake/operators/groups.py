@@ -16,8 +16,6 @@ from pagelake.storage.paths import stage
 # An associative aggregate that accepts its own results (sum, min, max), and the value to feed it.
 Fold = tuple[Callable[[Column], Column], Column]
 
-# The most rows of one group that ordered work leaves to a single task.
-MAX_TASK_ROWS = 250_000
 # A block of distinct whole numbers that agree in all but this many bits has at most 2**16 rows.
 _BLOCK_BITS = 16
 _EXPANSION_STEP = 10_000
@@ -46,18 +44,6 @@ def id_block(column: Column | str) -> Column:
     return F.shiftright(column, _BLOCK_BITS)
 
 
-def crowded_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that have too many rows for one task."""
-    return df.groupBy(*keys).count().where(F.col("count") > MAX_TASK_ROWS).drop("count")
-
-
-def if_balanced(df: DataFrame, keys: Sequence[str], block: Column) -> Column | None:
-    """`block` if it leaves no block too full and no group with too many blocks, else None."""
-    blocks = df.groupBy(*keys, block).count()
-    loads = blocks.groupBy(*keys).agg(F.greatest(F.max("count"), F.count("*")).alias("load"))
-    return block if loads.where(F.col("load") > MAX_TASK_ROWS).isEmpty() else None
-
-
 def fold_earlier(
     df: DataFrame,
     keys: Sequence[str],

@@ -128,13 +128,14 @@ def _ladder(ranges: DataFrame, dates: DataFrame) -> DataFrame:
     return sum_earlier(marks, [], ["open_end", "date", "side"], "passed", F.col("count"))
 
 
-def match_key_lists(
+def match_chunks(
     chunks: DataFrame, table: DataFrame, key: str, order_by: str, date_column: str = DATE_FIELD
 ) -> DataFrame:
-    """The non-null `key` and date of the rows selected by each chunk that lists keys or dates.
+    """The non-null `key` and date of the rows that each chunk selects.
 
     `offset` and `limit` count rows by the whole number `order_by`. A chunk meets the distinct pairs
-    of key and date under the values that it lists, and single rows only as far as it must count.
+    of key and date under the keys or dates that it lists, or else under the dates in its range, and
+    single rows only as far as it must count.
     """
     rows = table.select(F.struct(key, date_column).alias("pair"), F.col(order_by).alias("id"))
     matches = stage(_matching_pairs(chunks, rows, key, date_column), "matches")
@@ -160,16 +161,22 @@ def _matching_pairs(chunks: DataFrame, rows: DataFrame, key: str, date_column: s
         start_offset(params).alias("skip"),
         row_count_param(params, "limit").alias("take"),
     )
-    # Each pair is filed under its key (by = 0) and under its date (by = 1).
+    # Each pair is filed under its key (by = 0), under its date (by = 1), or as undated (by = 2).
+    undated = F.when(F.isnull(date_column), "")
     filed = (
         rows.select("pair.*", "id")
         .groupBy(key, date_column)
         .agg(F.count("*").alias("n_rows"), F.max("id").alias("last_id"))
         .withColumn("pair", F.struct(key, date_column))
-        .select("*", F.posexplode(F.array(key, date_column)).alias("by", "value"))
+        .select("*", F.posexplode(F.array(key, date_column, undated)).alias("by", "value"))
     )
+    listing = requests.selectExpr("*", "int(keys IS NULL) by", "explode(nvl(keys, dates)) value")
+    ranging = requests.where("keys IS NULL AND dates IS NULL")
+    unbounded = ranging.where("first IS NULL AND last IS NULL").selectExpr("*", "2 by", "'' value")
+    in_range = _dates_in_range(ranging, rows.select(date.alias("date"))).withColumn("by", F.lit(1))
     return (
-        requests.selectExpr("*", "int(keys IS NULL) AS by", "explode(nvl(keys, dates)) AS value")
+        listing.unionByName(in_range)
+        .unionByName(unbounded)
         .join(filed, ["by", "value"])
         .where(F.isnull("dates") | F.array_contains("dates", date))
         .where(F.isnull("first") | (date >= F.col("first")))
@@ -178,6 +185,23 @@ def _matching_pairs(chunks: DataFrame, rows: DataFrame, key: str, date_column: s
     )
 
 
+def _dates_in_range(requests: DataFrame, dates: DataFrame) -> DataFrame:
+    """Each request with every distinct date from its `first` to its `last`, as `value`."""
+    bounds = {"start_date": F.expr("nvl(first, '')"), "end_date": F.expr("nvl(last, '')")}
+    bounded = requests.withColumns(bounds)
+    distinct = dates.dropna().distinct().withColumn("count", F.lit(1))
+    ladder = _ladder(bounded.select(*bounds).distinct(), distinct)
+    ranks = (
+        ladder.where("side != 0")
+        .groupBy(*bounds)
+        .agg(F.min_by("passed", "side").alias("low"), F.max_by("passed", "side").alias("high"))
+        .where("low < high")
+        .select(*bounds, F.expr("explode(sequence(low, high - 1)) AS passed"))
+    )
+    days = ranks.join(ladder.where("side = 0").selectExpr("passed", "date AS value"), "passed")
+    return bounded.join(days, list(bounds)).select(*requests.columns, "value")
+
+
 def _first_rows(matches: DataFrame, rows: DataFrame) -> DataFrame:
     """The first `reach` rows of each chunk's pairs, with their `id` and their `rank` from 0.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelake.functions.cells import finite_or_null
-from pagelake.operators.groups import id_block, if_balanced, number_rows
+from pagelake.operators.groups import number_rows
 
 
 def pack_items(
@@ -31,9 +31,8 @@ def pack_items(
         F.lit("]}"),
     )
     encoded = rows.select(*keys, order_by, item)
-    block = if_balanced(rows, keys, id_block(order_by))
     return (
-        number_rows(encoded, keys, [order_by], "_place", block)
+        number_rows(encoded, keys, [order_by], "_place")
         .groupBy(*keys, F.expr(f"int(_place DIV {block_size:d}) AS block_index"))
         .agg(
             F.min(order_by).alias("first"),

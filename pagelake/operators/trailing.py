@@ -2,84 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagelake.functions.dates import MICROS_PER_SECOND, time_bucket
-from pagelake.operators.groups import crowded_groups, fold_earlier
+from pagelake.functions.dates import MICROS_PER_SECOND
+from pagelake.operators.groups import fold_earlier
 from pagelake.storage.paths import stage
 
-# A longer bucket copies fewer rows, a shorter one cuts a busy group finer.
-_WINDOWS_PER_BUCKET = 5
-
 
 def trailing_counts(
-    df: DataFrame, keys: Sequence[str], time: str, seconds: int, tests: Mapping[str, Column]
+    df: DataFrame, keys: Sequence[str], time: str, seconds: float, tests: Mapping[str, Column]
 ) -> DataFrame:
     """For each test, count the group's rows that are strictly earlier and under `seconds` old.
 
     `oldest` is the time of the oldest such row, whatever the tests say, and null if there is none.
     Copies of a row count once and give one row. Keys must not be null.
 
-    A group is cut into buckets of a few windows, and rows near the end of one are copied into the
-    next. A bucket too full for one task, as a stuck clock would make it, is spread further.
-    """
-    bucket_seconds = seconds * _WINDOWS_PER_BUCKET
-    home = time_bucket(time, bucket_seconds)
-    reach = F.floor((F.unix_seconds(time) + seconds) / bucket_seconds)
-    filed = df.withColumn("_bucket", F.explode(F.sequence(home, reach)))
-    bucket, span = [*keys, "_bucket"], seconds * MICROS_PER_SECOND
-
-    def marked(rows: DataFrame) -> DataFrame:
-        return rows.distinct().withColumns({**tests, "_micros": F.unix_micros(time)})
-
-    crowded = crowded_groups(filed, bucket)
-    if crowded.isEmpty():
-        counted = _count_in_one_task(marked(filed.repartition(*bucket)), bucket, span, tests)
-    else:
-        crowded = stage(crowded, "crowded")
-        calm, busy = (filed.join(crowded, bucket, how) for how in ("anti", "semi"))
-        counted = _count_in_one_task(marked(calm.repartition(*bucket)), bucket, span, tests)
-        counted = counted.unionByName(_count_across_tasks(marked(busy), bucket, span, tests))
-    oldest = F.expr("timestamp_micros(IF(_oldest < _micros, _oldest, NULL))")
-    at_home = counted.where(F.col("_bucket") == home).withColumn("oldest", oldest)
-    return at_home.select(*df.columns, *tests, "oldest")
-
-
-def _count_in_one_task(
-    rows: DataFrame, bucket: Sequence[str], span: int, flags: Collection[str]
-) -> DataFrame:
-    """Counts are differences of running totals; a sliding frame would be quadratic in a burst."""
-    in_order = Window.partitionBy(*bucket).orderBy("_micros")
-    earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
-    expired = in_order.rangeBetween(Window.unboundedPreceding, -span)
-    counts = {
-        flag: F.count_if(flag).over(earlier) - F.count_if(flag).over(expired) for flag in flags
-    }
-    oldest = F.coalesce(F.max("_next").over(expired), F.min("_micros").over(earlier))
-    linked = rows.withColumn("_next", F.lead("_micros").over(in_order))
-    return linked.withColumns({**counts, "_oldest": oldest}).drop("_next")
-
-
-def _count_across_tasks(
-    rows: DataFrame, bucket: Sequence[str], span: int, flags: Collection[str]
-) -> DataFrame:
-    """Counts are running totals of a sweep backwards in time, which any number of tasks can share.
-
+    Counts are running totals of a sweep backwards in time, which any number of tasks can share.
     The rows of one instant are merged first. They start to count (step 1) where they expire, and
     stop (step -1) at their own time, where they also read the totals off.
     """
-    instant = [*bucket, "_micros"]
+    span, instant = round(seconds * MICROS_PER_SECOND), [*keys, "_micros"]
+    rows = stage(df.distinct(), "distinct").withColumn("_micros", F.unix_micros(time))
+    own = F.struct(*[F.count_if(test).alias(name) for name, test in tests.items()])
     events = (
         rows.groupBy(instant)
-        .agg(F.struct(*[F.count_if(flag).alias(flag) for flag in flags]).alias("_own"))
+        .agg(own.alias("_own"))
         .withColumn("_step", F.explode(F.lit([-1, 1])))
         .withColumn("_sweep", F.expr(f"-_micros - IF(_step = 1, {span:d}, 0)"))
     )
-    folds = {flag: (F.sum, F.col("_own")[flag] * F.col("_step")) for flag in flags}
+    folds = {name: (F.sum, F.col("_own")[name] * F.col("_step")) for name in tests}
     folds["_oldest"] = (F.min, F.col("_micros"))
-    swept = fold_earlier(events, bucket, ["_sweep", "_step"], folds).where("_step = -1")
-    counts = [(F.col(flag) - F.col("_own")[flag]).alias(flag) for flag in flags]
-    return rows.drop(*flags).join(swept.select(*instant, *counts, "_oldest"), instant)
+    swept = fold_earlier(events, keys, ["_sweep", "_step"], folds).where("_step = -1")
+    counts = [(F.col(name) - F.col("_own")[name]).alias(name) for name in tests]
+    oldest = F.expr("timestamp_micros(IF(_oldest < _micros, _oldest, NULL)) AS oldest")
+    counted = rows.join(swept.select(*instant, *counts, oldest), instant)
+    return counted.select(*df.columns, *tests, "oldest")

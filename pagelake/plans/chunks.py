@@ -10,9 +10,20 @@ from collections.abc import Iterable, Mapping
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from pagelake.catalog import Schema, as_struct, load
-from pagelake.functions.params import has_param, is_sendable_key, overlay, params_of
+from pagelake.functions.params import (
+    from_variants,
+    has_param,
+    is_literal,
+    is_sendable_key,
+    literal_keys,
+    literals_of,
+    overlay,
+    param_text,
+    params_of,
+)
 from pagelake.operators.groups import number_rows
 
 
@@ -28,13 +39,14 @@ def as_chunks(
     params: Mapping[str, object],
     fields: str = "",
 ) -> DataFrame:
-    """Make a chunk of each row. Parameter values may be columns of the rows or plain values."""
+    """Make a chunk of each row. Parameter values may be text columns or plain values."""
     return rows.withColumns(
         {
             "chunk_id": F.col(chunk_id) if isinstance(chunk_id, str) else chunk_id,
             "api_name": F.lit(api_name),
             "fields": F.lit(fields),
             "params": params_of(params),
+            "literals": literal_keys(params),
         }
     )
 
@@ -46,18 +58,41 @@ def chunks_of(
     fields: str = "",
 ) -> DataFrame:
     """One chunk per set of parameters, numbered in order. The default is the whole endpoint."""
-    texts = [
-        [(key, None if value is None else str(value)) for key, value in params.items()]
-        for params in param_sets
-    ]
+    param_sets = list(param_sets)
+    texts = [[(key, param_text(value)) for key, value in own.items()] for own in param_sets]
+    literals = [[key for key, value in own.items() if is_literal(value)] for own in param_sets]
     numbers = pa.array(range(len(texts)), pa.int64())
-    maps = pa.array(texts, pa.map_(pa.string(), pa.string()))
-    listed = pa.table({"chunk_id": numbers, "chunk_index": numbers, "params": maps})
+    listed = pa.table(
+        {
+            "chunk_id": numbers,
+            "chunk_index": numbers,
+            "params": pa.array(texts, pa.map_(pa.string(), pa.string())),
+            "literals": pa.array(literals, pa.list_(pa.string())),
+        }
+    )
     return spark.createDataFrame(listed).withColumns(
         {"api_name": F.lit(api_name), "fields": F.lit(fields)}
     )
 
 
+def with_base_params(chunks: DataFrame, base: Mapping[str, object]) -> DataFrame:
+    """Lay each chunk's parameters over plain values. Whichever wins keeps its type."""
+    chunks = with_text_params(chunks)
+    inherited = F.array_except(literal_keys(base), F.map_keys("params"))
+    return chunks.withColumns(
+        {
+            "params": overlay(params_of(base), F.col("params")),
+            "literals": F.concat(inherited, literals_of(chunks)),
+        }
+    )
+
+
+def with_text_params(chunks: DataFrame) -> DataFrame:
+    """Turn `params` of type `map<string,variant>` into text and `literals`; leave text as it is."""
+    typed = isinstance(chunks.schema["params"].dataType.valueType, VariantType)
+    return chunks.withColumns(from_variants(F.col("params"))) if typed else chunks
+
+
 def sendable_keys(rows: DataFrame, column: str) -> DataFrame:
     """The distinct values of a column that can be sent as members of a list parameter."""
     return rows.where(is_sendable_key(F.col(column))).select(column).distinct()
@@ -83,9 +118,13 @@ def batch_keys(keys: DataFrame, column: str, size: int) -> DataFrame:
 
 
 def with_runs(chunks: DataFrame, runs: DataFrame, how: str = "inner") -> DataFrame:
-    """Join queued chunks to their runs, with `params` laid over the run's `base_params`."""
-    merged = overlay(F.coalesce("base_params", params_of({})), F.col("params"))
-    return chunks.join(runs, "run_id", how).withColumn("params", merged).drop("base_params")
+    """Join queued chunks to their runs, with `params` laid over the run's `base_params`.
+
+    Both are maps of text, or both of variants, whose numbers and booleans are sent as such.
+    """
+    merged = overlay(F.coalesce("base_params", F.create_map()), F.col("params"))
+    joined = chunks.join(runs, "run_id", how).withColumn("params", merged)
+    return with_text_params(joined.drop("base_params"))
 
 
 def queued_chunks(spark: SparkSession, data_dir: str, api_name: str | None = None) -> DataFrame:

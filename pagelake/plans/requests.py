@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagelake.functions.params import overlay, params_of, row_count_param, start_offset
+from pagelake.functions.params import literals_of, overlay, params_of, row_count_param, start_offset
 from pagelake.functions.replies import backoff_seconds, reply_class
 from pagelake.landing.pages import ARRIVAL, PAGE, before_end, response_facts, summarise_chunks
 from pagelake.operators.groups import expand, join_summary
@@ -80,18 +80,30 @@ def as_page_chunks(pages: DataFrame, chunks: DataFrame) -> DataFrame:
     A page asks with the `fields` and `params` of its chunk, which becomes `source_chunk_id`.
     `chunk_known` is false where that chunk is gone, and its parameters with it.
     """
-    sent = F.map_filter(
-        params_of({"offset": F.col("page_offset"), "limit": F.col("page_limit")}),
-        lambda _, value: value.isNotNull(),
-    )
-    asked = pages.join(chunks.select("chunk_id", "fields", "params"), "chunk_id", "left")
-    return asked.withColumns(
+    requests = chunks.select("chunk_id", "fields", "params", literals_of(chunks).alias("literals"))
+    asked = pages.join(requests, "chunk_id", "left").withColumns(
         {
-            "source_chunk_id": F.col("chunk_id"),
-            "chunk_id": F.concat_ws("@", *PAGE),
             "chunk_known": F.col("params").isNotNull(),
             "fields": F.coalesce("fields", F.lit("")),
-            "params": overlay(F.coalesce("params", params_of({})), sent),
+            "params": F.coalesce("params", params_of({})),
             "paging": F.lit("single"),
         }
     )
+    return narrowed(asked, F.col("page_offset"), F.col("page_limit"))
+
+
+def narrowed(chunks: DataFrame, offset: Column, limit: Column) -> DataFrame:
+    """Make each row a chunk of its own for the rows of its `source_chunk_id` from `offset` on.
+
+    Both bounds are 64-bit numbers. A null `limit` leaves the chunk's own as it is.
+    """
+    bounds = params_of({"offset": offset, "limit": limit})
+    sent = F.map_filter(bounds, lambda _, value: value.isNotNull())
+    return chunks.withColumns(
+        {
+            "source_chunk_id": F.col("chunk_id"),
+            "chunk_id": F.concat_ws("@", "chunk_id", offset),
+            "params": overlay(F.col("params"), sent),
+            "literals": F.array_union(literals_of(chunks), F.map_keys(sent)),
+        }
+    )

@@ -6,6 +6,7 @@ import json
 import random
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from http.client import HTTPException
 
 OK = 0
 THROTTLED = 40203
@@ -17,24 +18,27 @@ DEFAULT_TIMEOUT_SECONDS = 60.0
 # Quotas count calls per sliding window; the default stands in where none is known.
 QUOTA_WINDOW_SECONDS = 60
 DEFAULT_QUOTA = 60
-# An offset or limit parameter counts only if it is written like this.
+# An offset or limit that is given as text counts only if it is written like this.
 ROW_COUNT_PATTERN = "[0-9]{1,9}"
 # The field that the start_date and end_date parameters bound.
 DATE_FIELD = "trade_date"
 
+# What a service raises when a request or its reply is lost or garbled on the way.
+TRANSPORT_ERRORS = (OSError, EOFError, HTTPException, UnicodeDecodeError)
+
 
 @dataclass(frozen=True)
 class Request:
     """One call to an endpoint. It holds no credentials; those stay inside the service."""
 
     api_name: str
-    params: Mapping[str, str | int | None]
+    params: Mapping[str, str | int | float | bool | None]
     fields: str = ""
     timeout: float | None = DEFAULT_TIMEOUT_SECONDS
     account_id: int | None = None
 
 
-# A service answers a request with the raw reply body, and raises on a transport failure.
+# A service answers a request with the raw reply body, or raises one of `TRANSPORT_ERRORS`.
 # It is pickled and called on executors.
 Service = Callable[[Request], str]
 
@@ -89,10 +93,13 @@ class RetryPolicy:
 
 
 def send(service: Service, request: Request) -> Reply:
-    """Send one request. Whatever the service raises is a transport failure, kept as text."""
+    """Send one request, keeping a transport failure as text.
+
+    Any other error, such as a missing token, would not pass with a retry, and ends the job.
+    """
     try:
         body = service(request)
-    except Exception as error:
+    except TRANSPORT_ERRORS as error:
         return Reply(error_text=f"{type(error).__name__}: {error}")
     return read_reply(body)
 

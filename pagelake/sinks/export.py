@@ -1,4 +1,8 @@
-"""Export a whole table as one CSV dataset that spreadsheets and other tools read as it was."""
+"""Export a whole table as one CSV dataset that spreadsheets and other tools read as it was.
+
+Each export to a path is written in full to a new numbered subfolder, and takes the place of the
+one before only when it is complete. Nothing under the path is ever changed or deleted.
+"""
 
 from __future__ import annotations
 
@@ -9,12 +13,22 @@ from pyspark.sql import functions as F
 
 from pagelake.catalog import Schema, as_struct
 from pagelake.operators.groups import number_rows
-from pagelake.sinks.files import PART_GLOB, PartFiles, reader_for
-from pagelake.storage.paths import escape_glob, qualify, task_filesystem
+from pagelake.sinks.files import reader_for
+from pagelake.storage.paths import escape_glob
+from pagelake.storage.tables import Versions
 
-# This file in an export's folder says whether the export was written to its end.
-_STATUS_FILE = "_STATUS"
-_WRITING, _COMPLETE = b"writing\n", b"complete\n"
+_BOM = "﻿"
+_CSV_WRITE_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+# How Spark's writer spells the numbers that have no digits.
+_SPECIAL_NUMBERS = {"nanValue": "NaN", "positiveInf": "Infinity", "negativeInf": "-Infinity"}
 
 
 def export_csv(
@@ -23,39 +37,36 @@ def export_csv(
     columns: Sequence[str] | None = None,
     order_by: Sequence[str] = (),
     bom: bool = False,
-) -> None:
-    """Write `columns`, by default all, as UTF-8 files with a header, replacing an earlier export.
+) -> str:
+    """Write `columns`, by default all, as UTF-8 files with a header, and return their folder.
 
     With `order_by`, the files in name order hold the rows in that order. `bom` starts each file
     with the byte-order mark by which spreadsheets recognise UTF-8. Null and empty text are both
-    written as an empty cell. Other files in the folder are left alone.
+    written as an empty cell. If the export fails, an earlier one at `path` stays current.
     """
-    spark = rows.sparkSession
-    files = PartFiles(spark, path, "csv", bom)
-    if files.holds_input_of(rows):
-        raise ValueError("cannot replace an export with rows that are read from it")
     cells = (rows.orderBy(*order_by) if order_by else rows).select(*(columns or ["*"]))
-    whole_folder = spark.sql("SELECT '' AS output, true AS stays_empty")
-    _set_status(files.root, _WRITING)
-    files.reset(whole_folder, cells.schema)
-    files.write(cells.replace("", None).selectExpr("*", "'' _output", "spark_partition_id() _part"))
-    _set_status(files.root, _COMPLETE)
+    first, *others = cells.columns
+    # A lone empty cell needs its quotes, or it would make a blank line, which readers skip.
+    empty = "" if others else '""'
+    if not others:
+        cells = cells.select(F.coalesce(cells[0].cast("string"), F.lit("")))
+    writer = cells.toDF(_BOM * bom + first, *others).write.options(**_CSV_WRITE_OPTIONS)
+    with Versions(rows.sparkSession, path).commit(full=True) as folder:
+        writer.csv(folder, mode="errorifexists", emptyValue=empty)
+    return folder
 
 
-def _set_status(root: str, status: bytes) -> None:
-    filesystem, folder = task_filesystem(root)
-    filesystem.create_dir(folder)
-    with filesystem.open_output_stream(f"{folder}/{_STATUS_FILE}") as file:
-        file.write(status)
+def export_folder(spark: SparkSession, path: str) -> str:
+    """The folder that holds the files of the last complete export to `path`."""
+    if folders := Versions(spark, path).live():
+        return folders[-1]
+    raise FileNotFoundError(f"no export to {path} was completed")
 
 
 def read_export(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read an export back under a declared schema. One that was stopped midway is refused."""
-    filesystem, folder = task_filesystem(qualify(spark, path))
-    with filesystem.open_input_stream(f"{folder}/{_STATUS_FILE}") as status:
-        if status.read() != _COMPLETE:
-            raise OSError(f"the export at {path} is incomplete")
-    return reader_for(spark, "csv").schema(schema).load(f"{escape_glob(path)}/{PART_GLOB}.csv")
+    """Read the last complete export back under a declared schema."""
+    reader = reader_for(spark, "csv").options(**_SPECIAL_NUMBERS).schema(schema)
+    return reader.load(escape_glob(export_folder(spark, path)))
 
 
 def read_export_in_order(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -63,8 +74,8 @@ def read_export_in_order(spark: SparkSession, path: str, schema: Schema) -> Data
     # A multi-line CSV file is read whole and in order by one task.
     lines = read_export(spark, path, schema).selectExpr(
         "*",
-        "int(substring_index(substr(_metadata.file_name, 6), '.', 1)) AS _part",
+        "struct(int(split_part(_metadata.file_name, '-', 2)), _metadata.file_name) AS _file",
         "monotonically_increasing_id() AS _line",
     )
-    numbered = number_rows(lines, [], ["_part", "_line"], "position", F.col("_part"))
+    numbered = number_rows(lines, [], ["_file", "_line"], "position", F.col("_file"))
     return numbered.select("position", *as_struct(schema).names)

@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby, islice
 from posixpath import dirname
-from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +33,6 @@ from pagelake.catalog import FILE_FORMATS, Schema, as_struct
 from pagelake.session import one_task_per_core
 from pagelake.storage.paths import escape_glob, qualify, task_filesystem
 
-PART_GLOB = "part-" + "[0-9]" * 7
-
 # The dialect written here: quotes are doubled, nothing is trimmed, and cells may span lines.
 _CSV_READ_OPTIONS = {
     "header": "true",
@@ -48,23 +45,26 @@ _CSV_READ_OPTIONS = {
 }
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _PART_NAME = "part-%07d"
+_PART_GLOB = "part-" + "[0-9]" * 7
 _BATCHES_PER_ROW_GROUP = 25
 
 
 class PartFiles:
-    """The outputs under one root folder, all of one format."""
+    """The outputs under one root folder, all of one format.
+
+    A `tag` ends the names of part files, so that those of one schema can be read apart.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str, bom: bool = False):
+    def __init__(self, spark: SparkSession, root: str, file_format: str, tag: str = ""):
         check_format(file_format)
         self.spark = spark
         self.root = qualify(spark, root)
         self.file_format = file_format
-        self.bom = bom
+        self.tag = tag
 
-    def holds_input_of(self, rows: DataFrame) -> bool:
-        """Whether `rows` are read from files under the root, which a write could pull away."""
-        folder = urlsplit(self.root).path + "/"
-        return any(unquote(urlsplit(file).path).startswith(folder) for file in rows.inputFiles())
+    def tagged(self, tag: str) -> PartFiles:
+        """The part files with another tag under the same root."""
+        return PartFiles(self.spark, self.root, self.file_format, tag)
 
     def reset(self, outputs: DataFrame, schema: StructType) -> None:
         """Empty the existing parts of each `output`. One that `stays_empty` gets at least one."""
@@ -72,10 +72,12 @@ class PartFiles:
 
         def reset_each(batches: Iterator[pa.RecordBatch]) -> None:
             for batch in batches:
-                for row in batch.to_pylist():
-                    writer.reset(**row)
+                for output, stays_empty in zip(*batch.to_pydict().values()):
+                    writer.empty_parts(output)
+                    if stays_empty:
+                        writer.write(output, 0, [])
 
-        _for_each_partition(outputs.select("output", "stays_empty"), reset_each)
+        for_each_partition(outputs.select("output", "stays_empty"), reset_each)
 
     def write(self, rows: DataFrame) -> None:
         """Write the other columns of each row to the `_part` of its `_output`.
@@ -89,12 +91,12 @@ class PartFiles:
             for (output_name, number), pieces in groupby(slices, key=lambda piece: piece[0]):
                 writer.write(output_name, number, (piece for _, piece in pieces))
 
-        _for_each_partition(rows, write_each)
+        for_each_partition(rows, write_each)
 
     def read(self, schema: Schema | None) -> DataFrame:
         """All rows on disk, with their `_file` below the root and their `_place` in it, from 0."""
         reader = reader_for(self.spark, self.file_format).options(
-            recursiveFileLookup="true", pathGlobFilter=f"{PART_GLOB}.{self.file_format}"
+            recursiveFileLookup="true", pathGlobFilter=f"{_PART_GLOB}{self.tag}.{self.file_format}"
         )
         # Spark would otherwise start a task for every output just to list it.
         with one_task_per_core(self.spark, _LISTING_TASKS):
@@ -109,10 +111,11 @@ class PartFiles:
 
     def file_of(self, output: Column | str, part: Column | str) -> Column:
         """The `_file` that holds a part of an output."""
-        return F.format_string(f"%s/{_PART_NAME}.{self.file_format}", output, part)
+        return F.format_string(f"%s/{_PART_NAME}{self.tag}.{self.file_format}", output, part)
 
-    def _writer(self, schema: StructType) -> _Writer:
-        return _Writer(self.root, self.file_format, to_arrow_schema(schema.toNullable()), self.bom)
+    def _writer(self, schema: StructType) -> PartWriter:
+        fields = to_arrow_schema(schema.toNullable())
+        return PartWriter(self.root, self.file_format, fields, self.tag)
 
 
 def check_format(file_format: str) -> None:
@@ -149,30 +152,47 @@ def read_batches(
     return reduce(DataFrame.union, tables)
 
 
+def count_cells(root: str, output: str, part: int, file_format: str) -> tuple[list[str], int, int]:
+    """Read one part inside a task: its columns, rows, and cells that aren't null or empty."""
+    filesystem, folder = task_filesystem(root)
+    with filesystem.open_input_file(f"{folder}/{output}/{_PART_NAME % part}.{file_format}") as file:
+        if file_format == "csv":
+            csv.field_size_limit(2**31 - 1)
+            lines = csv.reader(io.TextIOWrapper(file, "utf-8", newline=""))
+            names, filled = next(lines), [len(cells) - cells.count("") for cells in lines]
+            return names, len(filled), sum(filled)
+        table = pq.ParquetFile(file).read(use_threads=False)
+    texts = (cells for cells in table.columns if cells.type == pa.string())
+    n_empty = sum(np.count_nonzero(pc.binary_length(cells).to_numpy() == 0) for cells in texts)
+    n_present = sum(len(cells) - cells.null_count for cells in table.columns)
+    return table.column_names, table.num_rows, int(n_present - n_empty)
+
+
 @dataclass(frozen=True)
-class _Writer:
+class PartWriter:
     """Writes single part files. It runs inside tasks."""
 
     root: str
     file_format: str
     schema: pa.Schema
-    bom: bool
-
-    def reset(self, output: str, stays_empty: bool) -> None:
-        """Empty the output's existing parts, or give it one empty part if it stays empty."""
-        filesystem, root = task_filesystem(self.root)
-        listing = filesystem.get_file_info(FileSelector(f"{root}/{output}", allow_not_found=True))
-        names = (re.fullmatch(rf"part-(\d{{7}})\.{self.file_format}", f.base_name) for f in listing)
-        parts = [int(name[1]) for name in names if name]
-        if stays_empty and not parts:
-            parts = [0]
-        for part in parts:
-            self.write(output, part, [])
+    tag: str = ""
 
     def write(self, output: str, part: int, batches: Iterable[pa.RecordBatch]) -> None:
         """Write a part under a hidden name first, so that no reader sees half of it."""
+        self._write_file(f"{output}/{_PART_NAME % part}{self.tag}.{self.file_format}", batches)
+
+    def empty_parts(self, output: str, first: int = 0) -> None:
+        """Empty the parts that an output already has from number `first` on, whatever their tag."""
+        filesystem, root = task_filesystem(self.root)
+        folder = FileSelector(f"{root}/{output}", allow_not_found=True)
+        for file in filesystem.get_file_info(folder):
+            part = re.fullmatch(rf"part-(\d{{7}})(-\w+)?\.{self.file_format}", file.base_name)
+            if part and int(part[1]) >= first:
+                self._write_file(f"{output}/{file.base_name}", [])
+
+    def _write_file(self, name: str, batches: Iterable[pa.RecordBatch]) -> None:
         filesystem, root = task_filesystem(self.root)
-        path = "/".join(filter(None, (root, output, f"{_PART_NAME % part}.{self.file_format}")))
+        path = f"{root}/{name}"
         draft = f"{dirname(path)}/.{uuid.uuid4().hex}.draft"
         filesystem.create_dir(dirname(path))
         with filesystem.open_output_stream(draft) as sink:
@@ -188,7 +208,7 @@ class _Writer:
     def _write_csv(self, sink: pa.NativeFile, batches: Iterator[pa.RecordBatch]) -> None:
         header = io.StringIO()
         csv.writer(header, lineterminator="\n").writerow(self.schema.names)
-        sink.write(header.getvalue().encode("utf-8-sig" if self.bom else "utf-8"))
+        sink.write(header.getvalue().encode("utf-8"))
         for batch in batches:
             if batch.num_columns == 1:
                 # A lone null would make a blank line, which readers skip.
@@ -218,9 +238,7 @@ def _count_within_runs(files: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(places)
 
 
-def _for_each_partition(
-    rows: DataFrame, action: Callable[[Iterator[pa.RecordBatch]], None]
-) -> None:
+def for_each_partition(rows: DataFrame, action: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
     """Run `action` on the Arrow batches of every partition, for its effect."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,12 +12,13 @@ from pagelake.catalog import Schema, as_struct
 from pagelake.protocol import Service
 from pagelake.sources.options import ScanOptions
 from pagelake.sources.scan import scan_in_waves
-from pagelake.storage.paths import stage
-from pagelake.storage.tables import KeyedTable, Table
+from pagelake.storage.paths import scratch_scope, stage
+from pagelake.storage.tables import KeyedTable, Table, read_folders
 
 _ROW_LABELS = "write_id string, chunk_id bigint, position bigint"
 _MANIFEST_SCHEMA = "output_id string, chunk_id bigint, n_rows bigint, write_id string"
 _FAILURE_SCHEMA = "chunk_id bigint, page_offset bigint, code int, message string"
+_CHUNK_ID = StructType().add("chunk_id", "long")
 
 
 class ChunkStore:
@@ -50,12 +51,26 @@ class ChunkStore:
         current = self._rows.read().join(self.manifest.read(), ["chunk_id", "write_id"], "semi")
         return current.drop("write_id")
 
+    def compact(self) -> None:
+        """Rewrite the current rows as one version, which spares readers the many small ones."""
+        writes = self.manifest.read().select("chunk_id", "write_id")
+        self._rows.replace(self._rows.read().join(writes, writes.columns, "semi"))
+
     def download(
         self, chunks: DataFrame, service: Service, options: ScanOptions = ScanOptions()
     ) -> None:
         """Fetch and store the chunks that aren't stored yet, noting failed ones in `failures`."""
-        due = stage(chunks.join(self.manifest.read(), "chunk_id", "left_anti"), "due")
-        for wave in scan_in_waves(due, service, options):
-            self.write(wave.outcomes().where("status = 'ok'"), wave.rows(self.schema, []))
-            if wave.any_call_failed:
-                self.failures.append(wave.failures)
+        with scratch_scope(chunks.sparkSession):
+            for wave in scan_in_waves(self._not_stored(chunks), service, options):
+                self.write(wave.row_counts(), wave.rows(self.schema, []))
+                if wave.any_call_failed:
+                    self.failures.append(wave.failures)
+
+    def _not_stored(self, chunks: DataFrame) -> DataFrame:
+        """Only the manifest's entries within the chunks' range of ids are read."""
+        span = Observation()
+        bounds = F.min("chunk_id").alias("low"), F.max("chunk_id").alias("high")
+        chunks = stage(chunks.observe(span, *bounds), "arrived")
+        entries = read_folders(chunks.sparkSession, self.manifest.versions.live(), _CHUNK_ID)
+        nearby = entries.where(F.col("chunk_id").between(span.get["low"], span.get["high"]))
+        return chunks.join(nearby, "chunk_id", "left_anti")

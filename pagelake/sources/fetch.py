@@ -18,12 +18,14 @@ from operator import itemgetter
 import pyarrow as pa
 
 from pagelake.functions.dates import MICROS_PER_SECOND
+from pagelake.functions.params import typed_values
 from pagelake.protocol import OK, Request, Service, send
 from pagelake.sources.options import ScanOptions
 from pagelake.sources.pacing import Pacer
 
 # One row per call. Its outcome is `retried`, `page`, `end` (the page that ends the data) or
-# `failed`. A `deferred` row stands for no call, but for the offset at which its lane must go on.
+# `failed`. A `deferred` row stands for no call, but for the offset at which its lane must go on,
+# and has a `page_limit` if a lane without a page size has learnt one.
 CALL_SCHEMA = pa.schema(
     {
         "page_offset": pa.int64(),
@@ -43,6 +45,7 @@ CALL_SCHEMA = pa.schema(
 
 _BATCH_CHARACTERS = 1 << 21
 _BATCH_CALLS = 2000
+_OFFSET_IGNORED = "the same short page came for two offsets; use serial or single paging"
 
 
 @dataclass(frozen=True)
@@ -50,6 +53,7 @@ class Lane:
     """The pages of one chunk that one worker fetches: every `n_lanes`-th page from `offset` on.
 
     Attributes:
+        literals: The parameters whose text is a JSON number or boolean, and is sent as such.
         start: The chunk's own offset, and `limit` its own limit.
         stop: The offset before which the chunk ends at the latest.
         origin: The offset from which pages have fixed bounds. None while there is one lane that
@@ -61,6 +65,7 @@ class Lane:
     api_name: str
     fields: str
     params: list[tuple[str, str | None]]
+    literals: list[str]
     account_id: int | None
     share: int | None
     paging: str
@@ -80,7 +85,7 @@ class Lane:
 
     def page_at(self, offset: int) -> tuple[dict, int | None]:
         """The parameters that ask for the page at `offset`, and the limit among them."""
-        params = dict(self.params)
+        params = typed_values(self.params, self.literals)
         if self.paging == "single" or (self.size == 0 and offset == self.start):
             # The chunk's own offset and limit go out as numbers; nothing is added.
             own = {"offset": self.start, "limit": self.limit}
@@ -100,13 +105,13 @@ class Lane:
 
 
 class Fetcher:
-    """Fetches the lanes of one task. `last_sent` is the time of the last call of earlier legs."""
+    """Fetches the lanes of one task for `seconds`. Paced calls count from `not_before` on."""
 
-    def __init__(self, service: Service, options: ScanOptions, last_sent: int):
+    def __init__(self, service: Service, options: ScanOptions, seconds: float, not_before: int):
         self._service = service
         self._options = options
-        self._pacer = Pacer(options.clock, last_sent)
-        self._deadline = time.monotonic() + options.leg_seconds
+        self._pacer = Pacer(options.clock, options.window_micros, not_before)
+        self._deadline = time.monotonic() + seconds
         self._leg_over = False
 
     def land(self, lanes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -139,24 +144,33 @@ class Fetcher:
         return (made for _, made in turns if made)
 
     def _walk(self, lane: Lane) -> Iterator[dict]:
-        offset, end_suspected = lane.offset, False
-        while lane.stop is None or offset < lane.stop:
-            outgrown = lane.split_at is not None and offset >= lane.split_at
-            if outgrown or (self._leg_over and not end_suspected):
-                yield {"page_offset": offset, "outcome": "deferred"}
+        offset, previous = lane.offset, None
+        for n_pages in count():
+            if lane.stop is not None and offset >= lane.stop:
+                return
+            if handed_back := self._hand_back(lane, offset, n_pages, previous):
+                yield handed_back
                 return
             params, limit = lane.page_at(offset)
             *retried, call = self._send(lane, params, offset, limit)
-            call["outcome"] = self._outcome(lane, call, end_suspected)
+            call.update(self._verdict(lane, call, previous))
             yield from (*retried, call)
 
             gives_up = call["outcome"] == "failed" and not self._options.continue_on_error
             self._leg_over |= gives_up or time.monotonic() >= self._deadline
             if call["outcome"] != "page":
                 return
-            n_rows = call["n_rows"]
-            end_suspected = n_rows == 0 or (not call["has_more"] and n_rows < limit)
-            offset = lane.offset_after(offset, limit, n_rows)
+            offset, previous = lane.offset_after(offset, limit, call["n_rows"]), call
+
+    def _hand_back(self, lane: Lane, offset: int, n_pages: int, last: dict | None) -> dict | None:
+        """The row that defers a lane, if it is due to be split or the leg is over."""
+        deferred = {"page_offset": offset, "outcome": "deferred"}
+        if lane.paging == "parallel" and _may_be_last(last):
+            return None
+        if lane.size == 0 and lane.paging != "serial" and n_pages >= self._options.split_after:
+            return deferred | {"page_limit": last["n_rows"]}
+        outgrown = lane.split_at is not None and offset >= lane.split_at
+        return deferred if outgrown or self._leg_over else None
 
     def _send(self, lane: Lane, params: dict, offset: int, limit: int | None) -> Iterator[dict]:
         """Send one request until it succeeds or the retry rule gives up, yielding every call."""
@@ -171,25 +185,41 @@ class Fetcher:
                 page_limit=limit,
                 attempt=attempt,
                 sent_at=sent_at,
-                received_at=clock.now(),
+                received_at=self._pacer.end_turn(lane.quota_key, lane.share),
                 outcome="retried",
             )
             if reply.code == OK or not retry.allows_retry(reply.code, attempt):
                 return
             clock.wait(round(retry.pause_after(attempt) * MICROS_PER_SECOND))
 
-    def _outcome(self, lane: Lane, call: dict, end_suspected: bool) -> str:
+    def _verdict(self, lane: Lane, call: dict, previous: dict | None) -> dict:
         if call["code"] != OK:
             pattern = self._options.past_end_pattern
-            return "end" if pattern and re.search(pattern, call["msg"] or "") else "failed"
-        empty, has_more = call["n_rows"] == 0, call["has_more"]
-        if lane.paging == "single" or has_more is False:
-            return "end"
-        if lane.paging == "parallel":
-            # A short page may be the service's cap and an empty one a hiccup: it takes two signs.
-            return "end" if empty and end_suspected else "page"
-        full = lane.size > 0 and call["n_rows"] >= call["page_limit"]
-        return "page" if not empty and (has_more or full) else "end"
+            past_end = pattern and re.search(pattern, call["msg"] or "")
+            return {"outcome": "end" if past_end else "failed"}
+        if _ends_data(lane.paging, call, previous):
+            return {"outcome": "end"}
+        # Reading on after short pages would never end if the service ignores the offset.
+        if _may_be_last(previous) and call["body"] == previous["body"]:
+            return {"outcome": "failed", "msg": _OFFSET_IGNORED}
+        return {"outcome": "page"}
+
+
+def _ends_data(paging: str, call: dict, previous: dict | None) -> bool:
+    if paging == "single" or call["has_more"] is False:
+        return True
+    if paging == "parallel":
+        # A short page may be the service's cap and an empty one a hiccup: it takes two signs.
+        return call["n_rows"] == 0 and _may_be_last(previous)
+    return call["n_rows"] == 0 if paging == "adaptive" else _may_be_last(call)
+
+
+def _may_be_last(call: dict | None) -> bool:
+    """Whether a page is empty, or not full and silent about further rows."""
+    if call is None:
+        return False
+    short = call["page_limit"] is None or call["n_rows"] < call["page_limit"]
+    return call["n_rows"] == 0 or (short and not call["has_more"])
 
 
 def _side_by_side(lanes: pa.RecordBatch, calls: list[dict]) -> pa.RecordBatch:

@@ -4,25 +4,29 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import urllib.request
 from collections.abc import Callable, Mapping, Sequence
 from copy import copy
 from dataclasses import dataclass, field, fields
 from functools import cached_property
 
-from pagelake.protocol import Request
+from pagelake.protocol import QUOTA_WINDOW_SECONDS, TRANSPORT_ERRORS, Request, read_reply
 from pagelake.sources.options import DEFAULT_WORKERS
 
 # For `proxies`: connect directly, whatever the environment says.
 NO_PROXY: Mapping[str, str] = {}
 
+_MASK = "***"
+_START_OF_ITEMS = re.compile(r'"items"\s*:\s*(?=\[)')
+
 
 @dataclass(frozen=True)
 class HttpService:
     """Posts `{"api_name", "token", "params", "fields"}` to `url` and returns the reply's text.
 
     The token exists only here: it is in no table, plan or error, and a reply that echoes it is
-    masked before it lands.
+    masked before it lands. The cells of a page are never altered.
 
     Attributes:
         url: The provider's address. Prefer https, since the token travels in the body.
@@ -30,6 +34,7 @@ class HttpService:
         proxies: A proxy per scheme. None takes them from the executor's environment.
         handlers: Further `urllib` handlers, for custom TLS settings for instance.
         workers: How many requests the ready-made jobs may have in flight at this provider.
+        window_seconds: The span over which this provider counts calls against a quota.
     """
 
     url: str
@@ -37,6 +42,7 @@ class HttpService:
     proxies: Mapping[str, str] | None = field(default=None, repr=False)
     handlers: Sequence[urllib.request.BaseHandler] = ()
     workers: int = DEFAULT_WORKERS
+    window_seconds: float = QUOTA_WINDOW_SECONDS
 
     def __post_init__(self) -> None:
         if not self.token:
@@ -52,9 +58,9 @@ class HttpService:
         )
         try:
             with self._opener.open(post, timeout=request.timeout) as reply:
-                return reply.read().decode().replace(token, "***")
-        except OSError as error:
-            raise OSError(f"{type(error).__name__}: {error}".replace(token, "***")) from None
+                return _masked(reply.read().decode(), token)
+        except TRANSPORT_ERRORS as error:
+            raise OSError(f"{type(error).__name__}: {error}".replace(token, _MASK)) from None
 
     @cached_property
     def _opener(self) -> urllib.request.OpenerDirector:
@@ -75,3 +81,12 @@ def token_from_environment(variable: str) -> Callable[[Request], str]:
         raise LookupError(f"the environment variable {variable} holds no token")
 
     return read_token
+
+
+def _masked(body: str, token: str) -> str:
+    if token not in body:
+        return body
+    start = stop = 0
+    if read_reply(body).n_rows and (items := _START_OF_ITEMS.search(body)):
+        start, stop = items.end(), json.JSONDecoder().raw_decode(body, items.end())[1]
+    return body[:start].replace(token, _MASK) + body[start:stop] + body[stop:].replace(token, _MASK)

@@ -1,19 +1,19 @@
-"""Jobs that pull market data from a service.
-
-Each takes the `service` to pull from. Without one, the tables in `data_dir` answer offline.
-"""
+"""Jobs that pull market data from a `service`. What to ask for comes from the tables."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelake.catalog import BAR_FIELDS, BAR_SCHEMA, CLOSING_SCHEMA, MEMBER_SCHEMA, PAIR, load
-from pagelake.client import Client
+from pagelake.client import READ_AHEAD, Client
 from pagelake.functions.dates import real_date
 from pagelake.functions.params import is_sendable_key
+from pagelake.functions.replies import is_throttled
 from pagelake.limits.quota import audit_calls, over_quota, with_quota
 from pagelake.limits.store import load_lines, open_store, resolve_paging
 from pagelake.operators.groups import join_summary
@@ -27,39 +27,37 @@ from pagelake.plans.chunks import (
     with_runs,
 )
 from pagelake.protocol import Service
-from pagelake.sources.market import (
-    ENDPOINT_KEYS,
-    options_for,
-    pull_history,
-    pull_listed_codes,
-    queued_bar_chunks,
-    serve,
-    serve_by,
-    serve_for,
-)
+from pagelake.sources.market import pull_history, pull_listed_codes, queued_bar_chunks
 from pagelake.sources.options import DEFAULT_WORKERS, ScanOptions
-from pagelake.sources.pacing import Clock, RehearsalClock
-from pagelake.sources.probe import with_limits
-from pagelake.sources.repair import repair_outcomes, replay_failed_pages
+from pagelake.sources.probe import quota_probes, with_page_sizes, with_quotas
+from pagelake.sources.repair import complete_chunks, repair_outcomes
 from pagelake.sources.scan import scan
-from pagelake.sources.snapshot import SnapshotService
+from pagelake.sources.sync import sync_bars, synced_bars
 from pagelake.storage.paths import scratch_path, stage
 from pagelake.storage.tables import save_as_table
 
 YEAR_2020 = ("20200101", "20201231")
 FIRST_QUARTER_2021 = ("20210101", "20210331")
+SYNC_DATES = ("20201231", "20210331", "20210430")
+
+# A run that isn't concurrent has its page size on trust from the store or from its owner, so it
+# too reads on after a short page.
+_PAGING_OF_RUN = """
+    CASE WHEN NOT auto_paging THEN 'single' WHEN concurrent THEN 'parallel' ELSE 'adaptive' END
+"""
 
 
 def scan_until_exhausted(
-    spark: SparkSession, data_dir: str, service: Service | None = None, page_size: int = 100
+    spark: SparkSession, data_dir: str, service: Service, page_size: int = 100
 ) -> DataFrame:
-    """Pull each index's members page by page from a service that never says whether it has more."""
-    service = service or SnapshotService(
-        index_weight=serve_by(spark, data_dir, "index_weight", "index_code", sends_has_more=False)
-    )
+    """Pull each index's members page by page from a service that never says whether it has more.
+
+    A short page ends an index. A very large one is shared among the workers, each of which may
+    then send one request past its end.
+    """
     indexes = sendable_keys(load(spark, data_dir, "index_weight"), "index_code")
     chunks = as_chunks(indexes, "index_code", "index_weight", {"index_code": F.col("index_code")})
-    options = options_for(spark, service, paging="serial", page_size=page_size)
+    options = ScanOptions.for_service(service, paging="strided", page_size=page_size)
     pulled = scan(chunks, service, options)
     return pulled.rows(MEMBER_SCHEMA, ["page_offset"]).select(
         "index_code", "position", "page_offset", "con_code", "trade_date", "weight"
@@ -67,28 +65,21 @@ def scan_until_exhausted(
 
 
 def scan_parallel_pages(
-    spark: SparkSession,
-    data_dir: str,
-    service: Service | None = None,
-    workers: int = DEFAULT_WORKERS,
+    spark: SparkSession, data_dir: str, service: Service, workers: int = DEFAULT_WORKERS
 ) -> DataFrame:
     """Pull all bars with concurrent requests, losing none to a cap below the page size."""
-    service = service or SnapshotService(daily=serve(spark, data_dir, "daily", page_cap=3000))
     options = ScanOptions(paging="parallel", workers=workers)
     page_index = F.expr(f"page_offset DIV {options.page_size} AS page_index")
     pulled = scan(chunks_of(spark, "daily"), service, options)
     return pulled.rows(BAR_SCHEMA, [page_index]).drop("chunk_id")
 
 
-def scan_unpaged(spark: SparkSession, data_dir: str, service: Service | None = None) -> DataFrame:
+def scan_unpaged(spark: SparkSession, data_dir: str, service: Service) -> DataFrame:
     """Send one request per stock, and return its bars with the service's sign of truncation."""
-    service = service or SnapshotService(
-        daily=serve_by(spark, data_dir, "daily", "ts_code", page_cap=100)
-    )
     codes = sendable_keys(load(spark, data_dir, "stock_basic"), "ts_code")
     params = {"ts_code": F.col("ts_code")}
     chunks = as_chunks(codes, "ts_code", "daily", params, field_list(CLOSING_SCHEMA))
-    pulled = scan(chunks, service, options_for(spark, service, paging="single"))
+    pulled = scan(chunks, service, ScanOptions.for_service(service, paging="single"))
     return pulled.rows(CLOSING_SCHEMA, ["has_more"]).select(
         "ts_code", "position", "trade_date", "close", "vol", "has_more"
     )
@@ -97,15 +88,14 @@ def scan_unpaged(spark: SparkSession, data_dir: str, service: Service | None = N
 def offset_limit(
     spark: SparkSession,
     data_dir: str,
-    service: Service | None = None,
+    service: Service,
     offset: int = 123,
     limit: int = 240_000,
     paging: str = "parallel",
 ) -> DataFrame:
     """Pull `limit` bars from `offset` on across many pages, asking for no row outside them."""
-    service = service or SnapshotService(daily=serve(spark, data_dir, "daily"))
     request = chunks_of(spark, "daily", [{"offset": offset, "limit": limit}])
-    pulled = scan(request, service, options_for(spark, service, paging=paging))
+    pulled = scan(request, service, ScanOptions.for_service(service, paging=paging))
     return pulled.rows(BAR_SCHEMA, ["page_offset"]).select(
         (F.col("position") + offset).alias("position"), "page_offset", *BAR_FIELDS
     )
@@ -114,66 +104,66 @@ def offset_limit(
 def scan_with_detected_cap(
     spark: SparkSession,
     data_dir: str,
-    service: Service | None = None,
+    service: Service,
     output_dir: str | None = None,
     account_id: int = 0,
 ) -> DataFrame:
-    """Pull each market endpoint whole, probing its page cap unless `output_dir` has it stored."""
-    service = service or SnapshotService(
-        stock_basic=serve(spark, data_dir, "stock_basic", page_cap=800),
-        daily=serve(spark, data_dir, "daily", page_cap=6000),
-        index_weight=serve(spark, data_dir, "index_weight", page_cap=2000, sends_has_more=False),
-    )
+    """Pull each market endpoint whole, probing its page cap unless `output_dir` has it stored.
+
+    With the cap known, all workers can share a long endpoint at fixed strides. `n_requests` counts
+    the requests up to its end, and `n_past_end` those that other workers sent beyond it.
+    """
     requests = [chunks_of(spark, name) for name in ("stock_basic", "daily", "index_weight")]
     chunks = reduce(DataFrame.union, requests).withColumns(
         {"chunk_id": F.col("api_name"), "account_id": F.lit(account_id).cast("long")}
     )
     store = open_store(spark, output_dir or scratch_path(spark, "limits"))
-    pulled = scan(with_limits(chunks, service, store), service, ScanOptions(paging="serial"))
-    return pulled.outcomes().selectExpr("api_name", "page_size AS page_cap", "n_requests", "n_rows")
+    options = ScanOptions.for_service(service, paging="strided", split_after=6)
+    pulled = scan(with_page_sizes(chunks, service, store, options), service, options)
+    return pulled.outcomes().selectExpr(
+        "api_name",
+        "page_size AS page_cap",
+        "n_requests - n_past_end AS n_requests",
+        "n_rows",
+        "n_past_end",
+    )
 
 
-def scan_chunks(spark: SparkSession, data_dir: str, service: Service | None = None) -> DataFrame:
+def scan_chunks(spark: SparkSession, data_dir: str, service: Service) -> DataFrame:
     """Pull every queued chunk of bars, and return each chunk's rows tied to the chunk."""
-    chunks = queued_bar_chunks(spark, data_dir)
-    service = service or SnapshotService(daily=serve_for(chunks, data_dir, "daily"))
-    pulled = scan(chunks, service, options_for(spark, service))
+    pulled = scan(queued_bar_chunks(spark, data_dir), service, ScanOptions.for_service(service))
     return pulled.rows(BAR_SCHEMA, ["run_id", "chunk_index"])
 
 
 def scan_runs_as_configured(
-    spark: SparkSession,
-    data_dir: str,
-    service: Service | None = None,
-    output_dir: str | None = None,
+    spark: SparkSession, data_dir: str, service: Service, output_dir: str | None = None
 ) -> DataFrame:
-    """Pull every queued chunk of bars with its own run's fields, paging mode and page size.
+    """Pull every queued chunk of bars with its own run's fields, paging, page size and quota.
 
     A size that is neither given nor stored is probed, once per account, and kept in `output_dir`.
+    Where a run's `max_pages`, or its paging being off, leaves rows behind, the chunk is
+    `truncated` and has a `resume_offset`.
     """
-    service = service or SnapshotService(
-        daily=serve(spark, data_dir, "daily", lookups=ENDPOINT_KEYS["daily"], page_cap=6000)
-    )
     lines = load_lines(spark, data_dir)
     runs = resolve_paging(load(spark, data_dir, "pull_runs").where("api_name = 'daily'"), lines)
-    unpaged_as_zero = runs.withColumn("page_size", F.expr("IF(auto_paging, page_size, 0)"))
-    store = open_store(spark, output_dir or scratch_path(spark, "limits"))
-    options = options_for(spark, service)
-    sized = stage(with_limits(unpaged_as_zero, service, store, options), "runs")
-    pulled = scan(with_runs(load(spark, data_dir, "chunks"), sized), service, options)
-    return pulled.outcomes().select(
-        "chunk_id", "run_id", "paging", "size_source", "page_size", "n_rows"
+    configured = with_quota(runs, lines).withColumns(
+        {"paging": F.expr(_PAGING_OF_RUN), "page_size": F.expr("IF(auto_paging, page_size, 0)")}
     )
+    store = open_store(spark, output_dir or scratch_path(spark, "limits"))
+    options = ScanOptions.for_service(service)
+    sized = with_page_sizes(stage(configured, "runs"), service, store, options)
+    chunks = stage(with_runs(load(spark, data_dir, "chunks"), sized), "chunks")
+    settings = ["chunk_id", "run_id", "paging", "size_source", "page_size", "quota"]
+    outcomes = scan(chunks, service, options).outcomes()
+    return outcomes.select(*settings, "n_rows", "truncated", "resume_offset")
 
 
 def scan_with_inferred_schema(
-    spark: SparkSession, data_dir: str, service: Service | None = None, api_name: str = "daily"
+    spark: SparkSession, data_dir: str, service: Service, api_name: str = "daily"
 ) -> DataFrame:
     """Pull an endpoint knowing only its name: probe the page cap and infer the column types."""
-    service = service or SnapshotService(
-        **{api_name: serve(spark, data_dir, api_name, page_cap=6000)}
-    )
-    return Client(spark, service, options_for(spark, service), detect_quota=False).get(api_name)
+    client = Client(spark, service, ScanOptions.for_service(service), detect_quota=False)
+    return client.get(api_name, paging="parallel")
 
 
 def pull_queue(
@@ -188,66 +178,152 @@ def pull_queue(
     Each asks for its run's endpoint and fields. One that fails is reported, and the rest go on.
     Calls keep to their account's stored quota; turn `paced` off for a provider without quotas.
     """
-    chunks = queued_chunks(spark, data_dir).select("chunk_id", "run_id", *PAIR, "fields", "params")
+    chunks = _queued_requests(spark, data_dir)
     if paced:
-        chunks = with_quota(chunks, load_lines(spark, data_dir))
-    pulled = scan(chunks, service, options_for(spark, service, continue_on_error=True), output_dir)
+        chunks = stage(with_quota(chunks, load_lines(spark, data_dir)), "chunks")
+    options = ScanOptions.for_service(service, continue_on_error=True)
+    pulled = scan(chunks, service, options, output_dir)
     return pulled.outcomes().select(
         "chunk_id", "run_id", "api_name", "status", "n_requests", "n_rows", "error_code"
     )
 
 
-def scan_under_shared_quota(
-    spark: SparkSession, data_dir: str, service: Service | None = None
-) -> DataFrame:
+def scan_under_shared_quota(spark: SparkSession, data_dir: str, service: Service) -> DataFrame:
     """Pull every queued chunk of bars within its account's quota, and audit the calls sent.
 
     One row per account with its `quota`, `n_requests`, `n_rows` and `n_over_quota`, the calls that
-    found the quota used up. Offline, the waits are rehearsed rather than slept.
+    were throttled or that by their times found the quota used up.
     """
-    clock = Clock() if service else RehearsalClock()
-    chunks = queued_bar_chunks(spark, data_dir)
-    service = service or SnapshotService(daily=serve_for(chunks, data_dir, "daily"))
-    lines = load_lines(spark, data_dir)
-    options = options_for(spark, service, clock=clock)
-    calls = scan(with_quota(chunks, lines), service, options).responses
+    chunks = with_quota(queued_bar_chunks(spark, data_dir), load_lines(spark, data_dir))
+    options = ScanOptions.for_service(service)
+    calls = scan(chunks, service, options).responses
+    sent = calls.select("response_id", *PAIR, "quota", "sent_at", "code", "n_rows")
     return (
-        audit_calls(calls.select("response_id", *PAIR, "quota", "sent_at", "n_rows"))
+        audit_calls(sent, options.window_seconds)
         .groupBy(*PAIR, "quota")
         .agg(
             F.count("*").alias("n_requests"),
             F.sum("n_rows").alias("n_rows"),
-            F.count_if(over_quota()).alias("n_over_quota"),
+            F.count_if(over_quota() | is_throttled(F.col("code"))).alias("n_over_quota"),
         )
     )
 
 
-def repair_failed_chunks(
+def probe_quota_live(
     spark: SparkSession,
     data_dir: str,
-    service: Service | None = None,
+    service: Service,
     output_dir: str | None = None,
+    probe_calls: int | None = None,
 ) -> DataFrame:
-    """Ask again for the failed pages of bars, and report which chunks that makes whole.
+    """Find the quota of each endpoint that an account uses, and pull its queued chunks within it.
+
+    One row per account and endpoint with what its probe found, and the pull's `n_rows`,
+    `n_throttled`, `n_requests` and `n_windows` since the probe began. `output_dir` keeps the table
+    `limits`, by which a later run skips the probes, and the pulled pages in the table `pages`.
+    """
+    folder = output_dir or scratch_path(spark, "probed")
+    store = open_store(spark, f"{folder}/limits")
+    options = ScanOptions.for_service(service, probe_calls=probe_calls)
+    pairs = load(spark, data_dir, "pull_runs").select(PAIR).distinct()
+    paced = with_quotas(pairs, service, store, options)
+    probed = stage(paced.join(quota_probes(store).read(), PAIR, "left"), "pairs")
+
+    admitted = probed.where("status IS DISTINCT FROM 'refused'").select(*PAIR, "quota")
+    pulled = scan(_queued_requests(spark, data_dir).join(admitted, PAIR), service, options)
+    pages = save_as_table(pulled.pages, f"{folder}/pages")
+    received = pages.groupBy(PAIR).agg(F.sum("n_rows").alias("n_rows"))
+    calls = pulled.responses.groupBy(PAIR).agg(
+        F.count("*").alias("n_requests"),
+        F.count_if(is_throttled(F.col("code"))).alias("n_throttled"),
+        F.max("sent_at").alias("last_call"),
+    )
+    elapsed = "unix_micros(last_call) - unix_micros(probed_at)"
+    return probed.join(received, PAIR, "left").join(calls, PAIR, "left").selectExpr(
+        *PAIR,
+        "status",
+        "rate_limit",
+        "n_probe_calls",
+        "IF(status = 'refused', NULL, nvl(n_rows, 0)) AS n_rows",
+        "nvl(n_throttled, 0) AS n_throttled",
+        "nvl(n_requests, 0) AS n_requests",
+        f"nvl(({elapsed}) DIV {options.window_micros}, 0) AS n_windows",
+    )
+
+
+def repair_failed_chunks(
+    spark: SparkSession, data_dir: str, service: Service, output_dir: str | None = None
+) -> DataFrame:
+    """Fetch what the stopped pulls of bars still lack, and report which chunks that makes whole.
 
     The new replies are kept, in the form of `responses`, as the table at `output_dir`.
     """
-    chunks = queued_chunks(spark, data_dir, "daily")
-    service = service or SnapshotService(daily=serve_for(chunks, data_dir, "daily"))
+    chunks = with_quota(queued_chunks(spark, data_dir, "daily"), load_lines(spark, data_dir))
     responses = load(spark, data_dir, "responses").where("api_name = 'daily'")
-    replies = replay_failed_pages(chunks, responses, service, options_for(spark, service))
-    replayed = save_as_table(replies, output_dir or scratch_path(spark, "replayed"))
-    return repair_outcomes(responses, replayed)
+    replies = complete_chunks(chunks, responses, service, ScanOptions.for_service(service))
+    added = save_as_table(replies, output_dir or scratch_path(spark, "replayed"))
+    return repair_outcomes(queued_chunks(spark, data_dir, "daily"), responses, added)
+
+
+def sync_new_bars(
+    spark: SparkSession,
+    data_dir: str,
+    service: Service,
+    output_dir: str | None = None,
+    end_dates: Sequence[str] = SYNC_DATES,
+) -> DataFrame:
+    """Bring the bars stored at `output_dir` up to each date in turn, pulling only the new days."""
+    table = synced_bars(spark, output_dir or scratch_path(spark, "bars"))
+    for sync_index, end_date in enumerate(end_dates):
+        sync_bars(table, service, end_date, sync_index, ScanOptions.for_service(service))
+    return table.read()
+
+
+def iterate_chunks_lazily(
+    spark: SparkSession,
+    data_dir: str,
+    service: Service,
+    last_day: date = date(2021, 4, 30),
+    read_ahead: int = READ_AHEAD,
+) -> DataFrame:
+    """Walk back month by month to where the history of bars begins, which is after two empty ones.
+
+    One row per month with its `n_rows` and `n_codes`, and `n_taken`, the months drawn by then.
+    """
+    drawn: list[date] = []
+
+    def months() -> Iterator[dict[str, str]]:
+        while True:
+            end = drawn[-1] - timedelta(days=1) if drawn else last_day
+            drawn.append(end.replace(day=1))
+            yield {"start_date": f"{drawn[-1]:%Y%m%d}", "end_date": f"{end:%Y%m%d}"}
+
+    options = ScanOptions.for_service(service)
+    client = Client(spark, service, options, detect_cap=False, detect_quota=False)
+    fields = field_list(CLOSING_SCHEMA)
+    chunks = client.iterate("daily", months(), fields, schema=CLOSING_SCHEMA, read_ahead=read_ahead)
+    turns, codes, n_empty = [], [], 0
+    for index, (params, rows, n_rows) in enumerate(chunks):
+        turns.append((index, params["start_date"], params["end_date"], n_rows, len(drawn)))
+        codes.append(rows.select(F.lit(index).alias("chunk_index"), "ts_code"))
+        n_empty = 0 if n_rows else n_empty + 1
+        if n_empty == 2:
+            break
+
+    schema = "chunk_index int, start_date string, end_date string, n_rows long, n_taken int"
+    n_codes = F.count_distinct("ts_code").alias("n_codes")
+    counted = reduce(DataFrame.union, codes).groupBy("chunk_index").agg(n_codes)
+    report = spark.createDataFrame(turns, schema).join(counted, "chunk_index", "left")
+    return report.selectExpr("* EXCEPT (n_codes, n_taken)", "nvl(n_codes, 0) AS n_codes", "n_taken")
 
 
 def fetch_for_keys(
     spark: SparkSession,
     data_dir: str,
-    service: Service | None = None,
+    service: Service,
     period: tuple[str, str] = YEAR_2020,
 ) -> DataFrame:
     """Pull the listed stocks from one endpoint, then a period of just their bars from another."""
-    service = service or _stocks_and_bars(spark, data_dir)
     pulled = pull_history(pull_listed_codes(spark, service), "ts_code", "ts_code", service, period)
     return pulled.rows(BAR_SCHEMA).select("ts_code", "position", *BAR_FIELDS[1:])
 
@@ -255,7 +331,7 @@ def fetch_for_keys(
 def batched_history_counts(
     spark: SparkSession,
     data_dir: str,
-    service: Service | None = None,
+    service: Service,
     output_dir: str | None = None,
     period: tuple[str, str] = FIRST_QUARTER_2021,
     batch_size: int = 3,
@@ -264,7 +340,6 @@ def batched_history_counts(
 
     Each batch's codes, requests and row count are reported in the table `batches` in `output_dir`.
     """
-    service = service or _stocks_and_bars(spark, data_dir)
     batches = stage(batch_keys(pull_listed_codes(spark, service), "ts_code", batch_size), "batches")
     pulled = pull_history(batches, "batch_index", "keys", service, period)
     report = pulled.outcomes().select("batch_index", "keys", "n_requests", "n_rows")
@@ -275,7 +350,7 @@ def batched_history_counts(
 def index_member_history(
     spark: SparkSession,
     data_dir: str,
-    service: Service | None = None,
+    service: Service,
     output_dir: str | None = None,
     period: tuple[str, str] = YEAR_2020,
 ) -> DataFrame:
@@ -283,11 +358,7 @@ def index_member_history(
 
     A stock is fetched once however many indexes hold it, into the table `bars` in `output_dir`.
     """
-    service = service or SnapshotService(
-        index_weight=serve(spark, data_dir, "index_weight"),
-        daily=serve_by(spark, data_dir, "daily", "ts_code"),
-    )
-    pulled = scan(chunks_of(spark, "index_weight"), service, options_for(spark, service))
+    pulled = scan(chunks_of(spark, "index_weight"), service, ScanOptions.for_service(service))
     members = stage(_latest_members(pulled.rows(MEMBER_SCHEMA)), "members")
     codes = members.select("con_code").distinct()
     bars = save_as_table(
@@ -313,8 +384,6 @@ def _latest_members(weights: DataFrame) -> DataFrame:
     return join_summary(members, latest, ["index_code", "as_of"])
 
 
-def _stocks_and_bars(spark: SparkSession, data_dir: str) -> SnapshotService:
-    return SnapshotService(
-        stock_basic=serve(spark, data_dir, "stock_basic"),
-        daily=serve_by(spark, data_dir, "daily", "ts_code"),
-    )
+def _queued_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every queued chunk asks for, without its run's options."""
+    return queued_chunks(spark, data_dir).select("chunk_id", "run_id", *PAIR, "fields", "params")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagelake.functions.params import row_count_param, start_offset
+from pagelake.functions.params import literals_of, row_count_param, start_offset
 from pagelake.sources.options import ScanOptions
 from pagelake.sources.pacing import share_quotas
 
@@ -14,39 +14,44 @@ from pagelake.sources.pacing import share_quotas
 MAX_FAN_OUT = 16
 _MAX_PAGE_SIZE = 999_999_999
 
+# Every chunk begins on one worker, so that one which fits a page costs one request.
 _FIRST_LANE = """
     struct(
-        api_name, fields, params, _account AS account_id, bigint(NULL) AS share,
-        IF(_size = 0 AND _paging != 'single', 'serial', _paging) AS paging,
+        api_name, fields, params, _literals AS literals, _account AS account_id,
+        bigint(NULL) AS share,
+        IF(_size = 0 AND _paging = 'parallel', 'adaptive', _paging) AS paging,
         _size AS size, _start AS start, _limit AS limit,
-        IF(_paging = 'single', NULL, _start + least(_limit, _max_pages * nullif(_size, 0))) AS stop,
-        _start AS offset, bigint(NULL) AS origin, 1 AS n_lanes,
-        _start + nullif(_size, 0)
-            * CASE _paging WHEN 'parallel' THEN 0 WHEN 'adaptive' THEN {split_after:d} END
-            AS split_at
+        IF(_paging = 'single', NULL, try_add(_start, least(_limit, _max_pages * nullif(_size, 0))))
+            AS stop,
+        _start AS offset, IF(_size > 0 AND _paging = 'parallel', _start, NULL) AS origin,
+        1 AS n_lanes,
+        _start + nullif(_size, 0) * CASE
+            WHEN _paging = 'parallel' THEN 1
+            WHEN _paging IN ('adaptive', 'strided') THEN {split_after:d}
+        END AS split_at
     )
 """
 
 
 def first_lanes(chunks: DataFrame, options: ScanOptions) -> DataFrame:
-    """Give each chunk its first `_lane` or lanes, set by its own columns or else by the options."""
+    """Give each chunk its first `_lane`, set by its own columns or else by the options."""
 
     def setting(name: str, data_type: str = "long") -> Column:
         shared = F.lit(getattr(options, name, None))
         return (F.coalesce(name, shared) if name in chunks.columns else shared).cast(data_type)
 
+    literals = literals_of(chunks)
     settings = {
+        "_literals": literals,
         "_account": setting("account_id"),
         "_paging": setting("paging", "string"),
         "_size": F.least(F.greatest(setting("page_size"), F.lit(0)), F.lit(_MAX_PAGE_SIZE)),
         "_max_pages": setting("max_pages"),
-        "_start": start_offset(F.col("params")),
-        "_limit": row_count_param(F.col("params"), "limit"),
+        "_start": start_offset(F.col("params"), literals),
+        "_limit": row_count_param(F.col("params"), "limit", literals),
     }
     lane = F.expr(_FIRST_LANE.format(split_after=options.split_after))
     lanes = chunks.withColumns(settings).withColumn("_lane", lane).drop(*settings)
-    if options.paging == "parallel" or "paging" in chunks.columns:
-        lanes = _split_outgrown(lanes, options)
     is_paced = options.quota > 0 or "quota" in chunks.columns
     return lanes.withColumn("_quota", setting("quota")) if is_paced else lanes
 
@@ -74,7 +79,12 @@ def _split_outgrown(lanes: DataFrame, options: ScanOptions) -> DataFrame:
 
 def next_lanes(deferred: DataFrame, options: ScanOptions) -> DataFrame:
     """Go on with each lane that was handed back from its `page_offset`, split if it is due."""
-    moved_on = F.col("_lane").withField("offset", F.col("page_offset"))
+    moved_on = (
+        F.col("_lane")
+        .withField("offset", F.col("page_offset"))
+        .withField("size", F.expr("nvl(page_limit, _lane.size)"))
+        .withField("split_at", F.expr("nvl2(page_limit, page_offset, _lane.split_at)"))
+    )
     return _split_outgrown(deferred.withColumn("_lane", moved_on), options)
 
 

@@ -1,55 +1,16 @@
-"""The market endpoints served from their landed tables, and the pulls that several jobs share."""
+"""The chunks and pulls of market data that several jobs share."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagelake.catalog import BAR_SCHEMA, Schema, load
+from pagelake.catalog import BAR_SCHEMA, Schema
 from pagelake.functions.dates import is_eight_digits
-from pagelake.functions.params import given
 from pagelake.plans.chunks import as_chunks, chunks_of, field_list, queued_chunks, sendable_keys
 from pagelake.protocol import Service
-from pagelake.sources.options import DEFAULT_WORKERS, ScanOptions
+from pagelake.sources.options import ScanOptions
 from pagelake.sources.scan import Scan, scan
-from pagelake.sources.snapshot import Endpoint, SnapshotService, publish
-
-# The fields by which each endpoint is usually asked for, most selective first.
-ENDPOINT_KEYS = {
-    "stock_basic": ("ts_code", "industry", "area"),
-    "daily": ("ts_code", "trade_date"),
-    "index_weight": ("index_code", "con_code", "trade_date"),
-}
-
-
-def serve(spark: SparkSession, data_dir: str, name: str, **behaviour) -> Endpoint:
-    """Publish a landed table in the order of its first column. `row_id` is never sent."""
-    table = load(spark, data_dir, name)
-    return publish(table, table.columns[0], table.drop("row_id").columns, **behaviour)
-
-
-def serve_by(spark: SparkSession, data_dir: str, name: str, key: str, **behaviour) -> Endpoint:
-    """Publish a landed table for requests that all list values of `key`."""
-    return serve(spark, data_dir, name, lookups=[key], requires_lookup=True, **behaviour)
-
-
-def serve_for(chunks: DataFrame, data_dir: str, name: str, **behaviour) -> Endpoint:
-    """Publish a landed table with just the lookups that these chunks need."""
-    keys = ENDPOINT_KEYS[name]
-    first_listed = [F.when(given(F.col("params"), key).isNotNull(), key) for key in keys]
-    asked = chunks.where(F.col("api_name") == name).select(F.coalesce(*first_listed)).distinct()
-    used = {key for (key,) in asked.collect()}
-    lookups = [key for key in keys if key in used]
-    only = bool(lookups) and None not in used
-    spark = chunks.sparkSession
-    return serve(spark, data_dir, name, lookups=lookups, requires_lookup=only, **behaviour)
-
-
-def options_for(spark: SparkSession, service: Service, **options) -> ScanOptions:
-    """Options with one worker per core for a snapshot, and else the `workers` a service names."""
-    if isinstance(service, SnapshotService):
-        return ScanOptions(workers=spark.sparkContext.defaultParallelism, **options)
-    return ScanOptions(workers=getattr(service, "workers", DEFAULT_WORKERS), **options)
 
 
 def queued_bar_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +35,7 @@ def trading_day_chunks(bars: DataFrame, schema: Schema = BAR_SCHEMA) -> DataFram
 def pull_listed_codes(spark: SparkSession, service: Service) -> DataFrame:
     """Pull the `ts_code` of every listed stock, keeping those that can be sent on."""
     request = chunks_of(spark, "stock_basic", [{"list_status": "L"}], "ts_code")
-    pulled = scan(request, service, options_for(spark, service))
+    pulled = scan(request, service, ScanOptions.for_service(service))
     return sendable_keys(pulled.rows("ts_code string"), "ts_code")
 
 
@@ -84,4 +45,4 @@ def pull_history(
     """Pull the bars of each row's comma-joined `codes` for a period, one chunk per row."""
     params = {"ts_code": F.col(codes), "start_date": period[0], "end_date": period[1]}
     chunks = as_chunks(code_lists, chunk_id, "daily", params, field_list(BAR_SCHEMA))
-    return scan(chunks, service, options_for(code_lists.sparkSession, service))
+    return scan(chunks, service, ScanOptions.for_service(service))

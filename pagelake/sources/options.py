@@ -4,10 +4,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pagelake.protocol import DEFAULT_PAGE_SIZE, DEFAULT_TIMEOUT_SECONDS, RetryPolicy
+from pagelake.functions.dates import MICROS_PER_SECOND
+from pagelake.protocol import (
+    DEFAULT_PAGE_SIZE,
+    DEFAULT_TIMEOUT_SECONDS,
+    QUOTA_WINDOW_SECONDS,
+    RetryPolicy,
+    Service,
+)
 from pagelake.sources.pacing import Clock
 
-PAGING_MODES = ("adaptive", "serial", "parallel", "single")
+PAGING_MODES = ("adaptive", "parallel", "strided", "serial", "single")
 DEFAULT_WORKERS = 5
 
 
@@ -16,14 +23,19 @@ class ScanOptions:
     """Options of one scan. A chunk's own `paging`, `page_size`, `max_pages` or `quota` column wins.
 
     Attributes:
-        paging: `serial` follows each chunk page by page, and `parallel` spreads its pages over the
-            workers. `adaptive` starts serially and spreads only the chunks that turn out long, so
-            short ones waste no request past their end. `single` sends one request, unchanged.
+        paging: How a chunk's pages are shared out, and where it ends if the service doesn't say.
+            `adaptive` follows it on one worker, spreads it once it turns out long, and reads on
+            until a page is empty. `parallel` spreads it after its first page, and passes over a
+            single empty page. `strided` spreads like `adaptive` and `serial` never does; both take
+            a short page for the end, so their page size must not exceed the service's cap.
+            `single` sends one request, unchanged.
         split_after: The pages that a worker fetches of a chunk before more workers join in.
-        page_size: Rows asked for per request. With 0 no limit is sent, and further requests
-            follow only while the service says that it has more.
-        max_pages: Pull at most this many pages' worth of rows per chunk. There is no other ceiling.
-        quota: Calls allowed per account and endpoint in any 60 seconds; 0 turns pacing off.
+        page_size: Rows asked for per request. With 0 no limit is sent.
+        max_pages: Pull at most this many pages' worth of rows per chunk, and report the chunks that
+            this cuts short as `truncated`. There is no other ceiling.
+        quota: Calls allowed per account and endpoint in any window; 0 turns pacing off.
+        window_seconds: The length of that window.
+        probe_calls: End a quota probe after this many calls, rather than when a window is over.
         workers: Tasks that send requests, and so the most requests in flight.
         continue_on_error: Drop a failed chunk whole and go on, instead of raising `ServiceError`.
         timeout: Seconds allowed per request, or None for no timeout.
@@ -42,6 +54,8 @@ class ScanOptions:
     page_size: int = DEFAULT_PAGE_SIZE
     max_pages: int | None = None
     quota: int = 0
+    window_seconds: float = QUOTA_WINDOW_SECONDS
+    probe_calls: int | None = None
     workers: int = DEFAULT_WORKERS
     continue_on_error: bool = False
     timeout: float | None = DEFAULT_TIMEOUT_SECONDS
@@ -58,3 +72,16 @@ class ScanOptions:
             raise ValueError("page_size must not be negative")
         if min(self.workers, self.split_after) < 1:
             raise ValueError("workers and split_after must be at least 1")
+        if self.window_seconds <= 0:
+            raise ValueError("window_seconds must be positive")
+
+    @classmethod
+    def for_service(cls, service: Service, **options) -> ScanOptions:
+        """Options with the `workers` and `window_seconds` that a service names, if it does."""
+        own = [name for name in ("workers", "window_seconds") if hasattr(service, name)]
+        return cls(**{name: getattr(service, name) for name in own} | options)
+
+    @property
+    def window_micros(self) -> int:
+        """The length of the quota window in the clock's unit."""
+        return round(self.window_seconds * MICROS_PER_SECOND)

@@ -1,14 +1,14 @@
 """Keep many tasks inside one quota without any of them talking to another.
 
-Each account and endpoint's quota is divided in whole calls among the tasks that fetch for it, and
-a task spaces its calls evenly, waiting before the first as well. So the shares add up to the quota
-in every window, also across a retried task or two scans run back to back.
+Each account and endpoint's quota is divided in whole calls among the tasks that fetch for it. A
+task spaces its calls evenly, waiting before the first as well, so that it can take over from a
+task that has just stopped.
 """
 
 from __future__ import annotations
 
-import math
 import time
+from collections import deque
 from collections.abc import Hashable, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from pagelake.functions.dates import MICROS_PER_SECOND
 from pagelake.operators.groups import join_summary
-from pagelake.protocol import QUOTA_WINDOW_SECONDS
 
 
 class Clock:
@@ -29,33 +28,26 @@ class Clock:
         time.sleep(micros / MICROS_PER_SECOND)
 
 
-class RehearsalClock(Clock):
-    """Jumps over every wait, to learn how a pull would be paced without sitting through it."""
-
-    def __init__(self) -> None:
-        self._skipped = 0
-
-    def now(self) -> int:
-        return super().now() + self._skipped
-
-    def wait(self, micros: int) -> None:
-        self._skipped += micros
-
-
 class Pacer:
-    """Spaces one task's calls, separately for each quota, counting from `not_before` or now."""
+    """Spaces one task's calls, separately for each quota, counting from `not_before` or now.
+
+    The service counts a call when it arrives, which may be as late as its reply. So a call also
+    waits until the reply that came a whole share of calls earlier is a window old.
+    """
 
-    def __init__(self, clock: Clock, not_before: int = 0):
-        self._clock = clock
+    def __init__(self, clock: Clock, window_micros: int, not_before: int = 0):
+        self._clock, self._window = clock, window_micros
         self._started = max(clock.now(), not_before)
         self._last_call: dict[Hashable, int] = {}
+        self._replies: dict[Hashable, deque[int]] = {}
 
     def next_turn(self, quota_key: Hashable, share: int | None) -> int:
         """The earliest time at which a call fits in `share` calls per window."""
         if not share:
-            return self._started
-        spacing = math.ceil(QUOTA_WINDOW_SECONDS * MICROS_PER_SECOND / share)
-        return self._last_call.get(quota_key, self._started) + spacing
+            return 0
+        due = self._last_call.get(quota_key, self._started) + -(-self._window // share)
+        replies = self._replies.get(quota_key, ())
+        return max(due, replies[0] + self._window) if len(replies) == share else due
 
     def take_turn(self, quota_key: Hashable, share: int | None) -> int:
         """Wait for the next turn, and return the time of the call."""
@@ -65,6 +57,12 @@ class Pacer:
         self._last_call[quota_key] = now
         return now
 
+    def end_turn(self, quota_key: Hashable, share: int | None) -> int:
+        """Note that the call has been answered, and return the time of the reply."""
+        now = self._clock.now()
+        self._replies.setdefault(quota_key, deque(maxlen=share or 0)).append(now)
+        return now
+
 
 def share_quotas(lanes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `_share`, the part of its `_quota` that a lane's `_task` may use; null if unlimited."""

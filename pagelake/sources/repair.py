@@ -1,4 +1,4 @@
-"""Complete stopped pulls by asking again for just their failed pages."""
+"""Complete stopped pulls by asking for just the rows that they lack."""
 
 from __future__ import annotations
 
@@ -7,35 +7,102 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelake.landing.pages import page_facts, summarise_chunks
-from pagelake.plans.requests import as_page_chunks, pages_to_replay
+from pagelake.functions.params import literals_of, row_count_param, start_offset
+from pagelake.landing.pages import PAGE, before_end, page_facts, summarise_chunks
+from pagelake.operators.groups import fold_earlier, id_block, join_summary
+from pagelake.plans.requests import narrowed, pages_to_replay
 from pagelake.protocol import Service
 from pagelake.sources.options import ScanOptions
 from pagelake.sources.scan import scan
+from pagelake.storage.paths import stage
 
+# The offset of the page after the last, for a chunk that has no limit.
+_OPEN_END = 2**63 - 1
 
-def replay_failed_pages(
+# Rows are missing from where the page before stopped. If that one failed or runs on into this
+# one, it is asked for anew, so that the new reply takes its place.
+_FIRST_MISSING = """
+    CASE WHEN before IS NULL THEN start
+         WHEN before.next_offset <= page_offset THEN before.next_offset
+         ELSE before.page_offset
+    END
+"""
+
+
+def complete_chunks(
     chunks: DataFrame, responses: DataFrame, service: Service, options: ScanOptions = ScanOptions()
 ) -> DataFrame:
-    """Send each page worth replaying again, and return the replies as further `responses`.
+    """Fetch what the chunks with passing failures lack, and return it as further `responses`.
 
-    A page whose chunk is gone cannot be asked for, since its parameters went with it.
+    That is their failed pages, any gap between pages, and all that lies after the last page if the
+    pull stopped there. A chunk that is gone cannot be completed, since its parameters went with it.
     """
-    pages = as_page_chunks(pages_to_replay(responses, options.retry), chunks).where("chunk_known")
-    replies = scan(pages, service, replace(options, continue_on_error=True)).responses
+    stopped = chunks.join(pages_to_replay(responses, options.retry), "chunk_id", "left_semi")
+    requests = stage(_with_bounds(stopped), "stopped")
+    missing = missing_ranges(_facts_within(requests, responses), requests)
+    ranges = narrowed(missing.join(requests, "chunk_id"), F.col("first_offset"), F.col("n_missing"))
+    replies = scan(ranges, service, replace(options, continue_on_error=True)).responses
     (last_id,) = responses.agg(F.max("response_id")).first()
     renumbered = F.col("response_id") + (last_id or 0) + 1
     as_landed = {"response_id": renumbered, "chunk_id": F.col("source_chunk_id")}
     return replies.withColumns(as_landed).select(responses.columns)
 
 
-def repair_outcomes(responses: DataFrame, replayed: DataFrame) -> DataFrame:
-    """For each chunk that was replayed: its `n_calls`, whether it is `repaired`, and its rows."""
-    touched = responses.join(replayed, "chunk_id", "left_semi").unionByName(replayed)
-    calls = replayed.groupBy("chunk_id").agg(F.count("*").alias("n_calls"))
-    return calls.join(summarise_chunks(page_facts(touched)), "chunk_id").selectExpr(
-        "chunk_id",
-        "n_calls",
-        "failure IS NULL AS repaired",
-        "IF(failure IS NULL, n_rows, NULL) AS n_rows",
+def missing_ranges(facts: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The `first_offset` and length `n_missing`, null if open, of what would make each chunk whole.
+
+    `bounds` has each chunk's `start` and, if it has a limit, its `stop`.
+    """
+    ends = summarise_chunks(facts).select("chunk_id", "end_offset")
+    ended = stage(bounds.select("chunk_id", "start", "stop").join(ends, "chunk_id", "left"), "ends")
+    landed = facts.join(ended, "chunk_id").where(before_end()).select(*PAGE, "start", "n_rows")
+    beyond = ended.where("end_offset IS NULL").selectExpr(
+        "chunk_id", f"nvl(stop, {_OPEN_END})", "start", "NULL"
     )
+    page = F.expr("struct(page_offset, page_offset + n_rows AS next_offset)")
+    folds, block = {"before": (F.max, page)}, id_block("page_offset")
+    return (
+        fold_earlier(landed.union(beyond), ["chunk_id"], ["page_offset"], folds, block)
+        .withColumn("first_offset", F.expr(_FIRST_MISSING))
+        .where("first_offset < page_offset")
+        .withColumn("n_missing", F.expr(f"nullif(page_offset, {_OPEN_END}) - first_offset"))
+        .select("chunk_id", "first_offset", "n_missing")
+    )
+
+
+def repair_outcomes(chunks: DataFrame, responses: DataFrame, added: DataFrame) -> DataFrame:
+    """For each chunk with `added` replies: their `n_calls`, whether it is `repaired`, and its rows.
+
+    It is repaired if its pages follow one another from its first offset on, without a failure, gap
+    or overlap, up to its limit or the end of the data.
+    """
+    calls = added.groupBy("chunk_id").agg(F.count("*").alias("n_calls"))
+    bounds = stage(_with_bounds(chunks).join(calls, "chunk_id"), "repaired")
+    facts = _facts_within(bounds, responses.unionByName(added))
+    closes = "NOT has_more OR n_rows = 0 AND has_more IS NULL"
+    whole = """
+        failure IS NULL AND NOT misaligned AND first_offset = start
+        AND (end_offset IS NOT NULL OR start + n_rows >= stop)
+    """
+    return (
+        join_summary(bounds, summarise_chunks(facts, closes), ["chunk_id"], "left")
+        .withColumn("repaired", F.expr(f"({whole}) IS TRUE"))
+        .selectExpr("chunk_id", "n_calls", "repaired", "IF(repaired, n_rows, NULL) AS n_rows")
+    )
+
+
+def _with_bounds(chunks: DataFrame) -> DataFrame:
+    """What each chunk asks for, with the offsets at which its rows `start` and `stop`."""
+    params, literals = F.col("params"), literals_of(chunks)
+    start = start_offset(params, literals)
+    stop = F.try_add(start, row_count_param(params, "limit", literals))
+    pacing = [name for name in ("account_id", "quota") if name in chunks.columns]
+    bounds = literals.alias("literals"), start.alias("start"), stop.alias("stop")
+    return chunks.select("chunk_id", "api_name", "fields", "params", *pacing, *bounds)
+
+
+def _facts_within(bounds: DataFrame, responses: DataFrame) -> DataFrame:
+    """The facts of the pages that begin within the bounds of their chunk."""
+    own = page_facts(responses).join(bounds.select("chunk_id", "start", "stop"), "chunk_id")
+    within = own.where("page_offset >= start AND (stop IS NULL OR page_offset < stop)")
+    return stage(within.drop("start", "stop"), "pages")

@@ -1,9 +1,10 @@
 """Run one paged pull per chunk, and land the replies before anything reads them.
 
 A chunk table has `chunk_id` (unique, of any orderable type), `api_name`, `fields` and `params`.
-Its other columns travel with the replies, unless a reply has a column of that name. The `offset`
-and `limit` parameters count rows across all pages of a chunk. Because the replies are landed first,
-reading a result never sends a request.
+That is a map of text, or of variants for numbers and booleans that shall be sent as such. Other
+columns travel with the replies, unless a reply has a column of that name. The `offset` and `limit`
+parameters count rows across all pages of a chunk. Because the replies are landed first, reading a
+result never sends a request.
 
 Fetching goes in legs, each one Spark job. A worker hands back the lanes that outgrow it or that it
 has no time for, and the next leg shares them out again.
@@ -12,8 +13,10 @@ has no time for, and the next leg shares them out again.
 from __future__ import annotations
 
 import logging
+import time
+import warnings
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
@@ -25,7 +28,8 @@ from pagelake.catalog import Schema
 from pagelake.landing.decode import decode_sound, error_message
 from pagelake.landing.fields import infer_types, inferred_schema
 from pagelake.landing.items import row_position, to_rows
-from pagelake.operators.groups import earliest_by
+from pagelake.operators.groups import earliest_by, join_summary
+from pagelake.plans.chunks import with_text_params
 from pagelake.protocol import Service, ServiceError
 from pagelake.sources.fetch import CALL_SCHEMA, Fetcher
 from pagelake.sources.lanes import distribute, first_lanes, next_lanes
@@ -48,8 +52,21 @@ _LEG_TALLIES = [
     "count_if(outcome = 'deferred') AS n_deferred",
     "count_if(_lane.n_lanes > 1) AS n_split",
     "nvl(max(response_id), 0) AS last_id",
-    "nvl(unix_micros(max(sent_at)), 0) AS last_sent",
+    # After two more turns of each task, a quota can be shared out anew without being overdrawn.
+    """nvl(max(unix_micros(received_at) + ceil({window} * least(_lane.share, 2) / _lane.share)), 0)
+       AS quotas_free_at""",
 ]
+# A failure reaches the other workers when their leg ends. Where it stops the scan, a leg is this
+# short at first, and never longer than the scan has been going well.
+_FIRST_LEG_SECONDS = 20.0
+
+# Rows may remain if the page that ended a chunk says so, or if a ceiling came before any end.
+_RESUME_OFFSET = """
+    CASE WHEN _stop IS NOT NULL THEN NULL
+         WHEN _end.has_more THEN _end.page_offset + _end.n_rows
+         WHEN _end IS NULL THEN greatest(_lane.start, _lane.stop)
+    END
+"""
 
 
 @dataclass(frozen=True)
@@ -63,6 +80,7 @@ class Scan:
         incomplete: Each chunk that `failed` or was left `unfinished`, with that `status` and the
             `page_offset`, `code` and `message` at which it stopped.
         any_call_failed: Whether any request was given up, be it only one past the end of the data.
+        options: The options of the scan.
     """
 
     chunks: DataFrame
@@ -70,6 +88,7 @@ class Scan:
     pages: DataFrame
     incomplete: DataFrame
     any_call_failed: bool
+    options: ScanOptions
 
     @property
     def failures(self) -> DataFrame:
@@ -97,30 +116,65 @@ class Scan:
         labels = ["chunk_id", row_position(), *keep]
         return to_rows(decode_sound(self.pages), schema or self.infer_schema(), labels)
 
+    def row_counts(self) -> DataFrame:
+        """The chunks that were pulled to their end, each with its `n_rows`."""
+        counts = self.pages.groupBy("chunk_id").agg(F.sum("n_rows").alias("_rows"))
+        finished = self.chunks.join(self.incomplete, "chunk_id", "left_anti")
+        counted = finished.join(counts, "chunk_id", "left")
+        return counted.withColumn("n_rows", F.expr("nvl(_rows, 0)")).drop("_rows")
+
     def outcomes(self) -> DataFrame:
-        """The chunks, each with `status`, `n_requests`, `n_rows`, `error_code` and `error_message`.
+        """The chunks, each with what became of it.
 
-        The status is `ok`, `failed` or `unfinished`. Only the first has a row count.
+        - `status` is `ok`, `failed` or `unfinished`, and only the first has `n_rows`.
+        - `n_requests` counts all calls, and `n_past_end` those that workers sent beyond the end.
+        - `truncated` says that an `ok` chunk stopped before its limit and the end of the data, as
+          `max_pages` or single paging can make it. The rest begins at `resume_offset`.
+        - `error_code` and `error_message` are those of a failure.
         """
-        calls = self.responses.selectExpr("chunk_id", "1L AS n_requests", "0 AS n_rows")
-        delivered = self.pages.selectExpr("chunk_id", "0L AS n_requests", "n_rows")
-        totals = calls.union(delivered).groupBy("chunk_id").sum("n_requests", "n_rows")
+        end = "min(struct(page_offset, n_rows, has_more)) FILTER (WHERE outcome = 'end') AS _end"
+        ends = self.responses.groupBy("chunk_id").agg(F.expr(end))
+        calls = join_summary(self.responses, ends, ["chunk_id"]).selectExpr(
+            "chunk_id", "_end", "page_offset > _end.page_offset AS past_end", "1L AS n_requests"
+        )
+        delivered = self.pages.select("chunk_id", "n_rows")
+        totals = (
+            calls.unionByName(delivered, allowMissingColumns=True)
+            .groupBy("chunk_id")
+            .agg(
+                F.min("_end").alias("_end"),
+                F.count_if("past_end").alias("_past_end"),
+                F.sum("n_requests").alias("_requests"),
+                F.sum("n_rows").alias("_rows"),
+            )
+        )
         stops = self.incomplete.selectExpr("chunk_id", "struct(status, code, message) AS _stop")
+        columns = {
+            "status": "nvl(_stop.status, 'ok')",
+            "n_requests": "nvl(_requests, 0)",
+            "n_past_end": "nvl(_past_end, 0)",
+            "n_rows": "IF(_stop IS NULL, nvl(_rows, 0), NULL)",
+            "resume_offset": "IF(_resume - _lane.start >= _lane.limit, NULL, _resume)",
+            "error_code": "_stop.code",
+            "error_message": "_stop.message",
+        }
         return (
-            self.chunks.join(totals.toDF("chunk_id", "_requests", "_rows"), "chunk_id", "left")
+            first_lanes(self.chunks, self.options)
+            .join(totals, "chunk_id", "left")
             .join(stops, "chunk_id", "left")
-            .withColumns(
-                {
-                    "status": F.expr("nvl(_stop.status, 'ok')"),
-                    "n_requests": F.expr("nvl(_requests, 0)"),
-                    "n_rows": F.expr("IF(_stop IS NULL, nvl(_rows, 0), NULL)"),
-                    "error_code": F.col("_stop.code"),
-                    "error_message": F.col("_stop.message"),
-                }
-            )
-            .drop("_requests", "_rows", "_stop")
+            .withColumn("_resume", F.expr(_RESUME_OFFSET))
+            .withColumns({name: F.expr(value) for name, value in columns.items()})
+            .withColumn("truncated", F.isnotnull("resume_offset"))
+            .drop(*totals.columns[1:], "_lane", "_quota", "_stop", "_resume")
         )
 
+    def warn_if_truncated(self) -> None:
+        """Issue a warning that names the first truncated chunk, if there is one."""
+        cut = self.outcomes().where("truncated").orderBy("chunk_id")
+        if first := cut.select("chunk_id", "resume_offset").first():
+            message = "chunk {} was cut short; rows may remain from offset {}".format(*first)
+            warnings.warn(message, stacklevel=3)
+
 
 def scan(
     chunks: DataFrame,
@@ -132,7 +186,7 @@ def scan(
 
     Unless the options tolerate errors, a failed chunk stops the scan and raises `ServiceError`.
     """
-    result = _Pull(chunks, service, options, landing_dir).finish()
+    result = _Pull(chunks, service, options, _Timing(), landing_dir).finish()
     if not options.continue_on_error:
         result.raise_first_failure()
     return result
@@ -146,8 +200,9 @@ def scan_in_waves(
     A wave finishes the chunks that its first leg begins, and leaves the others `unfinished` for
     the next. A failure that isn't tolerated is raised only after its wave has been handed over.
     """
+    timing = _Timing()
     while True:
-        pull = _Pull(chunks, service, options)
+        pull = _Pull(chunks, service, options, timing)
         pull.postpone_unbegun()
         wave = pull.finish()
         yield wave
@@ -158,17 +213,37 @@ def scan_in_waves(
         chunks = stage(chunks.join(pull.postponed, "chunk_id", "left_semi"), "postponed")
 
 
+@dataclass
+class _Timing:
+    """What one leg tells the next, also from one wave to another."""
+
+    began: float = field(default_factory=time.monotonic)
+    quotas_free_at: int = 0
+
+    def next_leg_seconds(self, options: ScanOptions) -> float:
+        """How long the workers may fetch before they commit and report."""
+        if options.continue_on_error:
+            return options.leg_seconds
+        return min(options.leg_seconds, max(_FIRST_LEG_SECONDS, time.monotonic() - self.began))
+
+
 class _Pull:
     """A scan under way. Creating it runs the first leg."""
 
     def __init__(
-        self, chunks: DataFrame, service: Service, options: ScanOptions, folder: str | None = None
+        self,
+        chunks: DataFrame,
+        service: Service,
+        options: ScanOptions,
+        timing: _Timing,
+        folder: str | None = None,
     ):
-        self._chunks, self._service, self._options = chunks, service, options
+        chunks = with_text_params(chunks)
+        self._chunks, self._service, self._options, self._timing = chunks, service, options, timing
         self._folder = folder or scratch_path(chunks.sparkSession, "landing")
         self._legs: list[str] = []
         self._schema = StructType()
-        self._next_id = self._last_sent = 0
+        self._next_id = 0
         self._any_failed = self._any_split = False
         self._deferred: DataFrame | None = None
         self.postponed: DataFrame | None = None
@@ -196,10 +271,12 @@ class _Pull:
         return self._settle()
 
     def _fetch_leg(self, lanes: DataFrame) -> None:
-        service, options, last_sent = self._service, self._options, self._last_sent
+        service, options, timing = self._service, self._options, self._timing
+        seconds, not_before = timing.next_leg_seconds(options), timing.quotas_free_at
+        counts = [tally.format(window=f"{options.window_micros}L") for tally in _LEG_TALLIES]
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            fetcher = Fetcher(service, options, last_sent)
+            fetcher = Fetcher(service, options, seconds, not_before)
             for batch in batches:
                 yield from fetcher.land(batch)
 
@@ -208,14 +285,15 @@ class _Pull:
             distribute(lanes, options.workers)
             .mapInArrow(fetch, StructType([*lanes.schema, *from_arrow_schema(CALL_SCHEMA)]))
             .withColumn("response_id", F.monotonically_increasing_id() + self._next_id)
-            .observe(observation, *map(F.expr, _LEG_TALLIES))
+            .observe(observation, *map(F.expr, counts))
         )
         self._legs.append(f"{self._folder}/leg-{len(self._legs):05d}")
         landed = write_new(calls, self._legs[-1], **_LANDING_FORMAT)
         tallies = observation.get
         _log.info("landed %s: %s", self._legs[-1], tallies)
         self._schema = calls.schema
-        self._next_id, self._last_sent = tallies["last_id"] + 1, tallies["last_sent"]
+        self._next_id = tallies["last_id"] + 1
+        timing.quotas_free_at = max(not_before, tallies["quotas_free_at"])
         self._any_failed |= tallies["n_failed"] > 0
         self._any_split |= tallies["n_split"] > 0
         self._deferred = landed.where("outcome = 'deferred'") if tallies["n_deferred"] else None
@@ -246,4 +324,4 @@ class _Pull:
             pages = pages.join(cutoffs, "chunk_id", "left")
             pages = pages.where("_cutoff IS NULL OR page_offset <= _cutoff").drop("_cutoff")
         incomplete = stops.limit(0) if all_ok else stops.where("status != 'end'")
-        return Scan(self._chunks, responses, pages, incomplete, self._any_failed)
+        return Scan(self._chunks, responses, pages, incomplete, self._any_failed, self._options)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-import weakref
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,17 @@ from pagelake.session import with_setting
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# By thread, the folders of the scopes that it is in.
+_scopes: dict[int, list[str]] = {}
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path for this application inside the cluster's checkpoint folder.
 
     Only a session that runs in a single process may do without that folder.
     """
+    if scopes := _scopes.get(threading.get_ident()):
+        return f"{scopes[-1]}/{label}-{uuid.uuid4().hex}"
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
@@ -34,36 +40,37 @@ class Scratch:
     """A new folder for the intermediate tables of one step, removed when its `with` block ends."""
 
     def __init__(self, spark: SparkSession, label: str):
-        self._spark, self._folder = spark, scratch_path(spark, label)
+        self._spark, self.folder = spark, scratch_path(spark, label)
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        filesystem, folder = _hadoop_path(self._spark, self._folder)
+        filesystem, folder = _hadoop_path(self._spark, self.folder)
         filesystem.delete(folder, True)
 
     def path(self, label: str) -> str:
         """A new, unused path inside the folder."""
-        return f"{self._folder}/{label}-{uuid.uuid4().hex}"
+        return f"{self.folder}/{label}-{uuid.uuid4().hex}"
 
     def stage(self, df: DataFrame, label: str = "stage") -> DataFrame:
         """Like `stage`, for a table that is needed only inside the block."""
         return _write_scratch(df, self.path(label))
 
 
-class TemporaryFolder:
-    """A new scratch path, removed when this object is no longer in use. Its copies don't own it."""
-
-    def __init__(self, spark: SparkSession, label: str):
-        self.path = own_path = scratch_path(spark, label)
-
-        def remove() -> None:
-            filesystem, folder = task_filesystem(own_path)
-            with suppress(OSError):
-                filesystem.delete_dir(folder)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove all scratch tables and landed replies that this thread makes within a `with` block.
 
-        weakref.finalize(self, remove)
+    DataFrames that were made in the block may read from them, so write out what is to be kept.
+    """
+    scopes = _scopes.setdefault(threading.get_ident(), [])
+    with Scratch(spark, "scope") as scratch:
+        scopes.append(scratch.folder)
+        try:
+            yield
+        finally:
+            scopes.pop()
 
 
 def stage(df: DataFrame, label: str = "stage") -> DataFrame:
@@ -97,6 +104,12 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    filesystem, location = _hadoop_path(spark, path)
+    return filesystem.exists(location)
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files in a folder."""
     filesystem, location = _hadoop_path(spark, path)

@@ -7,15 +7,16 @@ rewritten or deleted, so a DataFrame read earlier stays valid. A table has one w
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
-from posixpath import basename, dirname
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagelake.catalog import Schema, as_struct
-from pagelake.storage.paths import escape_glob, glob, move, touch, write_new
+from pagelake.storage.paths import escape_glob, exists, glob, move, touch, write_new
 
 # Once this many merges lie on top of a keyed table's last full copy, a new one is made.
 COMPACT_AFTER = 64
@@ -24,6 +25,38 @@ _MARKER = "_COMMITTED"
 _FULL, _ADDED = "full", "added"
 
 
+class Versions:
+    """The numbered subfolders of a path: full copies, and what was added on top of them."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, str(path)
+
+    def live(self) -> list[str]:
+        """The last committed full copy and the committed writes after it."""
+        folders = []
+        for folder in reversed(self._all()):
+            if exists(self._spark, f"{folder}/{_MARKER}"):
+                folders.append(folder)
+                if folder.endswith(_FULL):
+                    break
+        return folders[::-1]
+
+    def next_number(self) -> int:
+        """The number that the next write will get."""
+        taken = self._all()
+        return int(basename(taken[-1]).partition("-")[0]) + 1 if taken else 0
+
+    @contextmanager
+    def commit(self, full: bool) -> Iterator[str]:
+        """Name a new folder for a `with` block to create, and commit it if the block succeeds."""
+        folder = f"{self._path}/{self.next_number():010d}-{_FULL if full else _ADDED}"
+        yield folder
+        touch(self._spark, f"{folder}/{_MARKER}")
+
+    def _all(self) -> list[str]:
+        return glob(self._spark, self._path, "[0-9]" * 10 + "-*")
+
+
 class Table:
     """A table under a declared schema that grows by appends or is replaced whole."""
 
@@ -31,59 +64,30 @@ class Table:
         self.spark = spark
         self.path = str(path)
         self.schema = as_struct(schema)
+        self.versions = Versions(spark, path)
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
-        return bool(self._live_folders())
+        return bool(self.versions.live())
 
     def read(self) -> DataFrame:
         """The committed rows; none if the table was never written."""
-        return self._read_folders(self._live_folders(), self.schema)
+        return read_folders(self.spark, self.versions.live(), self.schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
-        return self._commit(rows.select(self._typed_columns()), _FULL, self._next_number())
+        return self._commit(rows.select(self._typed_columns()), full=True)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add `rows`, and return them as read back."""
-        return self._commit(rows.select(self._typed_columns()), _ADDED, self._next_number())
+        return self._commit(rows.select(self._typed_columns()), full=False)
 
     def _typed_columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in self.schema]
 
-    def _next_number(self) -> int:
-        taken = glob(self.spark, self.path, f"[0-9]*-{{{_FULL},{_ADDED}}}")
-        return int(basename(taken[-1]).partition("-")[0]) + 1 if taken else 0
-
-    def _commit(self, rows: DataFrame, kind: str, number: int) -> DataFrame:
-        folder = self._folder(kind, number)
-        written = write_new(rows, folder)
-        touch(self.spark, f"{folder}/{_MARKER}")
-        return written
-
-    def _adopt(self, draft: str) -> DataFrame:
-        """Commit a folder just written as the whole table. No folder means no rows."""
-        if not glob(self.spark, dirname(draft), basename(draft)):
-            return self.replace(self._read_folders([], self.schema))
-        folder = self._folder(_FULL, self._next_number())
-        move(self.spark, draft, folder)
-        touch(self.spark, f"{folder}/{_MARKER}")
-        return self._read_folders([folder], self.schema)
-
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self.path}/{number:010d}-{kind}"
-
-    def _live_folders(self) -> list[str]:
-        """The last committed full copy and the committed writes after it."""
-        folders = [dirname(marker) for marker in glob(self.spark, self.path, f"*/{_MARKER}")]
-        full_copies = [place for place, folder in enumerate(folders) if folder.endswith(_FULL)]
-        return folders[max(full_copies, default=0) :]
-
-    def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(1).select(nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*map(escape_glob, folders))
+    def _commit(self, rows: DataFrame, full: bool) -> DataFrame:
+        with self.versions.commit(full) as folder:
+            return write_new(rows, folder)
 
 
 class KeyedTable(Table):
@@ -95,14 +99,14 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        folders = self._live_folders()
+        folders = self.versions.live()
         full_copy = [folder for folder in folders if folder.endswith(_FULL)]
         merges = folders[len(full_copy) :]
-        stored = self._read_folders(full_copy, self.schema)
+        stored = read_folders(self.spark, full_copy, self.schema)
         if not merges:
             return stored
         schema = StructType(list(self.schema)).add("_merge", "long").add("_deleted", "boolean")
-        changes = self._read_folders(merges, schema)
+        changes = read_folders(self.spark, merges, schema)
         untouched = stored.join(changes, self.keys, "left_anti").select(self.schema.names)
         if len(merges) > 1:
             last_change = F.max_by(F.struct("*"), "_merge").alias("last")
@@ -118,21 +122,28 @@ class KeyedTable(Table):
 
         Columns beyond the table's schema are recorded with the changes but not read by `read`.
         """
-        if len(self._live_folders()) > COMPACT_AFTER:
+        if len(self.versions.live()) > COMPACT_AFTER:
             self.replace(self.read())
-        number = self._next_number()
         marked = changes.select(
             *self._typed_columns(),
             *[name for name in changes.columns if name not in self.schema.names],
-            F.lit(number).cast("long").alias("_merge"),
+            F.lit(self.versions.next_number()).cast("long").alias("_merge"),
             (F.lit(False) if delete_if is None else delete_if.eqNullSafe(True)).alias("_deleted"),
         )
-        return self._commit(marked, _ADDED, number).drop("_merge", "_deleted")
+        return self._commit(marked, full=False).drop("_merge", "_deleted")
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows in some folders of Parquet files; none if there are no folders."""
+    if not folders:
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        return spark.range(1).select(nulls).limit(0)
+    return spark.read.schema(schema).parquet(*map(escape_glob, folders))
 
 
 def read_table(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> DataFrame:
     """Read a stored table under the schema of its files. A keyed table needs its `keys`."""
-    folders = Table(spark, path, StructType())._live_folders()
+    folders = Versions(spark, path).live()
     if not folders:
         raise FileNotFoundError(f"no table was committed at {path}")
     oldest, newest = (spark.read.parquet(escape_glob(folders[place])) for place in (0, -1))
@@ -154,7 +165,25 @@ def save_split(
 
     The rows are computed and written once. Returns each table as read back.
     """
-    draft = f"{folder}/_split-{uuid.uuid4().hex}"
-    rows.withColumn("table", table_name).write.partitionBy("table").parquet(draft)
+    written = _commit_split(rows.withColumn("table", table_name), folder, full=True)
     tables = {name: Table(rows.sparkSession, f"{folder}/{name}", rows.schema) for name in names}
-    return {name: table._adopt(f"{draft}/table={name}") for name, table in tables.items()}
+    return {
+        name: table.read() if name in written else table.replace(rows.limit(0))
+        for name, table in tables.items()
+    }
+
+
+def append_split(rows: DataFrame, folder: str, table_name: Column) -> list[str]:
+    """Add each row to the table in `folder` that `table_name` gives, and return those names."""
+    labelled = rows.withColumn("table", table_name).hint("rebalance", "table")
+    return _commit_split(labelled, folder, full=False)
+
+
+def _commit_split(labelled: DataFrame, folder: str, full: bool) -> list[str]:
+    spark, draft = labelled.sparkSession, f"{folder}/_drafts/{uuid.uuid4().hex}"
+    labelled.write.partitionBy("table").parquet(draft)
+    names = [basename(part).partition("=")[2] for part in glob(spark, draft, "table=*")]
+    for name in names:
+        with Versions(spark, f"{folder}/{name}").commit(full) as version:
+            move(spark, f"{draft}/table={name}", version)
+    return names

@@ -7,21 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pagelake.catalog import PAIR
+from pagelake.functions.dates import SECONDS_PER_DAY, time_bucket
 from pagelake.functions.replies import is_throttled
 from pagelake.limits.caps import OBSERVATION_SCHEMA, cap_changes, cap_observations
 from pagelake.limits.quota import with_quota
 from pagelake.protocol import QUOTA_WINDOW_SECONDS
-from pagelake.storage.tables import KeyedTable, Table
+from pagelake.storage.tables import KeyedTable
 from pagelake.streaming.folders import for_each_batch
-from pagelake.streaming.history import extend_history
+from pagelake.streaming.history import History
 
 _ALERT_SCHEMA = (
     "account_id bigint, api_name string, window_start timestamp, "
     "quota bigint, n_calls bigint, n_throttled bigint"
 )
 _CAP_SCHEMA = (
-    "account_id bigint, api_name string, page_cap bigint, previous_cap bigint, since_at timestamp"
+    "account_id bigint, api_name string, page_cap bigint, previous_cap bigint, since_at timestamp, "
+    "witnesses array<struct<sent_at: timestamp, call_id: bigint, cap: bigint>>"
 )
+_WEEK = 7 * SECONDS_PER_DAY
 
 
 def quota_alerts(spark: SparkSession, path: str) -> KeyedTable:
@@ -63,16 +66,22 @@ def live_caps(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, f"{path}/caps", _CAP_SCHEMA, PAIR)
 
 
-def watch_caps(log: DataFrame, path: str) -> DataStreamWriter:
+def watch_caps(log: DataFrame, path: str, bucket_seconds: int = _WEEK) -> DataStreamWriter:
     """Keep each pair's page cap current, with the cap before it and the time of the change.
 
     Only replies that were cut off count. A late one can move the time of a change, so all are kept
-    in a table, from which a batch re-derives the pairs it touches.
+    in buckets of time. A batch reads them only from its own oldest bucket on; the witnesses stored
+    with each pair's cap stand in for everything before.
     """
 
     def update_caps(batch: DataFrame) -> None:
-        history = Table(batch.sparkSession, f"{path}/observations", OBSERVATION_SCHEMA)
-        observations = extend_history(history, batch, PAIR)
-        live_caps(batch.sparkSession, path).append(cap_changes(observations))
+        spark, bucket = batch.sparkSession, time_bucket("sent_at", bucket_seconds)
+        history = History(spark, f"{path}/observations", OBSERVATION_SCHEMA, bucket)
+        if touched := history.extend(batch):
+            recent = history.read(number for number in history.buckets() if number >= touched[0])
+            caps = live_caps(spark, path)
+            earlier = caps.read().join(recent.select(PAIR).distinct(), PAIR, "left_semi")
+            witnesses = earlier.select(*PAIR, F.inline("witnesses"))
+            caps.append(cap_changes(recent.unionByName(witnesses)))
 
     return for_each_batch(cap_observations(log).where("cap > 0"), path, update_caps)

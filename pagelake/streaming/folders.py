@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pagelake.catalog import Schema
 from pagelake.session import one_task_per_core
-from pagelake.storage.paths import scratch_path
+from pagelake.storage.paths import scratch_path, scratch_scope
 
 
 def read_folder(
@@ -26,8 +26,16 @@ def read_folder(
 def for_each_batch(
     stream: DataFrame, path: str, handle: Callable[[DataFrame], None]
 ) -> DataStreamWriter:
-    """A writer with its checkpoint under `path`. `handle` must not mind seeing a batch twice."""
-    writer = stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
+    """A writer with its checkpoint under `path`. `handle` must not mind seeing a batch twice.
+
+    The scratch space that it uses for a batch is given back when the batch is done.
+    """
+
+    def handle_in_scope(batch: DataFrame, _: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch)
+
+    writer = stream.writeStream.foreachBatch(handle_in_scope)
     return writer.option("checkpointLocation", f"{path}/checkpoint")
 
 

@@ -1,24 +1,46 @@
-"""State that is kept in a table, because a key's rows are too many for a state store."""
+"""State that is kept in tables, because a key's rows may be too many for a state store."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
+from posixpath import basename
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from pagelake.operators.groups import join_summary
-from pagelake.storage.tables import Table
+from pagelake.catalog import Schema, as_struct
+from pagelake.storage.paths import glob
+from pagelake.storage.tables import Table, Versions, append_split, read_folders
 
+# A bucket with more writes than this is rewritten as one.
+MAX_WRITES = 8
 
-def extend_history(history: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Append a batch, and return all rows so far of the keys that it touches.
 
-    The batch's range of the first key is pushed into the scan, so where ids rise over time, old
-    files are skipped by their statistics. A replayed batch adds copies, which readers must ignore.
+class History:
+    """Rows in numbered buckets, each a small table, so that a batch reads only those it needs.
+
+    The cost of a batch follows the buckets that it touches, and not the length of the history.
+    A replayed batch adds copies, which readers must ignore.
     """
-    first_key, span = F.col(keys[0]), Observation()
-    bounds = F.min(first_key).alias("low"), F.max(first_key).alias("high")
-    touched = history.append(batch.observe(span, *bounds)).select(*keys).distinct()
-    nearby = history.read().where(first_key.between(span.get["low"], span.get["high"]))
-    return join_summary(nearby, touched, keys, "left_semi")
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, bucket: Column):
+        self._spark, self._path, self._schema, self._bucket = spark, path, as_struct(schema), bucket
+
+    def extend(self, batch: DataFrame) -> list[int]:
+        """Add a batch, and return the buckets that it touched."""
+        rows = batch.select(self._schema.names).to(self._schema)
+        touched = append_split(rows, self._path, self._bucket)
+        for name in touched:
+            table = Table(self._spark, f"{self._path}/{name}", self._schema)
+            if len(table.versions.live()) > MAX_WRITES:
+                table.replace(table.read().distinct())
+        return sorted(map(int, touched))
+
+    def buckets(self) -> list[int]:
+        """All buckets that have rows."""
+        return sorted(int(basename(table)) for table in glob(self._spark, self._path, "[!_]*"))
+
+    def read(self, buckets: Iterable[int]) -> DataFrame:
+        """The rows of some buckets."""
+        versions = (Versions(self._spark, f"{self._path}/{bucket}") for bucket in buckets)
+        folders = [folder for own in versions for folder in own.live()]
+        return read_folders(self._spark, folders, self._schema)

@@ -9,28 +9,26 @@ from pyspark.sql.streaming import DataStreamWriter
 from pagelake.catalog import BAR_SCHEMA, PAIR, load
 from pagelake.functions.dates import utc_day
 from pagelake.limits.store import load_lines
-from pagelake.plans.chunks import queued_chunks, with_runs
+from pagelake.plans.chunks import with_runs
 from pagelake.protocol import Service
 from pagelake.sinks.store import ChunkStore
-from pagelake.sources.market import bar_requests, options_for, serve_for
-from pagelake.sources.snapshot import SnapshotService
+from pagelake.sources.market import bar_requests
+from pagelake.sources.options import ScanOptions
 from pagelake.storage.paths import scratch_path, stage
 from pagelake.streaming import calls, responses
 from pagelake.streaming.downloads import download_stream
 from pagelake.streaming.folders import replay
 
 
-def stream_chunks(spark: SparkSession, data_dir: str, service: Service | None = None) -> DataFrame:
+def stream_chunks(spark: SparkSession, data_dir: str, service: Service) -> DataFrame:
     """Download the queued chunks of bars as they arrive, and describe each one's stored rows."""
     path = scratch_path(spark, "downloads")
-    service = service or SnapshotService(
-        daily=serve_for(queued_chunks(spark, data_dir), data_dir, "daily")
-    )
+    options = ScanOptions.for_service(service)
     runs = load(spark, data_dir, "pull_runs").where("api_name = 'daily'")
 
     def job(queue: DataFrame) -> DataStreamWriter:
         chunks = bar_requests(with_runs(queue, runs))
-        return download_stream(chunks, service, path, BAR_SCHEMA, options_for(spark, service))
+        return download_stream(chunks, service, path, BAR_SCHEMA, options)
 
     replay(load(spark, data_dir, "chunks"), job)
     store = ChunkStore(spark, path, BAR_SCHEMA)
@@ -90,4 +88,4 @@ def stream_page_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     replies = ["code", "page_limit", "n_rows", "has_more"]
     log = load(spark, data_dir, "request_log").select("call_id", *PAIR, "sent_at", *replies)
     replay(log, lambda arriving: calls.watch_caps(arriving, path))
-    return calls.live_caps(spark, path).read()
+    return calls.live_caps(spark, path).read().drop("witnesses")

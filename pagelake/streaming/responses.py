@@ -13,9 +13,9 @@ from pagelake.landing.pages import ARRIVAL, PAGE, SERIAL_END, response_facts, su
 from pagelake.landing.routing import classify, destination
 from pagelake.operators.groups import latest_by
 from pagelake.protocol import RETRYABLE_CODES
-from pagelake.storage.tables import KeyedTable, Table
+from pagelake.storage.tables import KeyedTable
 from pagelake.streaming.folders import for_each_batch
-from pagelake.streaming.history import extend_history
+from pagelake.streaming.history import History
 
 _ROUTED_SCHEMA = (
     f"{TABLES['responses']}, code int, msg string, n_rows int, has_more boolean, "
@@ -69,16 +69,18 @@ def chunk_statuses(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, f"{path}/statuses", _STATUS_SCHEMA, ["chunk_id"])
 
 
-def track_completion(responses: DataFrame, path: str) -> DataStreamWriter:
+def track_completion(responses: DataFrame, path: str, bucket_bits: int = 16) -> DataStreamWriter:
     """Keep each chunk's `status` current: `complete`, `open`, `misaligned` or `failed`.
 
     A reply of any age can change a chunk's status, and a chunk may have any number of pages. So
-    the facts of all replies are kept in a table, and a batch re-derives the chunks it touches.
+    the facts of all replies are kept, in buckets of chunk ids that differ only in their lowest
+    `bucket_bits`, and a batch derives anew the chunks of the buckets that it touches.
     """
 
     def update_statuses(batch: DataFrame) -> None:
-        history = Table(batch.sparkSession, f"{path}/facts", _FACT_SCHEMA)
-        replies = extend_history(history, response_facts(batch), ["chunk_id"])
+        bucket = F.shiftright("chunk_id", bucket_bits)
+        history = History(batch.sparkSession, f"{path}/facts", _FACT_SCHEMA, bucket)
+        replies = history.read(history.extend(response_facts(batch)))
         summary = summarise_chunks(latest_by(replies, PAGE, ARRIVAL), SERIAL_END)
         statuses = summary.withColumn("status", F.expr(_STATUS))
         chunk_statuses(batch.sparkSession, path).append(statuses)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import random
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -43,6 +44,7 @@ UNSOUND_BODIES = [
     '{"code":0}{"code":0}',
     '{"code":0},{"code":0}',
     '{"code":0}]}',
+    '{"code":0},null]} junk',
     '[{"code":0}]',
     "{'code':0}",
     '{"code":"0"}',
@@ -80,6 +82,7 @@ def write_hostile_tables(folder: Path, seed: int) -> str:
         "request_log": _with_copies(rng, _calls(rng)),
         "api_limits": _limits(rng),
         "limit_changes": _with_copies(rng, _changes(rng)),
+        **_further_endpoints(rng),
     }
     for name, rows in tables.items():
         rng.shuffle(rows)
@@ -136,6 +139,27 @@ def _members(rng):
     ]
 
 
+def _further_endpoints(rng):
+    exact = [None, Decimal("0"), Decimal("1e-20"), Decimal("-123456789012.12345678901234567891")]
+    cells = {
+        "fund_nav": lambda: {"nav_date": _day(rng), "unit_nav": rng.choice(exact)},
+        "stk_factor": lambda: {
+            "trade_date": _day(rng),
+            "halted": rng.choice([None, False, True]),
+            "grade": rng.choice(TEXTS),
+            "bands": rng.choice([None, [], [1, None]]),
+            "serial_no": rng.choice([None, Decimal(2**64)]),
+            "factor_01": rng.choice([*NUMBERS, float("nan")]),
+        },
+        "company_notice": lambda: {"ann_date": _day(rng), "content": rng.choice(TEXTS)},
+        "market_days": lambda: {"calendar_code": rng.choice(["MAIN", "X"]), "cal_date": _day(rng)},
+    }
+    return {
+        name: [{"row_id": row_id, "ts_code": _code(rng), **own()} for row_id in range(60)]
+        for name, own in cells.items()
+    }
+
+
 def _params(rng, most):
     choices = {
         "ts_code": lambda: rng.choice([_code(rng), ",".join(rng.choices(CODES, k=3))]),

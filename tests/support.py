@@ -18,11 +18,25 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pagelake.catalog import TABLES, as_struct
 from pagelake.crosscheck import sql_for
 from pagelake.protocol import Request, RetryPolicy, Service
+from pagelake.sources.pacing import Clock
 
 START = datetime(2021, 5, 3, tzinfo=UTC)
 NO_DELAY = RetryPolicy(delay=0)
 
 
+class JumpingClock(Clock):
+    """Jumps over every wait, so that a test needn't sit through minutes."""
+
+    def __init__(self) -> None:
+        self._skipped = 0
+
+    def now(self) -> int:
+        return super().now() + self._skipped
+
+    def wait(self, micros: int) -> None:
+        self._skipped += micros
+
+
 def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
 
@@ -36,6 +50,13 @@ def table(spark, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def write_tables(folder: Path, **tables: list[dict]) -> str:
+    """A data folder with some of the catalog's tables."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
@@ -80,6 +101,23 @@ def responses(spark, pages: list[tuple], **shared) -> DataFrame:
     return table(spark, "responses", response_rows(pages, **shared))
 
 
+def run_rows(*runs: dict) -> list[dict]:
+    """Runs numbered from 0. Unless told otherwise they page through bars for one account."""
+    flags = {"auto_paging": True, "detect_limit": True, "skip_existing": True}
+    flags |= {"concurrent": False, "continue_on_error": False}
+    asked = {"account_id": 1, "api_name": "daily", "fields": "", "base_params": {}}
+    usual = {**flags, **asked, "output_dir": "out", "file_format": "csv"}
+    return [{"run_id": n, "started_at": at(n), **usual, **run} for n, run in enumerate(runs)]
+
+
+def chunk_rows(*chunks: tuple[int, dict]) -> list[dict]:
+    """Chunks from (run_id, params), numbered and indexed in the order given."""
+    return [
+        {"chunk_id": n, "chunk_index": n, "run_id": run_id, "params": params, "queued_at": at(n)}
+        for n, (run_id, params) in enumerate(chunks)
+    ]
+
+
 def call_rows(calls: list[dict], first_id: int = 0) -> list[dict]:
     """Log rows of one account and endpoint. A call's `t` is its time in seconds."""
     usual = {"account_id": 1, "api_name": "daily", "purpose": "data", "attempt": 0, "code": 0}
@@ -101,6 +139,31 @@ def counting_service(request: Request) -> str:
     return page_body(["value"], [[value] for value in range(offset, end)], has_more)
 
 
+def table_service(page_cap: int = 10**9, **endpoints: list[dict]) -> Service:
+    """Serves lists of rows by their text fields, `start_date` and `end_date`."""
+
+    def passes(row: dict, name: str, value: str) -> bool:
+        if name in ("start_date", "end_date") and "trade_date" in row:
+            day = row["trade_date"]
+            return day is not None and (day >= value if name == "start_date" else day <= value)
+        return name not in row or row[name] in value.split(",")
+
+    def answer(request: Request) -> str:
+        if request.api_name not in endpoints:
+            return error_body(40101, "no such endpoint")
+        rows, params = endpoints[request.api_name], request.params
+        known = [name for name in rows[0] if name != "row_id"]
+        fields = [name for name in request.fields.split(",") if name in known] or known
+        tests = [test for test in params.items() if test[1]]
+        rows = [row for row in rows if all(passes(row, *test) for test in tests)]
+        first = int(params.get("offset", 0))
+        stop = first + min(int(params.get("limit", page_cap)), page_cap)
+        items = [[row[name] for name in fields] for row in rows[first:stop]]
+        return page_body(fields, items, stop < len(rows))
+
+    return answer
+
+
 class Recorder:
     """Wraps a service and notes, in files, the requests that reach it from any process."""
 
@@ -123,14 +186,17 @@ class Recorder:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     connection = duckdb.connect()
-    for name in TABLES:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for file in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(file)).create_view(file.stem)
     return pa.table(connection.sql(sql))
 
 
 def assert_matches_sql(spark, job, data_dir: str) -> None:
     """The job and its cross-check SQL give the same columns, types and bag of rows."""
-    actual, expected = job(spark, data_dir).toArrow(), run_sql(sql_for(job), data_dir)
+    assert_same_rows(job(spark, data_dir).toArrow(), run_sql(sql_for(job), data_dir))
+
+
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     naive = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in actual.schema.types]
     assert (actual.schema.names, naive) == (expected.schema.names, expected.schema.types)
     got, wanted = (

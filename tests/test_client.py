@@ -1,16 +1,27 @@
 """The client: whole pulls, limit detection, and downloads from plain Python values."""
 
 import csv
+import itertools
+import json
+from dataclasses import replace
+from decimal import Decimal
 
 import pytest
 
-from pagelake import Client, ScanOptions, python_rule
-from pagelake.sources.pacing import RehearsalClock
-from tests.support import NO_DELAY, Recorder, counting_service, error_body, page_body, tuples
+from pagelake import Client, ScanOptions, ServiceError, python_rule
+from tests.support import (
+    NO_DELAY,
+    JumpingClock,
+    Recorder,
+    counting_service,
+    error_body,
+    page_body,
+    tuples,
+)
 
 
 def client_for(spark, service, **settings):
-    options = ScanOptions(retry=NO_DELAY, clock=RehearsalClock())
+    options = ScanOptions(retry=NO_DELAY, clock=JumpingClock())
     return Client(spark, service, options, **{"detect_quota": False, **settings})
 
 
@@ -78,7 +89,7 @@ def test_probe_parameters_reach_only_the_probe(spark, tmp_path):
     service = Recorder(capped_at_four, tmp_path)
     client_for(spark, service, probe_params={"numbers": {"cap": 3}}).get("numbers", params={"n": 2})
     sent = sorted((request.params for request in service.take()), key=len)
-    assert sent == [{"cap": "3"}, {"n": "2", "offset": 0, "limit": 3}]
+    assert sent == [{"cap": 3}, {"n": 2, "offset": 0, "limit": 3}]
 
 
 @pytest.mark.parametrize(
@@ -108,12 +119,78 @@ def test_the_quota_is_probed_until_the_first_throttle_and_then_kept(spark):
     assert (second[0] - first[0]).total_seconds() >= 20
 
 
-@pytest.mark.parametrize(("pattern", "quota"), [("per minute", 1), (None, None)])
-def test_a_throttle_without_the_usual_code_is_known_by_its_message(spark, pattern, quota):
-    options = ScanOptions(throttle_pattern=pattern, clock=RehearsalClock())
+@pytest.mark.parametrize(("pattern", "quota", "stored"), [("minute", 1, [(1,)]), (None, 60, [])])
+def test_only_a_refusal_known_for_a_throttle_gives_a_stored_quota(spark, pattern, quota, stored):
+    options = ScanOptions(throttle_pattern=pattern, clock=JumpingClock())
     client = Client(spark, lambda _: error_body(9, "2 per minute"), options, detect_cap=False)
-    client.limits("numbers")
-    assert tuples(client.store.read(), "rate_limit") == [(quota,)]
+    assert client.limits("numbers").quota == quota
+    assert tuples(client.store.read(), "rate_limit") == stored
+
+
+def test_an_endpoint_that_never_throttles_gets_no_quota_and_no_second_probe(spark, tmp_path):
+    service = Recorder(counting_service, tmp_path)
+    client = Client(spark, service, ScanOptions(window_seconds=0.02), detect_cap=False)
+    assert client.limits("numbers").quota == 0 and service.take()
+    assert client.limits("numbers").quota == 0 and not service.take()
+    assert client.store.read().isEmpty()
+
+
+@pytest.mark.parametrize("lasting", [False, True])
+def test_a_failed_first_probe_loses_no_row_to_a_silent_cap(spark, tmp_path, lasting):
+    def service(request):
+        if "limit" not in request.params and (lasting or not (tmp_path / "failed").exists()):
+            (tmp_path / "failed").touch()
+            raise TimeoutError("slow")
+        silent = {"n": 7000, "cap": 2000, "quiet": 1, **request.params}
+        return counting_service(replace(request, params=silent))
+
+    client = client_for(spark, service)
+    assert column(client.get("numbers", schema="value int", paging="serial")) == list(range(7000))
+    assert tuples(client.store.read(), "limit_per_request") == [(2000,)]
+
+
+def test_get_starts_at_any_offset_and_warns_when_it_leaves_rows_behind(spark):
+    client = client_for(spark, counting_service, detect_cap=False)
+    params = {"n": 2 * 10**9, "offset": 10**9, "limit": 3}
+    assert column(client.get("numbers", params=params)) == [10**9, 10**9 + 1, 10**9 + 2]
+    with pytest.warns(UserWarning, match="from offset 1000000002"):
+        client.get("numbers", params=params, schema="value long", page_size=2, max_pages=1)
+
+
+def test_typed_parameters_go_out_alike_from_base_and_chunk(spark, tmp_path):
+    service = Recorder(counting_service, tmp_path)
+    typed = {"flag": True, "count": 7, "ratio": Decimal("0.5"), "code": "007", "none": None}
+    client = client_for(spark, service)
+    client.scan("numbers", [{"x": "1"}], base_params=typed | {"x": 2}, paging="single")
+    client.scan("numbers", [typed], base_params={"x": "1", "code": 0, "none": 1}, paging="single")
+    expected = json.dumps(typed | {"ratio": 0.5, "x": "1"}, sort_keys=True)
+    variants = f"CAST(parse_json('{expected}') AS map<string,variant>)"
+    client.scan("numbers", spark.sql(f"SELECT 0 chunk_id, {variants} params"), paging="single")
+    assert [json.dumps(sent.params, sort_keys=True) for sent in service.take()] == [expected] * 3
+
+
+def test_an_endless_sequence_is_pulled_only_as_far_as_it_is_read(spark, tmp_path):
+    service, numbers = Recorder(counting_service, tmp_path), itertools.count()
+    chunks = client_for(spark, service, detect_cap=False).iterate(
+        "numbers", ({"n": n} for n in numbers), base_params={"a": "b"}, read_ahead=2
+    )
+    assert service.take() == []
+    handed = [(params, column(rows), n) for params, rows, n in itertools.islice(chunks, 3)]
+    assert handed == [({"a": "b", "n": n}, list(range(n)), n) for n in range(3)]
+    assert len(service.take()) == next(numbers) == 4
+
+
+def test_a_failed_chunk_is_raised_or_handed_over_at_its_turn(spark):
+    def service(request):
+        return error_body(40001) if "bad" in request.params else counting_service(request)
+
+    client, param_sets = client_for(spark, service, detect_cap=False), [{}, {"bad": 1}, {}]
+    strict = client.iterate("numbers", param_sets, schema="value int")
+    assert next(strict).n_rows == 6
+    with pytest.raises(ServiceError, match="chunk 1 failed"):
+        next(strict)
+    tolerant = client.iterate("numbers", param_sets, schema="value int", continue_on_error=True)
+    assert [chunk.rows is None for chunk in tolerant] == [False, True, False]
 
 
 def test_chunks_are_laid_over_base_parameters(spark):

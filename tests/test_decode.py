@@ -5,6 +5,8 @@ import re
 from datetime import date
 from decimal import ROUND_HALF_UP, Context, Decimal, InvalidOperation
 
+import pytest
+
 from pagelake.landing import jobs
 from pagelake.landing.decode import decode, decode_status
 from pagelake.landing.fields import infer_types, inferred_schema
@@ -55,6 +57,32 @@ def test_tasks_and_the_jvm_read_every_reply_alike(spark, hostile_dir):
             assert Reply(**row.asDict()) == read_reply(row.body)
 
 
+def test_a_body_cannot_pass_by_closing_its_own_wrapper(spark):
+    bodies = ['{"code":0},null]} junk', '{"code":0},null],"x":[1', 'null],"replies":[{},{"code":0}']
+    assert tuples(decode(replies(spark, bodies)), "code") == [(None,)] * 3
+
+
+def test_a_cell_that_repeats_a_key_retypes_no_other_column(spark):
+    items = '[[1, 2.5, {"k":1,"k":2}, "7", true, null], [2, null, "a\\": 1", "", false, 3]]'
+    body = f'{{"code":0,"data":{{"fields":["a","b","c","d","e","f"],"items":{items}}}}}'
+    types = infer_types(replies(spark, [body]))
+    assert [row[1:] for row in tuples(types, "field_name", "inferred_type", "n_values")] == [
+        ("bigint", 2),
+        ("double", 1),
+        ("string", 2),
+        ("string", 2),
+        ("boolean", 2),
+        ("bigint", 1),
+    ]
+
+
+@pytest.mark.parametrize("job", [jobs.infer_column_types, jobs.select_fields])
+def test_counting_cells_shuffles_no_body(spark, sample_dir, capsys, job):
+    job(spark, sample_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not re.search(r"\b(body|items)#", " ".join(shuffled))
+
+
 def test_cells_follow_each_pages_own_fields(spark):
     bodies = [
         page_body(["a", "b", "c"], [[1, 2, 3]]),

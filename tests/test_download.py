@@ -96,7 +96,7 @@ def test_replacing_keeps_no_old_row_and_a_failure_keeps_them_all(spark, folder):
 
 def test_chunks_before_a_failure_are_committed(spark, folder):
     def service(request):
-        return error_body(40001) if request.params["n"] == "2" else counting_service(request)
+        return error_body(40001) if request.params["n"] == 2 else counting_service(request)
 
     param_sets = [{"n": 1}, {"n": 2}, {"n": 3}]
     with pytest.raises(ServiceError):
@@ -162,6 +162,17 @@ def test_empty_parquet_outputs_have_the_same_schema(spark, tmp_path):
     assert empty == filled
 
 
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_outputs_that_inferred_different_schemas_are_read_as_one(spark, tmp_path, file_format):
+    folder = OutputFolder(spark, str(tmp_path), file_format=file_format)
+    pages = [(["value"], [1]), (["note", "value"], ["007", 1.5]), (["value"], [None])]
+    for day, (fields, item) in enumerate(pages):
+        body = page_body(fields, [item], False)
+        fetch(spark, lambda _, body=body: body, folder, [{"day": day}])
+    assert dict(folder.read().dtypes[2:]) == {"value": "double", "note": "string"}
+    assert tuples(folder.read(), "value", "note") == [(None, None), (1.0, None), (1.5, "007")]
+
+
 def test_the_store_shows_only_committed_rows_and_fetches_a_chunk_once(spark, tmp_path, monkeypatch):
     service = Recorder(counting_service, tmp_path)
     store = ChunkStore(spark, str(tmp_path / "store"), VALUE)
@@ -176,4 +187,6 @@ def test_the_store_shows_only_committed_rows_and_fetches_a_chunk_once(spark, tmp
     store.download(chunks, service)
     assert service.take() == []
     assert tuples(store.read()) == [(0, 0, 0), (0, 1, 1)]
+    store.compact()
+    assert tuples(store.read()) == [(0, 0, 0), (0, 1, 1)]
     assert tuples(store.manifest.read(), "chunk_id", "n_rows") == [(0, 2), (1, 0)]

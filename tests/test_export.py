@@ -28,7 +28,7 @@ def test_text_survives_exactly(spark, tmp_path, bom):
     back = read_export(spark, str(tmp_path), rows.schema)
     assert [text for _, text in tuples(back, "id", "text")] == [*TEXTS, None, None]
 
-    files = list(tmp_path.glob("*.csv"))
+    files = list(tmp_path.glob("*/*.csv"))
     assert all(file.read_bytes().startswith(codecs.BOM_UTF8 * bom + b"text,id\n") for file in files)
     cells = {int(number): text for file in files for text, number in parse(file)[1:]}
     assert [cells[number] for number in sorted(cells)] == [*TEXTS, "", ""]
@@ -46,7 +46,7 @@ def test_files_in_name_order_give_the_rows_in_order(spark, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(500).selectExpr("id * 7 % 500 AS row_id", "id * 7 % 500 AS value")
     export_csv(rows, str(tmp_path), ["value"], order_by=["row_id"])
-    files = sorted(tmp_path.glob("*.csv"))
+    files = sorted(tmp_path.glob("*/*.csv"))
     assert len(files) > 1
     assert [int(cell) for file in files for (cell,) in parse(file)[1:]] == list(range(500))
     back = read_export_in_order(spark, str(tmp_path), "value long")
@@ -63,26 +63,29 @@ def test_an_export_replaces_the_last_one_and_nothing_else(spark, tmp_path):
     assert (tmp_path / "notes.csv").read_text() == "keep me"
 
 
-def test_an_export_that_was_stopped_is_not_read(spark, tmp_path):
-    export_csv(spark.range(8), str(tmp_path))
+def test_a_failed_export_leaves_the_last_one_current(spark, tmp_path):
     doomed = spark.range(8).selectExpr("IF(id = 7, raise_error('stop'), id) AS id")
     with pytest.raises(Exception, match="stop"):
         export_csv(doomed, str(tmp_path))
-    with pytest.raises(OSError, match="incomplete"):
+    with pytest.raises(FileNotFoundError):
         read_export(spark, str(tmp_path), "id long")
+    export_csv(spark.range(2), str(tmp_path))
+    with pytest.raises(Exception, match="stop"):
+        export_csv(doomed, str(tmp_path))
+    assert tuples(read_export(spark, str(tmp_path), "id long")) == [(0,), (1,)]
 
 
-def test_an_export_cannot_replace_its_own_input(spark, tmp_path):
-    export_csv(spark.range(2), str(tmp_path))
-    with pytest.raises(ValueError):
-        export_csv(read_export(spark, str(tmp_path), "id long"), str(tmp_path))
+def test_an_export_can_replace_its_own_input_and_keeps_a_lone_null(spark, tmp_path):
+    export_csv(spark.range(2).selectExpr("nullif(id, 0) AS id"), str(tmp_path))
+    export_csv(read_export(spark, str(tmp_path), "id long"), str(tmp_path))
+    assert tuples(read_export(spark, str(tmp_path), "id long")) == [(None,), (1,)]
 
 
 def test_batches_are_aligned_by_name_and_keep_duplicates(spark, tmp_path):
     rows = spark.createDataFrame([("007", 1.5, 2.5)] * 2, "code string, low double, high double")
-    export_csv(rows, f"{tmp_path}/a", ["code", "low"], bom=True)
-    export_csv(rows, f"{tmp_path}/b", ["high", "code"])
+    lows = export_csv(rows, f"{tmp_path}/a", ["code", "low"], bom=True)
+    highs = export_csv(rows, f"{tmp_path}/b", ["high", "code"])
     rows.write.parquet(f"{tmp_path}/c")
-    batches = [(f"{tmp_path}/a", "csv"), (f"{tmp_path}/b", "csv"), (f"{tmp_path}/c", "parquet")]
+    batches = [(lows, "csv"), (highs, "csv"), (f"{tmp_path}/c", "parquet")]
     expected = [(0, "007", 1.5, None), (1, "007", None, 2.5), (2, "007", 1.5, 2.5)]
     assert tuples(read_batches(spark, batches, rows.schema)) == sorted(expected * 2, key=str)

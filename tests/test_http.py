@@ -31,6 +31,8 @@ class Provider(urllib.request.HTTPHandler):
         body = counting_service(Request(**sent))
         if "echo" in sent["params"]:
             body = error_body(40101, f"bad token {token}")
+        if "cell" in sent["params"]:
+            body = json.dumps({"code": 0, "msg": token, "data": {"items": [[token]]}, "to": token})
         reply = urllib.response.addinfourl(io.BytesIO(body.encode()), Message(), post.full_url, 200)
         reply.msg = "OK"
         return reply
@@ -78,6 +80,11 @@ def test_a_token_is_required_and_may_come_from_the_environment(monkeypatch):
     assert json.loads(provider.posts[0].data)["token"] == TOKEN
 
 
+def test_masking_the_token_alters_no_cell():
+    body = HttpService(URL, TOKEN, NO_PROXY, [Provider()])(Request("daily", {"cell": 1}))
+    assert json.loads(body) == {"code": 0, "msg": "***", "data": {"items": [[TOKEN]]}, "to": "***"}
+
+
 def test_the_token_reaches_no_table_or_description(spark):
     service = HttpService(URL, TOKEN, NO_PROXY, [Provider()])
     service(Request("daily", {}))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from pagelake.catalog import load
 from pagelake.limits import jobs, quota, risk, store
-from pagelake.operators import groups
 from pagelake.storage.tables import Table
 from tests.support import assert_matches_sql, call_rows, read_rows, table, tuples
 
@@ -41,8 +40,8 @@ def test_delays_carry_forward_across_hours(spark):
 
 
 @pytest.mark.parametrize("job", [jobs.observed_quota, jobs.quota_audit, jobs.paced_send_schedule])
-def test_bursts_too_large_for_a_task_change_no_result(spark, hostile_dir, monkeypatch, job):
-    monkeypatch.setattr(groups, "MAX_TASK_ROWS", 50)
+def test_bursts_that_span_many_tasks_change_no_result(spark, hostile_dir, settings, job):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert_matches_sql(spark, job, hostile_dir)
 
 

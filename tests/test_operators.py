@@ -50,13 +50,6 @@ def test_a_hot_group_is_numbered_by_several_tasks(skewed, settings, sampled_bloc
     assert len({task for task, _ in numbered.select(F.spark_partition_id(), "n").collect()}) > 3
 
 
-def test_blocks_are_given_up_if_one_is_too_full_or_there_are_too_many(skewed, monkeypatch):
-    monkeypatch.setattr(groups, "MAX_TASK_ROWS", 500)
-    blocks = [groups.id_block("place"), F.lit("one block"), F.col("place")]
-    kept = [groups.if_balanced(skewed, ["key"], block) is not None for block in blocks]
-    assert kept == [True, False, False]
-
-
 def test_spark_can_split_a_hot_key_when_joining_a_summary(spark, settings, capsys):
     settings(
         {
@@ -86,10 +79,8 @@ def test_expand_numbers_long_and_short_runs(spark):
     ]
 
 
-@pytest.mark.parametrize("max_task_rows", [10_000, 38, 0])
-def test_trailing_counts_equal_brute_force(spark, settings, monkeypatch, max_task_rows):
+def test_trailing_counts_equal_brute_force(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr(groups, "MAX_TASK_ROWS", max_task_rows)
     rng = random.Random(2)
     events = [
         (n, rng.choice("ab"), rng.randrange(-40, 80) * 15 + rng.choice([0, 0.5]))

@@ -1,5 +1,7 @@
 """Many workers stay within one quota."""
 
+import random
+import time
 from collections import defaultdict
 from datetime import timedelta
 
@@ -10,14 +12,14 @@ from pyspark.sql import functions as F
 
 from pagelake import ScanOptions, scan
 from pagelake.plans.chunks import chunks_of
-from pagelake.sources.pacing import Pacer, RehearsalClock
-from tests.support import counting_service
+from pagelake.sources.pacing import Pacer
+from tests.support import JumpingClock, counting_service
 
 MINUTE = timedelta(seconds=60)
 
 
 def busiest_window(times, window):
-    return max(sum(start <= time < start + window for time in times) for start in times)
+    return max(sum(start <= at < start + window for at in times) for start in times)
 
 
 @pytest.mark.parametrize("paging", ["serial", "parallel"])
@@ -27,34 +29,51 @@ def test_workers_together_keep_each_accounts_quota(spark, paging):
     chunks = chunks_of(spark, "numbers", param_sets).withColumns(
         {"quota": F.expr("bigint(params.quota)"), "account_id": F.expr("bigint(params.quota)")}
     )
-    options = ScanOptions(paging, page_size=2, workers=4, clock=RehearsalClock())
+    options = ScanOptions(paging, page_size=2, workers=4, clock=JumpingClock())
     times = defaultdict(list)
-    for call in scan(chunks, counting_service, options).responses.collect():
+    for call in scan(chunks, counting_service, options).responses.where("quota > 0").collect():
         times[call.quota].append(call.sent_at)
-    assert {quota: busiest_window(sent, MINUTE) for quota, sent in times.items()} == {
-        **{quota: quota for quota in quotas},
-        0: len(times[0]),
-    }
+    assert [busiest_window(times[quota], MINUTE) for quota in quotas if quota] == quotas[:-1]
+
+
+def test_quota_zero_turns_pacing_off(spark):
+    options = ScanOptions("parallel", page_size=1, quota=0, clock=JumpingClock())
+    calls = scan(chunks_of(spark, "numbers", [{"n": 120}]), counting_service, options).responses
+    times = [call.sent_at for call in calls.collect()]
+    assert busiest_window(times, MINUTE) == len(times)
+
+
+def test_on_the_real_clock_the_service_never_sees_more_than_the_quota(spark, tmp_path):
+    def unevenly_slow(request):
+        time.sleep(random.choice([0, 0, 0.06]))
+        with open(tmp_path / "arrivals", "a") as arrivals:
+            arrivals.write(f"{time.time()}\n")
+        return counting_service(request)
+
+    options = ScanOptions("parallel", page_size=1, workers=3, quota=7, window_seconds=0.2)
+    scan(chunks_of(spark, "numbers", [{"n": 4}] * 12), unevenly_slow, options)
+    arrivals = list(map(float, (tmp_path / "arrivals").read_text().split()))
+    assert len(arrivals) >= 48 and busiest_window(arrivals, 0.2) <= 7
 
 
 def test_a_lone_chunk_gets_the_whole_quota(spark):
-    options = ScanOptions("serial", page_size=1, quota=10, clock=RehearsalClock())
+    options = ScanOptions("serial", page_size=1, quota=10, clock=JumpingClock())
     calls = scan(chunks_of(spark, "numbers", [{"n": 25}]), counting_service, options).responses
     assert busiest_window([call.sent_at for call in calls.collect()], MINUTE) == 10
 
 
 def test_the_quota_holds_when_a_long_chunk_is_spread(spark):
-    options = ScanOptions(page_size=1, split_after=12, quota=10, clock=RehearsalClock())
+    options = ScanOptions(page_size=1, split_after=12, quota=10, clock=JumpingClock())
     calls = scan(chunks_of(spark, "numbers", [{"n": 60}]), counting_service, options).responses
     assert busiest_window([call.sent_at for call in calls.collect()], MINUTE) == 10
 
 
 @given(st.integers(1, 9), st.lists(st.tuples(st.booleans(), st.integers(0, 70)), min_size=1))
 def test_a_share_holds_across_restarts_of_a_task(share, steps):
-    clock = RehearsalClock()
-    pacer, times = Pacer(clock), []
+    clock = JumpingClock()
+    pacer, times = Pacer(clock, 60_000_000), []
     for restarts, idle_seconds in steps:
-        pacer = Pacer(clock) if restarts else pacer
+        pacer = Pacer(clock, 60_000_000) if restarts else pacer
         times.append(pacer.take_turn("daily", share))
         clock.wait(idle_seconds * 1_000_000)
     assert busiest_window(times, 60_000_000) <= share

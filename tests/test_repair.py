@@ -1,42 +1,81 @@
 """A pull that is repaired ends with the same rows as one that never failed."""
 
+import pytest
+
 from pagelake import ScanOptions, scan
 from pagelake.catalog import TABLES, as_struct
 from pagelake.landing.pages import assemble_chunks
-from pagelake.plans.chunks import chunks_of, queued_chunks
-from pagelake.plans.jobs import replay_requests
-from pagelake.sources.jobs import repair_failed_chunks
-from pagelake.sources.repair import repair_outcomes, replay_failed_pages
-from tests.support import NO_DELAY, Recorder, counting_service, error_body, tuples
+from pagelake.plans.chunks import chunks_of
+from pagelake.plans.requests import as_page_chunks, pages_to_replay
+from pagelake.sources.repair import complete_chunks, repair_outcomes
+from tests.support import (
+    NO_DELAY,
+    Recorder,
+    counting_service,
+    error_body,
+    page_body,
+    response_rows,
+    responses,
+    table,
+    tuples,
+)
+
 
+def numbers(first, stop, has_more=True):
+    return page_body(["value"], [[value] for value in range(first, stop)], has_more)
 
-def test_replaying_the_failed_pages_gives_the_rows_of_a_clean_pull(spark, tmp_path):
+
+@pytest.mark.parametrize(("paging", "asked"), [("parallel", [2, 6]), ("serial", [2, 4, 6, 8])])
+def test_a_repaired_pull_has_the_rows_of_a_clean_one(spark, tmp_path, paging, asked):
     def unreliable(request):
         fails = "code" in request.params and request.params["offset"] in (2, 6)
-        return error_body(int(request.params["code"])) if fails else counting_service(request)
+        return error_body(request.params["code"]) if fails else counting_service(request)
 
     param_sets = [{"n": 9, "code": 503}, {"n": 9}, {"n": 9, "code": 40001}]
     chunks = chunks_of(spark, "numbers", param_sets)
-    options = ScanOptions("parallel", page_size=2, continue_on_error=True, retry=NO_DELAY)
-    landed = scan(chunks, unreliable, options).responses.select(
-        as_struct(TABLES["responses"]).names
-    )
+    options = ScanOptions(paging, page_size=2, continue_on_error=True, retry=NO_DELAY)
+    columns = as_struct(TABLES["responses"]).names
+    landed = scan(chunks, unreliable, options).responses.select(columns)
 
     service = Recorder(counting_service, tmp_path)
-    replayed = replay_failed_pages(chunks, landed, service)
-    assert sorted(sent.params["offset"] for sent in service.take()) == [2, 6]
-    assert tuples(repair_outcomes(landed, replayed)) == [(0, 2, True, 9)]
-    assert replayed.join(landed, "response_id").isEmpty()
-    rows, _ = assemble_chunks(landed.union(replayed), "value int", continue_on_error=True)
+    added = complete_chunks(chunks, landed, service, options)
+    assert sorted(sent.params["offset"] for sent in service.take()) == asked
+    assert tuples(repair_outcomes(chunks, landed, added)) == [(0, len(asked), True, 9)]
+    assert added.join(landed, "response_id").isEmpty()
+    rows, _ = assemble_chunks(landed.union(added), "value int", continue_on_error=True)
     assert tuples(rows) == [(chunk_id, n, n) for chunk_id in (0, 1) for n in range(9)]
 
-    in_vain = replay_failed_pages(chunks, landed, unreliable, options)
-    assert tuples(repair_outcomes(landed, in_vain)) == [(0, 8, False, None)]
+
+def test_gaps_overlaps_and_a_lost_start_are_mended_up_to_the_limit(spark, tmp_path):
+    chunks = chunks_of(spark, "numbers", [{"n": 99, "offset": 1, "limit": 19}])
+    pages = [(3, numbers(3, 5)), (7, numbers(7, 12)), (10, numbers(10, 13)), (13, error_body(503))]
+    landed = responses(spark, [(0, *page) for page in pages])
+    service = Recorder(counting_service, tmp_path)
+    added = complete_chunks(chunks, landed, service)
+    sent = sorted((request.params["offset"], request.params["limit"]) for request in service.take())
+    assert sent == [(1, 2), (5, 2), (7, 3), (13, 7)]
+    rows, _ = assemble_chunks(landed.union(added), "value int")
+    assert tuples(rows, "position", "value") == [(n, n + 1) for n in range(19)]
+
+
+def test_only_a_closed_and_aligned_chain_counts_as_repaired(spark):
+    replies = {
+        0: (2, numbers(2, 3, False)),
+        1: (2, numbers(2, 4)),
+        2: (3, numbers(3, 4, False)),
+        3: (2, error_body(503)),
+    }
+    chunks = chunks_of(spark, "numbers", [{}] * len(replies))
+    landed = responses(spark, [(chunk_id, 0, numbers(0, 2)) for chunk_id in replies])
+    added = table(spark, "responses", response_rows([(n, *own) for n, own in replies.items()], 10))
+    outcomes = tuples(repair_outcomes(chunks, landed, added), "chunk_id", "repaired", "n_rows")
+    assert outcomes == [(0, True, 3), (1, False, None), (2, False, None), (3, False, None)]
 
 
-def test_a_sound_service_repairs_every_chunk_worth_replaying(spark, data_dir):
-    known = queued_chunks(spark, data_dir, "daily")
-    due = replay_requests(spark, data_dir).join(known, "chunk_id", "left_semi")
-    expected = [(*counted, True) for counted in tuples(due.groupBy("chunk_id").count())]
-    repaired = repair_failed_chunks(spark, data_dir)
-    assert expected and tuples(repaired, "chunk_id", "n_calls", "repaired") == expected
+def test_a_page_far_into_a_chunk_is_replayed_at_its_own_offset(spark):
+    landed = responses(spark, [(0, 10**9, error_body(503))], page_limit=1)
+    chunks = chunks_of(spark, "numbers", [{"n": 2 * 10**9}])
+    replayed = scan(as_page_chunks(pages_to_replay(landed), chunks), counting_service)
+    assert tuples(replayed.rows("value long", ["page_offset"]), "page_offset", "value") == [
+        (10**9, 10**9)
+    ]

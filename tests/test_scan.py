@@ -2,6 +2,7 @@
 
 import itertools
 import os
+from importlib import import_module
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,11 +11,20 @@ from pagelake import RetryPolicy, ScanOptions, ServiceError, scan
 from pagelake.landing.pages import assemble_chunks
 from pagelake.plans.chunks import chunks_of
 from pagelake.sources import lanes
-from pagelake.sources.pacing import RehearsalClock
+from pagelake.sources.options import PAGING_MODES
 from pagelake.sources.scan import scan_in_waves
-from tests.support import NO_DELAY, Recorder, counting_service, error_body, page_body, tuples
+from tests.support import (
+    NO_DELAY,
+    JumpingClock,
+    Recorder,
+    counting_service,
+    error_body,
+    page_body,
+    tuples,
+)
 
 VALUE = "value long"
+READING_ON = ["adaptive", "parallel"]
 
 
 def pull(spark, service, param_sets, **options):
@@ -40,14 +50,12 @@ def failing_at(offset, body):
     return service
 
 
-@pytest.mark.parametrize("paging", ["serial", "adaptive", "parallel"])
+@pytest.mark.parametrize("paging", ["serial", "strided", "adaptive", "parallel"])
 @pytest.mark.parametrize("workers", [1, 3])
 def test_every_slice_arrives_whole_and_in_order(spark, paging, workers):
     grid = itertools.product([0, 1, 8, 23], [0, 1, 4, 30], [3, 99], [0, 5], [None, 0, 7, 8], [0, 1])
-    # Without has_more only parallel paging can tell a cap from the end, and only given a page size.
-    cases = [
-        case for case in grid if not case[5] or case[2] == 99 or (paging == "parallel" and case[1])
-    ]
+    # The modes that take a short page for the end are not meant for a silent cap.
+    cases = [case for case in grid if not case[5] or case[2] == 99 or paging in READING_ON]
     param_sets = [
         {"n": n, "size": size, "cap": cap, "offset": offset}
         | ({} if limit is None else {"limit": limit})
@@ -62,6 +70,7 @@ def test_every_slice_arrives_whole_and_in_order(spark, paging, workers):
         for position, value in enumerate(range(offset, n)[:limit])
     ]
     assert tuples(pulled.rows(VALUE), "chunk_id", "position", "value") == expected
+    assert pulled.outcomes().where("truncated").isEmpty()
 
 
 @pytest.mark.parametrize("paging", ["serial", "parallel"])
@@ -84,9 +93,31 @@ def test_no_chunks_give_no_rows(spark):
     assert values(pull(spark, counting_service, [])) == []
 
 
-def test_without_has_more_a_short_page_ends_the_chunk(spark):
-    pulled = pull(spark, counting_service, [{"n": n, "quiet": 1} for n in (0, 4, 5)])
-    assert tuples(pulled.outcomes(), "n_rows", "n_requests") == [(0, 1), (4, 3), (5, 3)]
+@pytest.mark.parametrize(("paging", "n_requests"), [("serial", 3), ("strided", 3), ("adaptive", 4)])
+def test_a_silent_short_page_is_trusted_or_confirmed(spark, paging, n_requests):
+    pulled = pull(spark, counting_service, [{"n": n, "quiet": 1} for n in (0, 4, 5)], paging=paging)
+    assert tuples(pulled.outcomes(), "n_rows", "n_requests") == [(0, 1), (4, 3), (5, n_requests)]
+
+
+def test_a_silent_service_that_ignores_the_offset_fails_instead_of_never_ending(spark):
+    with pytest.raises(ServiceError, match="same short page"):
+        pull(spark, lambda _: page_body(["value"], [[1]]), [{}])
+
+
+def test_a_chunk_of_one_page_costs_one_request_in_every_mode(spark):
+    param_sets = [{"n": 3, "paging": mode} for mode in PAGING_MODES]
+    chunks = chunks_of(spark, "numbers", param_sets).withColumn("paging", F.expr("params.paging"))
+    pulled = scan(chunks, counting_service, ScanOptions(workers=8))
+    assert tuples(pulled.outcomes(), "n_requests", "n_rows") == [(1, 3)] * len(PAGING_MODES)
+
+
+@pytest.mark.parametrize("paging", ["adaptive", "parallel", "single"])
+def test_numeric_offsets_have_64_bits_and_text_ones_nine_digits(spark, paging):
+    far = {"n": 2**40 + 3, "offset": 2**40, "limit": 10**12}
+    pulled = pull(spark, counting_service, [far, {"n": 2, "limit": "1000000000"}], paging=paging)
+    assert values(pulled) == [2**40, 2**40 + 1, 2**40 + 2, 0, 1]
+    lane = lanes.first_lanes(chunks_of(spark, "numbers", [{"offset": "1000000000"}]), ScanOptions())
+    assert lane.first()["_lane"].start == 0
 
 
 def test_reading_again_sends_no_request(spark, tmp_path):
@@ -104,7 +135,8 @@ def test_single_paging_sends_the_parameters_unchanged_once(spark, tmp_path):
     service = Recorder(counting_service, tmp_path)
     pulled = pull(spark, service, [{"n": 5, "cap": 2, "note": None}], paging="single")
     assert tuples(pulled.rows(VALUE, ["has_more"]), "value", "has_more") == [(0, True), (1, True)]
-    assert [sent.params for sent in service.take()] == [{"n": "5", "cap": "2", "note": None}]
+    assert [sent.params for sent in service.take()] == [{"n": 5, "cap": 2, "note": None}]
+    assert tuples(pulled.outcomes(), "truncated", "resume_offset") == [(True, 2)]
 
 
 def test_parallel_paging_has_no_ceiling_and_stops_at_the_end(spark):
@@ -114,9 +146,23 @@ def test_parallel_paging_has_no_ceiling_and_stops_at_the_end(spark):
 
 
 @pytest.mark.parametrize("paging", ["serial", "parallel"])
-def test_max_pages_bounds_a_chunk(spark, paging):
-    pulled = pull(spark, counting_service, [{"n": 50}], paging=paging, max_pages=3)
-    assert values(pulled) == list(range(6))
+def test_max_pages_bounds_a_chunk_and_the_cut_shows(spark, paging):
+    param_sets = [{"n": 50, "offset": 1}, {"n": 6}, {"n": 50, "limit": 6}]
+    pulled = pull(spark, counting_service, param_sets, paging=paging, max_pages=3)
+    assert values(pulled) == [*range(1, 7), *range(6), *range(6)]
+    cuts = tuples(pulled.outcomes(), "chunk_id", "truncated", "resume_offset")
+    assert cuts == [(0, True, 7), (1, False, None), (2, False, None)]
+
+
+@pytest.mark.parametrize(("paging", "page_size"), [("strided", 2), ("adaptive", 0)])
+def test_no_task_fetches_a_long_chunk_alone(spark, paging, page_size):
+    options = {"paging": paging, "page_size": page_size, "workers": 4, "split_after": 4}
+    pulled = pull(spark, counting_service, [{"n": 401, "cap": 2, "quiet": 1}], **options)
+    assert values(pulled) == list(range(401))
+    per_task = pulled.responses.groupBy(F.shiftright("response_id", 33)).count()
+    assert max(tuples(per_task, "count")) < (60,)
+    ((n_requests, n_past_end),) = tuples(pulled.outcomes(), "n_requests", "n_past_end")
+    assert (n_requests - n_past_end, n_past_end) == (201 + (paging == "adaptive"), 3)
 
 
 def test_adaptive_paging_spreads_only_the_long_chunk(spark):
@@ -196,7 +242,7 @@ def test_passing_faults_are_retried_with_backoff_and_double_no_row(spark):
             raise fault
         return fault
 
-    options = {"retry": RetryPolicy(), "clock": RehearsalClock(), "timeout": 12}
+    options = {"retry": RetryPolicy(), "clock": JumpingClock(), "timeout": 12}
     pulled = pull(spark, service, [{"n": 2}], **options)
     calls = pulled.responses.orderBy("attempt").collect()
     assert values(pulled) == [0, 1]
@@ -221,6 +267,21 @@ def test_a_stopped_scan_tells_finished_chunks_from_unreached_ones(spark):
         next(waves)
 
 
+def test_a_fatal_code_soon_stops_the_other_workers(spark, monkeypatch):
+    monkeypatch.setattr(import_module("pagelake.sources.scan"), "_FIRST_LEG_SECONDS", 0.2)
+    endless = [{"n": 10**12, "copy": copy} for copy in range(4)]
+    with pytest.raises(ServiceError):
+        pull(spark, failing_at(0, error_body(40001)), [{"flaky": 1}, *endless], paging="serial")
+
+
+def test_an_error_that_no_retry_could_mend_ends_the_scan(spark):
+    def service(_):
+        raise LookupError("there is no token")
+
+    with pytest.raises(Exception, match="there is no token"):
+        pull(spark, service, [{}], continue_on_error=True)
+
+
 def test_a_worker_that_dies_midway_loses_and_doubles_nothing(spark, tmp_path):
     died = tmp_path / "died"
 

@@ -1,17 +1,16 @@
 """Scratch space and committed tables."""
 
-import pickle
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
 from pagelake.storage import tables
 from pagelake.storage.paths import (
     CHECKPOINT_SETTING,
-    TemporaryFolder,
+    exists,
     qualify,
     scratch_path,
+    scratch_scope,
+    stage,
     task_filesystem,
 )
 from pagelake.storage.tables import KeyedTable, Table, read_table, save_split
@@ -30,14 +29,12 @@ def test_scratch_paths_are_new_and_lie_in_the_checkpoint_folder(spark):
     assert first != second and first.startswith(qualify(spark, root))
 
 
-def test_a_temporary_folder_goes_with_its_owner_and_not_with_a_copy(spark):
-    owner = TemporaryFolder(spark, "x")
-    folder = Path(task_filesystem(owner.path)[1])
-    folder.mkdir(parents=True)
-    pickle.loads(pickle.dumps(owner))
-    assert folder.exists()
-    del owner
-    assert not folder.exists()
+def test_a_scope_takes_only_its_own_scratch_tables_with_it(spark):
+    outer = stage(spark.range(1))
+    with scratch_scope(spark):
+        inner_files = stage(outer).inputFiles()
+    assert not any(exists(spark, file) for file in inner_files)
+    assert tuples(outer) == [(0,)]
 
 
 def test_tasks_resolve_a_path_as_spark_does(spark, tmp_path):

@@ -2,13 +2,15 @@
 
 import uuid
 from functools import partial
+from posixpath import dirname
 
 import pyarrow.parquet as pq
 import pytest
 
 from pagelake import ChunkStore, ScanOptions
 from pagelake.catalog import TABLES
-from pagelake.streaming import calls, responses
+from pagelake.storage.paths import glob, scratch_path
+from pagelake.streaming import calls, history, responses
 from pagelake.streaming.downloads import download_stream
 from pagelake.streaming.folders import read_folder, run_available
 from tests.support import (
@@ -63,6 +65,8 @@ def test_a_replayed_batch_fetches_no_finished_chunk(spark, tmp_path):
 
     stream = Stream(spark, tmp_path, "chunks", job)
     first, second = ({"chunk_id": n, "params": {"n": str(n)}} for n in (1, 2))
+    scratch = dirname(scratch_path(spark, "any"))
+    left_by_others = glob(spark, scratch, "*")
     stream.deliver([first, first])
     stream.deliver([first, second])
     stream.replay_last_batch()
@@ -71,6 +75,7 @@ def test_a_replayed_batch_fetches_no_finished_chunk(spark, tmp_path):
     store = ChunkStore(spark, str(stream.path), "value int")
     assert tuples(store.read(), "chunk_id", "value") == [(1, 0), (2, 0), (2, 1)]
     assert tuples(store.failures.read(), "chunk_id", "code") == [(3, 7)]
+    assert glob(spark, scratch, "*") == left_by_others
 
 
 @pytest.mark.parametrize("max_lateness", [None, "3 days"])
@@ -130,8 +135,38 @@ def test_alerts_count_late_calls_and_no_call_twice(spark, tmp_path, max_lateness
 def test_a_late_observation_moves_the_time_of_a_cap_change(spark, tmp_path):
     seen = [(0, 5000), (30, 2000), (20, 2000), (25, 5000)]
     expected = [(5000, None, 0), (2000, 5000, 30), (2000, 5000, 20), (2000, 5000, 30)]
-    stream = Stream(spark, tmp_path, "request_log", calls.watch_caps)
+    stream = Stream(spark, tmp_path, "request_log", partial(calls.watch_caps, bucket_seconds=10))
     for call, state in zip(call_rows([{"t": t, "n_rows": cap} for t, cap in seen]), expected):
         stream.deliver([call])
         caps = calls.live_caps(spark, str(stream.path)).read()
         assert tuples(caps.selectExpr("page_cap", "previous_cap", seconds("since_at"))) == [state]
+
+
+@pytest.mark.parametrize("table_name", ["responses", "request_log"])
+def test_the_files_that_a_batch_reads_do_not_grow_with_the_history(
+    spark, tmp_path, monkeypatch, table_name
+):
+    read, n_files = history.History.read, []
+
+    def counting_read(self, buckets):
+        rows = read(self, buckets)
+        n_files.append(len(rows.inputFiles()))
+        return rows
+
+    monkeypatch.setattr(history, "MAX_WRITES", 2)
+    monkeypatch.setattr(history.History, "read", counting_read)
+    if table_name == "responses":
+        job = partial(responses.track_completion, bucket_bits=2)
+        batches = response_rows([(n, 0, sized_body(1, has_more=False)) for n in range(9)])
+    else:
+        job = partial(calls.watch_caps, bucket_seconds=4)
+        batches = call_rows([{"t": n, "n_rows": 1000 if n else 2000} for n in range(9)])
+    stream = Stream(spark, tmp_path, table_name, job)
+    for row in batches:
+        stream.deliver([row])
+    assert n_files == [1, 2, 1, 2, 1, 2, 1, 2, 1]
+    if table_name == "responses":
+        assert responses.chunk_statuses(spark, str(stream.path)).read().count() == 9
+    else:
+        caps = calls.live_caps(spark, str(stream.path)).read()
+        assert tuples(caps.selectExpr("previous_cap", seconds("since_at"))) == [(2000, 1)]
