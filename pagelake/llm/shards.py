@@ -196,7 +196,7 @@ def _cut_into_slots(stream: DataFrame, bucket_starts: np.ndarray, layout: Layout
 def _write_shard_range(
     pieces: DataFrame, first_shard: int, n_shards: int, folder: str, layout: Layout
 ) -> DataFrame:
-    """Send each shard's range of slots to a task of its own, which writes and indexes it."""
+    """Give each task a range of slots, made of whole shards, to write and to index."""
     fields = arrow_schema(INDEX_SCHEMA)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,8 +204,10 @@ def _write_shard_range(
         for shard, own in groupby(rows, lambda row: row["slot"] // layout.shard_sequences):
             yield record_batch(list(zip(*_write_shard(own, shard, folder, layout))), fields)
 
-    place = (F.expr(f"slot div {layout.shard_sequences}") - first_shard).cast("int")
-    dealt = pieces.where(place.between(0, n_shards - 1)).repartitionById(n_shards, place)
+    n_tasks = min(n_shards, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    place = f"(slot DIV {layout.shard_sequences} - {first_shard})"
+    own = pieces.where(f"{place} BETWEEN 0 AND {n_shards - 1}")
+    dealt = own.repartitionById(n_tasks, F.expr(f"int({place} * {n_tasks} DIV {n_shards})"))
     return dealt.sortWithinPartitions("slot", "offset").mapInArrow(write, INDEX_SCHEMA)
 
 
