@@ -14,7 +14,7 @@ from pagelake.llm.decontamination import drop_leaks, find_leaks
 from pagelake.llm.mixing import apply_mix
 from pagelake.llm.near_duplicates import drop_near_duplicates
 from pagelake.llm.toxicity import drop_toxic
-from pagelake.storage.paths import Scratch
+from pagelake.storage.paths import Scratch, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,5 +60,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = jobs.load_texts(spark, sf_dir)
     with Scratch(spark, "corpus") as scratch:
         for name, apply in filters:
-            docs = scratch.stage(apply(spark, docs, sf_dir), name)
+            with scratch_scope(spark):
+                docs = scratch.stage(apply(spark, docs, sf_dir), name)
         return write(spark, docs, sf_dir)
