@@ -61,7 +61,7 @@ def find_leaks(
     first among ties. `benchmark` has `item_id` and `text`. Items with equal words are all
     reported, equal rows once, and null texts on either side match nothing.
 
-    Only about `block_passages` distinct passages of at most 64 words are ever on the driver or
+    Only about `block_passages` distinct passages of at most 64 words are ever collected or
     broadcast. A larger benchmark takes one pass over the documents for each such block.
     """
     texts = keyed_texts(docs)

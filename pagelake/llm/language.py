@@ -57,8 +57,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of `docs` by backpropagation through time.
 
-    Training runs on the driver, on one excerpt of `EXCERPT_CHARS` from anywhere in each of at most
-    `docs_per_language` texts of each language, all languages equally often. Rows without a
+    Training runs in the calling process, on one excerpt of `EXCERPT_CHARS` from anywhere in each of
+    at most `docs_per_language` texts of each language, all languages equally often. Rows without a
     language or a letter teach nothing, and repeated ones count once. Without any example, the
     model calls every text undetermined.
     """

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelake.llm.frames import SLICE_BYTES, map_slices, slices, texts_of, uniform, whole_text
@@ -80,8 +80,9 @@ def labelled_examples(
     sizes = dict(known.groupBy(verdict).count().collect())
     rates = [min(1.0, per_class / sizes.get(label, 1)) for label in (0, 1)]
     rate, draw = F.lit(rates)[F.col(verdict)], uniform("doc_id")
-    rank = F.row_number().over(Window.partitionBy(verdict).orderBy(draw))
-    drawn = known.where(draw < rate).withColumn("_rank", rank).where(F.col("_rank") <= per_class)
+    thinned = known.where(draw < rate)
+    clean, toxic = (thinned.where(F.col(verdict) == label).orderBy(draw) for label in (0, 1))
+    drawn = clean.limit(per_class).union(toxic.limit(per_class))
     texts = texts_of(docs).join(F.broadcast(drawn), "doc_id")
     return stage(highest(texts, "text").withColumn("weight", max(rates) / rate), "examples")
 
@@ -110,9 +111,9 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit a chain to the result of `labelled_examples`.
 
-    Executors count all features and keep the `max_features` most typical of toxic examples. The
-    driver gets only which of those each example has. A category without positive examples,
-    like every category of an empty sample, has a probability near 0 for all texts.
+    Executors count all features and keep the `max_features` most typical of toxic examples. Only
+    which of those each example has is collected. A category without positive examples, like every
+    category of an empty sample, has a probability near 0 for all texts.
     """
     vocabulary = _select_features(examples, categories[-1], max_features)
 
