@@ -9,10 +9,12 @@ from pagelake.protocol import Request, RetryPolicy, Service, ServiceError
 from pagelake.session import get_session
 from pagelake.sinks.download import OutputFolder, download, python_rule
 from pagelake.sinks.export import export_csv
+from pagelake.sinks.queue import RunFolders
 from pagelake.sinks.store import ChunkStore
 from pagelake.sources.http import NO_PROXY, HttpService, token_from_environment
 from pagelake.sources.options import ScanOptions
 from pagelake.sources.scan import Scan, scan
+from pagelake.sources.sync import sync_bars, synced_bars
 from pagelake.storage.paths import scratch_scope
 from pagelake.storage.tables import read_table
 
@@ -25,6 +27,7 @@ __all__ = [
     "OutputFolder",
     "Request",
     "RetryPolicy",
+    "RunFolders",
     "Scan",
     "ScanOptions",
     "Service",
@@ -36,6 +39,8 @@ __all__ = [
     "read_table",
     "scan",
     "scratch_scope",
+    "sync_bars",
+    "synced_bars",
     "token_from_environment",
 ]
 
