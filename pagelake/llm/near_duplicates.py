@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelake.llm.components import LINKS, connected_components, local_roots
-from pagelake.llm.frames import ROW_KEY, keyed_rows, keyed_texts, map_slices
+from pagelake.llm.frames import ROW_KEY, keyed_rows, keyed_texts, map_slices, per_partition
 from pagelake.llm.sketches import ShingleSets, band_keys
 from pagelake.llm.words import Words, running_total
 from pagelake.operators.groups import join_summary
@@ -76,9 +76,9 @@ def near_duplicate_groups(
     the largest, so a component's id is null only if all of its ids are. A task compares about
     twice `block_docs` documents at most, which bounds its memory and loses no link.
     """
-    labelled = _label(docs, similarity, block_docs).withColumn("component_id", F.col("leader.doc_id"))
-    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
-    return labelled.select("doc_id", "n_shingles", "component_id", kept)
+    return _label(docs, similarity, block_docs).selectExpr(
+        "doc_id", "n_shingles", "leader.doc_id AS component_id", "doc_id <=> leader.doc_id AS kept"
+    )
 
 
 def drop_near_duplicates(
@@ -87,7 +87,8 @@ def drop_near_duplicates(
     """One row of each group of `near_duplicate_groups`, that with the smallest id."""
     labelled = _label(docs, similarity, block_docs)
     leaders = labelled.where(F.struct(*ROW_KEY) == F.col("leader")).selectExpr("leader AS key")
-    return keyed_rows(docs).join(leaders, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    leading = keyed_rows(docs).join(per_partition(leaders), "key", "left_semi")
+    return leading.dropDuplicates(["key"]).select("row.*")
 
 
 def _label(docs: DataFrame, similarity: Similarity, block_docs: int) -> DataFrame:
@@ -142,7 +143,8 @@ class _LinkSearch:
         homes = seats.groupBy("node").agg(F.min("home").alias("home"))
         keyed = texts.select(F.struct(*ROW_KEY).alias("key"), "text")
         located = homes.join(nodes.select("node", "key", "n_shingles", "load"), "node")
-        candidates = keep(keyed.join(keep(located), "key").dropDuplicates(["key"]).drop("key"))
+        fetched = keyed.join(per_partition(located), "key")
+        candidates = keep(fetched.dropDuplicates(["key"]).drop("key"))
 
         blocks = self._blocks(candidates, ["home"])
         tiles = blocks.select(F.col("block").alias("tile"), F.explode(F.array("node", "home")))
@@ -207,7 +209,7 @@ class _LinkSearch:
         return visit(strays, everyone).unionByName(visit(everyone.where("NOT stray"), strays))
 
     def _verify(self, tiles: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Compare the full sets within each tile, and link every node to the smallest it reaches."""
+        """Compare the full sets within each tile, and link each node to the least it reaches."""
         width = self.similarity.shingle_words
         needed, whole = self.similarity.ratio
 
