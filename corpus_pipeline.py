@@ -37,9 +37,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return apply_mix(docs, jobs.mix_plan(docs))
 
 
-def write_token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the shards to the shared folder, and return their index with a row per sequence."""
-    return jobs.shard_documents(docs)
+def write_token_shards(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the shards, by default to scratch space, and return their index of sequences."""
+    return jobs.shard_documents(docs, output_dir)
 
 
 STAGES = [
@@ -51,8 +53,8 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, and return the index of the shards.
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`, and return the index of the shards in `output_dir`.
 
     What a stage keeps is written as Parquet and read again, so a lost executor repeats no stage.
     """
@@ -62,4 +64,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, apply in filters:
             with scratch_scope(spark):
                 docs = scratch.stage(apply(spark, docs, sf_dir), name)
-        return write(spark, docs, sf_dir)
+        return write(spark, docs, sf_dir, output_dir)

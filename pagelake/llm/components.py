@@ -19,9 +19,9 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     `links` has the same two columns, each row pointing from a node to a smaller one. Every round
     is written to `scratch`, and a node with very many links is joined like any other skewed key.
     """
-    links = scratch.stage(_contract_batches(links))
+    links = scratch.stage(_merge_within_batches(links))
     while not _are_stars(links):
-        links = scratch.stage(_contract_batches(_small_star(_large_star(links))))
+        links = scratch.stage(_merge_within_batches(_small_star(_large_star(links))))
     return links
 
 
@@ -37,17 +37,17 @@ def local_roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray
     return roots
 
 
-def _contract_batches(links: DataFrame) -> DataFrame:
+def _merge_within_batches(links: DataFrame) -> DataFrame:
     """Turn what is connected within one batch of rows into a star, which saves whole rounds."""
 
-    def contract(batches):
+    def merge(batches):
         for batch in batches:
             ends = np.stack([column.to_numpy() for column in batch.columns])
             nodes, places = np.unique(ends, return_inverse=True)
             roots = nodes[local_roots(len(nodes), *places.reshape(ends.shape))]
             yield pa.record_batch({"node": nodes[roots != nodes], "root": roots[roots != nodes]})
 
-    return links.distinct().mapInArrow(contract, LINKS)
+    return links.distinct().mapInArrow(merge, LINKS)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from posixpath import dirname
 
 import pytest
 
@@ -32,12 +31,12 @@ def corpus(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_the_shards_hold_the_mix_of_the_clean_documents(spark, corpus):
-    index = corpus_pipeline.run(spark, corpus).collect()
+def test_the_shards_hold_the_mix_of_the_clean_documents(spark, corpus, tmp_path):
+    index = corpus_pipeline.run(spark, corpus, str(tmp_path)).collect()
     written = {doc_id for row in index for doc_id in row.doc_ids}
     assert written <= set(range(240))
     assert Counter(doc_id % 2 for doc_id in written) == {0: 80, 1: 120}
-    assert len(list(read_sequences(dirname(index[0].path)))) == len(index)
+    assert len(list(read_sequences(str(tmp_path)))) == len(index)
 
 
 @pytest.mark.parametrize("stage", range(len(corpus_pipeline.STAGES) - 1))
