@@ -23,14 +23,14 @@ _scopes: dict[int, list[str]] = {}
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path for this application inside the cluster's checkpoint folder.
 
-    Only a session that runs in a single process may do without that folder.
+    Only a session that runs on a single machine may do without that folder.
     """
     if scopes := _scopes.get(threading.get_ident()):
         return f"{scopes[-1]}/{label}-{uuid.uuid4().hex}"
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.gettempdir()
     return qualify(spark, f"{root}/pagelake-{context.applicationId}/{label}-{uuid.uuid4().hex}")

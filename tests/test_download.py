@@ -185,6 +185,7 @@ def test_the_store_shows_only_committed_rows_and_fetches_a_chunk_once(spark, tmp
     store.download(chunks, service)
     service.take()
     store.download(chunks, service)
+    store.download(chunks.where("false"), service)
     assert service.take() == []
     assert tuples(store.read()) == [(0, 0, 0), (0, 1, 1)]
     store.compact()
