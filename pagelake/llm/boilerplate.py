@@ -31,6 +31,8 @@ _BLOCK_TAGS = (
 _HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
 _BLOCK = re.compile(rf"</?(?:{_BLOCK_TAGS})\b[^<>]*>", re.I)
 _TAG = re.compile(r"<[/!?]?[A-Za-z][^<>]*>")
+# A numbered character far beyond Unicode, whose digits may be too many to convert.
+_OVERLONG_NUMBER = re.compile(r"&#[0-9]{99,};?")
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
@@ -45,7 +47,8 @@ def page_texts(pages: DataFrame) -> DataFrame:
 
 def visible_text(markup: str) -> str:
     """The text of an HTML page without tags, scripts, styles, comments and blank lines."""
-    text = html.unescape(_TAG.sub("", _BLOCK.sub("\n", _HIDDEN.sub("", markup))))
+    escaped = _TAG.sub("", _BLOCK.sub("\n", _HIDDEN.sub("", markup)))
+    text = html.unescape(_OVERLONG_NUMBER.sub("\ufffd", escaped))
     return "\n".join(filter(None, map(str.strip, text.split("\n"))))
 
 
@@ -75,10 +78,10 @@ def remove_boilerplate(
 ) -> DataFrame:
     """`page_id`, `host`, `n_lines`, `n_removed` and the remaining `text` of every page.
 
-    `pages` has `page_id`, `url` and `text`, and is read twice. Lines end at line feeds and
-    are compared without the white space around them. A line counts once per page, a ratio of
-    exactly `max_ratio` stays, and so do blank lines. Pages without a host stay whole. A null or
-    empty text has no lines but counts as a page, and so does each of several equal rows.
+    `pages` has `page_id`, `url` and `text`, and is read twice. Lines end at line feeds and are
+    compared without the white space around them. A line counts once per page, a ratio of exactly
+    `max_ratio` stays, and so do blank lines. Pages without a host stay whole. A null or empty text
+    has no lines but counts as a page, and so does each of several equal rows.
     """
     lines = _with_lines(pages)
     with Scratch(pages.sparkSession, "boilerplate") as scratch:
@@ -90,7 +93,7 @@ def remove_boilerplate(
 
     dropped = F.coalesce("dropped", F.array().cast("array<int>"))
     kept = F.array_except(F.transform("lines", lambda _, place: place), dropped)
-    return join_null_safe(lines.drop("trimmed"), per_partition(drops), _PAGE, "left").select(
+    return join_null_safe(lines, per_partition(drops), _PAGE, "left").select(
         "page_id",
         "host",
         F.size("lines").cast("long").alias("n_lines"),

@@ -18,8 +18,8 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "one",
     "It's 2024: we'll pay $1,000.50!!  OK?\n\nYes\r\n",
-    "ΟΔΟΣ İstanbul ﬁn é ́x straße",
-    "no break  \n wide　  \tgaps\x1c\x85 end ",
+    "ΟΔΟΣ İstanbul ﬁn e\u0301 \u0301x straße",
+    "no\u00a0break\u00a0 \n wide\u3000 \u2003\tgaps\x1c\x85 end ",
     "银行保险 𠮷 🙂🙂 nul\0byte",
     "<|endoftext|>a<|startoftext|> <|ENDOFTEXT|> <|endoftext",
     "x" * 5000,

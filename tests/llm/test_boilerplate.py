@@ -50,6 +50,7 @@ def test_only_visible_text_is_extracted():
     markup = """<!DOCTYPE html><title>A &amp; B</title><script>x = "</p>";</script><!-- <p>no -->
         <P class="a">one <b>bo</b>ld<br/>1 < 2</p><style>p{}</STYLE><li>&copy; end<script>open"""
     assert visible_text(markup) == "A & B\none bold\n1 < 2\n© end"
+    assert visible_text(f"&#{'9' * 5000};") == "\ufffd"
 
 
 def test_an_empty_table_stays_empty(spark):

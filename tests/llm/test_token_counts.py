@@ -36,7 +36,7 @@ def test_odd_rows_are_counted_as_the_library_counts_them(spark, name):
 def test_cutting_texts_into_chunks_changes_no_count(name):
     with open(tokenizer_file(name), encoding="utf-8") as file:
         memo, count = Memo(TokenCounter(json.load(file)).count), library_counter(name)
-    awkward = st.sampled_from([" ", "  ", "\n", " ", " ", "'s", "<|endoftext|>", "́"])
+    awkward = st.sampled_from([*" \n\u00a0\u2003", "  ", "'s", "<|endoftext|>", "\u0301"])
 
     @settings(max_examples=300, deadline=None)
     @given(st.lists(awkward | st.text(max_size=3), max_size=12).map("".join))

@@ -9,7 +9,7 @@ from pagelake.llm.frames import slices
 from pagelake.llm.words import Words, gram_codes, gram_hashes
 from tests.llm.corpus import plain_words
 
-pieces = st.sampled_from(["a", "b", "\0", "é", "abcdefgh", " ", "\n", "\x0b", " "])
+pieces = st.sampled_from(["a", "b", "\0", "é", "abcdefgh", " ", "\n", "\x0b", "\u00a0"])
 texts = st.lists(st.lists(pieces, max_size=30).map("".join), max_size=6)
 
 
