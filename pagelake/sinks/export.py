@@ -17,7 +17,7 @@ from pagelake.sinks.files import reader_for
 from pagelake.storage.paths import escape_glob
 from pagelake.storage.tables import Versions
 
-_BOM = "﻿"
+_BOM = "\ufeff"
 _CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
