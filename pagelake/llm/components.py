@@ -11,18 +11,23 @@ from pagelake.operators.groups import join_summary
 from pagelake.storage.paths import Scratch
 
 LINKS = "node long, root long"
+TASK_LINKS = 200_000
 
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(
+    links: DataFrame, scratch: Scratch, task_links: int = TASK_LINKS
+) -> DataFrame:
     """Each linked `node` with `root`, the smallest node of its component. Roots get no row.
 
-    `links` has the same two columns, each row pointing from a node to a smaller one. Every round
-    is written to `scratch`, and a node with very many links is joined like any other skewed key.
+    `links` has the same two columns, each row pointing from a node to a smaller one. Every pass is
+    written to `scratch`. No task holds more than about `task_links` links, and a node with very
+    many is joined like any other skewed key.
     """
-    links = scratch.stage(_merge_within_batches(links))
-    while not _are_stars(links):
-        links = scratch.stage(_merge_within_batches(_small_star(_large_star(links))))
-    return links
+    while True:
+        links = scratch.stage(_merge_within_tasks(scratch.stage(links), task_links))
+        if _are_stars(links):
+            return links
+        links = _small_star(_large_star(links).distinct()).distinct()
 
 
 def local_roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -37,17 +42,16 @@ def local_roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray
     return roots
 
 
-def _merge_within_batches(links: DataFrame) -> DataFrame:
-    """Turn what is connected within one batch of rows into a star, which saves whole rounds."""
+def _merge_within_tasks(links: DataFrame, task_links: int) -> DataFrame:
+    """Deal the links out evenly, and turn what each task can connect into stars."""
 
     def merge(batches):
-        for batch in batches:
-            ends = np.stack([column.to_numpy() for column in batch.columns])
-            nodes, places = np.unique(ends, return_inverse=True)
-            roots = nodes[local_roots(len(nodes), *places.reshape(ends.shape))]
+        if parts := [np.stack([own.to_numpy() for own in batch.columns]) for batch in batches]:
+            nodes, places = np.unique(np.hstack(parts), return_inverse=True)
+            roots = nodes[local_roots(len(nodes), *places.reshape(2, -1))]
             yield pa.record_batch({"node": nodes[roots != nodes], "root": roots[roots != nodes]})
 
-    return links.distinct().mapInArrow(merge, LINKS)
+    return links.repartition(links.count() // task_links + 1).mapInArrow(merge, LINKS)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from pagelake.llm import jobs
-from pagelake.llm.components import connected_components
+from pagelake.llm.components import LINKS, connected_components
 from pagelake.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from pagelake.llm.sketches import UNFILLED, ShingleSets
 from pagelake.llm.words import Words
@@ -51,13 +51,12 @@ def test_sketches_are_full_and_estimate_similarity_without_bias(n_words):
     assert np.std(estimates) < 1.2 * (0.25 / 64) ** 0.5
 
 
-def test_components_of_long_chains_and_hubs(spark, settings):
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+def test_components_of_long_chains_and_hubs(spark):
     chain = random.Random(17).sample(range(60), 60)
     links = [sorted(pair, reverse=True) for pair in zip(chain, chain[1:])]
     links += [(500, leaf) for leaf in range(100, 160)] * 2
     with Scratch(spark, "test") as scratch:
-        roots = connected_components(spark.createDataFrame(links, "node long, root long"), scratch)
+        roots = connected_components(spark.createDataFrame(links, LINKS), scratch, task_links=20)
         expected = [(n, 0) for n in range(1, 60)] + [(n, 100) for n in [*range(101, 160), 500]]
         assert rows_of(roots) == expected
 
