@@ -7,8 +7,8 @@ such pair is accounted for without ever being listed, since one bucket may hold
    verified in blocks of bounded size, each together with the home. This connects nearly all
    groups of copies, at a cost linear in their size.
 2. Only a bucket that still holds several components can hide a further link, and such a link
-   needs a *stray*, a node outside the bucket's largest component. The blocks of strays are
-   verified against all blocks of their buckets.
+   needs a *stray*, a node outside the bucket's largest component. Counts of shared shingles rule
+   out most strays. The blocks of the others are verified against all blocks of their buckets.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagelake.llm.components import LINKS, connected_components, local_roots
@@ -33,6 +33,8 @@ from pagelake.storage.paths import Scratch, stage
 BLOCK_DOCS = 1024
 # A longer document takes the room of several in a block.
 _DOC_BYTES = 2048
+# One node in this many is also verified in the home of a bucket drawn from its own.
+_ENVOY_EVERY = 4
 
 
 @dataclass(frozen=True)
@@ -140,15 +142,14 @@ class _LinkSearch:
         banded = nodes.select("node", F.explode("buckets").alias("bucket"))
         buckets = banded.groupBy("bucket").agg(F.min("node").alias("home"), F.count("*").alias("n"))
         seats = keep(banded.join(keep(buckets.where("n > 1").drop("n")), "bucket"))
-        homes = seats.groupBy("node").agg(F.min("home").alias("home"))
+        drawn = F.min_by("home", F.xxhash64("node", "bucket")).alias("second_home")
+        homes = seats.groupBy("node").agg(F.min("home").alias("home"), drawn)
         keyed = texts.select(F.struct(*ROW_KEY).alias("key"), "text")
         located = homes.join(nodes.select("node", "key", "n_shingles", "load"), "node")
         fetched = keyed.join(per_partition(located), "key")
         candidates = keep(fetched.dropDuplicates(["key"]).drop("key"))
 
-        blocks = self._blocks(candidates, ["home"])
-        tiles = blocks.select(F.col("block").alias("tile"), F.explode(F.array("node", "home")))
-        links = self._verify(tiles.toDF("tile", "node"), candidates)
+        links = self._verify(self._home_tiles(candidates), candidates)
         roots = connected_components(links, self.scratch)
 
         unsettled = self._unsettled(_with_roots(seats.drop("home"), roots))
@@ -157,6 +158,7 @@ class _LinkSearch:
             unsettled = self._unsettled(unsettled.join(loners, "node", "left_anti"))
         if unsettled.isEmpty():
             return roots
+        unsettled = self._part_families(unsettled, candidates)
         links = self._verify(self._stray_tiles(unsettled, candidates), candidates)
         return connected_components(roots.unionByName(links), self.scratch)
 
@@ -166,39 +168,109 @@ class _LinkSearch:
         sized = join_summary(nodes, nodes.groupBy(*group).agg(n_blocks), group)
         return sized.withColumn("block", F.xxhash64(*group, F.pmod(F.xxhash64("node"), "n_blocks")))
 
+    def _home_tiles(self, candidates: DataFrame) -> DataFrame:
+        """One tile for each block of a home's nodes, together with the home.
+
+        Envoys to second homes hold a large group of copies together, even if its first home is an
+        unlike text that happens to share a bucket with it.
+        """
+        is_envoy = F.hash("node") % _ENVOY_EVERY == 0
+        homes = F.when(is_envoy, F.array("home", "second_home")).otherwise(F.array("home"))
+        visits = candidates.withColumn("home", F.explode(F.array_distinct(homes)))
+        tiles = self._blocks(visits, ["home"]).select("block", F.explode(F.array("node", "home")))
+        return tiles.toDF("tile", "node")
+
     def _unsettled(self, seats: DataFrame) -> DataFrame:
-        """The seats in buckets with several components, and whether each is a `stray`."""
+        """The seats in buckets of several components. A `stray` is outside the `largest` one."""
         sizes = seats.groupBy("bucket", "root").count().groupBy("bucket")
-        largest = F.max(F.struct("count", "root"))["root"].alias("largest")
+        largest = F.max(F.struct("count", "root")).alias("largest")
         mixed = sizes.agg(largest, F.count("*").alias("n_roots")).where("n_roots > 1")
-        stray = (F.col("root") != F.col("largest")).alias("stray")
-        unsettled = join_summary(seats, mixed, ["bucket"]).select("bucket", "node", "root", stray)
-        return self.scratch.stage(unsettled)
+        unsettled = join_summary(seats.drop("largest"), mixed.drop("n_roots"), ["bucket"])
+        return self.scratch.stage(unsettled.withColumn("stray", F.expr("root != largest.root")))
 
     def _loners(self, nodes: DataFrame) -> DataFrame:
         """The nodes with too many shingles of their own to be linked with any other of `nodes`.
 
         This count is linear, and it empties the buckets that a common header or passage fills.
         """
-        width = self.similarity.shingle_words
         needed, whole = self.similarity.ratio
-
-        def shingle(ids: pa.Array, texts: pa.Array):
-            sets = ShingleSets.hashed(_words(texts), width)
-            return np.repeat(ids.to_numpy(), sets.sizes), sets.shingles.view(np.int64)
-
-        shingles = map_slices(nodes.select("node", "text"), shingle, "node long, shingle long")
+        shingles = self._shingles(nodes, ["node"])
         held = shingles.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n"))
         own = held.where("n = 1").groupBy("node").count().join(nodes.drop("text"), "node")
         lonely = whole * (F.col("n_shingles") - F.col("count")) < needed * F.col("n_shingles")
         return self.scratch.stage(own.where(lonely).select("node"))
 
+    def _part_families(self, seats: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Where families share a bucket, make strays only of members that stand out from theirs.
+
+        A *family* is a component with more than a block of seats in some bucket. Two that merely
+        resemble each other would otherwise cost the product of their sizes. Each gets a `bar`
+        such that any two bars add up to 0 or less, while the affinities of a linked pair add up to
+        0 or more. So every link between families has a stray at one end. A bucket whose largest
+        component is no family stays as it is.
+        """
+        keep, family = self.scratch.stage, ["bucket", "root"]
+        sizes, bucket = seats.groupBy(*family, "stray").count(), Window.partitionBy("bucket")
+        large = sizes.where(F.col("count") > self.block_docs).select("root")
+        meeting = F.min("stray").over(bucket) < F.max("stray").over(bucket)
+        present = sizes.join(large, "root", "left_semi").withColumn("meeting", meeting)
+        families = keep(present.where("meeting").select(family))
+        if families.isEmpty():
+            return seats
+        members = seats.join(families, family, "left_semi")
+        nodes = candidates.join(per_partition(members.select("node", "root").distinct()), "node")
+        rated = keep(members.join(self._affinities(nodes), "node"))
+
+        means = rated.groupBy(family).agg(F.floor(F.avg("affinity")).alias("mean"))
+        ranking = Window.partitionBy("bucket").orderBy(F.desc("mean"), "root")
+        runner_up = F.when(F.row_number().over(ranking) == 1, F.lead("mean").over(ranking))
+        best_other = runner_up.otherwise(F.first("mean").over(ranking))
+        bars = keep(means.withColumn("bar", (F.col("mean") - best_other) / 2))
+        judged = rated.join(bars, family).withColumn("stray", F.expr("affinity >= bar"))
+        return seats.join(families, family, "left_anti").unionByName(judged.select(seats.columns))
+
+    def _affinities(self, nodes: DataFrame) -> DataFrame:
+        """An `affinity` for each node. Those of a link between two roots add up to 0 or more.
+
+        A shingle is *usual* under a root if most of its nodes hold it. One that two such nodes
+        share is usual under both roots and earns each a point, or else earns two points where it is
+        unusual. So the points of a pair are at least twice its overlap.
+        """
+        needed, whole = self.similarity.ratio
+        shingles = self._shingles(nodes, ["node", "root"])
+        sizes = nodes.groupBy("root").agg(F.count("*").alias("n_nodes"))
+        held = join_summary(shingles.groupBy("shingle", "root").count(), sizes, ["root"])
+        usual, all_roots = 2 * F.col("count") > F.col("n_nodes"), Window.partitionBy("shingle")
+        n_holding, n_usual = F.count("*").over(all_roots), F.count_if(usual).over(all_roots)
+        worth = F.when(usual & (n_usual > 1), 1).when(~usual & (n_holding > 1), 2)
+        worths = held.select("shingle", "root", worth.alias("worth")).dropna()
+        earned = join_summary(shingles, worths, ["shingle", "root"]).groupBy("node")
+        scored = nodes.join(earned.agg(F.sum("worth").alias("points")), "node", "left")
+        affinity = (needed + whole) * F.zeroifnull("points") - 2 * needed * F.col("n_shingles")
+        return scored.select("node", affinity.alias("affinity"))
+
+    def _shingles(self, nodes: DataFrame, ids: list[str]) -> DataFrame:
+        """The columns `ids` and the hash of each distinct `shingle` of each node's text."""
+        width = self.similarity.shingle_words
+
+        def shingle(*columns: pa.Array):
+            sets = ShingleSets.hashed(_words(columns[-1]), width)
+            owners = [np.repeat(own.to_numpy(), sets.sizes) for own in columns[:-1]]
+            return *owners, sets.shingles.view(np.int64)
+
+        schema = ", ".join(f"{name} long" for name in [*ids, "shingle"])
+        return map_slices(nodes.select(*ids, "text"), shingle, schema)
+
     def _stray_tiles(self, seats: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Bring each stray together with the rest of its buckets, two blocks to a tile."""
-        nodes = seats.groupBy("node").agg(F.max("stray").alias("ever_stray"))
-        homed = nodes.join(candidates.select("node", "home", "load"), "node")
-        blocks = self._blocks(homed, ["home", "ever_stray"]).select("node", "block")
-        everyone = self.scratch.stage(seats.join(blocks, "node"))
+        """Bring each stray together with the rest of its buckets, two blocks to a tile.
+
+        The strays around one component share their blocks, so that it is read as seldom as can be.
+        """
+        host = F.max("largest")["root"].alias("host")
+        nodes = seats.groupBy("node").agg(host, F.max("stray").alias("ever_stray"))
+        loaded = nodes.join(candidates.select("node", "load"), "node")
+        blocks = self._blocks(loaded, ["host", "ever_stray"]).select("node", "block")
+        everyone = self.scratch.stage(seats.select("bucket", "node", "stray").join(blocks, "node"))
         strays = everyone.where("stray")
 
         def visit(visitors: DataFrame, hosts: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pagelake.llm import jobs
+from pagelake.llm import jobs, near_duplicates
 from pagelake.llm.components import LINKS, connected_components
 from pagelake.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from pagelake.llm.sketches import UNFILLED, ShingleSets
@@ -26,7 +26,7 @@ def brute_force(rows, width):
     groups = {doc_id: {doc_id} for doc_id in sets}
     for (one, a), (other, b) in combinations(sets.items(), 2):
         alike_in_size = 5 * min(len(a), len(b)) >= 4 * max(len(a), len(b), 1)
-        if alike_in_size and 9 * len(a & b) >= 4 * (len(a) + len(b)):
+        if alike_in_size and other not in groups[one] and 9 * len(a & b) >= 4 * (len(a) + len(b)):
             merged = groups[one] | groups[other]
             groups.update(dict.fromkeys(merged, merged))
     return sorted((n, len(sets[n]), min(groups[n]), n == min(groups[n])) for n in sets)
@@ -77,6 +77,31 @@ def test_groups_equal_brute_force_also_where_blocks_split_them(spark, width, blo
     assert rows_of(groups) == brute_force(rows, width)
 
 
+@pytest.mark.parametrize("bridged", [False, True])
+def test_large_families_that_share_buckets_are_not_compared_pair_by_pair(
+    spark, monkeypatch, bridged
+):
+    rng = random.Random(20)
+    line = prose(rng, 240)
+    families = [line[:200], line[34:234]]
+    members = [changed(family, 1, rng) for family in families for _ in range(300)]
+    outliers = [changed(family, 30, rng) for family in families for _ in range(4)]
+    bridge = [line[8:208], line[26:226]] * bridged
+    rows = list(enumerate(map(" ".join, members + outliers + bridge)))
+
+    compared, verify = [], near_duplicates._LinkSearch._verify
+
+    def counting(search, tiles, candidates):
+        compared.append(tiles.distinct().count())
+        return verify(search, tiles, candidates)
+
+    monkeypatch.setattr(near_duplicates._LinkSearch, "_verify", counting)
+    groups = rows_of(near_duplicate_groups(documents(spark, rows), Similarity(1), block_docs=32))
+    assert groups == brute_force(rows, 1)
+    assert groups[300][2] == (0 if bridged else 300)
+    assert sum(compared) < 6 * len(rows)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rng = random.Random(18)
     first, second, third = (text_of(rng, 100) for _ in range(3))
