@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
 )
+TURNS = pa.schema(
+    {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
+)
 
 ODD_TEXTS = [
     None,
@@ -28,6 +31,7 @@ ODD_TEXTS = [
 
 # Names that the operators use for columns of their own.
 CLASHING = ["key", "row", "text_hash", "size", "copies", "count", "words", "bucket", "p", "a.b"]
+CLASHING += ["leaf", "position", "tree", "digest", "node_id", "heads", "depth", "end", "pieces"]
 
 
 def documents(spark, rows: list[tuple]) -> DataFrame:
@@ -36,6 +40,12 @@ def documents(spark, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(table).coalesce(2)
 
 
+def conversation_turns(spark, rows: list[tuple]) -> DataFrame:
+    """Turns from tuples of `conv_id`, `turn`, `role` and `text`."""
+    table = pa.Table.from_pylist([dict(zip(TURNS.names, row)) for row in rows], TURNS)
+    return spark.createDataFrame(table).coalesce(2)
+
+
 def numbered(spark, texts: list) -> DataFrame:
     """Documents whose ids are the places of their texts."""
     return documents(spark, list(enumerate(texts)))
