@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import islice
 from operator import and_
 
 import numpy as np
@@ -23,6 +24,8 @@ ROW_KEY = ["doc_id", "text_hash"]
 
 Transform = Callable[..., Sequence]
 
+_ROWS_AT_ONCE = 1024
+
 
 def map_slices(
     df: DataFrame, transform: Transform, schema: str, slice_bytes: int = SLICE_BYTES
@@ -50,6 +53,26 @@ def map_slices_with(
     return df.mapInArrow(run, schema)
 
 
+def map_rows(
+    df: DataFrame, transform: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """Stream each partition through a generator of plain tuples, for work that goes in order."""
+    fields = arrow_schema(schema)
+
+    def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
+                columns = batch.slice(start, _ROWS_AT_ONCE).columns
+                yield from zip(*(column.to_pylist() for column in columns))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = transform(rows_of(batches))
+        while rows := list(islice(results, _ROWS_AT_ONCE)):
+            yield record_batch(list(zip(*rows)), fields)
+
+    return df.mapInArrow(run, schema)
+
+
 def slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches wherever their last column has filled another `slice_bytes`."""
     for batch in batches:
