@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,8 +12,8 @@ from pagelake.catalog import Schema, as_struct
 from pagelake.protocol import Service
 from pagelake.sources.options import ScanOptions
 from pagelake.sources.scan import scan_in_waves
-from pagelake.storage.paths import scratch_scope, stage
-from pagelake.storage.tables import KeyedTable, Table, read_folders
+from pagelake.storage.paths import scratch_scope, stage_and_tally
+from pagelake.storage.tables import FAN_IN, KeyedTable, Table, read_folders
 
 _ROW_LABELS = "write_id string, chunk_id bigint, position bigint"
 _MANIFEST_SCHEMA = "output_id string, chunk_id bigint, n_rows bigint, write_id string"
@@ -25,11 +25,12 @@ class ChunkStore:
     """Rows by chunk, and a manifest that says which write of which chunk is each output.
 
     Rows are committed before their manifest entry and read only through it. So replacing an output
-    is one atomic step, and the rows of an interrupted write never show.
+    is one atomic step, and the rows of an interrupted write never show. Every `fan_in` folders of
+    like size are joined as the store grows, so that after a million writes it has a few dozen.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
-        self.schema = as_struct(schema)
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, fan_in: int = FAN_IN):
+        self.schema, self._fan_in = as_struct(schema), fan_in
         labelled = StructType([*as_struct(_ROW_LABELS), *self.schema])
         self._rows = Table(spark, f"{path}/rows", labelled)
         self.manifest = KeyedTable(spark, f"{path}/manifest", _MANIFEST_SCHEMA, ["output_id"])
@@ -45,6 +46,8 @@ class ChunkStore:
         write_id = F.lit(uuid.uuid4().hex)
         self._rows.append(rows.withColumn("write_id", write_id))
         self.manifest.append(outputs.withColumn("write_id", write_id))
+        for table in (self._rows, self.manifest):
+            table.consolidate(self._fan_in)
 
     def read(self) -> DataFrame:
         """The current rows of all outputs, with their `chunk_id` and `position`."""
@@ -52,7 +55,7 @@ class ChunkStore:
         return current.drop("write_id")
 
     def compact(self) -> None:
-        """Rewrite the current rows as one version, which spares readers the many small ones."""
+        """Rewrite the current rows as one version, leaving replaced and orphaned ones behind."""
         writes = self.manifest.read().select("chunk_id", "write_id")
         self._rows.replace(self._rows.read().join(writes, writes.columns, "semi"))
 
@@ -65,12 +68,11 @@ class ChunkStore:
                 self.write(wave.row_counts(), wave.rows(self.schema, []))
                 if wave.any_call_failed:
                     self.failures.append(wave.failures)
+                    self.failures.consolidate(self._fan_in)
 
     def _not_stored(self, chunks: DataFrame) -> DataFrame:
         """Only the manifest's entries within the chunks' range of ids are read."""
-        span = Observation()
-        bounds = F.min("chunk_id").alias("low"), F.max("chunk_id").alias("high")
-        chunks = stage(chunks.observe(span, *bounds), "arrived")
+        chunks, span = stage_and_tally(chunks, "new", low=F.min("chunk_id"), high=F.max("chunk_id"))
         entries = read_folders(chunks.sparkSession, self.manifest.versions.live(), _CHUNK_ID)
-        nearby = entries.where(F.col("chunk_id").between(span.get["low"], span.get["high"]))
+        nearby = entries.where(F.col("chunk_id").between(span["low"], span["high"]))
         return chunks.join(nearby, "chunk_id", "left_anti")

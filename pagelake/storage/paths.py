@@ -6,10 +6,11 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from posixpath import dirname
 
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from pagelake.session import with_setting
 
@@ -37,10 +38,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 class Scratch:
-    """A new folder for the intermediate tables of one step, removed when its `with` block ends."""
+    """A new folder for the intermediate tables of one step, removed when its `with` block ends.
 
-    def __init__(self, spark: SparkSession, label: str):
-        self._spark, self.folder = spark, scratch_path(spark, label)
+    It lies in scratch space, or is hidden `inside` a folder into which its files are to be moved.
+    """
+
+    def __init__(self, spark: SparkSession, label: str, inside: str | None = None):
+        hidden = inside and f"{inside}/.{label}-{uuid.uuid4().hex}"
+        self._spark, self.folder = spark, hidden or scratch_path(spark, label)
 
     def __enter__(self) -> Scratch:
         return self
@@ -57,6 +62,10 @@ class Scratch:
         """Like `stage`, for a table that is needed only inside the block."""
         return _write_scratch(df, self.path(label))
 
+    def stage_and_tally(self, df: DataFrame, **tallies: Column) -> tuple[DataFrame, dict]:
+        """Like `stage_and_tally`, for a table that is needed only inside the block."""
+        return _write_tallied(df, self.path("stage"), tallies)
+
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
@@ -78,6 +87,17 @@ def stage(df: DataFrame, label: str = "stage") -> DataFrame:
     return _write_scratch(df, scratch_path(df.sparkSession, label))
 
 
+def stage_and_tally(df: DataFrame, label: str, **tallies: Column) -> tuple[DataFrame, dict]:
+    """`stage`, and the values of some aggregates, which the same pass computes."""
+    return _write_tallied(df, scratch_path(df.sparkSession, label), tallies)
+
+
+def _write_tallied(df: DataFrame, path: str, tallies: dict[str, Column]) -> tuple[DataFrame, dict]:
+    observation = Observation()
+    named = [tally.alias(name) for name, tally in tallies.items()]
+    return _write_scratch(df.observe(observation, *named), path), observation.get
+
+
 def _write_scratch(df: DataFrame, path: str) -> DataFrame:
     return write_new(df, path, compression="zstd")
 
@@ -110,21 +130,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files in a folder."""
-    filesystem, location = _hadoop_path(spark, path)
-    return filesystem.getContentSummary(location).getLength()
-
-
 def escape_glob(path: str) -> str:
     """Protect the characters of a literal path that Spark's readers would take for a pattern."""
     return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it exists."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or overwrite a small file."""
+    filesystem, location = _hadoop_path(spark, path)
+    with closing(filesystem.create(location, True)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if there is none."""
     filesystem, location = _hadoop_path(spark, path)
-    filesystem.create(location, False).close()
+    if not filesystem.exists(location):
+        return None
+    with closing(filesystem.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -144,6 +168,16 @@ def task_filesystem(qualified_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
 
+@contextmanager
+def replaced_file(filesystem: pyarrow.fs.FileSystem, path: str) -> Iterator[pyarrow.NativeFile]:
+    """Write a file under a hidden name first, so that no reader ever sees half of it."""
+    draft = f"{dirname(path)}/.{uuid.uuid4().hex}.draft"
+    filesystem.create_dir(dirname(path))
+    with filesystem.open_output_stream(draft) as file:
+        yield file
+    filesystem.move(draft, path)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -6,55 +6,91 @@ rewritten or deleted, so a DataFrame read earlier stays valid. A table has one w
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from posixpath import basename
+from contextlib import contextmanager, suppress
+from itertools import takewhile
+from posixpath import basename, dirname
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagelake.catalog import Schema, as_struct
-from pagelake.storage.paths import escape_glob, exists, glob, move, touch, write_new
+from pagelake.storage.paths import escape_glob, exists, glob, move, read_text, write_new, write_text
 
 # Once this many merges lie on top of a keyed table's last full copy, a new one is made.
 COMPACT_AFTER = 64
+# `Table.consolidate` joins this many folders of equally many writes into one.
+FAN_IN = 16
 
-_MARKER = "_COMMITTED"
+_MARKER, _HINT = "_COMMITTED", "_LAST"
 _FULL, _ADDED = "full", "added"
+_DIGITS = 10
 
 
 class Versions:
-    """The numbered subfolders of a path: full copies, and what was added on top of them."""
+    """The numbered subfolders of a path: full copies, and what was added on top of them.
+
+    A version's marker names the folders that then make up the table, each with the number of writes
+    in it, and a hint points at the last marker. So neither a read nor a commit lists the history.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, str(path)
 
     def live(self) -> list[str]:
         """The last committed full copy and the committed writes after it."""
-        folders = []
-        for folder in reversed(self._all()):
-            if exists(self._spark, f"{folder}/{_MARKER}"):
-                folders.append(folder)
-                if folder.endswith(_FULL):
-                    break
-        return folders[::-1]
+        return [f"{self._path}/{name}" for name in self._state()[1]]
+
+    def last_alike(self) -> list[str]:
+        """The additions at the end of `live` that all hold equally many writes."""
+        live = self._state()[1]
+        added = [name for name in reversed(live) if name.endswith(_ADDED)]
+        alike = takewhile(lambda name: live[name] == live[added[0]], added)
+        return sorted(f"{self._path}/{name}" for name in alike)
 
     def next_number(self) -> int:
         """The number that the next write will get."""
-        taken = self._all()
-        return int(basename(taken[-1]).partition("-")[0]) + 1 if taken else 0
+        return self._state()[0]
 
     @contextmanager
-    def commit(self, full: bool) -> Iterator[str]:
+    def commit(self, full: bool, instead_of: Sequence[str] = ()) -> Iterator[str]:
         """Name a new folder for a `with` block to create, and commit it if the block succeeds."""
-        folder = f"{self._path}/{self.next_number():010d}-{_FULL if full else _ADDED}"
+        number, live = self._state()
+        folder = self._folder(number, _FULL if full else _ADDED)
         yield folder
-        touch(self._spark, f"{folder}/{_MARKER}")
-
-    def _all(self) -> list[str]:
-        return glob(self._spark, self._path, "[0-9]" * 10 + "-*")
+        n_writes = sum(live.pop(basename(replaced)) for replaced in instead_of) or 1
+        content = ({} if full else live) | {basename(folder): n_writes}
+        write_text(self._spark, f"{folder}/{_MARKER}.draft", json.dumps(content))
+        move(self._spark, f"{folder}/{_MARKER}.draft", f"{folder}/{_MARKER}")
+        write_text(self._spark, f"{self._path}/{_HINT}", basename(folder))
+
+    def _state(self) -> tuple[int, dict[str, int]]:
+        """The next number and the last marker, which may lie a few versions past the hint."""
+        number, live = self._last_known(), {}
+        while True:
+            either = (self._folder(number, kind) for kind in (_ADDED, _FULL))
+            folder = next((own for own in either if exists(self._spark, own)), None)
+            if folder is None:
+                return number, live
+            if marker := read_text(self._spark, f"{folder}/{_MARKER}"):
+                live = json.loads(marker)
+            number += 1
+
+    def _last_known(self) -> int:
+        """The number of a committed version. Only a missing or half-written hint costs a listing."""
+        with suppress(Py4JJavaError):
+            hint = read_text(self._spark, f"{self._path}/{_HINT}") or ""
+            if hint.endswith((_FULL, _ADDED)):
+                return int(hint[:_DIGITS])
+        markers = glob(self._spark, self._path, f"{'[0-9]' * _DIGITS}-*/{_MARKER}")
+        return int(basename(dirname(markers[-1]))[:_DIGITS]) if markers else 0
+
+    def _folder(self, number: int, kind: str) -> str:
+        return f"{self._path}/{number:0{_DIGITS}d}-{kind}"
 
 
 class Table:
@@ -82,6 +118,19 @@ class Table:
         """Add `rows`, and return them as read back."""
         return self._commit(rows.select(self._typed_columns()), full=False)
 
+    def consolidate(self, fan_in: int = FAN_IN) -> None:
+        """Join the newest folders whenever `fan_in` of them hold equally many writes.
+
+        Called after each of n appends, this keeps the table within `fan_in - 1` folders for each
+        digit that n has to that base, and rewrites a row once for each digit.
+        """
+        while len(alike := self.versions.last_alike()) >= max(fan_in, 2):
+            with self.versions.commit(full=False, instead_of=alike) as folder:
+                write_new(self._additions(alike), folder)
+
+    def _additions(self, folders: Sequence[str]) -> DataFrame:
+        return read_folders(self.spark, folders, self.schema)
+
     def _typed_columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in self.schema]
 
@@ -105,13 +154,9 @@ class KeyedTable(Table):
         stored = read_folders(self.spark, full_copy, self.schema)
         if not merges:
             return stored
-        schema = StructType(list(self.schema)).add("_merge", "long").add("_deleted", "boolean")
-        changes = read_folders(self.spark, merges, schema)
-        untouched = stored.join(changes, self.keys, "left_anti").select(self.schema.names)
-        if len(merges) > 1:
-            last_change = F.max_by(F.struct("*"), "_merge").alias("last")
-            changes = changes.groupBy(self.keys).agg(last_change).select("last.*")
-        return untouched.union(changes.where("NOT _deleted").select(self.schema.names))
+        untouched = stored.join(self._changes(merges), self.keys, "left_anti")
+        current = self._additions(merges).where("NOT _deleted")
+        return untouched.select(self.schema.names).union(current.select(self.schema.names))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Insert or update `rows`, and return them as read back."""
@@ -132,6 +177,17 @@ class KeyedTable(Table):
         )
         return self._commit(marked, full=False).drop("_merge", "_deleted")
 
+    def _changes(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add("_merge", "long").add("_deleted", "boolean")
+        return read_folders(self.spark, folders, schema)
+
+    def _additions(self, folders: Sequence[str]) -> DataFrame:
+        """The last change to each key, be it a deletion."""
+        if len(folders) == 1:
+            return self._changes(folders)
+        last_change = F.max_by(F.struct("*"), "_merge").alias("last")
+        return self._changes(folders).groupBy(self.keys).agg(last_change).select("last.*")
+
 
 def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
     """The rows in some folders of Parquet files; none if there are no folders."""

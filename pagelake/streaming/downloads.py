@@ -9,6 +9,7 @@ from pagelake.catalog import Schema
 from pagelake.protocol import Service
 from pagelake.sinks.store import ChunkStore
 from pagelake.sources.options import ScanOptions
+from pagelake.storage.tables import FAN_IN
 from pagelake.streaming.folders import for_each_batch
 
 
@@ -18,15 +19,17 @@ def download_stream(
     path: str,
     schema: Schema,
     options: ScanOptions = ScanOptions(),
+    fan_in: int = FAN_IN,
 ) -> DataStreamWriter:
     """Download a stream of chunks into the `ChunkStore` at `path`.
 
     The store's manifest makes a replayed batch harmless: finished chunks aren't fetched again.
     A failed chunk is noted in the store, and stops the stream unless the options tolerate it.
+    No batch lists those before it, and the store joins their folders `fan_in` at a time.
     """
 
     def download_batch(batch: DataFrame) -> None:
-        store = ChunkStore(batch.sparkSession, path, schema)
+        store = ChunkStore(batch.sparkSession, path, schema, fan_in)
         store.download(batch.dropDuplicates(["chunk_id"]), service, options)
 
     return for_each_batch(chunks, path, download_batch)

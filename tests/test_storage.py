@@ -12,6 +12,7 @@ from pagelake.storage.paths import (
     scratch_scope,
     stage,
     task_filesystem,
+    write_text,
 )
 from pagelake.storage.tables import KeyedTable, Table, read_table, save_split
 from tests.support import tuples
@@ -85,3 +86,23 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
         assert tuples(table.read()) == [("a", 1)]
     table.merge(rows(spark, b=2))
     assert tuples(table.read()) == [("a", 1), ("b", 2)]
+
+
+def test_joining_folders_changes_no_row_and_revives_no_deleted_key(spark, tmp_path):
+    table, model = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"]), {"z": 0}
+    table.replace(rows(spark, z=0))
+    for n, step in enumerate([{"a": 1, "z": -1}, {"a": 2}, {"b": 3}, {"a": -1}, {"b": 4}], 1):
+        table.merge(rows(spark, **step), delete_if=F.col("value") < 0)
+        table.consolidate(fan_in=2)
+        model = {key: value for key, value in (model | step).items() if value != -1}
+        assert dict(tuples(table.read())) == model
+        assert len(table.versions.live()) == 1 + n.bit_count()
+
+
+@pytest.mark.parametrize("hint", ["0000000000-added", "00000", ""])
+def test_a_stale_or_half_written_hint_hides_no_commit(spark, tmp_path, hint):
+    table = Table(spark, str(tmp_path), SCHEMA)
+    for value in range(3):
+        table.append(rows(spark, a=value))
+        write_text(spark, f"{tmp_path}/_LAST", hint)
+    assert tuples(table.read(), "value") == [(0,), (1,), (2,)]

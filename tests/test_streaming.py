@@ -1,6 +1,7 @@
 """Streams after each batch: late rows, copies across batches, restarts and replayed batches."""
 
 import uuid
+from collections import Counter
 from functools import partial
 from posixpath import dirname
 
@@ -9,6 +10,7 @@ import pytest
 
 from pagelake import ChunkStore, ScanOptions
 from pagelake.catalog import TABLES
+from pagelake.storage import tables
 from pagelake.storage.paths import glob, scratch_path
 from pagelake.streaming import calls, history, responses
 from pagelake.streaming.downloads import download_stream
@@ -78,6 +80,39 @@ def test_a_replayed_batch_fetches_no_finished_chunk(spark, tmp_path):
     assert glob(spark, scratch, "*") == left_by_others
 
 
+def test_neither_a_batch_nor_a_read_goes_through_the_earlier_batches(spark, tmp_path, monkeypatch):
+    n_batches, accesses = 18, []
+
+    def noting(name):
+        access = getattr(tables, name)
+
+        def noted(session, path, *more):
+            accesses.append((name, path))
+            return access(session, path, *more)
+
+        monkeypatch.setattr(tables, name, noted)
+
+    def job(queue, path):
+        chunks = queue.selectExpr("*", "'numbers' AS api_name", "'' AS fields")
+        return download_stream(chunks, counting_service, path, "value int", ScanOptions(workers=1), 3)
+
+    for name in ("glob", "exists", "read_text"):
+        noting(name)
+    stream, costs = Stream(spark, tmp_path, "chunks", job), []
+    for n in range(n_batches):
+        stream.deliver([{"chunk_id": n, "params": {"n": "2"}}, {"chunk_id": 0, "params": {}}])
+        costs.append(Counter(name for name, _ in accesses))
+        accesses.clear()
+    # Every third batch joins folders. All others cost what the second did.
+    assert all(cost == costs[1] for n, cost in enumerate(costs[1:], 2) if n % 3)
+    assert not any(cost["glob"] for cost in costs[1:])
+
+    rows = ChunkStore(spark, str(stream.path), "value int").read()
+    assert len(accesses) < 12 and "glob" not in dict(accesses)
+    assert len({dirname(file) for file in rows.inputFiles()}) == 4
+    assert tuples(rows, "chunk_id", "value") == [(n, v) for n in range(n_batches) for v in (0, 1)]
+
+
 @pytest.mark.parametrize("max_lateness", [None, "3 days"])
 def test_each_response_is_routed_once(spark, tmp_path, max_lateness):
     bodies = [sized_body(2), error_body(503), error_body(40001)]
