@@ -22,6 +22,7 @@ from pagelake.functions.params import typed_values
 from pagelake.protocol import OK, Request, Service, send
 from pagelake.sources.options import ScanOptions
 from pagelake.sources.pacing import Pacer
+from pagelake.sources.signals import StopSignals
 
 # One row per call. Its outcome is `retried`, `page`, `end` (the page that ends the data) or
 # `failed`. A `deferred` row stands for no call, but for the offset at which its lane must go on,
@@ -60,6 +61,7 @@ class Lane:
             simply goes on where its last reply ended.
         split_at: The offset at which the lane is handed back, to be split among more workers.
         share: The calls per quota window that this task may send for the chunk's account.
+        turn: The chunk's group and its index there, if an earlier one's failure is to stop it.
     """
 
     api_name: str
@@ -68,6 +70,7 @@ class Lane:
     literals: list[str]
     account_id: int | None
     share: int | None
+    turn: list[int] | None
     paging: str
     size: int
     start: int
@@ -107,9 +110,17 @@ class Lane:
 class Fetcher:
     """Fetches the lanes of one task for `seconds`. Paced calls count from `not_before` on."""
 
-    def __init__(self, service: Service, options: ScanOptions, seconds: float, not_before: int):
+    def __init__(
+        self,
+        service: Service,
+        options: ScanOptions,
+        seconds: float,
+        not_before: int,
+        signals: StopSignals | None = None,
+    ):
         self._service = service
         self._options = options
+        self._signals = signals
         self._pacer = Pacer(options.clock, options.window_micros, not_before)
         self._deadline = time.monotonic() + seconds
         self._leg_over = False
@@ -154,6 +165,8 @@ class Fetcher:
             params, limit = lane.page_at(offset)
             *retried, call = self._send(lane, params, offset, limit)
             call.update(self._verdict(lane, call, previous))
+            if call["outcome"] == "failed" and self._signals and lane.turn:
+                self._signals.send(*lane.turn)
             yield from (*retried, call)
 
             gives_up = call["outcome"] == "failed" and not self._options.continue_on_error
@@ -163,8 +176,10 @@ class Fetcher:
             offset, previous = lane.offset_after(offset, limit, call["n_rows"]), call
 
     def _hand_back(self, lane: Lane, offset: int, n_pages: int, last: dict | None) -> dict | None:
-        """The row that defers a lane, if it is due to be split or the leg is over."""
+        """The row that defers a lane, if it must not begin, is due to be split or is out of time."""
         deferred = {"page_offset": offset, "outcome": "deferred"}
+        if not n_pages and self._signals and lane.turn and self._signals.came_before(*lane.turn):
+            return deferred
         if lane.paging == "parallel" and _may_be_last(last):
             return None
         if lane.size == 0 and lane.paging != "serial" and n_pages >= self._options.split_after:

@@ -18,7 +18,7 @@ _MAX_PAGE_SIZE = 999_999_999
 _FIRST_LANE = """
     struct(
         api_name, fields, params, _literals AS literals, _account AS account_id,
-        bigint(NULL) AS share,
+        bigint(NULL) AS share, _turn AS turn,
         IF(_size = 0 AND _paging = 'parallel', 'adaptive', _paging) AS paging,
         _size AS size, _start AS start, _limit AS limit,
         IF(_paging = 'single', NULL, try_add(_start, least(_limit, _max_pages * nullif(_size, 0))))
@@ -40,8 +40,11 @@ def first_lanes(chunks: DataFrame, options: ScanOptions) -> DataFrame:
         shared = F.lit(getattr(options, name, None))
         return (F.coalesce(name, shared) if name in chunks.columns else shared).cast(data_type)
 
-    literals = literals_of(chunks)
+    literals, turn = literals_of(chunks), F.lit(None)
+    if "stop_group" in chunks.columns:
+        turn = F.expr("nvl2(stop_group, array(xxhash64(stop_group), nvl(chunk_index, 0)), NULL)")
     settings = {
+        "_turn": turn.cast("array<long>"),
         "_literals": literals,
         "_account": setting("account_id"),
         "_paging": setting("paging", "string"),
@@ -102,5 +105,6 @@ def distribute(lanes: DataFrame, workers: int) -> DataFrame:
         placed = shared.withColumn("_lane", F.col("_lane").withField("share", F.col("_share")))
         # Chunks that draw on different quotas are mixed, so that one's waits are another's turns.
         order = F.xxhash64("chunk_id")
-    by_worker = placed.repartitionById(workers, "_task").sortWithinPartitions(order)
+    index = F.get("_lane.turn", 1)
+    by_worker = placed.repartitionById(workers, "_task").sortWithinPartitions(index, order)
     return by_worker.select(lanes.columns)

@@ -15,7 +15,7 @@ from __future__ import annotations
 import logging
 import time
 import warnings
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -34,7 +34,8 @@ from pagelake.protocol import Service, ServiceError
 from pagelake.sources.fetch import CALL_SCHEMA, Fetcher
 from pagelake.sources.lanes import distribute, first_lanes, next_lanes
 from pagelake.sources.options import ScanOptions
-from pagelake.storage.paths import escape_glob, scratch_path, stage, write_new
+from pagelake.sources.signals import StopSignals
+from pagelake.storage.paths import escape_glob, scratch_path, stage, stage_and_tally, write_new
 
 _log = logging.getLogger(__name__)
 
@@ -193,16 +194,23 @@ def scan(
 
 
 def scan_in_waves(
-    chunks: DataFrame, service: Service, options: ScanOptions = ScanOptions()
+    chunks: DataFrame,
+    service: Service,
+    options: ScanOptions = ScanOptions(),
+    still_wanted: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Iterator[Scan]:
     """Pull the chunks a wave at a time, so that the caller can commit as the pull goes on.
 
     A wave finishes the chunks that its first leg begins, and leaves the others `unfinished` for
-    the next. A failure that isn't tolerated is raised only after its wave has been handed over.
+    the next, as far as they are `still_wanted` by then. A failure that isn't tolerated is raised
+    only after its wave has been handed over.
+
+    Chunks that share a `stop_group`, such as a run, are taken up by `chunk_index`. Once one has
+    failed, no worker begins a later one of that group, while all other chunks go on.
     """
-    timing = _Timing()
+    timing, has_groups = _Timing(), "stop_group" in chunks.columns
     while True:
-        pull = _Pull(chunks, service, options, timing)
+        pull = _Pull(chunks, service, options, timing, signalling=has_groups)
         pull.postpone_unbegun()
         wave = pull.finish()
         yield wave
@@ -210,7 +218,19 @@ def scan_in_waves(
             wave.raise_first_failure()
         if pull.postponed is None:
             return
-        chunks = stage(chunks.join(pull.postponed, "chunk_id", "left_semi"), "postponed")
+        waiting = _not_stopped(chunks, wave.failures) if has_groups else chunks
+        waiting = waiting.join(pull.postponed, "chunk_id", "left_semi")
+        waiting = still_wanted(waiting) if still_wanted else waiting
+        chunks, left = stage_and_tally(waiting, "postponed", n_chunks=F.count("*"))
+        if not left["n_chunks"]:
+            return
+
+
+def _not_stopped(chunks: DataFrame, failures: DataFrame) -> DataFrame:
+    failed = chunks.join(failures, "chunk_id", "left_semi")
+    stops = failed.groupBy("stop_group").agg(F.min("chunk_index").alias("_stopped_at"))
+    judged = join_summary(chunks, stops, ["stop_group"], "left")
+    return judged.where("(chunk_index > _stopped_at) IS NOT TRUE").drop("_stopped_at")
 
 
 @dataclass
@@ -237,6 +257,7 @@ class _Pull:
         options: ScanOptions,
         timing: _Timing,
         folder: str | None = None,
+        signalling: bool = False,
     ):
         chunks = with_text_params(chunks)
         self._chunks, self._service, self._options, self._timing = chunks, service, options, timing
@@ -247,7 +268,8 @@ class _Pull:
         self._any_failed = self._any_split = False
         self._deferred: DataFrame | None = None
         self.postponed: DataFrame | None = None
-        self._fetch_leg(first_lanes(chunks.drop(*CALL_SCHEMA.names), options))
+        signals = StopSignals(f"{self._folder}/_stops") if signalling else None
+        self._fetch_leg(first_lanes(chunks.drop(*CALL_SCHEMA.names), options), signals)
 
     def postpone_unbegun(self) -> None:
         """Leave the chunks for which no request was sent yet out of the further legs."""
@@ -270,13 +292,13 @@ class _Pull:
             self._fetch_leg(lanes.drop("response_id", *CALL_SCHEMA.names))
         return self._settle()
 
-    def _fetch_leg(self, lanes: DataFrame) -> None:
+    def _fetch_leg(self, lanes: DataFrame, signals: StopSignals | None = None) -> None:
         service, options, timing = self._service, self._options, self._timing
         seconds, not_before = timing.next_leg_seconds(options), timing.quotas_free_at
         counts = [tally.format(window=f"{options.window_micros}L") for tally in _LEG_TALLIES]
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            fetcher = Fetcher(service, options, seconds, not_before)
+            fetcher = Fetcher(service, options, seconds, not_before, signals)
             for batch in batches:
                 yield from fetcher.land(batch)
 
