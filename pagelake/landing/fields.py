@@ -105,7 +105,8 @@ def widest_schema(schemas: Iterable[T.StructType]) -> T.StructType:
     widest = T.StructType()
     for name, types in seen.items():
         mixed = T.DoubleType() if types == {T.LongType(), T.DoubleType()} else T.StringType()
-        widest.add(name, types.pop() if len(types) == 1 else mixed)
+        marks = {} if types else {_UNSEEN: True}
+        widest.add(name, types.pop() if len(types) == 1 else mixed, metadata=marks)
     return widest
 
 

@@ -23,6 +23,8 @@ from pagelake.functions.params import (
     overlay,
     param_text,
     params_of,
+    row_count_param,
+    start_offset,
 )
 from pagelake.operators.groups import number_rows
 
@@ -87,6 +89,19 @@ def with_base_params(chunks: DataFrame, base: Mapping[str, object]) -> DataFrame
     )
 
 
+def continued_from(chunks: DataFrame, offset: Column) -> DataFrame:
+    """Make chunks ask only for their rows from `offset` on, or for all where that is null.
+
+    A chunk's limit shrinks by the rows that are passed over.
+    """
+    params, literals = F.col("params"), literals_of(chunks)
+    limit = row_count_param(params, "limit", literals) - (offset - start_offset(params, literals))
+    moved = F.map_filter(params_of({"offset": offset, "limit": limit}), lambda _, n: n.isNotNull())
+    return chunks.withColumns(
+        {"params": overlay(params, moved), "literals": F.array_union(literals, F.map_keys(moved))}
+    )
+
+
 def with_text_params(chunks: DataFrame) -> DataFrame:
     """Turn `params` of type `map<string,variant>` into text and `literals`; leave text as it is."""
     typed = isinstance(chunks.schema["params"].dataType.valueType, VariantType)

@@ -2,8 +2,9 @@
 
 Spark's own writer picks its folder and file names, and writes nothing for an empty group. Here an
 output is a folder of `part-NNNNNNN` files: Spark partitions and sorts the rows, and each task
-streams its files out through Arrow. Names are fixed, so a retried task rewrites the same file, and
-an output is replaced by emptying and refilling its part files. No path is ever deleted.
+streams its files out through Arrow. Names are fixed, so a retried task rewrites the same file. An
+output is replaced by emptying and refilling its part files, and continued by rewriting its last
+one from a stated number of that file's rows. No path is ever deleted.
 """
 
 from __future__ import annotations
@@ -11,12 +12,11 @@ from __future__ import annotations
 import csv
 import io
 import re
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby, islice
-from posixpath import dirname
+from itertools import chain, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,10 @@ from pyspark.sql.types import StructType
 
 from pagelake.catalog import FILE_FORMATS, Schema, as_struct
 from pagelake.session import one_task_per_core
-from pagelake.storage.paths import escape_glob, qualify, task_filesystem
+from pagelake.storage.paths import escape_glob, qualify, replaced_file, task_filesystem
+
+PART_NAME = "part-%07d"
+PART_GLOB = "part-" + "[0-9]" * 7
 
 # The dialect written here: quotes are doubled, nothing is trimmed, and cells may span lines.
 _CSV_READ_OPTIONS = {
@@ -44,9 +47,11 @@ _CSV_READ_OPTIONS = {
     "negativeInf": "-inf",
 }
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_PART_NAME = "part-%07d"
-_PART_GLOB = "part-" + "[0-9]" * 7
+_LABELS = ["_output", "_part", "_kept"]
+_BATCH_ROWS = 10_000
 _BATCHES_PER_ROW_GROUP = 25
+_BLOCK_BYTES = 1 << 20
+_ROWS_MISSING = "a part has fewer rows than were committed; download it without skip_existing"
 
 
 class PartFiles:
@@ -67,36 +72,44 @@ class PartFiles:
         return PartFiles(self.spark, self.root, self.file_format, tag)
 
     def reset(self, outputs: DataFrame, schema: StructType) -> None:
-        """Empty the existing parts of each `output`. One that `stays_empty` gets at least one."""
+        """Empty those parts of `rows_per_file` that hold none of an `output`'s first `n_kept` rows.
+
+        One that then `gets_no_rows` is cut to exactly those, and has a part even if they are none.
+        """
         writer = self._writer(schema)
 
         def reset_each(batches: Iterator[pa.RecordBatch]) -> None:
             for batch in batches:
-                for output, stays_empty in zip(*batch.to_pydict().values()):
-                    writer.empty_parts(output)
-                    if stays_empty:
-                        writer.write(output, 0, [])
+                for output, n_kept, size, gets_no_rows in zip(*batch.to_pydict().values()):
+                    part, n_in_part = divmod(n_kept, size)
+                    writer.empty_parts(output, part + bool(n_in_part))
+                    if gets_no_rows and (n_in_part or not part):
+                        writer.write(output, part, [], n_in_part)
 
-        for_each_partition(outputs.select("output", "stays_empty"), reset_each)
+        columns = ["output", "n_kept", "rows_per_file", "gets_no_rows"]
+        for_each_partition(outputs.select(columns), reset_each)
 
     def write(self, rows: DataFrame) -> None:
         """Write the other columns of each row to the `_part` of its `_output`.
 
-        The rows of a part must lie next to each other, in order, in one partition.
+        The rows of a part must lie next to each other, in order, in one partition. With a column
+        `_kept`, they follow that many of the rows that the part has now.
         """
-        writer = self._writer(rows.drop("_output", "_part").schema)
+        if "_kept" not in rows.columns:
+            rows = rows.withColumn("_kept", F.lit(0))
+        writer = self._writer(rows.drop(*_LABELS).schema)
 
         def write_each(batches: Iterator[pa.RecordBatch]) -> None:
             slices = (piece for batch in batches for piece in _split_by_part(batch))
-            for (output_name, number), pieces in groupby(slices, key=lambda piece: piece[0]):
-                writer.write(output_name, number, (piece for _, piece in pieces))
+            for (output, number, n_kept), pieces in groupby(slices, key=lambda piece: piece[0]):
+                writer.write(output, number, (piece for _, piece in pieces), n_kept)
 
         for_each_partition(rows, write_each)
 
     def read(self, schema: Schema | None) -> DataFrame:
         """All rows on disk, with their `_file` below the root and their `_place` in it, from 0."""
         reader = reader_for(self.spark, self.file_format).options(
-            recursiveFileLookup="true", pathGlobFilter=f"{_PART_GLOB}{self.tag}.{self.file_format}"
+            recursiveFileLookup="true", pathGlobFilter=f"{PART_GLOB}{self.tag}.{self.file_format}"
         )
         # Spark would otherwise start a task for every output just to list it.
         with one_task_per_core(self.spark, _LISTING_TASKS):
@@ -111,7 +124,7 @@ class PartFiles:
 
     def file_of(self, output: Column | str, part: Column | str) -> Column:
         """The `_file` that holds a part of an output."""
-        return F.format_string(f"%s/{_PART_NAME}{self.tag}.{self.file_format}", output, part)
+        return F.format_string(f"%s/{PART_NAME}{self.tag}.{self.file_format}", output, part)
 
     def _writer(self, schema: StructType) -> PartWriter:
         fields = to_arrow_schema(schema.toNullable())
@@ -155,7 +168,7 @@ def read_batches(
 def count_cells(root: str, output: str, part: int, file_format: str) -> tuple[list[str], int, int]:
     """Read one part inside a task: its columns, rows, and cells that aren't null or empty."""
     filesystem, folder = task_filesystem(root)
-    with filesystem.open_input_file(f"{folder}/{output}/{_PART_NAME % part}.{file_format}") as file:
+    with filesystem.open_input_file(f"{folder}/{output}/{PART_NAME % part}.{file_format}") as file:
         if file_format == "csv":
             csv.field_size_limit(2**31 - 1)
             lines = csv.reader(io.TextIOWrapper(file, "utf-8", newline=""))
@@ -177,38 +190,42 @@ class PartWriter:
     schema: pa.Schema
     tag: str = ""
 
-    def write(self, output: str, part: int, batches: Iterable[pa.RecordBatch]) -> None:
-        """Write a part under a hidden name first, so that no reader sees half of it."""
-        self._write_file(f"{output}/{_PART_NAME % part}{self.tag}.{self.file_format}", batches)
+    def write(
+        self, output: str, part: int, batches: Iterable[pa.RecordBatch], n_kept: int = 0
+    ) -> None:
+        """Make a part of its first `n_kept` rows and `batches`. Doing so twice changes nothing."""
+        name = f"{output}/{PART_NAME % part}{self.tag}.{self.file_format}"
+        self._write_file(name, batches, n_kept)
 
     def empty_parts(self, output: str, first: int = 0) -> None:
-        """Empty the parts that an output already has from number `first` on, whatever their tag."""
+        """Empty the parts that an output has from number `first` on, and all with another tag."""
         filesystem, root = task_filesystem(self.root)
         folder = FileSelector(f"{root}/{output}", allow_not_found=True)
         for file in filesystem.get_file_info(folder):
-            part = re.fullmatch(rf"part-(\d{{7}})(-\w+)?\.{self.file_format}", file.base_name)
-            if part and int(part[1]) >= first:
-                self._write_file(f"{output}/{file.base_name}", [])
+            part = re.fullmatch(rf"part-(\d{{7}})(-\w+|)\.{self.file_format}", file.base_name)
+            if part and (int(part[1]) >= first or part[2] != self.tag):
+                self._write_file(f"{output}/{file.base_name}", [], 0)
 
-    def _write_file(self, name: str, batches: Iterable[pa.RecordBatch]) -> None:
+    def _write_file(self, name: str, batches: Iterable[pa.RecordBatch], n_kept: int) -> None:
         filesystem, root = task_filesystem(self.root)
-        path = f"{root}/{name}"
-        draft = f"{dirname(path)}/.{uuid.uuid4().hex}.draft"
-        filesystem.create_dir(dirname(path))
-        with filesystem.open_output_stream(draft) as sink:
-            encode = self._write_csv if self.file_format == "csv" else self._write_parquet
-            encode(sink, (batch.cast(self.schema) for batch in batches))
-        filesystem.move(draft, path)
+        path, typed = f"{root}/{name}", (batch.cast(self.schema) for batch in batches)
+        opened = filesystem.open_input_file(path) if n_kept else nullcontext()
+        with replaced_file(filesystem, path) as sink, opened as stored:
+            if self.file_format == "csv":
+                head = _first_lines(stored, 1 + n_kept) if n_kept else [header(self.schema.names)]
+                self._write_csv(sink, head, typed)
+            else:
+                self._write_parquet(sink, chain(_first_rows(stored, n_kept), typed))
 
     def _write_parquet(self, sink: pa.NativeFile, batches: Iterator[pa.RecordBatch]) -> None:
         with pq.ParquetWriter(sink, self.schema) as parquet:
             while row_group := list(islice(batches, _BATCHES_PER_ROW_GROUP)):
                 parquet.write_table(pa.Table.from_batches(row_group))
 
-    def _write_csv(self, sink: pa.NativeFile, batches: Iterator[pa.RecordBatch]) -> None:
-        header = io.StringIO()
-        csv.writer(header, lineterminator="\n").writerow(self.schema.names)
-        sink.write(header.getvalue().encode("utf-8"))
+    def _write_csv(
+        self, sink: pa.NativeFile, head: Iterable[bytes], batches: Iterator[pa.RecordBatch]
+    ) -> None:
+        sink.writelines(head)
         for batch in batches:
             if batch.num_columns == 1:
                 # A lone null would make a blank line, which readers skip.
@@ -216,13 +233,46 @@ class PartWriter:
             pyarrow.csv.write_csv(batch, sink, pyarrow.csv.WriteOptions(include_header=False))
 
 
-def _split_by_part(batch: pa.RecordBatch) -> Iterator[tuple[tuple[str, int], pa.RecordBatch]]:
-    """Cut a batch where its output or part changes, and drop those two columns."""
-    outputs, parts = batch["_output"], batch["_part"]
-    ends = {end for key in (outputs, parts) for end in pc.run_end_encode(key).run_ends.to_pylist()}
-    rows, start = batch.drop_columns(["_output", "_part"]), 0
+def header(names: Sequence[str]) -> bytes:
+    """The first line of a CSV file."""
+    line = io.StringIO()
+    csv.writer(line, lineterminator="\n").writerow(names)
+    return line.getvalue().encode("utf-8")
+
+
+def _first_lines(file: pa.NativeFile, n_lines: int) -> Iterator[bytes]:
+    """The bytes of a CSV file up to its `n_lines`-th line feed outside quotes."""
+    n_quotes = 0
+    while block := file.read(_BLOCK_BYTES):
+        data = np.frombuffer(block, np.uint8)
+        quotes, feeds = (np.flatnonzero(data == ord(char)) for char in '"\n')
+        ends = feeds[(n_quotes + np.searchsorted(quotes, feeds)) % 2 == 0]
+        if len(ends) >= n_lines:
+            yield block[: ends[n_lines - 1] + 1]
+            return
+        yield block
+        n_lines, n_quotes = n_lines - len(ends), n_quotes + len(quotes)
+    raise OSError(_ROWS_MISSING)
+
+
+def _first_rows(file: pa.NativeFile | None, n_rows: int) -> Iterator[pa.RecordBatch]:
+    """The first rows of a Parquet file."""
+    if not n_rows:
+        return
+    for batch in pq.ParquetFile(file).iter_batches(_BATCH_ROWS, use_threads=False):
+        yield batch[:n_rows]
+        if (n_rows := n_rows - len(batch)) <= 0:
+            return
+    raise OSError(_ROWS_MISSING)
+
+
+def _split_by_part(batch: pa.RecordBatch) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut a batch where its output or part changes, and take the labels off each piece."""
+    labels = batch.select(_LABELS).columns
+    ends = {end for key in labels[:2] for end in pc.run_end_encode(key).run_ends.to_pylist()}
+    rows, start = batch.drop_columns(_LABELS), 0
     for end in sorted(ends):
-        yield (outputs[start].as_py(), parts[start].as_py()), rows[start:end]
+        yield tuple(label[start].as_py() for label in labels), rows[start:end]
         start = end
 
 
