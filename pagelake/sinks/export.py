@@ -1,24 +1,40 @@
 """Export a whole table as one CSV dataset that spreadsheets and other tools read as it was.
 
-Each export to a path is written in full to a new numbered subfolder, and takes the place of the
-one before only when it is complete. Nothing under the path is ever changed or deleted.
+An export is the files `part-0000000.csv`, `part-0000001.csv` and so on at its path. It is first
+written in full to a hidden draft, so one that fails leaves the last export as it was. Its files
+then take the places of the old ones, and those that it doesn't need are cut to their header, so
+that whatever reads the path sees the new rows only. Other files at the path are left alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
+from dataclasses import asdict, dataclass, field
+from posixpath import basename
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelake.catalog import Schema, as_struct
 from pagelake.operators.groups import number_rows
-from pagelake.sinks.files import reader_for
-from pagelake.storage.paths import escape_glob
-from pagelake.storage.tables import Versions
+from pagelake.sinks.files import PART_GLOB, PART_NAME, for_each_partition, header, reader_for
+from pagelake.storage.paths import (
+    Scratch,
+    escape_glob,
+    glob,
+    qualify,
+    replaced_file,
+    task_filesystem,
+)
 
+_RECORD_FILE = "_export.json"
 _BOM = "\ufeff"
 _CSV_WRITE_OPTIONS = {
+    "extension": "tmp",
+    "maxRecordsPerFile": "0",
     "header": "true",
     "escape": '"',
     "lineSep": "\n",
@@ -31,6 +47,28 @@ _CSV_WRITE_OPTIONS = {
 _SPECIAL_NUMBERS = {"nanValue": "NaN", "positiveInf": "Infinity", "negativeInf": "-Infinity"}
 
 
+@dataclass(frozen=True)
+class _Record:
+    """How many files exports have put at a path, and the `drafts` that are yet to replace them."""
+
+    n_files: int = 0
+    drafts: list[str] = field(default_factory=list)
+    first_line: str = ""
+
+    @classmethod
+    def load(cls, folder: str) -> _Record:
+        filesystem, root = task_filesystem(folder)
+        if not filesystem.get_file_info(f"{root}/{_RECORD_FILE}").is_file:
+            return cls()
+        with filesystem.open_input_stream(f"{root}/{_RECORD_FILE}") as file:
+            return cls(**json.loads(file.read()))
+
+    def save(self, folder: str) -> None:
+        filesystem, root = task_filesystem(folder)
+        with replaced_file(filesystem, f"{root}/{_RECORD_FILE}") as file:
+            file.write(json.dumps(asdict(self)).encode())
+
+
 def export_csv(
     rows: DataFrame,
     path: str,
@@ -42,7 +80,7 @@ def export_csv(
 
     With `order_by`, the files in name order hold the rows in that order. `bom` starts each file
     with the byte-order mark by which spreadsheets recognise UTF-8. Null and empty text are both
-    written as an empty cell. If the export fails, an earlier one at `path` stays current.
+    written as an empty cell. An earlier export at `path` is replaced, and may be the input.
     """
     cells = (rows.orderBy(*order_by) if order_by else rows).select(*(columns or ["*"]))
     first, *others = cells.columns
@@ -51,31 +89,60 @@ def export_csv(
     if not others:
         cells = cells.select(F.coalesce(cells[0].cast("string"), F.lit("")))
     writer = cells.toDF(_BOM * bom + first, *others).write.options(**_CSV_WRITE_OPTIONS)
-    with Versions(rows.sparkSession, path).commit(full=True) as folder:
-        writer.csv(folder, mode="errorifexists", emptyValue=empty)
-    return folder
+    spark, folder = rows.sparkSession, qualify(rows.sparkSession, path)
+    with ExitStack() as cleanup:
+        draft = cleanup.enter_context(Scratch(spark, "draft", inside=folder)).folder
+        writer.csv(draft, mode="errorifexists", emptyValue=empty)
+        names = sorted(map(basename, glob(spark, draft, "part-*")), key=lambda own: (len(own), own))
+        drafts = [f"{basename(draft)}/{name}" for name in names]
+        first_line = _BOM * bom + header([first, *others]).decode()
+        _Record(max(len(drafts), _Record.load(folder).n_files), drafts, first_line).save(folder)
+        # From here on the draft must outlive a failure, for `finish_export` to go on with.
+        removal = cleanup.pop_all()
+    finish_export(spark, path)
+    removal.close()
+    return path
+
+
+def finish_export(spark: SparkSession, path: str) -> None:
+    """Move a complete draft's files into place. Call it again if an export was stopped doing so."""
+    folder = qualify(spark, path)
+    record = _Record.load(folder)
+    first_line = record.first_line.encode()
 
+    def put_in_place(batches: Iterator[pa.RecordBatch]) -> None:
+        filesystem, root = task_filesystem(folder)
+        for number, draft in (row.values() for batch in batches for row in batch.to_pylist()):
+            target = f"{root}/{PART_NAME % number}.csv"
+            if draft is None:
+                with replaced_file(filesystem, target) as file:
+                    file.write(first_line)
+            elif filesystem.get_file_info(f"{root}/{draft}").is_file:
+                filesystem.move(f"{root}/{draft}", target)
 
-def export_folder(spark: SparkSession, path: str) -> str:
-    """The folder that holds the files of the last complete export to `path`."""
-    if folders := Versions(spark, path).live():
-        return folders[-1]
-    raise FileNotFoundError(f"no export to {path} was completed")
+    if record.drafts:
+        drafts = record.drafts + [None] * (record.n_files - len(record.drafts))
+        moves = pa.table({"number": range(record.n_files), "draft": drafts})
+        for_each_partition(spark.createDataFrame(moves), put_in_place)
+        _Record(record.n_files).save(folder)
 
 
 def read_export(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read the last complete export back under a declared schema."""
-    reader = reader_for(spark, "csv").options(**_SPECIAL_NUMBERS).schema(schema)
-    return reader.load(escape_glob(export_folder(spark, path)))
+    """Read an export back under a declared schema."""
+    record = _Record.load(qualify(spark, path))
+    if record.drafts:
+        raise RuntimeError(f"the export to {path} is only partly in place; call finish_export")
+    if not record.n_files:
+        raise FileNotFoundError(f"no export to {path} was completed")
+    reader = reader_for(spark, "csv").options(**_SPECIAL_NUMBERS, pathGlobFilter=f"{PART_GLOB}.csv")
+    return reader.schema(schema).load(escape_glob(path))
 
 
 def read_export_in_order(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Read an export back, each row with its `position` in the whole, counted from 0."""
     # A multi-line CSV file is read whole and in order by one task.
     lines = read_export(spark, path, schema).selectExpr(
-        "*",
-        "struct(int(split_part(_metadata.file_name, '-', 2)), _metadata.file_name) AS _file",
-        "monotonically_increasing_id() AS _line",
+        "*", "_metadata.file_name AS _file", "monotonically_increasing_id() AS _line"
     )
     numbered = number_rows(lines, [], ["_file", "_line"], "position", F.col("_file"))
     return numbered.select("position", *as_struct(schema).names)

@@ -7,9 +7,11 @@ import math
 from datetime import date
 from decimal import Decimal
 
+import duckdb
 import pytest
 
-from pagelake.sinks.export import export_csv, read_export, read_export_in_order
+from pagelake.sinks import export
+from pagelake.sinks.export import export_csv, finish_export, read_export, read_export_in_order
 from pagelake.sinks.files import read_batches
 from tests.support import tuples
 
@@ -21,6 +23,11 @@ def parse(file):
     return list(csv.reader(io.StringIO(file.read_bytes().decode("utf-8-sig"), newline="")))
 
 
+def seen_by_any_reader(folder):
+    """The first cells of all CSV files anywhere below a folder, be they hidden or not."""
+    return [int(line[0]) for file in sorted(folder.rglob("*.csv")) for line in parse(file)[1:]]
+
+
 @pytest.mark.parametrize("bom", [True, False])
 def test_text_survives_exactly(spark, tmp_path, bom):
     rows = spark.createDataFrame(list(zip([*TEXTS, "", None], range(99))), "text string, id int")
@@ -28,7 +35,7 @@ def test_text_survives_exactly(spark, tmp_path, bom):
     back = read_export(spark, str(tmp_path), rows.schema)
     assert [text for _, text in tuples(back, "id", "text")] == [*TEXTS, None, None]
 
-    files = list(tmp_path.glob("*/*.csv"))
+    files = list(tmp_path.glob("*.csv"))
     assert all(file.read_bytes().startswith(codecs.BOM_UTF8 * bom + b"text,id\n") for file in files)
     cells = {int(number): text for file in files for text, number in parse(file)[1:]}
     assert [cells[number] for number in sorted(cells)] == [*TEXTS, "", ""]
@@ -46,7 +53,7 @@ def test_files_in_name_order_give_the_rows_in_order(spark, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(500).selectExpr("id * 7 % 500 AS row_id", "id * 7 % 500 AS value")
     export_csv(rows, str(tmp_path), ["value"], order_by=["row_id"])
-    files = sorted(tmp_path.glob("*/*.csv"))
+    files = sorted(tmp_path.glob("*.csv"))
     assert len(files) > 1
     assert [int(cell) for file in files for (cell,) in parse(file)[1:]] == list(range(500))
     back = read_export_in_order(spark, str(tmp_path), "value long")
@@ -73,6 +80,36 @@ def test_a_failed_export_leaves_the_last_one_current(spark, tmp_path):
     with pytest.raises(Exception, match="stop"):
         export_csv(doomed, str(tmp_path))
     assert tuples(read_export(spark, str(tmp_path), "id long")) == [(0,), (1,)]
+    assert seen_by_any_reader(tmp_path) == [0, 1]
+    assert not any(entry.is_dir() for entry in tmp_path.iterdir())
+
+
+def test_every_reader_of_the_path_sees_only_the_new_rows(spark, tmp_path):
+    export_csv(spark.range(10, 15, numPartitions=5).selectExpr("id AS old", "1"), str(tmp_path))
+    export_csv(spark.range(2, numPartitions=1), str(tmp_path), bom=True)
+    assert seen_by_any_reader(tmp_path) == [0, 1]
+    assert all(file.read_bytes().startswith(b"\xef\xbb\xbfid\n") for file in tmp_path.glob("*.csv"))
+    assert duckdb.sql(f"FROM '{tmp_path}/**/*.csv'").fetchall() == [(0,), (1,)]
+    recursive = spark.read.csv(str(tmp_path), "id long", header=True, recursiveFileLookup=True)
+    assert tuples(recursive) == [(0,), (1,)]
+    assert not any(entry.is_dir() for entry in tmp_path.iterdir())
+
+
+def test_an_export_that_is_stopped_while_moving_in_can_be_finished(spark, tmp_path, monkeypatch):
+    run = export.for_each_partition
+
+    def move_only_one(moves, action):
+        run(moves.where("number = 1"), action)
+        raise InterruptedError
+
+    export_csv(spark.range(10, 15, numPartitions=5), str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(export, "for_each_partition", move_only_one)
+        export_csv(spark.range(3, numPartitions=3), str(tmp_path))
+    with pytest.raises(RuntimeError, match="only partly in place"):
+        read_export(spark, str(tmp_path), "id long")
+    finish_export(spark, str(tmp_path))
+    assert seen_by_any_reader(tmp_path) == [0, 1, 2]
 
 
 def test_an_export_can_replace_its_own_input_and_keeps_a_lone_null(spark, tmp_path):
