@@ -48,16 +48,20 @@ _PAGING_OF_RUN = """
 
 
 def scan_until_exhausted(
-    spark: SparkSession, data_dir: str, service: Service, page_size: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    service: Service,
+    page_size: int = 100,
+    paging: str = "serial",
 ) -> DataFrame:
     """Pull each index's members page by page from a service that never says whether it has more.
 
-    A short page ends an index. A very large one is shared among the workers, each of which may
-    then send one request past its end.
+    A short page ends an index, and no request is sent past it. Indexes are pulled side by side.
+    With `strided` paging the workers also share a very large one, for a spare request each.
     """
     indexes = sendable_keys(load(spark, data_dir, "index_weight"), "index_code")
     chunks = as_chunks(indexes, "index_code", "index_weight", {"index_code": F.col("index_code")})
-    options = ScanOptions.for_service(service, paging="strided", page_size=page_size)
+    options = ScanOptions.for_service(service, paging=paging, page_size=page_size)
     pulled = scan(chunks, service, options)
     return pulled.rows(MEMBER_SCHEMA, ["page_offset"]).select(
         "index_code", "position", "page_offset", "con_code", "trade_date", "weight"
@@ -107,26 +111,21 @@ def scan_with_detected_cap(
     service: Service,
     output_dir: str | None = None,
     account_id: int = 0,
+    paging: str = "serial",
 ) -> DataFrame:
     """Pull each market endpoint whole, probing its page cap unless `output_dir` has it stored.
 
-    With the cap known, all workers can share a long endpoint at fixed strides. `n_requests` counts
-    the requests up to its end, and `n_past_end` those that other workers sent beyond it.
+    `n_requests` counts every call but the probe. With `strided` paging all workers share a long
+    endpoint, and each may send one request past its end.
     """
     requests = [chunks_of(spark, name) for name in ("stock_basic", "daily", "index_weight")]
     chunks = reduce(DataFrame.union, requests).withColumns(
         {"chunk_id": F.col("api_name"), "account_id": F.lit(account_id).cast("long")}
     )
     store = open_store(spark, output_dir or scratch_path(spark, "limits"))
-    options = ScanOptions.for_service(service, paging="strided", split_after=6)
+    options = ScanOptions.for_service(service, paging=paging)
     pulled = scan(with_page_sizes(chunks, service, store, options), service, options)
-    return pulled.outcomes().selectExpr(
-        "api_name",
-        "page_size AS page_cap",
-        "n_requests - n_past_end AS n_requests",
-        "n_rows",
-        "n_past_end",
-    )
+    return pulled.outcomes().selectExpr("api_name", "page_size AS page_cap", "n_requests", "n_rows")
 
 
 def scan_chunks(spark: SparkSession, data_dir: str, service: Service) -> DataFrame:
