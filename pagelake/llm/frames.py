@@ -21,6 +21,7 @@ SLICE_BYTES = 2 << 20
 
 # Ties findings to the row they came from, even where ids are null or not unique.
 ROW_KEY = ["doc_id", "text_hash"]
+ROW_KEY_SCHEMA = "doc_id long, text_hash binary"
 
 Transform = Callable[..., Sequence]
 
@@ -101,6 +102,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit("")).alias("text")
 
 
+def text_hash(text: Column | str = "text") -> Column:
+    """A 128-bit digest of a text, too wide for any two texts of a corpus to share by chance."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32)).alias("text_hash")
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """`doc_id` and the whole text of every document."""
     return docs.select(F.col("doc_id").cast("long"), whole_text())
@@ -108,13 +114,12 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """`ROW_KEY` and the whole text of every document."""
-    return texts_of(docs).select("doc_id", F.hash("text").alias("text_hash"), "text")
+    return texts_of(docs).select("doc_id", text_hash(), "text")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """`ROW_KEY` as the struct `key`, and all columns of a document in the struct `row`."""
-    doc_id, text_hash = F.col("doc_id").cast("long"), F.hash(whole_text())
-    key = F.struct(doc_id.alias("doc_id"), text_hash.alias("text_hash"))
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash(whole_text()))
     return docs.select(key.alias("key"), F.struct("*").alias("row"))
 
 

@@ -24,7 +24,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagelake.llm.components import LINKS, connected_components, local_roots
-from pagelake.llm.frames import ROW_KEY, keyed_rows, keyed_texts, map_slices, per_partition
+from pagelake.llm.frames import (
+    ROW_KEY,
+    ROW_KEY_SCHEMA,
+    keyed_rows,
+    keyed_texts,
+    map_slices,
+    per_partition,
+)
 from pagelake.llm.sketches import ShingleSets, band_keys
 from pagelake.llm.words import Words, running_total
 from pagelake.operators.groups import join_summary
@@ -124,7 +131,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
         loads = np.maximum(1, pc.binary_length(texts).to_numpy() / _DOC_BYTES)
         return doc_ids, text_hashes, sets.sizes, loads, sets.digests(), buckets
 
-    schema = "doc_id long, text_hash int, n_shingles long, load double, digest binary"
+    schema = f"{ROW_KEY_SCHEMA}, n_shingles long, load double, digest binary"
     return map_slices(texts, sketch, f"{schema}, buckets array<long>")
 
 

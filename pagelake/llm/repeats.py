@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from pagelake.llm.frames import (
     ROW_KEY,
+    ROW_KEY_SCHEMA,
     arrow_schema,
     join_null_safe,
     keyed_texts,
@@ -121,7 +122,7 @@ def _anchor(texts: DataFrame, window: int) -> DataFrame:
         anchors = grams[places[heads]].view(np.int64)
         return *keys, anchors, first - words.bounds[owner], n_windows, variant
 
-    schema = "doc_id long, text_hash int, anchor long, first int, n_windows int, variant short"
+    schema = f"{ROW_KEY_SCHEMA}, anchor long, first int, n_windows int, variant short"
     return map_slices(texts, anchor, schema)
 
 
@@ -157,7 +158,7 @@ def _cut(wanted: DataFrame, window: int) -> DataFrame:
                     stretches.append(stretch)
         return doc_ids.take(owners), text_hashes.take(owners), firsts, anchors, digests, stretches
 
-    schema = "doc_id long, text_hash int, first int, anchor long, digest binary, stretch binary"
+    schema = f"{ROW_KEY_SCHEMA}, first int, anchor long, digest binary, stretch binary"
     return map_slices(wanted.select(*ROW_KEY, "wanted", "text"), cut, schema, slice_bytes=1 << 19)
 
 

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from pagelake.llm import jobs, near_duplicates
 from pagelake.llm.components import LINKS, connected_components
@@ -111,6 +112,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows_of(kept) == rows_of(with_clashing_columns(documents(spark, staying)))
 
 
+def test_unrelated_texts_without_ids_both_stay_even_if_short_hashes_of_them_collide(spark):
+    texts = spark.range(400_000).selectExpr("md5(string(id)) AS text")
+    alike = texts.groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts"))
+    pair = alike.where("size(texts) > 1").first().texts
+    assert drop_near_duplicates(documents(spark, [(None, text) for text in pair])).count() == 2
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert rows_of(near_duplicate_groups(documents(spark, []))) == []
 
