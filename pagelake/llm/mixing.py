@@ -4,6 +4,9 @@ A source that is to be seen 1.4 times gives each document once, and a second tim
 0.4. Tossing those coins one by one would miss the target by the luck of the long documents. The
 cube method instead moves all probabilities at random, but only in directions that change neither
 the expected words nor the expected documents, until at most two are left to be rounded.
+
+Where the last of them is so long that rounding it would miss the target, the documents shorter
+than it fly again, with the chance that makes up for it. That holds for a source of any size.
 """
 
 from __future__ import annotations
@@ -14,20 +17,21 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagelake.llm.frames import join_null_safe, map_slices, per_partition, whole_text
+from pagelake.llm.frames import join_null_safe, map_slices, per_partition, text_hash, whole_text
 from pagelake.llm.words import Words
 from pagelake.operators.groups import number_rows
 from pagelake.storage.paths import Scratch, stage
 
 MAX_EPOCHS = 3
 BLOCK_SIZE = 1024
+TOLERANCE = 0.005
 
 _SETTLED = 1e-9
 _UNIT = ["source", "doc_id", "text_hash"]
+_IS_OPEN = "chance NOT IN (0, 1)"
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -37,9 +41,9 @@ def measure(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("source").cast("string"), F.col("doc_id").cast("long"), whole_text())
     sized = map_slices(
-        texts.select("source", "doc_id", F.hash("text"), "text"),
+        texts.select("source", "doc_id", text_hash(), "text"),
         lambda source, doc_id, digest, text: (source, doc_id, digest, Words.split(text).counts),
-        "source string, doc_id long, text_hash int, size long",
+        "source string, doc_id long, text_hash binary, size long",
     )
     return stage(sized.groupBy(*_UNIT, "size").agg(F.count("*").alias("n_rows")), "sizes")
 
@@ -87,15 +91,20 @@ def source_targets(
 
 
 def plan_mix(
-    sizes: DataFrame, targets: DataFrame, seed: int = 0, block_size: int = BLOCK_SIZE
+    sizes: DataFrame,
+    targets: DataFrame,
+    seed: int = 0,
+    block_size: int = BLOCK_SIZE,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Add to the rows of `measure` their source's size and target, and the `copies` to take.
 
-    Copies are the source's rate, rounded up or down. Its words then miss the target by at most half
-    a document, nearly always a short one, and unless `settle_giants` steps in, its documents miss
-    their expected number by at most two. Empty documents are sampled like any other, unless their
-    whole source is empty; repeated rows share one decision; a null source is a source. The same
-    rows and seed give the same plan.
+    Copies are the source's rate, rounded up or down. Its words come within `tolerance` of the
+    target, unless it has too few short documents to make up for a long one. Where no long one had
+    to be made up for, its documents also miss their expected number by at most two. Empty documents
+    are sampled like any other, unless their whole source is empty; repeated rows share one
+    decision; a null source is a source. Documents of equal size are told apart by a hash of the
+    seed and the row, so the same rows and seed give the same plan.
 
     A task sees about `block_size` documents of a source at a time. What the blocks leave
     unsettled is pooled into fewer blocks, until the source fits into one.
@@ -106,19 +115,17 @@ def plan_mix(
     whole = F.floor(rate + _SETTLED)
     pending = join_null_safe(sizes, targets, ["source"]).withColumns(
         {
+            "words": F.col("size") * F.col("n_rows"),
             "copies": whole,
             "chance": F.greatest(rate - whole, F.lit(0.0)),
-            "n_blocks": F.ceil(F.col("n_units") / block_size),
         }
     )
     with Scratch(sizes.sparkSession, "mixing") as scratch:
         settled = []
-        while not settled or not pending.isEmpty():
-            flown = scratch.stage(_fly_in_blocks(pending, seed, len(settled)))
-            settled.append(flown.where("chance IN (0, 1)"))
-            pending = flown.where("chance NOT IN (0, 1)").withColumn(
-                "n_blocks", F.ceil(2 * F.col("n_blocks") / block_size)
-            )
+        while pending is not None:
+            flown = _fly(pending, [seed, len(settled)], block_size, scratch)
+            landed, pending = _land(flown, tolerance, scratch)
+            settled.append(landed)
         plan = reduce(DataFrame.unionByName, settled)
         copies = (F.col("copies") + F.col("chance").cast("long")).alias("copies")
         return stage(plan.select(*sizes.columns, "source_size", "target", copies), "mix")
@@ -129,7 +136,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     rows = docs.select(
         F.col("source").cast("string"),
         F.col("doc_id").cast("long"),
-        F.hash(whole_text()).alias("text_hash"),
+        text_hash(whole_text()),
         F.struct("*").alias("row"),
     )
     wanted = plan.where("copies > 0").select(*_UNIT, "copies")
@@ -137,42 +144,72 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
-def _fly_in_blocks(units: DataFrame, seed: int, level: int) -> DataFrame:
+def _fly(units: DataFrame, seeds: list[int], block_size: int, scratch: Scratch) -> DataFrame:
+    """Settle all units of each source but one at most, keeping its expected words."""
+    pending, flown = units.withColumn("n_blocks", F.ceil(F.col("n_units") / block_size)), []
+    goes_on = F.expr(f"n_blocks > 1 AND {_IS_OPEN}")
+    while True:
+        blocks = _fly_in_blocks(pending, [*seeds, len(flown)])
+        blocks, left = scratch.stage_and_tally(blocks, n_units=F.count_if(goes_on))
+        flown.append(blocks.where(~goes_on).drop("n_blocks"))
+        if not left["n_units"]:
+            return reduce(DataFrame.unionByName, flown)
+        n_blocks = F.ceil(2 * F.col("n_blocks") / block_size)
+        pending = blocks.where(goes_on).withColumn("n_blocks", n_blocks)
+
+
+def _fly_in_blocks(units: DataFrame, seeds: list[int]) -> DataFrame:
     def settle(block: pa.Table) -> pa.Table:
-        block = block.append_column("words", pc.multiply(block["size"], block["n_rows"]))
         block = block.sort_by([("words", "ascending"), ("draw", "ascending")])
         rng = random.Random(block["draw"][0].as_py())
         chances, words, rows = (block[name].to_numpy() for name in ("chance", "words", "n_rows"))
-        is_last = block["n_blocks"][0].as_py() == 1
-        if is_last and level == 0:
-            chances = settle_giants(chances, words)
         chances = flight(chances, words, rows, rng)
-        if is_last:
-            chances = landing(chances, words, rng)
+        if block["n_blocks"][0].as_py() == 1:
+            chances = _give_up_document_total(chances, words, rng)
         block = block.drop_columns("chance").append_column("chance", pa.array(chances))
         return block.select(columns)
 
     columns = units.columns
-    drawn = units.withColumn("draw", F.xxhash64(F.lit(seed), F.lit(level), *_UNIT))
+    drawn = units.withColumn("draw", F.xxhash64(F.lit(seeds), *_UNIT))
     blocks = drawn.withColumn("block", F.pmod("draw", "n_blocks")).groupBy("source", "block")
     return blocks.applyInArrow(settle, units.schema)
 
 
-def settle_giants(chances: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Decide the units that no sample can balance, and pass their expected words to the others.
+def _land(
+    flown: DataFrame, tolerance: float, scratch: Scratch
+) -> tuple[DataFrame, DataFrame | None]:
+    """Round each source's open unit. Returns the settled units, and any that must fly again.
 
-    In a small source, one document may be longer than all the words that are to be taken, or than
-    all that are to be left out. Units come sorted by words.
+    It goes to the side from which the shorter units can get closest to the target; if they can
+    from both, to the nearer side, and from the very middle up.
     """
-    chances, wanted = chances.copy(), chances @ words
-    for last in range(len(words) - 1, 0, -1):
-        others = words[:last].sum()
-        if words[last] <= wanted <= others or not others:
-            break
-        chances[last] = words[last] - wanted < wanted - others and wanted > others
-        wanted -= chances[last] * words[last]
-        chances[:last] = min(max(wanted / others, 0), 1)
-    return chances
+    opened = flown.where(_IS_OPEN).selectExpr("source", "target", "struct(words, chance) AS last")
+    units = join_null_safe(flown.drop("target"), opened, ["source"])
+    sums = units.groupBy(opened.columns).agg(
+        F.expr("sum(IF(words < last.words, words, 0)) AS shorter"),
+        F.expr("sum(IF(words < last.words OR chance < 1, words * chance, 0)) AS wanted"),
+        F.expr("count_if(words < last.words) AS n_shorter"),
+    )
+    dropped, taken = (
+        f"greatest({rest} - shorter, -({rest}), target * {tolerance}D)"
+        for rest in ("wanted", "wanted - last.words")
+    )
+    side = f"double(IF({dropped} = {taken}, last.chance >= 0.5, {taken} < {dropped}))"
+    landings = sums.withColumn("side", F.expr(side)).selectExpr(
+        "source",
+        "side",
+        "n_shorter",
+        f"IF(abs(side - last.chance) * last.words > target * {tolerance}D AND shorter > 0,"
+        " last.words, 0) AS again_below",
+        "least(greatest(try_divide(wanted - side * last.words, shorter), 0), 1) AS next_chance",
+    )
+    landings, found = scratch.stage_and_tally(landings, longest=F.max("again_below"))
+    judged = join_null_safe(flown, landings, ["source"], "left")
+    again = F.expr("words < nvl(again_below, 0)")
+    settled = judged.where(~again).withColumn("chance", F.expr(f"IF({_IS_OPEN}, side, chance)"))
+    renewed = {"chance": F.col("next_chance"), "n_units": F.col("n_shorter")}
+    pending = judged.where(again).withColumns(renewed).select(flown.columns)
+    return settled.select(flown.columns), pending if found["longest"] else None
 
 
 def flight(
@@ -194,13 +231,15 @@ def flight(
     return chances
 
 
-def landing(chances: np.ndarray, words: np.ndarray, rng: random.Random) -> np.ndarray:
-    """Settle what `flight` left: give up the document total, then round the last chance."""
+def _give_up_document_total(
+    chances: np.ndarray, words: np.ndarray, rng: random.Random
+) -> np.ndarray:
+    """Settle one of the two units that `flight` may leave, keeping only the total of words."""
     chances, units = chances.copy(), np.flatnonzero(chances * (1 - chances))
     if len(units) == 2:
         sizes = words[units] if words[units].any() else np.ones(2)
         chances[units] = _step(chances[units], sizes[::-1] * [1.0, -1.0], rng)
-    return np.floor(chances + 0.5)
+    return chances
 
 
 def _balanced_move(unit: int, room: np.ndarray, rows: np.ndarray, words: np.ndarray) -> np.ndarray:

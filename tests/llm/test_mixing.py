@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -10,7 +11,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pagelake.llm import jobs, mixing
-from tests.llm.corpus import documents, rows_of, with_clashing_columns
+from tests.llm.corpus import documents, plain_words, rows_of, with_clashing_columns
+from tests.support import read_rows
 
 
 def sized(spark, sizes_by_source):
@@ -45,11 +47,39 @@ def test_every_unit_keeps_its_chance():
     assert np.mean(flights, axis=0) == pytest.approx(chances, abs=0.05)
 
 
-@pytest.mark.parametrize(("chance", "giant"), [(0.05, 0), (0.95, 1)])
-def test_a_document_that_no_sample_can_balance_is_decided_beforehand(chance, giant):
-    words = np.array([*[10] * 100, 1000])
-    chances = mixing.settle_giants(np.full(len(words), chance), words)
-    assert chances[-1] == giant and chances @ words == pytest.approx(chance * 2000)
+def planned_words(spark, sources: dict, **options) -> dict:
+    """The words that the plan takes of each source, given with its target and its sizes."""
+    units = [(name, size) for name, (_, sizes) in sources.items() for size in sizes]
+    rows = [(name, doc_id, b"", size, 1) for doc_id, (name, size) in enumerate(units)]
+    totals = [(name, sum(own), len(own), float(target)) for name, (target, own) in sources.items()]
+    plan = mixing.plan_mix(
+        spark.createDataFrame(rows, ["source", "doc_id", "text_hash", "size", "n_rows"]),
+        spark.createDataFrame(totals, ["source", "source_size", "n_units", "target"]),
+        **options,
+    )
+    assert plan.count() == len(rows)
+    return dict(rows_of(plan.groupBy("source").agg(F.sum(F.col("copies") * F.col("size")))))
+
+
+def test_a_giant_document_is_made_up_for_in_a_source_of_any_size(spark):
+    sources = {
+        f"{target} of {n_docs}": (target, [20_000, *[10] * (n_docs - 1)])
+        for n_docs in (1024, 1025, 3001)
+        for target in (100, 9040, 21_000, 30_100)
+    }
+    sources["many giants"] = (52_345, [*range(30_000, 50_000, 500), *[10] * 5000])
+    sources["only giants"] = (10_500, [12_000, 10_000, *[10] * 100])
+    expected = {name: target for name, (target, _) in sources.items()}
+    assert planned_words(spark, sources) == pytest.approx(expected, rel=mixing.TOLERANCE)
+
+
+def test_small_sources_come_as_near_as_the_best_of_all_subsets(spark):
+    sizes = [400, *[7] * 9]
+    totals = {sum(subset) for n in range(len(sizes) + 1) for subset in combinations(sizes, n)}
+    targets = range(5, sum(sizes), 13)
+    taken = planned_words(spark, {str(target): (target, sizes) for target in targets}, tolerance=0)
+    for target in targets:
+        assert abs(taken[str(target)] - target) == min(abs(total - target) for total in totals)
 
 
 def test_weights_go_round_by_code_point_and_full_sources_pass_their_excess_on(spark):
@@ -96,3 +126,20 @@ def test_the_job_shares_out_all_words(spark, sample_dir):
     for _, source_size, target, size, taken in sources:
         assert size == source_size and taken == pytest.approx(target, rel=0.01)
     assert mix.where("taken > 3 * size").isEmpty()
+
+
+def test_the_sizes_and_targets_of_the_job_equal_brute_force(spark, sample_dir):
+    docs = read_rows(sample_dir, "documents")
+    sizes, totals = {row["doc_id"]: len(plain_words(row["text"])) for row in docs}, Counter()
+    for row in docs:
+        totals[row["source"]] += sizes[row["doc_id"]]
+    weights, targets = {name: 1 + n % 3 for n, name in enumerate(sorted(totals))}, Counter()
+    while (left := totals.total() - targets.total()) > 1e-6:
+        hungry = {name: own for name, own in weights.items() if targets[name] < 3 * totals[name]}
+        for name, own in hungry.items():
+            targets[name] = min(targets[name] + left * own / sum(hungry.values()), 3 * totals[name])
+
+    mix = jobs.source_mix(spark, sample_dir).collect()
+    assert {row.doc_id: row.size for row in mix} == sizes
+    assert {row.source: row.target for row in mix} == pytest.approx(dict(targets))
+    assert all(abs(row.copies - targets[row.source] / totals[row.source]) < 1 for row in mix)
