@@ -1,32 +1,51 @@
-"""Find the documents that hold an item of a benchmark, even reformatted or slightly reworded."""
+"""Find the documents that hold an item of a benchmark, even reformatted or slightly reworded.
+
+Executors embed the items, and in one pass over the corpus the item-sized windows of the documents.
+A join on their LSH keys proposes pairs, and each is verified against the whole item. Two tables of
+marks spare nearly all windows the embedding and nearly all keys the join, without losing a match.
+They are all that is broadcast, and their size is bounded whatever that of the benchmark.
+"""
 
 from __future__ import annotations
 
-import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelake.llm.edit_search import WIDTHS, PassageIndex
+from pagelake.llm.edit_search import (
+    MAX_PASSAGE_WORDS,
+    LengthClass,
+    Marks,
+    Walks,
+    closest_match,
+    key_mark,
+)
 from pagelake.llm.frames import (
     ROW_KEY,
+    ROW_KEY_SCHEMA,
     join_null_safe,
     keyed_rows,
     keyed_texts,
+    map_rows,
     map_slices,
     map_slices_with,
     whole_text,
 )
-from pagelake.llm.words import Words
+from pagelake.llm.words import Words, gram_hashes, run_starts
 from pagelake.storage.paths import Scratch, stage
 
-BLOCK_PASSAGES = 20_000
+# Each of the two tables of marks has at most this many slots of 8 bytes.
+MAX_SLOTS = 1 << 22
 
-_MATCHES = "doc_id long, text_hash int, passage_id long, edits int, end_word int"
+_SLOTS_PER_WORD = 32
+_EXCERPTS = f"{ROW_KEY_SCHEMA}, first_word long, excerpt string, keys array<long>"
+_MATCHES = f"{ROW_KEY_SCHEMA}, wording long, edits int, end_word int"
 
 
 @dataclass(frozen=True)
@@ -35,50 +54,60 @@ class Tolerance:
 
     Words are runs of letters and digits in lower case, and up to `edit_share` of an item's words
     may be inserted, changed or deleted. Unchanged copies are always found, and those with all the
-    edits allowed with a chance of about `recall` or more. An item of over 64 words is cut into
-    equal passages, any of which counts. One of fewer than `min_words` could turn up by chance, so
-    it is no evidence and is ignored.
+    edits allowed with a chance of about `recall` or more, whatever the kind of edit. Every item
+    with a word is looked for, so leave out those that are short enough to turn up by chance.
     """
 
     edit_share: float = 0.2
     recall: float = 0.99
-    min_words: int = 5
 
     def __post_init__(self):
-        if not (0 <= self.edit_share <= 0.3 and 0 < self.recall < 1 and self.min_words > 0):
-            raise ValueError("need 0 <= edit_share <= 0.3, 0 < recall < 1 and min_words > 0")
+        if not (0 <= self.edit_share <= 0.3 and 0 < self.recall < 1):
+            raise ValueError("need 0 <= edit_share <= 0.3 and 0 < recall < 1")
+
+    def max_edits(self, n_words: int) -> int:
+        """The edits allowed in that many words."""
+        return int(self.edit_share * n_words + 1e-9)
+
+    def length_class(self, width: int) -> LengthClass:
+        """The class of the passages of that many words."""
+        return LengthClass(width, self.max_edits(width))
 
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     tolerance: Tolerance = Tolerance(),
-    block_passages: int = BLOCK_PASSAGES,
+    max_slots: int = MAX_SLOTS,
 ) -> DataFrame:
-    """`ROW_KEY` and `item_id` of every document and item in it, each verified exactly.
+    """`ROW_KEY` and `item_id` of every document and item in it, each verified exactly and whole.
 
     `edits` is the least edit distance and `end_word` the word before which that copy ends, the
     first among ties. `benchmark` has `item_id` and `text`. Items with equal words are all
-    reported, equal rows once, and null texts on either side match nothing.
-
-    Only about `block_passages` distinct passages of at most 64 words are ever collected or
-    broadcast. A larger benchmark takes one pass over the documents for each such block.
+    reported, equal rows once, and texts without a word match nothing. Fewer `max_slots` than the
+    benchmark has words cost time, but change no result.
     """
-    texts = keyed_texts(docs)
     with Scratch(docs.sparkSession, "leaks") as scratch:
-        passages = scratch.stage(_passages(benchmark, tolerance.min_words))
-        numbered = passages.select("passage").distinct()
-        distinct = scratch.stage(numbered.withColumn("passage_id", F.monotonically_increasing_id()))
-        n_blocks = -(-distinct.count() // block_passages)
-        matches = docs.sparkSession.createDataFrame([], _MATCHES).limit(0)
-        for number in range(n_blocks):
-            block = distinct.where(F.pmod(F.xxhash64("passage"), F.lit(n_blocks)) == number)
-            if rows := sorted(block.collect()):
-                matches = matches.unionByName(_search(texts, *zip(*rows), tolerance, scratch))
-
-        items = matches.join(distinct.join(passages, "passage"), "passage_id")
+        items = _spelled_items(benchmark)
+        distinct = items.drop("item_id").distinct()
+        wordings = scratch.stage(distinct.withColumn("wording", F.monotonically_increasing_id()))
+        search = _Search.calibrated(wordings, tolerance)
+        embedded = scratch.stage(search.embed(wordings))
+        marks = docs.sparkSession.sparkContext.broadcast(search.marks(embedded, max_slots))
+        found = search.excerpts(keyed_texts(docs), marks)
+        excerpts = scratch.stage(found.withColumn("excerpt_id", F.monotonically_increasing_id()))
+        marks.destroy()
+
+        pairs = (
+            excerpts.select("excerpt_id", F.explode("keys").alias("hash"))
+            .join(embedded.where("is_key"), "hash")
+            .select("excerpt_id", "wording")
+            .distinct()
+        )
+        matches = search.verify(pairs.join(excerpts, "excerpt_id").join(wordings, "wording"))
+        named = matches.join(wordings.join(items, "item").select("wording", "item_id"), "wording")
         closest = F.min(F.struct("edits", "end_word")).alias("closest")
-        leaks = items.groupBy(*ROW_KEY, "item_id").agg(closest)
+        leaks = named.groupBy(*ROW_KEY, "item_id").agg(closest)
         return stage(leaks.select(*ROW_KEY, "item_id", "closest.*"), "leaks")
 
 
@@ -99,42 +128,148 @@ def drop_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     return keyed_rows(docs).join(keys, "key", "left_anti").select("row.*")
 
 
-def _passages(benchmark: DataFrame, min_words: int) -> DataFrame:
-    def cut(item_ids: pa.Array, texts: pa.Array):
-        words, owners, passages = Words.normalised(texts), [], []
-        spelled = words.cut(words.starts, words.ends).to_numpy(zero_copy_only=False)
-        for owner, own in enumerate(np.split(spelled, words.bounds[1:-1])):
-            if len(own) >= min_words:
-                for part in np.array_split(own, -(-len(own) // WIDTHS[-1])):
-                    owners.append(owner)
-                    passages.append(b" ".join(part))
-        return item_ids.take(pa.array(owners, pa.int64())), passages
+def _spelled_items(benchmark: DataFrame) -> DataFrame:
+    """Each `item` as its words between single spaces, with the `widths` of its passages.
 
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text())
-    return map_slices(items, cut, "item_id long, passage string")
+    An item is one passage, unless it is too long for a walk to stay in step. Then it is several,
+    of which a copy must hold at least one with no more than its share of the edits.
+    """
 
+    def spell(item_ids: pa.Array, texts: pa.Array):
+        items = _word_lists(texts)
+        passages = (np.array_split(range(len(own)), _n_passages(len(own))) for own in items)
+        return item_ids, list(map(b" ".join, items)), [list(map(len, own)) for own in passages]
 
-def _search(
-    texts: DataFrame,
-    passages: tuple[str, ...],
-    passage_ids: tuple[int, ...],
-    tolerance: Tolerance,
-    scratch: Scratch,
-) -> DataFrame:
-    """One pass of all documents against one block of passages."""
-    block = PassageIndex(passages, tolerance.edit_share, tolerance.recall), np.array(passage_ids)
-    shared = texts.sparkSession.sparkContext.broadcast(cloudpickle.dumps(block))
+    texts = benchmark.select(F.col("item_id").cast("long"), whole_text())
+    spelled = map_slices(texts, spell, "item_id long, item string, widths array<int>")
+    return spelled.where("item != ''")
+
+
+def _n_passages(n_words: int) -> int:
+    return max(1, -(-n_words // MAX_PASSAGE_WORDS))
+
+
+def _word_lists(texts: pa.Array) -> list[list[bytes]]:
+    words = Words.normalised(texts)
+    spelled = words.cut(words.starts, words.ends).to_numpy(zero_copy_only=False)
+    return [own.tolist() for own in np.split(spelled, words.bounds[1:-1])]
+
+
+@dataclass(frozen=True)
+class _Search:
+    """By the width of passages: their batches of walks, and the words of their longest item."""
+
+    tolerance: Tolerance
+    n_batches: dict[int, int]
+    longest: dict[int, int]
+    n_words: int
+
+    @classmethod
+    def calibrated(cls, wordings: DataFrame, tolerance: Tolerance) -> _Search:
+        def calibrate(classes: Iterator[tuple]) -> Iterator[tuple]:
+            for width, *sizes in classes:
+                yield width, tolerance.length_class(width).calibrate(tolerance.recall), *sizes
+
+        n_words = F.expr("aggregate(widths, 0, (total, width) -> total + width) AS n_words")
+        passages = wordings.select(n_words, "widths").selectExpr("*", "explode(widths) AS width")
+        sizes = passages.groupBy("width").agg(F.max("n_words"), F.sum("width"))
+        dealt = sizes.repartition(wordings.sparkSession.sparkContext.defaultParallelism)
+        rows = map_rows(dealt, calibrate, "width int, n_batches int, longest int, n long").collect()
+        by_width = [{row.width: row[name] for row in rows} for name in ("n_batches", "longest")]
+        return cls(tolerance, *by_width, sum(row.n for row in rows))
+
+    def walks(self, width: int) -> Walks:
+        return Walks.draw(width, range(self.n_batches[width]))
+
+    def embed(self, wordings: DataFrame) -> DataFrame:
+        """The `hash` and the `mark` of each LSH key and each word gram of each `wording`."""
+
+        def prepare():
+            walks = cache(self.walks)
+
+            def embed_slice(ids: pa.Array, lists: pa.Array, items: pa.Array):
+                hashes, widths = Words.split(items).hashes(), lists.flatten().to_numpy()
+                owners = np.repeat(ids.to_numpy(), lists.value_lengths().to_numpy())
+                starts, parts = np.cumsum(widths) - widths, []
+                for width in np.unique(widths).tolist():
+                    own, length = widths == width, self.tolerance.length_class(width)
+                    passages = hashes[starts[own, None] + np.arange(width)]
+                    keys = walks(width).keys(passages)
+                    grams = gram_hashes(passages.T, length.gram_words).T
+                    for kind in (True, keys, key_mark(keys)), (False, grams, length.mark):
+                        parts.append(map(np.ravel, np.broadcast_arrays(owners[own, None], *kind)))
+                wording, is_key, *unsigned = map(np.concatenate, zip(*parts))
+                return wording, is_key, *(column.view(np.int64) for column in unsigned)
+
+            return embed_slice
+
+        schema = "wording long, is_key boolean, hash long, mark long"
+        items = wordings.select("wording", "widths", "item")
+        return map_slices_with(items, prepare, schema, slice_bytes=1 << 18).where("hash != 0")
+
+    def marks(self, embedded: DataFrame, max_slots: int) -> np.ndarray:
+        """The slots of the grams' marks, and those of the keys'."""
+        n_slots = 1 << min(_SLOTS_PER_WORD * self.n_words + 1, max_slots).bit_length() - 1
+        place = F.expr(f"int(is_key) * {n_slots}L + (hash & {n_slots - 1}) AS place")
+        filled = embedded.groupBy(place).agg(F.bit_or("mark").alias("marks")).toArrow()
+        slots = np.zeros(2 * n_slots, np.int64)
+        slots[filled["place"].to_numpy()] = filled["marks"].to_numpy()
+        return slots.view(np.uint64).reshape(2, n_slots)
+
+    def excerpts(self, texts: DataFrame, marks: Broadcast) -> DataFrame:
+        """The stretches of text in which windows have `keys` that items may have too."""
+
+        def prepare():
+            (grams_seen, keys_seen), walks = map(Marks, marks.value), cache(self.walks)
+
+            def search(doc_ids: pa.Array, text_hashes: pa.Array, texts: pa.Array):
+                words, rows = Words.normalised(texts), []
+                hashes = words.hashes()
+                for length, starts in self._plausible_windows(hashes, grams_seen):
+                    found = length.known_keys(hashes, starts, walks(length.width), keys_seen)
+                    rows += self._cut(words, length.width, *found)
+                owners, *columns = zip(*rows) if rows else [[]] * 4
+                owners = pa.array(owners, pa.int64())
+                return doc_ids.take(owners), text_hashes.take(owners), *columns
+
+            return search
+
+        return map_slices_with(texts, prepare, _EXCERPTS)
+
+    def verify(self, pairs: DataFrame) -> DataFrame:
+        """The pairs of an `excerpt` and an `item` that is in it with few enough edits."""
+
+        def check(doc_ids, text_hashes, wordings, first_words, items, excerpts):
+            items = _word_lists(items)
+            edits, stops = np.array(list(map(closest_match, items, _word_lists(excerpts)))).T
+            close = edits <= [self.tolerance.max_edits(len(words)) for words in items]
+            labels = (column.filter(close) for column in (doc_ids, text_hashes, wordings))
+            return *labels, edits[close], (first_words.to_numpy() + stops)[close]
 
-    def prepare():
-        index, ids = pickle.loads(shared.value)
+        columns = pairs.select(*ROW_KEY, "wording", "first_word", "item", "excerpt")
+        return map_slices(columns, check, _MATCHES)
 
-        def search(doc_ids: pa.Array, text_hashes: pa.Array, texts: pa.Array):
-            found = np.array(list(index.search(Words.normalised(texts))), np.int64)
-            owners, members, edits, stops = found.reshape(-1, 4).T
-            return doc_ids.take(owners), text_hashes.take(owners), ids[members], edits, stops
+    def _plausible_windows(
+        self, hashes: np.ndarray, grams_seen: Marks
+    ) -> Iterator[tuple[LengthClass, np.ndarray]]:
+        @cache
+        def marked(gram_words: int) -> tuple[np.ndarray, np.ndarray]:
+            marks = grams_seen.of(gram_hashes(hashes, gram_words))
+            return np.flatnonzero(marks), marks[marks != 0]
 
-        return search
+        for length in map(self.tolerance.length_class, self.n_batches):
+            places, marks = marked(length.gram_words)
+            if len(starts := length.plausible_starts(places[marks & length.mark != 0])):
+                yield length, starts
 
-    matches = scratch.stage(map_slices_with(texts, prepare, _MATCHES))
-    shared.destroy()
-    return matches
+    def _cut(self, words: Words, width: int, starts: np.ndarray, keys: np.ndarray) -> Iterator:
+        """Gather neighbouring windows' keys, with enough text around them for any whole item."""
+        reach = self.longest[width] + self.tolerance.max_edits(self.longest[width]) + width // 2
+        middles = np.clip(starts + width // 2, 0, len(words.starts) - 1)
+        owners = np.searchsorted(words.bounds, middles, "right") - 1
+        edges = [*run_starts(owners, (middles - words.bounds[owners]) // reach), len(starts)]
+        for low, high in zip(edges, edges[1:]):
+            origin, end = words.bounds[owners[low] : owners[low] + 2]
+            first, stop = max(middles[low] - reach, origin), min(middles[high - 1] + reach, end)
+            excerpt = words.data[words.starts[first] : words.ends[stop - 1]]
+            yield owners[low], first - origin, excerpt, np.unique(keys[low:high]).view(np.int64)

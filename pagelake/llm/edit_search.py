@@ -10,22 +10,25 @@ a passage and its edited copy together with a fair chance, and repetitions make
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
-import pyarrow as pa
 
-from pagelake.llm.words import Words, gram_hashes, ranges
+from pagelake.llm.words import ranges
 
-# A passage is embedded over as many of its words as the largest of these that it can fill.
-WIDTHS = (1, 2, 3, 4, 6, 8, 10, 12, 16, 20, 24, 32, 40, 48, 56, 64)
+MAX_PASSAGE_WORDS = 64
 
-_SAMPLED_STEPS = 4
-_SCREEN_WORDS = 3
-_TRIALS = 2000
+_SAMPLED_STEPS = 3
+_LONGEST_GRAM = 3
 _REPETITIONS_AT_ONCE = 8
 _WALKS_AT_ONCE = 1 << 15
+# The copies that repetitions are tried on: the words that each edit removes and adds, the distance
+# between edits as a share of the greatest possible, or None for edits anywhere, and how many each.
+_EDIT_KINDS = ((1, 0), (0, 1), (1, 1))
+_SPACINGS = (0.5, 0.8, 1.0, None)
+_TRIALS = 100
 
 
 @dataclass(frozen=True)
@@ -40,14 +43,17 @@ class Walks:
     samples: np.ndarray
 
     @classmethod
-    def draw(cls, width: int, repetitions: int, rng: np.random.Generator) -> Walks:
-        """Walks that on average cover `width` words."""
-        coins, samples = _random_words(rng, (2, 2 * width, repetitions))
-        sampled = rng.random(coins.shape).argsort(axis=0) < _SAMPLED_STEPS
-        return cls(coins, samples * sampled)
+    def draw(cls, width: int, batches: Sequence[int]) -> Walks:
+        """Some numbered batches of the walks that on average cover `width` words."""
+        coins, samples = [], []
+        for rng in (np.random.default_rng([width, batch]) for batch in batches):
+            moves, multipliers = _random_words(rng, (2, 2 * width, _REPETITIONS_AT_ONCE))
+            coins.append(moves)
+            samples.append(multipliers * (rng.random(moves.shape).argsort(axis=0) < _SAMPLED_STEPS))
+        return cls(np.hstack(coins), np.hstack(samples))
 
     def keys(self, windows: np.ndarray) -> np.ndarray:
-        """The LSH key of each row of word hashes in each repetition."""
+        """The LSH key of each row of word hashes in each repetition; 0 if it sampled no word."""
         n_windows, width = windows.shape
         # A head stays on the 0 behind its window, which adds nothing to the key.
         words = np.pad(windows, ((0, 0), (0, 1))).ravel()
@@ -61,125 +67,102 @@ class Walks:
 
 
 @dataclass(frozen=True)
-class LengthClass:
-    """The LSH table of all passages that are embedded over the same `width`.
+class Marks:
+    """A table of fixed size that may say wrongly that a hash was marked, but never that it wasn't.
 
-    A copy of one spans at most `reach` words, and keeps `min_intact` of its word triples.
+    Each slot is a set of 64 marks, and the number of slots is a power of two.
     """
 
+    slots: np.ndarray
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """The set of marks that each hash may have got."""
+        return self.slots.take((hashes & (len(self.slots) - 1)).view(np.int64))
+
+    def has_key(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key may have got its `key_mark`."""
+        return self.of(keys) & key_mark(keys) != 0
+
+
+def key_mark(keys: np.ndarray) -> np.ndarray:
+    """The mark that an LSH key leaves in its slot."""
+    return np.uint64(1) << (keys >> 58)
+
+
+@dataclass(frozen=True)
+class LengthClass:
+    """The passages of exactly `width` words, to be found with up to `max_edits` word edits."""
+
     width: int
-    reach: int
-    min_intact: int
-    walks: Walks
-    keys: np.ndarray
-    passages: np.ndarray
-
-    def collisions(self, hashes: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-        """Distinct rows of a passage and the start of a window that shares a key with it."""
-        repetitions = self.walks.coins.shape[1]
-        at_once = max(1, _WALKS_AT_ONCE // repetitions)
-        for first in range(0, len(starts), at_once):
-            some = starts[first : first + at_once]
-            windows = hashes.take(some[:, None] + np.arange(self.width), mode="clip")
-            keys = self.walks.keys(windows).ravel()
-            lows = np.searchsorted(self.keys, keys)
-            found = np.flatnonzero(self.keys.take(lows, mode="clip") == keys)
-            counts = np.searchsorted(self.keys, keys[found], "right") - lows[found]
-            passages = self.passages[ranges(lows[found], counts)]
-            pairs = np.unique(passages << 32 | np.repeat(some[found // repetitions], counts))
-            yield np.column_stack([pairs >> 32, pairs & 0xFFFFFFFF])
-
-
-class PassageIndex:
-    """Passages of words, each to be found with up to `edit_share` of its length in word edits.
-
-    Each length class gets repetitions until they find `recall` of some randomly edited copies
-    that use up all the edits allowed. An unchanged copy is always found.
-    """
+    max_edits: int
+
+    @property
+    def mark(self) -> np.uint64:
+        """The mark that the class's word grams get."""
+        return np.uint64(1 << self.width - 1)
+
+    @property
+    def gram_words(self) -> int:
+        """The length of the longest grams of which a copy is sure to keep one."""
+        return min(_LONGEST_GRAM, self.width // (self.max_edits + 1))
 
-    def __init__(self, passages: Sequence[str], edit_share: float, recall: float, seed: int = 0):
-        self.words = [passage.encode().split() for passage in passages]
-        self.max_edits = np.array([int(edit_share * len(words)) for words in self.words])
-        split = Words.split(pa.array(passages, pa.string()))
-        hashes = np.split(split.hashes(), split.bounds[1:-1])
-        levels = np.searchsorted(WIDTHS, split.counts, "right") - 1
-
-        # Bit `level` of a triple's entry says that a passage of that class may hold the triple.
-        self._shift = 64 - (32 * len(split.starts)).bit_length()
-        self._triples = np.zeros(1 << 64 - self._shift, np.uint16)
-        for level, own in zip(levels.tolist(), hashes):
-            self._triples[gram_hashes(own, _SCREEN_WORDS) >> self._shift] |= 1 << level
-
-        self.classes: dict[int, LengthClass] = {}
-        for level in np.unique(levels).tolist():
-            members, width = np.flatnonzero(levels == level), WIDTHS[level]
-            lengths, edits = split.counts[members], self.max_edits[members]
-            own = [hashes[member] for member in members]
-            walks = calibrate(own, edits, width, recall, np.random.default_rng([seed, level]))
-            keys = walks.keys(np.stack([words[:width] for words in own])).ravel()
-            order = np.argsort(keys)[np.count_nonzero(keys == 0) :]
-            intact = lengths - _SCREEN_WORDS + 1 - _SCREEN_WORDS * edits
-            owners = members[order // walks.coins.shape[1]]
-            self.classes[level] = LengthClass(
-                width, int(max(lengths + edits)), int(min(intact)), walks, keys[order], owners
-            )
-
-    def search(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """Each text and passage in it, the fewest edits, and the word before which it ends."""
-        owners, regions = words.owners, defaultdict(list)
-        for pairs in self._candidates(words.hashes()):
-            for passage, start in pairs.tolist():
-                regions[int(owners[start]), passage].append(start)
-        for (text, passage), starts in regions.items():
-            pattern, allowed = self.words[passage], int(self.max_edits[passage])
-            first, last = words.bounds[text : text + 2].tolist()
-            found = []
-            for low, high in _merged(starts, len(pattern), 2 * len(pattern) + allowed):
-                low, high = max(low, first), min(high, last)
-                spans = zip(words.starts[low:high].tolist(), words.ends[low:high].tolist())
-                edits, stop = closest_match(pattern, [words.data[a:b] for a, b in spans])
-                found.append((edits, low - first + stop))
-            if min(found)[0] <= allowed:
-                yield text, passage, *min(found)
-
-    def _candidates(self, hashes: np.ndarray) -> Iterator[np.ndarray]:
-        """Look up the window at every word, unless counting proves that no copy starts there.
-
-        An edit spoils at most three word triples, so a window with too few of a class's triples
-        needs no embedding. The count doesn't say which passage is near, or whether any is.
+    def plausible_starts(self, hits: np.ndarray) -> np.ndarray:
+        """The starts of the windows near which a copy may lie, given where marked grams start.
+
+        An edit spoils only the grams over it, so a window with too few marked ones around it needs
+        no embedding. The count doesn't say which passage is near, or whether any is.
+        """
+        needed = self.width + 1 - self.gram_words * (self.max_edits + 1)
+        stops = hits[: max(len(hits) - needed + 1, 0)] + self.max_edits + 1
+        reaching = hits[needed - 1 :] + self.gram_words - self.width - self.max_edits
+        reaching[1:] = np.maximum(reaching[1:], stops[:-1])
+        return ranges(reaching, np.maximum(stops - reaching, 0))
+
+    def known_keys(
+        self, hashes: np.ndarray, starts: np.ndarray, walks: Walks, keys_seen: Marks
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the key of each embedded window whose key some passage may have too."""
+        found, at_once = [], max(1, _WALKS_AT_ONCE // walks.coins.shape[1])
+        for some in np.split(starts, range(at_once, len(starts), at_once)):
+            keys = walks.keys(hashes.take(some[:, None] + np.arange(self.width), mode="clip"))
+            known = keys_seen.has_key(keys) & (keys != 0)
+            found.append((some[np.nonzero(known)[0]], keys[known]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def calibrate(self, recall: float) -> int:
+        """The batches of walks that it takes to find `recall` of the copies of the hardest kind.
+
+        Each kind spends all edits on deletions, insertions or substitutions. A copy is found by
+        the window that starts with it, that ends with it, or that lies midway.
         """
-        marks = self._triples[gram_hashes(hashes, _SCREEN_WORDS) >> self._shift]
-        marked = np.flatnonzero(marks)
-        for level, table in self.classes.items():
-            hits, needed = marked[marks[marked] >> level & 1 == 1], table.min_intact
-            if needed < 1:
-                yield from table.collisions(hashes, np.arange(len(hashes)))
-            elif len(hits) >= needed:
-                # The windows whose first hit is `hits[i]`, and that reach as many as needed.
-                stops = hits[: len(hits) - needed + 1] + 1
-                reaching = hits[needed - 1 :] + _SCREEN_WORDS - table.reach
-                starts = np.maximum(reaching, np.append(0, stops[:-1]))
-                yield from table.collisions(hashes, ranges(starts, np.maximum(stops - starts, 0)))
-
-
-def calibrate(
-    passages: list[np.ndarray],
-    edits: np.ndarray,
-    width: int,
-    recall: float,
-    rng: np.random.Generator,
-) -> Walks:
-    """Draw walks until `recall` of some edited copies share a key with their originals."""
-    picks = rng.integers(len(passages), size=_TRIALS)
-    originals = np.stack([passages[pick][:width] for pick in picks])
-    copies = np.stack([_edited(passages[pick], edits[pick], rng)[:width] for pick in picks])
-    drawn: list[Walks] = []
-    while len(copies) > (1 - recall) * _TRIALS:
-        drawn.append(walks := Walks.draw(width, _REPETITIONS_AT_ONCE, rng))
-        keys = walks.keys(originals)
-        missed = ~((keys == walks.keys(copies)) & (keys != 0)).any(axis=1)
-        originals, copies = originals[missed], copies[missed]
-    return Walks(np.hstack([w.coins for w in drawn]), np.hstack([w.samples for w in drawn]))
+        rng = np.random.default_rng(self.width)
+        kinds = list(product(_EDIT_KINDS, _SPACINGS))
+        windows = np.concatenate([self._trials(*kind, rng) for kind in kinds])
+        kind_of, n_batches = np.repeat(np.arange(len(kinds)), _TRIALS), 0
+        while len(kind_of):
+            keys = Walks.draw(self.width, [n_batches]).keys(windows.reshape(-1, self.width))
+            original, copies = np.split(keys.reshape(*windows.shape[:2], -1), [1], axis=1)
+            missed = ~((copies == original) & (original != 0)).any(axis=(1, 2))
+            missed &= np.bincount(kind_of, missed)[kind_of] > (1 - recall) * _TRIALS
+            windows, kind_of, n_batches = windows[missed], kind_of[missed], n_batches + 1
+        return n_batches
+
+    def _trials(
+        self, edit: tuple[int, int], spacing: float | None, rng: np.random.Generator
+    ) -> np.ndarray:
+        """Random passages, each with three windows over an edited copy between unrelated words."""
+        (removed, added), width, n_edits = edit, self.width, self.max_edits
+        originals, strangers, margins = _random_words(rng, (3, _TRIALS, width))
+        edited = np.zeros(originals.shape, bool)
+        gap = (spacing or 1) * width / max(n_edits, 1)
+        edited[:, ((np.arange(n_edits) + 0.5) * gap).astype(int)] = True
+        if spacing is None:
+            edited = rng.permuted(edited, axis=1)
+        present = np.stack([edited & bool(added), ~(edited & bool(removed))], axis=-1)
+        copies = np.stack([strangers, originals], axis=-1)[present].reshape(_TRIALS, -1)
+        text, growth = np.hstack([margins, copies, margins]), copies.shape[1] - width
+        shifted = [text[:, width + shift :][:, :width] for shift in (0, growth // 2, growth)]
+        return np.stack([originals, *shifted], axis=1)
 
 
 def closest_match(pattern: Sequence, text: Sequence) -> tuple[int, int]:
@@ -205,25 +188,5 @@ def closest_match(pattern: Sequence, text: Sequence) -> tuple[int, int]:
     return best
 
 
-def _edited(words: np.ndarray, n_edits: int, rng: np.random.Generator) -> np.ndarray:
-    """`words` after random insertions, substitutions and deletions, then some unrelated words."""
-    copy, strangers = words.tolist(), _random_words(rng, (2, n_edits)).tolist()
-    for stranger, (where, how) in zip(strangers[0], rng.random((n_edits, 2)).tolist()):
-        at, kind = int(where * len(copy)), int(how * 3)
-        copy[at : at + (kind > 0)] = [stranger] * (kind < 2)
-    return np.array(copy + strangers[1], np.uint64)
-
-
 def _random_words(rng: np.random.Generator, shape: tuple[int, ...]) -> np.ndarray:
     return rng.integers(1 << 64, size=shape, dtype=np.uint64) | 1
-
-
-def _merged(starts: list[int], before: int, after: int) -> Iterator[tuple[int, int]]:
-    """The union of the ranges around some positions."""
-    low = high = None
-    for start in sorted(starts):
-        if high is not None and start - before > high:
-            yield low, high
-            low = None
-        low, high = start - before if low is None else low, start + after
-    yield low, high

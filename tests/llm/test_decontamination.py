@@ -1,16 +1,16 @@
 """Benchmark items are found under edits, at the recall asked for, and nothing else is."""
 
 import random
+from collections import Counter
+from itertools import product
 
-import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from pagelake.llm import jobs
 from pagelake.llm.decontamination import Tolerance, contamination_report, drop_leaks, find_leaks
-from pagelake.llm.edit_search import PassageIndex, closest_match
-from pagelake.llm.words import Words
+from pagelake.llm.edit_search import closest_match
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, text_of, with_clashing_columns
 from tests.support import read_rows
 
@@ -39,7 +39,21 @@ def test_the_bit_parallel_distance_equals_the_full_table(pattern, text):
     assert closest_match(pattern, text) == edit_table(pattern, text)
 
 
-def test_copies_with_all_edits_allowed_reach_the_recall_and_no_others_are_reported():
+def edited_evenly(words, gone, added, rng):
+    """Every fourth word is edited in one way, until a fifth of the words are."""
+    words = list(words)
+    for at in reversed(range(3, len(words), 4)[: len(words) // 5]):
+        words[at : at + gone] = prose(rng, added)
+    return words
+
+
+def leaks_between(spark, texts, items, **options):
+    docs, benchmark = (list(enumerate(map(" ".join, own))) for own in (texts, items))
+    leaks = find_leaks(documents(spark, docs), spark.createDataFrame(benchmark, ITEMS), **options)
+    return set(rows_of(leaks, "doc_id", "item_id", "edits", "end_word"))
+
+
+def test_copies_with_all_edits_allowed_reach_the_recall_and_no_others_are_reported(spark):
     rng = random.Random(15)
     passages = [prose(rng, rng.randint(5, 64)) for _ in range(300)]
     n_edits = [len(own) // 5 + 3 * (place % 4 == 0) for place, own in enumerate(passages)]
@@ -49,35 +63,65 @@ def test_copies_with_all_edits_allowed_reach_the_recall_and_no_others_are_report
     ]
     closest = [(n, n, *edit_table(*pair)) for n, pair in enumerate(zip(passages, texts))]
     expected = {match for match in closest if match[2] <= len(passages[match[0]]) // 5}
-    index = PassageIndex([" ".join(own) for own in passages], edit_share=0.2, recall=0.99)
-    found = set(index.search(Words.split(pa.array([" ".join(text) for text in texts]))))
+    found = leaks_between(spark, texts, passages)
     assert found <= expected and len(found) >= 0.98 * len(expected) > 200
 
 
-@pytest.mark.parametrize("block_passages", [20_000, 2])
-def test_reformatted_long_and_odd_items_and_documents(spark, block_passages):
+def test_deletions_insertions_and_substitutions_each_reach_the_recall_at_any_length(spark):
+    rng = random.Random(21)
+    cases = list(product([(1, 0), (0, 1), (1, 1)], [5, 10, 31, 39, 63, 70, 150])) * 60
+    items = [prose(rng, length) for _, length in cases]
+    texts = [
+        [*prose(rng, rng.choice([0, 20])), *edited_evenly(item, *edit, rng), *prose(rng, 3)]
+        for (edit, _), item in zip(cases, items)
+    ]
+    found = leaks_between(spark, texts, items)
+    assert found <= {(n, n, *edit_table(*pair)) for n, pair in enumerate(zip(items, texts))}
+    per_case = Counter(cases[n] for n, *_ in found)
+    assert min(per_case[case] for case in cases) >= 0.95 * 60
+
+
+def test_all_pairs_of_texts_and_items_over_few_words_equal_brute_force(spark):
+    rng, words = random.Random(22), ["a", "b", "c", "d"]
+    items = [rng.choices(words, k=rng.randint(1, 12)) for _ in range(40)]
+    texts = [rng.choices(words, k=rng.randint(0, 60)) for _ in range(40)]
+    expected = {
+        (n, m, *match)
+        for (n, text), (m, item) in product(enumerate(texts), enumerate(items))
+        if (match := edit_table(item, text))[0] <= len(item) // 5
+    }
+    found = leaks_between(spark, texts, items)
+    assert {match[:2] for match in found} <= {match[:2] for match in expected}
+    assert found >= {match for match in expected if match[2] == 0}
+    assert len(found & expected) >= 0.97 * len(expected)
+
+
+@pytest.mark.parametrize("max_slots", [1 << 22, 256])
+def test_reformatted_long_and_odd_items_and_documents(spark, max_slots):
     rng = random.Random(16)
     short, long = prose(rng, 20), prose(rng, 150)
     items = [(1, " ".join(short)), (1, " ".join(short)), (2, "\n".join(short)), (3, " ".join(long))]
-    items += [(4, "one"), (5, None), (None, "")]
+    items += [(4, "Lone!"), (5, None), (None, "")]
     buried = " ".join([text_of(rng, 80_000), *reworded(short, 1, rng), text_of(rng, 5)])
-    leaking = [(20, "“" + "”, “".join(short).upper()), (21, buried), (None, " ".join(long[50:100]))]
-    clean = [*enumerate(ODD_TEXTS), (20, "same id"), (None, "no id")]
+    leaking = [(20, "“" + "”, “".join(short).upper()), (21, buried), (None, " ".join(long[30:]))]
+    leaking += [(25, "a lone word")]
+    clean = [*enumerate(ODD_TEXTS), (20, "same id"), (None, "no id"), (24, " ".join(long[31:]))]
     clean += [(22, " ".join(short[:10])), (23, " ".join(short[10:]))]
     docs = with_clashing_columns(documents(spark, [*clean, *leaking, leaking[0]]))
 
-    leaks = find_leaks(docs, spark.createDataFrame(items, ITEMS), block_passages=block_passages)
+    leaks = find_leaks(docs, spark.createDataFrame(items, ITEMS), max_slots=max_slots)
     assert rows_of(leaks, "doc_id", "item_id", "edits") == [
-        (None, 3, 0),
+        (None, 3, 30),
         (20, 1, 0),
         (20, 2, 0),
         (21, 1, 1),
         (21, 2, 1),
+        (25, 4, 0),
     ]
     kept = drop_leaks(docs, leaks)
     assert rows_of(kept) == rows_of(with_clashing_columns(documents(spark, clean)))
     flagged = rows_of(contamination_report(docs, leaks).where("contaminated"), "doc_id", "n_items")
-    assert flagged == [(None, 1), (20, 2), (20, 2), (21, 2)]
+    assert flagged == [(None, 1), (20, 2), (20, 2), (21, 2), (25, 1)]
 
 
 def test_an_empty_table_on_either_side_gives_no_leaks(spark):
