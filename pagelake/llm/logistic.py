@@ -2,33 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
 # A feature is evidence if it is at least this many times as common among the positives, and if
-# chance would explain that less often than e to the minus `_MIN_SURPRISE`.
+# chance would explain that less often than e to the minus `_MIN_SURPRISE`. Less surprise will do
+# where so many features show it that only `_FALSE_DISCOVERIES` of them can be due to chance.
 MIN_LIFT = 4.0
 _MIN_SURPRISE = 10.0
+_FALSE_DISCOVERIES = 0.05
 
 _L1, _L2 = 0.05, 0.005
-_SWEEPS = 30
-_NEW_PER_SWEEP = 8
+# Fitting ends when a step lowers the loss by less than this share of it.
+_CONVERGED = 1e-6
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Row `rows[i]` has the binary feature `columns[i]`. Each row counts `weights` times."""
+    """Row `rows[i]` has the binary feature `columns[i]`. Each row counts `weights` times.
+
+    The features may have been picked, for looking promising, from as many as `n_candidates`.
+    """
 
     rows: np.ndarray
     columns: np.ndarray
     n_columns: int
     weights: np.ndarray
+    n_candidates: int = 0
 
     def totals(self, per_row: np.ndarray) -> np.ndarray:
         """For each feature, the sum of a value over the rows that have it."""
         return np.bincount(self.columns, per_row[self.rows], self.n_columns)
 
+    def row_totals(self, per_feature: np.ndarray) -> np.ndarray:
+        """For each row, the sum of a value over its features."""
+        return np.bincount(self.rows, per_feature[self.columns], len(self.weights))
+
+    def only(self, chosen: np.ndarray) -> Examples:
+        """The same rows with just the features that a mask has chosen, numbered anew."""
+        held, numbers = chosen[self.columns], np.cumsum(chosen) - 1
+        return Examples(self.rows[held], numbers[self.columns[held]], chosen.sum(), self.weights)
+
 
 @dataclass(frozen=True)
 class Link:
@@ -81,40 +97,71 @@ def predict_chain(links: list[Link], rows: np.ndarray, columns: np.ndarray, n: i
 def fit_link(
     examples: Examples, earlier: np.ndarray, truth: np.ndarray, weights: np.ndarray
 ) -> Link:
-    """Minimise the logistic loss with an elastic-net penalty, by coordinate descent.
+    """Minimise the logistic loss with an elastic-net penalty, over all features that are evidence.
 
-    Feature weights stay at or above 0, so no amount of harmless text can outweigh evidence. Each
-    sweep takes in the few features with the steepest slopes, which keeps the model small.
+    Feature weights stay at or above 0, so no amount of harmless text can outweigh evidence.
+    Projected Newton steps are taken until the loss stops falling.
+    """
+    chosen = find_evidence(examples, truth, weights > 0)
+    sparse, dense = examples.only(chosen), np.column_stack([earlier, np.ones(len(truth))])
+    n_sparse = sparse.n_columns
+    is_sparse = np.arange(n_sparse + dense.shape[1]) < n_sparse
+
+    def scores(model: np.ndarray) -> np.ndarray:
+        return sparse.row_totals(model[:n_sparse]) + dense @ model[n_sparse:]
+
+    def per_weight(per_row: np.ndarray) -> np.ndarray:
+        return np.append(sparse.totals(per_row), per_row @ dense)
+
+    def loss(model: np.ndarray) -> float:
+        misfit = weights @ np.logaddexp(0, scores(model) * (1 - 2 * truth))
+        return misfit + _L1 * model[:n_sparse].sum() + _L2 / 2 * model @ model
+
+    model, previous = np.zeros(len(is_sparse)), np.inf
+    model[-1] = np.log((weights @ truth + 0.01) / (weights @ (1 - truth) + 1))
+    while weights.any() and (current := loss(model)) < previous * (1 - _CONVERGED):
+        chances, previous = _sigmoid(scores(model)), current
+        pull = per_weight(weights * (truth - chances)) - _L1 * is_sparse - _L2 * model
+        free, curvature = ~is_sparse | (model > 0) | (pull > 0), weights * chances * (1 - chances)
+        step = _solve(
+            lambda move: free * per_weight(curvature * scores(move)) + _L2 * move,
+            free * pull,
+            per_weight(curvature) + _L2,
+        )
+        moves = (model + step / 2**halvings for halvings in range(40))
+        allowed = (np.where(is_sparse, np.maximum(moved, 0), moved) for moved in moves)
+        model = next((moved for moved in allowed if loss(moved) < current), model)
+
+    feature_weights = np.zeros(examples.n_columns)
+    feature_weights[chosen] = model[:n_sparse]
+    return Link(feature_weights, model[n_sparse:-1], float(model[-1]))
+
+
+def find_evidence(examples: Examples, truth: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """A mask of the features that speak for a label, judged on the `used` rows.
+
+    Rows with evidence are then set aside, among whose many positives a rarer feature couldn't stand
+    out, and the search goes on until no further feature qualifies.
     """
-    eligible = _is_evidence(examples, truth, weights > 0)
-    order = np.argsort(examples.columns, kind="stable")
-    edges = np.searchsorted(examples.columns[order], np.arange(examples.n_columns + 1))
-    dense = np.column_stack([earlier, np.ones(len(truth))])
-    sparse_weights, dense_weights = np.zeros(examples.n_columns), np.zeros(dense.shape[1])
-    dense_weights[-1] = np.log((weights @ truth + 0.01) / (weights @ (1 - truth) + 1))
-    scores = dense @ dense_weights
-
-    for _ in range(_SWEEPS):
-        pulls = examples.totals(weights * (truth - _sigmoid(scores))) * eligible
-        pulls[sparse_weights > 0] = 0
-        steepest = np.argsort(-pulls, kind="stable")[:_NEW_PER_SWEEP]
-        for column in [*np.flatnonzero(sparse_weights), *steepest[pulls[steepest] > _L1]]:
-            own = examples.rows[order[edges[column] : edges[column + 1]]]
-            chances, current = _sigmoid(scores[own]), sparse_weights[column]
-            pull = weights[own] @ (truth[own] - chances) - _L1 - _L2 * current
-            step = pull / (weights[own] @ (chances * (1 - chances)) + _L2)
-            step = max(min(step, 2.0), -2.0, -current)
-            sparse_weights[column] += step
-            scores[own] += step
-
-        chances = _sigmoid(scores)
-        pull = (weights * (truth - chances)) @ dense - _L2 * dense_weights
-        curvature = (dense.T * (weights * chances * (1 - chances))) @ dense
-        step = np.linalg.solve(curvature + _L2 * np.eye(len(pull)), pull)
-        step /= max(1.0, np.abs(step).max())
-        dense_weights += step
-        scores += dense @ step
-    return Link(sparse_weights, dense_weights[:-1], float(dense_weights[-1]))
+    chosen = np.zeros(examples.n_columns, bool)
+    while (found := _is_evidence(examples, truth, used)).any():
+        chosen |= found
+        used = used & (examples.row_totals(found) == 0)
+    return chosen
+
+
+def _solve(apply: Callable, wanted: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system roughly, by conjugate gradients scaled by its diagonal."""
+    solution, residual = np.zeros_like(wanted), wanted
+    direction = residual / diagonal
+    first = size = residual @ direction
+    while size > 1e-6 * first:
+        image = apply(direction)
+        length = size / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        size, before = residual @ (residual / diagonal), size
+        direction = residual / diagonal + size / before * direction
+    return solution
 
 
 def _is_evidence(examples: Examples, truth: np.ndarray, used: np.ndarray) -> np.ndarray:
@@ -123,7 +170,11 @@ def _is_evidence(examples: Examples, truth: np.ndarray, used: np.ndarray) -> np.
     base = ((truth * used).sum() + 0.5) / (used.sum() + 1)
     share = np.clip(positives / np.maximum(positives + negatives, 1), 1e-9, 1 - 1e-9)
     surprise = positives * np.log(share / base) + negatives * np.log((1 - share) / (1 - base))
-    return (surprise >= _MIN_SURPRISE) & (positives * (1 - base) >= MIN_LIFT * negatives * base)
+    surprise *= positives * (1 - base) >= MIN_LIFT * negatives * base
+    # The step-up rule of Benjamini and Hochberg.
+    ranked, n_tests = np.sort(surprise)[::-1], max(examples.n_candidates, examples.n_columns)
+    enough = ranked >= np.log(n_tests / _FALSE_DISCOVERIES / np.arange(1, len(ranked) + 1))
+    return surprise >= ranked[enough].min(initial=_MIN_SURPRISE)
 
 
 def _sigmoid(scores: np.ndarray) -> np.ndarray:

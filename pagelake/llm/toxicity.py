@@ -8,7 +8,7 @@ doesn't, so one slur weighs as much in a long text as in a short one.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,20 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelake.llm.frames import SLICE_BYTES, map_slices, slices, texts_of, uniform, whole_text
-from pagelake.llm.logistic import MIN_LIFT, Examples, Link, fit_chain, predict_chain
+from pagelake.llm.logistic import MIN_LIFT, Examples, Link, find_evidence, fit_chain, predict_chain
 from pagelake.llm.words import Words, mix, running_total
-from pagelake.storage.paths import stage
+from pagelake.storage.paths import Scratch, stage
 
 EXAMPLES_PER_CLASS = 10_000
-MAX_FEATURES = 1 << 14
 THRESHOLD = 0.5
 
-# Words that tell which category an example belongs to, once a label has said that it is toxic.
-SEED_WORDS = {
-    "insult": ("clown", "fool", "idiot", "imbecile", "loser", "moron", "stupid"),
-    "degradation": ("disgusting", "filth", "pathetic", "scum", "trash", "vermin", "worthless"),
-}
-
 _PREFIX_BYTES = (4, 5, 6)
 _FILTER_BITS = 20
 
@@ -88,7 +81,7 @@ def labelled_examples(
 
 
 def with_seeded_categories(
-    examples: DataFrame, seeds: Mapping[str, Sequence[str]] = SEED_WORDS
+    examples: DataFrame, seeds: Mapping[str, Sequence[str]]
 ) -> tuple[DataFrame, list[str]]:
     """Split a lone `toxic` label into categories, and return them in the order of the chain.
 
@@ -104,18 +97,19 @@ def with_seeded_categories(
 
 
 def train_toxicity_model(
-    examples: DataFrame,
-    categories: Sequence[str],
-    n_folds: int = 4,
-    max_features: int = MAX_FEATURES,
+    examples: DataFrame, categories: Sequence[str] = ("toxic",), n_folds: int = 4, n_kinds: int = 0
 ) -> ToxicityModel:
     """Fit a chain to the result of `labelled_examples`.
 
-    Executors count all features and keep the `max_features` most typical of toxic examples. Only
-    which of those each example has is collected. A category without positive examples, like every
-    category of an empty sample, has a probability near 0 for all texts.
+    Where the labels name no categories but the verdict, ask for `n_kinds`. The chain then begins
+    with that many kinds of abuse, `kind_1` and so on, which are told apart by the words that the
+    toxic examples use together.
+
+    Executors count all features, and only which of the ones typical of toxic texts each example
+    has is collected. Any number of those may enter the model. A category without positive
+    examples, like every category of an empty sample, has a probability near 0 for all texts.
     """
-    vocabulary = _select_features(examples, categories[-1], max_features)
+    vocabulary, n_candidates = _select_features(examples, categories[-1])
 
     def describe(draws: pa.Array, weights: pa.Array, labels: pa.Array, texts: pa.Array):
         rows, columns = _known_features(texts, vocabulary)
@@ -131,13 +125,15 @@ def train_toxicity_model(
         column.combine_chunks() for column in described.toArrow().sort_by("draw").columns
     )
     rows, columns = features.value_parent_indices().to_numpy(), features.flatten().to_numpy()
-    order = np.argsort(columns, kind="stable")
-    links = fit_chain(
-        Examples(rows[order], columns[order], len(vocabulary), weights.to_numpy()),
-        labels.flatten().to_numpy().reshape(-1, len(categories)).astype(float),
-        draws.to_numpy() % n_folds,
-    )
-    return ToxicityModel(tuple(categories), vocabulary, links)
+    held = Examples(rows, columns, len(vocabulary), weights.to_numpy(), n_candidates)
+    truths = labels.flatten().to_numpy().reshape(-1, len(categories)).astype(float)
+    truths = np.hstack([_kinds_of(held, truths[:, -1], n_kinds), truths])
+    links = fit_chain(held, truths, draws.to_numpy() % n_folds)
+
+    in_use = np.any([link.feature_weights for link in links], axis=0)
+    links = [replace(link, feature_weights=link.feature_weights[in_use]) for link in links]
+    kinds = (f"kind_{number + 1}" for number in range(n_kinds))
+    return ToxicityModel((*kinds, *categories), vocabulary[in_use], links)
 
 
 def score_toxicity(
@@ -158,6 +154,33 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(F.element_at(model.probabilities(whole_text()), -1) <= threshold)
 
 
+def _kinds_of(examples: Examples, toxic: np.ndarray, n_kinds: int) -> np.ndarray:
+    """Whether each example is toxic and holds evidence of each kind, the most common kind first.
+
+    Features are grouped by the examples that hold them, through spherical k-means. It starts from
+    the most frequent feature, and then from those that cover most of the examples left.
+    """
+    evidence = examples.only(find_evidence(examples, toxic, np.ones(len(toxic), bool)))
+    if not (n_kinds and evidence.n_columns):
+        return np.zeros((len(toxic), n_kinds))
+    scale = evidence.totals(toxic) ** -0.5
+
+    def centres(kinds: np.ndarray) -> np.ndarray:
+        sums = np.stack([evidence.row_totals(scale * (kinds == n)) * toxic for n in range(n_kinds)])
+        return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+
+    kinds, fit = np.full(evidence.n_columns, -1), 0.0
+    for kind in range(n_kinds):
+        uncovered = evidence.totals(toxic * ~centres(kinds).any(axis=0))
+        kinds[np.argmax(np.where(kinds < 0, uncovered, -1))] = kind
+    while True:
+        likeness = np.stack([evidence.totals(centre) * scale for centre in centres(kinds)])
+        if likeness.max(axis=0).sum() <= fit:
+            members = centres(kinds) > 0
+            return members[np.argsort(-members.sum(axis=1), kind="stable")].T
+        kinds, fit = likeness.argmax(axis=0), likeness.max(axis=0).sum()
+
+
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every word, and of the beginnings of every long enough word."""
     words = Words.normalised(texts)
@@ -181,7 +204,9 @@ def _known_features(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _select_features(examples: DataFrame, verdict: str, max_features: int) -> np.ndarray:
+def _select_features(examples: DataFrame, verdict: str) -> tuple[np.ndarray, int]:
+    """The sorted features that are typical of toxic examples, and how many could have been."""
+
     def count(labels: pa.Array, texts: pa.Array):
         rows, hashes = _features(texts)
         held = pa.table({"row": rows, "feature": hashes, "toxic": labels.take(rows)})
@@ -195,6 +220,7 @@ def _select_features(examples: DataFrame, verdict: str, max_features: int) -> np
     totals = counts.groupBy("feature").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
     toxic, clean = F.col("toxic"), F.col("n") - F.col("toxic")
     lift = toxic / (n_toxic + 1) / ((clean + 0.5) / (n_all - n_toxic + 1))
-    typical = totals.where((toxic > 2) & (lift >= MIN_LIFT))
-    best = typical.orderBy((toxic * F.log(lift)).desc(), "feature").limit(max_features)
-    return np.sort(best.select("feature").toArrow()["feature"].to_numpy())
+    with Scratch(examples.sparkSession, "features") as scratch:
+        frequent, seen = scratch.stage_and_tally(totals.where("n > 2"), n_features=F.count("*"))
+        typical = frequent.where((toxic > 2) & (lift >= MIN_LIFT)).select("feature").toArrow()
+    return np.sort(typical["feature"].to_numpy()), seen["n_features"]

@@ -3,11 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pagelake.llm import jobs, toxicity
-from pagelake.llm.logistic import Examples, fit_chain, out_of_fold, predict_chain
-from tests.llm.corpus import ODD_TEXTS, documents, rows_of, text_of, with_clashing_columns
+from pagelake.llm.logistic import Examples, Link, fit_chain, fit_link, out_of_fold, predict_chain
+from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, text_of, with_clashing_columns
+from tests.support import read_rows
 
 CATEGORIES = ["insult", "threat", "toxic"]
 LABELS = "doc_id long, insult int, threat int, toxic int"
@@ -75,13 +77,77 @@ def test_the_sample_is_bounded_and_weighted_back(labelled):
 
 def test_seed_words_only_sort_the_toxic_examples(spark):
     rows = [("You IDIOT, scum!", 1), ("take out the trash", 0), ("zorgla", 1)]
-    seeded, order = toxicity.with_seeded_categories(spark.createDataFrame(rows, ["text", "toxic"]))
+    examples = spark.createDataFrame(rows, ["text", "toxic"])
+    seeds = {"insult": ["idiot"], "degradation": ["scum", "trash"]}
+    seeded, order = toxicity.with_seeded_categories(examples, seeds)
     assert rows_of(seeded, *order) == [(0, 0, 0, 0), (0, 0, 1, 1), (1, 1, 0, 1)]
 
 
+def test_kinds_of_abuse_are_told_apart_by_the_words_used_together(spark):
+    rng, kinds = random.Random(23), [["zorgla", "blarfu", "quimzy"], ["vexxor", "wumpus", "yurtle"]]
+    abuse = [rng.sample(kinds[n % 3 == 0], 2) if n < 90 else [] for n in range(600)]
+    rows = [(" ".join([text_of(rng, 20), *own]), int(bool(own)), 1.0) for own in abuse]
+    examples = spark.createDataFrame(rows, "text string, toxic int, weight double")
+    trained = toxicity.train_toxicity_model(examples, n_kinds=2)
+    assert trained.categories == ("kind_1", "kind_2", "toxic")
+    docs = documents(spark, [(n, " ".join(words)) for n, words in enumerate(kinds)])
+    scores = rows_of(toxicity.score_toxicity(docs, trained))
+    assert [[p > 0.5 for p in row[1:4]] for row in scores] == [[1, 0, 1], [0, 1, 1]]
+
+
+def test_a_thousand_abusive_terms_are_all_learnt(spark):
+    rng = random.Random(24)
+    terms = ["".join(rng.choices("qrstuvwxyz", k=9)) for _ in range(1000)]
+    usual = prose(rng, 2000)
+
+    def texts(n_toxic: int, n_clean: int) -> list[str]:
+        ends = [terms[n % len(terms)] for n in range(n_toxic)] + [""] * n_clean
+        return [" ".join([*rng.choices(usual, k=12), end]) for end in ends]
+
+    rows = [(text, int(n < 8000), 1.0) for n, text in enumerate(texts(8000, 10_000))]
+    examples = spark.createDataFrame(rows, "text string, toxic int, weight double")
+    trained = toxicity.train_toxicity_model(examples, n_kinds=jobs.KINDS_OF_ABUSE)
+    unseen = documents(spark, list(enumerate(texts(1000, 1000))))
+    verdicts = [row[-1] for row in rows_of(toxicity.score_toxicity(unseen, trained))]
+    assert np.mean(verdicts[:1000]) >= 0.99 and np.mean(verdicts[1000:]) <= 0.01
+
+
+def test_a_link_is_the_optimum_that_plain_descent_creeps_toward():
+    rng = np.random.default_rng(25)
+    held = rng.random((900, 3)) < 0.08
+    truth = (rng.random(900) < np.where(held.any(axis=1), 0.8, 0.05)).astype(float)
+    link = fit_link(Examples(*np.nonzero(held), 3, np.ones(900)), held[:, :0], truth, np.ones(900))
+    inputs, plain = np.column_stack([held, np.ones(900)]), np.zeros(4)
+    for _ in range(5000):
+        slope = (1 / (1 + np.exp(-inputs @ plain)) - truth) @ inputs
+        plain -= 0.005 * (slope + 0.005 * plain + [0.05, 0.05, 0.05, 0])
+    assert [*link.feature_weights, link.bias] == pytest.approx(plain, abs=1e-3)
+
+
+def test_a_probability_right_at_the_threshold_is_not_toxic(spark):
+    undecided = Link(np.zeros(0), np.zeros(0), bias=0.0)
+    coin = toxicity.ToxicityModel(("toxic",), np.zeros(0, np.int64), [undecided])
+    docs = documents(spark, [(1, "a b")])
+    assert rows_of(toxicity.score_toxicity(docs, coin)) == [(1, 0.5, False)]
+    assert toxicity.drop_toxic(docs, coin).count() == 1
+
+
+def test_the_job_equals_a_plain_walk_along_the_chain(spark, sample_dir):
+    trained = jobs.toxicity_model(spark, sample_dir)
+    scores = {row.doc_id: row[1:-1] for row in jobs.toxicity_scores(spark, sample_dir).collect()}
+    for row in read_rows(sample_dir, "documents"):
+        _, features = toxicity._features(pa.array([row["text"]]))
+        held, chances = np.isin(trained.vocabulary, features), []
+        for link in trained.links:
+            score = link.feature_weights @ held + link.earlier_weights @ chances + link.bias
+            chances.append(1 / (1 + np.exp(-score)))
+        assert scores.pop(row["doc_id"]) == pytest.approx(chances, abs=1e-6)
+    assert not scores
+
+
 def test_without_examples_nothing_is_toxic(spark):
     nothing = toxicity.labelled_examples(documents(spark, []), spark.createDataFrame([], LABELS))
-    untrained = toxicity.train_toxicity_model(*toxicity.with_seeded_categories(nothing))
+    untrained = toxicity.train_toxicity_model(nothing, n_kinds=2)
     assert toxicity.drop_toxic(documents(spark, [(1, "a b")]), untrained).count() == 1
     assert rows_of(toxicity.score_toxicity(documents(spark, []), untrained)) == []
 
@@ -89,7 +155,7 @@ def test_without_examples_nothing_is_toxic(spark):
 def test_held_out_labels_of_the_sample_tables_are_predicted(spark, sample_dir):
     docs, labels = (jobs.load_table(spark, sample_dir, name) for name in ("documents", "labels"))
     examples = toxicity.labelled_examples(docs, labels.where("doc_id % 4 > 0"))
-    trained = toxicity.train_toxicity_model(*toxicity.with_seeded_categories(examples))
+    trained = toxicity.train_toxicity_model(examples, n_kinds=jobs.KINDS_OF_ABUSE)
     held_out = labels.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic = 1 AS truth")
     scores = toxicity.score_toxicity(docs, trained)
     pairs = rows_of(scores.join(held_out, "doc_id"), "truth", "toxic")
