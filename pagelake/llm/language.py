@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -11,20 +12,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagelake.llm.frames import map_slices, texts_of, uniform, whole_text
+from pagelake.llm.frames import map_slices, texts_of, whole_text
 from pagelake.llm.recurrent import PADDING, Network, train
 from pagelake.llm.words import flat_bytes, run_starts, running_total
+from pagelake.storage.paths import Scratch
 
 UNDETERMINED = "und"
-SEGMENT_BYTES = 128
-EXCERPT_CHARS = 1024
-MAX_LANGUAGES = 256
+DOCS_PER_LANGUAGE = 1000
 
 _LETTER = r"\p{L}"
-_SEGMENTS_AT_ONCE = 1024
-_TRAINING_BYTES = 32
-_TRAINING_BATCH = 256
-_LEARNING_RATE = 0.05
+_TRAINING_BYTES = 64
+_TRAINING_BATCH = 128
+_EPOCH_STEPS_PER_LANGUAGE = 8
 
 
 @dataclass(frozen=True)
@@ -34,53 +33,60 @@ class LanguageModel:
     languages: tuple[str, ...]
     network: Network | None
 
-    def label_bytes(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of segments: the text of each, and the chances at its bytes, 0 on padding.
+    def label_bytes(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+        """Each text's number with the chances at its bytes, a long text's in several pieces.
 
-        Texts are read in segments of `SEGMENT_BYTES`, side by side and each in both directions,
-        so that the longest text needs no more steps or memory than a batch of short ones.
+        Every text is read whole in both directions, from a clear state at either end.
         """
-        folded = pc.ascii_lower(texts).cast(pa.large_binary()).to_pylist()
-        padded = [text + bytes([PADDING]) * (-len(text) % SEGMENT_BYTES) for text in folded]
-        owners = np.repeat(np.arange(len(padded)), [len(text) // SEGMENT_BYTES for text in padded])
-        segments = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, SEGMENT_BYTES)
-        for first in range(0, len(segments) if self.network else 0, _SEGMENTS_AT_ONCE):
-            batch = slice(first, first + _SEGMENTS_AT_ONCE)
-            sequences = np.ascontiguousarray(segments[batch].T)
-            chances = self.network.probabilities(sequences)
-            chances *= (sequences != PADDING).astype(chances.dtype)[:, None, :]
-            yield owners[batch], chances
+        folded = pc.ascii_lower(texts).cast(pa.binary())
+        data, offsets = flat_bytes(pc.binary_join_element_wise(folded, b"", bytes([PADDING])))
+        origin, stream = 0, np.frombuffer(data, np.uint8)
+        for chances in self.network.label(stream) if self.network else ():
+            starts, stops = np.clip([offsets[:-1] - origin, offsets[1:] - 1 - origin], 0, None)
+            for text in np.flatnonzero((starts < stops) & (starts < chances.shape[1])).tolist():
+                yield text, chances[:, starts[text] : stops[text]]
+            origin += chances.shape[1]
 
 
 def train_language_model(
-    docs: DataFrame, docs_per_language: int = 1000, hidden: int = 8, steps: int = 200, seed: int = 0
+    docs: DataFrame,
+    docs_per_language: int = DOCS_PER_LANGUAGE,
+    hidden: int | None = None,
+    seed: int = 0,
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of `docs` by backpropagation through time.
 
-    Training runs in the calling process, on one excerpt of `EXCERPT_CHARS` from anywhere in each of
-    at most `docs_per_language` texts of each language, all languages equally often. Rows without a
-    language or a letter teach nothing, and repeated ones count once. Without any example, the
-    model calls every text undetermined.
+    Training runs in the calling process until the loss stops falling, on runs from anywhere in at
+    most `docs_per_language` whole texts of each language, all languages equally often. Unless
+    `hidden` is given, the network grows with the number of languages. Rows without a language or a
+    letter teach nothing, and copies of a text count once. Without any example, the model calls
+    every text undetermined.
     """
     sample = _sample(docs, docs_per_language, seed)
     languages, counts = np.unique(sample["lang"].to_numpy(), return_counts=True)
     if not len(languages):
         return LanguageModel((), None)
-    data, offsets = flat_bytes(pc.ascii_lower(sample["excerpt"].combine_chunks()))
+    texts = sample["text"].cast(pa.large_string()).combine_chunks()
+    data, offsets = flat_bytes(pc.ascii_lower(texts))
     symbols, firsts = np.frombuffer(data, np.uint8), running_total(counts)
-    rng = np.random.default_rng(seed)
-
-    def batches() -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-        for step in range(steps):
-            labels = rng.integers(len(languages), size=_TRAINING_BATCH)
-            picks = rng.integers(firsts[labels], firsts[labels + 1])
-            starts, ends = rng.integers(offsets[picks], offsets[picks + 1]), offsets[picks + 1]
-            places = starts + np.arange(_TRAINING_BYTES)[:, None]
-            sequences = np.where(places < ends, symbols.take(places, mode="clip"), PADDING)
-            yield sequences, labels, _LEARNING_RATE * (1 - step / steps)
-
+    rng, times = np.random.default_rng(seed), np.arange(_TRAINING_BYTES)[:, None]
+
+    def draw_runs() -> tuple[np.ndarray, np.ndarray]:
+        labels = rng.integers(len(languages), size=_TRAINING_BATCH)
+        picks = rng.integers(firsts[labels], firsts[labels + 1])
+        lengths = offsets[picks + 1] - offsets[picks]
+        places = (rng.integers(lengths) + times) % (lengths + 1)
+        run = symbols.take(offsets[picks] + places, mode="clip")
+        return np.where(places < lengths, run, PADDING), labels
+
+    def draw_batch() -> list[np.ndarray]:
+        """Each sequence changes to another run midway, which teaches the network to follow."""
+        changed = times >= rng.integers(_TRAINING_BYTES, size=_TRAINING_BATCH)
+        return [np.where(changed, *either) for either in zip(draw_runs(), draw_runs())]
+
+    hidden = hidden or 8 * math.ceil(math.sqrt(len(languages)))
     network = Network.random(hidden, len(languages), rng)
-    train(network, batches())
+    train(network, draw_batch, _EPOCH_STEPS_PER_LANGUAGE * len(languages))
     return LanguageModel(tuple(languages), network)
 
 
@@ -94,8 +100,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def pool(doc_ids: pa.Array, has_letter: pa.Array, texts: pa.Array):
         totals = np.zeros((len(texts), len(names)))
-        for owners, chances in model.label_bytes(texts):
-            np.add.at(totals[:, 1:], owners, chances.sum(axis=0).T)
+        for text, chances in model.label_bytes(texts):
+            totals[text, 1:] += chances.sum(axis=1)
         totals *= has_letter.to_numpy(zero_copy_only=False)[:, None]
         scores = totals.max(axis=1) / np.maximum(totals.sum(axis=1), 1e-9)
         return doc_ids, names[totals.argmax(axis=1)], scores
@@ -112,9 +118,8 @@ def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
     names = np.array(model.languages, object)
 
     def find_runs(doc_ids: pa.Array, texts: pa.Array):
-        batches = (chances for _, chances in model.label_bytes(texts))
-        parts = [c.argmax(axis=1).astype(np.uint8).T[c.any(axis=1).T] for c in batches]
-        labels = np.concatenate([np.zeros(0, np.uint8), *parts])
+        parts = [chances.argmax(axis=0).astype(np.int32) for _, chances in model.label_bytes(texts)]
+        labels = np.concatenate([np.zeros(0, np.int32), *parts])
         offsets = running_total(pc.binary_length(texts).to_numpy())
         starts = np.union1d(run_starts(labels), offsets[offsets < len(labels)])
         stops = starts + np.diff(starts, append=len(labels))
@@ -126,21 +131,14 @@ def language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _sample(docs: DataFrame, docs_per_language: int, seed: int) -> pa.Table:
-    """`lang` and `excerpt` of the training examples, sorted."""
-    labelled = docs.select(F.col("lang").cast("string"), whole_text()).where("lang IS NOT NULL")
-    sizes = labelled.groupBy("lang").count()
-    if sizes.count() > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-
-    # Thinning first leaves a few times the sample to be ranked, however large a language is.
-    sized = labelled.join(F.broadcast(sizes), "lang")
-    drawn = sized.withColumn("draw", uniform(F.lit(seed), "text"))
-    thinned = drawn.where(F.col("draw") * F.col("count") < 4 * docs_per_language)
-    slack = F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0))
-    start = (uniform(F.lit(seed), "draw") * (slack + 1)).cast("int") + 1
-    excerpts = thinned.where(F.col("text").rlike(_LETTER)).select(
-        "lang", "draw", F.substring("text", start, EXCERPT_CHARS).alias("excerpt")
-    )
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
-    chosen = excerpts.distinct().withColumn("rank", rank).where(F.col("rank") <= docs_per_language)
-    return chosen.toArrow().sort_by([("lang", "ascending"), ("rank", "ascending")])
+    """`lang` and `text` of the distinct usable texts with the lowest hashes in each language."""
+    labelled = docs.select(F.col("lang").cast("string"), whole_text())
+    usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
+    drawn = usable.withColumn("draw", F.xxhash64(F.lit(seed), "lang", "text"))
+    # Spark ranks within each task first, so a language's task gets only every task's lowest.
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    ranked = drawn.select("lang", "draw").distinct().withColumn("rank", rank)
+    with Scratch(docs.sparkSession, "language") as scratch:
+        lowest = scratch.stage(ranked.where(F.col("rank") <= docs_per_language))
+        chosen = drawn.join(lowest, "draw", "left_semi").distinct()
+        return chosen.toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])

@@ -2,21 +2,34 @@
 
 Sequences are the columns of a matrix with one row per time step. Gates and candidate states use
 softsign, x / (1 + |x|), which costs a quarter of tanh in numpy.
+
+One long stream is labelled by folding it into many lanes that run side by side. Each lane starts
+from a guess, and is then run again from the state in which the lane before it really ended, until
+it meets its earlier states. The result is that of reading the stream byte by byte.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-# UTF-8 never uses this byte. It fills short sequences, and leaves the state as it is.
+# UTF-8 never uses this byte. It fills short sequences, and parts texts by clearing the state.
 PADDING = 0xFF
 
 _UPDATE, _RESET, _CANDIDATE = range(3)
 _DIRECTIONS = (slice(None), slice(None, None, -1))
-_CLOSED = -1e9
+_CLEARING = np.array([[1e9], [-1e9], [0]])
+
+_LANE_BYTES = 1024
+_BLOCK_NUMBERS = 1 << 24
+_STEPS_BETWEEN_COMPARISONS = 16
+_SAME_STATE = 1e-4
+
+_FIRST_RATE, _LAST_RATE = 0.04, 0.004
+# An epoch must lower the loss by this many nats a byte, or the learning rate falls.
+_PROGRESS = 0.02
 
 
 @dataclass(frozen=True)
@@ -35,7 +48,7 @@ class Network:
         embedding, recurrence, readout = (
             rng.normal(0, hidden**-0.5, shape).astype(np.float32) for shape in shapes
         )
-        embedding[:, _UPDATE, PADDING] = _CLOSED
+        embedding[:, :, PADDING] = _CLEARING
         return cls(embedding, recurrence, readout, np.zeros(n_classes, np.float32))
 
     @property
@@ -43,18 +56,35 @@ class Network:
         """The arrays that training changes in place."""
         return self.embedding, self.recurrence, self.readout, self.bias
 
-    def probabilities(self, sequences: np.ndarray) -> np.ndarray:
-        """The chance of each class at each position. Axes are time, class and sequence."""
-        return self._read_out([self._states(side, sequences) for side in range(2)])
+    def label(self, stream: np.ndarray) -> Iterator[np.ndarray]:
+        """The chance of each class at each byte of a stream of any length, a block at a time."""
+        _, hidden, n_classes = self.readout.shape
+        size = -(-_BLOCK_NUMBERS // (hidden + 2 * n_classes) // _LANE_BYTES) * _LANE_BYTES
+        blocks = np.split(stream, range(size, len(stream), size))
+        from_left, from_right = np.zeros(hidden), [np.zeros(hidden)]
+        for block in blocks[:0:-1]:
+            first_text = block[: block.argmax() + 1] if block.max() == PADDING else block
+            lanes = _as_lanes(first_text)[::-1, ::-1]
+            from_right.append(self._lane_states(1, lanes, from_right[-1])[-1, -1].copy())
+        for block in blocks:
+            lanes = _as_lanes(block)
+            scores, from_left = self._lane_scores(0, lanes, from_left)
+            scores += self._lane_scores(1, lanes[::-1, ::-1], from_right.pop())[0][::-1, :, ::-1]
+            yield self._chances(scores).transpose(1, 2, 0).reshape(n_classes, -1)[:, : len(block)]
 
     def gradients(self, sequences: np.ndarray, labels: np.ndarray) -> tuple[float, Network]:
-        """The mean cross-entropy of all bytes under their sequence's label, and its gradient."""
+        """The mean cross-entropy of all bytes under their labels, and its gradient."""
         tapes: tuple[list, list] = [], []
-        states = [self._states(side, sequences, tapes[side]) for side in range(2)]
-        errors, columns = self._read_out(states), np.arange(len(labels))
+        start = np.zeros((sequences.shape[1], self.readout.shape[1]), self.readout.dtype)
+        states = [
+            self._states(side, sequences[order], start, tapes[side])[order]
+            for side, order in enumerate(_DIRECTIONS)
+        ]
+        errors = self._chances(self._scores(0, states[0]) + self._scores(1, states[1]))
+        times, columns = np.indices(sequences.shape)
         shares = (sequences != PADDING) / np.count_nonzero(sequences != PADDING)
-        loss = -float((np.log(errors[:, labels, columns] + 1e-30) * shares).sum())
-        errors[:, labels, columns] -= 1
+        loss = -float((np.log(errors[times, labels, columns] + 1e-30) * shares).sum())
+        errors[times, labels, columns] -= 1
         errors *= shares[:, None, :]
 
         slopes = Network(*map(np.zeros_like, self.weights))
@@ -65,12 +95,36 @@ class Network:
             self._back_through_time(side, sequences[order], from_output[order], tapes[side], slopes)
         return loss, slopes
 
-    def _states(self, side: int, sequences: np.ndarray, tape: list | None = None) -> np.ndarray:
-        """One direction's state at every position. `tape` collects what the way back needs."""
+    def _lane_scores(self, side: int, lanes: np.ndarray, entry: np.ndarray) -> tuple:
+        states = self._lane_states(side, lanes, entry)
+        return self._scores(side, states), states[-1, -1].copy()
+
+    def _lane_states(self, side: int, lanes: np.ndarray, entry: np.ndarray) -> np.ndarray:
+        """The states along lanes of which each goes on where the one before it ends."""
+        entries = np.zeros((lanes.shape[1], len(entry)), self.readout.dtype)
+        entries[0] = entry
+        states, at_once = self._states(side, lanes, entries), len(entries)
+        while len(stale := 1 + np.flatnonzero(_differ(entries[1:], states[-1, :-1]))):
+            # Ever fewer lanes are redone ahead of their turn, lest a long memory cost their square.
+            stale, at_once = stale[:at_once], max(at_once // 2, 1)
+            state = entries[stale] = states[-1, stale - 1]
+            for first in range(0, len(lanes), _STEPS_BETWEEN_COMPARISONS):
+                steps = slice(first, first + _STEPS_BETWEEN_COMPARISONS)
+                redone = self._states(side, lanes[steps, stale], state)
+                apart = _differ(redone[-1], states[steps][-1, stale])
+                states[steps, stale] = redone
+                stale, state = stale[apart], redone[-1, apart]
+                if not len(stale):
+                    break
+        return states
+
+    def _states(
+        self, side: int, sequences: np.ndarray, state: np.ndarray, tape: list | None = None
+    ) -> np.ndarray:
+        """One direction's state after every step. `tape` collects what the way back needs."""
         embedding, recurrence = self.embedding[side], self.recurrence[side]
-        states = np.empty((*sequences.shape, recurrence.shape[-1]), recurrence.dtype)
-        state, order = np.zeros_like(states[0]), _DIRECTIONS[side]
-        for symbols, following in zip(sequences[order], states[order]):
+        states = np.empty((len(sequences), *state.shape), state.dtype)
+        for symbols, following in zip(sequences, states):
             signals, recalled = embedding.take(symbols, axis=1), state @ recurrence
             gates, candidate = signals[:_CANDIDATE], signals[_CANDIDATE]
             gates += recalled[:_CANDIDATE]
@@ -87,9 +141,10 @@ class Network:
             state = following
         return states
 
-    def _read_out(self, states: list[np.ndarray]) -> np.ndarray:
-        scores = self.readout[0].T @ states[0].transpose(0, 2, 1)
-        scores += self.readout[1].T @ states[1].transpose(0, 2, 1)
+    def _scores(self, side: int, states: np.ndarray) -> np.ndarray:
+        return self.readout[side].T @ states.transpose(0, 2, 1)
+
+    def _chances(self, scores: np.ndarray) -> np.ndarray:
         scores += self.bias[:, None]
         scores -= scores.max(axis=1, keepdims=True)
         np.exp(scores, out=scores)
@@ -114,19 +169,40 @@ class Network:
             d_state = d_state * (1 - update) + (d_recalled @ transposed).sum(axis=0)
         symbols = sequences.ravel().astype(np.intp)
         for gate, unit in np.ndindex(3, from_output.shape[-1]):
-            sums = np.bincount(symbols, d_signals[gate, :, :, unit].ravel(), minlength=256)
-            slopes.embedding[side, gate, :PADDING, unit] = sums[:PADDING]
+            per_step = d_signals[gate, :, :, unit].ravel()
+            slopes.embedding[side, gate, :, unit] = np.bincount(symbols, per_step, minlength=256)
 
 
-def train(network: Network, batches: Iterable[tuple[np.ndarray, np.ndarray, float]]) -> None:
-    """Take one step of Adam for each batch of sequences, labels and learning rate."""
+def train(
+    network: Network, draw_batch: Callable[[], tuple[np.ndarray, np.ndarray]], epoch_steps: int
+) -> None:
+    """Take steps of Adam until an epoch makes no progress even at the lowest learning rate."""
     moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in network.weights]
-    for step, (sequences, labels, rate) in enumerate(batches, 1):
-        _, slopes = network.gradients(sequences, labels)
-        for weights, slope, (mean, square) in zip(network.weights, slopes.weights, moments):
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope**2 - square)
-            weights -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+    rate, step, best = _FIRST_RATE, 0, np.inf
+    while rate >= _LAST_RATE:
+        mean_loss = 0.0
+        for step in range(step + 1, step + 1 + epoch_steps):
+            loss, slopes = network.gradients(*draw_batch())
+            mean_loss += loss / epoch_steps
+            slopes.embedding[:, :, PADDING] = 0
+            for weights, slope, (mean, square) in zip(network.weights, slopes.weights, moments):
+                mean += 0.1 * (slope - mean)
+                square += 0.01 * (slope**2 - square)
+                spread = np.sqrt(square / (1 - 0.99**step)) + 1e-8
+                weights -= rate * mean / (1 - 0.9**step) / spread
+        if not mean_loss < best - _PROGRESS:
+            rate /= 3
+        best = min(best, mean_loss)
+
+
+def _as_lanes(block: np.ndarray) -> np.ndarray:
+    filled = np.full(max(-(-len(block) // _LANE_BYTES), 1) * _LANE_BYTES, PADDING, np.uint8)
+    filled[: len(block)] = block
+    return np.ascontiguousarray(filled.reshape(-1, _LANE_BYTES).T)
+
+
+def _differ(states: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return (np.abs(states - others) > _SAME_STATE).any(axis=-1)
 
 
 def _softsign(values: np.ndarray) -> None:

@@ -2,13 +2,16 @@
 
 import random
 import zlib
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from pagelake.llm import jobs, language
+from pagelake.llm import jobs, language, recurrent
 from pagelake.llm.recurrent import PADDING, Network
-from tests.llm.corpus import documents, numbered, rows_of, text_of, with_clashing_columns
+from tests.llm.corpus import documents, numbered, prose, rows_of, text_of, with_clashing_columns
 from tests.support import read_rows
 
 # The first two use the same letters equally often, so only their order tells them apart.
@@ -28,7 +31,7 @@ def examples(spark):
 
 @pytest.fixture(scope="module")
 def model(examples):
-    return language.train_language_model(examples, steps=60)
+    return language.train_language_model(examples)
 
 
 def test_backpropagation_gives_the_slopes_of_the_loss():
@@ -73,6 +76,62 @@ def test_training_is_bounded_and_ignores_the_partitioning(examples):
     assert first["lang"].to_pylist() == sorted([*SYLLABLES] * 5)
 
 
+def plain_chances(network: Network, data: bytes) -> np.ndarray:
+    """One byte after another over the whole text, first forward and then backward."""
+
+    def softsign(values):
+        return values / (1 + abs(values))
+
+    scores = np.tile(network.bias.astype(float), (len(data), 1))
+    for side, places in enumerate([range(len(data)), reversed(range(len(data)))]):
+        state = np.zeros(network.readout.shape[1])
+        for place in places:
+            seen = network.embedding[side, :, data[place]]
+            recalled = state @ network.recurrence[side]
+            update, reset = (1 + softsign(seen[:2] + recalled[:2])) / 2
+            state = (1 - update) * state + update * softsign(seen[2] + reset * recalled[2])
+            scores[place] += state @ network.readout[side]
+    return np.exp(scores.T) / np.exp(scores.T).sum(axis=0)
+
+
+@pytest.mark.parametrize("reluctance", [0, 60])
+def test_lanes_and_blocks_give_what_one_plain_pass_gives(model, monkeypatch, reluctance):
+    monkeypatch.setattr(recurrent, "_LANE_BYTES", 32)
+    monkeypatch.setattr(recurrent, "_BLOCK_NUMBERS", 8000)
+    # With nearly closed update gates, a state lasts for many lanes.
+    slowed = model.network.embedding - np.float32([reluctance, 0, 0])[:, None, None]
+    network, rng = replace(model.network, embedding=slowed), random.Random(26)
+    texts = [text_in("up", rng, 40) + text_in("greek", rng, 40), "", "a", text_in("down", rng, 30)]
+    pieces = list(replace(model, network=network).label_bytes(pa.array(texts)))
+    for number, text in enumerate(texts):
+        chances = np.hstack([np.zeros((3, 0)), *[own for n, own in pieces if n == number]])
+        assert chances == pytest.approx(plain_chances(network, text.encode()), abs=1e-3)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    deaf = replace(model.network, readout=0 * model.network.readout, bias=0 * model.network.bias)
+    found = language.identify_languages(numbered(spark, ["abc"]), replace(model, network=deaf))
+    assert rows_of(found) == [(0, "down", pytest.approx(1 / 3))]
+
+
+def test_no_number_of_copies_crowds_a_text_or_a_language_out(spark, examples):
+    copies = spark.range(200_000).selectExpr("id", "'ωω'", "'greek'", "NULL")
+    sample = language._sample(examples.union(copies), 20, 0)
+    assert Counter(sample["lang"].to_pylist()) == {"down": 15, "greek": 16, "up": 15}
+
+
+def test_many_languages_with_one_alphabet_are_told_apart_by_their_words(spark):
+    rng = random.Random(27)
+    vocabularies = {f"lang{n}": prose(rng, 100) for n in range(12)}
+    rows = [
+        (n, " ".join(rng.choices(vocabularies[lang], k=60)), lang)
+        for n, lang in enumerate([*vocabularies] * 30)
+    ]
+    trained = language.train_language_model(documents(spark, rows[:240]))
+    found = rows_of(language.identify_languages(documents(spark, rows[240:]), trained))
+    assert np.mean([lang == rows[n][2] for n, lang, _ in found]) > 0.97
+
+
 def test_without_examples_everything_is_undetermined(spark):
     untrained = language.train_language_model(documents(spark, []))
     for texts, expected in [(["a"], [(0, "und", 0)]), ([], [])]:
