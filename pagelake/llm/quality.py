@@ -7,33 +7,39 @@ per language. Everything here runs in the JVM, as DataFrame operations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagelake.llm.frames import whole_text
-from pagelake.llm.robust import chi_square_quantile, fit_mcd, squared_distance
+from pagelake.llm.robust import (
+    blended_moments,
+    chi_square_quantile,
+    estimate,
+    inlier_moments,
+    squared_distance,
+)
 from pagelake.llm.words import WORD, words_of
-from pagelake.operators.groups import join_summary
-from pagelake.storage.paths import Scratch, stage
+from pagelake.storage.paths import Scratch, stage, stage_and_tally
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 REPEAT_WINDOW = 5
-MIN_COHORT = 50
 FALSE_ALARMS = 1e-9
+# A cohort of this size, five documents for each statistic, is trusted by half.
+HALF_TRUSTED = 35
 
-# Each statistic is transformed to vary about evenly, and comes with its least standard deviation.
-FEATURES = {
-    "ln(word_chars / n_words)": 0.04,
-    "sqrt(n_symbols / word_chars)": 0.02,
-    "sqrt(n_capitals / word_chars)": 0.03,
-    "sqrt(n_punctuation / word_chars)": 0.03,
-    "n_stutters / n_words": 0.02,
-    "n_dup_lines / n_lines": 0.08,
-    "n_repeat_words / n_words": 0.05,
-}
-# The statistics of a text this long vary about twice as much by chance as those of a long one.
-_NOISY_WORDS = 50
+# Each statistic: a count, a transform under which it varies about evenly, and its smallest step.
+FEATURES = [
+    ("word_chars", "ln({} / n_words)", 1),
+    ("n_symbols", "sqrt({} / word_chars)", 1),
+    ("n_capitals", "sqrt({} / word_chars)", 1),
+    ("n_punctuation", "sqrt({} / word_chars)", 1),
+    ("n_stutters", "{} / n_words", 1),
+    ("n_dup_lines", "{} / n_lines", 1),
+    ("n_repeat_words", "{} / n_words", 2 * REPEAT_WINDOW),
+]
+
+_DIGITS = 6
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -87,39 +93,53 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def assess_quality(
-    docs: DataFrame, min_cohort: int = MIN_COHORT, false_alarms: float = FALSE_ALARMS
+    docs: DataFrame, half_trusted: float = HALF_TRUSTED, false_alarms: float = FALSE_ALARMS
 ) -> DataFrame:
     """The `text_statistics` of every row, with `base_failed`, `distance` and `kept`.
 
-    A row fails the base rules with fewer than 10 words, or with over 20% of them repeated. The
-    rest are compared with their language and source; with the whole language if those are fewer
-    than `min_cohort`, and else with the whole corpus. Null is a language or source like any other,
-    and repeated rows all count. A row is kept unless normally distributed statistics would lie as
-    far out less often than `false_alarms`. In a corpus below `min_cohort`, as for rows that fail
-    the base rules, `distance` is null and those rules decide alone.
+    A row fails the base rules with fewer than 10 words, or with over 20% of them repeated, and then
+    has no distance. Every other row is compared with its language and source. An estimate from n
+    documents is trusted by n² / (n² + `half_trusted`²), and leaves the rest to that of the
+    language, and that to the corpus's. Where even those are too few, distances shrink toward 0.
+
+    Null is a language or source like any other, and repeated rows all count. A row is kept up to
+    and including the `distance_limit`.
     """
     too_short = F.col("n_words") < MIN_WORDS
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    counted = stage(text_statistics(docs), "statistics")
-    rows = counted.withColumn("base_failed", too_short | repetitive)
-    vector = F.when(~F.col("base_failed"), F.array(*map(F.expr, FEATURES)))
-    placed = rows.withColumns({"x": vector, "cohorts": _cohorts()})
-    passed = placed.where("NOT base_failed")
+    counted = text_statistics(docs).withColumn("base_failed", too_short | repetitive)
 
-    chosen = stage(_choose_cohorts(passed, min_cohort), "cohorts")
-    members = passed.select(F.explode("cohorts").alias("cohort"), "x")
+    # No statistic is known more finely than to one step of its count in a text of typical length.
+    values = [form.format(count) for count, form, _ in FEATURES]
+    stepped = [form.format(f"({count} + {step})") for count, form, step in FEATURES]
+    steps = F.array(*[_typical(f"{after} - {value}") for value, after in zip(values, stepped)])
+    rows, typical = stage_and_tally(counted, "statistics", steps=steps, words=_typical("n_words"))
+
+    vector = F.when(~F.col("base_failed"), F.array(*map(F.expr, values)))
+    placed = rows.withColumns({"x": vector, "cohorts": _cohorts()})
+    members = placed.where("NOT base_failed").withColumn("cohort", F.explode("cohorts"))
     with Scratch(docs.sparkSession, "quality") as scratch:
-        points = scratch.stage(members.join(chosen, "cohort", "left_semi"))
-        models = fit_mcd(points, list(FEATURES.values()))
-
-    steadiness = F.col("n_words") / (F.col("n_words") + _NOISY_WORDS)
-    judged = F.isnotnull("x") & F.isnotnull("centre")
-    distance = F.when(judged, F.sqrt(squared_distance(len(FEATURES)) * steadiness))
-    limit = chi_square_quantile(1 - false_alarms, len(FEATURES)) ** 0.5
-    measured = placed.join(chosen.join(models, "cohort"), "cohorts", "left")
-    return measured.select(*rows.columns, F.round(distance, 6).alias("distance")).withColumn(
-        "kept", F.coalesce(F.col("distance") <= limit, ~F.col("base_failed"))
-    )
+        moments = inlier_moments(scratch.stage(members.select("cohort", "x")), typical["steps"])
+    blends = _blend(placed.select("cohorts").distinct(), moments, half_trusted)
+    models = stage(estimate(blends, typical["steps"], ["cohorts", "trust"]), "models")
+
+    # The statistics of a text of typical length vary twice as much by chance as a long one's.
+    steadiness = F.col("n_words") / (F.col("n_words") + typical["words"])
+    distance = F.sqrt(squared_distance(len(FEATURES)) * steadiness * F.col("trust"))
+    judged = F.when(~F.col("base_failed"), F.round(distance, _DIGITS)).alias("distance")
+    measured = placed.join(models, "cohorts", "left").select(*rows.columns, judged)
+    is_near = F.col("distance") <= distance_limit(false_alarms)
+    return measured.withColumn("kept", is_near.eqNullSafe(True))
+
+
+def distance_limit(false_alarms: float = FALSE_ALARMS) -> float:
+    """The distance beyond which that share of normally distributed statistics would lie."""
+    return round(chi_square_quantile(1 - false_alarms, len(FEATURES)) ** 0.5, _DIGITS)
+
+
+def _typical(value: str) -> Column:
+    """The geometric mean over the rows that pass the base rules; 1 if there are none."""
+    return F.expr(f"exp(nvl(avg(IF(base_failed, NULL, ln({value}))), 0))")
 
 
 def _n_repeats(values: Column) -> Column:
@@ -132,10 +152,14 @@ def _cohorts() -> Column:
     return F.array(*[F.xxhash64(F.to_json(F.struct(F.lit(len(s)), *s))) for s in scopes])
 
 
-def _choose_cohorts(rows: DataFrame, min_cohort: int) -> DataFrame:
-    """For each list of `cohorts`, the narrowest `cohort` that is large enough."""
-    counted = rows.groupBy("cohorts").count()
-    options = counted.select("*", F.posexplode("cohorts").alias("level", "cohort"))
-    sizes = options.groupBy("cohort").agg(F.sum("count").alias("size"))
-    large = join_summary(options, sizes.where(F.col("size") >= min_cohort), ["cohort"])
-    return large.groupBy("cohorts").agg(F.min_by("cohort", "level").alias("cohort"))
+def _blend(lists: DataFrame, moments: DataFrame, half_trusted: float) -> DataFrame:
+    """For each list of `cohorts`, the mixture of their moments, and the `trust` of all together."""
+    narrower = Window.partitionBy("cohorts").orderBy("level").rowsBetween(-2, -1)
+    doubt = 1 / (1 + (F.col("n") / half_trusted) ** 2)
+    return (
+        lists.select("cohorts", F.posexplode("cohorts").alias("level", "cohort"))
+        .join(moments, "cohort")
+        .withColumn("weight", (1 - doubt) * F.coalesce(F.product(doubt).over(narrower), F.lit(1)))
+        .groupBy("cohorts")
+        .agg(F.sum("weight").alias("trust"), *blended_moments(len(FEATURES), "weight"))
+    )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,11 +21,12 @@ from pagelake.operators.groups import earliest_by
 from pagelake.storage.paths import Scratch, stage
 
 SUPPORT = 0.6
-MAX_STEPS = 12
 
 _INLIER_SHARE = 0.999
 _CONVERGED = 0.02
 _BINS_PER_UNIT = 32
+# Variances are raised by this share, so that points on a line still give an inverse.
+_RIDGE = 0.001
 # The first estimates lie at these quantiles of each coordinate.
 _STARTS = (0.3, 0.5)
 
@@ -32,23 +34,40 @@ _STARTS = (0.3, 0.5)
 def fit_mcd(points: DataFrame, floors: Sequence[float], support: float = SUPPORT) -> DataFrame:
     """The `centre` and the `precision` matrix of each `cohort`, from its points in the array `x`.
 
-    `floors` are the least standard deviations of the coordinates. They regularise the estimate,
-    which would be singular where most points agree in a coordinate. Of several starts, the one
-    that ends with the least determinant wins. A last step then uses all points that fit it.
+    `floors` are the least standard deviations of the coordinates. One takes effect only where the
+    points vary less, as when most of them agree and the estimate would be singular.
     """
-    n_dims = len(floors)
+    return estimate(inlier_moments(points, floors, support), floors, ["cohort"]).drop("log_det")
+
+
+def inlier_moments(
+    points: DataFrame, floors: Sequence[float], support: float = SUPPORT
+) -> DataFrame:
+    """The count `n` and the other moments of the points that fit their `cohort`'s estimate.
+
+    Each start takes steps for as long as they lower its determinant, which the floors bound from
+    below, so every one converges. The one that ends with the least determinant wins.
+    """
+    n_dims, keys = len(floors), ["cohort", "start"]
+    improved = F.col("previous") - F.col("log_det") > _CONVERGED
     with Scratch(points.sparkSession, "mcd") as scratch:
-        models = scratch.stage(_first_models(points, floors))
-        for _ in range(MAX_STEPS):
-            nearest = _nearest_moments(_measured(points, models, n_dims), n_dims, support)
-            models = scratch.stage(_estimate(nearest, floors, support))
-            if models.where(F.abs(F.col("previous") - F.col("log_det")) > _CONVERGED).isEmpty():
-                break
-        best = scratch.stage(earliest_by(models, ["cohort"], ["log_det", "start"]))
-        limit = chi_square_quantile(_INLIER_SHARE, n_dims)
-        inliers = _measured(points, best, n_dims).where(F.col("distance") <= limit)
-        final = _estimate(_moments(inliers, n_dims), floors, _INLIER_SHARE)
-        return stage(final.select("cohort", "centre", "precision"), "mcd")
+        moving, converged = scratch.stage(_first_models(points, floors)), []
+        while moving is not None:
+            nearest = _nearest_moments(_measured(points, moving, n_dims), n_dims, support)
+            before = nearest.withColumnRenamed("log_det", "previous")
+            models = estimate(before, floors, [*keys, "previous"], support)
+            models, tally = scratch.stage_and_tally(models, n_improved=F.count_if(improved))
+            converged.append(models.where(~improved))
+            moving = models.where(improved) if tally["n_improved"] else None
+        best = earliest_by(reduce(DataFrame.union, converged), ["cohort"], ["log_det", "start"])
+        measured = _measured(points, scratch.stage(best), n_dims)
+        inliers = measured.where(F.col("distance") <= chi_square_quantile(_INLIER_SHARE, n_dims))
+        return stage(_moments(inliers, n_dims).drop("start", "log_det"), "mcd")
+
+
+def blended_moments(n_dims: int, weight: str) -> list[Column]:
+    """Aggregates for the moments of a mixture in which each row's points share `weight`."""
+    return [F.expr(f"sum({weight} * {name} / n) AS {name}") for name in _moment_terms(n_dims)]
 
 
 def squared_distance(n_dims: int) -> Column:
@@ -118,24 +137,25 @@ def _nearest_moments(measured: DataFrame, n_dims: int, support: float) -> DataFr
     return inside.groupBy("cohort", "start", "log_det").agg(*sums)
 
 
-def _estimate(moments: DataFrame, floors: Sequence[float], share: float) -> DataFrame:
-    """Models from the moments of the inner `share` of the points, widened for the cut tails."""
+def estimate(
+    moments: DataFrame, floors: Sequence[float], keep: Sequence[str], share: float = _INLIER_SHARE
+) -> DataFrame:
+    """`keep`, `centre`, `precision` and `log_det` from the moments of some points' inner `share`.
+
+    The covariance is widened for the tails that were cut.
+    """
     n_dims, dims = len(floors), range(len(floors))
     widening = share / chi_square_share(chi_square_quantile(share, n_dims), n_dims + 2)
 
     def covariance(i: int, j: int) -> str:
         scatter = f"s_{min(i, j)}_{max(i, j)} / n - s_{i} * s_{j} / n / n"
-        return f"{widening}D * ({scatter}) + {(i == j) * floors[i] ** 2}D"
+        raised = f"greatest({widening * (1 + _RIDGE)}D * ({scatter}), {floors[i] ** 2}D)"
+        return raised if i == j else f"{widening}D * ({scatter})"
 
     matrix = F.array(*[F.expr(f"array({', '.join(covariance(i, j) for j in dims)})") for i in dims])
-    inverted = moments.select(
-        "cohort",
-        "start",
-        F.col("log_det").alias("previous"),
-        F.expr(f"array({', '.join(f's_{i} / n' for i in dims)}) AS centre"),
-        _invert(matrix, n_dims).alias("inverse"),
-    )
-    return inverted.select("cohort", "start", "previous", "centre", "inverse.*")
+    centre = F.expr(f"array({', '.join(f's_{i} / n' for i in dims)}) AS centre")
+    inverted = moments.select(*keep, centre, _invert(matrix, n_dims).alias("inverse"))
+    return inverted.select(*keep, "centre", "inverse.*")
 
 
 def _invert(matrix: Column, n_dims: int) -> Column:

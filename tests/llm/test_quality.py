@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -72,25 +73,60 @@ def test_a_document_is_judged_by_its_own_language_and_source(spark):
     rows += [(200, table_row(), "en", "web"), (201, text_of(rng, 120).upper(), "en", "web")]
     rows += [(300, text_of(rng, 120), "en", "rare"), (301, table_row(), "en", "rare")]
     rows += [(400, text_of(rng, 120), None, None), (401, table_row(), None, None), (500, None)]
-    assessed = quality.assess_quality(documents(spark, [*rows, rows[0]]), min_cohort=20)
+    docs = with_clashing_columns(documents(spark, [*rows, rows[0]]))
+    assessed = quality.assess_quality(docs)
     verdicts = rows_of(assessed, "doc_id", "kept")
     assert len(verdicts) == len(rows) + 1
     assert [doc_id for doc_id, kept in verdicts if not kept] == [200, 201, 301, 401, 500]
 
 
-def test_in_a_tiny_corpus_the_base_rules_decide_alone(spark):
+def test_a_tiny_corpus_gives_no_ground_to_reject_more_than_the_base_rules_do(spark):
     rng = random.Random(14)
     twice = f"{text_of(rng, 5)} " * 2
     texts = [text_of(rng, 9), text_of(rng, 10), twice + text_of(rng, 40), twice + text_of(rng, 39)]
     assessed = quality.assess_quality(documents(spark, list(enumerate(texts))))
-    assert rows_of(assessed, "doc_id", "base_failed", "distance", "kept") == [
+    assert rows_of(assessed.selectExpr("doc_id", "base_failed", "distance < 1", "kept")) == [
         (0, True, None, False),
-        (1, False, None, True),
-        (2, False, None, True),
+        (1, False, True, True),
+        (2, False, True, True),
         (3, True, None, False),
     ]
 
 
+def test_one_document_more_in_a_cohort_barely_moves_a_distance(spark):
+    rng, sizes = random.Random(28), (34, 35, 49, 50)
+    usual = [(text_of(rng, 120), "web") for _ in range(400)]
+    own = [text_of(rng, 120, ["ab", "cd"]) for _ in range(max(sizes))]
+    texts = usual + [(text, f"of {size}") for size in sizes for text in own[:size]]
+    docs = documents(spark, [(n, text, "en", source) for n, (text, source) in enumerate(texts)])
+    means = dict(rows_of(quality.assess_quality(docs).groupBy("source").avg("distance")))
+    for size in sizes[::2]:
+        assert means[f"of {size}"] == pytest.approx(means[f"of {size + 1}"], rel=0.05)
+
+
+def test_a_distance_right_at_the_limit_is_kept(spark, monkeypatch):
+    monkeypatch.setattr(quality, "distance_limit", lambda _: 0.0)
+    copies = documents(spark, [(1, text_of(random.Random(29), 30))] * 3)
+    assert rows_of(quality.assess_quality(copies), "distance", "kept") == [(0.0, True)] * 3
+
+
+def test_the_outliers_are_those_of_the_best_of_all_subsets(spark):
+    rng, expected, rows = np.random.default_rng(30), {}, []
+    for cohort in range(6):
+        points = np.vstack([rng.normal(0, 1, (11, 2)), rng.normal(30, 10, (4, 2))])
+        subsets = points[list(combinations(range(len(points)), 9))]
+        best = min(subsets, key=lambda subset: np.linalg.det(np.cov(subset.T)))
+        offsets = points - best.mean(axis=0)
+        distances = (offsets @ np.linalg.inv(np.cov(best.T)) * offsets).sum(axis=1)
+        expected[cohort] = set(np.argsort(distances)[-4:])
+        rows += [(cohort, place, x) for place, x in enumerate(points.tolist())]
+    table = spark.createDataFrame(rows, "cohort int, place int, x array<double>")
+    measured = table.join(robust.fit_mcd(table, [0.05, 0.05]), "cohort")
+    ranked = rows_of(measured.select("cohort", robust.squared_distance(2), "place"))
+    for cohort, outliers in expected.items():
+        assert set([place for own, _, place in ranked if own == cohort][-4:]) == outliers
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows_of(quality.assess_quality(documents(spark, []))) == []
 
