@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import base64
+import re
 import struct
 from dataclasses import dataclass
+from functools import cache
+from itertools import cycle
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +23,12 @@ from pagelake.llm.words import binary_array, flat_bytes
 # How byte-level vocabularies of the GPT-2 kind split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Unicode's white space. The look-ahead above overflows the matcher's stack on a very long run of
+# it, so the piece that it would give is cut out beforehand.
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_SPACE = re.compile(rf"([{_SPACE}]{{256,}})(?![^{_SPACE}])")
+_ONE_PIECE = r"(?s).+"
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -43,10 +52,10 @@ class Vocabulary:
         """The narrowest little-endian integer that holds every id."""
         return np.dtype("<u2" if self.end_id < 1 << 16 else "<u4")
 
-    def encoding(self) -> tiktoken.Encoding:
+    def encoding(self, split_pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
         """An encoder and decoder for which no string is special."""
         return tiktoken.Encoding(
-            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
+            "corpus", pat_str=split_pattern, mergeable_ranks=self.ranks, special_tokens={}
         )
 
 
@@ -60,10 +69,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     end = struct.pack(f"<{code}", vocabulary.end_id)
 
     def prepare():
-        encode_text = Vocabulary(ranks.value).encoding().encode_ordinary
+        encoding = cache(Vocabulary(ranks.value).encoding)
 
         def pack(chunk: str) -> bytes:
-            ids = encode_text(chunk)
+            ids = []
+            for part, pattern in zip(_LONG_SPACE.split(chunk), cycle([SPLIT_PATTERN, _ONE_PIECE])):
+                ids += encoding(pattern).encode_ordinary(part)
             return struct.pack(f"<{len(ids)}{code}", *ids)
 
         packed = Memo(pack)

@@ -9,10 +9,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pagelake.llm import jobs
 from pagelake.llm.chunking import tokenizer_file
 from pagelake.llm.shards import permute, read_layout, read_sequences, write_shards
 from pagelake.llm.token_ids import Vocabulary, encode
+from pagelake.llm.words import GOLDEN, mix
 from tests.llm.corpus import ODD_TEXTS, documents, rows_of, text_of, with_clashing_columns
+from tests.support import read_rows
 
 SMALL = {"sequence_length": 64, "shard_sequences": 50, "stream_buckets": 7}
 ROWS = [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id"), (99, text_of(random.Random(8), 3000))]
@@ -74,6 +77,45 @@ def test_other_partitions_and_waves_give_the_same_bytes(spark, written, vocabula
     assert b"".join(read_sequences(str(tmp_path))) == b"".join(read_sequences(str(written[0])))
 
 
+def test_very_long_runs_of_white_space_keep_their_tokens(spark, vocabulary):
+    def texts(n: int) -> list[str]:
+        return [f"a{' ' * n}b", "\n" * n, f"x.{'\n' * n}'s{'\u3000 ' * (n // 2)}1"]
+
+    plain = vocabulary.encoding().encode_ordinary
+    docs = documents(spark, list(enumerate(texts(1000) + texts(2_000_000))))
+    encoded = rows_of(encode(docs, vocabulary))
+    ids = [np.frombuffer(packed, "<u2")[:-1].tolist() for _, packed in encoded]
+    assert ids[:3] == list(map(plain, texts(1000)))
+    assert ids[3:5] == [plain("a") + plain(" ") * 1_999_999 + plain(" b"), plain("\n\n") * 10**6]
+    assert vocabulary.encoding().decode(ids[5]) == texts(2_000_000)[2]
+
+
+def plain_slot(number: int, size: int, key: int = 0) -> int:
+    """Eight Feistel rounds on plain integers, repeated until the result is in range."""
+
+    def scrambled(value: int) -> int:
+        return int(mix(np.array([value % 2**64], np.uint64))[0])
+
+    base = next(2**bits for bits in range(1, 64) if 4**bits >= size)
+    left, right = divmod(number, base)
+    for turn in range(1, 9):
+        left, right = right, left ^ scrambled(right + scrambled(turn * int(GOLDEN) + key)) % base
+    slot = left * base + right
+    return slot if slot < size else plain_slot(slot, size, key)
+
+
+def test_the_job_equals_plain_packing_in_feistel_order(spark, sample_dir, vocabulary, tmp_path):
+    index = jobs.training_shards(spark, sample_dir, str(tmp_path)).orderBy("sequence").collect()
+    texts = {row["doc_id"]: row["text"] for row in read_rows(sample_dir, "documents")}
+    order, plain = dict.fromkeys(n for row in index for n in row.doc_ids), vocabulary.encoding()
+    end = [vocabulary.end_id]
+    stream = [token for n in order for token in plain.encode_ordinary(texts.pop(n)) + end]
+    sequences = np.reshape(stream + end * (-len(stream) % 2048), (-1, 2048))
+    slots = [plain_slot(number, len(sequences)) for number in range(len(sequences))]
+    assert np.array_equal(np.stack(list(read_sequences(str(tmp_path))))[slots], sequences)
+    assert not texts
+
+
 def test_a_large_vocabulary_gets_wide_ids(spark):
     wide = Vocabulary({bytes([byte]): byte for byte in range(256)} | {b"ab": 70_000})
     ((_, ids),) = rows_of(encode(documents(spark, [(1, "ab a")]), wide))
