@@ -12,13 +12,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagelake.llm.frames import join_null_safe, map_slices, per_partition, whole_text
+from pagelake.llm.frames import join_null_safe, map_slices, per_partition, text_hash, whole_text
 from pagelake.operators.groups import join_summary
 from pagelake.storage.paths import Scratch, stage
 
-MAX_RATIO = 0.05
-MIN_PAGES = 3
-
 _PAGE = ["page_id", "host", "text_hash"]
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)"
 _WHITE_SPACE = " \t\x0b\x0c\r"
@@ -28,26 +25,31 @@ _BLOCK_TAGS = (
     "address|article|aside|blockquote|body|br|dd|div|dl|dt|figcaption|figure|footer|form|h[1-6]|"
     "head|header|hr|li|main|nav|ol|option|p|pre|section|table|td|th|title|tr|ul"
 )
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
-_BLOCK = re.compile(rf"</?(?:{_BLOCK_TAGS})\b[^<>]*>", re.I)
-_TAG = re.compile(r"<[/!?]?[A-Za-z][^<>]*>")
+# A tag ends at the first `>` outside a quoted attribute value, or else with the page.
+_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(?:>|\z)"""
+_HIDDEN = r"<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z)"
+_BLOCK = rf"(?i)</?(?:{_BLOCK_TAGS})(?=[\s/>]){_TAG_REST}"
+_MARKUP = rf"(?is){_HIDDEN}|({_BLOCK})|<[/!?]?[a-z]{_TAG_REST}"
 # A numbered character far beyond Unicode, whose digits may be too many to convert.
 _OVERLONG_NUMBER = re.compile(r"&#[0-9]{99,};?")
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
-    """`page_id`, `url` and the visible `text` of each page's `html`, one block to a line."""
+    """`page_id`, `url` and the visible `text` of each page's `html`, one block to a line.
+
+    Tags, scripts, styles and comments go in the JVM. Python then decodes the character references,
+    for which Spark has no function, and drops blank lines.
+    """
 
-    def extract(page_ids: pa.Array, urls: pa.Array, markup: pa.Array):
-        return page_ids, urls, [visible_text(page) for page in markup.to_pylist()]
+    def decode(page_ids: pa.Array, urls: pa.Array, texts: pa.Array):
+        return page_ids, urls, [_decoded_lines(text) for text in texts.to_pylist()]
 
-    columns = pages.select(F.col("page_id").cast("long"), "url", whole_text("html"))
-    return map_slices(columns, extract, "page_id long, url string, text string")
+    stripped = F.regexp_replace(F.regexp_replace(whole_text("html"), _MARKUP, "$2"), _BLOCK, "\n")
+    columns = pages.select(F.col("page_id").cast("long"), "url", stripped.alias("text"))
+    return map_slices(columns, decode, "page_id long, url string, text string")
 
 
-def visible_text(markup: str) -> str:
-    """The text of an HTML page without tags, scripts, styles, comments and blank lines."""
-    escaped = _TAG.sub("", _BLOCK.sub("\n", _HIDDEN.sub("", markup)))
+def _decoded_lines(escaped: str) -> str:
     text = html.unescape(_OVERLONG_NUMBER.sub("\ufffd", escaped))
     return "\n".join(filter(None, map(str.strip, text.split("\n"))))
 
@@ -57,25 +59,21 @@ def host_of(url: Column | str) -> Column:
     return F.nullif(F.rtrim(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(".")), F.lit(""))
 
 
-def boilerplate_lines(
-    pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
-) -> DataFrame:
+def boilerplate_lines(pages: DataFrame, max_ratio: float) -> DataFrame:
     """Each `host` and `line` that is on more than `max_ratio` of the host's pages.
 
-    It comes with `n_pages` that hold it and `host_pages` in all. It must also be on `min_pages`
-    pages at least, or a site of one page would lose everything.
+    It comes with `n_pages` that hold it and `host_pages` in all. A line that only one page
+    holds is not repeated, and so is no boilerplate however small the site.
     """
     lines = _with_lines(pages)
     spelled = lines.select("host", F.inline(F.arrays_zip("digests", "trimmed")))
     found = spelled.toDF("host", "digest", "line").join(
-        _frequent(lines, max_ratio, min_pages), ["host", "digest"]
+        _frequent(lines, max_ratio), ["host", "digest"]
     )
     return found.drop("digest").distinct()
 
 
-def remove_boilerplate(
-    pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES
-) -> DataFrame:
+def remove_boilerplate(pages: DataFrame, max_ratio: float) -> DataFrame:
     """`page_id`, `host`, `n_lines`, `n_removed` and the remaining `text` of every page.
 
     `pages` has `page_id`, `url` and `text`, and is read twice. Lines end at line feeds and are
@@ -86,7 +84,7 @@ def remove_boilerplate(
     lines = _with_lines(pages)
     with Scratch(pages.sparkSession, "boilerplate") as scratch:
         digested = scratch.stage(lines.select(*_PAGE, "digests"))
-        frequent = scratch.stage(_frequent(digested, max_ratio, min_pages))
+        frequent = scratch.stage(_frequent(digested, max_ratio))
         numbered = digested.select(*_PAGE, F.posexplode("digests").alias("place", "digest"))
         hits = numbered.join(per_partition(frequent), ["host", "digest"], "left_semi")
         drops = stage(hits.groupBy(*_PAGE).agg(F.collect_set("place").alias("dropped")), "drops")
@@ -102,12 +100,12 @@ def remove_boilerplate(
     )
 
 
-def _frequent(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
+def _frequent(pages: DataFrame, max_ratio: float) -> DataFrame:
     """`host`, `digest`, `n_pages` and `host_pages` of the boilerplate lines."""
     totals = pages.groupBy("host").agg(F.count("*").alias("host_pages"))
     held = pages.select("host", F.explode(F.array_distinct("digests")).alias("digest")).dropna()
     counts = held.groupBy("host", "digest").agg(F.count("*").alias("n_pages"))
-    shared = join_summary(counts.where(F.col("n_pages") >= min_pages), totals, ["host"])
+    shared = join_summary(counts.where("n_pages > 1"), totals, ["host"])
     return shared.where(F.col("n_pages") / F.col("host_pages") > max_ratio)
 
 
@@ -118,7 +116,7 @@ def _with_lines(pages: DataFrame) -> DataFrame:
     trimmed = F.transform("lines", lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
     digests = F.transform("trimmed", lambda line: F.when(line != "", F.xxhash64(line)))
     return (
-        texts.select("page_id", "host", F.hash("text").alias("text_hash"), lines.alias("lines"))
+        texts.select("page_id", "host", text_hash(), lines.alias("lines"))
         .withColumn("trimmed", trimmed)
         .withColumn("digests", digests)
     )

@@ -17,40 +17,31 @@ from pagelake.llm.near_duplicates import Similarity, near_duplicate_groups
 from pagelake.llm.shards import write_shards
 from pagelake.llm.token_counts import count_tokens
 from pagelake.llm.token_ids import Vocabulary
-from pagelake.storage.paths import scratch_path, stored_bytes
+from pagelake.storage.paths import scratch_path
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 TRAINING_VOCABULARY = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 2048
 SOURCE_WEIGHTS = (1, 2, 3)
 LANGUAGE_FOLDS = 5
+KINDS_OF_ABUSE = 3
 
-# Spark makes no input split smaller than this.
-_SPLIT_BYTES = 4 << 20
 
-
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def load_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read one table."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def load_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read a table of texts, and deal it out if it is too small to give every core a split."""
-    table, cores = load_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    few_splits = stored_bytes(spark, f"{data_dir}/{name}.parquet") < cores * _SPLIT_BYTES
-    return table.repartition(cores) if few_splits else table
-
-
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count each document's tokens, and flag those that overflow a context of 2,048."""
     path = tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir)
-    counts = count_tokens(load_texts(spark, data_dir), path)
+    counts = count_tokens(load_table(spark, data_dir), path)
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words of each document a mix takes in which sources weigh 1, 2 and 3 in turn."""
-    plan = mix_plan(load_texts(spark, data_dir))
+    plan = mix_plan(load_table(spark, data_dir))
     rows = plan.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return rows.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
@@ -58,13 +49,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove all recurring runs of 35 words, and report each document's loss and what is left."""
-    cleaned = repeats.remove_repeats(load_texts(spark, data_dir))
+    cleaned = repeats.remove_repeats(load_table(spark, data_dir))
     return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, holding a fifth of them out of training as a test."""
-    docs = load_texts(spark, data_dir)
+    docs = load_table(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % LANGUAGE_FOLDS == 0
     model = language.train_language_model(docs.where(~held_out))
     predicted = language.identify_languages(docs, model)
@@ -73,45 +64,45 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all documents as token sequences in training order, and return their index."""
-    return shard_documents(load_texts(spark, data_dir), output_dir)
+    return shard_documents(load_table(spark, data_dir), output_dir)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for insults, degradation, other abuse and toxicity overall."""
-    docs = load_texts(spark, data_dir)
+    """Score every document for the kinds of abuse found in the labelled ones, and overall."""
+    docs = load_table(spark, data_dir)
     return toxicity.score_toxicity(docs, toxicity_model(spark, data_dir))
 
 
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for every document whether it reads like the others of its language and source."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    assessed = quality.assess_quality(load_texts(spark, data_dir))
+    assessed = quality.assess_quality(load_table(spark, data_dir))
     return assessed.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 80% of their word pairs, and keep the first of each group."""
-    return near_duplicate_groups(load_texts(spark, data_dir), Similarity(shingle_words=2))
+    return near_duplicate_groups(load_table(spark, data_dir), Similarity(shingle_words=2))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document whether it holds an item of the benchmark."""
-    docs = load_texts(spark, data_dir)
+    docs = load_table(spark, data_dir)
     leaks = decontamination.find_leaks(docs, load_table(spark, data_dir, "benchmark"))
     return decontamination.contamination_report(docs, leaks)
 
 
-def site_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the text of every page, without the lines that its site keeps repeating."""
-    pages = boilerplate.page_texts(load_texts(spark, data_dir, "pages"))
-    return boilerplate.remove_boilerplate(pages)
+def site_boilerplate(spark: SparkSession, data_dir: str, max_ratio: float = 0.05) -> DataFrame:
+    """Extract the text of every page, without the lines on over `max_ratio` of its site's pages."""
+    pages = boilerplate.page_texts(load_table(spark, data_dir, "pages"))
+    return boilerplate.remove_boilerplate(pages, max_ratio)
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """Train the chain on the labelled documents, whose one label is split into categories."""
     docs, labels = load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "labels")
     examples = toxicity.labelled_examples(docs, labels)
-    return toxicity.train_toxicity_model(*toxicity.with_seeded_categories(examples))
+    return toxicity.train_toxicity_model(examples, n_kinds=KINDS_OF_ABUSE)
 
 
 def mix_plan(docs: DataFrame) -> DataFrame:

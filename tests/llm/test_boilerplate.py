@@ -1,10 +1,11 @@
 """Lines are dropped by their share of a site's pages. All addresses are made up."""
 
 from collections import Counter
+from html.parser import HTMLParser
 from urllib.parse import urlsplit
 
 from pagelake.llm import boilerplate, jobs
-from pagelake.llm.boilerplate import boilerplate_lines, host_of, remove_boilerplate, visible_text
+from pagelake.llm.boilerplate import boilerplate_lines, host_of, remove_boilerplate
 from tests.llm.corpus import rows_of, with_clashing_columns
 from tests.support import read_rows
 
@@ -24,7 +25,7 @@ def test_a_line_goes_only_where_its_own_site_repeats_it(spark):
         *[(8, "http://c.example/", "twin")] * 2,
     ]
     pages = with_clashing_columns(spark.createDataFrame(rows, PAGES))
-    assert rows_of(remove_boilerplate(pages, max_ratio=0.5, min_pages=2)) == [
+    assert rows_of(remove_boilerplate(pages, max_ratio=0.5)) == [
         (None, "a.example", 2, 1, ""),
         (1, "a.example", 6, 2, "half\n\nown\nown"),
         (2, "a.example", 30_003, 1, f"half\n\n{long}"),
@@ -34,7 +35,7 @@ def test_a_line_goes_only_where_its_own_site_repeats_it(spark):
         (7, None, 1, 0, "menu"),
         *[(8, "c.example", 1, 1, "")] * 2,
     ]
-    assert rows_of(boilerplate_lines(pages, max_ratio=0.5, min_pages=2)) == [
+    assert rows_of(boilerplate_lines(pages, max_ratio=0.5)) == [
         ("a.example", "menu", 3, 4),
         ("c.example", "twin", 2, 2),
     ]
@@ -46,29 +47,53 @@ def test_hosts_are_read_without_user_port_and_case(spark):
     assert rows_of(hosts) == [(None,), ("[::1]",), ("site.example",), ("www.site.example",)]
 
 
-def test_only_visible_text_is_extracted():
+def test_only_visible_text_is_extracted(spark):
     markup = """<!DOCTYPE html><title>A &amp; B</title><script>x = "</p>";</script><!-- <p>no -->
         <P class="a">one <b>bo</b>ld<br/>1 < 2</p><style>p{}</STYLE><li>&copy; end<script>open"""
-    assert visible_text(markup) == "A & B\none bold\n1 < 2\n© end"
-    assert visible_text(f"&#{'9' * 5000};") == "\ufffd"
+    cases = {
+        markup: "A & B\none bold\n1 < 2\n© end",
+        f"&#{'9' * 5000};": "\ufffd",
+        '<a title="a > b" href="x">link</a>': "link",
+        "a<i alt = '<p><!--' b=it's>b</i><p-card>c<p title='>'>d<a cut=\"off": "abc\nd",
+        "<a " + 'x="<a" ' * 200_000 + ">" + " " * 2_000_000 + "long": "long",
+        None: "",
+    }
+    pages = spark.createDataFrame([(n, "", html) for n, html in enumerate(cases)], PAGES)
+    texts = rows_of(boilerplate.page_texts(pages.withColumnRenamed("text", "html")))
+    assert [text for *_, text in texts] == list(cases.values())
 
 
 def test_an_empty_table_stays_empty(spark):
-    assert rows_of(remove_boilerplate(spark.createDataFrame([], PAGES))) == []
+    assert rows_of(remove_boilerplate(spark.createDataFrame([], PAGES), 0.5)) == []
+
+
+class LineReader(HTMLParser):
+    """The visible lines of a page according to Python's own parser."""
+
+    def __init__(self, markup: str):
+        super().__init__()
+        self.text = ""
+        self.feed(markup)
+        self.close()
+        self.lines = [line.strip() for line in self.text.split("\n") if line.strip()]
+
+    def handle_endtag(self, tag, *_):
+        self.text += "\n" * (tag not in ("a", "b", "em", "i", "img", "script", "span", "style"))
+
+    handle_starttag = handle_endtag
+
+    def handle_data(self, data):
+        self.text += data * (self.cdata_elem not in ("script", "style"))
 
 
 def test_the_job_equals_brute_force(spark, sample_dir):
     pages = [
-        (row["page_id"], urlsplit(row["url"]).hostname, visible_text(row["html"]).split("\n"))
+        (row["page_id"], urlsplit(row["url"]).hostname, LineReader(row["html"]).lines)
         for row in read_rows(sample_dir, "pages")
     ]
     totals = Counter(host for _, host, _ in pages)
     held = Counter((host, line) for _, host, lines in pages for line in set(lines))
-    frequent = {
-        key
-        for key, n in held.items()
-        if n >= boilerplate.MIN_PAGES and n / totals[key[0]] > boilerplate.MAX_RATIO
-    }
+    frequent = {key for key, n in held.items() if n > 1 and n / totals[key[0]] > 0.05}
     expected = [
         (page_id, "\n".join(line for line in lines if (host, line) not in frequent))
         for page_id, host, lines in pages

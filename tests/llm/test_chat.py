@@ -111,7 +111,8 @@ def test_no_special_token_is_left_inside_a_turn(spark):
 
 
 def test_loss_spans_cover_the_bytes_of_the_trained_roles(spark):
-    rows = [(1, 0, "user", "银行?"), (1, 1, "tool", "é"), (1, 2, "assistant", "🙂"), (2, 0, "user", "")]
+    rows = [(1, 0, "user", "银行?"), (1, 1, "tool", "é"), (1, 2, "assistant", "🙂")]
+    rows += [(2, 0, "user", "")]
     examples = format_conversations(conversation_turns(spark, rows), CHATML, ["assistant", "tool"])
     masked = {
         row.conv_id: [row.text.encode()[start:stop].decode() for start, stop in row.loss_spans]

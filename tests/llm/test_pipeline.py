@@ -1,13 +1,15 @@
 """What is planted in a corpus never reaches the shards, and what is clean does."""
 
 import random
+import shutil
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
-from pagelake.llm.shards import read_sequences
-from tests.llm.corpus import documents, text_of, with_clashing_columns
+from pagelake.llm import jobs
+from pagelake.llm.shards import read_layout, read_sequences
+from tests.llm.corpus import documents, rows_of, text_of, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -44,3 +46,28 @@ def test_a_stage_passes_an_empty_table_on_with_its_columns(spark, corpus, stage)
     nothing = with_clashing_columns(documents(spark, []))
     result = corpus_pipeline.STAGES[stage][1](spark, nothing, corpus)
     assert (result.dtypes, result.collect()) == (nothing.dtypes, [])
+
+
+def with_documents(spark, corpus: str, folder, rows: list[tuple]) -> str:
+    """A folder with the labels and the benchmark of `corpus`, but other documents."""
+    for name in ("labels.parquet", "benchmark.parquet"):
+        shutil.copytree(f"{corpus}/{name}", folder / name)
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    return str(folder)
+
+
+def test_an_empty_corpus_gives_a_finished_folder_without_shards(spark, corpus, tmp_path):
+    data_dir, shards = with_documents(spark, corpus, tmp_path, []), f"{tmp_path}/shards"
+    assert corpus_pipeline.run(spark, data_dir, shards).isEmpty()
+    assert list(read_sequences(shards)) == []
+
+
+def test_two_million_spaces_and_repeated_rows_pass_through_everything(spark, corpus, tmp_path):
+    rows = [(1, f"a{' ' * 2_000_000}b", "en")] * 2 + [(None, "c", "en"), (2, None)]
+    data_dir, shards = with_documents(spark, corpus, tmp_path, rows), f"{tmp_path}/shards"
+    index = corpus_pipeline.run(spark, data_dir, shards).collect()
+    assert {doc_id for row in index for doc_id in row.doc_ids} == {1, 2, None}
+    assert read_layout(shards).n_tokens == 2_000_001 + 1 + 3
+
+    for job in (jobs.token_counts, jobs.substring_dedup, jobs.language_id, jobs.quality_outliers):
+        assert [row[0] for row in rows_of(job(spark, data_dir))] == [None, 1, 1, 2]
