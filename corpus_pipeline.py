@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 corpus tables, in which it finds labels and benchmark items. All but the last return documents
-with the columns that they were given.
+with the columns that they were given, whatever their names. Texts of any length count in full, and
+an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -18,29 +19,50 @@ from pagelake.storage.paths import Scratch, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier chain, trained on the labelled ones, calls toxic."""
+    """Drop the documents that a classifier chain, trained on the labelled ones, calls toxic.
+
+    A null or empty text holds no evidence and gets the base rate. A probability of exactly one half
+    stays. Repeated rows and rows without an id are judged like any other.
+    """
     return drop_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word shingles."""
+    """Keep one document of each group that shares 80% of its five-word shingles.
+
+    That is the one with the smallest id, null counting as the largest; among equal ids a hash of
+    the text decides. Exactly 80% links. Texts without words are linked with nothing, but of rows
+    that agree in id and text only one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark, with up to a fifth of it edited.
+
+    Null and empty texts stay. Repeated rows stay or go together, and rows that merely share an id,
+    or have none, are judged each by its own text.
+    """
     return drop_leaks(docs, find_leaks(docs, jobs.load_table(spark, sf_dir, "benchmark")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words."""
+    """Leave out or repeat documents until each source has its share of the words.
+
+    A null source is a source, and a null text has no words. Repeated rows share one decision, and
+    a hash decides between documents of equal size, so that reruns agree.
+    """
     return apply_mix(docs, jobs.mix_plan(docs))
 
 
 def write_token_shards(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the shards, by default to scratch space, and return their index of sequences."""
+    """Write the shards, by default to scratch space, and return their index of sequences.
+
+    Every row is written, repeated or not, in the order of a keyed hash. A null or empty text is the
+    end id alone, and a long one runs on over many sequences.
+    """
     return jobs.shard_documents(docs, output_dir)
 
 
@@ -59,7 +81,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     What a stage keeps is written as Parquet and read again, so a lost executor repeats no stage.
     """
     *filters, (_, write) = STAGES
-    docs = jobs.load_texts(spark, sf_dir)
+    docs = jobs.load_table(spark, sf_dir)
     with Scratch(spark, "corpus") as scratch:
         for name, apply in filters:
             with scratch_scope(spark):
