@@ -34,18 +34,25 @@ def infer_types(responses: DataFrame) -> DataFrame:
 
     `n_values` counts the non-null cells, `n_chunks_differing` the chunks whose cells alone would
     give another type, and `field_index` is the earliest place at which a page lists the field.
-    Each response is reduced to a few numbers per field where it is read, so no body is shuffled.
+    Cells are spread out and summed up again within generated code, where a response is read, so
+    that only a few numbers per field are shuffled.
     """
-    described = decode(responses, "variant").where("code = 0").select(
-        "response_id", "api_name", "chunk_id", per_field(_tally_kinds).alias("described")
+    cells = (
+        decode(responses, "variant")
+        .select("*", F.posexplode("fields").alias("field_index", "field_name"))
+        .where("array_position(fields, field_name) = field_index + 1")
+        .select("*", F.posexplode_outer("items").alias("item_index", "item"))
+        .withColumn("cell_type", F.expr("schema_of_variant(get(item, field_index))"))
     )
+    kind, n_copies = _kind_of(F.col("cell_type")), F.count_if(F.zeroifnull("item_index") == 0)
     per_chunk = (
-        described.distinct()
-        .select("api_name", "chunk_id", F.inline("described"))
+        cells.withColumn("kind", kind)
+        .groupBy("api_name", "chunk_id", "response_id", "field_name", "field_index")
+        .agg(F.bit_or("kind").alias("kinds"), (F.count("kind") / n_copies).alias("n_values"))
         .groupBy("api_name", "field_name", "chunk_id")
         .agg(
-            F.bit_or("summary.kinds").alias("kinds"),
-            F.sum("summary.n_values").alias("n_values"),
+            F.bit_or("kinds").alias("kinds"),
+            F.sum(F.col("n_values").cast("long")).alias("n_values"),
             F.min("field_index").alias("field_index"),
         )
         .withColumn("chunk_type", F.when(F.col("n_values") > 0, _type_of(F.col("kinds"))))
@@ -61,20 +68,13 @@ def infer_types(responses: DataFrame) -> DataFrame:
     )
 
 
-def _tally_kinds(cells: Column) -> Column:
-    def add(tally: Column, variant_type: Column) -> Column:
-        kind = (
-            F.when(variant_type == "BIGINT", _INTEGER)
-            .when(variant_type.startswith("DECIMAL") | (variant_type == "DOUBLE"), _OTHER_NUMBER)
-            .when(variant_type == "BOOLEAN", _BOOLEAN)
-            .otherwise(_OTHER)
-        )
-        kinds, n_values = tally["kinds"].bitwiseOR(kind), tally["n_values"] + 1
-        return F.struct(kinds.alias("kinds"), n_values.alias("n_values"))
-
-    types = F.transform(cells, lambda cell: F.schema_of_variant(cell))
-    nothing = F.struct(F.lit(0).alias("kinds"), F.lit(0).alias("n_values"))
-    return F.aggregate(F.filter(types, lambda name: name != "VOID"), nothing, add)
+def _kind_of(variant_type: Column) -> Column:
+    return (
+        F.when(variant_type.startswith("DECIMAL") | (variant_type == "DOUBLE"), _OTHER_NUMBER)
+        .when(variant_type == "BIGINT", _INTEGER)
+        .when(variant_type == "BOOLEAN", _BOOLEAN)
+        .when(variant_type != "VOID", _OTHER)
+    )
 
 
 def _type_of(kinds: Column) -> Column:
