@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pagelake.catalog import BAR_KEY, BAR_KEY_SCHEMA
 from pagelake.functions.params import row_count_param, start_offset
 from pagelake.landing.items import to_rows
-from pagelake.landing.pages import PAGE, SERIAL_STOP_REASON, good_pages, summarise_chunks
+from pagelake.landing.pages import CONCURRENT_END, PAGE, SERIAL_STOP_REASON, good_pages
 from pagelake.operators.groups import fold_earlier, id_block, sum_earlier
 from pagelake.storage.paths import stage
 
@@ -113,35 +113,33 @@ def cut_short(chunks: DataFrame, facts: DataFrame) -> DataFrame:
     `stopped`. `resume_offset` is the first offset that no page covers. `chunks` are joined to their
     runs.
     """
-    facts = stage(facts, "pages")
-    open_ended = summarise_chunks(facts).where("failure IS NULL AND end_offset IS NULL")
-    page = F.max(F.struct("page_offset", "page_limit", "n_rows", "has_more")).alias("page")
-    furthest = facts.groupBy("chunk_id").agg(page).where("page.has_more")
     start = start_offset(F.col("params"))
+    pages = stage(facts.join(chunks.select("chunk_id", start.alias("start")), "chunk_id"), "pages")
+    folds = {
+        "reach": (F.max, F.expr("page_offset + n_rows")),
+        "previous": (F.max, F.struct("page_offset", "n_rows")),
+    }
+    swept = fold_earlier(pages, ["chunk_id"], ["page_offset"], folds, id_block("page_offset"))
+    closes = f"code IS DISTINCT FROM 0 OR {CONCURRENT_END} OR n_rows + previous.n_rows = 0"
+    first_gap = "min(greatest(reach, start)) FILTER (WHERE page_offset > greatest(reach, start))"
+    summaries = swept.groupBy("chunk_id").agg(
+        F.expr(f"count_if({closes}) = 0 AS is_open"),
+        F.count("*").alias("n_pages"),
+        F.max(F.struct("page_offset", "page_limit", "n_rows", "has_more")).alias("page"),
+        F.expr(f"nvl({first_gap}, max(greatest(page_offset + n_rows, start))) AS resume_offset"),
+    )
     reason = """
         CASE WHEN NOT auto_paging OR limit_per_request = 0 OR page.page_limit IS NULL THEN 'unpaged'
              WHEN n_pages >= max_pages THEN 'max_pages'
              ELSE 'stopped'
         END
     """
-    cut = stage(
-        chunks.join(furthest.join(open_ended, "chunk_id"), "chunk_id")
+    return (
+        chunks.join(summaries.where("is_open AND page.has_more"), "chunk_id")
         .withColumn("stop", start + row_count_param(F.col("params"), "limit"))
         .where("stop IS NULL OR page.page_offset + page.n_rows < stop")
-        .select("chunk_id", "run_id", F.expr(reason).alias("reason"), start.alias("start")),
-        "cut-short",
+        .select("chunk_id", "run_id", F.expr(reason).alias("reason"), "resume_offset")
     )
-    return cut.join(_first_uncovered(facts, cut), "chunk_id").drop("start")
-
-
-def _first_uncovered(facts: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Each chunk's lowest offset from its `start` on that no page holds, as `resume_offset`."""
-    pages = facts.join(chunks.select("chunk_id", "start"), "chunk_id")
-    folds = {"reach": (F.max, F.expr("page_offset + n_rows"))}
-    swept = fold_earlier(pages, ["chunk_id"], ["page_offset"], folds, id_block("page_offset"))
-    first_gap = "min(greatest(reach, start)) FILTER (WHERE page_offset > greatest(reach, start))"
-    resume = f"nvl({first_gap}, max(greatest(page_offset + n_rows, start))) AS resume_offset"
-    return swept.groupBy("chunk_id").agg(F.expr(resume))
 
 
 def bars_on_several_pages(responses: DataFrame) -> DataFrame:
