@@ -176,7 +176,7 @@ class Fetcher:
             offset, previous = lane.offset_after(offset, limit, call["n_rows"]), call
 
     def _hand_back(self, lane: Lane, offset: int, n_pages: int, last: dict | None) -> dict | None:
-        """The row that defers a lane, if it must not begin, is due to be split or is out of time."""
+        """The row that defers a lane which must not begin, is due to be split or is out of time."""
         deferred = {"page_offset": offset, "outcome": "deferred"}
         if not n_pages and self._signals and lane.turn and self._signals.came_before(*lane.turn):
             return deferred

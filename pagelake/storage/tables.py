@@ -81,7 +81,7 @@ class Versions:
             number += 1
 
     def _last_known(self) -> int:
-        """The number of a committed version. Only a missing or half-written hint costs a listing."""
+        """A committed version's number. Only a missing or half-written hint costs a listing."""
         with suppress(Py4JJavaError):
             hint = read_text(self._spark, f"{self._path}/{_HINT}") or ""
             if hint.endswith((_FULL, _ADDED)):

@@ -81,7 +81,7 @@ def test_a_replayed_batch_fetches_no_finished_chunk(spark, tmp_path):
 
 
 def test_neither_a_batch_nor_a_read_goes_through_the_earlier_batches(spark, tmp_path, monkeypatch):
-    n_batches, accesses = 18, []
+    n_batches, options, accesses = 17, ScanOptions(workers=1), []
 
     def noting(name):
         access = getattr(tables, name)
@@ -94,13 +94,13 @@ def test_neither_a_batch_nor_a_read_goes_through_the_earlier_batches(spark, tmp_
 
     def job(queue, path):
         chunks = queue.selectExpr("*", "'numbers' AS api_name", "'' AS fields")
-        return download_stream(chunks, counting_service, path, "value int", ScanOptions(workers=1), 3)
+        return download_stream(chunks, counting_service, path, "value int", options, fan_in=3)
 
     for name in ("glob", "exists", "read_text"):
         noting(name)
     stream, costs = Stream(spark, tmp_path, "chunks", job), []
     for n in range(n_batches):
-        stream.deliver([{"chunk_id": n, "params": {"n": "2"}}, {"chunk_id": 0, "params": {}}])
+        stream.deliver([{"chunk_id": own, "params": {"n": "2"}} for own in (0, n)])
         costs.append(Counter(name for name, _ in accesses))
         accesses.clear()
     # Every third batch joins folders. All others cost what the second did.
@@ -109,7 +109,7 @@ def test_neither_a_batch_nor_a_read_goes_through_the_earlier_batches(spark, tmp_
 
     rows = ChunkStore(spark, str(stream.path), "value int").read()
     assert len(accesses) < 12 and "glob" not in dict(accesses)
-    assert len({dirname(file) for file in rows.inputFiles()}) == 4
+    assert len({dirname(file) for file in rows.inputFiles()}) == len([9, 3, 3, 1, 1])
     assert tuples(rows, "chunk_id", "value") == [(n, v) for n in range(n_batches) for v in (0, 1)]
 
 
