@@ -109,7 +109,8 @@ def test_neither_a_batch_nor_a_read_goes_through_the_earlier_batches(spark, tmp_
 
     rows = ChunkStore(spark, str(stream.path), "value int").read()
     assert len(accesses) < 12 and "glob" not in dict(accesses)
-    assert len({dirname(file) for file in rows.inputFiles()}) == len([9, 3, 3, 1, 1])
+    # The rows and the manifest each lie in folders of 9, 3, 3, 1 and 1 batches.
+    assert len({dirname(file) for file in rows.inputFiles()}) == 2 * 5
     assert tuples(rows, "chunk_id", "value") == [(n, v) for n in range(n_batches) for v in (0, 1)]
 
 
