@@ -83,6 +83,18 @@ def slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.R
             yield batch.slice(start, stop - start)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by a `key` anew, so that no group is divided."""
+    rest = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*rest, batch])
+        last_group = pc.index(rows[key], rows[key][-1]).as_py()
+        if last_group:
+            yield rows[:last_group]
+        rest = [rows[last_group:]]
+    yield from rest
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema in DDL."""
     return to_arrow_schema(as_struct(schema))

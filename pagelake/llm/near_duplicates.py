@@ -8,12 +8,14 @@ such pair is accounted for without ever being listed, since one bucket may hold
    groups of copies, at a cost linear in their size.
 2. Only a bucket that still holds several components can hide a further link, and such a link
    needs a *stray*, a node outside the bucket's largest component. Counts of shared shingles rule
-   out most strays. The blocks of the others are verified against all blocks of their buckets.
+   out most strays. The sketches of the others are held against those in their buckets, and only
+   the nodes that come close to one another are verified.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -31,17 +33,19 @@ from pagelake.llm.frames import (
     keyed_texts,
     map_slices,
     per_partition,
+    whole_groups,
 )
 from pagelake.llm.sketches import ShingleSets, band_keys
-from pagelake.llm.words import Words, running_total
+from pagelake.llm.words import Words, flat_bytes, ranges, run_starts, running_total
 from pagelake.operators.groups import join_summary
 from pagelake.storage.paths import Scratch, stage
 
-BLOCK_DOCS = 1024
+BLOCK_DOCS = 256
 # A longer document takes the room of several in a block.
 _DOC_BYTES = 2048
 # One node in this many is also verified in the home of a bucket drawn from its own.
 _ENVOY_EVERY = 4
+_PAIRS_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -50,6 +54,7 @@ class Similarity:
 
     Shingles are runs of `shingle_words` words, with A to Z in lower case. There are as many bands
     of `band_bins` bins as it takes to miss a pair right at the threshold with chance `miss_rate`.
+    Whole sketches rule such a pair out with less than that chance again.
     """
 
     shingle_words: int = 5
@@ -69,6 +74,22 @@ class Similarity:
         miss = 1 - self.threshold**self.band_bins
         return math.ceil(math.log(self.miss_rate, miss)) if miss else 1
 
+    @property
+    def n_bins(self) -> int:
+        """The length of a sketch."""
+        return self.n_bands * self.band_bins
+
+    @property
+    def least_agreement(self) -> int:
+        """The bins in which the sketches of a linked pair agree at least, by Chernoff's bound."""
+
+        def surprise(n_equal: int) -> float:
+            sides = (n_equal, self.threshold), (self.n_bins - n_equal, 1 - self.threshold + 1e-12)
+            return sum(n * math.log(n / self.n_bins / chance) for n, chance in sides if n)
+
+        below = range(int(self.threshold * self.n_bins))
+        return sum(surprise(n_equal) > -math.log(self.miss_rate) for n_equal in below)
+
     @property
     def ratio(self) -> tuple[int, int]:
         """The threshold as a fraction, so that a pair exactly at it is linked."""
@@ -126,7 +147,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def sketch(doc_ids: pa.Array, text_hashes: pa.Array, texts: pa.Array):
         sets = ShingleSets.hashed(_words(texts), similarity.shingle_words)
-        keys = band_keys(sets.sketch(n_bands * similarity.band_bins), n_bands)
+        keys = band_keys(sets.sketch(similarity.n_bins), n_bands)
         buckets = pa.ListArray.from_arrays(running_total(np.full(len(keys), n_bands)), keys.ravel())
         loads = np.maximum(1, pc.binary_length(texts).to_numpy() / _DOC_BYTES)
         return doc_ids, text_hashes, sets.sizes, loads, sets.digests(), buckets
@@ -165,8 +186,11 @@ class _LinkSearch:
             unsettled = self._unsettled(unsettled.join(loners, "node", "left_anti"))
         if unsettled.isEmpty():
             return roots
-        unsettled = self._part_families(unsettled, candidates)
-        links = self._verify(self._stray_tiles(unsettled, candidates), candidates)
+        close = self._close_groups(self._part_families(unsettled, candidates), candidates)
+        close, left = self.scratch.stage_and_tally(close, n_seats=F.count("*"))
+        if not left["n_seats"]:
+            return roots
+        links = self._verify(self._stray_tiles(close, candidates), candidates)
         return connected_components(roots.unionByName(links), self.scratch)
 
     def _blocks(self, nodes: DataFrame, group: list[str]) -> DataFrame:
@@ -268,6 +292,38 @@ class _LinkSearch:
         schema = ", ".join(f"{name} long" for name in [*ids, "shingle"])
         return map_slices(nodes.select(*ids, "text"), shingle, schema)
 
+    def _close_groups(self, seats: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Replace each bucket by the groups in it that whole sketches cannot tell apart.
+
+        Pages from one template share buckets by the thousand, yet hardly any two are linked. This
+        parts them on a byte for each bin, so that no text travels for them.
+        """
+        similarity, least_agreement = self.similarity, self.similarity.least_agreement
+
+        def sketch(nodes: pa.Array, texts: pa.Array):
+            sets = ShingleSets.hashed(_words(texts), similarity.shingle_words)
+            return nodes, list(map(bytes, sets.sketch(similarity.n_bins).astype(np.uint8)))
+
+        def regroup(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in whole_groups(batches, "tile"):
+                sketches = np.frombuffer(flat_bytes(rows["sketch"])[0], np.uint8)
+                sketches, groups = sketches.reshape(len(rows), -1), np.arange(len(rows))
+                for left, right in _stray_pairs(rows):
+                    close = (sketches[left] == sketches[right]).sum(axis=1) >= least_agreement
+                    ends = groups[left[close]], groups[right[close]]
+                    groups = local_roots(len(rows), *ends)[groups]
+                grouped = rows.select(kept).append_column("group", rows["node"].take(groups))
+                yield grouped.filter(np.bincount(groups)[groups] > 1)
+
+        kept = ["tile", "node", "stray", "largest"]
+        texts = candidates.join(per_partition(seats.select("node").distinct()), "node")
+        sketched = map_slices(texts.select("node", "text"), sketch, "node long, sketch binary")
+        blocks = self._blocks(seats.withColumn("load", F.lit(1)), ["bucket", "stray"])
+        tiles = _meetings(self.scratch.stage(blocks)).select(*kept, "root").join(sketched, "node")
+        ordered = tiles.repartition("tile").sortWithinPartitions("tile", F.desc("stray"), "node")
+        groups = ordered.mapInArrow(regroup, tiles.select(*kept, F.expr("node AS group")).schema)
+        return groups.select(F.xxhash64("tile", "group").alias("bucket"), *kept[1:])
+
     def _stray_tiles(self, seats: DataFrame, candidates: DataFrame) -> DataFrame:
         """Bring each stray together with the rest of its buckets, two blocks to a tile.
 
@@ -278,14 +334,7 @@ class _LinkSearch:
         loaded = nodes.join(candidates.select("node", "load"), "node")
         blocks = self._blocks(loaded, ["host", "ever_stray"]).select("node", "block")
         everyone = self.scratch.stage(seats.select("bucket", "node", "stray").join(blocks, "node"))
-        strays = everyone.where("stray")
-
-        def visit(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
-            others = hosts.select("bucket", F.col("block").alias("other")).distinct()
-            tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
-            return visitors.join(others, "bucket").select(tile.alias("tile"), "node")
-
-        return visit(strays, everyone).unionByName(visit(everyone.where("NOT stray"), strays))
+        return _meetings(everyone).select("tile", "node")
 
     def _verify(self, tiles: DataFrame, candidates: DataFrame) -> DataFrame:
         """Compare the full sets within each tile, and link each node to the least it reaches."""
@@ -305,6 +354,30 @@ class _LinkSearch:
         return filled.groupBy("tile").applyInArrow(link, LINKS)
 
 
+def _meetings(seats: DataFrame) -> DataFrame:
+    """Each seat in a `tile` with every `block` of its bucket, unless neither holds a stray."""
+
+    def visit(visitors: DataFrame, hosts: DataFrame) -> DataFrame:
+        others = hosts.select("bucket", F.col("block").alias("other")).distinct()
+        tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
+        return visitors.join(others, "bucket").withColumn("tile", tile)
+
+    strays = seats.where("stray")
+    return visit(strays, seats).unionByName(visit(seats.where("NOT stray"), strays))
+
+
+def _stray_pairs(seats: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of each stray and of later seats of other components in its tile, some at a time."""
+    tiles, roots = seats["tile"].to_numpy(), seats["root"].to_numpy()
+    strays = np.flatnonzero(seats["stray"].to_numpy(zero_copy_only=False))
+    n_later = np.searchsorted(tiles, tiles[strays], "right") - strays - 1
+    cuts = run_starts(np.cumsum(n_later) // _PAIRS_AT_ONCE)[1:]
+    for some, counts in zip(np.split(strays, cuts), np.split(n_later, cuts)):
+        left, right = np.repeat(some, counts), ranges(some + 1, counts)
+        apart = roots[left] != roots[right]
+        yield left[apart], right[apart]
+
+
 def _words(texts: pa.Array) -> Words:
     return Words.split(pc.ascii_lower(texts))
 

@@ -103,6 +103,37 @@ def test_large_families_that_share_buckets_are_not_compared_pair_by_pair(
     assert sum(compared) < 6 * len(rows)
 
 
+def templated_pages(n_pages: int) -> list[tuple]:
+    """Pages with one long header, and six slots that each take one of 30 stock phrases."""
+    rng = random.Random(31)
+    header, slots = text_of(rng, 100), [[text_of(rng, 15) for _ in range(30)] for _ in range(6)]
+    return [(n, " ".join([header, *map(rng.choice, slots)])) for n in range(n_pages)]
+
+
+def test_pages_of_one_template_are_parted_before_their_texts_are_compared(spark, monkeypatch):
+    rows, compared, verify = templated_pages(1500), [], near_duplicates._LinkSearch._verify
+    rows += [(2000 + n, text.rsplit(" ", 36)[0]) for n, text in rows[:40]]
+
+    def counting(search, tiles, candidates):
+        sizes = tiles.distinct().groupBy("tile").count()
+        compared.append(sizes.selectExpr("sum(count * (count - 1) / 2)").first()[0])
+        return verify(search, tiles, candidates)
+
+    monkeypatch.setattr(near_duplicates._LinkSearch, "_verify", counting)
+    groups = rows_of(near_duplicate_groups(documents(spark, rows), Similarity(2)))
+    assert groups == brute_force(rows, 2)
+    at_home, of_strays = compared
+    assert at_home < near_duplicates.BLOCK_DOCS * len(rows)
+    assert of_strays < 0.1 * len(rows) ** 2 / 2
+
+
+def test_sketches_at_the_threshold_agree_enough():
+    words, similarity = [f"w{n}" for n in range(1000)], Similarity(1)
+    sets = ShingleSets.hashed(Words.split(pa.array(map(" ".join, [words[:900], words[100:]]))), 1)
+    agreements = [np.equal(*sets.sketch(similarity.n_bins, seed)).sum() for seed in range(2000)]
+    assert 0.6 * similarity.n_bins < similarity.least_agreement <= min(agreements)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     rng = random.Random(18)
     first, second, third = (text_of(rng, 100) for _ in range(3))
