@@ -62,9 +62,11 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def training_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def training_shards(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
+) -> DataFrame:
     """Write all documents as token sequences in training order, and return their index."""
-    return shard_documents(load_table(spark, data_dir), output_dir)
+    return shard_documents(load_table(spark, data_dir), output_dir, **options)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +115,12 @@ def mix_plan(docs: DataFrame) -> DataFrame:
 
 
 def shard_documents(
-    docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None
+    docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None, **options
 ) -> DataFrame:
-    """Write shards of `docs` to `output_dir`, by default a new folder in scratch space."""
+    """Write shards of `docs` to `output_dir`, by default a new folder in scratch space.
+
+    `options` go to `write_shards`. Give a corpus of many terabytes more `stream_buckets`.
+    """
     vocabulary = Vocabulary.load(tokenizer_file(TRAINING_VOCABULARY, tokenizer_dir))
-    return write_shards(docs, vocabulary, output_dir or scratch_path(docs.sparkSession, "shards"))
+    folder = output_dir or scratch_path(docs.sparkSession, "shards")
+    return write_shards(docs, vocabulary, folder, **options)
