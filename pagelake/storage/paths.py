@@ -173,8 +173,13 @@ def replaced_file(filesystem: pyarrow.fs.FileSystem, path: str) -> Iterator[pyar
     """Write a file under a hidden name first, so that no reader ever sees half of it."""
     draft = f"{dirname(path)}/.{uuid.uuid4().hex}.draft"
     filesystem.create_dir(dirname(path))
-    with filesystem.open_output_stream(draft) as file:
-        yield file
+    file = filesystem.open_output_stream(draft)
+    try:
+        with file:
+            yield file
+    except Exception:
+        filesystem.delete_file(draft)
+        raise
     filesystem.move(draft, path)
 
 
