@@ -12,9 +12,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagelake.llm.frames import map_slices, texts_of, whole_text
+from pagelake.llm.frames import map_slices, texts_of, uniform, whole_text
 from pagelake.llm.recurrent import PADDING, Network, train
 from pagelake.llm.words import flat_bytes, run_starts, running_total
+from pagelake.operators.groups import join_summary
 from pagelake.storage.paths import Scratch
 
 UNDETERMINED = "und"
@@ -135,10 +136,13 @@ def _sample(docs: DataFrame, docs_per_language: int, seed: int) -> pa.Table:
     labelled = docs.select(F.col("lang").cast("string"), whole_text())
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
     drawn = usable.withColumn("draw", F.xxhash64(F.lit(seed), "lang", "text"))
-    # Spark ranks within each task first, so a language's task gets only every task's lowest.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = drawn.select("lang", "draw").distinct().withColumn("rank", rank)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(uniform("draw"), "draw"))
     with Scratch(docs.sparkSession, "language") as scratch:
+        draws = scratch.stage(drawn.select("lang", "draw").distinct())
+        # Thinning first leaves little more than the sample to rank, however large a language is.
+        sized = join_summary(draws, draws.groupBy("lang").count(), ["lang"])
+        thinned = sized.where(uniform("draw") * F.col("count") < 1.25 * docs_per_language + 50)
+        ranked = thinned.withColumn("rank", rank)
         lowest = scratch.stage(ranked.where(F.col("rank") <= docs_per_language))
         chosen = drawn.join(lowest, "draw", "left_semi").distinct()
         return chosen.toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -23,8 +24,8 @@ _DIRECTIONS = (slice(None), slice(None, None, -1))
 _CLEARING = np.array([[1e9], [-1e9], [0]])
 
 _LANE_BYTES = 1024
+_LEG_BYTES = 16
 _BLOCK_NUMBERS = 1 << 24
-_STEPS_BETWEEN_COMPARISONS = 16
 _SAME_STATE = 1e-4
 
 _FIRST_RATE, _LAST_RATE = 0.04, 0.004
@@ -65,7 +66,7 @@ class Network:
         for block in blocks[:0:-1]:
             first_text = block[: block.argmax() + 1] if block.max() == PADDING else block
             lanes = _as_lanes(first_text)[::-1, ::-1]
-            from_right.append(self._lane_states(1, lanes, from_right[-1])[-1, -1].copy())
+            from_right.append(self._lane_scores(1, lanes, from_right[-1])[1])
         for block in blocks:
             lanes = _as_lanes(block)
             scores, from_left = self._lane_scores(0, lanes, from_left)
@@ -96,27 +97,27 @@ class Network:
         return loss, slopes
 
     def _lane_scores(self, side: int, lanes: np.ndarray, entry: np.ndarray) -> tuple:
-        states = self._lane_states(side, lanes, entry)
-        return self._scores(side, states), states[-1, -1].copy()
-
-    def _lane_states(self, side: int, lanes: np.ndarray, entry: np.ndarray) -> np.ndarray:
-        """The states along lanes of which each goes on where the one before it ends."""
-        entries = np.zeros((lanes.shape[1], len(entry)), self.readout.dtype)
-        entries[0] = entry
-        states, at_once = self._states(side, lanes, entries), len(entries)
-        while len(stale := 1 + np.flatnonzero(_differ(entries[1:], states[-1, :-1]))):
-            # Ever fewer lanes are redone ahead of their turn, lest a long memory cost their square.
-            stale, at_once = stale[:at_once], max(at_once // 2, 1)
-            state = entries[stale] = states[-1, stale - 1]
-            for first in range(0, len(lanes), _STEPS_BETWEEN_COMPARISONS):
-                steps = slice(first, first + _STEPS_BETWEEN_COMPARISONS)
-                redone = self._states(side, lanes[steps, stale], state)
-                apart = _differ(redone[-1], states[steps][-1, stale])
-                states[steps, stale] = redone
-                stale, state = stale[apart], redone[-1, apart]
-                if not len(stale):
+        """The scores along lanes that each go on from the one before, and the very last state.
+
+        States are kept only between legs of a few steps, so that all work stays in the cache.
+        """
+        legs, at_once = lanes.reshape(-1, _LEG_BYTES, lanes.shape[1]), lanes.shape[1]
+        between = np.full((len(legs) + 1, at_once, len(entry)), np.inf, self.readout.dtype)
+        between[0, 0], between[0, 1:] = entry, 0
+        scores = np.empty((len(legs), _LEG_BYTES, len(self.bias), at_once), self.readout.dtype)
+        due = np.arange(at_once)
+        while len(due):
+            for leg, (before, after) in enumerate(pairwise(between)):
+                some = slice(None) if len(due) == lanes.shape[1] else due
+                states = self._states(side, legs[leg][:, some], before[some])
+                scores[leg][..., some] = self._scores(side, states)
+                due, after[some] = due[_differ(states[-1], after[some])], states[-1]
+                if not len(due):
                     break
-        return states
+            # Ever fewer lanes are redone ahead of their turn, lest a long memory cost their square.
+            due = 1 + np.flatnonzero(_differ(between[0, 1:], between[-1, :-1]))[:at_once]
+            between[0, due], at_once = between[-1, due - 1], max(at_once // 2, 1)
+        return scores.reshape(len(lanes), *scores.shape[2:]), between[-1, -1].copy()
 
     def _states(
         self, side: int, sequences: np.ndarray, state: np.ndarray, tape: list | None = None
@@ -124,21 +125,22 @@ class Network:
         """One direction's state after every step. `tape` collects what the way back needs."""
         embedding, recurrence = self.embedding[side], self.recurrence[side]
         states = np.empty((len(sequences), *state.shape), state.dtype)
-        for symbols, following in zip(sequences, states):
-            signals, recalled = embedding.take(symbols, axis=1), state @ recurrence
-            gates, candidate = signals[:_CANDIDATE], signals[_CANDIDATE]
+        signals, recalled = np.empty((2, 3, *state.shape), state.dtype)
+        gates, candidate = signals[:_CANDIDATE], signals[_CANDIDATE]
+        for symbols, following in zip(sequences.astype(np.intp), states):
+            embedding.take(symbols, axis=1, out=signals, mode="wrap")
+            np.matmul(state, recurrence, out=recalled)
             gates += recalled[:_CANDIDATE]
-            _softsign(gates)
+            _softsign(gates, spare=recalled[:_CANDIDATE])
             gates *= 0.5
             gates += 0.5
-            candidate += gates[_RESET] * recalled[_CANDIDATE]
-            _softsign(candidate)
+            candidate += np.multiply(gates[_RESET], recalled[_CANDIDATE], out=recalled[_RESET])
+            _softsign(candidate, spare=recalled[_RESET])
             if tape is not None:
-                tape.append((state, signals, recalled[_CANDIDATE]))
-            np.subtract(candidate, state, out=following)
-            following *= gates[_UPDATE]
-            following += state
-            state = following
+                tape.append((state, signals.copy(), recalled[_CANDIDATE].copy()))
+            candidate -= state
+            candidate *= gates[_UPDATE]
+            state = np.add(state, candidate, out=following)
         return states
 
     def _scores(self, side: int, states: np.ndarray) -> np.ndarray:
@@ -205,8 +207,8 @@ def _differ(states: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (np.abs(states - others) > _SAME_STATE).any(axis=-1)
 
 
-def _softsign(values: np.ndarray) -> None:
-    scale = np.abs(values)
+def _softsign(values: np.ndarray, spare: np.ndarray) -> None:
+    scale = np.abs(values, out=spare)
     scale += 1
     values /= scale
 
