@@ -27,9 +27,12 @@ _BLOCK_TAGS = (
 )
 # A tag ends at the first `>` outside a quoted attribute value, or else with the page.
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+(?:>|\z)"""
-_HIDDEN = r"<!--.*?(?:-->|\z)|<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z)"
-_BLOCK = rf"(?i)</?(?:{_BLOCK_TAGS})(?=[\s/>]){_TAG_REST}"
-_MARKUP = rf"(?is){_HIDDEN}|({_BLOCK})|<[/!?]?[a-z]{_TAG_REST}"
+_HIDDEN = r"!--.*?(?:-->|\z)|(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z)"
+_BLOCK_NAME = rf"/?(?:{_BLOCK_TAGS})[\s/>]"
+# Both begin with a plain `<`, so that no alternative is tried within text. The first matches all
+# markup, and has a block tag in its groups 2 and 3.
+_MARKUP = rf"<(?is:{_HIDDEN}|(?={_BLOCK_NAME})(?<=(<))({_TAG_REST})|[/!?]?[a-z]{_TAG_REST})"
+_BLOCK = rf"<(?i:(?={_BLOCK_NAME}){_TAG_REST})"
 # A numbered character far beyond Unicode, whose digits may be too many to convert.
 _OVERLONG_NUMBER = re.compile(r"&#[0-9]{99,};?")
 
@@ -44,7 +47,8 @@ def page_texts(pages: DataFrame) -> DataFrame:
     def decode(page_ids: pa.Array, urls: pa.Array, texts: pa.Array):
         return page_ids, urls, [_decoded_lines(text) for text in texts.to_pylist()]
 
-    stripped = F.regexp_replace(F.regexp_replace(whole_text("html"), _MARKUP, "$2"), _BLOCK, "\n")
+    with_blocks = F.regexp_replace(whole_text("html"), _MARKUP, "$2$3")
+    stripped = F.regexp_replace(with_blocks, _BLOCK, "\n")
     columns = pages.select(F.col("page_id").cast("long"), "url", stripped.alias("text"))
     return map_slices(columns, decode, "page_id long, url string, text string")
 

@@ -17,7 +17,7 @@ from pagelake.llm.near_duplicates import Similarity, near_duplicate_groups
 from pagelake.llm.shards import write_shards
 from pagelake.llm.token_counts import count_tokens
 from pagelake.llm.token_ids import Vocabulary
-from pagelake.storage.paths import scratch_path
+from pagelake.storage.paths import scratch_path, stage
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 TRAINING_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -96,7 +96,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_boilerplate(spark: SparkSession, data_dir: str, max_ratio: float = 0.05) -> DataFrame:
     """Extract the text of every page, without the lines on over `max_ratio` of its site's pages."""
-    pages = boilerplate.page_texts(load_table(spark, data_dir, "pages"))
+    pages = stage(boilerplate.page_texts(load_table(spark, data_dir, "pages")), "page-texts")
     return boilerplate.remove_boilerplate(pages, max_ratio)
 
 
