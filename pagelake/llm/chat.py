@@ -117,6 +117,7 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     trained_roles: Sequence[str] = ("assistant",),
+    turns_per_part: int | None = None,
 ) -> DataFrame:
     """One training example per conversation: `conv_id`, `text`, `loss_spans` and `n_escaped`.
 
@@ -125,16 +126,21 @@ def format_conversations(
     is parsed once more, and the job fails rather than return one that differs from its source.
 
     `turn_rows` says what becomes of nulls, ties and repeated rows. Turns are rendered where they
-    are read and shuffled once; an example is one row, so it may have up to 2 GB.
+    are read and shuffled once. An example is one row, so it may have up to 2 GB. For endless
+    conversations give `turns_per_part`: each range of that many turn numbers is then a row with its
+    own `part` number and task, and the parts in order add up to the same text.
     """
-    rendered = turn_rows(turns).withColumn("turn_as", _mildest_rendering(template))
+    rendered, keys = turn_rows(turns).withColumn("turn_as", _mildest(template)), ["conv_id"]
+    if turns_per_part:
+        rendered = rendered.withColumn("part", F.expr(f"turn DIV {turns_per_part:d}"))
+        keys.append("part")
     whole = _joined(F.col("turn_as"), template)
-    so_far = Window.partitionBy("conv_id").orderBy(*TURN_ORDER)
+    so_far = Window.partitionBy(keys).orderBy(*TURN_ORDER)
     end = F.sum(F.octet_length(whole)).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
     stop = F.col("end") - len(template.closing.encode())
     span = F.struct((stop - F.octet_length("turn_as.body")).alias("start"), stop.alias("stop"))
     piece = F.struct("end", whole.alias("text"), F.struct("role", "text").alias("source"))
-    examples = rendered.withColumn("end", end).groupBy("conv_id").agg(
+    examples = rendered.withColumn("end", end).groupBy(keys).agg(
         F.sort_array(F.collect_list(piece)).alias("pieces"),
         F.collect_list(F.when(F.col("role").isin(list(trained_roles)), span)).alias("spans"),
         F.count_if(F.col("turn_as.escaping") > 0).alias("n_escaped"),
@@ -143,7 +149,7 @@ def format_conversations(
     refusal = F.raise_error(F.format_string("conversation %s cannot be read back", "conv_id"))
     checked = F.when(template.parse(text) == F.col("pieces.source"), text).otherwise(refusal)
     return examples.select(
-        "conv_id", checked.alias("text"), F.sort_array("spans").alias("loss_spans"), "n_escaped"
+        *keys, checked.alias("text"), F.sort_array("spans").alias("loss_spans"), "n_escaped"
     )
 
 
@@ -183,7 +189,7 @@ def example_digests(examples: DataFrame, template: ChatTemplate = ChatTemplate()
     )
 
 
-def _mildest_rendering(template: ChatTemplate) -> Column:
+def _mildest(template: ChatTemplate) -> Column:
     """A row's turn under the first escaping with which the parser gives it back unchanged."""
     attempts = [template.render(F.col("role"), F.col("text"), escaping) for escaping in Escaping]
     source = F.array(F.struct("role", "text"))

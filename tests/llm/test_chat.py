@@ -133,6 +133,14 @@ def test_nulls_ties_repeats_and_long_texts_have_their_stated_results(spark):
     assert {row.conv_id: row[1:5] for row in digests} == expected
 
 
+def test_the_parts_of_an_endless_conversation_add_up_to_the_whole(spark):
+    rows = [(1, turn or None, role, text) for _, turn, role, text in marker_soup(CHATML)]
+    turns = conversation_turns(spark, rows)
+    parts = rows_of(format_conversations(turns, CHATML, turns_per_part=500), "part", "text")
+    assert [part for part, _ in parts] == [None, *range(6)]
+    assert "".join(text for _, text in parts) == format_conversations(turns, CHATML).first().text
+
+
 def test_unreadable_text_ends_in_a_null_turn(spark):
     texts = ["", "junk", "### user: a</turn>\n### user: cut", "### user: a ### b</turn>\n"]
     table = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
