@@ -17,10 +17,12 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagelake.operators.groups import earliest_by
+from pagelake.operators.groups import earliest_by, join_summary
 from pagelake.storage.paths import Scratch, stage
 
 SUPPORT = 0.6
+# Models are broadcast while they hold no more numbers than this.
+BROADCAST_NUMBERS = 2_000_000
 
 _INLIER_SHARE = 0.999
 _CONVERGED = 0.02
@@ -51,16 +53,17 @@ def inlier_moments(
     n_dims, keys = len(floors), ["cohort", "start"]
     improved = F.col("previous") - F.col("log_det") > _CONVERGED
     with Scratch(points.sparkSession, "mcd") as scratch:
-        moving, converged = scratch.stage(_first_models(points, floors)), []
+        moving, size = scratch.stage_and_tally(_first_models(points, floors), n=F.count("*"))
+        are_few, converged = size["n"] * (n_dims + 2) ** 2 <= BROADCAST_NUMBERS, []
         while moving is not None:
-            nearest = _nearest_moments(_measured(points, moving, n_dims), n_dims, support)
+            nearest = _nearest_moments(_measured(points, moving, n_dims, are_few), n_dims, support)
             before = nearest.withColumnRenamed("log_det", "previous")
             models = estimate(before, floors, [*keys, "previous"], support)
             models, tally = scratch.stage_and_tally(models, n_improved=F.count_if(improved))
             converged.append(models.where(~improved))
             moving = models.where(improved) if tally["n_improved"] else None
         best = earliest_by(reduce(DataFrame.union, converged), ["cohort"], ["log_det", "start"])
-        measured = _measured(points, scratch.stage(best), n_dims)
+        measured = _measured(points, scratch.stage(best), n_dims, are_few)
         inliers = measured.where(F.col("distance") <= chi_square_quantile(_INLIER_SHARE, n_dims))
         return stage(_moments(inliers, n_dims).drop("start", "log_det"), "mcd")
 
@@ -116,9 +119,17 @@ def _first_models(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     return models.withColumns({"precision": precision, "log_det": F.lit(math.inf)})
 
 
-def _measured(points: DataFrame, models: DataFrame, n_dims: int) -> DataFrame:
+def _measured(points: DataFrame, models: DataFrame, n_dims: int, are_few: bool) -> DataFrame:
+    """Each point's `distance` under its cohort's models. A large cohort stays spread over tasks."""
+    if are_few:
+        paired = points.join(F.broadcast(models), "cohort")
+    else:
+        n_salts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salted = points.withColumn("salt", F.pmod(F.xxhash64("x"), F.lit(n_salts)))
+        copies = salted.select("cohort", "salt").distinct().join(models, "cohort")
+        paired = join_summary(salted, copies, ["cohort", "salt"])
     distance = squared_distance(n_dims).alias("distance")
-    return points.join(models, "cohort").select("cohort", "start", "log_det", "x", distance)
+    return paired.select("cohort", "start", "log_det", "x", distance)
 
 
 def _moments(measured: DataFrame, n_dims: int, *more_keys: Column) -> DataFrame:

@@ -44,7 +44,9 @@ def test_statistics_equal_brute_force_and_need_no_python(spark, capsys):
     assert "Python" not in plan and "InArrow" not in plan
 
 
-def test_a_third_of_outliers_does_not_bend_the_estimate(spark):
+@pytest.mark.parametrize("broadcast_numbers", [robust.BROADCAST_NUMBERS, 0])
+def test_a_third_of_outliers_does_not_bend_the_estimate(spark, monkeypatch, broadcast_numbers):
+    monkeypatch.setattr(robust, "BROADCAST_NUMBERS", broadcast_numbers)
     rng = np.random.default_rng(12)
     covariance = np.array([[1.0, 0.8], [0.8, 1.0]])
     clean = rng.multivariate_normal([5, -2], covariance, 4000)
