@@ -140,9 +140,10 @@ def _sample(docs: DataFrame, docs_per_language: int, seed: int) -> pa.Table:
     with Scratch(docs.sparkSession, "language") as scratch:
         draws = scratch.stage(drawn.select("lang", "draw").distinct())
         # Thinning first leaves little more than the sample to rank, however large a language is.
+        # It is a step of its own, or the ranking would keep Spark from splitting the join.
         sized = join_summary(draws, draws.groupBy("lang").count(), ["lang"])
         thinned = sized.where(uniform("draw") * F.col("count") < 1.25 * docs_per_language + 50)
-        ranked = thinned.withColumn("rank", rank)
+        ranked = scratch.stage(thinned).withColumn("rank", rank)
         lowest = scratch.stage(ranked.where(F.col("rank") <= docs_per_language))
         chosen = drawn.join(lowest, "draw", "left_semi").distinct()
         return chosen.toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
