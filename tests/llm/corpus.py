@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,6 +52,13 @@ def numbered(spark, texts: list) -> DataFrame:
     return documents(spark, list(enumerate(texts)))
 
 
+def corpus_folder(folder: Path, **tables: DataFrame) -> str:
+    """A data folder with the given tables, for a job to read."""
+    for name, rows in tables.items():
+        rows.write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
     return docs.select("*", *[F.lit(name).alias(name) for name in CLASHING])
 

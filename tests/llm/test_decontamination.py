@@ -11,7 +11,16 @@ from hypothesis import strategies as st
 from pagelake.llm import jobs
 from pagelake.llm.decontamination import Tolerance, contamination_report, drop_leaks, find_leaks
 from pagelake.llm.edit_search import closest_match
-from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_of, text_of, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    corpus_folder,
+    documents,
+    numbered,
+    prose,
+    rows_of,
+    text_of,
+    with_clashing_columns,
+)
 from tests.support import read_rows
 
 ITEMS = "item_id long, text string"
@@ -144,3 +153,23 @@ def test_the_job_flags_the_documents_that_quote_an_item(spark, sample_dir):
     quoting = sorted((n,) for n, text in texts.items() if any(item in text for item in items))
     report = jobs.benchmark_leaks(spark, sample_dir)
     assert quoting and rows_of(report.where("edits = 0"), "doc_id") == quoting
+
+
+def test_the_job_equals_brute_force_on_edited_quotations(spark, tmp_path):
+    rng = random.Random(31)
+    items = [prose(rng, length) for length in (4, 12, 31, 70)]
+    texts = [
+        [*prose(rng, 6), *reworded(item, len(item) * percent // 100, rng), *prose(rng, 6)]
+        for item, percent in product(items, (0, 10, 15, 75))
+    ]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        near = [edits for item in items if (edits := edit_table(item, text)[0]) <= len(item) // 5]
+        expected.append((doc_id, bool(near), min(near, default=None)))
+    assert {None, 0} < {edits for *_, edits in expected}
+
+    docs = numbered(spark, list(map(" ".join, texts)))
+    benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), ITEMS)
+    folder = corpus_folder(tmp_path, documents=docs, benchmark=benchmark)
+    report = jobs.benchmark_leaks(spark, folder)
+    assert rows_of(report, "doc_id", "contaminated", "edits") == expected

@@ -11,7 +11,15 @@ import pytest
 
 from pagelake.llm import jobs, language, recurrent
 from pagelake.llm.recurrent import PADDING, Network
-from tests.llm.corpus import documents, numbered, prose, rows_of, text_of, with_clashing_columns
+from tests.llm.corpus import (
+    corpus_folder,
+    documents,
+    numbered,
+    prose,
+    rows_of,
+    text_of,
+    with_clashing_columns,
+)
 from tests.support import read_rows
 
 # The first two use the same letters equally often, so only their order tells them apart.
@@ -144,3 +152,19 @@ def test_the_job_is_accurate_on_the_documents_that_it_holds_out(spark, sample_di
     predicted = jobs.language_id(spark, sample_dir).where("held_out").collect()
     assert {row.doc_id for row in predicted} == held_out
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in predicted]) > 0.97
+
+
+def test_the_job_equals_a_plain_pass_and_learns_nothing_from_held_out_rows(spark, tmp_path):
+    rng, rows = random.Random(32), []
+    held_out = {n for n in range(45) if zlib.crc32(str(n).encode()) % 5 == 0}
+    for n, lang in enumerate([*SYLLABLES] * 15):
+        mixed = f"{text_in(lang, rng, 20)} {text_in('up', rng, 5)}"
+        rows.append((n, mixed, "unseen") if n in held_out else (n, text_in(lang, rng, 20), lang))
+    examples = documents(spark, [row for row in rows if row[0] not in held_out])
+    network, expected = language.train_language_model(examples).network, []
+    for n, text, _ in rows:
+        pooled = plain_chances(network, text.encode()).mean(axis=1)
+        score = pytest.approx(pooled.max(), abs=1e-3)
+        expected.append((n, n in held_out, sorted(SYLLABLES)[pooled.argmax()], score))
+    folder = corpus_folder(tmp_path, documents=documents(spark, rows))
+    assert rows_of(jobs.language_id(spark, folder)) == expected

@@ -11,6 +11,7 @@ import pytest
 from pagelake.llm import jobs, quality, robust
 from tests.llm.corpus import (
     ODD_TEXTS,
+    corpus_folder,
     documents,
     in_order,
     plain_words,
@@ -138,3 +139,18 @@ def test_the_job_agrees_with_labels_that_it_never_reads(spark, sample_dir):
     judged = jobs.quality_outliers(spark, sample_dir).join(labels, "doc_id")
     pairs = Counter(rows_of(judged.where("NOT base_failed"), "quality", "kept"))
     assert pairs[1, True] > 100 * pairs[1, False] and pairs[0, False] > 9 * pairs[0, True]
+
+
+def test_the_job_equals_brute_force_and_rejects_the_planted_outliers(spark, tmp_path):
+    rng = random.Random(33)
+    usual = [text_of(rng, 120) for _ in range(80)]
+    outliers = [" | ".join(prose(rng, 120)), text_of(rng, 120).upper()]
+    texts = [*usual, *outliers, None, "", text_of(rng, 9), f"{text_of(rng, 20)}\n" * 2]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        _, n_words, *_, n_repeat_words = counts = brute_force(doc_id, text)
+        base_failed = n_words < 10 or 100 * n_repeat_words > 20 * n_words
+        expected.append((*counts, base_failed, not base_failed and text not in outliers))
+    docs = documents(spark, [(n, text, "en", "web") for n, text in enumerate(texts)])
+    judged = jobs.quality_outliers(spark, corpus_folder(tmp_path, documents=docs))
+    assert rows_of(judged, *BASE, "base_failed", "kept") == expected
