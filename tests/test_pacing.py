@@ -1,5 +1,6 @@
 """Many workers stay within one quota."""
 
+import pickle
 import random
 import time
 from collections import defaultdict
@@ -77,3 +78,14 @@ def test_a_share_holds_across_restarts_of_a_task(share, steps):
         times.append(pacer.take_turn("daily", share))
         clock.wait(idle_seconds * 1_000_000)
     assert busiest_window(times, 60_000_000) <= share
+
+
+def test_a_pacer_forgets_idle_quotas_and_keeps_a_busy_one():
+    pacer, busy = Pacer(JumpingClock(), 60_000_000), []
+    for account in range(3000):
+        busy.append(pacer.take_turn("busy", 5))
+        pacer.end_turn("busy", 5)
+        pacer.take_turn(account, 1)
+        pacer.end_turn(account, 1)
+    assert all(later - earlier >= 60_000_000 for earlier, later in zip(busy, busy[5:]))
+    assert len(pickle.dumps(pacer)) < 2000
