@@ -24,6 +24,10 @@ _CAP_SCHEMA = (
     "account_id bigint, api_name string, page_cap bigint, previous_cap bigint, since_at timestamp, "
     "witnesses array<struct<sent_at: timestamp, call_id: bigint, cap: bigint>>"
 )
+_CALL_SCHEMA = (
+    "call_id bigint, account_id bigint, api_name string, sent_at timestamp, code int, bucket bigint"
+)
+_STEP_SECONDS = QUOTA_WINDOW_SECONDS // 2
 _WEEK = 7 * SECONDS_PER_DAY
 
 
@@ -37,16 +41,45 @@ def watch_quotas(
 ) -> DataStreamWriter:
     """Alert on each minute, starting at a whole or half minute, in which a pair passed its quota.
 
-    By default a row counts however late it is, so the state is kept for good. `max_lateness`, such
-    as "3 days", lets Spark drop older state, and with it any row that comes later than that.
+    By default a row counts however late it is. All calls are then kept in a table per day, and a
+    batch recounts the days that it touches. With `max_lateness`, such as "3 days", Spark's state
+    store holds just that span instead, and any row that comes later than that is dropped.
     """
     calls = log.select("call_id", *PAIR, "sent_at", "code")
-    if max_lateness is not None:
-        calls = calls.withWatermark("sent_at", max_lateness)
-    length, step = f"{QUOTA_WINDOW_SECONDS} seconds", f"{QUOTA_WINDOW_SECONDS // 2} seconds"
-    usage = (
-        calls.dropDuplicates(["call_id", "sent_at"])
-        .groupBy(*PAIR, F.window("sent_at", length, step))
+
+    def raise_alerts(usage: DataFrame) -> None:
+        alerts = quota_alerts(usage.sparkSession, path)
+        exceeded = with_quota(usage, lines).where("quota > 0 AND n_calls > quota")
+        raised = alerts.read()
+        alerts.append(exceeded.join(raised, raised.columns, "left_anti"))
+
+    def recount(batch: DataFrame) -> None:
+        history = History(batch.sparkSession, f"{path}/calls", _CALL_SCHEMA, F.col("bucket"))
+        if touched := history.extend(_with_buckets(batch)):
+            # One shuffle brings together both the copies of a call and the calls of a burst.
+            minute = time_bucket("sent_at", QUOTA_WINDOW_SECONDS)
+            kept = history.read(touched).withColumn("minute", minute).repartition(*PAIR, "minute")
+            usage = _usage(kept.dropDuplicates([*PAIR, "minute", "call_id", "sent_at"]))
+            raise_alerts(usage.where(time_bucket("window_start", SECONDS_PER_DAY).isin(touched)))
+
+    if max_lateness is None:
+        return for_each_batch(calls, path, recount)
+    recent = calls.withWatermark("sent_at", max_lateness).dropDuplicates(["call_id", "sent_at"])
+    return for_each_batch(_usage(recent), path, raise_alerts).outputMode("update")
+
+
+def _with_buckets(calls: DataFrame) -> DataFrame:
+    """Put each call in the `bucket` of every day on which one of its two windows starts."""
+    earlier = F.col("sent_at") - F.expr(f"INTERVAL {_STEP_SECONDS} SECONDS")
+    days = F.array(*[time_bucket(time, SECONDS_PER_DAY) for time in ("earlier", "sent_at")])
+    timed = calls.dropna(subset="sent_at").withColumn("earlier", earlier)
+    return timed.withColumn("bucket", F.explode(F.array_distinct(days)))
+
+
+def _usage(calls: DataFrame) -> DataFrame:
+    length, step = f"{QUOTA_WINDOW_SECONDS} seconds", f"{_STEP_SECONDS} seconds"
+    return (
+        calls.groupBy(*PAIR, F.window("sent_at", length, step))
         .agg(
             F.count("*").alias("n_calls"),
             F.count_if(is_throttled(F.col("code"))).alias("n_throttled"),
@@ -54,12 +87,6 @@ def watch_quotas(
         .withColumn("window_start", F.col("window.start"))
     )
 
-    def raise_alerts(changed: DataFrame) -> None:
-        exceeded = with_quota(changed, lines).where("quota > 0 AND n_calls > quota")
-        quota_alerts(changed.sparkSession, path).append(exceeded)
-
-    return for_each_batch(usage, path, raise_alerts).outputMode("update")
-
 
 def live_caps(spark: SparkSession, path: str) -> KeyedTable:
     """The table that `watch_caps` keeps current."""

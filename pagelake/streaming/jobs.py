@@ -78,7 +78,7 @@ def stream_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "usage")
     lines = stage(load_lines(spark, data_dir), "limits")
     log = load(spark, data_dir, "request_log").select("call_id", *PAIR, "sent_at", "code")
-    replay(log, lambda arriving: calls.watch_quotas(arriving, lines, path))
+    replay(log, lambda arriving: calls.watch_quotas(arriving, lines, path), stateful=False)
     return calls.quota_alerts(spark, path).read()
 
 

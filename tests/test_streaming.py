@@ -206,3 +206,18 @@ def test_the_files_that_a_batch_reads_do_not_grow_with_the_history(
     else:
         caps = calls.live_caps(spark, str(stream.path)).read()
         assert tuples(caps.selectExpr("previous_cap", seconds("since_at"))) == [(2000, 1)]
+
+
+def test_alerts_span_midnight_without_a_state_store(spark, tmp_path):
+    lines = table(spark, "api_limits", [{"account_id": 1, "api_name": "daily", "rate_limit": 1}])
+    stream = Stream(
+        spark, tmp_path, "request_log", lambda log, path: calls.watch_quotas(log, lines, path)
+    )
+    a, b, c, d = call_rows([{"t": 86_400 + t} for t in (-40, -10, 10, 40)])
+    stream.deliver([a, b, d])
+    stream.deliver([c])
+    stream.deliver([a])
+    alerts = calls.quota_alerts(spark, str(stream.path)).read()
+    found = alerts.selectExpr(seconds("window_start"), "n_calls")
+    assert tuples(found) == [(86_340, 2), (86_370, 2), (86_400, 2)]
+    assert not (stream.path / "checkpoint" / "state").exists()
