@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pagelake.calls import SENDING
 from pagelake.catalog import PAIR
 from pagelake.functions.replies import is_ok, is_throttled
-from pagelake.operators.groups import fold_earlier, join_summary
+from pagelake.operators.groups import fold_earlier
 from pagelake.operators.trailing import trailing_counts
 from pagelake.protocol import QUOTA_WINDOW_SECONDS
 from pagelake.storage.paths import stage
@@ -29,6 +29,7 @@ FEATURE_LEVELS = {
 }
 # The number of calls that the coarser cell's rate counts for.
 _PRIOR_CALLS = 10
+_BEFORE_ALL_CALLS = -(2**62)
 
 
 def call_features(log: DataFrame, lines: DataFrame) -> DataFrame:
@@ -36,19 +37,23 @@ def call_features(log: DataFrame, lines: DataFrame) -> DataFrame:
     calls = log.select(*PAIR, *SENDING, "attempt", "code")
     code = F.col("code")
     tests = {"load": is_ok(code), "recent_throttles": is_throttled(code)}
-    counted = stage(trailing_counts(calls, PAIR, "sent_at", QUOTA_WINDOW_SECONDS, tests), "loads")
-    # What a call teaches is a second row that sorts after every call of the same instant.
-    taught = counted.withColumn("is_lesson", F.explode(F.lit([False, True])))
-    lesson = F.col("is_lesson")
+    loads = trailing_counts(calls, PAIR, "sent_at", QUOTA_WINDOW_SECONDS, tests)
+    timed = loads.withColumn("micros", F.unix_micros("sent_at"))
+    counted = stage(timed.drop("sent_at", "oldest"), "loads")
+    # A pair's stored quota is a row ahead of its calls, which spares shuffling them for a join.
+    quotas = lines.where("rate_limit > 0").select(
+        *PAIR, "rate_limit", F.lit(_BEFORE_ALL_CALLS).alias("micros")
+    )
     folds = {
-        "last_throttle": (F.max, F.when(lesson & is_throttled(code), F.struct("sent_at", "load"))),
-        "proven_load": (F.max, F.when(lesson & is_ok(code), F.col("load"))),
+        "last_throttle": (F.max, F.when(is_throttled(code), F.struct("micros", "load"))),
+        "proven_load": (F.max, F.when(is_ok(code), F.col("load"))),
+        "rate_limit": (F.max, F.col("rate_limit")),
     }
-    informed = fold_earlier(taught, PAIR, ["sent_at", "is_lesson"], folds).where(~lesson)
-    quotas = lines.where("rate_limit > 0").select(*PAIR, "rate_limit")
-    return join_summary(informed, quotas, PAIR, "left").select(
+    known = counted.unionByName(quotas, allowMissingColumns=True)
+    informed = fold_earlier(known, PAIR, ["micros"], folds, with_ties=True)
+    return informed.where(F.col("micros") > _BEFORE_ALL_CALLS).select(
         "call_id",
-        "sent_at",
+        F.timestamp_micros("micros").alias("sent_at"),
         is_throttled(code).alias("throttled"),
         F.expr("int(recent_throttles > 0) AS just_throttled"),
         _load_against(F.col("last_throttle.load")).alias("against_last_throttle"),

@@ -32,10 +32,16 @@ def trailing_counts(
         .agg(own.alias("_own"))
         .withColumn("_step", F.explode(F.lit([-1, 1])))
         .withColumn("_sweep", F.expr(f"-_micros - IF(_step = 1, {span:d}, 0)"))
+        .drop("_micros")
     )
     folds = {name: (F.sum, F.col("_own")[name] * F.col("_step")) for name in tests}
-    folds["_oldest"] = (F.min, F.col("_micros"))
-    swept = fold_earlier(events, keys, ["_sweep", "_step"], folds).where("_step = -1")
+    # Times make up most of what is shuffled, so they travel only as `_sweep`.
+    folds["_last_start"] = (F.max, F.expr("IF(_step = 1, _sweep, NULL)"))
+    swept = (
+        fold_earlier(events, keys, ["_sweep", "_step"], folds)
+        .where("_step = -1")
+        .withColumns({"_micros": -F.col("_sweep"), "_oldest": -F.col("_last_start") - span})
+    )
     counts = [(F.col(name) - F.col("_own")[name]).alias(name) for name in tests]
     oldest = F.expr("timestamp_micros(IF(_oldest < _micros, _oldest, NULL)) AS oldest")
     counted = rows.join(swept.select(*instant, *counts, oldest), instant)

@@ -133,3 +133,14 @@ def test_numbers_that_json_cannot_carry_are_packed_as_null(spark):
     rows = spark.createDataFrame(list(enumerate([math.nan, -math.inf, 2.0])), "id long, x double")
     (block,) = pack_items(rows, [], "id", ["id", "x"], 10).collect()
     assert json.loads(block.payload)["items"] == [[0, None], [1, None], [2, 2.0]]
+
+
+def test_tied_rows_are_not_earlier_than_each_other(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rng = random.Random(3)
+    rows = [(n, rng.choice("ab"), rng.randrange(-20, 20)) for n in range(300)]
+    frame = spark.createDataFrame(rows, "n long, k string, t long")
+    folded = groups.fold_earlier(frame, ["k"], ["t"], {"sum": (F.sum, F.col("n"))}, with_ties=True)
+    earlier = [[n for n, k, t in rows if k == key and t < time] for _, key, time in rows]
+    expected = [sum(own) if own else None for own in earlier]
+    assert tuples(folded, "n", "sum") == list(enumerate(expected))
