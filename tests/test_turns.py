@@ -1,10 +1,14 @@
 """A worker that serves many quotas takes turns only as far as their waits call for it."""
 
+from datetime import timedelta
 from itertools import accumulate
 
+import pytest
+
 from pagelake import ScanOptions, scan
+from pagelake.sources.lanes import first_lanes, next_lanes
 from pagelake.sources.pacing import Clock
-from tests.support import counting_service, tuples
+from tests.support import JumpingClock, counting_service, tuples
 
 CHUNKS = "chunk_id long, account_id long, api_name string, fields string, params map<string,string>"
 
@@ -30,3 +34,35 @@ def test_few_chunks_are_under_way_however_many_accounts_wait(spark):
     under_way = accumulate({0: 1, 1: 0, 2: -1}[offset] for _, offset in sorted(calls))
     assert len(calls) == 600
     assert 1 < max(under_way) <= 10
+
+
+def test_the_waits_of_different_batches_overlap(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    chunks = spark.createDataFrame([(n, n, "numbers", "", {"n": "10"}) for n in range(12)], CHUNKS)
+    options = ScanOptions(page_size=1, quota=1, workers=1, clock=JumpingClock())
+    calls = tuples(scan(chunks, counting_service, options).responses, "sent_at", "account_id")
+    assert len(calls) == 120
+    assert calls[-1][0] - calls[0][0] < timedelta(minutes=10)
+
+
+@pytest.mark.parametrize("leg_seconds", [0, 600])
+def test_no_row_is_lost_and_no_quota_overdrawn_across_batches(spark, settings, leg_seconds):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 1})
+    limits = [2, 0, 1, 0, 2] * (6 if leg_seconds else 1)
+    rows = [(n, n % 2, "numbers", "", {"n": "9", "limit": str(k)}) for n, k in enumerate(limits)]
+    options = ScanOptions(
+        page_size=1, quota=1, workers=1, leg_seconds=leg_seconds, clock=JumpingClock()
+    )
+    pulled = scan(spark.createDataFrame(rows, CHUNKS), counting_service, options)
+    expected = [(n, value) for n, limit in enumerate(limits) for value in range(limit)]
+    assert tuples(pulled.rows("value int"), "chunk_id", "value") == expected
+    calls = tuples(pulled.responses, "account_id", "sent_at")
+    gaps = [b[1] - a[1] for a, b in zip(calls, calls[1:]) if a[0] == b[0]]
+    assert len(calls) == len(expected) and min(gaps) >= timedelta(minutes=1)
+
+
+def test_a_chunk_is_split_into_no_more_lanes_than_it_has_pages_left(spark):
+    options = ScanOptions("parallel", page_size=10, max_pages=3, workers=12)
+    lanes = first_lanes(spark.createDataFrame([(0, 0, "numbers", "", {})], CHUNKS), options)
+    deferred = lanes.selectExpr("*", "10L AS page_offset", "bigint(NULL) AS page_limit")
+    assert tuples(next_lanes(deferred, options), "_lane.offset") == [(10,), (20,)]
