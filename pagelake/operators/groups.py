Shuffle the stored bars less often in reconcile_chunks

Symptom: reconcile_chunks wrote 246 MB of shuffle and read 276 MB for 0.06 GB of input.
Evidence: After grouping the bars, match_chunks shuffled each one under both its code and its date as a wide row (86 MB), then the whole table again to find the rows of repeated bars (29 MB, read twice).
Fix: Number repeats in the first shuffle, so one narrow join serves single and repeated bars, and send on only what a chunk can use: a bar goes under its date only if a chunk looks that date up, and chunks without offset or limit skip the offset join. A heavily repeated bar is still numbered block by block.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 976 -> 800 s, shuffle 2.87 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.60 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 541 -> 340 MB; at 6 GB of input CPU 3785 -> 2782 s, shuffle 18.82 -> 9.24 GB, spill 0.89 -> 0.13 GB, read 4.25 -> 3.51 GB, longest task 23 -> 34 s, peak JVM execution memory of a task 1478 -> 1040 MB; with hot keys, at 1 GB of input CPU 808 -> 785 s, shuffle 2.45 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.57 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 575 -> 340 MB.

@@ -19,6 +19,7 @@ Fold = tuple[Callable[[Column], Column], Column]
 # A block of distinct whole numbers that agree in all but this many bits has at most 2**16 rows.
 _BLOCK_BITS = 16
 _EXPANSION_STEP = 10_000
+_KEY_BUCKETS = 1024
 
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -44,6 +45,18 @@ def id_block(column: Column | str) -> Column:
     return F.shiftright(column, _BLOCK_BITS)
 
 
+def is_crowded(df: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's group may be larger than a block, and so too large for a plain window.
+
+    This reads the keys once, now, and counts the rows in a fixed number of hash buckets. A large
+    group lifts its bucket above the mean. If none does, Spark drops the plan for crowded rows.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+    sizes = dict(df.groupBy(bucket).count().collect())
+    most = sum(sizes.values()) / _KEY_BUCKETS + 2**_BLOCK_BITS
+    return bucket.isin([number for number, size in sizes.items() if size > most])
+
+
 def fold_earlier(
     df: DataFrame,
     keys: Sequence[str],

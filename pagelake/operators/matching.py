@@ -6,12 +6,12 @@ first and reaches the groups that matter by an equality join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagelake.functions.params import given, members, row_count_param, start_offset
 from pagelake.operators.filters import count_by_key, text_columns
-from pagelake.operators.groups import id_block, join_summary, number_rows, sum_earlier
+from pagelake.operators.groups import id_block, is_crowded, join_summary, number_rows, sum_earlier
 from pagelake.protocol import DATE_FIELD
 from pagelake.storage.paths import stage
 
@@ -133,26 +133,32 @@ def match_chunks(
 ) -> DataFrame:
     """The non-null `key` and date of the rows that each chunk selects.
 
-    `offset` and `limit` count rows by the whole number `order_by`. A chunk meets the distinct pairs
-    of key and date under the keys or dates that it lists, or else under the dates in its range, and
-    single rows only as far as it must count.
+    `offset` and `limit` count rows by the whole number `order_by`. A chunk meets the first row of
+    each pair of key and date under the keys or dates that it lists, or else under the dates in its
+    range, and a pair's further rows only as far as it must count.
     """
-    rows = table.select(F.struct(key, date_column).alias("pair"), F.col(order_by).alias("id"))
+    rows = table.select(key, date_column, order_by).toDF("key", "date", "id")
     matches = stage(_matching_pairs(chunks, rows, key, date_column), "matches")
-    counting = matches.withColumn("reach", F.expr("skip + nvl(take, 0)")).where("reach > 0")
-    counted = stage(_first_rows(counting, rows), "counted")
+    counted = stage(_first_rows(matches), "counted")
     taken = counted.where("rank >= skip")
     # Without a limit, a pair is selected if it has a row after the last one skipped.
+    unlimited = matches.where("take IS NULL AND place = 0")
     skipped = counted.groupBy("chunk_id").agg(F.max("id").alias("last_skipped"))
-    unlimited = join_summary(matches.where("take IS NULL"), skipped, ["chunk_id"], "left")
-    rest = unlimited.where("last_skipped IS NULL OR last_id > last_skipped")
-    return taken.select("chunk_id", "pair.*").union(rest.select("chunk_id", "pair.*")).dropna()
+    skipping = join_summary(unlimited.where("counts"), skipped, ["chunk_id"], "left")
+    rest = skipping.where("last_skipped IS NULL OR nvl(later_id, id) > last_skipped")
+    columns = ["chunk_id", F.col("key").alias(key), F.col("date").alias(date_column)]
+    whole = unlimited.where("NOT counts").select(columns)
+    return whole.union(taken.select(columns)).union(rest.select(columns)).dropna()
 
 
 def _matching_pairs(chunks: DataFrame, rows: DataFrame, key: str, date_column: str) -> DataFrame:
-    """Each chunk with the pairs that pass its tests, and their `n_rows` and `last_id`."""
-    params, date = F.col("params"), F.col("pair")[date_column]
-    requests = chunks.select(
+    """Each chunk with the first row, and all within its `reach`, of the pairs that pass its tests.
+
+    A pair's rows are grouped in tiers of 1, 2, 4 and so on, and a chunk joins only the tiers within
+    its reach. `counts` says whether any rows are to be counted for the `chunk_id`.
+    """
+    params = F.col("params")
+    parsed = chunks.select(
         "chunk_id",
         F.array_distinct(members(given(params, key))).alias("keys"),
         F.array_distinct(members(given(params, date_column))).alias("dates"),
@@ -160,29 +166,55 @@ def _matching_pairs(chunks: DataFrame, rows: DataFrame, key: str, date_column: s
         given(params, "end_date").alias("last"),
         start_offset(params).alias("skip"),
         row_count_param(params, "limit").alias("take"),
-    )
-    # Each pair is filed under its key (by = 0), under its date (by = 1), or as undated (by = 2).
-    undated = F.when(F.isnull(date_column), "")
-    filed = (
-        rows.select("pair.*", "id")
-        .groupBy(key, date_column)
-        .agg(F.count("*").alias("n_rows"), F.max("id").alias("last_id"))
-        .withColumn("pair", F.struct(key, date_column))
-        .select("*", F.posexplode(F.array(key, date_column, undated)).alias("by", "value"))
-    )
+    ).withColumn("reach", F.expr("skip + nvl(take, 0)"))
+    counts = F.max("reach").over(Window.partitionBy("chunk_id")) > 0
+    requests = stage(parsed.withColumn("counts", counts), "requests")
     listing = requests.selectExpr("*", "int(keys IS NULL) by", "explode(nvl(keys, dates)) value")
     ranging = requests.where("keys IS NULL AND dates IS NULL")
     unbounded = ranging.where("first IS NULL AND last IS NULL").selectExpr("*", "2 by", "'' value")
-    in_range = _dates_in_range(ranging, rows.select(date.alias("date"))).withColumn("by", F.lit(1))
+    in_range = _dates_in_range(ranging, rows.select("date")).withColumn("by", F.lit(1))
+    lookups = listing.unionByName(in_range).unionByName(unbounded)
+
+    # A row is filed under its key (by = 0), under its date if any chunk looks that date up
+    # (by = 1), or as undated (by = 2). It takes along only the `other` half of its pair.
+    asked = stage(lookups.where("by = 1").selectExpr("value AS asked").distinct(), "dates")
+    entries = "stack(3, 0, key, date, 1, asked, key, 2, IF(date IS NULL, '', NULL), key)"
+    filed = (
+        _place_in_pairs(rows)
+        .join(asked, F.col("date") == F.col("asked"), "left")
+        .selectExpr(f"{entries} AS (by, value, other)", "place", "later_id", "id")
+        .selectExpr("length(bin(place + 1)) AS tier", "*")
+    )
+    # The requests grow with the data and look far smaller on disk, so they are never broadcast.
     return (
-        listing.unionByName(in_range)
-        .unionByName(unbounded)
-        .join(filed, ["by", "value"])
-        .where(F.isnull("dates") | F.array_contains("dates", date))
-        .where(F.isnull("first") | (date >= F.col("first")))
-        .where(F.isnull("last") | (date <= F.col("last")))
-        .select("chunk_id", "skip", "take", "pair", "n_rows", "last_id")
+        lookups.withColumn("tier", F.expr("explode(sequence(1, length(bin(reach))))"))
+        .hint("merge")
+        .join(filed, ["value", "by", "tier"])
+        .withColumn("key", F.expr("IF(by = 0, value, other)"))
+        .withColumn("date", F.expr("CASE by WHEN 0 THEN other WHEN 1 THEN value END"))
+        .where("place = 0 OR place < reach")
+        .where("dates IS NULL OR array_contains(dates, date)")
+        .where("first IS NULL OR date >= first")
+        .where("last IS NULL OR date <= last")
+        .drop("value", "by", "tier", "other", "keys", "dates", "first", "last")
+    )
+
+
+def _place_in_pairs(rows: DataFrame) -> DataFrame:
+    """Add each row's `place` in its pair from 0, and as `later_id` the pair's last id, if later."""
+    pair = ["key", "date"]
+    crowded = is_crowded(rows, pair)
+    in_order = Window.partitionBy(*pair).orderBy("id")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    usual = rows.where(~crowded).withColumns(
+        {"place": F.row_number().over(in_order) - 1, "last_id": F.max("id").over(whole)}
     )
+    # As a struct, a pair that holds a null is equal to itself.
+    many = rows.where(crowded).withColumn("pair", F.struct(*pair))
+    ends = many.groupBy("pair").agg(F.max("id").alias("last_id"))
+    numbered = number_rows(many, ["pair"], ["id"], "place", id_block("id"))
+    placed = usual.unionByName(join_summary(numbered, ends, ["pair"]).drop("pair"))
+    return placed.select(*rows.columns, "place", F.expr("nullif(last_id, id) AS later_id"))
 
 
 def _dates_in_range(requests: DataFrame, dates: DataFrame) -> DataFrame:
@@ -199,24 +231,11 @@ def _dates_in_range(requests: DataFrame, dates: DataFrame) -> DataFrame:
         .select(*bounds, F.expr("explode(sequence(low, high - 1)) AS passed"))
     )
     days = ranks.join(ladder.where("side = 0").selectExpr("passed", "date AS value"), "passed")
-    return bounded.join(days, list(bounds)).select(*requests.columns, "value")
+    return bounded.hint("merge").join(days, list(bounds)).select(*requests.columns, "value")
 
 
-def _first_rows(matches: DataFrame, rows: DataFrame) -> DataFrame:
-    """The first `reach` rows of each chunk's pairs, with their `id` and their `rank` from 0.
-
-    A repeated pair's rows are grouped in tiers of 1, 2, 4 and so on, and a chunk joins only the
-    tiers within its reach.
-    """
-    single = matches.where("n_rows = 1").withColumn("id", F.col("last_id"))
-    repeated = matches.where("n_rows > 1")
-    placed = number_rows(rows.join(repeated, "pair", "semi"), ["pair"], ["id"], "place")
-    tiers = F.expr("explode(sequence(1, length(bin(least(n_rows, reach)))))")
-    reached = (
-        repeated.withColumn("tier", tiers)
-        .join(placed.withColumn("tier", F.expr("length(bin(place + 1))")), ["pair", "tier"])
-        .where("place < reach")
-    )
-    candidates = single.union(reached.select(single.columns))
+def _first_rows(matches: DataFrame) -> DataFrame:
+    """The first `reach` rows of each chunk's pairs, with their `id` and their `rank` from 0."""
+    candidates = matches.where("reach > 0")
     ranked = number_rows(candidates, ["chunk_id"], ["id"], "rank", id_block("id"))
-    return ranked.where("rank < reach").select("chunk_id", "skip", "pair", "id", "rank")
+    return ranked.where("rank < reach").select("chunk_id", "skip", "key", "date", "id", "rank")

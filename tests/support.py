@@ -22,6 +22,8 @@ from pagelake.sources.pacing import Clock
 
 START = datetime(2021, 5, 3, tzinfo=UTC)
 NO_DELAY = RetryPolicy(delay=0)
+# Settings under which a few rows get the plan of tables that are too large to broadcast.
+LARGE_TABLES = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 class JumpingClock(Clock):
@@ -67,6 +69,15 @@ def tuples(df: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in selected.orderBy(*range(1, len(selected.columns) + 1)).collect()]
 
 
+def shuffles(df: DataFrame, metric: str = "shuffleRecordsWritten") -> list[int]:
+    """Run a plan that isn't adaptive, and give one of Spark's metrics for each of its shuffles."""
+    df.collect()
+    nodes = [df._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes.extend(node.children().apply(place) for place in range(node.children().size()))
+    return [node.metrics().apply(metric).value() for node in nodes if node.nodeName() == "Exchange"]
+
+
 def page_body(fields: list[str], items: list[list], has_more=None) -> str:
     flag = {} if has_more is None else {"has_more": has_more}
     return json.dumps({"code": 0, "msg": "", "data": {"fields": fields, "items": items, **flag}})
