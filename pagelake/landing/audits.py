Cut replies down to their keys before reconcile_chunks shuffles them

Symptom: reconcile_chunks still wrote and read 153 MB of shuffle for 0.06 GB of input.
Evidence: Picking each page's last reply moved whole bodies of every endpoint (45 MB), although only ts_code and trade_date are compared.
Fix: Decode each reply where it is read and keep only those two cells. A failed or keyless reply stays without a body, so it still supersedes earlier ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 976 -> 800 s, shuffle 2.87 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.60 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 541 -> 340 MB; at 6 GB of input CPU 3785 -> 2782 s, shuffle 18.82 -> 9.24 GB, spill 0.89 -> 0.13 GB, read 4.25 -> 3.51 GB, longest task 23 -> 34 s, peak JVM execution memory of a task 1478 -> 1040 MB; with hot keys, at 1 GB of input CPU 808 -> 785 s, shuffle 2.45 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.57 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 575 -> 340 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pagelake.catalog import BAR_KEY, BAR_KEY_SCHEMA
 from pagelake.functions.params import row_count_param, start_offset
-from pagelake.landing.items import to_rows
+from pagelake.landing.items import cut_to_key, to_rows
 from pagelake.landing.pages import CONCURRENT_END, PAGE, SERIAL_STOP_REASON, good_pages
 from pagelake.operators.groups import fold_earlier, id_block, sum_earlier
 from pagelake.storage.paths import stage
@@ -167,7 +167,7 @@ def reconcile(
     `expected` has `chunk_id` and the bar key. Bars dated after `snapshot_end` could not have been
     expected, so they count as `n_newer` rather than `n_unexpected`.
     """
-    received = to_rows(good_pages(responses), BAR_KEY_SCHEMA, ["chunk_id"])
+    received = to_rows(good_pages(cut_to_key(responses, BAR_KEY)), BAR_KEY_SCHEMA, ["chunk_id"])
     newer = F.col("trade_date") > snapshot_end
     counts = {
         "n_expected": F.col("expected"),

@@ -14,7 +14,7 @@ from pyspark.sql.types import DecimalType, StringType, StructType
 
 from pagelake.catalog import Schema, as_struct
 from pagelake.functions.cells import read_cell
-from pagelake.landing.decode import items_with_all_digits
+from pagelake.landing.decode import decode, items_with_all_digits
 
 # How decoding writes a double. The first two tests only spare most cells the slower pattern.
 _IS_FRACTION = """
@@ -62,6 +62,27 @@ def explode_items(pages: DataFrame, schema: StructType) -> tuple[DataFrame, dict
     return items, cells
 
 
+def cut_to_key(responses: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Cut each `body` down to the text fields of `key`, so that no other cell is shuffled.
+
+    A reply that failed or lacks one of them holds no key. It stays, as it may be its page's last,
+    but without a body. One with a fraction in a key keeps its whole body, and so every digit.
+    """
+    places = [F.array_position("fields", name).cast("int") - 1 for name in key]
+    cells = [f"get(item, _places[{place}])" for place in range(len(key))]
+    fractions = " OR ".join(_IS_FRACTION.format(cell=cell) for cell in cells)
+    items = F.expr(f"transform(items, item -> array({', '.join(cells)})) AS items")
+    data = F.struct(F.lit(list(key)).alias("fields"), items).alias("data")
+    lost_digits = F.expr(f"exists(items, item -> {fractions})")
+    body = F.when(lost_digits, F.col("body")).otherwise(F.to_json(F.struct("code", data)))
+    return (
+        decode(responses)
+        .withColumn("_places", F.array(*places))
+        .withColumn("body", F.when(F.array_min("_places") >= 0, body))
+        .select(responses.columns)
+    )
+
+
 def with_columns(pages: DataFrame, names: Column, start: Column, stop: Column) -> DataFrame:
     """Add `columns`: for each of a page's `names`, its cells in the items `start` up to `stop`.
 

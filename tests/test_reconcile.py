@@ -4,10 +4,20 @@ from itertools import product
 
 import pytest
 
+from pagelake.landing import audits
 from pagelake.operators import groups
 from pagelake.operators.matching import match_chunks
 from pagelake.storage import paths
-from tests.support import LARGE_TABLES, chunk_rows, shuffles, table, tuples
+from tests.support import (
+    LARGE_TABLES,
+    chunk_rows,
+    error_body,
+    page_body,
+    response_rows,
+    shuffles,
+    table,
+    tuples,
+)
 
 KEY = ["ts_code", "trade_date"]
 
@@ -17,6 +27,11 @@ def selected(spark, chunks, bars):
     return match_chunks(table(spark, "chunks", chunks), daily, "ts_code", "row_id")
 
 
+def reconciled(spark, expected, replies):
+    keys = spark.createDataFrame(expected, "chunk_id long, ts_code string, trade_date string")
+    return audits.reconcile(keys.select("chunk_id"), keys, table(spark, "responses", replies), "5")
+
+
 def passes(bar, name, value):
     if (cell := bar[1] if name == "ts_code" else bar[2]) is None:
         return False
@@ -64,3 +79,28 @@ def test_bars_are_not_shuffled_again_for_repeats_or_unasked_dates(spark, setting
     chunks = chunk_rows((0, {"ts_code": "7", "limit": "5"}), (0, {"trade_date": "3"}))
     moved.extend(shuffles(selected(spark, chunks, bars)))
     assert sum(moved) < 3.5 * len(bars)
+
+
+def test_replies_are_shuffled_without_the_cells_beside_the_key(spark, settings):
+    settings(LARGE_TABLES)
+    body = page_body(["remark", *KEY], [["x" * 100_000, "A", "1"]])
+    found = reconciled(spark, [(0, "A", "1")], response_rows([(0, 0, body)]))
+    assert sum(shuffles(found, "dataSize")) < len(body) / 10
+    assert tuples(found) == [(0, 1, 1, 0, 0, 0)]
+
+
+def test_keys_are_read_as_sent_from_the_last_reply_alone(spark):
+    # The odd and broken replies are made up for this test.
+    good, odd_code = page_body(KEY, [["A", "1"]]), '银"\\\n'
+    delivering = {
+        "A": page_body(["trade_date", "ts_code", "ts_code"], [[1, "A", "B"], ["2"], [None, "A"]]),
+        "1.50": good.replace('"A"', "1.50"),
+        "[1,true]": page_body(KEY, [[[1, True], "1"]]),
+        odd_code: page_body(KEY, [[odd_code, "1"]] * 2),
+        "": page_body(KEY, [["", "1"]]),
+    }
+    keyless = [None, good[:-1], error_body(503), page_body(KEY, []), page_body(KEY[:1], [["A"]])]
+    cases = list(enumerate([*delivering.items(), *[("A", body) for body in keyless]]))
+    replies = response_rows([(n, 0, body) for n, (_, last) in cases for body in (good, last)])
+    found = reconciled(spark, [(n, code, "1") for n, (code, _) in cases], replies * 2)
+    assert [row[1:] for row in tuples(found)] == [(1, 1, 0, 0, 0)] * 5 + [(1, 0, 1, 0, 0)] * 5
