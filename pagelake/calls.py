Fold the attempts of retry_outcomes in one shuffle

Symptom: retry_outcomes wrote 144 MB of shuffle and read 197 MB for 0.06 GB of input.
Evidence: The log was shuffled three times with hardly fewer rows each time: to drop copies (52 MB, read twice), to find each request's first calls (37 MB) and to total them (55 MB). The last two were then joined.
Fix: Shuffle and sort once by request, and drop copies, total and decide in windows over that order. A count by hash bucket first finds any request too large for one task, and those keep the plan that spreads them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 469 -> 289 s, shuffle 1.54 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.46 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 604 -> 201 MB; at 6 GB of input CPU 1718 -> 985 s, shuffle 9.46 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.76 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 671 -> 302 MB; with hot keys, at 1 GB of input CPU 440 -> 297 s, shuffle 1.54 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.46 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 604 -> 201 MB.

@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import functions as F
 
 SENDING = ["sent_at", "call_id"]
 
 
-def distinct_calls(log: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per `call_id` with just these columns. Copies are merged before the shuffle."""
-    return log.select("call_id", *columns).distinct()
+def distinct_calls(
+    log: DataFrame, *columns: Column | str, along: WindowSpec | None = None
+) -> DataFrame:
+    """One row per `call_id` with just these columns. Copies are merged before the shuffle.
+
+    Calls that go through a window anyway can lose their copies `along` it instead, which saves that
+    shuffle. The window must be partitioned or ordered by `call_id` and each of the columns.
+    """
+    calls = log.select("call_id", *columns)
+    if along is None:
+        return calls.distinct()
+    is_copy = F.row_number().over(along) > F.rank().over(along)
+    return calls.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")

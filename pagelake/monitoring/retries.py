@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagelake.calls import distinct_calls
 from pagelake.functions.dates import MICROS_PER_SECOND
 from pagelake.functions.replies import backoff_seconds, reply_class
 from pagelake.operators.filters import head
-from pagelake.operators.groups import fold_earlier, join_summary
+from pagelake.operators.groups import fold_earlier, is_crowded, join_summary
 from pagelake.protocol import RetryPolicy
 
 _ATTEMPTS = ["attempt", "call_id"]
+_CALL_FACTS = ["request_id", "attempt", "code", "sent_at"]
+_TOTALS = {"n_calls": "count(*)", "first_sent": "min(sent_at)", "last_sent": "max(sent_at)"}
 
 
 def request_outcomes(log: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
@@ -21,29 +23,45 @@ def request_outcomes(log: DataFrame, policy: RetryPolicy = RetryPolicy()) -> Dat
     The deciding call is the one at which the policy stops, or the last if the client gave up
     sooner. `n_surplus` counts the calls after it, which the policy wouldn't have sent.
     """
-    data = log.where("purpose = 'data'")
-    calls = distinct_calls(data, "request_id", "attempt", "code", "sent_at")
-    allowed = (
-        head(calls, _ATTEMPTS, policy.max_retries + 1, "place", ["request_id"])
-        .withColumn("kind", reply_class(F.col("code"), policy.retryable_codes))
-        .selectExpr("request_id", "struct(place, code, kind) AS call")
-    )
-    deciding = allowed.groupBy("request_id").agg(
-        F.expr("nvl(min(call) FILTER (WHERE call.kind != 'retryable'), max(call)) AS call")
-    )
-    totals = calls.groupBy("request_id").agg(
-        F.count("*").alias("n_calls"),
-        F.expr("unix_micros(max(sent_at)) - unix_micros(min(sent_at)) AS span_us"),
-    )
-    return totals.join(deciding, "request_id").selectExpr(
+    data = log.where("purpose = 'data'").where("request_id IS NOT NULL")
+    crowded, n_allowed = is_crowded(data, ["request_id"]), policy.max_retries + 1
+    usual = _first_calls(data.where(~crowded), n_allowed)
+    large = _first_calls_of_crowded(data.where(crowded), n_allowed)
+    return _decide(usual, policy).union(_decide(large, policy))
+
+
+def _first_calls(data: DataFrame, n: int) -> DataFrame:
+    """Each request's first `n` calls with its totals, from one shuffle and one sort."""
+    request = Window.partitionBy("request_id")
+    calls = distinct_calls(data, *_CALL_FACTS, along=request.orderBy(*_ATTEMPTS, "code", "sent_at"))
+    totals = {name: F.expr(total).over(request) for name, total in _TOTALS.items()}
+    return head(calls.withColumns(totals), _ATTEMPTS, n, "place", ["request_id"])
+
+
+def _first_calls_of_crowded(data: DataFrame, n: int) -> DataFrame:
+    """The same from three shuffles, none of which brings all calls of a request to one task."""
+    calls = distinct_calls(data, *_CALL_FACTS)
+    totals = [F.expr(total).alias(name) for name, total in _TOTALS.items()]
+    first = head(calls, _ATTEMPTS, n, "place", ["request_id"])
+    return first.join(calls.groupBy("request_id").agg(*totals), "request_id")
+
+
+def _decide(allowed: DataFrame, policy: RetryPolicy) -> DataFrame:
+    """The outcome of each request, from the calls that the policy allows."""
+    classed = allowed.withColumn("kind", reply_class(F.col("code"), policy.retryable_codes))
+    request = Window.partitionBy("request_id")
+    first_final = F.min(F.when(F.col("kind") != "retryable", F.col("place"))).over(request)
+    stop = F.coalesce(first_final, F.max("place").over(request))
+    deciding = classed.withColumn("stop", stop).where("place = stop")
+    return deciding.selectExpr(
         "request_id",
         "n_calls",
-        "call.code AS final_code",
-        f"""CASE WHEN call.kind != 'retryable' THEN call.kind
-                 WHEN call.place = {policy.max_retries:d} THEN 'exhausted'
+        "code AS final_code",
+        f"""CASE WHEN kind != 'retryable' THEN kind
+                 WHEN place = {policy.max_retries:d} THEN 'exhausted'
                  ELSE 'abandoned' END AS outcome""",
-        "n_calls - call.place - 1 AS n_surplus",
-        "span_us",
+        "n_calls - place - 1 AS n_surplus",
+        "unix_micros(last_sent) - unix_micros(first_sent) AS span_us",
     )
 
 
