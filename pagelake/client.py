@@ -121,6 +121,7 @@ class Client:
         base_params: Params | None = None,
         schema: Schema | None = None,
         read_ahead: int = READ_AHEAD,
+        ordered: bool = True,
         **options,
     ) -> Iterator[PulledChunk]:
         """Hand over one pulled chunk after another, from a sequence that need not end.
@@ -128,10 +129,14 @@ class Client:
         Chunks are drawn and pulled together, `read_ahead` at a time, and only when the caller asks
         for the first of them. A failed chunk raises `ServiceError` at its turn, or comes without
         rows under `continue_on_error`. Without a `schema`, each such batch infers its own.
+
+        Rows come in source order. A caller that only counts or joins them can turn `ordered` off,
+        which saves a second scan and a shuffle of each chunk's pages.
         """
         if read_ahead < 1:
             raise ValueError("read_ahead must be at least 1")
         tolerant = replace(self.options, **options).continue_on_error
+        read_rows = _in_source_order if ordered else _in_any_order
         remaining, n_before = map(dict, chunks), 0
         while batch := list(islice(remaining, read_ahead)):
             going_on = options | {"continue_on_error": True}
@@ -143,7 +148,8 @@ class Client:
             for place, n_rows, _ in sorted(outcomes):
                 params, own = {**(base_params or {}), **batch[place]}, F.col("chunk_id") == place
                 if n_rows is not None:
-                    rows = _in_source_order(pulled.pages.where(own), columns)
+                    # Selected by their index, a batch's chunks share one lookup of where they end.
+                    rows = read_rows(pulled.pages.where(F.col("chunk_index") == place), columns)
                     yield PulledChunk(params, rows, n_rows)
                 elif tolerant:
                     yield PulledChunk(params, None, None)
@@ -212,4 +218,8 @@ class Client:
 
 
 def _in_source_order(pages: DataFrame, schema: Schema) -> DataFrame:
-    return to_rows(decode_sound(pages.orderBy("page_offset")), schema)
+    return _in_any_order(pages.orderBy("page_offset"), schema)
+
+
+def _in_any_order(pages: DataFrame, schema: Schema) -> DataFrame:
+    return to_rows(decode_sound(pages), schema)

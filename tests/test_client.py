@@ -180,6 +180,15 @@ def test_an_endless_sequence_is_pulled_only_as_far_as_it_is_read(spark, tmp_path
     assert len(service.take()) == next(numbers) == 4
 
 
+@pytest.mark.parametrize("ordered", [True, False])
+def test_a_chunk_is_handed_over_with_just_its_own_rows(spark, ordered):
+    client, sizes = client_for(spark, counting_service), [30, 0, 7]
+    asked, paging = [{"n": n} for n in sizes], {"paging": "parallel", "page_size": 2}
+    chunks = client.iterate("numbers", asked, "", None, "value int", 2, ordered, **paging)
+    values = [column(rows) if ordered else sorted(column(rows)) for _, rows, _ in chunks]
+    assert values == [list(range(n)) for n in sizes]
+
+
 def test_a_failed_chunk_is_raised_or_handed_over_at_its_turn(spark):
     def service(request):
         return error_body(40001) if "bad" in request.params else counting_service(request)
